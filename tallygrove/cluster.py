@@ -61,6 +61,11 @@ def fits_broadcast(stored: DataFrame) -> bool:
     return (stored.agg(F.sum(row_bytes)).collect()[0][0] or 0) <= budget
 
 
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """Mark a stored table for broadcast if it fits the budget; if not, Spark joins it by shuffle."""
+    return F.broadcast(stored) if fits_broadcast(stored) else stored
+
+
 def _value_bytes(value: Column, data_type: DataType) -> Column:
     fixed = F.lit(_FIELD_BYTES).cast("long")
     if isinstance(data_type, (StringType, BinaryType)):

@@ -12,7 +12,7 @@ MISSING = "NA"
 # A quote only opens a field at its start, so a stray one spoils no more than its own line.
 _QUOTED = r'[ \t]*+"[^"]*+(?:""[^"]*+)*+"[ \t]*+'
 _FIELD_IN_FILE = rf"(?:{_QUOTED}(?=,|\r?\n|\z)|[^,\r\n]*+(?:\r(?!\n)[^,\r\n]*+)*+)"
-_RECORD = rf"(?!\r?\n|\z|\A﻿){_FIELD_IN_FILE}(?:,{_FIELD_IN_FILE})*+"
+_RECORD = rf"(?!\r?\n|\z|\A\x{{FEFF}}){_FIELD_IN_FILE}(?:,{_FIELD_IN_FILE})*+"
 _FIELD_AND_COMMA = rf"({_QUOTED}|[^,]*+),"
 
 

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallygrove.cluster import fits_broadcast, materialize
+from tallygrove.cluster import broadcast_if_small, fits_broadcast, materialize
 
 ROWS_PER_SALT = 2_000_000
 
@@ -66,13 +66,8 @@ class Lookup:
 
     def _attach_salted(self, rows: DataFrame) -> DataFrame:
         # There is at most one frequent key for every ``rows_per_salt`` rows.
-        frequent = materialize(
-            rows.groupBy(*self._keys)
-            .agg(F.ceil(F.count("*") / self._rows_per_salt).cast("int").alias(_SALTS))
-            .where(F.col(_SALTS) > 1)
-        )
-        if fits_broadcast(frequent):
-            frequent = F.broadcast(frequent)
+        needs = rows.groupBy(*self._keys).agg(F.ceil(F.count("*") / self._rows_per_salt).alias(_SALTS))
+        frequent = broadcast_if_small(materialize(needs.where(F.col(_SALTS) > 1)))
 
         def salted(side: DataFrame, salt: Column) -> DataFrame:
             return natural_join(side, frequent, "left", self._keys).withColumn(_SALT, salt).drop(_SALTS)

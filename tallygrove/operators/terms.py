@@ -104,6 +104,10 @@ class StemmedCorpus:
         """``(stem, occurrences)`` per group."""
         return _total(self._entries, F.col("stems"), "stem", self._by)
 
+    def stems(self, key: str) -> DataFrame:
+        """One ``(key, stem)`` row per kept token."""
+        return self._stems(spread(self._texts(key)), key)
+
     def term_counts(self, key: str) -> DataFrame:
         """``(key, stem, occurrences)``: the document-term matrix in long form.
 
@@ -114,7 +118,7 @@ class StemmedCorpus:
 
     def keyword_counts(self, key: str, vocabulary: Sequence[str]) -> DataFrame:
         """The documents with ``keyword_counts``, one count per vocabulary stem, in place of their text."""
-        stems = self._stems(spread(self._texts(key)), key).where(F.col("stem").isin(list(vocabulary)))
+        stems = self.stems(key).where(F.col("stem").isin(list(vocabulary)))
         counts = F.array(*[F.count_if(F.col("stem") == keyword) for keyword in vocabulary])
         found = stems.groupBy(key).agg(counts.cast("array<bigint>").alias("keyword_counts"))
         zeros = F.array_repeat(F.lit(0).cast("long"), len(vocabulary))
@@ -129,7 +133,7 @@ class StemmedCorpus:
         return fits_broadcast(self._entries)
 
     def _stems(self, texts: DataFrame, key: str) -> DataFrame:
-        """One ``(key, stem)`` row per kept token. Nothing is shuffled by word, so no word is a hot key."""
+        """Look up the common pieces and stem the rare ones in place. Nothing is shuffled by word."""
         pieces = _pieces(texts, self._text, [key])
         dictionary = self._entries
         if self._by:

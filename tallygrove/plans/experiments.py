@@ -10,14 +10,6 @@ from tallygrove.operators.sampling import random_samples
 from tallygrove.plans import sql_parts as sql
 from tallygrove.sources.tables import read_table, table_path
 
-_THEORY = """theory AS (
-    SELECT experiment, CASE WHEN exponential THEN 1 / rate WHEN uniform THEN (lower_bound + upper_bound) / 2
-                       END AS population_mean,
-           CASE WHEN exponential THEN 1 / rate ^ 2 WHEN uniform THEN (upper_bound - lower_bound) ^ 2 / 12
-           END / 40 AS theoretical_variance
-    FROM (SELECT *, distribution = 'exponential' AND isfinite(rate) AND rate > 0 AS exponential,
-                 distribution = 'uniform' AND isfinite(lower_bound) AND isfinite(upper_bound) AS uniform
-          FROM experiments))"""
 _MEANS_AS_VALUES = f"{sql.MEANS}, vals AS (SELECT experiment, sample_mean AS x FROM means)"
 
 
@@ -57,11 +49,8 @@ def moment_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return study.rounded_moments(study.compare_moments(sample_means(spark, data_dir), experiments))
 
 
-MOMENT_COMPARISON_SQL = f"""WITH {sql.MEANS}, {_THEORY}
-    SELECT experiment, samples, round_even(round(COLUMNS('mean|variance') * 1000, 6), 0) / 1000
-    FROM (SELECT experiment, count(sample_id) AS samples, population_mean, avg(sample_mean) AS sample_mean,
-                 theoretical_variance, var_samp(sample_mean) AS actual_variance
-          FROM theory LEFT JOIN means USING (experiment) GROUP BY ALL)"""
+MOMENT_COMPARISON_SQL = f"""WITH {sql.MOMENTS}
+    SELECT experiment, samples, round_even(round(COLUMNS('mean|variance') * 1000, 6), 0) / 1000 FROM moments"""
 
 
 def moment_convergence(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +58,7 @@ def moment_convergence(spark: SparkSession, data_dir: str) -> DataFrame:
     return study.convergence(sample_means(spark, data_dir), read_table(spark, data_dir, "experiments"))
 
 
-MOMENT_CONVERGENCE_SQL = f"""WITH {sql.MEANS}, {_THEORY}
+MOMENT_CONVERGENCE_SQL = f"""WITH {sql.MEANS}, {sql.THEORY}
     SELECT * FROM (
         SELECT experiment, row_number() OVER so_far AS samples, avg(sample_mean) OVER so_far AS running_mean,
                var_samp(sample_mean) OVER so_far AS running_variance

@@ -155,6 +155,22 @@ MEANS = """means AS MATERIALIZED (
     SELECT experiment, sample_id, avg(draw_value) AS sample_mean FROM sample_draws
     WHERE isfinite(draw_value) GROUP BY ALL HAVING count(*) = 40)"""
 
+# ``theory(experiment, population_mean, theoretical_variance)`` of the listed experiments.
+THEORY = """theory AS (
+    SELECT experiment, CASE WHEN exponential THEN 1 / rate WHEN uniform THEN (lower_bound + upper_bound) / 2
+                       END AS population_mean,
+           CASE WHEN exponential THEN 1 / rate ^ 2 WHEN uniform THEN (upper_bound - lower_bound) ^ 2 / 12
+           END / 40 AS theoretical_variance
+    FROM (SELECT *, distribution = 'exponential' AND isfinite(rate) AND rate > 0 AS exponential,
+                 distribution = 'uniform' AND isfinite(lower_bound) AND isfinite(upper_bound) AS uniform
+          FROM experiments))"""
+
+# Both of these, and ``moments``: each listed experiment's observed moments next to the theoretical ones.
+MOMENTS = f"""{MEANS}, {THEORY}, moments AS (
+    SELECT experiment, count(sample_id) AS samples, population_mean, avg(sample_mean) AS sample_mean,
+           theoretical_variance, var_samp(sample_mean) AS actual_variance
+    FROM theory LEFT JOIN means USING (experiment) GROUP BY ALL)"""
+
 # ``csv_records(file_id, number, fields, header)`` of the delivered files; number 1 is the header itself.
 CSV_RECORDS = r"""csv_lines AS MATERIALIZED (
     SELECT file_id, unnest(lines) AS line, generate_subscripts(lines, 1) AS place FROM (
