@@ -5,10 +5,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallygrove.cluster import broadcast_if_small, fits_broadcast, materialize
+from tallygrove.cluster import fits_broadcast, materialize
 
 ROWS_PER_SALT = 2_000_000
 
+_HASH = "_key_hash"
 _SALT = "_salt"
 _SALTS = "_salts"
 
@@ -65,12 +66,13 @@ class Lookup:
         return self.attach(keyed).select("_row.*", F.col(value).alias(name))
 
     def _attach_salted(self, rows: DataFrame) -> DataFrame:
-        # There is at most one frequent key for every ``rows_per_salt`` rows.
-        needs = rows.groupBy(*self._keys).agg(F.ceil(F.count("*") / self._rows_per_salt).alias(_SALTS))
-        frequent = broadcast_if_small(materialize(needs.where(F.col(_SALTS) > 1)))
+        # Two numbers for every ``rows_per_salt`` rows at most: half a million entries for a trillion rows.
+        key_hash = F.xxhash64(*self._keys)
+        needs = rows.groupBy(key_hash.alias(_HASH)).agg(F.ceil(F.count("*") / self._rows_per_salt).alias(_SALTS))
+        frequent = F.broadcast(materialize(needs.where(F.col(_SALTS) > 1)))
 
         def salted(side: DataFrame, salt: Column) -> DataFrame:
-            return natural_join(side, frequent, "left", self._keys).withColumn(_SALT, salt).drop(_SALTS)
+            return side.join(frequent, key_hash == F.col(_HASH), "left").withColumn(_SALT, salt).drop(_HASH, _SALTS)
 
         # The partition number also parts exact copies, and unlike a random salt it is the same on a retry.
         salts = F.coalesce(_SALTS, F.lit(1))
