@@ -58,4 +58,4 @@ def mean_curve(means: DataFrame, bins: int = BINS) -> DataFrame:
 
 
 def sorted_means(means: DataFrame) -> SortedValues:
-    return SortedValues(means, "sample_mean", "sample_id", ["experiment"])
+    return SortedValues(means, "sample_mean", ["experiment"])

@@ -1,7 +1,7 @@
-"""Lists from Python as column values."""
+"""Lists and dictionaries from Python as column values."""
 
 import json
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,3 +15,8 @@ def array_of(values: Sequence, element_type: str = "string") -> Column:
 def pick(values: Sequence, index: Column, element_type: str = "string") -> Column:
     """``values[index]``, counted from 0; null where the index is null or out of range."""
     return F.get(array_of(values, element_type), index.cast("int"))
+
+
+def look_up(texts: Mapping[str, str], key: Column) -> Column:
+    """``texts[key]`` from a short dictionary; null where it lacks the key."""
+    return F.try_element_at(F.from_json(F.lit(json.dumps(dict(texts))), "map<string, string>"), key)

@@ -6,10 +6,12 @@ marks: a space stands before the suffix that a step has chosen, and a final ``!`
 remaining steps. ``Y`` is a ``y`` that acts as a consonant.
 """
 
+from collections.abc import Collection, Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallygrove.functions.literals import array_of
+from tallygrove.functions.literals import look_up
 
 type _Rewrite = tuple[str, str]
 
@@ -31,26 +33,20 @@ _IRREGULAR = {
 # Words that keep their form once a plural ending is gone.
 _INVARIANT = "inning|outing|canning|herring|earring|proceed|exceed|succeed"
 
-# The suffixes of steps 2 to 4 and what replaces them.
+# The suffixes of steps 2 and 3 with what replaces them, and those that step 4 deletes.
 _STEP_2 = {
-    "tional": "tion",
-    "enci": "ence",
-    "anci": "ance",
-    "abli": "able",
-    "entli": "ent",
-    "izer|ization": "ize",
-    "ational|ation|ator": "ate",
-    "alism|aliti|alli": "al",
-    "fulness|fulli": "ful",
-    "ousli|ousness": "ous",
-    "iveness|iviti": "ive",
-    "biliti|bli": "ble",
-    "(?<=l ?)ogi": "og",
-    "lessli": "less",
-    "(?<=[cdeghkmnrt] ?)li": "",
+    "tional": "tion", "enci": "ence", "anci": "ance", "abli": "able", "entli": "ent", "izer": "ize",
+    "ization": "ize", "ational": "ate", "ation": "ate", "ator": "ate", "alism": "al", "aliti": "al",
+    "alli": "al", "fulness": "ful", "ousli": "ous", "ousness": "ous", "iveness": "ive", "iviti": "ive",
+    "biliti": "ble", "bli": "ble", "ogi": "og", "fulli": "ful", "lessli": "less", "li": "",
+}
+_STEP_3 = {
+    "tional": "tion", "ational": "ate", "alize": "al", "icate": "ic", "iciti": "ic", "ical": "ic", "ful": "",
+    "ness": "",
 }
-_STEP_3 = {"tional": "tion", "ational": "ate", "alize": "al", "icate|iciti|ical": "ic", "ful|ness": ""}
-_STEP_4 = {"al|ance|ence|er|ic|able|ible|ant|ement|ment|ent|ism|ate|iti|ous|ive|ize|(?<=[st] ?)ion": ""}
+_STEP_4 = "al ance ence er ic able ible ant ement ment ent ism ate iti ous ive ize ion".split()
+# Suffixes that count only after one of these letters.
+_ONLY_AFTER = {"ogi": "l", "li": "cdeghkmnrt", "ion": "st"}
 
 _V = "[aeiouy]"
 _C = "[^aeiouy ]"
@@ -61,48 +57,58 @@ _UP_TO_R2 = _UP_TO_R1 + _SYLLABLE
 _ENDING_SHORT = f"(?:{_V}{_C}|.*{_C}{_V}[^aeiouywxY ])"
 
 
-def _suffix_step(suffixes: dict[str, str], region: str, only_in_r2: str | None = None) -> list[_Rewrite]:
-    """Mark the longest suffix, forget it unless it lies in the region, then replace it."""
-    choices = "|".join([*suffixes, only_in_r2] if only_in_r2 else suffixes)
-    rewrites = [(f"(?:{choices})$", " $0"), (f"^(?!{region})([^ ]*+) ", "$1")]
-    rewrites += [(f" (?:{suffix})$", replacement) for suffix, replacement in suffixes.items()]
-    if only_in_r2:
-        rewrites += [(f"^({_UP_TO_R2}.*) {only_in_r2}$", "$1"), (" ", "")]
-    return rewrites
+def _longest_of(suffixes: Collection[str]) -> str:
+    """A pattern for any of the suffixes, unless it is just the end of a longer one of them."""
+
+    def pattern(suffix: str) -> str:
+        longer = [other for other in suffixes if other != suffix and other.endswith(suffix)]
+        context = f"(?<=[{_ONLY_AFTER[suffix]}]{suffix})" if suffix in _ONLY_AFTER else ""
+        return suffix + context + "".join(f"(?<!{other})" for other in longer)
 
+    return "|".join(map(pattern, suffixes))
 
-_REWRITES: list[_Rewrite] = [
-    ("^'", ""),
-    (f"(^|{_V})y", "$1Y"),
-    # Steps 0 and 1a: possessives and plurals.
-    ("'(?:s'?)?$", ""),
+
+_STEP_1: list[_Rewrite] = [
+    (f"^'?y|({_V})y", "$1Y"),
+    # Possessives and plurals.
+    ("^'|'(?:s'?)?$", ""),
     (f"^(?:(.*ss)es|(.{{2,}}i)e[ds]|(.?ie)[ds]|({_UP_TO_VOWEL}.*[^us])s)$", "$1$2$3$4"),
     (f"^(?:{_INVARIANT})$", "$0!"),
-    # Step 1b: -eed, -ed and -ing, then the repair of what is left.
-    (f"^(?:({_UP_TO_R1}.*ee)d(?:ly)?|(?!.*eed(?:ly)?$)({_UP_TO_VOWEL}.*)(?:ed|ing)(?:ly)?)$", "$1$2 "),
-    ("(at|bl|iz) $", "$1e"),
-    (r"([bdfgmnprt])\1 $", "$1"),
-    (f"^(?={_UP_TO_R1} )({_ENDING_SHORT}) $", "$1e"),
-    (" ", ""),
-    # Step 1c.
-    (f"(.{_C})[yY]$", "$1i"),
-    *_suffix_step(_STEP_2, _UP_TO_R1),
-    *_suffix_step(_STEP_3, _UP_TO_R1, only_in_r2="ative"),
-    *_suffix_step(_STEP_4, _UP_TO_R2),
-    # Step 5: a final e, or the second of two final l.
-    (f"^(?:({_UP_TO_R2}.*)(?:e|(?<=l)l)|(?!{_ENDING_SHORT}e$)({_UP_TO_R1}.*)e)$", "$1$2"),
+    # -eed, -ed and -ing, then the repair of what is left.
+    (f"^(?:({_UP_TO_R1}.*ee)d|({_UP_TO_VOWEL}.*)(?:ed(?<!eed)|ing))(?:ly)?$", "$1$2 "),
+    (f"^(?=[^ ]*+ )(.*(?:at|bl|iz)|(?={_UP_TO_R1} ){_ENDING_SHORT}) $", "$1e"),
+    (r"(?:([bdfgmnprt])\1)? $", "$1"),
+    # A final y after a consonant.
+    (f"^(.+{_C})[yY]$", "$1i"),
+]
+_MARK_STEP_2: _Rewrite = (f"^({_UP_TO_R1}.*?)({_longest_of(_STEP_2)})$", "$1 $2")
+_MARK_STEP_3: _Rewrite = (f"^(?:({_UP_TO_R2}.*)ative|({_UP_TO_R1}.*?)({_longest_of(_STEP_3)}))$", "$1$2 $3")
+_STEPS_4_AND_5: list[_Rewrite] = [
+    (f"^({_UP_TO_R2}.*?)(?:{_longest_of(_STEP_4)})$", "$1"),
+    # A final e, or the second of two final l.
+    (f"^(?:({_UP_TO_R2}.*)(?:e|l(?<=ll))|(?!{_ENDING_SHORT}e$)({_UP_TO_R1}.*)e)$", "$1$2"),
 ]
 
 
+def _rewrite(word: Column, *rewrites: _Rewrite) -> Column:
+    for pattern, replacement in rewrites:
+        word = F.regexp_replace(word, pattern, replacement)
+    return word
+
+
+def _replace_marked_suffix(word: Column, replacements: Mapping[str, str]) -> Column:
+    def replaced(part: Column, position: Column) -> Column:
+        return F.when(position == 0, part).otherwise(look_up(replacements, part))
+
+    return F.array_join(F.transform(F.split(word, " "), replaced), "")
+
+
 def stem(word: Column) -> Column:
     """The stem of a lower-case token. Characters outside a-z count as consonants.
 
     This costs some microseconds, so the operators apply it to distinct words rather than to every token.
     """
-    regular = word
-    for pattern, replacement in _REWRITES:
-        regular = F.regexp_replace(regular, pattern, replacement)
-    irregular = F.map_from_arrays(array_of(list(_IRREGULAR)), array_of(list(_IRREGULAR.values())))
-    return F.when(F.length(word) <= 2, word).otherwise(
-        F.coalesce(F.try_element_at(irregular, word), F.translate(regular, "Y!", "y"))
-    )
+    regular = _replace_marked_suffix(_rewrite(word, *_STEP_1, _MARK_STEP_2), _STEP_2)
+    regular = _replace_marked_suffix(_rewrite(regular, _MARK_STEP_3), _STEP_3)
+    regular = F.translate(_rewrite(regular, *_STEPS_4_AND_5), "Y!", "y")
+    return F.when(F.length(word) <= 2, word).otherwise(F.coalesce(look_up(_IRREGULAR, word), regular))

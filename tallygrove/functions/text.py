@@ -54,7 +54,7 @@ def stems(text: Column, stop_words: Sequence[str]) -> Column:
 
 def strip_punctuation(text: Column) -> Column:
     """Delete the 32 ASCII punctuation characters, leaving no space in their place."""
-    return F.regexp_replace(text, r"\p{Punct}++", "")
+    return F.regexp_replace(text, r"\p{Punct}", "")
 
 
 def remove_words(text: Column, words: Iterable[str]) -> Column:

@@ -8,6 +8,8 @@ from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import groupby
+from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -55,14 +57,21 @@ class Recipe:
         return counts.select(key, _feature_vector(self.predictors, self.vocabulary).alias("features"))
 
 
+def _counts_of(stems: Sequence[str], vocabulary: Sequence[str]) -> Column:
+    """The counts of some stems, out of ``keyword_counts`` over a vocabulary that holds them."""
+    positions = array_of([vocabulary.index(stem) for stem in stems], "int")
+    return F.transform(positions, lambda position: F.get("keyword_counts", position))
+
+
 def _feature_vector(predictors: Sequence[str], vocabulary: Sequence[str]) -> Column:
-    def value(predictor: str) -> Column:
-        source, _, level = predictor.partition("=")
+    def values(source: str, levels: list[str]) -> Column:
         if source == TERM:
-            return F.get("keyword_counts", vocabulary.index(level))
-        return F.col(source).eqNullSafe(level).cast("long")
+            return _counts_of(levels, vocabulary)
+        return F.transform(array_of(levels), lambda level: F.col(source).eqNullSafe(level).cast("long"))
 
-    return F.array(*map(value, predictors)).cast("array<int>")
+    by_source = groupby((predictor.split("=", 1) for predictor in predictors), key=itemgetter(0))
+    parts = [values(source, [level for _, level in group]) for source, group in by_source]
+    return F.concat(F.array(), *parts).cast("array<int>")
 
 
 def keyword_columns(vocabulary: Sequence[str]) -> list[str]:
@@ -122,8 +131,8 @@ class TrainingSet:
 
     def keyword_counts(self) -> DataFrame:
         """Key, label and categories of each row, and its ``keyword_counts`` in the order of the vocabulary."""
-        own = [F.get("keyword_counts", self._all_keywords.index(stem)) for stem in self.vocabulary]
-        return self._counts.withColumn("keyword_counts", F.array(*own).cast("array<bigint>")).drop("fold")
+        own = _counts_of(self.vocabulary, self._all_keywords)
+        return self._counts.withColumn("keyword_counts", own).drop("fold")
 
     def keyword_correlations(self) -> DataFrame:
         """``(stem_x, stem_y, r)`` for every ordered pair of keywords."""

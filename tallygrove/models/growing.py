@@ -19,6 +19,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallygrove.cluster import shuffle_width
 from tallygrove.models.nodes import (
     NODE_SCHEMA,
     OPEN,
@@ -31,12 +32,24 @@ from tallygrove.models.nodes import (
     take,
     to_numpy,
 )
-from tallygrove.models.splitting import Histogram, Limits, Sample, TreePlan, finish_branch, split_nodes, tally
+from tallygrove.models.splitting import (
+    Histogram,
+    Limits,
+    Sample,
+    Tally,
+    TreePlan,
+    finish_branch,
+    in_groups,
+    number_chosen,
+    split_nodes,
+)
 
 BRANCH_ROWS = 100_000
 
 # Among the cells of a node, the one with this feature carries the node's totals.
 _TOTALS = -1
+_NODES_PER_TALLY = 256
+_SPLITS_PER_TASK = 32
 
 
 def grow_trees(
@@ -53,7 +66,9 @@ def grow_trees(
     large = np.ones(len(crown), bool)
     while large.any():
         routes = _broadcast_routes(examples, crown, large)
-        crown = pa.concat_tables([crown.filter(~large), growth.split_level(examples, routes).cast(crown.schema)])
+        tasks = min(shuffle_width(examples.sparkSession), int(large.sum()) // _SPLITS_PER_TASK + 1)
+        level = growth.split_level(examples, routes, tasks).toArrow()
+        crown = pa.concat_tables([crown.filter(~large), level.cast(crown.schema)])
         routes.destroy()
         large = _is_open(crown) & (to_numpy(crown["counts"]).sum(axis=1) > branch_rows)
     small = _is_open(crown)
@@ -72,7 +87,7 @@ def _broadcast_routes(examples: DataFrame, crown: pa.Table, wanted: np.ndarray)
     routes = {}
     for tree, nodes in split_by_tree(crown.append_column("wanted", pa.array(wanted))).items():
         if (here := nodes["wanted"]).any():
-            slots = np.where(here, np.cumsum(here) - 1, -1).astype(np.min_scalar_type(-len(here)))
+            slots = number_chosen(here).astype(np.int32)
             routes[tree] = nodes["node"][here], router(nodes["feature"], nodes["threshold"], slots)
     return examples.sparkSession.sparkContext.broadcast(routes)
 
@@ -83,15 +98,15 @@ class _Growth:
     limits: Limits
     classes: int
 
-    def split_level(self, examples: DataFrame, routes: Broadcast) -> pa.Table:
+    def split_level(self, examples: DataFrame, routes: Broadcast, tasks: int) -> DataFrame:
         """Split the wanted nodes from class counts summed over all tasks. Returns them and their children."""
         keys = ["tree", "node", "feature", "value"]
         class_columns = [f"class_{number}" for number in range(self.classes)]
 
         def count_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for tree, nodes, slots, sample in self._samples(batches, routes):
+            for tree, nodes, slots, sample in self._samples(batches, routes, _NODES_PER_TALLY):
                 tried = self.plans[tree].tried(nodes, sample.features.shape[1])
-                cells = tally(sample, slots, tried, self.classes)
+                cells = Tally(sample, self.classes).histogram(slots, tried)
                 reached = np.flatnonzero(cells.totals.any(axis=0))
                 node = nodes.take(np.append(reached, cells.slot))
                 feature = np.append(np.full(len(reached), _TOTALS), cells.feature)
@@ -109,18 +124,15 @@ class _Growth:
 
         partial = examples.mapInArrow(count_cells, ", ".join(f"{name} long" for name in keys + class_columns))
         summed = partial.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in class_columns])
-        return summed.groupBy("tree", "node").applyInArrow(choose_split, NODE_SCHEMA).toArrow()
+        per_node = summed.repartition(tasks, "tree", "node").groupBy("tree", "node")
+        return per_node.applyInArrow(choose_split, NODE_SCHEMA)
 
     def finish_branches(self, examples: DataFrame, routes: Broadcast) -> DataFrame:
         """Shuffle the rows of each wanted node to one task, which grows all that lies below it."""
 
         def pack_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for tree, nodes, slots, sample in self._samples(batches, routes):
-                sizes = np.bincount(slots)
-                reached = np.flatnonzero(sizes)
-                groups = np.split(np.argsort(slots, kind="stable"), np.cumsum(sizes[reached])[:-1])
-                packed = [pickle.dumps(tuple(take(sample, rows))) for rows in groups]
-                yield pa.record_batch({"tree": np.full(len(reached), tree), "node": nodes[reached], "rows": packed})
+            for tree, (node,), _, sample in self._samples(batches, routes, 1):
+                yield pa.record_batch({"tree": [tree], "node": [node], "rows": [pickle.dumps(tuple(sample))]})
 
         def finish(key: tuple, packed: pa.Table) -> pa.Table:
             tree, node = (part.as_py() for part in key)
@@ -131,14 +143,14 @@ class _Growth:
         return packs.groupBy("tree", "node").applyInArrow(finish, NODE_SCHEMA)
 
     def _samples(
-        self, batches: Iterator[pa.RecordBatch], routes: Broadcast
+        self, batches: Iterator[pa.RecordBatch], routes: Broadcast, nodes_at_a_time: int
     ) -> Iterator[tuple[int, np.ndarray, np.ndarray, Sample]]:
-        """For each block and tree: the wanted nodes, and the sampled rows that reach them with their slots."""
+        """For each block and tree: some wanted nodes, and the sampled rows that reach them with their slots."""
         for block in blocks(batches):
             labels = block.label.astype(np.min_scalar_type(self.classes))
             for tree, (nodes, tree_router) in routes.value.items():
                 weights = self.plans[tree].weights(block)
                 sample = take(Sample(block.features, labels, weights), np.flatnonzero(weights))
                 slots = route(tree_router, sample.features)
-                if len(arrived := np.flatnonzero(slots >= 0)):
-                    yield tree, nodes, slots.take(arrived), take(sample, arrived)
+                for group in in_groups(nodes, slots, sample, nodes_at_a_time):
+                    yield tree, *group

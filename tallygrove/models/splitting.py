@@ -1,6 +1,7 @@
 """The arithmetic of one level of tree growth, which tasks apply to the rows that Spark hands them."""
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -10,6 +11,8 @@ from tallygrove.models.nodes import LEAF, OPEN, Block, Nodes, concatenate, take
 
 GAIN_TIE = 1e-12
 DEEPEST = 30
+# A task counts into no more cells than this at a time, however many nodes its rows are in.
+MOST_CELLS = 2**20
 
 # How often a row enters a bootstrap sample, for each of 2**16 equally likely hashes: Poisson with mean 1.
 _POISSON_CDF = np.cumsum([math.exp(-1) / math.factorial(k) for k in range(10)])
@@ -91,26 +94,47 @@ class Histogram(NamedTuple):
     totals: np.ndarray
 
 
-def tally(sample: Sample, slots: np.ndarray, tried: np.ndarray, classes: int) -> Histogram:
-    """Count rows that sit in the given slots. Most feature values are 0, and those are left implied."""
-    nodes, width = tried.shape
-    slots, labels, weights = slots.astype(np.intp), sample.label.astype(np.intp), sample.weight.astype(float)
-    totals = np.bincount(labels * nodes + slots, weights, classes * nodes).reshape(classes, nodes)
-
-    entries = np.flatnonzero((sample.features != 0) & tried.take(slots, axis=0))
-    rows, values = entries // width, sample.features.ravel().take(entries)
-    # A run is one feature of one slot, and gets a cell for each value from 1 to its highest.
-    runs = entries + ((slots - np.arange(len(slots))) * width).take(rows)
-    highest = np.zeros(nodes * width, values.dtype)
-    np.maximum.at(highest, runs, values)
-    run_of_cell = np.repeat(np.arange(nodes * width), highest)
-    size, base = len(run_of_cell), np.cumsum(highest, dtype=np.intp) - highest - 1
-    places = (labels * size).take(rows) + base.take(runs) + values
-    counts = np.bincount(places, weights.take(rows), classes * size).reshape(classes, size)
-
-    cells = np.flatnonzero(counts.any(axis=0))
-    run = run_of_cell.take(cells)
-    return Histogram(*np.divmod(run, width), cells - base.take(run), counts.take(cells, axis=1), totals)
+class Tally:
+    """Counts a sample's rows by slot. Most feature values are 0, so only the others are indexed and counted."""
+
+    def __init__(self, sample: Sample, classes: int):
+        self._classes, self._labels, self._weights = classes, sample.label, sample.weight.astype(float)
+        entries = np.flatnonzero(sample.features != 0)
+        self._rows, features = np.divmod(entries, sample.features.shape[1])
+        span = int(sample.features.max(initial=0)) + 1
+        codes = features * span + sample.features.ravel().take(entries)
+        # A bin is a pair of feature and value that occurs in the sample.
+        occurs = np.bincount(codes) > 0
+        self._bin_feature, self._bin_value = np.divmod(np.flatnonzero(occurs), span)
+        self._places = (np.cumsum(occurs) - 1).take(codes) * classes + sample.label.take(self._rows)
+        self._entry_weights = self._weights.take(self._rows)
+        self._cells_per_slot = len(self._bin_value) * classes
+        self.most_slots = max(1, MOST_CELLS // max(self._cells_per_slot, 1))
+
+    def histogram(self, slots: np.ndarray, tried: np.ndarray) -> Histogram:
+        """The counts of the features ``tried`` in each slot. Rows in slot -1 are left out."""
+        classes, nodes, shifted = self._classes, len(tried), slots.astype(np.intp) + 1
+        totals = np.bincount(shifted * classes + self._labels, self._weights, (nodes + 1) * classes)
+        places = (shifted * self._cells_per_slot).take(self._rows)
+        places += self._places
+        counts = np.bincount(places, self._entry_weights, (nodes + 1) * self._cells_per_slot)[self._cells_per_slot :]
+        cells = np.flatnonzero(counts != 0) // classes
+        slot, bins = np.divmod(cells, len(self._bin_value))
+        kept = np.flatnonzero(_starts_run(cells) & tried[slot, self._bin_feature.take(bins)])
+        return Histogram(
+            slot.take(kept),
+            self._bin_feature.take(bins.take(kept)),
+            self._bin_value.take(bins.take(kept)),
+            counts.reshape(-1, classes).take(cells.take(kept), axis=0).T.copy(),
+            totals.reshape(-1, classes)[1:].T.copy(),
+        )
+
+
+def _starts_run(values: np.ndarray) -> np.ndarray:
+    """Where a value differs from the one before it."""
+    starts = np.ones(len(values), bool)
+    starts[1:] = values[1:] != values[:-1]
+    return starts
 
 
 def _purity(counts: np.ndarray) -> np.ndarray:
@@ -125,7 +149,7 @@ def split_nodes(nodes: np.ndarray, histogram: Histogram, limits: Limits) -> tupl
     """
     slot, feature, value, counts, totals = histogram
     # Cutting just below a cell sends it and the rest of its run to the right.
-    opens_run = (np.diff(slot, prepend=-1) != 0) | (np.diff(feature, prepend=-1) != 0)
+    opens_run = _starts_run(slot) | _starts_run(feature)
     run_end = np.append(np.flatnonzero(opens_run), len(slot)).take(np.cumsum(opens_run))
     earlier = np.cumulative_sum(counts, axis=1, include_initial=True)
     rows, earlier_rows = totals.sum(axis=0), earlier.sum(axis=0)
@@ -140,7 +164,7 @@ def split_nodes(nodes: np.ndarray, histogram: Histogram, limits: Limits) -> tupl
     best = np.zeros(len(nodes))
     np.maximum.at(best, owner, gain)
     tied = np.flatnonzero(gain >= np.where(best > GAIN_TIE, best - GAIN_TIE, np.inf).take(owner))
-    winners = tied[np.diff(owner.take(tied), prepend=-1) != 0]
+    winners = tied[_starts_run(owner.take(tied))]
 
     split, cell = owner.take(winners), cuts.take(winners)
     parents = _unsplit(nodes, np.full(len(nodes), LEAF), totals)
@@ -158,18 +182,36 @@ def _unsplit(nodes: np.ndarray, state: np.ndarray, counts: np.ndarray) -> Nodes:
 
 def finish_branch(top: int, sample: Sample, plan: TreePlan, limits: Limits, classes: int) -> Nodes:
     """Split a small node, whose rows are all in ``sample``, level by level down to its leaves."""
-    nodes, slots = np.array([top]), np.zeros(len(sample.label), np.intp)
-    width = sample.features.shape[1]
-    settled = []
-    while True:
-        parents, children = split_nodes(nodes, tally(sample, slots, plan.tried(nodes, width), classes), limits)
-        is_open = children.feature == OPEN
-        settled += [parents, take(children, np.flatnonzero(~is_open))]
-        if not is_open.any():
-            return concatenate(Nodes, settled)
-        next_slots = np.full((len(nodes), 2), -1)
-        next_slots[parents.feature >= 0] = np.where(is_open, np.cumsum(is_open) - 1, -1).reshape(-1, 2)
-        asked = sample.features.ravel().take(np.arange(len(slots)) * width + parents.feature.take(slots))
-        slots = next_slots.take(2 * slots + (asked > parents.threshold.take(slots)))
-        staying = np.flatnonzero(slots >= 0)
-        nodes, slots, sample = children.node[is_open], slots.take(staying), take(sample, staying)
+    width, settled = sample.features.shape[1], []
+    pending = [(np.array([top]), np.zeros(len(sample.label), np.intp), sample)]
+    while pending:
+        nodes, slots, sample = pending.pop()
+        tally, row_starts = Tally(sample, classes), np.arange(len(slots)) * width
+        # The rows are indexed anew once half of them have reached a leaf, or their nodes are too many.
+        while len(nodes) <= tally.most_slots and 2 * np.count_nonzero(slots >= 0) > len(slots):
+            parents, children = split_nodes(nodes, tally.histogram(slots, plan.tried(nodes, width)), limits)
+            is_open = children.feature == OPEN
+            settled += [parents, take(children, np.flatnonzero(~is_open))]
+            # The extra last row is where slot -1 looks, so finished rows stay finished.
+            next_slots = np.full((len(nodes) + 1, 2), -1)
+            next_slots[np.flatnonzero(parents.feature >= 0)] = number_chosen(is_open).reshape(-1, 2)
+            asked = sample.features.ravel().take(row_starts + parents.feature.take(slots))
+            nodes, slots = children.node[is_open], next_slots.take(2 * slots + (asked > parents.threshold.take(slots)))
+        pending += in_groups(nodes, slots, sample, tally.most_slots)
+    return concatenate(Nodes, settled)
+
+
+def number_chosen(chosen: np.ndarray) -> np.ndarray:
+    """The slots 0, 1, ... for the chosen nodes, and -1 for the others."""
+    return np.where(chosen, np.cumsum(chosen) - 1, -1)
+
+
+def in_groups(
+    nodes: np.ndarray, slots: np.ndarray, sample: Sample, size: int
+) -> Iterator[tuple[np.ndarray, np.ndarray, Sample]]:
+    """Nodes, slots and rows again, for ``size`` nodes at a time. Groups that no row is in are skipped."""
+    groups = slots.astype(np.intp) // size + 1
+    order, ends = np.argsort(groups.astype(np.min_scalar_type(len(nodes))), kind="stable"), np.bincount(groups).cumsum()
+    for group in np.flatnonzero(np.diff(ends)):
+        rows, first = order[ends[group] : ends[group + 1]], group * size
+        yield nodes[first : first + size], slots.take(rows) - first, take(sample, rows)

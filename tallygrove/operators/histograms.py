@@ -38,7 +38,7 @@ def _shapes(values: DataFrame, value: str, by: Sequence[str], bins: int | None)
     return figures.where(extent >= SMALLEST_RANGE).withColumn("_width", _bin_width(extent / wanted))
 
 
-def _finite_values(rows: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
+def finite_values(rows: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
     return rows.select(*by, F.col(value).cast("double")).where(is_finite(F.col(value)))
 
 
@@ -48,7 +48,7 @@ def histogram(rows: DataFrame, value: str, by: Sequence[str] = (), bins: int | N
     Without ``bins`` their number follows from the amount of data. Bins hold their upper edge, and the
     first one its lower edge too. ``rows`` is read twice and never shuffled whole.
     """
-    values = _finite_values(rows, value, by)
+    values = finite_values(rows, value, by)
     width, first_edge = F.col("_width"), F.col("_first_edge")
     grids = materialize(
         _shapes(values, value, by, bins)
@@ -89,8 +89,8 @@ def normal_curve(
     """
     if points is not None and points < 2:
         raise ValueError("a curve needs at least two points")
-    shapes = _shapes(_finite_values(rows, value, by), value, by, bins)
-    shapes = materialize(shapes.withColumn("_points", F.col("_n") if points is None else F.lit(points)))
+    shapes = _shapes(finite_values(rows, value, by), value, by, bins)
+    shapes = shapes.withColumn("_points", F.col("_n") if points is None else F.lit(points))
     x = F.col("_low") + (F.col("_high") - F.col("_low")) * (F.col("point") - 1) / (F.col("_points") - 1)
     density = normal_density((x - F.col("_mean")) / F.col("_sd")) / F.col("_sd")
     return repeat_rows(shapes, "_points", "point").select(

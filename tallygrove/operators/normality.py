@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallygrove.functions.normal import normal_cdf, normal_density, normal_quantile
-from tallygrove.functions.numbers import is_finite, polynomial
-from tallygrove.operators.histograms import SMALLEST_RANGE
+from tallygrove.functions.numbers import polynomial
+from tallygrove.operators.histograms import SMALLEST_RANGE, finite_values
 from tallygrove.operators.joins import attach
 from tallygrove.operators.quantiles import interpolated_quantile
 from tallygrove.operators.ranking import number_rows_within
@@ -29,15 +29,12 @@ _LARGE_SAMPLE_LOG_SD = (-0.4803, -0.082676, 0.0030302)
 
 
 class SortedValues:
-    """Each group's finite values in rising order. One distributed sort serves all three analyses.
+    """Each group's finite values in rising order. One distributed sort serves all three analyses."""
 
-    ``key`` tells apart the rows of a group, so that a value with many copies is spread over several tasks.
-    """
-
-    def __init__(self, rows: DataFrame, value: str, key: str, by: Sequence[str] = ()):
+    def __init__(self, rows: DataFrame, value: str, by: Sequence[str] = ()):
         self._value, self._by = value, list(by)
-        self._rows = rows.select(*by, key, F.col(value).cast("double")).where(is_finite(F.col(value)))
-        self._ranked = number_rows_within(self._rows, by, [value, key], "rank", "samples").drop(key)
+        self._rows = finite_values(rows, value, by)
+        self._ranked = number_rows_within(self._rows, by, [value], "rank", "samples")
 
     def qq_points(self) -> DataFrame:
         """Every value against its normal quantile ``z``, with the quartile line and a 95% envelope."""

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NumericType, StringType
 
+from tallygrove.cluster import spread
 from tallygrove.functions.dates import parse_iso_date
 from tallygrove.functions.literals import pick
 from tallygrove.functions.numbers import DECIMAL_NUMBER, finite
@@ -22,7 +23,7 @@ def _cells(tables: Mapping[str, DataFrame], kind: type[DataType], as_type: str)
     for table, rows in tables.items():
         columns = columns_of_type(rows, kind)
         values = F.array(*[named(column).cast(as_type) for column in columns]).cast(f"array<{as_type}>")
-        exploded = rows.select(F.posexplode(values).alias("_column", "value"))
+        exploded = spread(rows).select(F.posexplode(values).alias("_column", "value"))
         cells.append(exploded.withColumn("_column", F.col("_column") + len(listed)))
         listed += [(table, column) for column in columns]
     names = cells[0].sparkSession.range(len(listed), numPartitions=1).select(

@@ -4,7 +4,8 @@ A plain window sends a whole group to one task. Here the rows are first cut into
 equal size, so a large group spans many tasks. Each slice is worked on alone and then shifted by the totals
 of the slices before it.
 
-Rows that tie on the whole ordering share a slice. Order by something unique, or count the copies first.
+Rows that tie are ordered by the partition they come from. That is the same on a retry, and it lets even
+a large run of exact copies be cut into slices.
 """
 
 from collections.abc import Sequence
@@ -15,13 +16,14 @@ from pyspark.sql import functions as F
 
 from tallygrove.cluster import materialize, shuffle_width
 from tallygrove.functions.literals import pick
-from tallygrove.operators.joins import attach
+from tallygrove.operators.joins import attach, natural_join
 
 type Ordering = Sequence[Column | str]
 
 SLICE = "_slice"
 ROWS_PER_CHUNK = 50_000
 
+_ORIGIN = "_origin"
 # ``monotonically_increasing_id`` keeps a row's place within its partition in this many low bits.
 _PLACE_BITS = 33
 
@@ -36,9 +38,14 @@ def smallest_first(measure: Column | str, name: str) -> Ordering:
     return [F.asc_nulls_last(measure), F.asc_nulls_last(name)]
 
 
+def _with_origin(rows: DataFrame) -> DataFrame:
+    return rows.withColumn(_ORIGIN, F.spark_partition_id())
+
+
 def number_rows(rows: DataFrame, order: Ordering, name: str = "rank", start: int = 1) -> DataFrame:
     """Number all rows in the given order, without gaps, using one range shuffle."""
-    placed = materialize(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
+    in_order = _with_origin(rows).orderBy(*order, _ORIGIN).drop(_ORIGIN)
+    placed = materialize(in_order.withColumn(name, F.monotonically_increasing_id()))
     partition = F.shiftright(name, _PLACE_BITS)
     partitions = placed.rdd.getNumPartitions()
     sizes = dict(placed.groupBy(partition).count().collect()) if partitions > 1 else {}
@@ -73,16 +80,26 @@ def _as_row_numbers(totalled: DataFrame, name: str, size: str | None) -> DataFra
 
 def running_totals(rows: DataFrame, by: Sequence[str], order: Ordering, weights: Sequence[str]) -> DataFrame:
     """Add ``<weight>_before``, the sum over a group's earlier rows, and ``<weight>_total`` for each weight."""
-    sliced = materialize(rows.repartitionByRange(*by, *order).withColumn(SLICE, F.spark_partition_id()))
+    ranges = _with_origin(rows).repartitionByRange(*by, *order, _ORIGIN).drop(_ORIGIN)
+    sliced = materialize(ranges.withColumn(SLICE, F.spark_partition_id()))
+    local = _totals_within_slices(sliced, by, order, weights)
     if sliced.rdd.getNumPartitions() <= 1:
-        return _totals_within_slices(sliced, by, order, weights).drop(SLICE)
-    return running_totals_of_slices(sliced, by, order, weights)
+        return local.drop(SLICE)
+    # Only the first and the last group of a range can reach beyond it: two shifts per slice at most.
+    shifts = F.broadcast(_shifts(sliced, by, weights))
+    return _apply_shifts(natural_join(local, shifts, "left", [SLICE, *by]), weights)
 
 
 def running_totals_of_slices(
     sliced: DataFrame, by: Sequence[str], order: Ordering, weights: Sequence[str]
 ) -> DataFrame:
     """``running_totals`` for rows that bring their own ``SLICE`` column, which must rise with ``order``."""
+    local = _totals_within_slices(sliced, by, order, weights)
+    return _apply_shifts(attach(local, _shifts(sliced, by, weights), [SLICE, *by]), weights)
+
+
+def _shifts(sliced: DataFrame, by: Sequence[str], weights: Sequence[str]) -> DataFrame:
+    """For groups that span several slices: what the earlier ones, and all others, add to each slice."""
     group = Window.partitionBy(*by)
     earlier = group.orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     per_slice = sliced.groupBy(SLICE, *by).agg(*[F.sum(weight).alias(weight) for weight in weights])
@@ -93,8 +110,10 @@ def running_totals_of_slices(
         *[F.sum(weight).over(earlier).alias(f"{weight}_before_shift") for weight in weights],
         *[(F.sum(weight).over(group) - F.col(weight)).alias(f"{weight}_total_shift") for weight in weights],
     )
-    spanning = shifts.where(F.col("_slices") > 1).drop("_slices")
-    local = attach(_totals_within_slices(sliced, by, order, weights), spanning, [SLICE, *by])
+    return shifts.where(F.col("_slices") > 1).drop("_slices")
+
+
+def _apply_shifts(local: DataFrame, weights: Sequence[str]) -> DataFrame:
     sums = [f"{weight}_{part}" for weight in weights for part in ("before", "total")]
     shifted = local.withColumns({name: F.col(name) + F.coalesce(f"{name}_shift", F.lit(0)) for name in sums})
     return shifted.drop(SLICE, *[f"{name}_shift" for name in sums])
@@ -112,26 +131,12 @@ def _totals_within_slices(
     )
 
 
-def number_copies(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
-    """Number rows from 1 where any number of them may be exact copies, which take consecutive numbers."""
-    counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
-    totalled = running_totals(counted, [], order, ["_copies"])
-    return repeat_rows(totalled, "_copies", "_copy").select(
-        (F.col("_copies_before") + F.col("_copy")).alias(name), *rows.columns
-    )
-
-
 def repeat_rows(rows: DataFrame, times: str, name: str, chunk: int = ROWS_PER_CHUNK) -> DataFrame:
     """Repeat each row ``times`` times, numbered from 1 in ``name``. Long runs are shared among tasks."""
-    count = F.col(times).cast("long")
-    short_runs = rows.where(count.between(1, chunk)).withColumn("_first", F.lit(1).cast("long"))
-    long_runs = (
-        rows.where(count > chunk)
-        .withColumn("_first", F.explode(F.sequence(F.lit(1), count, F.lit(chunk))))
-        .repartition(shuffle_width(rows.sparkSession))
-    )
-    numbers = F.sequence("_first", F.least(F.col("_first") + (chunk - 1), count))
-    return short_runs.unionByName(long_runs).withColumn(name, F.explode(numbers)).drop("_first")
+    count, first = F.col(times).cast("long"), F.col("_first")
+    chunks = rows.where(count > 0).withColumn("_first", F.explode(F.sequence(F.lit(1), count, F.lit(chunk))))
+    numbers = F.explode(F.sequence(first, F.least(first + (chunk - 1), count)))
+    return chunks.repartition(shuffle_width(rows.sparkSession)).withColumn(name, numbers).drop("_first")
 
 
 def top_per_group(rows: DataFrame, by: Sequence[str], order: Ordering, k: int, name: str = "rank") -> DataFrame:

@@ -6,13 +6,14 @@ give the same result as on the whole text.
 """
 
 from collections.abc import Callable, Sequence
-from functools import cached_property, partial
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallygrove.cluster import fits_broadcast, materialize, spread
+from tallygrove.cluster import broadcast_if_small, fits_broadcast, materialize, spread
 from tallygrove.functions import text as T
+from tallygrove.functions.literals import array_of
 from tallygrove.functions.stemming import stem
 
 # Of a dictionary too large to broadcast, the pieces with at least this share of all occurrences are
@@ -70,6 +71,12 @@ def tokenize(documents: DataFrame, text: str) -> DataFrame:
     return words.withColumn("position", F.col("position") + 1).drop(text)
 
 
+def keep_meaningful(tokens: DataFrame, stop_words: DataFrame) -> DataFrame:
+    """Drop the rows whose ``word`` is in the table of stop words, or is a redaction or a number."""
+    unlisted = tokens.join(broadcast_if_small(stop_words.select("word")), "word", "anti")
+    return unlisted.where(T.token_fate(F.col("word"), ()) == T.KEPT).select(*tokens.columns)
+
+
 def token_fates(documents: DataFrame, text: str, stop_words: Sequence[str]) -> DataFrame:
     """``(word, fate, occurrences, documents)`` for every distinct token, kept or dropped.
 
@@ -90,60 +97,67 @@ def token_fates(documents: DataFrame, text: str, stop_words: Sequence[str]) -> D
 class StemmedCorpus:
     """A corpus together with the stored stems of its distinct pieces.
 
-    Building it reads the texts once and yields the totals per group. Counts per document read them a
-    second time and look each piece up instead of stemming it.
+    Building it reads the texts once and yields the totals for a few groups, such as folds and classes.
+    Counts per document read the texts a second time and look each piece up instead of stemming it.
     """
 
     def __init__(self, documents: DataFrame, text: str, stop_words: Sequence[str], by: Sequence[str] = ()):
         self.documents = documents
         self._text, self._by = text, list(by)
         self._stems_of_piece = T.stems(F.col("piece"), stop_words)
-        self._entries = materialize(_count_pieces(documents, text, by).withColumn("stems", self._stems_of_piece))
+        pieces = _count_pieces(documents, text, by)
+        if by:
+            per_group = F.collect_list(F.struct(*by, "occurrences")).alias("groups")
+            pieces = pieces.groupBy("piece").agg(F.sum("occurrences").alias("occurrences"), per_group)
+        self._entries = materialize(pieces.withColumn("stems", self._stems_of_piece))
 
     def totals(self) -> DataFrame:
         """``(stem, occurrences)`` per group."""
-        return _total(self._entries, F.col("stems"), "stem", self._by)
+        counts = self._entries.select("stems", F.inline("groups")) if self._by else self._entries
+        return _total(counts, F.col("stems"), "stem", self._by)
 
     def stems(self, key: str) -> DataFrame:
         """One ``(key, stem)`` row per kept token."""
-        return self._stems(spread(self._texts(key)), key)
+        return self._per_token(spread(self._texts(key)), key, "stem")
 
     def term_counts(self, key: str) -> DataFrame:
         """``(key, stem, occurrences)``: the document-term matrix in long form.
 
         Shuffling the texts by their unique key is cheaper than shuffling their pairs of key and stem.
         """
-        stems = self._stems(self._texts(key).repartition(key), key)
+        stems = self._per_token(self._texts(key).repartition(key), key, "stem")
         return stems.groupBy(key, "stem").agg(F.count("*").alias("occurrences"))
 
     def keyword_counts(self, key: str, vocabulary: Sequence[str]) -> DataFrame:
         """The documents with ``keyword_counts``, one count per vocabulary stem, in place of their text."""
-        stems = self.stems(key).where(F.col("stem").isin(list(vocabulary)))
-        counts = F.array(*[F.count_if(F.col("stem") == keyword) for keyword in vocabulary])
-        found = stems.groupBy(key).agg(counts.cast("array<bigint>").alias("keyword_counts"))
-        zeros = F.array_repeat(F.lit(0).cast("long"), len(vocabulary))
+
+        def keyword_numbers(stems: Column) -> Column:
+            return F.array_remove(F.transform(stems, partial(F.array_position, array_of(vocabulary))), 0)
+
+        counts = ", ".join(f"count_if(keyword = {number + 1})" for number in range(len(vocabulary)))
+        keywords = self._per_token(spread(self._texts(key)), key, "keyword", keyword_numbers)
+        found = keywords.groupBy(key).agg(F.expr(f"array({counts})").alias("keyword_counts"))
         joined = self.documents.drop(self._text).join(found, key, "left")
-        return joined.withColumn("keyword_counts", F.coalesce("keyword_counts", zeros))
+        return joined.withColumn("keyword_counts", F.coalesce("keyword_counts", array_of([0] * len(vocabulary), "bigint")))
 
     def _texts(self, key: str) -> DataFrame:
         return self.documents.select(key, self._text).where(F.col(self._text).isNotNull())
 
-    @cached_property
-    def _small(self) -> bool:
-        return fits_broadcast(self._entries)
-
-    def _stems(self, texts: DataFrame, key: str) -> DataFrame:
-        """Look up the common pieces and stem the rare ones in place. Nothing is shuffled by word."""
-        pieces = _pieces(texts, self._text, [key])
-        dictionary = self._entries
-        if self._by:
-            dictionary = dictionary.groupBy("piece", "stems").agg(F.sum("occurrences").alias("occurrences"))
-        if self._small:
-            known = dictionary.select("piece", F.explode("stems").alias("stem"))
-            return pieces.join(F.broadcast(known), "piece").select(key, "stem")
-        total = self._entries.agg(F.sum("occurrences")).first()[0] or 0
-        common = dictionary.where(
+    def _per_token(
+        self, texts: DataFrame, key: str, name: str, of_stems: Callable[[Column], Column] = lambda stems: stems
+    ) -> DataFrame:
+        """A row for each item that ``of_stems`` makes of the pieces' stems. Nothing is shuffled by word.
+
+        If the dictionary is too large to broadcast, only its common pieces are, and the rest are stemmed
+        where they stand.
+        """
+        pieces, items = _pieces(texts, self._text, [key]), of_stems(F.col("stems"))
+        dictionary = self._entries.select("piece", F.explode(items).alias(name))
+        if fits_broadcast(dictionary):
+            return pieces.join(F.broadcast(dictionary), "piece").select(key, name)
+        total = self._entries.agg(F.sum("occurrences")).first()[0]
+        common = self._entries.where(
             (F.col("occurrences") >= total * COMMON_SHARE) & (F.octet_length("piece") <= COMMON_PIECE_BYTES)
         )
-        looked_up = pieces.join(F.broadcast(common.select("piece", "stems")), "piece", "left")
-        return looked_up.select(key, F.explode(F.coalesce("stems", self._stems_of_piece)).alias("stem"))
+        looked_up = pieces.join(F.broadcast(common.select("piece", items.alias("known"))), "piece", "left")
+        return looked_up.select(key, F.explode(F.coalesce("known", of_stems(self._stems_of_piece))).alias(name))

@@ -8,7 +8,7 @@ from tallygrove.cluster import new_folder
 from tallygrove.functions.numbers import parse_number
 from tallygrove.jobs.complaints import merge_exports, store_typed_feed
 from tallygrove.operators.columns import pivot_wide
-from tallygrove.operators.ranking import number_copies
+from tallygrove.operators.ranking import number_rows
 from tallygrove.plans import sql_parts as sql
 from tallygrove.sources.tables import PRODUCTS, read_table, stop_list, table_path
 
@@ -122,7 +122,7 @@ DELAY_BOX_BY_COMPANY_SQL = f"""WITH {sql.DATED}, delays AS (SELECT company, days
 def consecutive_row_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's rows numbered 1 to N in their order of arrival."""
     arrivals = _feed(spark, data_dir).select("complaint_id", "exported_at")
-    return number_copies(arrivals, ["exported_at", "complaint_id"], "row_id")
+    return number_rows(arrivals, ["exported_at", "complaint_id"], "row_id").select("row_id", *arrivals.columns)
 
 
 CONSECUTIVE_ROW_IDS_SQL = """

@@ -7,7 +7,7 @@ from tallygrove.analyses.complaints import DATE_COLUMNS, WORD_COUNT_LEXICON, typ
 from tallygrove.cluster import spread
 from tallygrove.functions import numbers, text
 from tallygrove.operators.columns import map_columns
-from tallygrove.operators.terms import StemmedCorpus, tokenize
+from tallygrove.operators.terms import StemmedCorpus, keep_meaningful, tokenize
 from tallygrove.plans import sql_parts as sql
 from tallygrove.sources.tables import read_table, stop_list
 
@@ -172,8 +172,8 @@ NARRATIVE_WORDS_SQL = f"""
 def meaningful_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tokens of the scoring narratives that are no stop words, redactions or numbers."""
     documents = read_table(spark, data_dir, "scoring_complaints").select("problem_id", "narrative")
-    is_kept = text.token_fate(F.col("word"), stop_list(spark, data_dir)) == text.KEPT
-    return tokenize(documents, "narrative").where(is_kept).drop("position")
+    stop_words = read_table(spark, data_dir, "stop_words")
+    return keep_meaningful(tokenize(documents, "narrative"), stop_words).drop("position")
 
 
 MEANINGFUL_TOKENS_SQL = f"""

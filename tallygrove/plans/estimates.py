@@ -12,6 +12,7 @@ from tallygrove.functions.literals import pick
 from tallygrove.functions.numbers import is_finite
 from tallygrove.operators import sketches
 from tallygrove.operators.quantiles import QUARTILES
+from tallygrove.operators.terms import keep_meaningful, tokenize
 from tallygrove.sources.tables import read_table, stop_list
 
 TOP_WORDS = 100
@@ -36,11 +37,10 @@ def approx_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's kept tokens and roughly how many differ: the width its term matrix would have."""
-    word = F.col("word")
-    words = spread(_narratives(spark, data_dir)).select("product", F.explode(text.tokens(F.col("narrative"))).alias("word"))
-    kept = words.where(text.token_fate(word, stop_list(spark, data_dir)) == text.KEPT)
+    tokens = tokenize(_narratives(spark, data_dir).select("product", "narrative"), "narrative")
+    kept = keep_meaningful(tokens, read_table(spark, data_dir, "stop_words"))
     return kept.groupBy("product").agg(
-        F.count("*").alias("tokens"), sketches.distinct_estimate(word).alias("vocabulary_estimate")
+        F.count("*").alias("tokens"), sketches.distinct_estimate(F.col("word")).alias("vocabulary_estimate")
     )
 
 

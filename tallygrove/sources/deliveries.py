@@ -49,14 +49,16 @@ def split_records(files: DataFrame) -> DataFrame:
 
 
 def read_records(
-    spark: SparkSession, paths: Sequence[str], largest: int, whole_file_bytes: int = WHOLE_FILE_BYTES
+    spark: SparkSession, paths: Sequence[str], total_bytes: int, whole_file_bytes: int = WHOLE_FILE_BYTES
 ) -> DataFrame:
-    """The records of the given files or folders, none of whose files has more than ``largest`` bytes."""
+    """The records of the given files or folders, which hold ``total_bytes`` together."""
     file_id = file_id_of(F.col("_metadata.file_name")).alias("file_id")
     is_large = F.col("_metadata.file_size") > whole_file_bytes
     whole = spark.read.text(list(paths), wholetext=True).where(~is_large)
-    records = split_records(whole.select(file_id, F.col("value").alias("csv_text")))
-    if largest <= whole_file_bytes:
+    # Spark would give every few small files a task, and each task would go on to write a tiny file.
+    tasks = max(spark.sparkContext.defaultParallelism, total_bytes // WHOLE_FILE_BYTES)
+    records = split_records(whole.select(file_id, F.col("value").alias("csv_text")).coalesce(tasks))
+    if total_bytes <= whole_file_bytes:
         return records.withColumn("number", F.col("number").cast("long"))
     lines = spark.read.text(list(paths), lineSep="\n").where(is_large).select(
         file_id,

@@ -77,8 +77,8 @@ def read_stop_words(spark: SparkSession, path: str, lexicon: str | None = None)
     words = read_parquet(spark, path, "stop_words")
     if lexicon is not None:
         words = words.where(F.col("lexicon") == lexicon)
-    listed = collect_bounded(words.select("word").distinct(), MAX_STOP_WORDS, "stop words")
-    return tuple(sorted(row.word for row in listed))
+    listed = collect_bounded(words.select("word"), MAX_STOP_WORDS, "stop words")
+    return tuple(sorted({row.word for row in listed}))
 
 
 def stop_list(spark: SparkSession, data_dir: str, lexicon: str | None = None) -> tuple[str, ...]:

@@ -37,7 +37,7 @@ class IdBuckets:
 
     column: str
     count: int = 64
-    ids_per_run: int = 2**22
+    ids_per_run: int = 2**20
 
     def number(self) -> Column:
         run = F.call_function("div", F.col(self.column), F.lit(self.ids_per_run))
@@ -105,8 +105,7 @@ class VersionedTable:
         else:
             touched = buckets.touched_by(changes)
             merged = combine(self.read_parts(changes.schema, touched), changes)
-            placed = merged.withColumn(_BUCKET, buckets.number()).hint("rebalance", _BUCKET)
-            folder = self._write(placed, [_BUCKET])
+            folder = self._write(merged.withColumn(_BUCKET, buckets.number()), [_BUCKET])
             parts = {name: kept for name, kept in previous.parts.items() if name not in touched}
             parts |= {name: f"{folder}/{name}" for name in touched if (self._root / folder / name).exists()}
         self._publish(previous, merged.schema, parts, previous.notes | notes | {"buckets": layout})

@@ -39,10 +39,10 @@ def ingest_deliveries(
 
     def apply_batch(arrived: DataFrame, batch_id: int) -> None:
         log = spark.read.schema(LOG_SCHEMA).parquet(delivery_log)
-        fresh = materialize(_first_deliveries(arrived, log, ledger.read_parts(LEDGER_SCHEMA)))
+        fresh = materialize(_first_deliveries(arrived.coalesce(1), log, ledger.read_parts(LEDGER_SCHEMA)))
         files = collect_bounded(fresh.select("path", "length"), MAX_FILES_PER_BATCH, "files in one batch")
-        largest = max((file.length for file in files), default=0)
-        records = materialize(conform(read_records(spark, [file.path for file in files], largest)))
+        paths, total_bytes = [file.path for file in files], sum(file.length for file in files)
+        records = materialize(conform(read_records(arrived.sparkSession, paths, total_bytes)))
         pending = [(table, part(records)) for table, part in outputs if not has_batch(table, batch_id)]
         concurrently(spark, *[partial(table.append, rows, batch=batch_id) for table, rows in pending])
 

@@ -4,7 +4,8 @@ Spark repeats the batch that was running at a stop. Every table is therefore com
 number of its last batch, and a batch that a table already has is not applied to it again.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,9 +16,7 @@ from tallygrove.sources.versioned import VersionedTable
 
 FILES_PER_BATCH = 1_000
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-_CHANGELOG = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
+_STATE_STORE = "spark.sql.streaming.stateStore"
 
 
 def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
@@ -46,8 +45,7 @@ def start(
     """Start the stream with its checkpoint in ``output``. ``apply_batch`` must commit ``last_table`` last.
 
     With ``every``, such as ``"5 minutes"``, the stream keeps running. Without, it takes in what has arrived
-    and ends. State is kept on disk unless the session chooses a state store: no row is ever too late for
-    these jobs, so their state is not limited by a watermark.
+    and ends.
     """
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
@@ -59,12 +57,25 @@ def start(
 
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{output}/checkpoint")
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    conf = stream.sparkSession.conf
-    defaults = {} if conf.get(_STATE_STORE, None) else {_STATE_STORE: _STATE_ON_DISK, _CHANGELOG: "true"}
-    try:
-        for key, value in defaults.items():
-            conf.set(key, value)
+    with _stream_defaults(stream.sparkSession):
         return writer.foreachBatch(apply_once).start()
+
+
+@contextmanager
+def _stream_defaults(spark: SparkSession) -> Iterator[None]:
+    """Settings that a stream copies as it starts, where the session has made no choice of its own."""
+    defaults = {
+        # No row is ever too late for these jobs, so no watermark limits their state. It belongs on disk.
+        f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+        # Otherwise Spark starts a task for each file of a batch just to look up its size.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
+    }
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    try:
+        for key in unset:
+            spark.conf.set(key, defaults[key])
+        yield
     finally:
-        for key in defaults:
-            conf.unset(key)
+        for key in unset:
+            spark.conf.unset(key)

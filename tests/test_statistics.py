@@ -25,8 +25,8 @@ def means_by_experiment(data_dir: str) -> dict[str, list[float]]:
 
 
 def sorted_values(spark, groups: dict) -> SortedValues:
-    rows = [(name, n, float(value)) for name, values in groups.items() for n, value in enumerate(values)]
-    return SortedValues(spark.createDataFrame(rows, "name string, id long, x double"), "x", "id", ["name"])
+    rows = [(name, float(value)) for name, values in groups.items() for value in values]
+    return SortedValues(spark.createDataFrame(rows, "name string, x double"), "x", ["name"])
 
 
 def test_known_answers_of_both_tests(spark):

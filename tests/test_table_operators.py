@@ -45,6 +45,13 @@ def test_rows_are_numbered_within_groups_that_span_slices(spark, lopsided, eithe
     assert_rows(ranking.number_rows_within(rows, ["group"], ["value", "id"], size="size"), expected)
 
 
+def test_exact_copies_are_numbered_by_several_tasks(spark, as_if_large):
+    copies = spark.range(0, 4000, 1, 8).select(F.lit("same").alias("key"))
+    numbered = ranking.number_rows(copies, ["key"]).withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(row.rank for row in numbered) == list(range(1, 4001))
+    assert max(Counter(row.task for row in numbered).values()) <= 1500
+
+
 def test_long_runs_are_repeated_by_several_tasks(spark):
     runs = spark.createDataFrame([("none", 0), ("one", 1), ("full", 10), ("long", 95)], "run string, n long")
     repeated = ranking.repeat_rows(runs, "n", "copy", chunk=10).withColumn("task", F.spark_partition_id()).collect()
