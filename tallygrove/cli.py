@@ -17,6 +17,7 @@ JOBS = {
     "merge-exports": complaints.merge_export_files,
     "chart-restaurants": restaurants.write_chart_tables,
     "report-sampling": experiments.report_sampling_distribution,
+    "import-csv-inputs": features.import_csv_inputs,
     "validate-inputs": features.validate_inputs,
     "store-training-features": features.store_training_features,
     "store-scoring-features": features.store_scoring_features,

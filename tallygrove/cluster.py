@@ -89,7 +89,8 @@ def spread(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    files = [] if rows.isStreaming else rows.inputFiles()
+    # The list stays in the JVM: fetching the names of a large table's files would take minutes.
+    files = [] if rows.isStreaming else rows._jdf.inputFiles()
     if len(files) >= cores:
         return rows
     size = sum(SharedPath.from_uri(spark, file).size() for file in files)

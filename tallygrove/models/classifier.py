@@ -22,6 +22,8 @@ class Classifier:
         cls, training: TrainingSet, settings: ForestSettings, categories: Sequence[str] | None = None
     ) -> "Classifier":
         """Fit one forest on all labelled rows, using the keywords and the given categories."""
+        if not training.labels:
+            raise ValueError(f"there is nothing to learn from: no row has a {training.roles.label}")
         plan = plan_forest(training, settings.mtry, categories)
         fitted = Forests.fit(training, [plan], settings)
         # From here on, features are numbered by the recipe's own predictors. Leaves keep their -1.

@@ -117,9 +117,7 @@ class TrainingSet:
 
     @cached_property
     def labels(self) -> list[str]:
-        """The classes in code-point order. No model can be fitted without one."""
-        if not self._class_rows:
-            raise ValueError(f"there is nothing to learn from: no row has a {self.roles.label}")
+        """The classes in code-point order."""
         return sorted({label for _, label in self._class_rows})
 
     def class_rows(self, held_out: int = NO_FOLD) -> Counter[str]:

@@ -87,7 +87,7 @@ class Forests:
         rows, classes = training.class_rows().total(), len(training.labels)
         min_leaf = max(settings.min_node_size, math.ceil(rows / settings.max_leaves))
         limits = Limits(min_split=2 * min_leaf, min_leaf=min_leaf)
-        fitting = max(1, wave_nodes // (2 * math.ceil(rows / min_leaf)))
+        fitting = max(1, wave_nodes // (2 * (rows // min_leaf) + 1))
         wave_trees = fitting - fitting % settings.trees or fitting
 
         trees = list(enumerate(plan.tree(number, settings.seed) for plan in plans for number in range(settings.trees)))

@@ -24,6 +24,7 @@ from tallygrove.models.nodes import (
     NODE_SCHEMA,
     OPEN,
     Nodes,
+    bare_root,
     blocks,
     concatenate,
     route,
@@ -60,9 +61,10 @@ def grow_trees(
     ``examples`` is a stored table of ``(key, fold, label, features)``. The result does not depend on its
     partitioning or on ``branch_rows``. Only the *crown*, the nodes down to the branches, is fetched.
     """
+    if not classes:
+        return examples.sparkSession.createDataFrame([], NODE_SCHEMA)
     growth = _Growth(dict(plans), limits, classes)
-    root = Nodes(np.array([1]), np.array([OPEN]), np.zeros(1), np.zeros(1), np.zeros((1, classes)))
-    crown = pa.concat_tables(root.to_arrow(tree) for tree in plans).combine_chunks()
+    crown = pa.concat_tables(bare_root(OPEN, classes).to_arrow(tree) for tree in plans).combine_chunks()
     large = np.ones(len(crown), bool)
     while large.any():
         routes = _broadcast_routes(examples, crown, large)

@@ -33,6 +33,11 @@ class Nodes(NamedTuple):
         return pa.table({"tree": np.full(len(self.node), tree, np.int32), **columns._asdict()})
 
 
+def bare_root(state: int, classes: int = 1) -> Nodes:
+    """A tree that no row has reached."""
+    return Nodes(np.array([1]), np.array([state]), np.zeros(1), np.zeros(1), np.zeros((1, classes)))
+
+
 class Block(NamedTuple):
     """Some examples, with one row of ``features`` each."""
 

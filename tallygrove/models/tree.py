@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallygrove.functions.literals import pick
 from tallygrove.models.features import TrainingSet
 from tallygrove.models.growing import grow_trees
-from tallygrove.models.nodes import NODE_SCHEMA, Nodes, blocks, route, router, split_by_tree
+from tallygrove.models.nodes import LEAF, NODE_SCHEMA, Nodes, bare_root, blocks, route, router, split_by_tree
 from tallygrove.models.pruning import Pruning, depth_of, prune, rows_of
 from tallygrove.models.splitting import DEEPEST, Limits, TreePlan
 from tallygrove.operators.metrics import top_class
@@ -22,7 +22,7 @@ DEFAULT_PRUNING = Pruning(max_depth=DEEPEST, log10_complexity=-2.0)
 def root_errors(training: TrainingSet) -> int:
     """The rows that are misclassified by always predicting the largest class."""
     rows = training.class_rows()
-    return rows.total() - max(rows[label] for label in training.labels)
+    return rows.total() - max(rows.values(), default=0)
 
 
 def grow_full_tree(training: TrainingSet, limits: Limits = Limits()) -> DataFrame:
@@ -58,7 +58,8 @@ class PrunedTree:
         """
         price = 10**pruning.log10_complexity * root_errors(training)
         grown = grow_full_tree(training, replace(limits, max_depth=pruning.max_depth, min_errors=price))
-        return cls(training, prune(Nodes(**split_by_tree(grown.toArrow())[0]), [pruning])[0])
+        fetched = split_by_tree(grown.toArrow())
+        return cls(training, prune(Nodes(**fetched[0]), [pruning])[0] if fetched else bare_root(LEAF))
 
     def nodes(self) -> DataFrame:
         return self.training.spark.createDataFrame(self.tree.to_arrow(0), NODE_SCHEMA)

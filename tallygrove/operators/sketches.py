@@ -1,6 +1,7 @@
 """Estimates from sketches of fixed size: one pass over the data, and only the sketches are shuffled."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,36 +12,58 @@ from tallygrove.functions.literals import array_of
 from tallygrove.operators.columns import columns_of_type, named
 from tallygrove.operators.ranking import largest_first, number_rows
 
-# 2**14 registers give a standard error of 0.8%.
+# 2**14 registers give a distinct count a standard error of 0.8%.
 DISTINCT_SKETCH_BITS = 14
-# With this many counters a count is off by less than 0.00022 of all occurrences.
+# With this many counters a value's count is off by less than 0.00022 of all occurrences.
 TRACKED_VALUES = 10_000
+# A group's sketches from all tasks are first merged in this many shares, so no task receives them all.
+MERGE_SHARES = 512
 
 
-def distinct_estimate(value: Column) -> Column:
-    """An aggregate that estimates the number of different non-null values."""
+class Figure(NamedTuple):
+    """An aggregate over a share of a group's rows, and the aggregate that makes the figure from all shares."""
+
+    partial: Column
+    merge: Callable[[Column], Column]
+
+
+def summarize(rows: DataFrame, by: Sequence[str], figures: Mapping[str, Figure]) -> DataFrame:
+    """The named figures of each group."""
+    shares = rows.groupBy(*by, (F.spark_partition_id() % MERGE_SHARES).alias("_share"))
+    partials = shares.agg(*[figure.partial.alias(name) for name, figure in figures.items()])
+    return partials.groupBy(*by).agg(*[figure.merge(F.col(name)).alias(name) for name, figure in figures.items()])
+
+
+def exact_count(condition: Column | None = None) -> Figure:
+    """The number of rows, or of those that meet a condition."""
+    counted = F.count("*") if condition is None else F.count_if(condition)
+    return Figure(counted, lambda counts: F.coalesce(F.sum(counts), F.lit(0)))
+
+
+def distinct_estimate(value: Column) -> Figure:
+    """The number of different non-null values, from a HyperLogLog sketch."""
     # The sketch ignores empty strings, but not their hashes.
-    hashed = F.when(value.isNotNull(), F.xxhash64(value))
-    return F.hll_sketch_estimate(F.hll_sketch_agg(hashed, DISTINCT_SKETCH_BITS))
+    sketch = F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), DISTINCT_SKETCH_BITS)
+    return Figure(sketch, lambda sketches: F.hll_sketch_estimate(F.hll_union_agg(sketches)))
 
 
-def quantile_estimates(value: Column, probabilities: Sequence[float], rank_error: float) -> Column:
-    """An aggregate for values of the group whose ranks are within ``rank_error`` of the probabilities."""
-    # A quarter of the allowed error leaves room for what merging many partial sketches adds.
-    return F.percentile_approx(value, array_of(probabilities, "double"), round(4 / rank_error))
+def quantile_estimates(value: Column, probabilities: Sequence[float], rank_error: float) -> Figure:
+    """Values of the group whose ranks are within ``rank_error`` of the probabilities, from a KLL sketch."""
+    # A sketch of size k errs by under 3.5 / k in 99 cases of 100, so this leaves a wide margin.
+    sketch = F.kll_sketch_agg_double(value.cast("double"), round(16 / rank_error))
+    wanted = array_of(probabilities, "double")
+    return Figure(sketch, lambda sketches: F.kll_sketch_get_quantile_double(F.kll_merge_agg_double(sketches), wanted))
 
 
 def distinct_profile(rows: DataFrame) -> DataFrame:
     """``(column_name, missing, distinct_estimate)`` for every text column."""
-    figures = [
-        F.struct(
-            F.lit(column).alias("column_name"),
-            F.count_if(named(column).isNull()).alias("missing"),
-            distinct_estimate(named(column)).alias("distinct_estimate"),
-        )
-        for column in columns_of_type(rows, StringType)
-    ]
-    return rows.agg(F.array(*figures).alias("_columns")).select(F.inline("_columns"))
+    figures, per_column = {}, []
+    for number, column in enumerate(columns_of_type(rows, StringType)):
+        own = {"missing": exact_count(named(column).isNull()), "distinct_estimate": distinct_estimate(named(column))}
+        figures |= {f"{name}_{number}": figure for name, figure in own.items()}
+        values = [F.col(f"{name}_{number}").alias(name) for name in own]
+        per_column.append(F.struct(F.lit(column).alias("column_name"), *values))
+    return summarize(rows, [], figures).select(F.inline(F.array(*per_column)))
 
 
 def commonest_values(rows: DataFrame, column: str, k: int, tracked: int = TRACKED_VALUES) -> DataFrame:
@@ -49,9 +72,16 @@ def commonest_values(rows: DataFrame, column: str, k: int, tracked: int = TRACKE
     The sketch only names values that stand out from its own error. If fewer than ``k`` do, the data has
     no heavy hitters to find, and the values are counted exactly instead.
     """
+
+    def leaders(sketches: Column) -> Column:
+        merged = F.call_function("approx_top_k_combine", sketches, F.lit(tracked))
+        return F.call_function("approx_top_k_estimate", merged, F.lit(k))
+
     values = rows.select(column).where(F.col(column).isNotNull())
-    sketch = F.call_function("approx_top_k", F.col(column), F.lit(k), F.lit(tracked))
-    top = materialize(values.agg(sketch.alias("_top")).select(F.inline("_top").alias(column, "estimate")))
+    sketch = F.call_function("approx_top_k_accumulate", F.col(column), F.lit(tracked))
+    # Grouping by a constant gives no row for no values, where merging no sketches would fail.
+    sketched = summarize(values.withColumn("_all", F.lit(0)), ["_all"], {"_top": Figure(sketch, leaders)})
+    top = materialize(sketched.select(F.inline("_top").alias(column, "estimate")))
     order = largest_first("estimate", column)
     if top.count() < k:
         top = values.groupBy(column).agg(F.count("*").alias("estimate")).orderBy(*order).limit(k)

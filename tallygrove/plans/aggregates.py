@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallygrove.functions.numbers import finite
 from tallygrove.operators.columns import select_numeric
 from tallygrove.operators.correlation import correlation_matrix
-from tallygrove.operators.quantiles import medians
+from tallygrove.operators.quantiles import box_statistics, medians
 from tallygrove.operators.summaries import frequency_table, rank_levels_by_mean, strict
 from tallygrove.plans import sql_parts as sql
 from tallygrove.sources.tables import read_table
@@ -82,6 +82,15 @@ def draw_medians(spark: SparkSession, data_dir: str) -> DataFrame:
 DRAW_MEDIANS_SQL = f"SELECT experiment, median(x) AS median {_PER_EXPERIMENT} HAVING count(x) > 0"
 
 
+def draw_boxes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact box-plot statistics of each experiment's raw draws."""
+    return box_statistics(read_table(spark, data_dir, "sample_draws"), F.col("draw_value"), ["experiment"])
+
+
+DRAW_BOXES_SQL = f"""WITH draws AS (SELECT experiment, {sql.finite("draw_value")} AS x FROM sample_draws),
+    {sql.boxes("draws", "experiment")} SELECT * FROM boxes"""
+
+
 def company_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """All companies ranked by how often the feed names them."""
     return frequency_table(read_table(spark, data_dir, "complaints"), "company")

@@ -39,28 +39,29 @@ def approx_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's kept tokens and roughly how many differ: the width its term matrix would have."""
     tokens = tokenize(_narratives(spark, data_dir).select("product", "narrative"), "narrative")
     kept = keep_meaningful(tokens, read_table(spark, data_dir, "stop_words"))
-    return kept.groupBy("product").agg(
-        F.count("*").alias("tokens"), sketches.distinct_estimate(F.col("word")).alias("vocabulary_estimate")
-    )
+    figures = {"tokens": sketches.exact_count(), "vocabulary_estimate": sketches.distinct_estimate(F.col("word"))}
+    return sketches.summarize(kept, ["product"], figures)
 
 
 def approx_length_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each company's narrative lengths: exact extremes, and quartiles within 1% of their rank."""
     lengths = _narratives(spark, data_dir).select("company", F.length("narrative").alias("length"))
-    quartiles = sketches.quantile_estimates(F.col("length"), list(QUARTILES.values()), rank_error=0.01)
-    return lengths.groupBy("company").agg(
-        F.count("*").alias("narratives"),
-        F.min("length").alias("min_length"),
-        *[quartiles[position].alias(name) for position, name in enumerate(QUARTILES)],
-        F.max("length").alias("max_length"),
-    )
+    figures = {
+        "narratives": sketches.exact_count(),
+        "min_length": sketches.Figure(F.min("length"), F.min),
+        "quartiles": sketches.quantile_estimates(F.col("length"), list(QUARTILES.values()), rank_error=0.01),
+        "max_length": sketches.Figure(F.max("length"), F.max),
+    }
+    quartiles = [F.get("quartiles", position).cast("int").alias(name) for position, name in enumerate(QUARTILES)]
+    boxes = sketches.summarize(lengths, ["company"], figures)
+    return boxes.select("company", "narratives", "min_length", *quartiles, "max_length")
 
 
 def approx_qq_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """A QQ plot of all raw draws in 99 points per experiment, each within 0.1% of its rank."""
     draws = read_table(spark, data_dir, "sample_draws").where(is_finite(F.col("draw_value")))
     estimates = sketches.quantile_estimates(F.col("draw_value"), PERCENTILES, rank_error=0.001)
-    sketched = draws.groupBy("experiment").agg(F.count("*").alias("draws"), estimates.alias("estimates"))
+    sketched = sketches.summarize(draws, ["experiment"], {"draws": sketches.exact_count(), "estimates": estimates})
     return sketched.select("*", F.posexplode("estimates")).select(
         "experiment",
         (F.col("pos") + 1).alias("percentile"),

@@ -10,10 +10,11 @@ from tallygrove.jobs.comparison import Contenders, compare_models
 from tallygrove.models.features import ALL_CATEGORIES, COMPANY_ONLY, FOLDS
 from tallygrove.models.forest import ForestSettings
 from tallygrove.models.pruning import Pruning, pruning_path
-from tallygrove.models.tree import DEFAULT_PRUNING, describe_nodes, grow_full_tree, root_errors
+from tallygrove.models.tree import DEFAULT_PRUNING, PrunedTree, describe_nodes, grow_full_tree, root_errors
 from tallygrove.models.tuning import LOG10_COMPLEXITIES, TREE_DEPTHS, held_out_predictions
 from tallygrove.plans.features import input_paths, training_set
 from tallygrove.sources.tables import read_table
+from tallygrove.sources.versioned import read_output
 
 # These plans give a quick look. The jobs behind them grow 500 trees unless told otherwise.
 QUICK_FOREST = ForestSettings(trees=20)
@@ -35,6 +36,12 @@ def decision_tree_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return describe_nodes(grow_full_tree(training), training)
 
 
+def pruned_tree_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The few rules that pruning leaves, which are the tree's explanation of its predictions."""
+    training = training_set(spark, data_dir)
+    return describe_nodes(PrunedTree.fit(training).nodes(), training)
+
+
 def tree_pruning_path(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size and training error of the tree under each limit of depth and cost complexity."""
     training = training_set(spark, data_dir)
@@ -60,6 +67,13 @@ def out_of_bag_votes(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.withColumnsRenamed({"oob_predicted": "predicted", "oob_winning_votes": "winning_votes"})
 
 
+def out_of_bag_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which products the forest mistakes for which on rows it has not seen, with each product's error."""
+    folder = new_folder(spark, "out-of-bag")
+    assessment.assess_out_of_bag(training_set(spark, data_dir), folder, QUICK_FOREST)
+    return read_output(spark, folder, "oob_confusion")
+
+
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 30 leading predictors of the tree, the forest and the forest without state and ZIP code."""
     return Contenders(training_set(spark, data_dir), QUICK_FOREST).importance()

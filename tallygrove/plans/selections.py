@@ -7,7 +7,7 @@ from tallygrove.analyses.complaints import RECENT_AFTER, is_unredacted, with_dat
 from tallygrove.analyses.restaurants import LEFT_OUT_OF_SUGAR_CHART
 from tallygrove.functions.numbers import is_finite
 from tallygrove.operators.columns import align_schema, drop_columns, select_numeric
-from tallygrove.operators.ranking import largest_first, number_rows
+from tallygrove.operators.ranking import largest_first, number_rows, top_per_group
 from tallygrove.plans import sql_parts as sql
 from tallygrove.sources.tables import CARD, MORTGAGE, STUDENT_LOAN, read_table
 
@@ -119,6 +119,14 @@ def issues_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
 ISSUES_BY_PRODUCT_SQL = "SELECT DISTINCT product, issue FROM complaints"
 
 
+def numbered_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training complaints numbered 1 to N in the order of their source, closing the gaps in their ids."""
+    return number_rows(read_table(spark, data_dir, "training_complaints").select("record_id"), ["record_id"], "row_id")
+
+
+NUMBERED_RECORDS_SQL = "SELECT record_id, row_number() OVER (ORDER BY record_id) AS row_id FROM training_complaints"
+
+
 def narratives_by_length(spark: SparkSession, data_dir: str) -> DataFrame:
     """All training complaints ranked from the longest narrative down, those without one last."""
     records = read_table(spark, data_dir, "training_complaints")
@@ -142,3 +150,15 @@ def saltiest_dishes(spark: SparkSession, data_dir: str) -> DataFrame:
 SALTIEST_DISHES_SQL = """
     SELECT restaurant, item, sodium FROM menu_items WHERE isfinite(sodium)
     ORDER BY sodium DESC, restaurant NULLS LAST, item NULLS LAST LIMIT 15"""
+
+
+def sweetest_dishes_per_restaurant(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each restaurant's three dishes with the most sugar."""
+    dishes = read_table(spark, data_dir, "menu_items").select("restaurant", "item", "sugar")
+    return top_per_group(dishes.where(is_finite(F.col("sugar"))), ["restaurant"], largest_first("sugar", "item"), 3)
+
+
+SWEETEST_DISHES_PER_RESTAURANT_SQL = """
+    SELECT restaurant, item, sugar,
+           row_number() OVER (PARTITION BY restaurant ORDER BY sugar DESC, item NULLS LAST) AS rank
+    FROM menu_items WHERE isfinite(sugar) QUALIFY rank <= 3"""

@@ -36,9 +36,9 @@ PARSERS = {"complaint_id": parse_integer, "date_received": parse_short_date, "da
 
 
 def file_id_of(path: Column) -> Column:
-    """The number that a delivered file is named after. Any other name stops the job."""
-    number = F.regexp_extract(path, r"(?:\A|/)(-?[0-9]+)\.csv\z", 1).try_cast("bigint")
-    return F.coalesce(number, F.raise_error(F.concat(path, F.lit(" is not named <file_id>.csv"))))
+    """The number that a delivered file is named after, or a hash of its name if it has another."""
+    name = F.substring_index(path, "/", -1)
+    return F.coalesce(parse_integer(F.regexp_replace(name, r"\.csv\z", "")), F.xxhash64(name))
 
 
 def split_records(files: DataFrame) -> DataFrame:

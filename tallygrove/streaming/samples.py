@@ -1,6 +1,6 @@
 """Daily moments of sample means, from draws that arrive in any order."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -16,28 +16,38 @@ _SAMPLE = ["experiment", "sample_id"]
 
 
 def track_daily_moments(
-    draws: DataFrame, output: str, size: int = SAMPLE_SIZE, buckets: IdBuckets = SAMPLE_BUCKETS, every: str | None = None
+    draws: DataFrame,
+    output: str,
+    size: int = SAMPLE_SIZE,
+    buckets: IdBuckets = SAMPLE_BUCKETS,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Keep ``daily_moments``: the count, mean and variance of the complete samples' means per first day.
 
-    A late draw can complete a sample, overfill it or move it to an earlier day. So the stream keeps three
-    figures for every sample in ``samples``, and the daily figures are drawn from those after each batch.
+    A late draw can complete a sample, overfill it or move it to an earlier day. So the stream keeps a few
+    figures for every sample in ``samples``, and works out again the days that a batch's samples span.
     """
     samples = VersionedTable(draws.sparkSession, f"{output}/samples")
     daily = VersionedTable(draws.sparkSession, f"{output}/daily_moments")
 
-    def apply_batch(changed: DataFrame, batch_id: int) -> None:
-        samples.merge(materialize(changed), _with_changed_samples, buckets)
-        moments = samples.read().where(F.col("draws") == size).groupBy("experiment", "sample_day").agg(
+    def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        changed = materialize(batch)
+        samples.merge(changed, _with_changed_samples, buckets)
+        spanned = F.col("sample_day").between(*changed.agg(F.min("sample_day"), F.max("last_day")).first())
+        complete = samples.read().where(spanned & (F.col("draws") == size))
+        moments = complete.groupBy("experiment", "sample_day").agg(
             F.count("*").alias("samples"),
             F.avg("sample_mean").alias("mean_of_means"),
             F.var_samp("sample_mean").alias("variance_of_means"),
         )
-        daily.replace(moments, batch=batch_id)
+        daily.merge(moments, lambda stored, new: _with_new_days(stored, new, spanned), batch=batch_id)
 
-    value = finite(F.col("draw_value"))
+    value, day = finite(F.col("draw_value")), F.col("drawn_at").cast("date")
     so_far = draws.groupBy(*_SAMPLE).agg(
-        F.count(value).alias("draws"), F.avg(value).alias("sample_mean"), F.min("drawn_at").cast("date").alias("sample_day")
+        F.count(value).alias("draws"),
+        F.avg(value).alias("sample_mean"),
+        F.min(day).alias("sample_day"),
+        F.max(day).alias("last_day"),
     )
     return start(so_far, output, apply_batch, daily, every, "update")
 
@@ -45,3 +55,8 @@ def track_daily_moments(
 def _with_changed_samples(stored: DataFrame, changed: DataFrame) -> DataFrame:
     """Replace the changed samples' figures, which is harmless if a batch is repeated."""
     return stored.join(changed, _SAMPLE, "anti").unionByName(changed)
+
+
+def _with_new_days(stored: DataFrame, new: DataFrame, spanned: Column) -> DataFrame:
+    """Replace the spanned days. Rebalancing keeps the files from multiplying with the batches."""
+    return stored.where(~spanned.eqNullSafe(True)).unionByName(new).hint("rebalance")

@@ -156,6 +156,8 @@ def test_out_of_bag_votes_are_about_a_third(spark, medium_dir):
     rows = models.out_of_bag_votes(spark, medium_dir).collect()
     assert 0.34 <= fmean(row.oob_trees / row.trees for row in rows) <= 0.40
     assert 0.7 <= share_correct(rows) <= 0.9
+    pairs = Counter((row.product, row.predicted) for row in rows if row.predicted is not None)
+    assert Counter({row[:2]: row.cases for row in models.out_of_bag_confusion(spark, medium_dir).collect()}) == pairs
 
 
 def test_cross_validated_predictions(spark, medium_dir):

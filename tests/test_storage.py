@@ -75,11 +75,23 @@ def test_large_files_are_split_among_tasks_with_the_same_records(spark, configur
         assert_rows(read_records(spark, [inbox], len(long_file), whole_file_bytes=100), whole)
 
 
-def test_a_misnamed_delivery_stops_the_load(spark, tmp_path):
+def test_files_that_are_not_named_by_a_number_get_ids_of_their_own(spark, tmp_path):
     inbox = deliver(tmp_path / "in", [])
-    Path(inbox, "notes.txt").write_text("a\nb\n")
-    with pytest.raises(SPARK_ERRORS, match="notes.txt is not named"):
-        complaints.load_deliveries(spark, inbox, str(tmp_path / "out"))
+    for name in ("march.csv", "april 2018.csv"):
+        Path(inbox, name).write_text(CSV_FILES[0])
+    loaded = complaints.load_deliveries(spark, inbox, str(tmp_path / "out"))
+    assert_rows(loaded.groupBy("file_id").count().select("count"), [(2,), (2,)])
+
+
+def test_model_inputs_are_imported_from_csv_with_or_without_ids(spark, tmp_path):
+    details = 'Consumer complaint narrative,Company,State,ZIP code,Submitted via\n{},"a\nb",C,NY,01234,Web\n{},NA,C,,1,Web'
+    (tmp_path / "train.csv").write_text("Product," + details.format("Mortgage", "Student loan"))
+    (tmp_path / "test.csv").write_text("problem_id," + details.format(7, 3))
+    paths = [str(tmp_path / name) for name in ("train.csv", "test.csv", "tables")]
+    features.import_csv_inputs(spark, *paths)
+    first, second = ("a\nb", "C", "NY", "01234", "Web"), (None, "C", None, "1", "Web")
+    assert_rows(read_table(spark, paths[2], "training_complaints"), [(0, "Mortgage", *first), (1, "Student loan", *second)])
+    assert_rows(read_table(spark, paths[2], "scoring_complaints"), [(7, *first), (3, *second)])
 
 
 def test_answers_from_the_command_line(spark, awkward_dir, tmp_path):

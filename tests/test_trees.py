@@ -113,6 +113,9 @@ def test_pruned_tree_predictions(spark, by_brute_force):
     reached = {key: brute_force.leaf_of(tree, values, leaves) for key, (values, _) in records.items()}
     expected = [(key, records[key][1], leaf, tree[leaf][3]) for key, leaf in reached.items()]
     assert_rows(models.decision_tree(spark, data_dir), expected)
+    rules = models.pruned_tree_rules(spark, data_dir).select("node", F.isnull("predictor"), "node_rows")
+    on_a_path = {leaf >> steps for leaf in leaves for steps in range(leaf.bit_length())}
+    assert_rows(rules, [(node, node in leaves, tree[node][2]) for node in on_a_path])
 
 
 def test_a_fold_is_judged_as_if_its_rows_had_never_been_there(spark, awkward_dir):
