@@ -41,15 +41,15 @@ def is_unredacted() -> Column:
 
 def typed_feed(feed: DataFrame) -> DataFrame:
     """The raw feed with dates, year of receipt and delay, and a flag for date text that was no date."""
-    written = {f"_{column}_text": F.col(column) for column in DATE_COLUMNS}
-    received_lost, sent_lost = (F.col(f"_{column}_text").isNotNull() & F.col(column).isNull() for column in DATE_COLUMNS)
+    texts = {f"_{column}_text": F.col(column) for column in DATE_COLUMNS}
+    received_lost, sent_lost = (F.col(text).isNotNull() & date.isNull() for text, date in texts.items())
     derived = {
         "received_year": F.year("date_received"),
         "delay_days": delay_days(),
         "delay_seconds": gap_seconds(F.col("date_received"), F.col("date_sent_to_company")),
         "unreadable_date": received_lost | sent_lost,
     }
-    return with_dates(feed.withColumns(written)).withColumns(derived).drop(*written)
+    return with_dates(feed.withColumns(texts)).withColumns(derived).drop(*texts)
 
 
 def recent_counts(complaints: DataFrame, product: str = STUDENT_LOAN, after: datetime.date = RECENT_AFTER) -> DataFrame:
@@ -73,7 +73,9 @@ def _narratives(complaints: DataFrame, *products: str) -> DataFrame:
 def narratives_with(complaints: DataFrame, word: str = SEARCH_WORD, product: str = MORTGAGE) -> DataFrame:
     """One row: how many of a product's narratives were ``searched``, and how many ``narratives`` hold the word."""
     holds_word = F.col("narrative").contains(word)
-    return _narratives(complaints, product).agg(F.count("*").alias("searched"), F.count_if(holds_word).alias("narratives"))
+    return _narratives(complaints, product).agg(
+        F.count("*").alias("searched"), F.count_if(holds_word).alias("narratives")
+    )
 
 
 def mentions_of(complaints: DataFrame, word: str = SEARCH_WORD, product: str = CARD) -> DataFrame:
@@ -86,7 +88,9 @@ def mentions_of(complaints: DataFrame, word: str = SEARCH_WORD, product: str = C
     )
 
 
-def narrative_length_by_issue(complaints: DataFrame, products: Sequence[str] = (VEHICLE_LOAN, STUDENT_LOAN)) -> DataFrame:
+def narrative_length_by_issue(
+    complaints: DataFrame, products: Sequence[str] = (VEHICLE_LOAN, STUDENT_LOAN)
+) -> DataFrame:
     """``(product, issue, narratives, mean_length, rank)``, with each product's wordiest issue first."""
     lengths = _narratives(complaints, *products).groupBy("product", "issue").agg(
         F.count("*").alias("narratives"), F.avg(F.length("narrative")).alias("mean_length")
@@ -106,7 +110,8 @@ def top_companies(complaints: DataFrame, k: int = 15) -> DataFrame:
     counts = named.groupBy("state", "company").agg(F.count("*").alias("complaints"))
     totals = counts.groupBy("state").agg(F.sum("complaints").alias("total"))
     leaders = natural_join(top_per_group(counts, ["state"], largest_first("complaints", "company"), k), totals)
-    return leaders.select("state", "company", "complaints", (F.col("complaints") / F.col("total")).alias("share"), "rank")
+    share = F.col("complaints") / F.col("total")
+    return leaders.select("state", "company", "complaints", share.alias("share"), "rank")
 
 
 def delay_boxes(complaints: DataFrame, by: str = "company") -> DataFrame:

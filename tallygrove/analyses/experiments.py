@@ -25,7 +25,9 @@ def expected_moments(experiments: DataFrame, size: int = SAMPLE_SIZE) -> DataFra
     uniform = (kind == "uniform") & is_finite(low) & is_finite(high)
     mean = F.when(exponential, 1 / rate).when(uniform, (low + high) / 2)
     variance = F.when(exponential, F.pow(1 / rate, 2)).when(uniform, F.pow(high - low, 2) / 12)
-    return experiments.select("experiment", mean.alias("population_mean"), (variance / size).alias("theoretical_variance"))
+    return experiments.select(
+        "experiment", mean.alias("population_mean"), (variance / size).alias("theoretical_variance")
+    )
 
 
 def compare_moments(means: DataFrame, experiments: DataFrame, size: int = SAMPLE_SIZE) -> DataFrame:

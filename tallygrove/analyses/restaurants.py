@@ -98,5 +98,6 @@ def coverage(menu: DataFrame, sales: DataFrame) -> DataFrame:
     """Every restaurant with its rows in either table, and whether it is in ``both`` or only one."""
     menu_rows = menu.groupBy("restaurant").agg(F.count("*").alias("menu_rows"))
     sales_rows = sales.groupBy("restaurant").agg(F.count("*").alias("sales_rows"))
-    found_in = F.when(F.col("sales_rows") == 0, "menu_only").when(F.col("menu_rows") == 0, "sales_only").otherwise("both")
+    no_sales, no_menu = F.col("sales_rows") == 0, F.col("menu_rows") == 0
+    found_in = F.when(no_sales, "menu_only").when(no_menu, "sales_only").otherwise("both")
     return natural_join(menu_rows, sales_rows, "full").fillna(0).withColumn("found_in", found_in)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallygrove.jobs.features import read_training_set
-from tallygrove.jobs.output import Stages, write_tables
+from tallygrove.jobs.output import Stages, write_table
 from tallygrove.models.classifier import Classifier
 from tallygrove.models.features import COMPANY_ONLY, FOLDS, Roles
 from tallygrove.models.forest import ForestSettings
@@ -30,7 +30,8 @@ def train_classifier(
 def score_complaints(spark: SparkSession, model: str, scoring: str, output: str) -> DataFrame:
     """Label complaints with a saved classifier and write the ``predictions``."""
     documents = read_parquet(spark, scoring, "scoring_complaints")
-    return write_tables(output, predictions=Classifier.load(spark, model).predict(documents, "problem_id"))["predictions"]
+    predictions = Classifier.load(spark, model).predict(documents, "problem_id")
+    return write_table(output, "predictions", predictions)
 
 
 def tune_and_classify(
@@ -49,7 +50,10 @@ def tune_and_classify(
     stages = Stages(spark, output, [training, stop_words], settings)
     scoring_stages = Stages(spark, output, [training, stop_words, scoring], settings)
     documents = read_parquet(spark, scoring, "scoring_complaints")
-    inputs = {"training_complaints": read_parquet(spark, training, "training_complaints"), "scoring_complaints": documents}
+    inputs = {
+        "training_complaints": read_parquet(spark, training, "training_complaints"),
+        "scoring_complaints": documents,
+    }
     scoring_stages.table("input_profile", lambda: profile_missing(inputs))
 
     labelled = read_training_set(spark, training, stop_words, roles=REDUCED, folds=FOLDS, seed=settings.seed)

@@ -92,6 +92,8 @@ def compare_models(
 
 def _comparison(outcomes: DataFrame, labels: list[str]) -> DataFrame:
     seen = metrics.accuracy(outcomes, ["model"]).select("model", "accuracy")
-    unseen = metrics.accuracy(out_of_bag(outcomes), ["model"]).select("model", (1 - F.col("accuracy")).alias("oob_error"))
+    unseen = metrics.accuracy(out_of_bag(outcomes), ["model"]).select(
+        "model", (1 - F.col("accuracy")).alias("oob_error")
+    )
     per_class = metrics.class_counts(outcomes, labels, ["model"]).withColumnRenamed("label", "product")
     return per_class.join(seen, "model").join(unseen, "model")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallygrove.analyses import complaints as questions
 from tallygrove.cluster import concurrently, materialize
-from tallygrove.jobs.output import write_tables
+from tallygrove.jobs.output import write_table, write_tables
 from tallygrove.operators.columns import stack_tables
 from tallygrove.operators.ranking import latest_per_key
 from tallygrove.sources.deliveries import accepted, conform, quarantined, read_records
@@ -52,7 +52,7 @@ def analyse_deliveries(spark: SparkSession, inbox: str, stop_words: str, output:
         "mean_length_by_issue": _as_answers(by_issue, "mean_length", F.col("product"), "issue"),
         "word_frequencies": _as_answers(by_word, "occurrences", F.lit(CARD), "word"),
     }
-    return write_tables(output, answers=stack_tables(answers, "question"))["answers"]
+    return write_table(output, "answers", stack_tables(answers, "question"))
 
 
 def _as_answers(result: DataFrame, figure: str, product: Column, label: str | None = None) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallygrove.functions.literals import pick
-from tallygrove.jobs.output import write_tables
+from tallygrove.jobs.output import write_table, write_tables
 from tallygrove.models.features import ALL_CATEGORIES, TrainingSet, keyword_columns, widen
 from tallygrove.operators.categories import encode_levels, indicator_numbers, level_codes, one_hot
 from tallygrove.operators.columns import stack_tables
@@ -37,7 +37,8 @@ def import_csv_inputs(spark: SparkSession, training_csv: str, scoring_csv: str,
 
 def read_training_set(spark: SparkSession, training: str, stop_words: str, **options) -> TrainingSet:
     """A training set over the Parquet tables at the two paths. ``options`` are those of ``TrainingSet``."""
-    return TrainingSet(read_parquet(spark, training, "training_complaints"), read_stop_words(spark, stop_words), **options)
+    documents = read_parquet(spark, training, "training_complaints")
+    return TrainingSet(documents, read_stop_words(spark, stop_words), **options)
 
 
 def _input_rules() -> dict[str, Column]:
@@ -84,13 +85,13 @@ def store_scoring_features(spark: SparkSession, training: str, scoring: str, sto
     learned = read_training_set(spark, training, stop_words)
     documents = read_parquet(spark, scoring, "scoring_complaints").select("problem_id", "company", "narrative")
     counts = StemmedCorpus(documents, "narrative", learned.stop_words).keyword_counts("problem_id", learned.vocabulary)
-    return write_tables(output, scoring_features=widen(counts, learned.vocabulary))["scoring_features"]
+    return write_table(output, "scoring_features", widen(counts, learned.vocabulary))
 
 
 def store_term_matrix(corpus: StemmedCorpus, key: str, output: str) -> DataFrame:
     """Write the numbered ``terms`` of a corpus and its sparse document-term ``matrix``, and return the latter."""
-    terms = write_tables(output, terms=index_terms(corpus.totals().select("stem").distinct()))["terms"]
-    return write_tables(output, matrix=to_sparse_rows(corpus.documents, key, corpus.term_counts(key), terms))["matrix"]
+    terms = write_table(output, "terms", index_terms(corpus.totals().select("stem").distinct()))
+    return write_table(output, "matrix", to_sparse_rows(corpus.documents, key, corpus.term_counts(key), terms))
 
 
 def unfold_term_matrix(spark: SparkSession, key: str, output: str) -> DataFrame:
@@ -101,7 +102,7 @@ def unfold_term_matrix(spark: SparkSession, key: str, output: str) -> DataFrame:
 def encode_factors(spark: SparkSession, training: str, output: str) -> DataFrame:
     """Write the ``levels`` of label, company, state and ZIP code, and return each record's four codes."""
     records = read_parquet(spark, training, "training_complaints").select("record_id", *CODE_COLUMNS)
-    levels = write_tables(output, levels=level_codes(records, list(CODE_COLUMNS)))["levels"]
+    levels = write_table(output, "levels", level_codes(records, list(CODE_COLUMNS)))
     return encode_levels(records, levels, CODE_COLUMNS).drop(*CODE_COLUMNS)
 
 
@@ -109,7 +110,7 @@ def encode_indicators(spark: SparkSession, training: str, scoring: str, output:
     """Write the ``indicators`` found among the labelled rows, and return both tables encoded with them."""
     labelled = read_parquet(spark, training, "training_complaints").where(F.col("product").isNotNull())
     unlabelled = read_parquet(spark, scoring, "scoring_complaints")
-    indicators = write_tables(output, indicators=indicator_numbers(labelled, ALL_CATEGORIES))["indicators"]
+    indicators = write_table(output, "indicators", indicator_numbers(labelled, ALL_CATEGORIES))
     datasets = {
         "training": labelled.select(F.col("record_id").alias("id"), *ALL_CATEGORIES),
         "scoring": unlabelled.select(F.col("problem_id").alias("id"), *ALL_CATEGORIES),

@@ -11,10 +11,15 @@ from tallygrove.cluster import background, concurrently
 from tallygrove.sources.versioned import VersionedTable
 
 
+def write_table(folder: str, name: str, rows: DataFrame) -> DataFrame:
+    """Replace table ``name`` in ``folder`` and return it as stored."""
+    return VersionedTable(rows.sparkSession, f"{folder}/{name}").replace(rows)
+
+
 def write_tables(folder: str, **tables: DataFrame) -> dict[str, DataFrame]:
     """Replace the named tables in ``folder``, side by side, and return them as stored."""
     spark = next(iter(tables.values())).sparkSession
-    writes = [partial(VersionedTable(spark, f"{folder}/{name}").replace, rows) for name, rows in tables.items()]
+    writes = [partial(write_table, folder, name, rows) for name, rows in tables.items()]
     return dict(zip(tables, concurrently(spark, *writes)))
 
 

@@ -38,7 +38,9 @@ def write_chart_tables(spark: SparkSession, sales_csv: str, menu_csv: str, outpu
         "median_sugar_sales_ranking": partial(charts.sugar_by_sales, menu, sales),
     }
     stored = write_tables(output, **dict(zip(builds, concurrently(spark, *builds.values()))))
-    controls = {name: rows.select("restaurant", F.col(CONTROL_COLUMNS[name]).alias("value")) for name, rows in stored.items()}
+    controls = {
+        name: rows.select("restaurant", F.col(CONTROL_COLUMNS[name]).alias("value")) for name, rows in stored.items()
+    }
     return stack_tables(controls, "chart").groupBy("chart", "restaurant").agg(
         F.count("*").alias("chart_rows"), F.sum("value").alias("total")
     )

@@ -38,7 +38,9 @@ class Classifier:
         commit = table.commit(version)
         nodes, saved = table.read(commit.version), commit.notes
         settings, step = ForestSettings(**saved["settings"]), saved["wave_trees"]
-        waves = [nodes.where(F.col("tree").between(first, first + step - 1)) for first in range(0, settings.trees, step)]
+        waves = [
+            nodes.where(F.col("tree").between(first, first + step - 1)) for first in range(0, settings.trees, step)
+        ]
         return cls._bundle(Recipe(**saved["recipe"]), saved["labels"], settings, step, waves)
 
     @classmethod

@@ -89,7 +89,7 @@ class TrainingSet:
     """The labelled rows of a table and the predictors learned from them. Each part is computed on first use.
 
     With ``folds``, vocabulary and predictors are also learned once without each fold, so that held-out
-    labels never shape a model that is judged on them. This takes no further pass over the texts: one table
+    labels never shape a model that is assessed on them. This takes no further pass over the texts: one table
     holds the predictors that any fold needs, and each fold's models are confined to their own columns.
     """
 
@@ -138,7 +138,7 @@ class TrainingSet:
         return correlation_matrix(self._counts, counts).toDF("stem_x", "stem_y", "r")
 
     def variance_report(self) -> DataFrame:
-        """The verdict of the near-zero-variance rule on every candidate predictor, judged on all rows."""
+        """What the near-zero-variance rule makes of every candidate predictor, over all rows."""
         foreign = [f"{TERM}={stem}" for stem in self._all_keywords if stem not in self.vocabulary]
         candidate = (F.col("fold") == NO_FOLD) & ~F.col("predictor").isin(foreign)
         return self._variance_without_each_fold().where(candidate).drop("fold")

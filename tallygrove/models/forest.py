@@ -175,5 +175,5 @@ class Forests:
 
 
 def out_of_bag(predictions: DataFrame) -> DataFrame:
-    """The same rows judged by their out-of-bag vote, ready for any of the metrics."""
+    """The same rows with their out-of-bag vote as the prediction, ready for any of the metrics."""
     return predictions.withColumn("predicted", F.col("oob_predicted"))

@@ -45,7 +45,7 @@ from tallygrove.models.splitting import (
     split_nodes,
 )
 
-BRANCH_ROWS = 100_000
+BRANCH_ROWS = 250_000
 
 # Among the cells of a node, the one with this feature carries the node's totals.
 _TOTALS = -1

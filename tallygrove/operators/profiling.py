@@ -23,7 +23,7 @@ def _cells(tables: Mapping[str, DataFrame], kind: type[DataType], as_type: str)
     for table, rows in tables.items():
         columns = columns_of_type(rows, kind)
         values = F.array(*[named(column).cast(as_type) for column in columns]).cast(f"array<{as_type}>")
-        exploded = spread(rows).select(F.posexplode(values).alias("_column", "value"))
+        exploded = rows.select(F.posexplode(values).alias("_column", "value"))
         cells.append(exploded.withColumn("_column", F.col("_column") + len(listed)))
         listed += [(table, column) for column in columns]
     names = cells[0].sparkSession.range(len(listed), numPartitions=1).select(
@@ -39,8 +39,8 @@ def profile_missing(tables: Mapping[str, DataFrame]) -> DataFrame:
 
     def nulls(rows: DataFrame) -> DataFrame:
         counts = F.array(*[F.count_if(named(column).isNull()) for column in rows.columns])
-        per_column = rows.agg(F.count("*").alias("table_rows"), counts.alias("counts")).select("*", F.posexplode("counts"))
-        return per_column.select(
+        totals = rows.agg(F.count("*").alias("table_rows"), counts.alias("counts"))
+        return totals.select("table_rows", F.posexplode("counts")).select(
             pick(rows.columns, F.col("pos")).alias("column_name"), "table_rows", F.col("col").alias("missing")
         )
 
@@ -49,7 +49,7 @@ def profile_missing(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def profile_strings(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per text column of the named tables, with an exact count of its distinct values."""
-    names, cells = _cells(tables, StringType, "string")
+    names, cells = _cells({table: spread(rows) for table, rows in tables.items()}, StringType, "string")
     value = F.col("value")
 
     def rows_where(condition: Column) -> Column:
@@ -78,8 +78,8 @@ def profile_numbers(tables: Mapping[str, DataFrame]) -> DataFrame:
         F.avg(value).alias("mean"),
         F.stddev_samp(value).alias("sd"),
     )
-    spread = quantiles(cells, F.col("value"), FIVE_QUANTILES, ["_column"]).drop("n")
-    profile = names.join(moments, "_column", "left").join(spread, "_column", "left")
+    five = quantiles(cells, F.col("value"), FIVE_QUANTILES, ["_column"]).drop("n")
+    profile = names.join(moments, "_column", "left").join(five, "_column", "left")
     return profile.drop("_column").fillna(0, ["missing"])
 
 

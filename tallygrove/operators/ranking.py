@@ -67,10 +67,10 @@ def number_rows_at_random(
 
     Hashes are evenly spread, so their leading bits make the slices and nothing has to be sampled or stored.
     """
-    draw = F.xxhash64(F.lit(seed), key)
     bits = (4 * shuffle_width(rows.sparkSession)).bit_length()
-    sliced = rows.withColumns({SLICE: F.shiftright(draw, 64 - bits), "_row": F.lit(1)})
-    return _as_row_numbers(running_totals_of_slices(sliced, by, [draw, key], ["_row"]), name, size)
+    drawn = rows.withColumn("_draw", F.xxhash64(F.lit(seed), key))
+    sliced = drawn.withColumns({SLICE: F.shiftright("_draw", 64 - bits), "_row": F.lit(1)})
+    return _as_row_numbers(running_totals_of_slices(sliced, by, ["_draw", key], ["_row"]), name, size).drop("_draw")
 
 
 def _as_row_numbers(totalled: DataFrame, name: str, size: str | None) -> DataFrame:

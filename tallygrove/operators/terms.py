@@ -138,7 +138,8 @@ class StemmedCorpus:
         keywords = self._per_token(spread(self._texts(key)), key, "keyword", keyword_numbers)
         found = keywords.groupBy(key).agg(F.expr(f"array({counts})").alias("keyword_counts"))
         joined = self.documents.drop(self._text).join(found, key, "left")
-        return joined.withColumn("keyword_counts", F.coalesce("keyword_counts", array_of([0] * len(vocabulary), "bigint")))
+        zeros = array_of([0] * len(vocabulary), "bigint")
+        return joined.withColumn("keyword_counts", F.coalesce("keyword_counts", zeros))
 
     def _texts(self, key: str) -> DataFrame:
         return self.documents.select(key, self._text).where(F.col(self._text).isNotNull())

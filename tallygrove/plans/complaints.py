@@ -92,9 +92,9 @@ def state_product_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     return pivot_wide(named, ["state"], "column", "count", [*PRODUCTS, "other_products"])
 
 
+_PER_PRODUCT = ", ".join(f"count(*) FILTER (product = '{product}') AS {name}" for name, product in PRODUCTS.items())
 STATE_PRODUCT_PIVOT_SQL = f"""
-    SELECT state, {", ".join(f"count(*) FILTER (product = '{product}') AS {name}" for name, product in PRODUCTS.items())},
-           count(*) - count(*) FILTER (product IN ({sql.PRODUCT_LIST})) AS other_products
+    SELECT state, {_PER_PRODUCT}, count(*) - count(*) FILTER (product IN ({sql.PRODUCT_LIST})) AS other_products
     FROM complaints GROUP BY state"""
 
 
@@ -132,7 +132,8 @@ CONSECUTIVE_ROW_IDS_SQL = """
 
 def cast_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ZIP code as a number, with a flag where there was text but no number."""
-    numbers = _feed(spark, data_dir).select("complaint_id", "zip_code", parse_number(F.col("zip_code")).alias("zip_number"))
+    codes = _feed(spark, data_dir).select("complaint_id", "zip_code")
+    numbers = codes.withColumn("zip_number", parse_number(F.col("zip_code")))
     return numbers.withColumn("failed", F.col("zip_code").isNotNull() & F.col("zip_number").isNull())
 
 

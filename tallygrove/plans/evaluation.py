@@ -91,7 +91,8 @@ MULTICLASS_AUC_SQL = f"""WITH {_SCORED},
         FROM (SELECT *, scores[list_position(products, i)] AS score, unnest(products) AS j
               FROM (SELECT *, unnest(products) AS i FROM scored WHERE usable))
         WHERE i <> j AND truth IN (i, j)
-        WINDOW pair AS (PARTITION BY config, fold, i, j ORDER BY score), tied AS (PARTITION BY config, fold, i, j, score)),
+        WINDOW pair AS (PARTITION BY config, fold, i, j ORDER BY score),
+               tied AS (PARTITION BY config, fold, i, j, score)),
     pairs AS (
         SELECT config, fold, count(*) FILTER (own) AS n,
                (sum(mid_rank) FILTER (own) - n * (n + 1) / 2) / nullif(n * count(*) FILTER (NOT own), 0) AS chance

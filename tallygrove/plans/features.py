@@ -32,7 +32,8 @@ def _with_counts_as_array(wide: DataFrame) -> DataFrame:
 def training_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled complaints as keyword counts with label, company, state and ZIP code."""
     training, _, stop_words = input_paths(data_dir)
-    return _with_counts_as_array(jobs.store_training_features(spark, training, stop_words, new_folder(spark, "features")))
+    wide = jobs.store_training_features(spark, training, stop_words, new_folder(spark, "features"))
+    return _with_counts_as_array(wide)
 
 
 TRAINING_FEATURES_SQL = f"""WITH {sql.KEYWORD_COUNTS}
@@ -41,7 +42,8 @@ TRAINING_FEATURES_SQL = f"""WITH {sql.KEYWORD_COUNTS}
 
 def scoring_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unlabelled complaints as counts of exactly the training keywords."""
-    return _with_counts_as_array(jobs.store_scoring_features(spark, *input_paths(data_dir), new_folder(spark, "features")))
+    wide = jobs.store_scoring_features(spark, *input_paths(data_dir), new_folder(spark, "features"))
+    return _with_counts_as_array(wide)
 
 
 SCORING_FEATURES_SQL = f"""WITH {sql.KEYWORD_COUNTS}
@@ -137,7 +139,8 @@ def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 ONE_HOT_ENCODE_SQL = f"""WITH {sql.DOCUMENTS},
-    cells AS (SELECT dataset, id, unnest([1, 2, 3]) AS turn, unnest([company, state, zip_code]) AS level FROM documents),
+    cells AS (SELECT dataset, id, unnest([1, 2, 3]) AS turn, unnest([company, state, zip_code]) AS level
+              FROM documents),
     levels AS (SELECT turn, level, (row_number() OVER (ORDER BY turn, level) - 1)::INT AS indicator
                FROM cells WHERE dataset = 'training' AND level IS NOT NULL GROUP BY turn, level)
     SELECT dataset, id, (SELECT count(*) FROM levels)::INT AS width,

@@ -58,7 +58,8 @@ def calorie_box_by_restaurant(spark: SparkSession, data_dir: str) -> DataFrame:
 CALORIE_BOX_BY_RESTAURANT_SQL = f"""
     WITH logs AS (SELECT restaurant, {sql.log10_positive("calories")} AS x FROM menu_items),
     {sql.boxes("logs", "restaurant")},
-    middles AS (SELECT restaurant AS name, median({sql.finite("calories")}) AS median_calories FROM menu_items GROUP BY 1)
+    middles AS (SELECT restaurant AS name, median({sql.finite("calories")}) AS median_calories
+                FROM menu_items GROUP BY 1)
     SELECT * EXCLUDE (name) RENAME (n AS dishes),
            row_number() OVER (ORDER BY median_calories, restaurant NULLS LAST) AS rank
     FROM boxes JOIN middles ON restaurant IS NOT DISTINCT FROM name"""

@@ -135,8 +135,8 @@ KEYWORD_VOCABULARY_SQL = f"WITH {sql.KEYWORDS} SELECT * FROM vocabulary"
 
 def vocabulary_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stem's count in training and scoring text, to find absent keywords and words never trained on."""
-    stop_words = stop_list(spark, data_dir)
-    totals = materialize(terms.count_stems(_both_tables(spark, data_dir), "narrative", stop_words, ["dataset", "product"]))
+    documents, stop_words = _both_tables(spark, data_dir), stop_list(spark, data_dir)
+    totals = materialize(terms.count_stems(documents, "narrative", stop_words, ["dataset", "product"]))
     keywords = top_keywords(totals.where(F.col("product").isNotNull()), ["product"]).select("stem", "rank")
     return totals.unionByName(keywords, allowMissingColumns=True).groupBy("stem").agg(
         *[

@@ -54,12 +54,13 @@ def read_records(
     """The records of the given files or folders, which hold ``total_bytes`` together."""
     file_id = file_id_of(F.col("_metadata.file_name")).alias("file_id")
     is_large = F.col("_metadata.file_size") > whole_file_bytes
-    whole = spark.read.text(list(paths), wholetext=True).where(~is_large)
+    files = spark.read.load(list(paths), "binaryFile")
+    whole = files.where(~is_large).select(file_id, F.col("content").cast("string").alias("csv_text"))
     # Spark would give every few small files a task, and each task would go on to write a tiny file.
     tasks = max(spark.sparkContext.defaultParallelism, total_bytes // WHOLE_FILE_BYTES)
-    records = split_records(whole.select(file_id, F.col("value").alias("csv_text")).coalesce(tasks))
-    if total_bytes <= whole_file_bytes:
-        return records.withColumn("number", F.col("number").cast("long"))
+    records = split_records(whole.coalesce(tasks)).withColumn("number", F.col("number").cast("long"))
+    if total_bytes <= whole_file_bytes or files.where(is_large).isEmpty():
+        return records
     lines = spark.read.text(list(paths), lineSep="\n").where(is_large).select(
         file_id,
         F.col("_metadata.file_block_start").alias("block"),
@@ -110,7 +111,9 @@ def conform(records: DataFrame) -> DataFrame:
             for column, header in HEADERS.items()
         ],
     )
-    return texts.withColumns({column: PARSERS.get(column, csv_text.null_if_missing)(F.col(column)) for column in HEADERS})
+    return texts.withColumns(
+        {column: PARSERS.get(column, csv_text.null_if_missing)(F.col(column)) for column in HEADERS}
+    )
 
 
 def accepted(conformed: DataFrame) -> DataFrame:

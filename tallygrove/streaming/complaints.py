@@ -2,7 +2,7 @@
 
 import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -77,13 +77,14 @@ def track_current_counts(
 def _moves(arrived: DataFrame, known: DataFrame) -> DataFrame:
     """``(company, product, complaints)`` rows of +1 and -1 that bring the counts up to date."""
 
-    def move(side: str, change: int):
+    def move(side: str, change: int) -> Column:
         return F.struct(f"{side}.company", f"{side}.product", F.lit(change).cast("long").alias("complaints"))
 
     was_known = F.col("old.exported_at").isNotNull()
+    moves = F.array_compact(F.array(move("new", 1), F.when(was_known, move("old", -1))))
     return (
         arrived.alias("new")
         .join(known.alias("old"), "complaint_id", "left")
         .where(~was_known | (F.col("new.exported_at") > F.col("old.exported_at")))
-        .select(F.inline(F.when(was_known, F.array(move("new", 1), move("old", -1))).otherwise(F.array(move("new", 1)))))
+        .select(F.inline(moves))
     )

@@ -13,7 +13,9 @@ from tallygrove.sources.versioned import VersionedTable
 from tallygrove.streaming.runner import add_counts, has_batch, start
 
 
-def track_word_counts(feed: DataFrame, stop_words: Sequence[str], output: str, every: str | None = None) -> StreamingQuery:
+def track_word_counts(
+    feed: DataFrame, stop_words: Sequence[str], output: str, every: str | None = None
+) -> StreamingQuery:
     """Keep ``word_counts``: the cleaned words of the unredacted narratives, per product."""
     totals = VersionedTable(feed.sparkSession, f"{output}/word_counts")
 

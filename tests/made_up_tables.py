@@ -109,7 +109,12 @@ def awkward_tables() -> dict[str, list[tuple]]:
     return {
         "complaints": complaints + complaints[:20] + [complaints[30]] * 200,
         "complaint_files": [
-            (n - 1, f"file {n % len(CSV_FILES)}/é%20.csv", START - timedelta(days=n // 9), CSV_FILES[n * 3 % 7 if n > 7 else n])
+            (
+                n - 1,
+                f"file {n % len(CSV_FILES)}/é%20.csv",
+                START - timedelta(days=n // 9),
+                CSV_FILES[n * 3 % 7 if n > 7 else n],
+            )
             for n in range(11)
         ],
         "training_complaints": [(3 * n - 50, product(topic), *details(topic)) for n, topic in topics(300)],
@@ -129,7 +134,9 @@ def awkward_tables() -> dict[str, list[tuple]]:
             for n in range(80)
         ],
         "menu_items": [
-            (pick([*NAMES, "Taco Velorum", "a\\", f"Only menu {n % 40}"]), pick(["SALAD", "Ensalada", "Soup, hot", "", None]),
+            (pick([*NAMES, "Taco Velorum", "a\\", f"Only menu {n % 40}"]), pick(
+                ["SALAD", "Ensalada", "Soup, hot", "", None]
+            ),
              number(0.0, -1.0, 500.0, 90000.0), number(2300.0, 2300.5), number(0.0, 7.0))
             for n in range(400)
         ],

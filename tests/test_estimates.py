@@ -23,15 +23,20 @@ def assert_near_rank(ordered: list, estimate: float, p: float, error: float) ->
 
 
 def test_distinct_values(spark, data_dir):
-    exact = f"SELECT column_name, missing, distinct_values FROM ({profiles.PROFILE_STRINGS_SQL}) WHERE table_name = 'complaints'"
-    expected = {name: (missing, pytest.approx(distinct, rel=0.05)) for name, missing, distinct in run_sql(exact, data_dir)[1]}
+    exact = f"""SELECT column_name, missing, distinct_values FROM ({profiles.PROFILE_STRINGS_SQL})
+                WHERE table_name = 'complaints'"""
+    expected = {
+        name: (missing, pytest.approx(distinct, rel=0.05)) for name, missing, distinct in run_sql(exact, data_dir)[1]
+    }
     assert {row[0]: row[1:] for row in estimates.approx_distinct_profile(spark, data_dir).collect()} == expected
 
 
 def test_vocabulary_size(spark, data_dir):
     exact = f"""SELECT product, count(*), count(DISTINCT word)
                 FROM (SELECT product, unnest({sql.TOKENS}) AS word FROM complaints) WHERE {sql.IS_KEPT} GROUP BY 1"""
-    expected = {name: (tokens, pytest.approx(distinct, rel=0.05)) for name, tokens, distinct in run_sql(exact, data_dir)[1]}
+    expected = {
+        name: (tokens, pytest.approx(distinct, rel=0.05)) for name, tokens, distinct in run_sql(exact, data_dir)[1]
+    }
     assert {row[0]: row[1:] for row in estimates.approx_vocabulary_size(spark, data_dir).collect()} == expected
 
 
@@ -49,7 +54,9 @@ def test_top_words(spark, data_dir):
 
 
 def test_top_values_are_still_listed_when_none_stands_out(spark):
-    values = spark.range(0, 5000, 1, 2).select(F.when(F.col("id") % 2 == 0, "common").otherwise(F.col("id").cast("string")).alias("word"))
+    values = spark.range(0, 5000, 1, 2).select(
+        F.when(F.col("id") % 2 == 0, "common").otherwise(F.col("id").cast("string")).alias("word")
+    )
     top = sorted(sketches.commonest_values(values, "word", 5, tracked=8).collect())
     assert [row[1:] for row in top] == [("common", 2500), ("1", 1), ("1001", 1), ("1003", 1), ("1005", 1)]
 
@@ -70,7 +77,9 @@ def test_qq_percentiles(spark, data_dir):
     exact = "SELECT experiment, list_sort(list(draw_value)) FROM sample_draws WHERE isfinite(draw_value) GROUP BY 1"
     values = dict(run_sql(exact, data_dir)[1])
     points = sorted(estimates.approx_qq_points(spark, data_dir).collect())
-    assert [row[:3] for row in points] == [(name, n, len(values[name])) for name in sorted(values) for n in range(1, 100)]
+    assert [row[:3] for row in points] == [
+        (name, n, len(values[name])) for name in sorted(values) for n in range(1, 100)
+    ]
     assert points == sorted(points, key=lambda row: (row.experiment, row.estimate))
     for row in points:
         assert row.z == pytest.approx(NormalDist().inv_cdf(row.percentile / 100))

@@ -83,7 +83,9 @@ def test_waves_do_not_change_the_forests(awkward_training):
     at_once = Forests.fit(awkward_training, plans, SMALL_FOREST)
     in_waves = Forests.fit(awkward_training, plans, SMALL_FOREST, wave_nodes=600)
     assert (len(at_once.waves), len(in_waves.waves)) == (1, 3)
-    assert_rows(in_waves.predictions(awkward_training.examples), at_once.predictions(awkward_training.examples).collect())
+    assert_rows(
+        in_waves.predictions(awkward_training.examples), at_once.predictions(awkward_training.examples).collect()
+    )
 
 
 def test_leaves_grow_to_keep_trees_within_their_limit(awkward_training):
@@ -111,7 +113,8 @@ def test_random_labels_are_memorised_but_not_predicted_out_of_bag(spark):
     words = "alpha bravo delta echo golf hotel kilo lima".split()
     rows = [(n, chance.choice("ab"), " ".join(chance.choices(words, k=30))) for n in range(600)]
     training = TrainingSet(spark.createDataFrame(rows, "id long, label string, text string"), [], TEXT_ONLY)
-    votes = Forests.fit(training, [plan_forest(training, 4)], ForestSettings(trees=30)).predictions(training.examples).collect()
+    forest = Forests.fit(training, [plan_forest(training, 4)], ForestSettings(trees=30))
+    votes = forest.predictions(training.examples).collect()
     assert fmean(row.truth == row.predicted for row in votes) > 0.8
     assert 0.4 < fmean(row.truth == row.oob_predicted for row in votes) < 0.6
 
@@ -120,7 +123,9 @@ def test_a_saved_classifier_predicts_as_before_whatever_else_is_scored(spark, aw
     classifier = Classifier.fit(awkward_training, SMALL_FOREST, ["company"])
     classifier.save(str(tmp_path))
     loaded, documents = Classifier.load(spark, str(tmp_path)), read_table(spark, awkward_dir, "training_complaints")
-    fitted = Forests.fit(awkward_training, [plan_forest(awkward_training, SMALL_FOREST.mtry, ["company"])], SMALL_FOREST)
+    fitted = Forests.fit(
+        awkward_training, [plan_forest(awkward_training, SMALL_FOREST.mtry, ["company"])], SMALL_FOREST
+    )
     expected = fitted.predictions(awkward_training.examples).select("key", "predicted", "scores").collect()
     assert loaded.recipe == classifier.recipe
     assert_rows(loaded.predict(documents.where("product IS NOT NULL"), "record_id"), expected)
@@ -141,7 +146,9 @@ def test_without_any_label_fitting_says_so(spark, empty_dir):
 
 @pytest.mark.parametrize("predictors", range(3, 60))
 def test_candidates_come_from_each_third(predictors):
-    assert all(part * predictors / 3 < mtry <= (part + 1) * predictors / 3 for part, mtry in enumerate(spread_mtry(predictors)))
+    assert all(
+        part * predictors / 3 < mtry <= (part + 1) * predictors / 3 for part, mtry in enumerate(spread_mtry(predictors))
+    )
 
 
 def test_forest_fits_its_training_rows(spark, medium_dir):
@@ -149,7 +156,10 @@ def test_forest_fits_its_training_rows(spark, medium_dir):
     labels = sorted(PRODUCTS.values())
     assert share_correct(rows) >= 0.82
     assert {row.predicted for row in rows} == set(labels)
-    assert all(sum(row.scores) == pytest.approx(1) and row.scores[labels.index(row.predicted)] == max(row.scores) for row in rows)
+    assert all(
+        sum(row.scores) == pytest.approx(1) and row.scores[labels.index(row.predicted)] == max(row.scores)
+        for row in rows
+    )
 
 
 def test_out_of_bag_votes_are_about_a_third(spark, medium_dir):
@@ -211,7 +221,9 @@ def test_classification_resumes_after_a_stop(spark, medium_dir, tmp_path, monkey
         run()
     assert set(versions_in(spark, tmp_path)) == {"input_profile", "fold_metrics", "tuning"}
     rows = run()
-    assert versions_in(spark, tmp_path) == dict.fromkeys(["input_profile", "fold_metrics", "tuning", "model", "predictions"], 1)
+    assert versions_in(spark, tmp_path) == dict.fromkeys(
+        ["input_profile", "fold_metrics", "tuning", "model", "predictions"], 1
+    )
     assert len({row[2:] for row in rows}) == 1 and rows[0].cv_accuracy >= 0.72
     assert share_of_obvious_cases_right(rows, medium_dir) >= 0.85
 

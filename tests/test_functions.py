@@ -32,7 +32,11 @@ def test_gaps_are_signed_and_do_not_overflow(evaluate):
 
 
 def test_weeks_start_on_monday(evaluate):
-    cases = {date(2018, 1, 1): date(2018, 1, 1), date(2018, 1, 7): date(2018, 1, 1), date(1969, 1, 2): date(1968, 12, 30)}
+    cases = {
+        date(2018, 1, 1): date(2018, 1, 1),
+        date(2018, 1, 7): date(2018, 1, 1),
+        date(1969, 1, 2): date(1968, 12, 30),
+    }
     assert evaluate(dates.week_start, cases, "date") == cases
 
 
@@ -90,7 +94,9 @@ def test_the_order_of_transforms_matters(evaluate):
 def test_normal_distribution_agrees_with_the_standard_library(evaluate):
     scores = [step / 8 for step in range(-80, 81)] + [-1e300, 1e300]
     areas = [step / 200 for step in range(1, 200)] + [1e-5, 1e-12, 1e-100, 1 - 1e-13]
-    assert evaluate(normal.normal_cdf, scores, "double") == pytest.approx({z: NormalDist().cdf(z) for z in scores}, abs=1e-14)
+    assert evaluate(normal.normal_cdf, scores, "double") == pytest.approx(
+        {z: NormalDist().cdf(z) for z in scores}, abs=1e-14
+    )
     assert evaluate(normal.normal_quantile, areas, "double") == pytest.approx(
         {p: NormalDist().inv_cdf(p) for p in areas}, rel=1e-13
     )
@@ -118,7 +124,9 @@ def test_names_become_valid_and_unique(evaluate):
         "a,a,a_1,A,a": ["a", "a_2", "a_1", "A", "a_3"],
         ",,_n,Région,😡": ["X", "X_1", "X_n", "Région", "X_"],
     }
-    cleaned = evaluate(lambda line: csv_text.unique_names(F.transform(csv_text.fields(line), csv_text.valid_name)), cases)
+    cleaned = evaluate(
+        lambda line: csv_text.unique_names(F.transform(csv_text.fields(line), csv_text.valid_name)), cases
+    )
     assert cleaned == cases
 
 

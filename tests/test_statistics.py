@@ -31,7 +31,11 @@ def sorted_values(spark, groups: dict) -> SortedValues:
 
 def test_known_answers_of_both_tests(spark):
     # The last group is the eleven weights of the example in Shapiro and Wilk (1965).
-    groups = {"five": [1, 2, 3, 4, 5], "three": [1, 2, 4], "men": [148, 154, 158, 160, 161, 162, 166, 170, 182, 195, 236]}
+    groups = {
+        "five": [1, 2, 3, 4, 5],
+        "three": [1, 2, 4],
+        "men": [148, 154, 158, 160, 161, 162, 166, 170, 182, 195, 236],
+    }
     values = sorted_values(spark, groups)
     ks = {row.name: row.statistic for row in values.kolmogorov_smirnov().collect()}
     shapiro = {row.name: (row.statistic, row.p_value) for row in values.shapiro_wilk().collect()}
@@ -46,22 +50,35 @@ def test_tests_of_every_size_agree_with_their_definitions(spark, either_size):
     groups |= {"skewed": [chance.expovariate(1) for _ in range(2000)], "tied": [0] * 30 + [1] * 3, "flat": [2] * 9}
     values = sorted_values(spark, groups)
     assert_rows(values.shapiro_wilk(), [(name, len(x), *brute_force.shapiro_wilk(x)) for name, x in groups.items()])
-    assert_rows(values.kolmogorov_smirnov(), [(name, len(x), *brute_force.kolmogorov_smirnov(x)) for name, x in groups.items()])
+    assert_rows(
+        values.kolmogorov_smirnov(), [(name, len(x), *brute_force.kolmogorov_smirnov(x)) for name, x in groups.items()]
+    )
 
 
 @pytest.mark.parametrize("tables", ["medium_dir", "awkward_dir", "empty_dir"])
 def test_normality_plans(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     means = means_by_experiment(data_dir).items()
-    assert_rows(experiments.qq_normal(spark, data_dir), [(name, *point) for name, x in means for point in brute_force.qq_points(x)])
-    assert_rows(experiments.ks_normality(spark, data_dir), [(name, len(x), *brute_force.kolmogorov_smirnov(x)) for name, x in means])
-    assert_rows(experiments.shapiro_normality(spark, data_dir), [(name, len(x), *brute_force.shapiro_wilk(x)) for name, x in means])
+    assert_rows(
+        experiments.qq_normal(spark, data_dir),
+        [(name, *point) for name, x in means for point in brute_force.qq_points(x)],
+    )
+    assert_rows(
+        experiments.ks_normality(spark, data_dir),
+        [(name, len(x), *brute_force.kolmogorov_smirnov(x)) for name, x in means],
+    )
+    assert_rows(
+        experiments.shapiro_normality(spark, data_dir),
+        [(name, len(x), *brute_force.shapiro_wilk(x)) for name, x in means],
+    )
 
 
 def test_sampling_report_writes_every_table_once(spark, awkward_dir, tmp_path):
     inputs, output = [table_path(awkward_dir, name) for name in ("sample_draws", "experiments")], str(tmp_path)
     means = means_by_experiment(awkward_dir)
-    columns, moments = run_sql(f"WITH {sql_parts.MOMENTS} SELECT * REPLACE (samples::DOUBLE AS samples) FROM moments", awkward_dir)
+    columns, moments = run_sql(
+        f"WITH {sql_parts.MOMENTS} SELECT * REPLACE (samples::DOUBLE AS samples) FROM moments", awkward_dir
+    )
     expected = []
     for name, *figures in moments:
         expected += [(name, stat, figure) for (stat, _), figure in zip(columns[1:], figures)]
@@ -71,14 +88,19 @@ def test_sampling_report_writes_every_table_once(spark, awkward_dir, tmp_path):
     for _ in range(2):
         assert_rows(report_sampling_distribution(spark, *inputs, output), expected)
     versions = {table.name: VersionedTable(spark, str(table)).commit().version for table in tmp_path.iterdir()}
-    assert versions == dict.fromkeys(["sample_means", "moments", "normality_tests", "histogram", "normal_curve", "qq_points"], 1)
+    assert versions == dict.fromkeys(
+        ["sample_means", "moments", "normality_tests", "histogram", "normal_curve", "qq_points"], 1
+    )
     assert_matches_sql(read_output(spark, output, "histogram"), experiments.SAMPLE_MEAN_HISTOGRAM_SQL, awkward_dir)
     assert_matches_sql(read_output(spark, output, "normal_curve"), experiments.NORMAL_OVERLAY_SQL, awkward_dir)
 
 
 def test_bins_hold_their_upper_edge_and_the_first_its_lower_one(spark):
     values = spark.createDataFrame([(0,), (1,), (1,), (2,), (3,)], "x int")
-    assert_rows(histogram(values, "x", bins=3).select("lower_edge", "upper_edge", "frequency"), [(0.0, 1.0, 3), (1.0, 2.0, 1), (2.0, 3.0, 1)])
+    assert_rows(
+        histogram(values, "x", bins=3).select("lower_edge", "upper_edge", "frequency"),
+        [(0.0, 1.0, 3), (1.0, 2.0, 1), (2.0, 3.0, 1)],
+    )
     assert_rows(normal_curve(values, "x", bins=3, points=3).select("point", "x"), [(1, 0.0), (2, 1.5), (3, 3.0)])
 
 
@@ -124,7 +146,11 @@ def test_folds_depend_on_seed_and_keys_only(spark):
 
 def test_fold_plan_covers_the_labelled_rows(spark, awkward_dir):
     dealt = evaluation.kfold_split(spark, awkward_dir)
-    assert_matches_sql(dealt.select("record_id", "product"), "SELECT record_id, product FROM training_complaints WHERE product IS NOT NULL", awkward_dir)
+    assert_matches_sql(
+        dealt.select("record_id", "product"),
+        "SELECT record_id, product FROM training_complaints WHERE product IS NOT NULL",
+        awkward_dir,
+    )
     sizes = Counter((row.fold, row.fold_size) for row in dealt.collect())
     assert sorted(fold for fold, _ in sizes) == list(range(1, 11))
     assert all(stated == counted for (_, stated), counted in sizes.items())
@@ -132,8 +158,13 @@ def test_fold_plan_covers_the_labelled_rows(spark, awkward_dir):
 
 def test_auc_is_the_share_of_pairs_in_the_right_order(spark, either_size):
     chance, classes = random.Random(5), ["a", "b", "c", "never"]
-    rows = [(chance.choice("aabc"), "a", [chance.randint(0, 6) / 6 for _ in classes], chance.randint(1, 3)) for _ in range(90)]
-    cases = {label: [scores for truth, _, scores, weight in rows if truth == label for _ in range(weight)] for label in "abc"}
+    rows = [
+        (chance.choice("aabc"), "a", [chance.randint(0, 6) / 6 for _ in classes], chance.randint(1, 3))
+        for _ in range(90)
+    ]
+    cases = {
+        label: [scores for truth, _, scores, weight in rows if truth == label for _ in range(weight)] for label in "abc"
+    }
     expected = fmean(
         fmean((own[i] > rival[i]) + (own[i] == rival[i]) / 2 for own in cases[label] for rival in cases[other])
         for i, label in enumerate("abc")
@@ -144,5 +175,7 @@ def test_auc_is_the_share_of_pairs_in_the_right_order(spark, either_size):
 
 
 def test_standard_error_over_the_folds_that_define_a_metric(spark):
-    folds = spark.createDataFrame([("accuracy", value) for value in (0.8, 0.9, 1.0, None)], "metric string, value double")
+    folds = spark.createDataFrame(
+        [("accuracy", value) for value in (0.8, 0.9, 1.0, None)], "metric string, value double"
+    )
     assert_rows(summarize_folds(folds, []), [("accuracy", 3, 0.9, 0.1 / 3**0.5)])

@@ -37,7 +37,13 @@ def test_csv_types_are_inferred_from_all_values(spark, tmp_path):
     path = tmp_path / "input.csv"
     path.write_text('ZIP code,ZIP code,1st,,Note\n01234,1,TRUE,2018-01-31,"two\nlines"\nNA, 2.5 ,"",NA," NA "\n')
     rows = read_csv(spark, str(path))
-    assert rows.dtypes == [("ZIP_code", "string"), ("ZIP_code_1", "double"), ("X1st", "boolean"), ("X", "date"), ("Note", "string")]
+    assert rows.dtypes == [
+        ("ZIP_code", "string"),
+        ("ZIP_code_1", "double"),
+        ("X1st", "boolean"),
+        ("X", "date"),
+        ("Note", "string"),
+    ]
     assert_rows(rows, [("01234", 1.0, True, datetime.date(2018, 1, 31), "two\nlines"), (None, 2.5, None, None, None)])
     with pytest.raises(ValueError, match="lacks the columns"):
         read_csv(spark, str(path), "Note string, State string")
@@ -58,12 +64,18 @@ def test_deliveries_are_typed_or_quarantined_and_a_rerun_replaces_them(spark, tm
     loaded = read_output(spark, output, "complaints")
     assert loaded.count() == 8
     assert_rows(
-        loaded.where("file_id IN (1, 7)").select("complaint_id", "date_received", "narrative", "state", "submitted_via"),
+        loaded.where("file_id IN (1, 7)").select(
+            "complaint_id", "date_received", "narrative", "state", "submitted_via"
+        ),
         [(2, datetime.date(1969, 1, 2), 'a "student",\r\n\r\nb\\', None, "Web"), (None, None, None, "TX", None),
          (-5, None, None, "TX", None)],
     )
     assert_rows(
-        read_output(spark, output, "quarantine"), [(1, 2, 2, 7, "3,too short"), (1, 3, 8, 7, "4,,,,,,,"), (2, 2, 1, 7, " ")]
+        read_output(spark, output, "quarantine"), [
+            (1, 2, 2, 7, "3,too short"),
+            (1, 3, 8, 7, "4,,,,,,,"),
+            (2, 2, 1, 7, " "),
+        ]
     )
 
 
@@ -84,19 +96,24 @@ def test_files_that_are_not_named_by_a_number_get_ids_of_their_own(spark, tmp_pa
 
 
 def test_model_inputs_are_imported_from_csv_with_or_without_ids(spark, tmp_path):
-    details = 'Consumer complaint narrative,Company,State,ZIP code,Submitted via\n{},"a\nb",C,NY,01234,Web\n{},NA,C,,1,Web'
+    details = "Consumer complaint narrative,Company,State,ZIP code,Submitted via\n"
+    details += '{},"a\nb",C,NY,01234,Web\n{},NA,C,,1,Web'
     (tmp_path / "train.csv").write_text("Product," + details.format("Mortgage", "Student loan"))
     (tmp_path / "test.csv").write_text("problem_id," + details.format(7, 3))
     paths = [str(tmp_path / name) for name in ("train.csv", "test.csv", "tables")]
     features.import_csv_inputs(spark, *paths)
     first, second = ("a\nb", "C", "NY", "01234", "Web"), (None, "C", None, "1", "Web")
-    assert_rows(read_table(spark, paths[2], "training_complaints"), [(0, "Mortgage", *first), (1, "Student loan", *second)])
+    assert_rows(
+        read_table(spark, paths[2], "training_complaints"), [(0, "Mortgage", *first), (1, "Student loan", *second)]
+    )
     assert_rows(read_table(spark, paths[2], "scoring_complaints"), [(7, *first), (3, *second)])
 
 
 def test_answers_from_the_command_line(spark, awkward_dir, tmp_path):
     inbox, output = deliver(tmp_path / "in", CSV_FILES), str(tmp_path / "out")
-    cli.main(["analyse-deliveries", "--inbox", inbox, "--stop-words", table_path(awkward_dir, "stop_words"), "--output", output])
+    cli.main(
+        ["analyse-deliveries", "--inbox", inbox, "--stop-words", table_path(awkward_dir, "stop_words"), "--output", output]
+    )
     assert_rows(
         read_output(spark, output, "answers").drop("product"),
         [
@@ -115,7 +132,9 @@ def test_chart_tables_from_csv_files_with_extra_columns(spark, tmp_path):
     sales.write_text("restaurant,average_sales,us_sales,owner,num_franchised_stores,unit_count\n A ,2.5,100,x,1,4\n")
     menu.write_text("restaurant,item,calories,fat,sodium,sugar\nA,Soup,10,1,2400,3\nA,Salad,1000,2,NA,5\n")
     totals = write_chart_tables(spark, str(sales), str(menu), output)
-    assert_rows(totals, [(chart, "A", 1, total) for chart, total in zip(CONTROL_COLUMNS, [0.25, 2.5, 2400.0, 505.0, 4.0])])
+    assert_rows(
+        totals, [(chart, "A", 1, total) for chart, total in zip(CONTROL_COLUMNS, [0.25, 2.5, 2400.0, 505.0, 4.0])]
+    )
     assert_rows(read_output(spark, output, "ranked_average_sales"), [("A", 2.5, "$ 2", "$2", 2.5, 1)])
 
 
@@ -129,7 +148,8 @@ def test_typed_feed_has_a_folder_per_year_and_is_not_doubled(spark, awkward_dir,
 
 
 def test_merging_survives_a_stop_and_any_order_or_repeat(spark, awkward_dir, tmp_path):
-    feed, output, buckets = read_table(spark, awkward_dir, "complaints"), str(tmp_path), IdBuckets("complaint_id", 4, 100)
+    feed, output = read_table(spark, awkward_dir, "complaints"), str(tmp_path)
+    buckets = IdBuckets("complaint_id", count=4, ids_per_run=100)
     late, early = feed.where("exported_at >= '2018-06-01'"), feed.where("exported_at < '2018-06-01'")
     table = VersionedTable(spark, f"{output}/current_complaints")
 
@@ -152,7 +172,10 @@ def test_a_merge_rewrites_only_the_buckets_it_touches(spark, tmp_path):
     table.merge(spark.range(30), unite, buckets)
     before = table.commit().parts
     table.merge(spark.range(25, 35), unite, buckets)
-    assert sorted(name for name, folder in table.commit().parts.items() if before.get(name) == folder) == ["id_bucket=0", "id_bucket=1"]
+    assert sorted(name for name, folder in table.commit().parts.items() if before.get(name) == folder) == [
+        "id_bucket=0",
+        "id_bucket=1",
+    ]
     assert_rows(table.read(), [(n,) for n in range(35)])
     with pytest.raises(ValueError, match="is laid out by"):
         table.merge(spark.range(1), unite, IdBuckets("id", 5, 10))
@@ -172,7 +195,8 @@ def test_a_stage_is_redone_only_when_input_or_settings_change(spark, tmp_path):
     source = tmp_path / "input.txt"
 
     def run(setting, rows):
-        return Stages(spark, str(tmp_path / "out"), [str(source)], setting).table("stage", lambda: spark.range(rows)).count()
+        stages = Stages(spark, str(tmp_path / "out"), [str(source)], setting)
+        return stages.table("stage", lambda: spark.range(rows)).count()
 
     source.write_text("first")
     assert [run("a", 1), run("a", 2), run("b", 3)] == [1, 1, 3]

@@ -134,7 +134,8 @@ def test_a_late_draw_moves_a_sample_and_one_too_many_withdraws_it(spark, tmp_pat
     ]
     for number, (draws, expected) in enumerate(batches):
         write_table(tmp_path / "in" / f"{number}.parquet", "sample_draws", draws)
-        track_daily_moments(read_stream(spark, str(tmp_path / "in"), "sample_draws"), str(tmp_path / "out")).awaitTermination()
+        stream = read_stream(spark, str(tmp_path / "in"), "sample_draws")
+        track_daily_moments(stream, str(tmp_path / "out")).awaitTermination()
         assert_rows(read_output(spark, str(tmp_path / "out"), "daily_moments"), expected)
 
 
@@ -175,7 +176,9 @@ def test_each_file_name_is_ingested_once(spark, tmp_path, run_with_stops):
     deliver(5, "b.csv", 0, CSV_FILES[0])
     start().awaitTermination()
 
-    assert_rows(read_output(spark, output, "ledger"), [("a.csv", 2, 2, 0), ("b.csv", 3, 1, 2), ("header only.csv", 4, 0, 0)])
+    assert_rows(
+        read_output(spark, output, "ledger"), [("a.csv", 2, 2, 0), ("b.csv", 3, 1, 2), ("header only.csv", 4, 0, 0)]
+    )
     assert_rows(read_output(spark, output, "complaints").select("file_id", "complaint_id"), [(2, 1), (2, 1), (3, 2)])
     assert_rows(read_output(spark, output, "quarantine").select("file_id", "record_number"), [(3, 2), (3, 3)])
 

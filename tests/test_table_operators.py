@@ -32,7 +32,10 @@ def by_group(rows: list[tuple]) -> dict:
 def test_rows_are_numbered_without_gaps(spark, lopsided, either_size):
     rows = spark.createDataFrame(lopsided, "group string, id long, value double")
     in_order = sorted(lopsided, key=lambda row: (-row[2], row[1]))
-    assert_rows(ranking.number_rows(rows, ranking.largest_first("value", "id")), [(*row, n) for n, row in enumerate(in_order, 1)])
+    assert_rows(
+        ranking.number_rows(rows, ranking.largest_first("value", "id")),
+        [(*row, n) for n, row in enumerate(in_order, 1)],
+    )
 
 
 def test_rows_are_numbered_within_groups_that_span_slices(spark, lopsided, either_size):
@@ -67,7 +70,9 @@ def test_top_rows_are_cut_before_the_shuffle(spark):
 
 
 def test_quantiles_interpolate_like_numpy(spark, lopsided, either_size):
-    rows = spark.createDataFrame([*lopsided, ("hot", -1, math.nan), ("void", -2, None)], "group string, id long, value double")
+    rows = spark.createDataFrame(
+        [*lopsided, ("hot", -1, math.nan), ("void", -2, None)], "group string, id long, value double"
+    )
     probabilities = {"low": 0.0, "tenth": 0.1, "third": 1 / 3, "middle": 0.5, "high": 1.0}
     expected = [
         (group, len(members), *np.quantile([row[2] for row in members], list(probabilities.values())).tolist())
@@ -138,9 +143,17 @@ def test_dropping_an_unknown_column_is_an_error(spark):
 
 
 def test_correlations_with_constant_missing_and_far_off_values(spark):
-    rows = [(1.0, 6.0, 0.1, 5e12 + 1), (2.0, 4.0, 0.1, 5e12 + 3), (3.0, 2.0, 0.1, 5e12 + 2), (None, math.inf, 0.1, None)]
+    rows = [
+        (1.0, 6.0, 0.1, 5e12 + 1),
+        (2.0, 4.0, 0.1, 5e12 + 3),
+        (3.0, 2.0, 0.1, 5e12 + 2),
+        (None, math.inf, 0.1, None),
+    ]
     table = spark.createDataFrame(rows, "a double, b double, flat double, far double")
-    matrix = {(row.x, row.y): row.r for row in correlation_matrix(table, {name: F.col(name) for name in table.columns}).collect()}
+    matrix = {
+        (row.x, row.y): row.r
+        for row in correlation_matrix(table, {name: F.col(name) for name in table.columns}).collect()
+    }
     assert [matrix["a", name] for name in table.columns] == [1.0, -1.0, None, pytest.approx(0.5)]
     assert matrix["flat", "flat"] is None
     assert all(matrix[x, y] == matrix[y, x] for x, y in matrix)

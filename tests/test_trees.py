@@ -118,7 +118,7 @@ def test_pruned_tree_predictions(spark, by_brute_force):
     assert_rows(rules, [(node, node in leaves, tree[node][2]) for node in on_a_path])
 
 
-def test_a_fold_is_judged_as_if_its_rows_had_never_been_there(spark, awkward_dir):
+def test_a_fold_is_assessed_as_if_its_rows_had_never_been_there(spark, awkward_dir):
     documents, stop_words = read_table(spark, awkward_dir, "training_complaints"), stop_list(spark, awkward_dir)
     training, fold = TrainingSet(documents, stop_words, folds=3), 2
     held_out = {row.key: training.labels[row.label] for row in training.examples.collect() if row.fold == fold}
@@ -130,7 +130,9 @@ def test_a_fold_is_judged_as_if_its_rows_had_never_been_there(spark, awkward_dir
     grid, expected = [Pruning(1, -10.0), Pruning(8, -10.0), Pruning(8, -1.0)], []
     for setting in grid:
         leaves = brute_force.cheapest_leaves(tree, *setting)
-        right = Counter(tree[brute_force.leaf_of(tree, values[key], leaves)][3] == truth for key, truth in held_out.items())
+        right = Counter(
+            tree[brute_force.leaf_of(tree, values[key], leaves)][3] == truth for key, truth in held_out.items()
+        )
         expected.append((*setting, fold, "accuracy", right[True] / len(held_out)))
     assert_rows(tree_fold_metrics(training, grid).where(f"fold = {fold} AND metric = 'accuracy'"), expected)
 
