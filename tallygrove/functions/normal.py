@@ -37,7 +37,7 @@ _FAR_TAIL_QUANTILE = (
 )
 
 
-def _rational(x: Column, coefficients: tuple[tuple[float, ...], tuple[float, ...]]) -> Column:
+def _rational(x: str, coefficients: tuple[tuple[float, ...], tuple[float, ...]]) -> Column:
     numerator, denominator = coefficients
     return polynomial(x, numerator) / polynomial(x, denominator)
 
@@ -46,20 +46,18 @@ def normal_density(z: Column) -> Column:
     return F.exp(-0.5 * F.pow(z, 2)) / _ROOT_TWO_PI
 
 
-def normal_cdf(z: Column) -> Column:
-    """The area to the left of ``z``. Pass a plain column: the expression repeats its argument."""
+def normal_cdf(column: str) -> Column:
+    """The area to the left of each value of the named column."""
+    z = F.col(column)
     # Beyond 40 the tail is 0 in double precision, and the polynomials must not overflow.
-    distance = F.least(F.abs(z), F.lit(40.0))
-    tail = F.exp(-0.5 * F.pow(distance, 2)) * _rational(distance, _TAIL_AREA)
+    tail = F.exp(-0.5 * F.pow(z, 2)) * _rational(f"least(abs(`{column}`), 40)", _TAIL_AREA)
     return F.when(z > 0, 1 - tail).when(z <= 0, tail)
 
 
-def normal_quantile(p: Column) -> Column:
-    """The ``z`` with area ``p`` to its left; null unless 0 < p < 1. Pass a plain column here too."""
-    offset = p - 0.5
-    depth = F.sqrt(-F.log(F.least(p, 1 - p)))
-    tail = F.when(depth <= 5, _rational(depth - 1.6, _TAIL_QUANTILE)).otherwise(
-        _rational(depth - 5, _FAR_TAIL_QUANTILE)
-    )
-    central = offset * _rational(0.180625 - offset * offset, _CENTRAL_QUANTILE)
-    return F.when(F.abs(offset) <= 0.425, central).otherwise(F.signum(offset) * tail)
+def normal_quantile(column: str) -> Column:
+    """The value that has the named column's area to its left; null unless that is strictly between 0 and 1."""
+    offset, depth = f"(`{column}` - 0.5D)", f"sqrt(-ln(least(`{column}`, 1 - `{column}`)))"
+    central = F.expr(offset) * _rational(f"0.180625D - {offset} * {offset}", _CENTRAL_QUANTILE)
+    near, far = _rational(f"{depth} - 1.6D", _TAIL_QUANTILE), _rational(f"{depth} - 5", _FAR_TAIL_QUANTILE)
+    tail = F.when(F.expr(depth) <= 5, near).otherwise(far)
+    return F.when(F.abs(F.expr(offset)) <= 0.425, central).otherwise(F.signum(F.expr(offset)) * tail)

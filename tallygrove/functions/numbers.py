@@ -54,9 +54,10 @@ def _grouped_digits(amount: Column) -> Column:
     return F.format_number(F.rint(finite(amount)) + 0.0, 0)
 
 
-def polynomial(x: Column, coefficients: Sequence[float]) -> Column:
-    """The polynomial with these coefficients, constant term first."""
-    value = F.lit(coefficients[-1])
-    for coefficient in reversed(coefficients[:-1]):
-        value = value * x + coefficient
-    return value
+def polynomial(x: str, coefficients: Sequence[float]) -> Column:
+    """The polynomial of the SQL expression ``x`` with these coefficients, constant term first.
+
+    It is put together as text, because each operator applied to a ``Column`` costs a dozen calls to the JVM.
+    """
+    nested = f" + ({x}) * (".join(f"{coefficient!r}D" for coefficient in coefficients)
+    return F.expr(nested + ")" * (len(coefficients) - 1))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tallygrove.cluster import collect_bounded, materialize
 from tallygrove.functions.literals import array_of, pick
 from tallygrove.operators.correlation import correlation_matrix
-from tallygrove.operators.keywords import NO_FOLD, keywords_without_each_fold, totals_without_each_fold
+from tallygrove.operators.keywords import NO_FOLD, top_keywords, totals_without_each_fold
 from tallygrove.operators.sampling import SEED, fold_number
 from tallygrove.operators.terms import StemmedCorpus
 from tallygrove.operators.variance import near_zero_variance
@@ -182,10 +182,10 @@ class TrainingSet:
 
     @cached_property
     def _vocabularies(self) -> dict[int, list[str]]:
-        held_out = [NO_FOLD, *self.folds]
-        keywords = keywords_without_each_fold(self._corpus.totals(), self.roles.label, held_out)
+        outside = self._outside_each_fold(self._corpus.totals(), [self.roles.label, "stem"], "occurrences")
+        keywords = top_keywords(outside, ["fold", self.roles.label])
         found = collect_bounded(keywords.select("fold", "stem"), _MAX_MODEL_ROWS, "keywords")
-        return {fold: sorted({row.stem for row in found if row.fold == fold}) for fold in held_out}
+        return {fold: sorted({row.stem for row in found if row.fold == fold}) for fold in (NO_FOLD, *self.folds)}
 
     @cached_property
     def _all_keywords(self) -> list[str]:
@@ -222,8 +222,12 @@ class TrainingSet:
         indicators = frequencies(F.array(*categories).cast("array<string>"), cell.isNotNull()).withColumns(
             {"predictor": F.concat_ws("=", pick(categories, position), cell), "value": F.lit(1)}
         )
-        held_out = [NO_FOLD, *self.folds]
         per_fold = terms.drop("col").unionByName(indicators.drop("col"))
-        outside = totals_without_each_fold(per_fold, ["predictor", "value"], "rows", held_out)
-        all_rows = pick([self.class_rows(fold).total() for fold in held_out], F.col("fold"), "bigint")
+        outside = self._outside_each_fold(per_fold, ["predictor", "value"], "rows")
+        all_rows = pick([self.class_rows(fold).total() for fold in (NO_FOLD, *self.folds)], F.col("fold"), "bigint")
         return near_zero_variance(outside, ["fold", "predictor"], all_rows)
+
+    def _outside_each_fold(self, per_fold: DataFrame, keys: Sequence[str], count: str) -> DataFrame:
+        if not self.folds:
+            return per_fold.withColumn("fold", F.lit(NO_FOLD))
+        return totals_without_each_fold(per_fold, keys, count, [NO_FOLD, *self.folds])

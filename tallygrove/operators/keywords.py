@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallygrove.functions.literals import array_of
 from tallygrove.operators.ranking import largest_first, top_per_group
 from tallygrove.operators.term_matrix import index_terms
 
@@ -25,25 +26,12 @@ def merge_keywords(keywords: DataFrame) -> DataFrame:
 
 
 def totals_without_each_fold(per_fold: DataFrame, keys: Sequence[str], count: str, folds: Sequence[int]) -> DataFrame:
-    """Turn counts within each ``fold`` into counts outside it, leaving out those that are 0.
+    """Turn one count per ``fold`` and key into the counts outside each fold, leaving out those that are 0.
 
     Subtracting a fold's share from the total gives every training set's counts from one pass over the data.
     """
-    total = F.sum(count)
-    outside = [
-        F.struct(
-            F.lit(fold).alias("fold"),
-            (total - F.sum(F.when(F.col("fold") == fold, F.col(count)).otherwise(0))).alias(count),
-        )
-        for fold in folds
-    ]
-    totals = per_fold.groupBy(*keys).agg(F.array(*outside).alias("_outside"))
-    return totals.select(*keys, F.inline("_outside")).where(F.col(count) > 0).select("fold", *keys, count)
-
-
-def keywords_without_each_fold(
-    per_fold: DataFrame, label: str, folds: Sequence[int], k: int = KEYWORDS_PER_CLASS
-) -> DataFrame:
-    """For each fold, the keywords of every class as the other folds alone would choose them."""
-    outside = totals_without_each_fold(per_fold, [label, "stem"], "occurrences", folds)
-    return top_keywords(outside, ["fold", label], k)
+    inside = F.map_from_entries(F.collect_list(F.struct(F.col("fold").cast("int"), count)))
+    totals = per_fold.groupBy(*keys).agg(F.sum(count).alias(count), inside.alias("_inside"))
+    outside = F.col(count) - F.coalesce(F.try_element_at("_inside", F.col("fold")), F.lit(0))
+    held_out = totals.withColumn("fold", F.explode(array_of(folds, "int")))
+    return held_out.select("fold", *keys, outside.alias(count)).where(F.col(count) > 0)

@@ -91,14 +91,13 @@ def hand_till_auc(predictions: DataFrame, classes: Sequence[str], by: Sequence[s
             *by, "cases", F.lit(0).alias("classes"), F.lit(None).cast("double").alias("roc_auc")
         )
     # Skipped rows count for nothing, but pass through so that a group of them still gets its row.
-    scores = F.when(_is_scored(), F.col("scores")).otherwise(F.array(F.lit(0.0)))
+    scored = _is_scored()
+    scores = F.when(scored, F.col("scores")).otherwise(F.array(F.lit(0.0)))
     per_score = (
-        predictions.select("*", F.posexplode(scores).alias("_class", "_score"))
+        predictions.withColumn("truth", F.when(scored, F.col("truth")))
+        .select("*", F.posexplode(scores).alias("_class", "_score"))
         .groupBy(*by, "_class", "_score")
-        .agg(*[
-            _cases(predictions, _is_scored() & (F.col("truth") == label)).alias(name)
-            for label, name in zip(classes, truths)
-        ])
+        .agg(*[_cases(predictions, F.col("truth") == label).alias(name) for label, name in zip(classes, truths)])
     )
     own = F.get(F.array(*truths), F.col("_class"))
     wins = [F.sum(own * (F.col(f"{name}_before") + F.col(name) / 2)) for name in truths]

@@ -50,7 +50,7 @@ class SortedValues:
         return (
             attach(self._ranked, lines, self._by)
             .withColumn("_p", (rank - offset) / (n + 1 - 2 * offset))
-            .withColumn("z", normal_quantile(p))
+            .withColumn("z", normal_quantile("_p"))
             .withColumns({"line": line, "band_low": line - margin, "band_high": line + margin})
             .select(*self._by, "rank", self._value, "z", "line", "band_low", "band_high")
         )
@@ -69,7 +69,7 @@ class SortedValues:
         gaps = (
             attach(self._ranked, fits, self._by)
             .withColumn("_z", (value - F.col("_mean")) / F.col("_sd"))
-            .withColumn("_area", normal_cdf(F.col("_z")))
+            .withColumn("_area", normal_cdf("_z"))
             .groupBy(*self._by, "samples")
             .agg(F.max(F.greatest(rank / n - area, area - (rank - 1) / n)).alias("statistic"))
         )
@@ -84,7 +84,7 @@ class SortedValues:
         inner_score = F.when(ends["_outermost"] | ends["_next"], 0.0).otherwise(score)
         sums = (
             self._ranked.withColumn("_p", (rank - 0.375) / (n + 0.25))
-            .withColumn("_score", normal_quantile(F.col("_p")))
+            .withColumn("_score", normal_quantile("_p"))
             .groupBy(*self._by, "samples")
             .agg(
                 F.when(self._varies() & (n >= 3), F.var_pop(value) * n).alias("_squares"),
@@ -98,7 +98,7 @@ class SortedValues:
         tested = (
             sums.withColumn("statistic", _shapiro_statistic(n))
             .withColumn("_z", -_shapiro_deviate(F.col("statistic"), n))
-            .withColumn("p_value", _shapiro_p_value(F.col("statistic"), F.col("_z"), n))
+            .withColumn("p_value", _shapiro_p_value(F.col("statistic"), normal_cdf("_z"), n))
         )
         return self._test_result(tested)
 
@@ -122,7 +122,7 @@ def _kolmogorov_tail(x: Column) -> Column:
 
 def _shapiro_statistic(n: Column) -> Column:
     def corrected(end: str, correction: Sequence[float]) -> Column:
-        return F.col(f"{end}_score") / F.col("_norm") + polynomial(1 / F.sqrt(n), correction)
+        return F.col(f"{end}_score") / F.col("_norm") + polynomial("1 / sqrt(samples)", correction)
 
     outermost = F.when(n == 3, math.sqrt(0.5)).otherwise(corrected("_outermost", _OUTERMOST_WEIGHT))
     second = F.when(n > 5, corrected("_next", _NEXT_WEIGHT)).otherwise(0.0)
@@ -139,17 +139,17 @@ def _shapiro_statistic(n: Column) -> Column:
 def _shapiro_deviate(w: Column, n: Column) -> Column:
     """The transform of W that is close to standard normal if the values are normal."""
     misfit = F.log(1 - w)
-    small = -F.log(polynomial(n, _SMALL_SAMPLE_BOUND) - misfit) - polynomial(n, _SMALL_SAMPLE_MEAN)
-    large = misfit - polynomial(F.log(n), _LARGE_SAMPLE_MEAN)
-    return F.when(n <= 11, small / F.exp(polynomial(n, _SMALL_SAMPLE_LOG_SD))).otherwise(
-        large / F.exp(polynomial(F.log(n), _LARGE_SAMPLE_LOG_SD))
+    small = -F.log(polynomial("samples", _SMALL_SAMPLE_BOUND) - misfit) - polynomial("samples", _SMALL_SAMPLE_MEAN)
+    large = misfit - polynomial("ln(samples)", _LARGE_SAMPLE_MEAN)
+    return F.when(n <= 11, small / F.exp(polynomial("samples", _SMALL_SAMPLE_LOG_SD))).otherwise(
+        large / F.exp(polynomial("ln(samples)", _LARGE_SAMPLE_LOG_SD))
     )
 
 
-def _shapiro_p_value(w: Column, z: Column, n: Column) -> Column:
+def _shapiro_p_value(w: Column, tail: Column, n: Column) -> Column:
     return (
         F.when(w.isNull() | (n > SHAPIRO_P_VALUE_LIMIT), F.lit(None))
         .when(n == 3, 6 / math.pi * (F.asin(F.sqrt(w)) - math.pi / 3))
         .when(w >= 1, 1.0)
-        .otherwise(F.coalesce(normal_cdf(z), F.lit(0.0)))
+        .otherwise(F.coalesce(tail, F.lit(0.0)))
     )

@@ -11,7 +11,7 @@ from tallygrove.models.features import FOLDS
 from tallygrove.operators import terms
 from tallygrove.operators.columns import stack_tables
 from tallygrove.operators.joins import Lookup
-from tallygrove.operators.keywords import keywords_without_each_fold, merge_keywords, top_keywords
+from tallygrove.operators.keywords import merge_keywords, top_keywords, totals_without_each_fold
 from tallygrove.operators.ranking import number_rows
 from tallygrove.plans import sql_parts as sql
 from tallygrove.sources.tables import read_table, stop_list
@@ -159,8 +159,9 @@ def fold_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     labelled = _labelled(spark, data_dir)
     turns = number_rows(labelled.select("record_id"), ["record_id"], "turn", start=0)
     folds = Lookup(turns.select("record_id", (F.col("turn") % FOLDS + 1).alias("fold")), ["record_id"])
-    per_fold = terms.count_stems(folds.attach(labelled), "narrative", stop_list(spark, data_dir), ["fold", "product"])
-    return keywords_without_each_fold(per_fold, "product", range(1, FOLDS + 1))
+    corpus = terms.StemmedCorpus(folds.attach(labelled), "narrative", stop_list(spark, data_dir), ["fold", "product"])
+    outside = totals_without_each_fold(corpus.totals(), ["product", "stem"], "occurrences", range(1, FOLDS + 1))
+    return top_keywords(outside, ["fold", "product"])
 
 
 FOLD_KEYWORDS_SQL = f"""WITH {sql.STEMS},

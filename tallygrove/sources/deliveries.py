@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tallygrove.cluster import materialize
 from tallygrove.functions import csv_text
 from tallygrove.functions.dates import parse_short_date
+from tallygrove.functions.literals import array_of
 from tallygrove.functions.numbers import parse_integer
 from tallygrove.operators.joins import attach
 from tallygrove.operators.ranking import SLICE, running_totals_of_slices
@@ -103,17 +104,13 @@ def conform(records: DataFrame) -> DataFrame:
     evidence = F.struct(
         F.col("number").alias("record_number"), found.alias("fields"), expected.alias("header_fields"), "record"
     )
-    texts = split.select(
-        "file_id",
-        F.when(found != expected, evidence).alias("malformed"),
-        *[
-            csv_text.field_text(F.get("fields", F.array_position("header", header) - 1)).alias(column)
-            for column, header in HEADERS.items()
-        ],
-    )
-    return texts.withColumns(
-        {column: PARSERS.get(column, csv_text.null_if_missing)(F.col(column)) for column in HEADERS}
-    )
+    declared = array_of(list(HEADERS.values()))
+    in_order = F.transform(declared, lambda name: F.get("fields", F.array_position("header", name) - 1))
+    texts = F.transform(F.transform(in_order, csv_text.field_text), csv_text.null_if_missing)
+    parsed = split.select("file_id", F.when(found != expected, evidence).alias("malformed"), texts.alias("texts"))
+    columns = {column: F.get("texts", position) for position, column in enumerate(HEADERS)}
+    typed = columns | {column: parse(columns[column]) for column, parse in PARSERS.items()}
+    return parsed.withColumns(typed).drop("texts")
 
 
 def accepted(conformed: DataFrame) -> DataFrame:

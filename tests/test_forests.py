@@ -139,6 +139,11 @@ def test_without_any_predictor_the_largest_class_is_predicted(spark):
     assert_rows(predictions.select("id", "predicted"), [(n, "usual") for n in range(30)])
 
 
+@pytest.mark.parametrize("plan", [models.decision_tree, models.decision_tree_nodes, models.cross_validated_predictions])
+def test_without_any_label_there_is_nothing_to_report(spark, empty_dir, plan):
+    assert plan(spark, empty_dir).isEmpty()
+
+
 def test_without_any_label_fitting_says_so(spark, empty_dir):
     with pytest.raises(ValueError, match="no row has a product"):
         Classifier.fit(training_set(spark, empty_dir), SMALL_FOREST)

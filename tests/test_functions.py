@@ -91,17 +91,17 @@ def test_the_order_of_transforms_matters(evaluate):
     assert evaluate(lambda value: text.apply_transforms(value, [lower, remove, strip]), [said]) == {said: "   bank"}
 
 
-def test_normal_distribution_agrees_with_the_standard_library(evaluate):
-    scores = [step / 8 for step in range(-80, 81)] + [-1e300, 1e300]
+def test_normal_areas_agree_with_the_standard_library(evaluate):
+    cases = {z: NormalDist().cdf(z) for z in [step / 8 for step in range(-80, 81)] + [-1e300, 1e300]} | {None: None}
+    assert evaluate(lambda _: normal.normal_cdf("value"), cases, "double") == pytest.approx(cases, abs=1e-14)
+
+
+def test_normal_quantiles_agree_with_the_standard_library(evaluate):
     areas = [step / 200 for step in range(1, 200)] + [1e-5, 1e-12, 1e-100, 1 - 1e-13]
-    assert evaluate(normal.normal_cdf, scores, "double") == pytest.approx(
-        {z: NormalDist().cdf(z) for z in scores}, abs=1e-14
-    )
-    assert evaluate(normal.normal_quantile, areas, "double") == pytest.approx(
-        {p: NormalDist().inv_cdf(p) for p in areas}, rel=1e-13
-    )
-    assert set(evaluate(normal.normal_quantile, [0.0, 1.0, 2.0, None], "double").values()) == {None}
-    assert evaluate(normal.normal_cdf, [None], "double") == {None: None}
+    impossible = [0.0, 1.0, 2.0, None]
+    found = evaluate(lambda _: normal.normal_quantile("value"), areas + impossible, "double")
+    assert [found[p] for p in areas] == pytest.approx([NormalDist().inv_cdf(p) for p in areas], rel=1e-13)
+    assert {found[p] for p in impossible} == {None}
 
 
 def test_records_keep_quoted_line_breaks_and_survive_a_stray_quote(evaluate):

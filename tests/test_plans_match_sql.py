@@ -2,38 +2,41 @@
 
 import importlib
 import pkgutil
+from functools import partial
 
 import pytest
+from pyspark.sql import SparkSession
 
 from tallygrove import plans
+from tallygrove.cluster import concurrently
 from tests.comparing import assert_matches_sql
+from tests.conftest import AS_IF_LARGE
 
 MODULES = [importlib.import_module(f"{plans.__name__}.{found.name}") for found in pkgutil.iter_modules(plans.__path__)]
-
-every_plan = pytest.mark.parametrize(
-    ("plan", "sql"),
-    [
-        pytest.param(getattr(module, name.removesuffix("_SQL").lower()), sql, id=name.removesuffix("_SQL").lower())
-        for module in MODULES
-        for name, sql in vars(module).items()
-        if name.endswith("_SQL")
-    ],
-)
-
-
-@every_plan
-def test_on_the_supplied_tables(spark, small_dir, plan, sql):
-    assert_matches_sql(plan(spark, small_dir), sql, small_dir)
-
-
-@every_plan
-def test_on_awkward_tables_by_the_paths_of_large_ones(spark, awkward_dir, as_if_large, plan, sql):
-    result = plan(spark, awkward_dir)
-    assert_matches_sql(result, sql, awkward_dir)
-    executed = result._jdf.queryExecution().executedPlan().toString()
-    assert not any(step in executed for step in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython"))
-
-
-@every_plan
-def test_on_empty_tables(spark, empty_dir, plan, sql):
-    assert_matches_sql(plan(spark, empty_dir), sql, empty_dir)
+PLANS = [
+    pytest.param(getattr(module, name.removesuffix("_SQL").lower()), sql, id=name.removesuffix("_SQL").lower())
+    for module in MODULES
+    for name, sql in vars(module).items()
+    if name.endswith("_SQL")
+]
+UNSCALABLE_STEPS = ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython")
+
+
+@pytest.fixture(scope="module")
+def as_if_large_session(spark) -> SparkSession:
+    session = spark.newSession()
+    for key, value in AS_IF_LARGE.items():
+        session.conf.set(key, value)
+    return session
+
+
+@pytest.mark.parametrize(("plan", "sql"), PLANS)
+def test_on_sample_awkward_and_empty_tables(spark, as_if_large_session, small_dir, awkward_dir, empty_dir, plan, sql):
+    def check(session: SparkSession, data_dir: str) -> None:
+        result = plan(session, data_dir)
+        assert_matches_sql(result, sql, data_dir)
+        executed = result._jdf.queryExecution().executedPlan().toString()
+        assert [step for step in UNSCALABLE_STEPS if step in executed] == []
+
+    cases = [(spark, small_dir), (spark, awkward_dir), (as_if_large_session, awkward_dir), (spark, empty_dir)]
+    concurrently(spark, *[partial(check, *case) for case in cases])

@@ -105,7 +105,8 @@ def test_bins_hold_their_upper_edge_and_the_first_its_lower_one(spark):
 
 
 def test_random_samples_are_disjoint_full_and_repeatable(spark, awkward_dir, either_size):
-    finite = run_sql("SELECT draw_id, experiment, draw_value FROM sample_draws WHERE isfinite(draw_value)", awkward_dir)[1]
+    usable = "SELECT draw_id, experiment, draw_value FROM sample_draws WHERE isfinite(draw_value)"
+    finite = run_sql(usable, awkward_dir)[1]
     value_of = {(experiment, draw): value for draw, experiment, value in finite}
     samples = experiments.random_sample_means(spark, awkward_dir).collect()
     assert sorted(row[:2] for row in samples) == sorted(

@@ -111,9 +111,8 @@ def test_model_inputs_are_imported_from_csv_with_or_without_ids(spark, tmp_path)
 
 def test_answers_from_the_command_line(spark, awkward_dir, tmp_path):
     inbox, output = deliver(tmp_path / "in", CSV_FILES), str(tmp_path / "out")
-    cli.main(
-        ["analyse-deliveries", "--inbox", inbox, "--stop-words", table_path(awkward_dir, "stop_words"), "--output", output]
-    )
+    stop_words = table_path(awkward_dir, "stop_words")
+    cli.main(["analyse-deliveries", "--inbox", inbox, "--stop-words", stop_words, "--output", output])
     assert_rows(
         read_output(spark, output, "answers").drop("product"),
         [

@@ -81,6 +81,15 @@ def replay(spark, tmp_path, run_with_stops) -> Callable:
     return run
 
 
+def test_state_is_kept_on_disk_without_changing_the_session(spark, tmp_path):
+    before = spark.conf.getAll
+    feed = read_stream(spark, arrive(tmp_path, "complaints", 0), "complaints")
+    query = track_weekly_delay(feed, str(tmp_path / "out"))
+    query.awaitTermination()
+    assert all("rocksdbPutCount" in state["customMetrics"] for state in query.lastProgress["stateOperators"])
+    assert spark.conf.getAll == before
+
+
 def test_recent_counts(replay, awkward_dir):
     expected = f"""WITH {sql.DATED} SELECT product, state, count(*) AS complaints FROM dated
                    WHERE date_received > DATE '2018-01-01' GROUP BY ALL"""
