@@ -4,9 +4,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallygrove.cluster import collect_bounded
 from tallygrove.functions.literals import pick
-from tallygrove.jobs.output import write_table, write_tables
-from tallygrove.models.features import ALL_CATEGORIES, TrainingSet, keyword_columns, widen
+from tallygrove.jobs.output import write_table
+from tallygrove.models.features import ALL_CATEGORIES, MAX_MODEL_ROWS, TrainingSet, keyword_columns, widen
 from tallygrove.operators.categories import encode_levels, indicator_numbers, level_codes, one_hot
 from tallygrove.operators.columns import stack_tables
 from tallygrove.operators.term_matrix import index_terms, to_long_form, to_sparse_rows
@@ -59,33 +60,35 @@ def validate_inputs(spark: SparkSession, training: str, scoring: str, output: st
         "scoring": (unlabelled, "problem_id", _input_rules()),
     }
     failures = {dataset: broken_rules(*check) for dataset, check in checks.items()}
-    write_tables(output, failures=stack_tables(failures, "dataset"))
+    write_table(output, "failures", stack_tables(failures, "dataset"))
     return stack_tables({dataset: rule_summary(rows, rules) for dataset, (rows, _, rules) in checks.items()}, "dataset")
 
 
-def _vocabulary_table(spark: SparkSession, vocabulary: list[str]) -> DataFrame:
+def store_vocabulary(training: TrainingSet, output: str) -> DataFrame:
+    """Write the ``vocabulary``: each keyword with its number and the name of its column in the wide tables."""
     index = F.col("id")
-    return spark.range(len(vocabulary), numPartitions=1).select(
-        pick(vocabulary, index).alias("stem"),
+    vocabulary = training.spark.range(len(training.vocabulary), numPartitions=1).select(
+        pick(training.vocabulary, index).alias("stem"),
         index.cast("int").alias("term_index"),
-        pick(keyword_columns(vocabulary), index).alias("column_name"),
+        pick(keyword_columns(training.vocabulary), index).alias("column_name"),
     )
+    return write_table(output, "vocabulary", vocabulary)
 
 
 def store_training_features(spark: SparkSession, training: str, stop_words: str, output: str) -> DataFrame:
     """Write the ``vocabulary`` and the wide ``training_features``, one count column per keyword."""
     learned = read_training_set(spark, training, stop_words)
-    wide = widen(learned.keyword_counts(), learned.vocabulary)
-    vocabulary = _vocabulary_table(spark, learned.vocabulary)
-    return write_tables(output, training_features=wide, vocabulary=vocabulary)["training_features"]
+    store_vocabulary(learned, output)
+    return write_table(output, "training_features", widen(learned.keyword_counts(), learned.vocabulary))
 
 
-def store_scoring_features(spark: SparkSession, training: str, scoring: str, stop_words: str, output: str) -> DataFrame:
-    """Write the wide ``scoring_features``, with exactly the keyword columns of the training features."""
-    learned = read_training_set(spark, training, stop_words)
+def store_scoring_features(spark: SparkSession, scoring: str, stop_words: str, output: str) -> DataFrame:
+    """Write the wide ``scoring_features``, with the columns of the ``vocabulary`` already in the output folder."""
+    stored = collect_bounded(read_output(spark, output, "vocabulary"), MAX_MODEL_ROWS, "keywords")
+    vocabulary = [row.stem for row in sorted(stored, key=lambda row: row.term_index)]
     documents = read_parquet(spark, scoring, "scoring_complaints").select("problem_id", "company", "narrative")
-    counts = StemmedCorpus(documents, "narrative", learned.stop_words).keyword_counts("problem_id", learned.vocabulary)
-    return write_table(output, "scoring_features", widen(counts, learned.vocabulary))
+    corpus = StemmedCorpus(documents, "narrative", read_stop_words(spark, stop_words))
+    return write_table(output, "scoring_features", widen(corpus.keyword_counts("problem_id", vocabulary), vocabulary))
 
 
 def store_term_matrix(corpus: StemmedCorpus, key: str, output: str) -> DataFrame:

@@ -28,7 +28,7 @@ ALL_CATEGORIES = ("company", "state", "zip_code")
 COMPANY_ONLY = ("company",)
 
 # Keywords, labels and kept predictors grow with the number of classes, not with the number of rows.
-_MAX_MODEL_ROWS = 100_000
+MAX_MODEL_ROWS = 100_000
 _SMALLEST_TASK_ROWS = 2_000
 
 
@@ -184,7 +184,7 @@ class TrainingSet:
     def _vocabularies(self) -> dict[int, list[str]]:
         outside = self._outside_each_fold(self._corpus.totals(), [self.roles.label, "stem"], "occurrences")
         keywords = top_keywords(outside, ["fold", self.roles.label])
-        found = collect_bounded(keywords.select("fold", "stem"), _MAX_MODEL_ROWS, "keywords")
+        found = collect_bounded(keywords.select("fold", "stem"), MAX_MODEL_ROWS, "keywords")
         return {fold: sorted({row.stem for row in found if row.fold == fold}) for fold in (NO_FOLD, *self.folds)}
 
     @cached_property
@@ -197,14 +197,14 @@ class TrainingSet:
 
     @cached_property
     def _class_rows(self) -> dict[tuple[int, str], int]:
-        sizes = collect_bounded(self._counts.groupBy("fold", self.roles.label).count(), _MAX_MODEL_ROWS, "classes")
+        sizes = collect_bounded(self._counts.groupBy("fold", self.roles.label).count(), MAX_MODEL_ROWS, "classes")
         return {(fold, label): count for fold, label, count in sizes}
 
     @cached_property
     def _kept(self) -> dict[int, set[str]]:
         passed = self._variance_without_each_fold().where(~F.col("dropped")).select("fold", "predictor")
         kept: dict[int, set[str]] = {fold: set() for fold in self._vocabularies}
-        for fold, predictor in collect_bounded(passed, _MAX_MODEL_ROWS, "predictors"):
+        for fold, predictor in collect_bounded(passed, MAX_MODEL_ROWS, "predictors"):
             source, _, level = predictor.partition("=")
             if source != TERM or level in self._vocabularies[fold]:
                 kept[fold].add(predictor)

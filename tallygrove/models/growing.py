@@ -9,9 +9,9 @@ MLlib's trees cannot serve here: they bin the features, have no minimum size for
 tell which rows a tree left out, and take a separate fit for each fold and setting.
 """
 
-import pickle
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from itertools import starmap
 
 import numpy as np
 import pyarrow as pa
@@ -49,8 +49,9 @@ BRANCH_ROWS = 250_000
 
 # Among the cells of a node, the one with this feature carries the node's totals.
 _TOTALS = -1
-_NODES_PER_TALLY = 256
+_NODES_AT_A_TIME = 256
 _SPLITS_PER_TASK = 32
+_PACK_SCHEMA = "tree long, node long, row_type string, rows binary"
 
 
 def grow_trees(
@@ -106,7 +107,7 @@ class _Growth:
         class_columns = [f"class_{number}" for number in range(self.classes)]
 
         def count_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for tree, nodes, slots, sample in self._samples(batches, routes, _NODES_PER_TALLY):
+            for tree, nodes, slots, sample in self._samples(batches, routes):
                 tried = self.plans[tree].tried(nodes, sample.features.shape[1])
                 cells = Tally(sample, self.classes).histogram(slots, tried)
                 reached = np.flatnonzero(cells.totals.any(axis=0))
@@ -133,19 +134,16 @@ class _Growth:
         """Shuffle the rows of each wanted node to one task, which grows all that lies below it."""
 
         def pack_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for tree, (node,), _, sample in self._samples(batches, routes, 1):
-                yield pa.record_batch({"tree": [tree], "node": [node], "rows": [pickle.dumps(tuple(sample))]})
+            return starmap(_pack, self._samples(batches, routes))
 
-        def finish(key: tuple, packed: pa.Table) -> pa.Table:
+        def finish(key: tuple, packs: pa.Table) -> pa.Table:
             tree, node = (part.as_py() for part in key)
-            sample = concatenate(Sample, map(pickle.loads, packed["rows"].to_pylist()))
-            return finish_branch(node, sample, self.plans[tree], self.limits, self.classes).to_arrow(tree)
+            return finish_branch(node, _unpack(packs), self.plans[tree], self.limits, self.classes).to_arrow(tree)
 
-        packs = examples.mapInArrow(pack_rows, "tree long, node long, rows binary")
-        return packs.groupBy("tree", "node").applyInArrow(finish, NODE_SCHEMA)
+        return examples.mapInArrow(pack_rows, _PACK_SCHEMA).groupBy("tree", "node").applyInArrow(finish, NODE_SCHEMA)
 
     def _samples(
-        self, batches: Iterator[pa.RecordBatch], routes: Broadcast, nodes_at_a_time: int
+        self, batches: Iterator[pa.RecordBatch], routes: Broadcast
     ) -> Iterator[tuple[int, np.ndarray, np.ndarray, Sample]]:
         """For each block and tree: some wanted nodes, and the sampled rows that reach them with their slots."""
         for block in blocks(batches):
@@ -154,5 +152,24 @@ class _Growth:
                 weights = self.plans[tree].weights(block)
                 sample = take(Sample(block.features, labels, weights), np.flatnonzero(weights))
                 slots = route(tree_router, sample.features)
-                for group in in_groups(nodes, slots, sample, nodes_at_a_time):
+                for group in in_groups(nodes, slots, sample, _NODES_AT_A_TIME):
                     yield tree, *group
+
+
+def _pack(tree: int, nodes: np.ndarray, slots: np.ndarray, sample: Sample) -> pa.RecordBatch:
+    """One shuffle record per node, with its rows as a matrix of bytes: a fraction of their size as Spark rows."""
+    matrix = np.column_stack(sample).take(np.argsort(slots.astype(np.uint16), kind="stable"), axis=0)
+    sizes = np.bincount(slots)
+    reached = np.flatnonzero(sizes)
+    offsets = np.cumulative_sum(sizes[reached] * matrix[0].nbytes, dtype=np.int32, include_initial=True)
+    return pa.record_batch({
+        "tree": np.full(len(reached), tree),
+        "node": nodes[reached],
+        "row_type": [f"({matrix.shape[1]},){matrix.dtype.str}"] * len(reached),
+        "rows": pa.Array.from_buffers(pa.binary(), len(reached), [None, pa.py_buffer(offsets), pa.py_buffer(matrix)]),
+    })
+
+
+def _unpack(packs: pa.Table) -> Sample:
+    matrix = np.concatenate(list(map(np.frombuffer, packs["rows"].to_pylist(), packs["row_type"].to_pylist())))
+    return Sample(matrix[:, :-2].copy(), matrix[:, -2].copy(), matrix[:, -1].copy())

@@ -94,6 +94,7 @@ def split_by_tree(table: pa.Table) -> dict[int, dict[str, np.ndarray]]:
 
 def router(feature: np.ndarray, threshold: np.ndarray, answer: np.ndarray) -> tuple:
     """The least that is needed to send rows down a tree to the ``answer`` of the node they end in."""
+    # In sorted order, the children of the k-th split node are at positions 2k - 1 and 2k.
     left_child = 2 * np.cumsum(feature >= 0, dtype=np.int32) - 1
     # Features are whole numbers, so the threshold's fraction decides nothing.
     return feature.astype(np.int32), threshold.astype(np.int32), left_child, answer

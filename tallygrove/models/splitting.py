@@ -1,4 +1,7 @@
-"""The arithmetic of one level of tree growth, which tasks apply to the rows that Spark hands them."""
+"""The arithmetic of one level of tree growth, which tasks apply to the rows that Spark hands them.
+
+The nodes that are being split at the same time are numbered 0, 1, ...; such a number is a *slot*.
+"""
 
 import math
 from collections.abc import Iterator
@@ -11,7 +14,7 @@ from tallygrove.models.nodes import LEAF, OPEN, Block, Nodes, concatenate, take
 
 GAIN_TIE = 1e-12
 DEEPEST = 30
-# A task counts into no more cells than this at a time, however many nodes its rows are in.
+# A branch is counted into no more cells than this at a time, however many open nodes it has.
 MOST_CELLS = 2**20
 
 # How often a row enters a bootstrap sample, for each of 2**16 equally likely hashes: Poisson with mean 1.
@@ -76,13 +79,15 @@ class TreePlan:
 
 
 class Sample(NamedTuple):
+    """The rows that a tree learns from, and how often it counts each."""
+
     features: np.ndarray
     label: np.ndarray
     weight: np.ndarray
 
 
 class Histogram(NamedTuple):
-    """Class counts of some nodes, called slots: their ``totals``, and ``counts`` per non-zero feature value.
+    """Class counts of some slots: their ``totals``, and ``counts`` per non-zero feature value.
 
     The cells are sorted by slot, feature and value. Both matrices have one row per class.
     """
@@ -101,11 +106,12 @@ class Tally:
         self._classes, self._labels, self._weights = classes, sample.label, sample.weight.astype(float)
         entries = np.flatnonzero(sample.features != 0)
         self._rows, features = np.divmod(entries, sample.features.shape[1])
-        span = int(sample.features.max(initial=0)) + 1
-        codes = features * span + sample.features.ravel().take(entries)
-        # A bin is a pair of feature and value that occurs in the sample.
+        # A bin is a pair of feature and value that occurs in the sample. Every possible pair has a code.
+        first_codes = np.cumulative_sum(sample.features.max(axis=0), dtype=np.intp, include_initial=True)
+        codes = first_codes.take(features) + sample.features.ravel().take(entries)
         occurs = np.bincount(codes) > 0
-        self._bin_feature, self._bin_value = np.divmod(np.flatnonzero(occurs), span)
+        self._bin_feature = np.searchsorted(first_codes, np.flatnonzero(occurs)) - 1
+        self._bin_value = np.flatnonzero(occurs) - first_codes.take(self._bin_feature)
         self._places = (np.cumsum(occurs) - 1).take(codes) * classes + sample.label.take(self._rows)
         self._entry_weights = self._weights.take(self._rows)
         self._cells_per_slot = len(self._bin_value) * classes
@@ -196,7 +202,8 @@ def finish_branch(top: int, sample: Sample, plan: TreePlan, limits: Limits, clas
             next_slots = np.full((len(nodes) + 1, 2), -1)
             next_slots[np.flatnonzero(parents.feature >= 0)] = number_chosen(is_open).reshape(-1, 2)
             asked = sample.features.ravel().take(row_starts + parents.feature.take(slots))
-            nodes, slots = children.node[is_open], next_slots.take(2 * slots + (asked > parents.threshold.take(slots)))
+            goes_right = asked > parents.threshold.take(slots)
+            nodes, slots = children.node[is_open], next_slots.take(2 * slots + goes_right)
         pending += in_groups(nodes, slots, sample, tally.most_slots)
     return concatenate(Nodes, settled)
 
@@ -211,7 +218,8 @@ def in_groups(
 ) -> Iterator[tuple[np.ndarray, np.ndarray, Sample]]:
     """Nodes, slots and rows again, for ``size`` nodes at a time. Groups that no row is in are skipped."""
     groups = slots.astype(np.intp) // size + 1
-    order, ends = np.argsort(groups.astype(np.min_scalar_type(len(nodes))), kind="stable"), np.bincount(groups).cumsum()
+    order = np.argsort(groups.astype(np.min_scalar_type(len(nodes))), kind="stable")
+    ends = np.bincount(groups).cumsum()
     for group in np.flatnonzero(np.diff(ends)):
         rows, first = order[ends[group] : ends[group + 1]], group * size
         yield nodes[first : first + size], slots.take(rows) - first, take(sample, rows)

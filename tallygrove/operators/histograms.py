@@ -93,6 +93,6 @@ def normal_curve(
     shapes = shapes.withColumn("_points", F.col("_n") if points is None else F.lit(points))
     x = F.col("_low") + (F.col("_high") - F.col("_low")) * (F.col("point") - 1) / (F.col("_points") - 1)
     density = normal_density((x - F.col("_mean")) / F.col("_sd")) / F.col("_sd")
-    return repeat_rows(shapes, "_points", "point").select(
+    return repeat_rows(shapes, by, "_points", "point").select(
         *by, "point", x.alias("x"), (density * F.col("_width") * F.col("_n")).alias("expected_count")
     )

@@ -131,12 +131,12 @@ def _totals_within_slices(
     )
 
 
-def repeat_rows(rows: DataFrame, times: str, name: str, chunk: int = ROWS_PER_CHUNK) -> DataFrame:
-    """Repeat each row ``times`` times, numbered from 1 in ``name``. Long runs are shared among tasks."""
+def repeat_rows(rows: DataFrame, key: Sequence[str], times: str, name: str, chunk: int = ROWS_PER_CHUNK) -> DataFrame:
+    """Repeat the row of each ``key`` ``times`` times, numbered from 1 in ``name``. Long runs are shared among tasks."""
     count, first = F.col(times).cast("long"), F.col("_first")
     chunks = rows.where(count > 0).withColumn("_first", F.explode(F.sequence(F.lit(1), count, F.lit(chunk))))
     numbers = F.explode(F.sequence(first, F.least(first + (chunk - 1), count)))
-    return chunks.repartition(shuffle_width(rows.sparkSession)).withColumn(name, numbers).drop("_first")
+    return chunks.repartition(shuffle_width(rows.sparkSession), *key, first).withColumn(name, numbers).drop("_first")
 
 
 def top_per_group(rows: DataFrame, by: Sequence[str], order: Ordering, k: int, name: str = "rank") -> DataFrame:

@@ -42,8 +42,10 @@ TRAINING_FEATURES_SQL = f"""WITH {sql.KEYWORD_COUNTS}
 
 def scoring_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unlabelled complaints as counts of exactly the training keywords."""
-    wide = jobs.store_scoring_features(spark, *input_paths(data_dir), new_folder(spark, "features"))
-    return _with_counts_as_array(wide)
+    _, scoring, stop_words = input_paths(data_dir)
+    folder = new_folder(spark, "features")
+    jobs.store_vocabulary(training_set(spark, data_dir), folder)
+    return _with_counts_as_array(jobs.store_scoring_features(spark, scoring, stop_words, folder))
 
 
 SCORING_FEATURES_SQL = f"""WITH {sql.KEYWORD_COUNTS}

@@ -20,20 +20,20 @@ from tallygrove.operators.ranking import SLICE, running_totals_of_slices
 # Files up to this size are read in one piece. Larger ones are read in parallel, line by line.
 WHOLE_FILE_BYTES = 64 * 1024**2
 
-# The declared layout: each column of the typed table and the header it is delivered under.
-HEADERS = {
-    "complaint_id": "Complaint ID",
-    "date_received": "Date received",
-    "date_sent_to_company": "Date sent to company",
-    "product": "Product",
-    "issue": "Issue",
-    "narrative": "Consumer complaint narrative",
-    "company": "Company",
-    "state": "State",
-    "zip_code": "ZIP code",
-    "submitted_via": "Submitted via",
-}
-PARSERS = {"complaint_id": parse_integer, "date_received": parse_short_date, "date_sent_to_company": parse_short_date}
+# The declared schema of a delivery: each column, the header it comes under, and its type.
+DELIVERY_SCHEMA = (
+    ("complaint_id", "Complaint ID", "bigint"),
+    ("date_received", "Date received", "date"),
+    ("date_sent_to_company", "Date sent to company", "date"),
+    ("product", "Product", "string"),
+    ("issue", "Issue", "string"),
+    ("narrative", "Consumer complaint narrative", "string"),
+    ("company", "Company", "string"),
+    ("state", "State", "string"),
+    ("zip_code", "ZIP code", "string"),
+    ("submitted_via", "Submitted via", "string"),
+)
+_PARSERS = {"bigint": parse_integer, "date": parse_short_date, "string": lambda text: text}
 
 
 def file_id_of(path: Column) -> Column:
@@ -94,7 +94,7 @@ def _join_lines(lines: DataFrame) -> DataFrame:
 
 
 def conform(records: DataFrame) -> DataFrame:
-    """Bring every record after the header into the declared layout, whatever its file's layout is.
+    """Bring every record after the header into the declared schema, whatever its file's layout is.
 
     Columns are matched by their header, the first if it is repeated, and are null where a file lacks them.
     A record with another number of fields than its header gets a struct ``malformed``; for others it is null.
@@ -104,12 +104,13 @@ def conform(records: DataFrame) -> DataFrame:
     evidence = F.struct(
         F.col("number").alias("record_number"), found.alias("fields"), expected.alias("header_fields"), "record"
     )
-    declared = array_of(list(HEADERS.values()))
+    declared = array_of([header for _, header, _ in DELIVERY_SCHEMA])
     in_order = F.transform(declared, lambda name: F.get("fields", F.array_position("header", name) - 1))
     texts = F.transform(F.transform(in_order, csv_text.field_text), csv_text.null_if_missing)
     parsed = split.select("file_id", F.when(found != expected, evidence).alias("malformed"), texts.alias("texts"))
-    columns = {column: F.get("texts", position) for position, column in enumerate(HEADERS)}
-    typed = columns | {column: parse(columns[column]) for column, parse in PARSERS.items()}
+    typed = {
+        column: _PARSERS[kind](F.get("texts", position)) for position, (column, _, kind) in enumerate(DELIVERY_SCHEMA)
+    }
     return parsed.withColumns(typed).drop("texts")
 
 

@@ -22,6 +22,10 @@ class SharedPath:
     def __str__(self) -> str:
         return self._path.toString()
 
+    def uri(self) -> str:
+        """The full address, for libraries that do not know the session's default file system."""
+        return self._files.makeQualified(self._path).toUri().toString()
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 

@@ -218,7 +218,7 @@ def test_validation_lists_failing_rows_and_rejects_other_schemas(spark, awkward_
 def test_both_wide_tables_have_the_stored_vocabulary_as_columns(spark, awkward_dir, tmp_path):
     (training, scoring, stop_words), output = input_paths(awkward_dir), str(tmp_path)
     labelled = features.store_training_features(spark, training, stop_words, output)
-    unlabelled = features.store_scoring_features(spark, training, scoring, stop_words, output)
+    unlabelled = features.store_scoring_features(spark, scoring, stop_words, output)
     vocabulary = read_output(spark, output, "vocabulary").orderBy("term_index").collect()
     assert labelled.dtypes[5:] == unlabelled.dtypes[2:] == [(row.column_name, "bigint") for row in vocabulary]
 

@@ -57,7 +57,8 @@ def test_exact_copies_are_numbered_by_several_tasks(spark, as_if_large):
 
 def test_long_runs_are_repeated_by_several_tasks(spark):
     runs = spark.createDataFrame([("none", 0), ("one", 1), ("full", 10), ("long", 95)], "run string, n long")
-    repeated = ranking.repeat_rows(runs, "n", "copy", chunk=10).withColumn("task", F.spark_partition_id()).collect()
+    copies = ranking.repeat_rows(runs, ["run"], "n", "copy", chunk=10)
+    repeated = copies.withColumn("task", F.spark_partition_id()).collect()
     assert sorted((row.n, row.copy) for row in repeated) == [(n, copy) for n in (1, 10, 95) for copy in range(1, n + 1)]
     assert len({row.task for row in repeated if row.run == "long"}) > 1
 
