@@ -39,10 +39,12 @@ def ingest_deliveries(
 
     def apply_batch(arrived: DataFrame, batch_id: int) -> None:
         log = spark.read.schema(LOG_SCHEMA).parquet(delivery_log)
-        fresh = materialize(_first_deliveries(arrived.coalesce(1), log, ledger.read_parts(LEDGER_SCHEMA)))
-        files = collect_bounded(fresh.select("path", "length"), MAX_FILES_PER_BATCH, "files in one batch")
-        paths, total_bytes = [file.path for file in files], sum(file.length for file in files)
-        records = materialize(conform(read_records(arrived.sparkSession, paths, total_bytes)))
+        named = materialize(_name_deliveries(arrived.coalesce(1), log, ledger.read_parts(LEDGER_SCHEMA)))
+        files = collect_bounded(named, MAX_FILES_PER_BATCH, "files in one batch")
+        if unlogged := [file.path for file in files if file.file_name is None]:
+            raise ValueError(f"{unlogged[0]} is not in the delivery log")
+        sizes = {file.path: file.length for file in files if file.is_fresh}
+        records = materialize(conform(read_records(arrived.sparkSession, list(sizes), sum(sizes.values()))))
         pending = [(table, part(records)) for table, part in outputs if not has_batch(table, batch_id)]
         concurrently(spark, *[partial(table.append, rows, batch=batch_id) for table, rows in pending])
 
@@ -50,8 +52,8 @@ def ingest_deliveries(
         counts = records.groupBy("file_id").agg(
             F.count_if(~is_malformed).alias("accepted"), F.count_if(is_malformed).alias("quarantined")
         )
-        entries = fresh.join(counts, "file_id", "left").select("file_name", "file_id", "accepted", "quarantined")
-        ledger.append(entries.fillna(0), batch=batch_id)
+        entries = named.where("is_fresh").join(counts, "file_id", "left").fillna(0)
+        ledger.append(entries.select("file_name", "file_id", "accepted", "quarantined"), batch=batch_id)
 
     listing = spark.readStream.load(
         inbox, "binaryFile", _LISTING_SCHEMA, maxFilesPerTrigger=min(files_per_batch, MAX_FILES_PER_BATCH)
@@ -60,10 +62,9 @@ def ingest_deliveries(
     return start(arrivals, output, apply_batch, ledger, every)
 
 
-def _first_deliveries(arrived: DataFrame, log: DataFrame, loaded: DataFrame) -> DataFrame:
-    """The arrived files that are the earliest logged delivery of a name which has not been loaded yet."""
-    unlogged = F.raise_error(F.concat("path", F.lit(" is not in the delivery log")))
-    named = arrived.join(log, "file_id", "left").withColumn("file_name", F.coalesce("file_name", unlogged))
+def _name_deliveries(arrived: DataFrame, log: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Add each file's ``file_name``, and whether it ``is_fresh``: the first delivery of a name not yet loaded."""
     firsts = log.groupBy("file_name").agg(F.min_by("file_id", F.struct("delivered_at", "file_id")).alias("first_id"))
-    marked = materialize(named).join(firsts, "file_name")
-    return marked.where(F.col("file_id") == F.col("first_id")).join(loaded, "file_name", "anti")
+    awaited = firsts.join(ledger, "file_name", "anti")
+    named = arrived.join(log, "file_id", "left").join(awaited, "file_name", "left")
+    return named.withColumn("is_fresh", F.col("file_id").eqNullSafe(F.col("first_id")))

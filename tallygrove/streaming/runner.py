@@ -57,13 +57,17 @@ def start(
 
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{output}/checkpoint")
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with _stream_defaults(stream.sparkSession):
+    with stream_defaults(stream.sparkSession):
         return writer.foreachBatch(apply_once).start()
 
 
 @contextmanager
-def _stream_defaults(spark: SparkSession) -> Iterator[None]:
-    """Settings that a stream copies as it starts, where the session has made no choice of its own."""
+def stream_defaults(spark: SparkSession) -> Iterator[None]:
+    """Settings that a stream copies as it starts, where the session has made no choice of its own.
+
+    A file source goes on reading them from the session. Wait for a stream of many small files inside this
+    block, so that its source lists them with few tasks too.
+    """
     defaults = {
         # No row is ever too late for these jobs, so no watermark limits their state. It belongs on disk.
         f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",

@@ -1,12 +1,13 @@
 """Comparing results as unordered rows, with a tolerance for floating-point numbers."""
 
 import math
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row, SparkSession
 
+from tallygrove.cluster import concurrently
 from tallygrove.sources.tables import SCHEMAS, table_path
 
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
@@ -31,8 +32,13 @@ def _same(actual: object, expected: object) -> bool:
     return actual == expected
 
 
-def assert_rows(result: DataFrame, expected: Iterable[tuple]) -> None:
-    found = sorted(map(tuple, result.collect()), key=_sort_key)
+def rows_of_plans(spark: SparkSession, data_dir: str, *plans: Callable) -> dict[Callable, list[Row]]:
+    """Run slow plans side by side. On small tables each leaves most cores idle."""
+    return dict(zip(plans, concurrently(spark, *[lambda plan=plan: plan(spark, data_dir).collect() for plan in plans])))
+
+
+def assert_rows(result: DataFrame | list[Row], expected: Iterable[tuple]) -> None:
+    found = sorted(map(tuple, result if isinstance(result, list) else result.collect()), key=_sort_key)
     wanted = sorted(map(tuple, expected), key=_sort_key)
     differences = [pair for pair in zip(found, wanted) if not _same(*pair)]
     assert not differences, f"{len(differences)} of {len(found)} rows differ, as (found, wanted): {differences[:3]}"

@@ -20,7 +20,7 @@ from tallygrove.plans.features import input_paths, training_set
 from tallygrove.sources.tables import PRODUCTS, read_table, stop_list
 from tallygrove.sources.versioned import VersionedTable, read_output
 from tests import brute_force
-from tests.comparing import assert_rows, run_sql
+from tests.comparing import assert_rows, rows_of_plans, run_sql
 
 SMALL_FOREST = ForestSettings(trees=6)
 TEXT_ONLY = Roles(key="id", label="label", text="text", categories=())
@@ -46,6 +46,22 @@ def awkward_training(spark, awkward_dir) -> TrainingSet:
     return training_set(spark, awkward_dir)
 
 
+@pytest.fixture(scope="module")
+def results(spark, medium_dir) -> dict:
+    return rows_of_plans(
+        spark,
+        medium_dir,
+        models.random_forest,
+        models.out_of_bag_votes,
+        models.out_of_bag_confusion,
+        models.cross_validated_predictions,
+        models.feature_importance,
+        models.feature_ablation,
+        models.tune_forest,
+        models.saved_model_scoring,
+    )
+
+
 def test_votes_can_be_recounted_and_no_tree_votes_out_of_bag_on_its_own_rows(awkward_training):
     plan, examples = plan_forest(awkward_training, 5), awkward_training.examples.collect()
     forest = Forests.fit(awkward_training, [plan], SMALL_FOREST)
@@ -139,9 +155,9 @@ def test_without_any_predictor_the_largest_class_is_predicted(spark):
     assert_rows(predictions.select("id", "predicted"), [(n, "usual") for n in range(30)])
 
 
-@pytest.mark.parametrize("plan", [models.decision_tree, models.decision_tree_nodes, models.cross_validated_predictions])
-def test_without_any_label_there_is_nothing_to_report(spark, empty_dir, plan):
-    assert plan(spark, empty_dir).isEmpty()
+def test_without_any_label_there_is_nothing_to_report(spark, empty_dir):
+    plans = [models.decision_tree, models.decision_tree_nodes, models.cross_validated_predictions]
+    assert rows_of_plans(spark, empty_dir, *plans) == {plan: [] for plan in plans}
 
 
 def test_without_any_label_fitting_says_so(spark, empty_dir):
@@ -156,8 +172,8 @@ def test_candidates_come_from_each_third(predictors):
     )
 
 
-def test_forest_fits_its_training_rows(spark, medium_dir):
-    rows = models.random_forest(spark, medium_dir).collect()
+def test_forest_fits_its_training_rows(results):
+    rows = results[models.random_forest]
     labels = sorted(PRODUCTS.values())
     assert share_correct(rows) >= 0.82
     assert {row.predicted for row in rows} == set(labels)
@@ -167,24 +183,24 @@ def test_forest_fits_its_training_rows(spark, medium_dir):
     )
 
 
-def test_out_of_bag_votes_are_about_a_third(spark, medium_dir):
-    rows = models.out_of_bag_votes(spark, medium_dir).collect()
+def test_out_of_bag_votes_are_about_a_third(results):
+    rows = results[models.out_of_bag_votes]
     assert 0.34 <= fmean(row.oob_trees / row.trees for row in rows) <= 0.40
     assert 0.7 <= share_correct(rows) <= 0.9
     pairs = Counter((row.product, row.predicted) for row in rows if row.predicted is not None)
-    assert Counter({row[:2]: row.cases for row in models.out_of_bag_confusion(spark, medium_dir).collect()}) == pairs
+    assert Counter({row[:2]: row.cases for row in results[models.out_of_bag_confusion]}) == pairs
 
 
-def test_cross_validated_predictions(spark, medium_dir):
-    rows = models.cross_validated_predictions(spark, medium_dir).collect()
+def test_cross_validated_predictions(results):
+    rows = results[models.cross_validated_predictions]
     sizes = Counter(row.fold for row in rows)
     assert len({row.record_id for row in rows}) == len(rows)
     assert len(sizes) == 10 and max(sizes.values()) - min(sizes.values()) <= 1
     assert 0.72 <= share_correct(rows) <= 0.9
 
 
-def test_wording_matters_and_place_does_not(spark, medium_dir):
-    ranked = sorted(models.feature_importance(spark, medium_dir).collect())
+def test_wording_matters_and_place_does_not(results):
+    ranked = sorted(results[models.feature_importance])
     for model in ("tree", "forest", "reduced_forest"):
         own = [row for row in ranked if row.model == model]
         leading = {row.predictor for row in own[:5]}
@@ -193,22 +209,22 @@ def test_wording_matters_and_place_does_not(spark, medium_dir):
         assert {"term=card", "term=mortgag"} <= leading
         assert not any(predictor.startswith(("state=", "zip_code=")) for predictor in leading)
 
-    everything, reduced = sorted(models.feature_ablation(spark, medium_dir).collect())
+    everything, reduced = sorted(results[models.feature_ablation])
     assert everything.predictors > reduced.predictors
     assert min(everything.accuracy, reduced.accuracy) >= 0.82
     assert abs(everything.accuracy - reduced.accuracy) <= 0.04
 
 
-def test_forest_tuning_marks_the_best_auc(spark, medium_dir):
-    candidates = sorted(models.tune_forest(spark, medium_dir).collect())
+def test_forest_tuning_marks_the_best_auc(results):
+    candidates = sorted(results[models.tune_forest])
     (winner,) = (row for row in candidates if row.is_best)
     assert [row.candidate for row in candidates] == [1, 2, 3]
     assert winner.roc_auc == max(row.roc_auc for row in candidates) >= 0.85
     assert 0.72 <= winner.accuracy <= 0.92
 
 
-def test_scoring_from_saved_files(spark, medium_dir):
-    rows = models.saved_model_scoring(spark, medium_dir).collect()
+def test_scoring_from_saved_files(results, medium_dir):
+    rows = results[models.saved_model_scoring]
     assert all(row.predicted == row.predicted_before_save is not None for row in rows)
     assert share_of_obvious_cases_right(rows, medium_dir) >= 0.85
 

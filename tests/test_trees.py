@@ -14,7 +14,7 @@ from tallygrove.models.tuning import tree_fold_metrics
 from tallygrove.plans import features, models
 from tallygrove.sources.tables import read_table, stop_list
 from tests import brute_force
-from tests.comparing import assert_rows, run_sql
+from tests.comparing import assert_rows, rows_of_plans, run_sql
 
 
 def as_examples(spark, rows):
@@ -35,9 +35,19 @@ def noisy_rows() -> list[tuple]:
 
 
 @pytest.fixture(scope="module", params=["medium_dir", "awkward_dir"])
-def by_brute_force(request) -> tuple:
-    """The folder, its kept predictors, each record's features and label, and the full tree, without Spark."""
-    data_dir = request.getfixturevalue(request.param)
+def data_dir(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def results(spark, data_dir) -> dict:
+    plans = models.decision_tree_nodes, models.tree_pruning_path, models.decision_tree, models.pruned_tree_rules
+    return rows_of_plans(spark, data_dir, *plans)
+
+
+@pytest.fixture(scope="module")
+def by_brute_force(data_dir) -> tuple:
+    """The kept predictors, each record's features and label, and the full tree, all without Spark."""
     verdicts = run_sql(features.NEAR_ZERO_VARIANCE_SQL, data_dir)[1]
     terms = sorted(row[0] for row in verdicts if row[0].startswith("term="))
     kept = sorted(row[0] for row in verdicts if not row[-1])
@@ -46,7 +56,7 @@ def by_brute_force(request) -> tuple:
         values = dict(zip(terms, counts))
         values |= {f"{name}={level}": 1 for name, level in zip(Roles().categories, categories) if level is not None}
         records[record_id] = [values.get(predictor, 0) for predictor in kept], product
-    return data_dir, kept, records, brute_force.gini_tree(list(records.values()))
+    return kept, records, brute_force.gini_tree(list(records.values()))
 
 
 @pytest.mark.parametrize("branch_rows", [0, 100, 10_000], ids=["all_by_histograms", "both_phases", "root_only"])
@@ -85,10 +95,10 @@ def test_a_chain_stops_at_depth_30_and_is_pruned_across_bands(spark):
     )
 
 
-def test_listed_nodes(spark, by_brute_force):
-    data_dir, predictors, _, tree = by_brute_force
+def test_listed_nodes(results, by_brute_force):
+    predictors, _, tree = by_brute_force
     assert_rows(
-        models.decision_tree_nodes(spark, data_dir),
+        results[models.decision_tree_nodes],
         [
             (node, node.bit_length() - 1, None if feature is None else predictors[feature], *figures)
             for node, (feature, *figures) in tree.items()
@@ -96,24 +106,24 @@ def test_listed_nodes(spark, by_brute_force):
     )
 
 
-def test_pruning_path(spark, by_brute_force):
-    data_dir, _, records, tree = by_brute_force
+def test_pruning_path(results, by_brute_force):
+    _, records, tree = by_brute_force
     expected = []
     for depth in (1, 4, 8, 11, 15, 30):
         for complexity in (-10.0, -7.75, -5.5, -3.25, -2.0, -1.0):
             leaves = brute_force.cheapest_leaves(tree, depth, complexity)
             errors = sum(tree[leaf][-1] for leaf in leaves)
             expected.append((depth, complexity, len(leaves), errors, 1 - errors / len(records)))
-    assert_rows(models.tree_pruning_path(spark, data_dir), expected)
+    assert_rows(results[models.tree_pruning_path], expected)
 
 
-def test_pruned_tree_predictions(spark, by_brute_force):
-    data_dir, _, records, tree = by_brute_force
+def test_pruned_tree_predictions(results, by_brute_force):
+    _, records, tree = by_brute_force
     leaves = brute_force.cheapest_leaves(tree, 30, -2)
     reached = {key: brute_force.leaf_of(tree, values, leaves) for key, (values, _) in records.items()}
     expected = [(key, records[key][1], leaf, tree[leaf][3]) for key, leaf in reached.items()]
-    assert_rows(models.decision_tree(spark, data_dir), expected)
-    rules = models.pruned_tree_rules(spark, data_dir).select("node", F.isnull("predictor"), "node_rows")
+    assert_rows(results[models.decision_tree], expected)
+    rules = [(row.node, row.predictor is None, row.node_rows) for row in results[models.pruned_tree_rules]]
     on_a_path = {leaf >> steps for leaf in leaves for steps in range(leaf.bit_length())}
     assert_rows(rules, [(node, node in leaves, tree[node][2]) for node in on_a_path])
 
