@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallygrove.cluster import is_single_machine
 from tallygrove.sources.tables import SCHEMAS
 from tallygrove.sources.versioned import VersionedTable
 
@@ -68,13 +69,17 @@ def stream_defaults(spark: SparkSession) -> Iterator[None]:
     A file source goes on reading them from the session. Wait for a stream of many small files inside this
     block, so that its source lists them with few tasks too.
     """
+    cores = str(spark.sparkContext.defaultParallelism)
     defaults = {
         # No row is ever too late for these jobs, so no watermark limits their state. It belongs on disk.
         f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
         f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
         # Otherwise Spark starts a task for each file of a batch just to look up its size.
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
     }
+    if is_single_machine(spark):
+        # Every state partition writes files in every batch, and Spark's default of 200 is meant for clusters.
+        defaults["spark.sql.shuffle.partitions"] = cores
     unset = [key for key in defaults if spark.conf.get(key, None) is None]
     try:
         for key in unset:
