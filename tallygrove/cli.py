@@ -30,11 +30,11 @@ JOBS = {
 
 def _parser() -> argparse.ArgumentParser:
     """One sub-command per job, whose options are the job's own parameters."""
-    parser = argparse.ArgumentParser(prog="tallygrove", description=__doc__)
+    parser = argparse.ArgumentParser(prog="tallygrove", description="Run one batch job and show its first rows.")
     parser.add_argument("--master", help="the Spark master; leave it out under spark-submit")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
     for name, job in JOBS.items():
-        about = inspect.getdoc(job)
+        about = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             option = f"--{parameter.name.replace('_', '-')}"

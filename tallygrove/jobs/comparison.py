@@ -5,10 +5,11 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallygrove.cluster import collect_bounded
 from tallygrove.functions.literals import pick
 from tallygrove.jobs.features import read_training_set
 from tallygrove.jobs.output import Stages
-from tallygrove.models.features import COMPANY_ONLY, FOLDS, TrainingSet
+from tallygrove.models.features import COMPANY_ONLY, FOLDS, MAX_MODEL_ROWS, TrainingSet
 from tallygrove.models.forest import Forests, ForestSettings, out_of_bag, plan_forest
 from tallygrove.models.importance import rank_predictors
 from tallygrove.models.tree import PrunedTree
@@ -80,13 +81,11 @@ def compare_models(
     )
     contenders = Contenders(labelled, settings, tuning.where("is_best").first().mtry)
     outcomes = stages.tables(importance=contenders.importance, outcomes=contenders.outcomes)["outcomes"]
-
-    def labels() -> list[str]:
-        return sorted(row.truth for row in outcomes.select("truth").distinct().collect())
-
+    classes = collect_bounded(outcomes.select("truth").distinct(), MAX_MODEL_ROWS, "classes")
+    labels = sorted(row.truth for row in classes)
     return stages.tables(
-        oob_confusion=lambda: metrics.confusion_matrix(out_of_bag(outcomes), labels(), ["model"]),
-        comparison=lambda: _comparison(outcomes, labels()),
+        oob_confusion=lambda: metrics.confusion_matrix(out_of_bag(outcomes), labels, ["model"]),
+        comparison=lambda: _comparison(outcomes, labels),
     )["comparison"]
 
 

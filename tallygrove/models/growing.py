@@ -60,7 +60,8 @@ def grow_trees(
     """The nodes of the planned trees. A tree whose sample is empty has none.
 
     ``examples`` is a stored table of ``(key, fold, label, features)``. The result does not depend on its
-    partitioning or on ``branch_rows``. Only the *crown*, the nodes down to the branches, is fetched.
+    partitioning or on ``branch_rows``. Only the *crown*, the nodes down to the branches, is fetched and
+    broadcast: on each level, at most two nodes for every ``branch_rows`` rows of a tree.
     """
     if not classes:
         return examples.sparkSession.createDataFrame([], NODE_SCHEMA)
@@ -78,7 +79,7 @@ def grow_trees(
     settled = examples.sparkSession.createDataFrame(crown.filter(~small).combine_chunks(), NODE_SCHEMA)
     if not small.any():
         return settled
-    return settled.coalesce(1).unionByName(growth.finish_branches(examples, _broadcast_routes(examples, crown, small)))
+    return settled.unionByName(growth.finish_branches(examples, _broadcast_routes(examples, crown, small)))
 
 
 def _is_open(crown: pa.Table) -> np.ndarray:

@@ -48,6 +48,7 @@ def number_rows(rows: DataFrame, order: Ordering, name: str = "rank", start: int
     placed = materialize(in_order.withColumn(name, F.monotonically_increasing_id()))
     partition = F.shiftright(name, _PLACE_BITS)
     partitions = placed.rdd.getNumPartitions()
+    # One count per partition is all that has to be fetched.
     sizes = dict(placed.groupBy(partition).count().collect()) if partitions > 1 else {}
     firsts = list(accumulate((sizes.get(number, 0) for number in range(partitions)), initial=start))
     return placed.withColumn(name, pick(firsts, partition, "bigint") + F.col(name) % 2**_PLACE_BITS)

@@ -1,7 +1,8 @@
 """Samples and folds. Chance comes from seeded hashes of keys, so retries and repartitioning change nothing."""
 
 from collections.abc import Sequence
-from itertools import accumulate
+from itertools import accumulate, pairwise
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -69,33 +70,44 @@ def fold_number(rows: DataFrame, key: str, folds: int, seed: int = SEED) -> Colu
     return sum(((draw > end).cast("int") for end in ends), F.lit(1))
 
 
+class _End(NamedTuple):
+    """A fold's last hash is the ``place``-th of the ``hashes`` that lie between ``low`` and ``high``."""
+
+    low: int
+    high: int
+    place: int
+    hashes: int
+
+    @property
+    def is_settled(self) -> bool:
+        return self.place == self.hashes
+
+    def narrowed(self, buckets: Sequence[tuple[int, int]], shift: int) -> "_End":
+        place = self.place
+        for bucket, hashes in buckets:
+            if self.low <= bucket << shift <= self.high:
+                if place <= hashes:
+                    return _End(bucket << shift, ((bucket + 1) << shift) - 1, place, hashes)
+                place -= hashes
+        return self
+
+
 def _range_ends(draws: DataFrame, folds: int) -> list[int]:
-    """The highest hash of every fold but the last.
+    """An upper bound for the hashes of every fold but the last.
 
     Hashes are counted by their leading bits. An end that falls inside a bucket is searched again among the
     next bits of that bucket alone, so a pass fetches at most 2**14 counts per fold.
     """
-    ends: list[int] = []
-    searches: list[tuple[int, int, int]] | None = None
-    for shift in _SHIFTS:
-        buckets = sorted(draws.groupBy(F.shiftright("draw", shift)).count().collect())
-        if searches is None:
-            size, larger = divmod(sum(count for _, count in buckets), folds)
-            places = accumulate(size + (fold < larger) for fold in range(folds - 1))
-            searches = [(-(2**63), 2**63 - 1, place) for place in places]
-        narrowed = []
-        for low, high, place in searches:
-            for bucket, count in buckets:
-                first, last = bucket << shift, ((bucket + 1) << shift) - 1
-                if not low <= first <= high:
-                    continue
-                if place == count:
-                    ends.append(last)
-                elif place < count:
-                    narrowed.append((first, last, place))
-                if (place := place - count) <= 0:
-                    break
-        if not (searches := narrowed):
-            break
-        draws = draws.where(F.shiftright("draw", shift).isin([low >> shift for low, _, _ in searches]))
-    return ends + [high for _, high, _ in searches]
+
+    def count_buckets(rows: DataFrame, shift: int) -> list[tuple[int, int]]:
+        return sorted(rows.groupBy(F.shiftright("draw", shift)).count().collect())
+
+    buckets = count_buckets(draws, _SHIFTS[0])
+    total = sum(hashes for _, hashes in buckets)
+    places = accumulate(total // folds + (fold < total % folds) for fold in range(folds - 1))
+    ends = [_End(-(2**63), 2**63 - 1, place, total).narrowed(buckets, _SHIFTS[0]) for place in places]
+    for coarse, fine in pairwise(_SHIFTS):
+        if unsettled := [end.low >> coarse for end in ends if not end.is_settled]:
+            buckets = count_buckets(draws.where(F.shiftright("draw", coarse).isin(unsettled)), fine)
+            ends = [end.narrowed(buckets, fine) for end in ends]
+    return [end.high for end in ends]

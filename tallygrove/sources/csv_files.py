@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tallygrove.functions.csv_text import MISSING, null_if_missing, trim_blanks, unique_names, valid_name
+from tallygrove.functions.literals import array_of
 from tallygrove.operators.profiling import infer_types
 
 # Quotes are doubled inside a field, and white space is left for ``trim_blanks`` to handle.
@@ -43,5 +44,7 @@ def read_csv(spark: SparkSession, path: str, schema: str | None = None, multi_li
 
 
 def _header_names(lines: DataFrame) -> list[str]:
-    header = F.transform(F.array(*lines.columns), lambda name: valid_name(trim_blanks(F.coalesce(name, F.lit("")))))
-    return lines.limit(1).select(header.alias("names")).select(unique_names(F.col("names"))).first()[0]
+    header = array_of([name or "" for name in lines.first()])
+    valid = F.transform(header, lambda name: valid_name(trim_blanks(name)))
+    one_row = lines.sparkSession.range(1, numPartitions=1).select(valid.alias("names"))
+    return one_row.select(unique_names(F.col("names"))).first()[0]

@@ -39,7 +39,8 @@ def ingest_deliveries(
 
     def apply_batch(arrived: DataFrame, batch_id: int) -> None:
         log = spark.read.schema(LOG_SCHEMA).parquet(delivery_log)
-        named = materialize(_name_deliveries(arrived.coalesce(1), log, ledger.read_parts(LEDGER_SCHEMA)))
+        listed = arrived.coalesce(spark.sparkContext.defaultParallelism)
+        named = materialize(_name_deliveries(listed, log, ledger.read_parts(LEDGER_SCHEMA)))
         files = collect_bounded(named, MAX_FILES_PER_BATCH, "files in one batch")
         if unlogged := [file.path for file in files if file.file_name is None]:
             raise ValueError(f"{unlogged[0]} is not in the delivery log")

@@ -94,7 +94,7 @@ def test_votes_can_be_recounted_and_no_tree_votes_out_of_bag_on_its_own_rows(awk
     )
 
 
-def test_waves_do_not_change_the_forests(awkward_training):
+def test_waves_do_not_change_the_forests(spark, awkward_training, tmp_path):
     plans = [plan_forest(awkward_training, 3), plan_forest(awkward_training, 8, ["company"])]
     at_once = Forests.fit(awkward_training, plans, SMALL_FOREST)
     in_waves = Forests.fit(awkward_training, plans, SMALL_FOREST, wave_nodes=600)
@@ -103,6 +103,10 @@ def test_waves_do_not_change_the_forests(awkward_training):
         in_waves.predictions(awkward_training.examples), at_once.predictions(awkward_training.examples).collect()
     )
 
+    Classifier(awkward_training.recipe(), in_waves).save(str(tmp_path))
+    first_forest = at_once.predictions(awkward_training.examples).where("forest = 0").collect()
+    assert_rows(Classifier.load(spark, str(tmp_path)).forest.predictions(awkward_training.examples), first_forest)
+
 
 def test_leaves_grow_to_keep_trees_within_their_limit(awkward_training):
     forest = Forests.fit(awkward_training, [plan_forest(awkward_training, 10)], ForestSettings(trees=5, max_leaves=6))

@@ -49,6 +49,15 @@ def test_csv_types_are_inferred_from_all_values(spark, tmp_path):
         read_csv(spark, str(path), "Note string, State string")
 
 
+def test_a_csv_file_of_single_lines_is_read_by_several_tasks(spark, configured, tmp_path):
+    path = tmp_path / "input.csv"
+    path.write_text("n,twice n\n" + "".join(f"{n},{2 * n}\n" for n in range(500)))
+    with configured({"spark.sql.files.maxPartitionBytes": "700"}):
+        rows = read_csv(spark, str(path), "twice_n long", multi_line=False)
+        assert_rows(rows, [(2 * n,) for n in range(500)])
+        assert rows.rdd.getNumPartitions() > 1
+
+
 def test_text_and_numbers_survive_a_csv_file(spark, tmp_path):
     texts = ['"', '""', 'a,"b"', "back\\", '\\"', "#1", "\nx\n", "a\r\nb", "a\rb", "😡", "\x0bv", None]
     rows = list(zip(texts, [0.1 + 0.2, 1e-300, -1e300, float("inf"), float("nan"), None] * 2))
