@@ -5,9 +5,9 @@ entry per class. A row whose truth is null is skipped. If there is a column ``we
 that many cases.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallygrove.functions.literals import array_of, pick
@@ -44,38 +44,42 @@ def accuracy(predictions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return counts.withColumn("accuracy", F.try_divide("correct", "cases"))
 
 
-def _confusion_cells(predictions: DataFrame, classes: Sequence[str], by: Sequence[str]) -> DataFrame:
-    """The cases of every pair of classes, zeros included, for each group that has a case."""
-    pair = F.struct("truth", "predicted")
+def _per_class(predictions: DataFrame, classes: Sequence[str], by: Sequence[str], name: str) -> DataFrame:
+    """A row for every class of each group that has a case, with the group's counts for ``_pair_cases``."""
     seen = predictions.groupBy(*by, "truth", "predicted").agg(_cases(predictions, _is_scored()).alias("cases"))
     # A group's list has at most one entry per pair of classes.
-    matrices = seen.where(F.col("cases") > 0).groupBy(*by).agg(
-        F.map_from_entries(F.collect_list(F.struct(pair, "cases"))).alias("_cells")
-    )
-    return (
-        matrices.withColumn("truth", F.explode(array_of(classes)))
-        .withColumn("predicted", F.explode(array_of(classes)))
-        .select(*by, "truth", "predicted", F.coalesce(F.try_element_at("_cells", pair), F.lit(0)).alias("cases"))
-    )
+    pairs = F.map_from_entries(F.collect_list(F.struct(F.array("truth", "predicted"), "cases")))
+    groups = seen.where(F.col("cases") > 0).groupBy(*by).agg(pairs.alias("_pairs"))
+    return groups.withColumn(name, F.explode(array_of(classes)))
+
+
+def _pair_cases(truth: Column | str, predicted: Column | str) -> Column:
+    return F.coalesce(F.try_element_at("_pairs", F.array(truth, predicted)), F.lit(0))
+
+
+def _sum_over(classes: Sequence[str], cases_of: Callable[[Column], Column]) -> Column:
+    return F.aggregate(array_of(classes), F.lit(0).cast("long"), lambda total, label: total + cases_of(label))
 
 
 def confusion_matrix(predictions: DataFrame, classes: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """``(truth, predicted, cases, class_error)``, where the error is that of all cases with this truth."""
-    same_truth = Window.partitionBy(*by, "truth")
-    wrong = F.when(F.col("truth") != F.col("predicted"), F.col("cases")).otherwise(0)
-    error = F.try_divide(F.sum(wrong).over(same_truth), F.sum("cases").over(same_truth))
-    return _confusion_cells(predictions, classes, by).withColumn("class_error", error)
+    actual = _sum_over(classes, lambda predicted: _pair_cases("truth", predicted))
+    return (
+        _per_class(predictions, classes, by, "truth")
+        .withColumn("class_error", F.try_divide(actual - _pair_cases("truth", "truth"), actual))
+        .withColumn("predicted", F.explode(array_of(classes)))
+        .select(*by, "truth", "predicted", _pair_cases("truth", "predicted").alias("cases"), "class_error")
+    )
 
 
 def class_counts(predictions: DataFrame, classes: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """``(label, actual_rows, predicted_rows, correct_rows)`` for every class."""
-    cells = _confusion_cells(predictions, classes, by)
-    is_truth, is_prediction = F.col("label") == F.col("truth"), F.col("label") == F.col("predicted")
-    conditions = {"actual_rows": is_truth, "predicted_rows": is_prediction, "correct_rows": is_truth & is_prediction}
-    return (
-        cells.withColumn("label", F.explode(F.array_distinct(F.array("truth", "predicted"))))
-        .groupBy(*by, "label")
-        .agg(*[F.sum(F.when(condition, F.col("cases"))).alias(name) for name, condition in conditions.items()])
+    return _per_class(predictions, classes, by, "label").select(
+        *by,
+        "label",
+        _sum_over(classes, lambda predicted: _pair_cases("label", predicted)).alias("actual_rows"),
+        _sum_over(classes, lambda truth: _pair_cases(truth, "label")).alias("predicted_rows"),
+        _pair_cases("label", "label").alias("correct_rows"),
     )
 
 

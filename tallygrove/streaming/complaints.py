@@ -43,8 +43,8 @@ def track_weekly_delay(feed: DataFrame, output: str, every: str | None = None) -
         delay_days().alias("days"),
     )
     weeks = (
-        delays.where(F.col("days").isNotNull())
-        .dropDuplicates(["complaint_id", "exported_at"])
+        delays.dropDuplicates(["complaint_id", "exported_at"])
+        .where(F.col("days").isNotNull())
         .groupBy("week_start", "submitted_via")
         .agg(F.count("*").alias("complaints"), F.avg("days").alias("mean_days"))
     )
