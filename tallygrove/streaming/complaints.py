@@ -1,7 +1,9 @@
 """Running counts and delays over the stream of exported complaints."""
 
 import datetime
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -43,7 +45,8 @@ def track_weekly_delay(feed: DataFrame, output: str, every: str | None = None) -
         delay_days().alias("days"),
     )
     weeks = (
-        delays.dropDuplicates(["complaint_id", "exported_at"])
+        _thin_out_copies(delays)
+        .dropDuplicates(["complaint_id", "exported_at"])
         .where(F.col("days").isNotNull())
         .groupBy("week_start", "submitted_via")
         .agg(F.count("*").alias("complaints"), F.avg("days").alias("mean_days"))
@@ -51,6 +54,19 @@ def track_weekly_delay(feed: DataFrame, output: str, every: str | None = None) -
     return _publish_whole(weeks, output, "weekly_delay", every)
 
 
+def _thin_out_copies(rows: DataFrame) -> DataFrame:
+    """Drop the copies that lie near each other in a task.
+
+    On a stream, ``dropDuplicates`` shuffles every row, so all copies of one row would meet in one task.
+    """
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema)
+
+
 def track_current_counts(
     feed: DataFrame, output: str, buckets: IdBuckets = COMPLAINT_BUCKETS, every: str | None = None
 ) -> StreamingQuery:

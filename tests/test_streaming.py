@@ -104,6 +104,16 @@ def test_weekly_delay_ignores_redelivered_rows(replay, awkward_dir):
     assert_matches_sql(replay("complaints", track_weekly_delay, "weekly_delay"), expected, awkward_dir)
 
 
+def test_a_flood_of_copies_does_not_reach_the_state_store(spark, tmp_path):
+    copy = (1, "1/2/18", "1/5/18", *[None] * 6, "Web", START)
+    write_table(tmp_path / "in" / "flood.parquet", "complaints", [copy] * 30_000)
+    query = track_weekly_delay(read_stream(spark, str(tmp_path / "in"), "complaints"), str(tmp_path / "out"))
+    query.awaitTermination()
+    (seen,) = (state for state in query.lastProgress["stateOperators"] if state["operatorName"] == "dedupe")
+    assert seen["customMetrics"]["numDroppedDuplicateRows"] < 10
+    assert_rows(read_output(spark, str(tmp_path / "out"), "weekly_delay"), [(START.date(), "Web", 1, 3.0)])
+
+
 def test_revisions_move_complaints_between_groups(replay, awkward_dir):
     expected = f"SELECT company, product, count(*) AS complaints FROM ({COMPLAINTS_UPSERT_SQL}) GROUP BY ALL"
     assert_matches_sql(replay("complaints", track_current_counts, "current_counts"), expected, awkward_dir)
