@@ -16,7 +16,7 @@ from itertools import starmap
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallygrove.cluster import shuffle_width
@@ -63,37 +63,45 @@ def grow_trees(
     partitioning or on ``branch_rows``. Only the *crown*, the nodes down to the branches, is fetched and
     broadcast: on each level, at most two nodes for every ``branch_rows`` rows of a tree.
     """
+    spark = examples.sparkSession
     if not classes:
-        return examples.sparkSession.createDataFrame([], NODE_SCHEMA)
+        return spark.createDataFrame([], NODE_SCHEMA)
+    # These steps do much work on few bytes, so they name their tasks rather than let Spark go by size.
+    most_tasks = shuffle_width(spark)
     growth = _Growth(dict(plans), limits, classes)
     crown = pa.concat_tables(bare_root(OPEN, classes).to_arrow(tree) for tree in plans).combine_chunks()
     large = np.ones(len(crown), bool)
     while large.any():
-        routes = _broadcast_routes(examples, crown, large)
-        tasks = min(shuffle_width(examples.sparkSession), int(large.sum()) // _SPLITS_PER_TASK + 1)
-        level = growth.split_level(examples, routes, tasks).toArrow()
-        crown = pa.concat_tables([crown.filter(~large), level.cast(crown.schema)])
+        routes = _broadcast_routes(spark, crown, large)
+        level = growth.split_level(examples, routes, min(most_tasks, int(large.sum()) // _SPLITS_PER_TASK + 1))
+        crown = pa.concat_tables([crown.filter(~large), level.toArrow().cast(crown.schema)])
         routes.destroy()
-        large = _is_open(crown) & (to_numpy(crown["counts"]).sum(axis=1) > branch_rows)
+        large = _is_open(crown) & (_node_rows(crown) > branch_rows)
+
     small = _is_open(crown)
-    settled = examples.sparkSession.createDataFrame(crown.filter(~small).combine_chunks(), NODE_SCHEMA)
+    settled = spark.createDataFrame(crown.filter(~small).combine_chunks(), NODE_SCHEMA)
     if not small.any():
         return settled
-    return settled.unionByName(growth.finish_branches(examples, _broadcast_routes(examples, crown, small)))
+    tasks = min(most_tasks, spark.sparkContext.defaultParallelism + int(_node_rows(crown)[small].sum()) // branch_rows)
+    return settled.unionByName(growth.finish_branches(examples, _broadcast_routes(spark, crown, small), tasks))
+
+
+def _node_rows(crown: pa.Table) -> np.ndarray:
+    return to_numpy(crown["counts"]).sum(axis=1)
 
 
 def _is_open(crown: pa.Table) -> np.ndarray:
     return to_numpy(crown["feature"]) == OPEN
 
 
-def _broadcast_routes(examples: DataFrame, crown: pa.Table, wanted: np.ndarray) -> Broadcast:
+def _broadcast_routes(spark: SparkSession, crown: pa.Table, wanted: np.ndarray) -> Broadcast:
     """Per tree: its wanted nodes, and a router that gives a row's slot among them or -1."""
     routes = {}
     for tree, nodes in split_by_tree(crown.append_column("wanted", pa.array(wanted))).items():
         if (here := nodes["wanted"]).any():
             slots = number_chosen(here).astype(np.int32)
             routes[tree] = nodes["node"][here], router(nodes["feature"], nodes["threshold"], slots)
-    return examples.sparkSession.sparkContext.broadcast(routes)
+    return spark.sparkContext.broadcast(routes)
 
 
 @dataclass(frozen=True)
@@ -131,7 +139,7 @@ class _Growth:
         per_node = summed.repartition(tasks, "tree", "node").groupBy("tree", "node")
         return per_node.applyInArrow(choose_split, NODE_SCHEMA)
 
-    def finish_branches(self, examples: DataFrame, routes: Broadcast) -> DataFrame:
+    def finish_branches(self, examples: DataFrame, routes: Broadcast, tasks: int) -> DataFrame:
         """Shuffle the rows of each wanted node to one task, which grows all that lies below it."""
 
         def pack_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -141,7 +149,8 @@ class _Growth:
             tree, node = (part.as_py() for part in key)
             return finish_branch(node, _unpack(packs), self.plans[tree], self.limits, self.classes).to_arrow(tree)
 
-        return examples.mapInArrow(pack_rows, _PACK_SCHEMA).groupBy("tree", "node").applyInArrow(finish, NODE_SCHEMA)
+        packed = examples.mapInArrow(pack_rows, _PACK_SCHEMA).repartition(tasks, "tree", "node")
+        return packed.groupBy("tree", "node").applyInArrow(finish, NODE_SCHEMA)
 
     def _samples(
         self, batches: Iterator[pa.RecordBatch], routes: Broadcast
