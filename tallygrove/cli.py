@@ -1,17 +1,20 @@
-"""The command line: ``python -m tallygrove <job> ...`` runs one batch job and shows its first result rows."""
+"""The command line: ``python -m tallygrove <job> ...`` runs one job and shows its first result rows."""
 
 import argparse
 import inspect
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
 from tallygrove.jobs import classification, comparison, complaints, experiments, features, restaurants
 from tallygrove.models.forest import ForestSettings
 from tallygrove.session import build_session
+from tallygrove.streaming.ingest import ingest_deliveries
 
 JOBS = {
     "load-deliveries": complaints.load_deliveries,
+    "ingest-deliveries": ingest_deliveries,
     "analyse-deliveries": complaints.analyse_deliveries,
     "store-typed-feed": complaints.store_typed_feed,
     "merge-exports": complaints.merge_export_files,
@@ -30,7 +33,7 @@ JOBS = {
 
 def _parser() -> argparse.ArgumentParser:
     """One sub-command per job, whose options are the job's own parameters."""
-    parser = argparse.ArgumentParser(prog="tallygrove", description="Run one batch job and show its first rows.")
+    parser = argparse.ArgumentParser(prog="tallygrove", description="Run one job and show its first rows.")
     parser.add_argument("--master", help="the Spark master; leave it out under spark-submit")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
     for name, job in JOBS.items():
@@ -41,7 +44,7 @@ def _parser() -> argparse.ArgumentParser:
             if parameter.annotation is ForestSettings:
                 command.add_argument("--trees", type=int, default=parameter.default.trees)
             elif parameter.default is not parameter.empty:
-                command.add_argument(option, type=parameter.annotation, default=parameter.default)
+                command.add_argument(option, type=int if parameter.annotation is int else str, default=parameter.default)
             else:
                 several = "+" if parameter.annotation == list[str] else None
                 command.add_argument(option, required=True, nargs=several, metavar="PATH")
@@ -56,3 +59,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
     result = job(spark, **options)
     if isinstance(result, DataFrame):
         result.show()
+    elif isinstance(result, StreamingQuery):
+        result.awaitTermination()

@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tallygrove import cli
 from tallygrove.jobs.classification import train_classifier
 from tallygrove.models.forest import ForestSettings
 from tallygrove.plans import sql_parts as sql
@@ -193,7 +194,8 @@ def test_each_file_name_is_ingested_once(spark, tmp_path, run_with_stops):
     deliver(4, "header only.csv", 4, CSV_FILES[3])
     run_with_stops(start)
     deliver(5, "b.csv", 0, CSV_FILES[0])
-    start().awaitTermination()
+    cli.main(["ingest-deliveries", "--inbox", str(inbox), "--delivery-log", str(log), "--output", output])
+    assert VersionedTable(spark, f"{output}/ledger").commit().notes["batch"] == 2
 
     assert_rows(
         read_output(spark, output, "ledger"), [("a.csv", 2, 2, 0), ("b.csv", 3, 1, 2), ("header only.csv", 4, 0, 0)]
