@@ -44,7 +44,8 @@ def _parser() -> argparse.ArgumentParser:
             if parameter.annotation is ForestSettings:
                 command.add_argument("--trees", type=int, default=parameter.default.trees)
             elif parameter.default is not parameter.empty:
-                command.add_argument(option, type=int if parameter.annotation is int else str, default=parameter.default)
+                kind = int if parameter.annotation is int else str
+                command.add_argument(option, type=kind, default=parameter.default)
             else:
                 several = "+" if parameter.annotation == list[str] else None
                 command.add_argument(option, required=True, nargs=several, metavar="PATH")
