@@ -14,8 +14,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     gathered in one place: its centre is a frequent key only in joins with a stored table, which Spark splits.
     """
     node, other, parent = F.col("node"), F.col("other"), F.col("parent")
-    edges = links.where(node != other).select(F.greatest(node, other).alias("node"), F.least(node, other).alias("other"))
-    edges = materialize(edges.distinct())
+    downwards = links.where(node != other).select(F.greatest(node, other), F.least(node, other))
+    edges = materialize(downwards.toDF("node", "other").distinct())
     while True:
         parents = broadcast_if_small(materialize(edges.groupBy("node").agg(F.min(other).alias("parent"))))
         placed = edges.join(parents, "node").join(parents.toDF("parent", "grandparent"), "parent", "left")

@@ -60,7 +60,7 @@ def _shingles(words: Column, size: int) -> Column:
 
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame, settings: LeakSettings = LeakSettings()) -> DataFrame:
-    """One row per document and item found in it: ``doc_id``, ``text_hash``, ``item_id``, ``first_word``, ``similarity``.
+    """``(doc_id, text_hash, item_id, first_word, similarity)`` for each document and item found in it.
 
     ``first_word`` counts from 0 and marks the most similar passage, the earliest of equals. Repeated
     documents are reported once, and items with the same words under their least id. Null ids are reported as
@@ -76,7 +76,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, settings: LeakSetting
     best = compared.groupBy("doc_id", "text_hash", "item", "item_id").agg(
         F.min(F.struct((-similarity).alias("negated"), "first_word")).alias("best")
     )
-    leaks = best.select("doc_id", "text_hash", "item_id", "best.first_word", (-F.col("best.negated")).alias("similarity"))
+    leaks = best.selectExpr("doc_id", "text_hash", "item_id", "best.first_word", "-best.negated AS similarity")
     return leaks.where(F.col("similarity") >= settings.min_similarity)
 
 

@@ -154,7 +154,8 @@ def _spanning_links(
     lowest_estimate, percent = similarity.lowest_estimate, similarity.min_percent
     for this in range(1, len(sets)):
         others = np.flatnonzero((labels[:this] != labels[this]) & (sides[:this] != sides[this]))
-        others = others[100 * np.minimum(sizes[others], sizes[this]) >= percent * np.maximum(sizes[others], sizes[this])]
+        smaller, larger = np.minimum(sizes[others], sizes[this]), np.maximum(sizes[others], sizes[this])
+        others = others[100 * smaller >= percent * larger]
         estimates = estimated_similarity(np.bitwise_count(sketches[others] ^ sketches[this]).sum(axis=1))
         for other in others[np.argsort(-estimates)[: np.count_nonzero(estimates >= lowest_estimate)]]:
             if labels[other] != labels[this] and _overlap_reaches(sets[this], sets[other], percent):

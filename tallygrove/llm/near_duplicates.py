@@ -58,8 +58,9 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     found = find_near_duplicates(documents, similarity)
     is_first = F.col("doc_id").eqNullSafe(F.col("component_id")).alias("is_first")
     surplus = materialize(found.groupBy(*_KEY, is_first).count().where("count > 1 OR NOT is_first"))
-    repeated = only_listed(documents, surplus.where("is_first")).select("doc_id", text_hash(), F.struct("*").alias("row"))
-    once = repeated.groupBy(*_KEY).agg(F.min_by("row", F.to_json("row")).alias("row")).select("row.*")
+    repeated = only_listed(documents, surplus.where("is_first"))
+    alike = repeated.select("doc_id", text_hash(), F.struct("*").alias("row")).groupBy(*_KEY)
+    once = alike.agg(F.min_by("row", F.to_json("row")).alias("row")).select("row.*")
     return without_listed(documents, surplus).union(once)
 
 

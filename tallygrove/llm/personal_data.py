@@ -104,7 +104,9 @@ RECOGNIZERS = (
         ("social security", "ssn", "taxpayer"),
         _is_issued_ssn,
     ),
-    Recognizer("local_phone", r"[(0-9](?<![\w+].)[\x20().0-9-]{7,18}[0-9](?!\w)", 0.3, _PHONE_WORDS, _has_digits(9, 11)),
+    Recognizer(
+        "local_phone", r"[(0-9](?<![\w+].)[\x20().0-9-]{7,18}[0-9](?!\w)", 0.3, _PHONE_WORDS, _has_digits(9, 11)
+    ),
 )
 
 

@@ -98,11 +98,8 @@ def _reestimate(
     # The inner part of a normal distribution has less variance than the whole, by this factor.
     shrinkage = chi_squared_cdf(chi_squared_quantile(share, len(axes)), len(axes) + 2) / share
     scatter = [f"(m{min(i, j)}_{max(i, j)} - m{i} * m{j}) / {shrinkage}D" for i, j in product(axes, axes)]
-    centre = [f"m{i}" for i in axes]
-    described = means.selectExpr(
-        "group", "points", "previous", f"array({', '.join(centre)}) AS centre", f"array({', '.join(scatter)}) AS scatter"
-    )
-    return materialize(_inverted(described, min_spreads))
+    arrays = {"centre": F.array(*[f"m{i}" for i in axes]), "scatter": F.expr(f"array({', '.join(scatter)})")}
+    return materialize(_inverted(means.withColumns(arrays).drop(*moments), min_spreads))
 
 
 def _inverted(estimates: DataFrame, min_spreads: Sequence[float]) -> DataFrame:

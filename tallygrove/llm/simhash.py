@@ -88,7 +88,8 @@ def join_within_radius(windows: DataFrame, indexed: DataFrame, radius: int) -> D
     A pair comes once for each block that finds it. ``indexed`` is broadcast with ``BLOCKS`` entries per row
     and flip mask, so the caller has to bound it.
     """
-    blocks = indexed.withColumn("key", _block_keys()).withColumn("mask", F.explode(array_of(flip_masks(radius), "long")))
+    masks = array_of(flip_masks(radius), "long")
+    blocks = indexed.withColumn("key", _block_keys()).withColumn("mask", F.explode(masks))
     index = blocks.withColumn("key", F.expr("key ^ mask")).withColumnRenamed("fingerprint", "indexed_fingerprint")
     pairs = windows.withColumn("key", _block_keys()).join(F.broadcast(index.drop("size", "mask")), "key")
     return pairs.where(F.expr("bit_count(fingerprint ^ indexed_fingerprint)") <= radius).drop("key")

@@ -102,7 +102,8 @@ def read_token_range(spark: SparkSession, folder: str, first: int, end: int) ->
     low, high, low_offset, end_offset = touched.agg(
         F.min(shard), F.max(shard), first - F.min(start), end - F.max(start)
     ).first()
-    in_range = shard.between(low, high) & ((shard > low) | (offset >= low_offset)) & ((shard < high) | (offset < end_offset))
+    not_before, not_after = (shard > low) | (offset >= low_offset), (shard < high) | (offset < end_offset)
+    in_range = shard.between(low, high) & not_before & not_after
     return _with_start(spark.read.parquet(f"{folder}/tokens").where(in_range), touched)
 
 
