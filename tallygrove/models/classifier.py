@@ -1,14 +1,14 @@
 """A recipe and a forest bundled into one classifier that can be saved and applied to raw documents."""
 
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallygrove.functions.literals import array_of
 from tallygrove.models.features import Recipe, TrainingSet
-from tallygrove.models.forest import ForestPlan, Forests, ForestSettings, plan_forest
+from tallygrove.models.forest import ForestPlan, Forests, ForestSettings, out_of_bag, plan_forest
 from tallygrove.sources.versioned import VersionedTable
 
 
@@ -21,15 +21,15 @@ class Classifier:
     def fit(
         cls, training: TrainingSet, settings: ForestSettings, categories: Sequence[str] | None = None
     ) -> "Classifier":
-        """Fit one forest on all labelled rows, using the keywords and the given categories."""
+        """Fit one forest on the labelled rows, using the keywords and the given categories."""
         if not training.labels:
             raise ValueError(f"there is nothing to learn from: no row has a {training.roles.label}")
-        plan = plan_forest(training, settings.mtry, categories)
+        plan, recipe = plan_forest(training, settings.mtry, categories), training.recipe(categories)
         fitted = Forests.fit(training, [plan], settings)
         # From here on, features are numbered by the recipe's own predictors. Leaves keep their -1.
         own_feature = (F.array_position(array_of(plan.predictors, "int"), F.col("feature")) - 1).cast("int")
         waves = [wave.withColumn("feature", own_feature) for wave in fitted.waves]
-        return cls._bundle(training.recipe(categories), fitted.labels, settings, fitted.wave_trees, waves)
+        return cls(recipe, replace(fitted, plans=_own_plans(recipe, settings), waves=waves))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, version: int | None = None) -> "Classifier":
@@ -37,18 +37,12 @@ class Classifier:
         table = VersionedTable(spark, path)
         commit = table.commit(version)
         nodes, saved = table.read(commit.version), commit.notes
-        settings, step = ForestSettings(**saved["settings"]), saved["wave_trees"]
+        recipe, settings, step = Recipe(**saved["recipe"]), ForestSettings(**saved["settings"]), saved["wave_trees"]
         waves = [
             nodes.where(F.col("tree").between(first, first + step - 1)) for first in range(0, settings.trees, step)
         ]
-        return cls._bundle(Recipe(**saved["recipe"]), saved["labels"], settings, step, waves)
-
-    @classmethod
-    def _bundle(
-        cls, recipe: Recipe, labels: Sequence[str], settings: ForestSettings, wave_trees: int, waves: list[DataFrame]
-    ) -> "Classifier":
-        plan = ForestPlan(tuple(range(len(recipe.predictors))), settings.mtry)
-        return cls(recipe, Forests(labels, [plan], settings, wave_trees, waves))
+        plans = _own_plans(recipe, settings)
+        return cls(recipe, Forests(saved["labels"], plans, settings, saved["fitted_share"], step, waves))
 
     def save(self, path: str, **notes: str) -> None:
         """Store stop words, vocabulary, predictors, labels and trees as one new version under ``path``."""
@@ -58,13 +52,28 @@ class Classifier:
             recipe=asdict(self.recipe),
             labels=list(self.forest.labels),
             settings=asdict(self.forest.settings),
+            fitted_share=self.forest.fitted_share,
             wave_trees=self.forest.wave_trees,
             **notes,
         )
 
     def predict(self, documents: DataFrame, key: str) -> DataFrame:
         """``(key, predicted, scores)`` for every document, even one without text or with unseen values."""
-        examples = self.recipe.apply(documents, key).select(
-            F.col(key).cast("long").alias("key"), F.lit(1).alias("fold"), F.lit(-1).alias("label"), "features"
+        votes = self._votes(self.recipe.apply(documents, key), key, F.lit(-1))
+        return votes.select(F.col("key").alias(key), "predicted", "scores")
+
+    def predict_out_of_bag(self, labelled: DataFrame, key: str, label: str) -> DataFrame:
+        """``(key, truth, predicted)`` for its own training rows, each by the trees that did not learn from it."""
+        position = F.array_position(array_of(self.forest.labels), F.col(label)) - 1
+        votes = self._votes(self.recipe.apply(labelled.where(F.isnotnull(label)), key, label), key, position)
+        return out_of_bag(votes).select(F.col("key").alias(key), "truth", "predicted")
+
+    def _votes(self, features: DataFrame, key: str, label: Column) -> DataFrame:
+        examples = features.select(
+            F.col(key).cast("long").alias("key"), F.lit(1).alias("fold"), label.cast("int").alias("label"), "features"
         )
-        return self.forest.predictions(examples).select(F.col("key").alias(key), "predicted", "scores")
+        return self.forest.predictions(examples)
+
+
+def _own_plans(recipe: Recipe, settings: ForestSettings) -> list[ForestPlan]:
+    return [ForestPlan(tuple(range(len(recipe.predictors))), settings.mtry)]

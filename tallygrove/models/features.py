@@ -51,10 +51,12 @@ class Recipe:
     vocabulary: Sequence[str]
     predictors: Sequence[str]
 
-    def apply(self, documents: DataFrame, key: str) -> DataFrame:
-        """``(key, features)`` with one value per predictor. Null and unseen values count as 0."""
-        counts = StemmedCorpus(documents, self.text, self.stop_words).keyword_counts(key, self.vocabulary)
-        return counts.select(key, _feature_vector(self.predictors, self.vocabulary).alias("features"))
+    def apply(self, documents: DataFrame, key: str, *kept: str) -> DataFrame:
+        """``(key, *kept, features)`` with one value per predictor. Null and unseen values count as 0."""
+        categories = sorted({predictor.partition("=")[0] for predictor in self.predictors} - {TERM, *kept})
+        used = documents.select(key, *kept, self.text, *categories)
+        counts = StemmedCorpus(used, self.text, self.stop_words).keyword_counts(key, self.vocabulary)
+        return counts.select(key, *kept, _feature_vector(self.predictors, self.vocabulary).alias("features"))
 
 
 def _counts_of(stems: Sequence[str], vocabulary: Sequence[str]) -> Column:

@@ -1,9 +1,11 @@
-"""Random forests (Breiman 2001). Any number of them are grown and consulted in the same Spark jobs."""
+"""Random forests (Breiman 2001). Any number of them are grown and consulted in the same Spark jobs.
+
+The rows for fitting are bounded and broadcast once. Tasks share out the trees and work out each one's
+bootstrap sample from hashes of the keys, so nothing is shuffled, however many trees there are.
+"""
 
-import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -11,42 +13,48 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallygrove.cluster import materialize
-from tallygrove.functions.literals import pick
+from tallygrove.cluster import materialize, shuffle_width
+from tallygrove.functions.literals import array_of, pick
 from tallygrove.models.features import TrainingSet
-from tallygrove.models.growing import grow_trees
-from tallygrove.models.nodes import blocks, route, router, split_by_tree, take, to_lists
+from tallygrove.models.nodes import Block, gathered, route, router, split_by_tree, take, to_block, to_lists, to_numpy
 from tallygrove.models.pruning import rows_of
-from tallygrove.models.splitting import Limits, TreePlan
+from tallygrove.models.splitting import Limits, Sample, TreePlan, finish_branch
 from tallygrove.operators.columns import union_all
 from tallygrove.operators.keywords import NO_FOLD
 from tallygrove.operators.metrics import top_class
 from tallygrove.operators.sampling import SEED
 
-# Trees are grown and broadcast in waves that cannot have more nodes than this.
+# Trees are stored and broadcast in waves that cannot have more nodes than this.
 WAVE_NODES = 8_000_000
+# The most rows times predictors that are fetched for fitting.
+MAX_FITTING_CELLS = 100_000_000
 
-_VOTE_SCHEMA = "forest int, key long, fold int, label int, votes array<long>, oob_votes array<long>"
+_NODE_SCHEMA = "tree int, node long, feature int, threshold double, decrease double, left_child long, choice int"
+_TALLIES = ("votes", "oob_votes")
 
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """``mtry`` predictors are tried at each split, and no leaf holds under ``min_node_size`` rows.
+    """``mtry`` predictors are tried at each split, no leaf holds under ``min_node_size`` rows, and depth is free.
 
-    A tree's size would otherwise grow with the data. On tables of more than ``min_node_size * max_leaves``
-    rows the leaves are therefore made larger, just enough to keep to ``max_leaves`` of them.
+    Of more than ``max_rows`` labelled rows, a seeded hash of the keys picks about that many to fit on.
+    Keywords and predictors are still learned from all rows, and all rows are scored.
     """
 
     trees: int = 500
     mtry: int = 10
     min_node_size: int = 4
-    max_leaves: int = 2**16
+    max_rows: int = 500_000
     seed: int = SEED
 
     def __post_init__(self):
-        if min(self.trees, self.mtry, self.min_node_size, self.max_leaves) < 1:
+        if min(self.trees, self.mtry, self.min_node_size, self.max_rows) < 1:
             raise ValueError(f"all sizes must be positive: {self}")
 
+    def is_fitted_on(self, share: float) -> Column:
+        """Whether a row's ``key`` is in the given share of all keys. The hash differs from that of the folds."""
+        return F.xxhash64(F.lit("fitting"), F.lit(self.seed), "key") / 2.0**64 + 0.5 <= share
+
 
 @dataclass(frozen=True)
 class ForestPlan:
@@ -69,14 +77,16 @@ def plan_forest(
 
 @dataclass(frozen=True)
 class Forests:
-    """Fitted forests as stored tables of ``(tree, node, feature, threshold, decrease, choice)``.
+    """Fitted forests as stored tables of ``(tree, node, feature, threshold, decrease, left_child, choice)``.
 
-    Forest ``f`` owns the trees from ``f * settings.trees`` on, and each wave holds ``wave_trees`` trees.
+    A tree's root is node 1, and a right child follows its sibling. Forest ``f`` owns the trees from
+    ``f * settings.trees`` on, and each wave holds ``wave_trees`` trees.
     """
 
     labels: Sequence[str]
     plans: Sequence[ForestPlan]
     settings: ForestSettings
+    fitted_share: float
     wave_trees: int
     waves: Sequence[DataFrame]
 
@@ -84,19 +94,27 @@ class Forests:
     def fit(
         cls, training: TrainingSet, plans: Sequence[ForestPlan], settings: ForestSettings, wave_nodes: int = WAVE_NODES
     ) -> "Forests":
-        rows, classes = training.class_rows().total(), len(training.labels)
-        min_leaf = max(settings.min_node_size, math.ceil(rows / settings.max_leaves))
-        limits = Limits(min_split=2 * min_leaf, min_leaf=min_leaf)
-        fitting = max(1, wave_nodes // (2 * (rows // min_leaf) + 1))
+        spark, labelled, classes = training.spark, training.class_rows().total(), len(training.labels)
+        rows = min(labelled, settings.max_rows)
+        if rows * len(training.predictors) > MAX_FITTING_CELLS:
+            raise ValueError(f"{rows:,} rows of {len(training.predictors):,} predictors are too many: lower max_rows")
+        share = rows / max(labelled, 1)
+        fetched = training.examples.where(settings.is_fitted_on(share)).toArrow()
+        shared = spark.sparkContext.broadcast(tuple(to_block(fetched)))
+
+        def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for tree in (tree for batch in batches for tree in batch["id"].to_pylist()):
+                plan = plans[tree // settings.trees].tree(tree % settings.trees, settings.seed)
+                yield from _grow_tree(tree, Block(*shared.value), plan, settings.min_node_size, classes)
+
+        fitting = max(1, wave_nodes // (2 * (rows // settings.min_node_size) + 1))
         wave_trees = fitting - fitting % settings.trees or fitting
-
-        trees = list(enumerate(plan.tree(number, settings.seed) for plan in plans for number in range(settings.trees)))
-        choice = (F.array_position("counts", F.array_max("counts")) - 1).cast("int")
         waves = []
-        for first in range(0, len(trees), wave_trees):
-            nodes = grow_trees(training.examples, classes, dict(trees[first : first + wave_trees]), limits)
-            waves.append(materialize(nodes.withColumn("choice", choice).drop("counts")))
-        return cls(training.labels, plans, settings, wave_trees, waves)
+        for trees in _in_waves(len(plans) * settings.trees, wave_trees):
+            numbers = spark.range(trees.start, trees.stop, 1, min(len(trees), shuffle_width(spark)))
+            waves.append(materialize(numbers.mapInArrow(grow, _NODE_SCHEMA)))
+        shared.destroy()
+        return cls(training.labels, plans, settings, share, wave_trees, waves)
 
     def nodes(self, forest: int = 0) -> DataFrame:
         """The nodes of one forest, with its trees numbered from 0."""
@@ -111,18 +129,11 @@ class Forests:
         per label. ``oob_trees``, ``oob_predicted`` and ``oob_winning_votes`` count only the trees whose
         sample left the row out. Where no tree votes, the prediction is null.
         """
-        votes = union_all(self._votes(examples, *wave) for wave in self._routers)
-        if self.wave_trees < self.settings.trees:
-            sums = [
-                F.array(*[F.sum(F.get(name, label)) for label in range(len(self.labels))]).alias(name)
-                for name in ("votes", "oob_votes")
-            ]
-            votes = votes.groupBy("forest", "key", "fold", "label").agg(*sums)
 
         def winner(name: str) -> Column:
             return F.when(F.array_max(name) > 0, top_class(F.col(name), self.labels))
 
-        return votes.withColumn("voters", rows_of(F.col("votes"))).select(
+        return self._count_votes(examples).withColumn("voters", rows_of(F.col("votes"))).select(
             "forest",
             "key",
             "fold",
@@ -134,44 +145,72 @@ class Forests:
             F.array_max("oob_votes").cast("int").alias("oob_winning_votes"),
         )
 
-    @cached_property
-    def _routers(self) -> list[tuple[range, Broadcast]]:
-        """For each wave, its trees' numbers and their routers."""
-        numbers = range(len(self.plans) * self.settings.trees)
+    def _count_votes(self, examples: DataFrame) -> DataFrame:
+        """Each wave adds to stored ballots, so only one wave is broadcast at a time and nothing is shuffled."""
+        size, complete, unfinished = self.settings.trees, [], []
+        for trees, wave in zip(_in_waves(len(self.plans) * size, self.wave_trees), self.waves):
+            starting = [tree // size for tree in trees if tree % size == 0]
+            ballots = union_all(unfinished + ([self._blank_ballots(examples, starting)] if starting else []))
+            routers = self._broadcast_routers(wave)
+            marked = materialize(self._vote(ballots, routers))
+            routers.destroy()
+            is_complete = F.col("forest") < trees.stop // size
+            if trees.stop // size > trees.start // size:
+                complete.append(marked.where(is_complete))
+            unfinished = [marked.where(~is_complete)] if trees.stop % size else []
+        return union_all(complete)
+
+    def _blank_ballots(self, examples: DataFrame, forests: Sequence[int]) -> DataFrame:
+        held_out = pick([plan.held_out for plan in self.plans], F.col("forest"), "int")
+        ballots = examples.select(*Block._fields, F.explode(array_of(forests, "int")).alias("forest"))
+        blanks = dict.fromkeys(_TALLIES, array_of([0] * len(self.labels), "long"))
+        return ballots.where((held_out == NO_FOLD) | (held_out == F.col("fold"))).withColumns(
+            {"is_fitted_on": self.settings.is_fitted_on(self.fitted_share)} | blanks
+        )
+
+    def _broadcast_routers(self, wave: DataFrame) -> Broadcast:
         narrow = np.min_scalar_type(len(self.labels))
-        shared = []
-        for first, wave in zip(numbers[:: self.wave_trees], self.waves):
-            routers = {
-                tree: router(nodes["feature"], nodes["threshold"], nodes["choice"].astype(narrow))
-                for tree, nodes in split_by_tree(wave.drop("decrease").toArrow()).items()
-            }
-            shared.append((numbers[first : first + self.wave_trees], wave.sparkSession.sparkContext.broadcast(routers)))
-        return shared
-
-    def _votes(self, examples: DataFrame, numbers: range, routers: Broadcast) -> DataFrame:
-        plans, trees, seed, classes = self.plans, self.settings.trees, self.settings.seed, len(self.labels)
+        return wave.sparkSession.sparkContext.broadcast({
+            tree: router(nodes["feature"], nodes["threshold"], nodes["choice"].astype(narrow), nodes["left_child"] - 1)
+            for tree, nodes in split_by_tree(wave.drop("decrease").toArrow()).items()
+        })
+
+    def _vote(self, ballots: DataFrame, routers: Broadcast) -> DataFrame:
+        plans, trees, seed = self.plans, self.settings.trees, self.settings.seed
 
         def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block in blocks(batches):
-                for forest in range(numbers[0] // trees, numbers[-1] // trees + 1):
-                    plan = plans[forest]
-                    rows = take(block, np.flatnonzero(block.fold == plan.held_out)) if plan.held_out else block
-                    votes, oob_votes = np.zeros((2, len(rows.key), classes), np.int64)
+            for table in gathered(batches):
+                block = to_block(table)
+                forests, is_fitted_on = to_numpy(table["forest"]), to_numpy(table["is_fitted_on"])
+                votes, oob_votes = (to_numpy(table[name]).copy() for name in _TALLIES)
+                for forest in np.unique(forests).tolist():
+                    places = np.flatnonzero(forests == forest)
+                    rows, unseen = take(block, places), ~is_fitted_on[places]
                     for number in range(trees):
                         if tree_router := routers.value.get(forest * trees + number):
-                            chosen = np.arange(len(rows.key)), route(tree_router, rows.features)
+                            chosen = places, route(tree_router, rows.features)
                             votes[chosen] += 1
-                            oob_votes[chosen] += plan.tree(number, seed).weights(rows) == 0
-                    yield pa.record_batch({
-                        "forest": np.full(len(rows.key), forest, np.int32),
-                        "key": rows.key,
-                        "fold": rows.fold,
-                        "label": rows.label,
-                        "votes": to_lists(votes, np.int64),
-                        "oob_votes": to_lists(oob_votes, np.int64),
-                    })
-
-        return examples.mapInArrow(vote, _VOTE_SCHEMA)
+                            oob_votes[chosen] += unseen | (plans[forest].tree(number, seed).weights(rows) == 0)
+                for name, tally in zip(_TALLIES, (votes, oob_votes)):
+                    table = table.set_column(table.schema.get_field_index(name), name, to_lists(tally, np.int64))
+                yield from table.to_batches()
+
+        return ballots.mapInArrow(vote, ballots.schema)
+
+
+def _in_waves(trees: int, wave_trees: int) -> list[range]:
+    return [range(first, min(first + wave_trees, trees)) for first in range(0, trees, wave_trees)]
+
+
+def _grow_tree(tree: int, rows: Block, plan: TreePlan, min_leaf: int, classes: int) -> list[pa.RecordBatch]:
+    """The nodes of one tree; none if its bootstrap sample is empty."""
+    weights = plan.weights(rows)
+    if not weights.any():
+        return []
+    sample = take(Sample(rows.features, rows.label, weights), np.flatnonzero(weights))
+    nodes = finish_branch(1, sample, plan, Limits(None, 2 * min_leaf, min_leaf), classes)
+    table = nodes.to_arrow(tree).drop_columns("counts").append_column("left_child", [2 * np.cumsum(nodes.feature >= 0)])
+    return table.append_column("choice", [nodes.counts.argmax(axis=1).astype(np.int32)]).to_batches()
 
 
 def out_of_bag(predictions: DataFrame) -> DataFrame:

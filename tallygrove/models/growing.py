@@ -46,6 +46,7 @@ from tallygrove.models.splitting import (
 )
 
 BRANCH_ROWS = 250_000
+MAX_CROWN_NODES = 2_000_000
 
 # Among the cells of a node, the one with this feature carries the node's totals.
 _TOTALS = -1
@@ -61,7 +62,8 @@ def grow_trees(
 
     ``examples`` is a stored table of ``(key, fold, label, features)``. The result does not depend on its
     partitioning or on ``branch_rows``. Only the *crown*, the nodes down to the branches, is fetched and
-    broadcast: on each level, at most two nodes for every ``branch_rows`` rows of a tree.
+    broadcast: on each level, at most two nodes for every ``branch_rows`` rows of a tree. A crown that could
+    outgrow ``MAX_CROWN_NODES`` raises a ``ValueError``.
     """
     spark = examples.sparkSession
     if not classes:
@@ -72,6 +74,8 @@ def grow_trees(
     crown = pa.concat_tables(bare_root(OPEN, classes).to_arrow(tree) for tree in plans).combine_chunks()
     large = np.ones(len(crown), bool)
     while large.any():
+        if len(crown) + 2 * large.sum() > MAX_CROWN_NODES:
+            raise ValueError(f"over {MAX_CROWN_NODES:,} large nodes: raise branch_rows or limit the depth")
         routes = _broadcast_routes(spark, crown, large)
         level = growth.split_level(examples, routes, min(most_tasks, int(large.sum()) // _SPLITS_PER_TASK + 1))
         crown = pa.concat_tables([crown.filter(~large), level.toArrow().cast(crown.schema)])

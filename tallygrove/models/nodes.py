@@ -1,7 +1,8 @@
 """Trees and examples as they look inside a task, and their passage to and from Arrow.
 
 Nodes are numbered as in a heap: the root is 1, and node ``k`` sends a row to ``2k`` if its feature is at
-most the threshold and to ``2k + 1`` otherwise. A tree is a list of nodes sorted by that number.
+most the threshold and to ``2k + 1`` otherwise. A tree is a list of nodes sorted by that number. Trees without
+a limit on their depth would run out of such numbers, so there the children of the k-th split get them.
 """
 
 from collections.abc import Iterable, Iterator
@@ -69,15 +70,23 @@ def to_numpy(column: pa.ChunkedArray) -> np.ndarray:
     return flat.reshape(len(column), len(flat) // max(len(column), 1))
 
 
-def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
-    """A task's examples in blocks of bounded size, with the features in the narrowest type that fits."""
+def gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """A task's rows in tables of bounded size."""
     for first in batches:
-        gathered = [first]
-        while sum(map(len, gathered)) < _BLOCK_ROWS and (batch := next(batches, None)) is not None:
-            gathered.append(batch)
-        table = pa.Table.from_batches(gathered)
-        block = Block(*(to_numpy(table[name]) for name in Block._fields))
-        yield block._replace(features=block.features.astype(np.min_scalar_type(block.features.max(initial=0))))
+        parts = [first]
+        while sum(map(len, parts)) < _BLOCK_ROWS and (batch := next(batches, None)) is not None:
+            parts.append(batch)
+        yield pa.Table.from_batches(parts)
+
+
+def to_block(examples: pa.Table) -> Block:
+    """Examples with their features in the narrowest type that fits."""
+    block = Block(*(to_numpy(examples[name]) for name in Block._fields))
+    return block._replace(features=block.features.astype(np.min_scalar_type(block.features.max(initial=0))))
+
+
+def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
+    return map(to_block, gathered(batches))
 
 
 def split_by_tree(table: pa.Table) -> dict[int, dict[str, np.ndarray]]:
@@ -92,12 +101,15 @@ def split_by_tree(table: pa.Table) -> dict[int, dict[str, np.ndarray]]:
     }
 
 
-def router(feature: np.ndarray, threshold: np.ndarray, answer: np.ndarray) -> tuple:
+def router(
+    feature: np.ndarray, threshold: np.ndarray, answer: np.ndarray, left_child: np.ndarray | None = None
+) -> tuple:
     """The least that is needed to send rows down a tree to the ``answer`` of the node they end in."""
-    # In sorted order, the children of the k-th split node are at positions 2k - 1 and 2k.
-    left_child = 2 * np.cumsum(feature >= 0, dtype=np.int32) - 1
+    if left_child is None:
+        # In the order of a heap, the children of the k-th split node are at positions 2k - 1 and 2k.
+        left_child = 2 * np.cumsum(feature >= 0) - 1
     # Features are whole numbers, so the threshold's fraction decides nothing.
-    return feature.astype(np.int32), threshold.astype(np.int32), left_child, answer
+    return feature.astype(np.int32), threshold.astype(np.int32), left_child.astype(np.int32), answer
 
 
 def route(tree_router: tuple, features: np.ndarray) -> np.ndarray:

@@ -32,20 +32,24 @@ def _scramble(values: np.ndarray | int, salt: np.ndarray | int = 0) -> np.ndarra
 
 @dataclass(frozen=True)
 class Limits:
-    """When a tree stops growing. A node that misclassifies no more than ``min_errors`` rows is a leaf."""
+    """When a tree stops growing. A node that misclassifies no more than ``min_errors`` rows is a leaf.
 
-    max_depth: int = DEEPEST
+    Only a tree that one task grows whole can do without a ``max_depth``.
+    """
+
+    max_depth: int | None = DEEPEST
     min_split: int = 20
     min_leaf: int = 7
     min_errors: float = 0.0
 
     def __post_init__(self):
-        if not 0 <= self.max_depth <= DEEPEST or self.min_leaf < 1:
+        if not 0 <= (self.max_depth or 0) <= DEEPEST or self.min_leaf < 1:
             raise ValueError(f"max_depth must lie in 0..{DEEPEST} and min_leaf must be positive")
 
     def may_split(self, nodes: np.ndarray, counts: np.ndarray) -> np.ndarray:
         rows = counts.sum(axis=0)
-        return (nodes < 2**self.max_depth) & (rows >= self.min_split) & (rows - counts.max(axis=0) > self.min_errors)
+        is_shallow = self.max_depth is None or nodes < 2**self.max_depth
+        return is_shallow & (rows >= self.min_split) & (rows - counts.max(axis=0) > self.min_errors)
 
 
 @dataclass(frozen=True)
@@ -148,10 +152,11 @@ def _purity(counts: np.ndarray) -> np.ndarray:
     return (counts * counts).sum(axis=0) / counts.sum(axis=0)
 
 
-def split_nodes(nodes: np.ndarray, histogram: Histogram, limits: Limits) -> tuple[Nodes, Nodes]:
+def split_nodes(nodes: np.ndarray, histogram: Histogram, limits: Limits, splits: int = 0) -> tuple[Nodes, Nodes]:
     """Give each node its best split, if it has one. Returns the nodes and then their children.
 
     Gains within ``GAIN_TIE`` of the best are ties, which go to the first feature and its lowest threshold.
+    A tree of any depth numbers the children on from the ``splits`` that it already has.
     """
     slot, feature, value, counts, totals = histogram
     # Cutting just below a cell sends it and the rest of its run to the right.
@@ -177,7 +182,8 @@ def split_nodes(nodes: np.ndarray, histogram: Histogram, limits: Limits) -> tupl
     parents.feature[split] = feature.take(cell)
     parents.threshold[split] = (np.where(opens_run.take(cell), 0, value.take(cell - 1)) + value.take(cell)) / 2
     parents.decrease[split] = gain.take(winners) * rows.take(split)
-    children = (2 * nodes.take(split)[:, None] + [0, 1]).ravel()
+    halves = splits + 1 + np.arange(len(split)) if limits.max_depth is None else nodes.take(split)
+    children = (2 * halves[:, None] + [0, 1]).ravel()
     sides = np.stack([left.take(winners, axis=1), right.take(winners, axis=1)], axis=2).reshape(len(totals), -1)
     return parents, _unsplit(children, np.where(limits.may_split(children, sides), OPEN, LEAF), sides)
 
@@ -187,17 +193,21 @@ def _unsplit(nodes: np.ndarray, state: np.ndarray, counts: np.ndarray) -> Nodes:
 
 
 def finish_branch(top: int, sample: Sample, plan: TreePlan, limits: Limits, classes: int) -> Nodes:
-    """Split a small node, whose rows are all in ``sample``, level by level down to its leaves."""
-    width, settled = sample.features.shape[1], []
+    """Split a node whose rows are all in ``sample`` down to its leaves. Splits are listed as they were made."""
+    width, settled, splits = sample.features.shape[1], [], 0
     pending = [(np.array([top]), np.zeros(len(sample.label), np.intp), sample)]
     while pending:
         nodes, slots, sample = pending.pop()
         tally, row_starts = Tally(sample, classes), np.arange(len(slots)) * width
         # The rows are indexed anew once half of them have reached a leaf, or their nodes are too many.
         while len(nodes) <= tally.most_slots and 2 * np.count_nonzero(slots >= 0) > len(slots):
-            parents, children = split_nodes(nodes, tally.histogram(slots, plan.tried(nodes, width)), limits)
+            parents, children = split_nodes(nodes, tally.histogram(slots, plan.tried(nodes, width)), limits, splits)
+            splits += len(children.node) // 2
             is_open = children.feature == OPEN
             settled += [parents, take(children, np.flatnonzero(~is_open))]
+            if not is_open.any():
+                slots = np.full_like(slots, -1)
+                break
             # The extra last row is where slot -1 looks, so finished rows stay finished.
             next_slots = np.full((len(nodes) + 1, 2), -1)
             next_slots[np.flatnonzero(parents.feature >= 0)] = number_chosen(is_open).reshape(-1, 2)
