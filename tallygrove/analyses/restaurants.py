@@ -9,7 +9,7 @@ from tallygrove.functions.text import contains_ignoring_case
 from tallygrove.operators.joins import Lookup, attach, natural_join
 from tallygrove.operators.quantiles import box_statistics, medians
 from tallygrove.operators.ranking import number_rows, smallest_first
-from tallygrove.operators.summaries import rank_levels_by_mean
+from tallygrove.operators.summaries import rank_levels
 
 DAILY_SODIUM_MG = 2300
 LEFT_OUT_OF_SUGAR_CHART = "Taco Velorum"
@@ -29,7 +29,7 @@ def average_sales_bars(sales: DataFrame) -> DataFrame:
     """Each sales row with its money labels. A restaurant's rows add up to one bar and share its rank."""
     amount = F.col("average_sales")
     known = sales.select("restaurant", amount).where(is_finite(amount))
-    bars = Lookup(rank_levels_by_mean(known, "restaurant", "average_sales"), ["restaurant"])
+    bars = Lookup(rank_levels(known, "restaurant", "average_sales"), ["restaurant"])
     return bars.attach(known).select(
         "restaurant",
         amount,
@@ -85,7 +85,7 @@ def sugar_by_sales(menu: DataFrame, sales: DataFrame, left_out: str = LEFT_OUT_O
     # Sales are reduced to one row per restaurant before any join, so a name with many rows costs nothing.
     mean_sales = sales.groupBy("restaurant").agg(F.avg(finite(F.col("us_sales"))).alias("us_sales"))
     with_menu = mean_sales.join(dishes.select("restaurant").distinct(), "restaurant", "semi")
-    ranks = rank_levels_by_mean(with_menu, "restaurant", "us_sales").select("restaurant", "rank")
+    ranks = rank_levels(with_menu, "restaurant", "us_sales").select("restaurant", "rank")
     bars = ranks.join(medians(dishes, F.col("sugar"), "median_sugar", ["restaurant"]), "restaurant", "left")
     return (
         attach(sales.select("restaurant", "us_sales"), bars, ["restaurant"])

@@ -1,14 +1,17 @@
 """Grouped summaries whose handling of nulls or order goes beyond a plain ``groupBy``."""
 
 from collections.abc import Callable
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallygrove.functions.numbers import finite
+from tallygrove.operators.joins import natural_join
+from tallygrove.operators.quantiles import medians
 from tallygrove.operators.ranking import largest_first, number_rows, smallest_first
 
-# Means are compared at this many decimals, so that the order of summation cannot break a tie.
+# Levels are compared at this many decimals, so that the order of summation cannot break a tie.
 ORDER_DECIMALS = 6
 
 
@@ -23,8 +26,13 @@ def frequency_table(rows: DataFrame, column: str) -> DataFrame:
     return number_rows(counts, largest_first("occurrences", column))
 
 
-def rank_levels_by_mean(rows: DataFrame, level: str, value: str) -> DataFrame:
-    """One row per level with the ``total`` and ``mean`` of its finite values, ranked by rising mean."""
+def rank_levels(rows: DataFrame, level: str, value: str, by: Literal["mean", "median"] = "mean") -> DataFrame:
+    """One row per level with the ``total`` and ``mean`` of its finite values, ranked upwards with null last.
+
+    Ranking ``by`` the exact median adds a column of that name.
+    """
     values = finite(F.col(value))
     levels = rows.groupBy(level).agg(F.sum(values).alias("total"), F.avg(values).alias("mean"))
-    return number_rows(levels, smallest_first(F.round("mean", ORDER_DECIMALS), level))
+    if by == "median":
+        levels = natural_join(levels, medians(rows, F.col(value), "median", [level]), "left")
+    return number_rows(levels, smallest_first(F.round(by, ORDER_DECIMALS), level))

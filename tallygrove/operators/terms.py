@@ -118,14 +118,19 @@ class StemmedCorpus:
 
     def stems(self, key: str) -> DataFrame:
         """One ``(key, stem)`` row per kept token."""
-        return self._per_token(spread(self._texts(key)), key, "stem")
+        return self._per_token(spread(self._texts(key)), "stem")
 
     def term_counts(self, key: str) -> DataFrame:
         """``(key, stem, occurrences)``: the document-term matrix in long form.
 
         Shuffling the texts by their unique key is cheaper than shuffling their pairs of key and stem.
         """
-        stems = self._per_token(self._texts(key).repartition(key), key, "stem")
+        stems = self._per_token(self._texts(key).repartition(key), "stem")
+        return stems.groupBy(key, "stem").agg(F.count("*").alias("occurrences"))
+
+    def listed_term_counts(self, key: str, listed: DataFrame) -> DataFrame:
+        """The ``term_counts`` of the stems in a stored table. Only the counts of those stems are shuffled."""
+        stems = self._per_token(self._texts(key), "stem").join(broadcast_if_small(listed), "stem", "semi")
         return stems.groupBy(key, "stem").agg(F.count("*").alias("occurrences"))
 
     def keyword_counts(self, key: str, vocabulary: Sequence[str]) -> DataFrame:
@@ -135,30 +140,36 @@ class StemmedCorpus:
             return F.array_remove(F.transform(stems, partial(F.array_position, array_of(vocabulary))), 0)
 
         counts = ", ".join(f"count_if(keyword = {number + 1})" for number in range(len(vocabulary)))
-        keywords = self._per_token(spread(self._texts(key)), key, "keyword", keyword_numbers)
-        found = keywords.groupBy(key).agg(F.expr(f"array({counts})").alias("keyword_counts"))
-        joined = self.documents.drop(self._text).join(found, key, "left")
-        zeros = array_of([0] * len(vocabulary), "bigint")
-        return joined.withColumn("keyword_counts", F.coalesce("keyword_counts", zeros))
+        keywords = self._per_token(spread(self.documents), "keyword", keyword_numbers, keep_all=True)
+        per_document = keywords.groupBy(key, *self.documents.drop(key, self._text).columns)
+        return per_document.agg(F.expr(f"array({counts})").cast("array<bigint>").alias("keyword_counts"))
 
     def _texts(self, key: str) -> DataFrame:
         return self.documents.select(key, self._text).where(F.col(self._text).isNotNull())
 
     def _per_token(
-        self, texts: DataFrame, key: str, name: str, of_stems: Callable[[Column], Column] = lambda stems: stems
+        self,
+        texts: DataFrame,
+        name: str,
+        of_stems: Callable[[Column], Column] = lambda stems: stems,
+        keep_all: bool = False,
     ) -> DataFrame:
-        """A row for each item that ``of_stems`` makes of the pieces' stems. Nothing is shuffled by word.
+        """Replace the text by a row for each item that ``of_stems`` makes of its stems. Nothing is shuffled by word.
 
-        If the dictionary is too large to broadcast, only its common pieces are, and the rest are stemmed
-        where they stand.
+        With ``keep_all`` every text has a row, if need be with a null item. If the dictionary is too large to
+        broadcast, only its common pieces are, and the rest are stemmed where they stand.
         """
-        pieces, items = _pieces(texts, self._text, [key]), of_stems(F.col("stems"))
+        others, items = texts.drop(self._text).columns, of_stems(F.col("stems"))
+        pieces = texts.select(*others, F.posexplode_outer(F.split(self._text, " ")).alias("_place", "piece"))
         dictionary = self._entries.select("piece", F.explode(items).alias(name))
         if fits_broadcast(dictionary):
-            return pieces.join(F.broadcast(dictionary), "piece").select(key, name)
-        total = self._entries.agg(F.sum("occurrences")).first()[0]
-        common = self._entries.where(
-            (F.col("occurrences") >= total * COMMON_SHARE) & (F.octet_length("piece") <= COMMON_PIECE_BYTES)
-        )
-        looked_up = pieces.join(F.broadcast(common.select("piece", items.alias("known"))), "piece", "left")
-        return looked_up.select(key, F.explode(F.coalesce("known", of_stems(self._stems_of_piece))).alias(name))
+            found = pieces.join(F.broadcast(dictionary), "piece", "left")
+        else:
+            total = self._entries.agg(F.sum("occurrences")).first()[0]
+            common = self._entries.where(
+                (F.col("occurrences") >= total * COMMON_SHARE) & (F.octet_length("piece") <= COMMON_PIECE_BYTES)
+            )
+            looked_up = pieces.join(F.broadcast(common.select("piece", items.alias("known"))), "piece", "left")
+            found = looked_up.withColumn(name, F.explode_outer(F.coalesce("known", of_stems(self._stems_of_piece))))
+        is_first = F.coalesce("_place", F.lit(0)) == 0
+        return found.where(F.isnotnull(name) | (is_first & keep_all)).select(*others, name)

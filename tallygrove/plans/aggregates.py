@@ -7,7 +7,7 @@ from tallygrove.functions.numbers import finite
 from tallygrove.operators.columns import select_numeric
 from tallygrove.operators.correlation import correlation_matrix
 from tallygrove.operators.quantiles import box_statistics, medians
-from tallygrove.operators.summaries import frequency_table, rank_levels_by_mean, strict
+from tallygrove.operators.summaries import frequency_table, rank_levels, strict
 from tallygrove.plans import sql_parts as sql
 from tallygrove.sources.tables import read_table
 
@@ -117,7 +117,7 @@ NUTRIENT_CORRELATIONS_SQL = " UNION ALL ".join(
 
 def restaurants_by_sodium(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restaurants in the order of their dishes' mean sodium, as a chart would place them along an axis."""
-    return rank_levels_by_mean(read_table(spark, data_dir, "menu_items"), "restaurant", "sodium").drop("total")
+    return rank_levels(read_table(spark, data_dir, "menu_items"), "restaurant", "sodium").drop("total")
 
 
 RESTAURANTS_BY_SODIUM_SQL = f"""
