@@ -7,15 +7,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from tallygrove.cluster import materialize
 from tallygrove.functions.literals import array_of
 from tallygrove.operators.columns import columns_of_type, named
-from tallygrove.operators.ranking import largest_first, number_rows
+from tallygrove.operators.ranking import largest_first, top_per_group
 
 # 2**14 registers give a distinct count a standard error of 0.8%.
 DISTINCT_SKETCH_BITS = 14
-# With this many counters a value's count is off by less than 0.00022 of all occurrences.
-TRACKED_VALUES = 10_000
+# With this many counters a value's count is off by less than 0.0035 of the occurrences in its sketch.
+TRACKED_VALUES = 500
+# Frequent values are sought in at least this many sketches. Spark would sort its input for 128 or more.
+VALUE_SHARDS = 120
 # A group's sketches from all tasks are first merged in this many shares, so no task receives them all.
 MERGE_SHARES = 512
 
@@ -67,22 +68,25 @@ def distinct_profile(rows: DataFrame) -> DataFrame:
 
 
 def commonest_values(rows: DataFrame, column: str, k: int, tracked: int = TRACKED_VALUES) -> DataFrame:
-    """``(rank, column, estimate)`` for the ``k`` commonest non-null values, from a frequent-items sketch.
+    """``(rank, column, estimate)`` for the ``k`` commonest non-null values, from frequent-items sketches.
 
-    The sketch only names values that stand out from its own error. If fewer than ``k`` do, the data has
-    no heavy hitters to find, and the values are counted exactly instead.
+    A hash deals the values among ``k`` or more sketches. A sketch names only values that stand out from its
+    own error; where none does, its least value stands in with an estimate of 1, which is within that error
+    too. So the list is full even if all values are equally rare, and no value is ever counted on its own.
     """
+    counters = F.lit(max(tracked, k))
 
     def leaders(sketches: Column) -> Column:
-        merged = F.call_function("approx_top_k_combine", sketches, F.lit(tracked))
+        merged = F.call_function("approx_top_k_combine", sketches, counters)
         return F.call_function("approx_top_k_estimate", merged, F.lit(k))
 
-    values = rows.select(column).where(F.col(column).isNotNull())
-    sketch = F.call_function("approx_top_k_accumulate", F.col(column), F.lit(tracked))
-    # Grouping by a constant gives no row for no values, where merging no sketches would fail.
-    sketched = summarize(values.withColumn("_all", F.lit(0)), ["_all"], {"_top": Figure(sketch, leaders)})
-    top = materialize(sketched.select(F.inline("_top").alias(column, "estimate")))
-    order = largest_first("estimate", column)
-    if top.count() < k:
-        top = values.groupBy(column).agg(F.count("*").alias("estimate")).orderBy(*order).limit(k)
-    return number_rows(top, order).select("rank", column, "estimate")
+    values = rows.select(column, F.pmod(F.xxhash64(column), max(k, VALUE_SHARDS)).alias("_shard")).dropna()
+    figures = {
+        "_top": Figure(F.call_function("approx_top_k_accumulate", F.col(column), counters), leaders),
+        "_least": Figure(F.min(column), F.min),
+    }
+    sketched = summarize(values, ["_shard"], figures)
+    candidates = sketched.select("_least", F.inline_outer("_top").alias("_value", "_count")).select(
+        F.coalesce("_value", "_least").alias(column), F.coalesce("_count", F.lit(1)).alias("estimate")
+    )
+    return top_per_group(candidates, [], largest_first("estimate", column), k).select("rank", column, "estimate")

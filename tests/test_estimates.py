@@ -54,11 +54,13 @@ def test_top_words(spark, data_dir):
 
 
 def test_top_values_are_still_listed_when_none_stands_out(spark):
-    values = spark.range(0, 5000, 1, 2).select(
+    values = spark.range(0, 200_000, 1, 2).select(
         F.when(F.col("id") % 2 == 0, "common").otherwise(F.col("id").cast("string")).alias("word")
     )
-    top = sorted(sketches.commonest_values(values, "word", 5, tracked=8).collect())
-    assert [row[1:] for row in top] == [("common", 2500), ("1", 1), ("1001", 1), ("1003", 1), ("1005", 1)]
+    top = sorted(sketches.commonest_values(values, "word", 100, tracked=100).collect())
+    assert len({row.word for row in top}) == 100
+    assert top[0][1:] == ("common", pytest.approx(100_000, abs=100))
+    assert all(int(row.word) % 2 and row.estimate <= 100 for row in top[1:])
 
 
 def test_length_quartiles(spark, data_dir):
