@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tallygrove.jobs import classification, comparison, complaints, experiments, features, restaurants
+from tallygrove.jobs import classification, comparison, complaints, experiments, features, imports, restaurants
 from tallygrove.models.forest import ForestSettings
 from tallygrove.session import build_session
 from tallygrove.streaming.ingest import ingest_deliveries
@@ -17,16 +17,19 @@ JOBS = {
     "ingest-deliveries": ingest_deliveries,
     "analyse-deliveries": complaints.analyse_deliveries,
     "store-typed-feed": complaints.store_typed_feed,
+    "store-count-pivot": complaints.store_count_pivot,
     "merge-exports": complaints.merge_export_files,
     "chart-restaurants": restaurants.write_chart_tables,
     "report-sampling": experiments.report_sampling_distribution,
-    "import-csv-inputs": features.import_csv_inputs,
+    "import-csv-inputs": imports.import_csv_inputs,
     "validate-inputs": features.validate_inputs,
     "store-training-features": features.store_training_features,
     "store-scoring-features": features.store_scoring_features,
     "train": classification.train_classifier,
     "score": classification.score_complaints,
     "tune-and-classify": classification.tune_and_classify,
+    "classify-deliveries": classification.classify_deliveries,
+    "estimate-scoring-error": classification.estimate_scoring_error,
     "compare-models": comparison.compare_models,
 }
 
@@ -43,6 +46,8 @@ def _parser() -> argparse.ArgumentParser:
             option = f"--{parameter.name.replace('_', '-')}"
             if parameter.annotation is ForestSettings:
                 command.add_argument("--trees", type=int, default=parameter.default.trees)
+            elif parameter.annotation is bool:
+                command.add_argument(option, action=argparse.BooleanOptionalAction, default=parameter.default)
             elif parameter.default is not parameter.empty:
                 kind = int if parameter.annotation is int else str
                 command.add_argument(option, type=kind, default=parameter.default)

@@ -1,7 +1,6 @@
 """Records, fields and header names of comma-separated text.
 
-Spark's CSV reader wants one header for all files and cannot tell a short record from one with empty
-fields, so deliveries with varying headers are split with these expressions instead.
+Spark has no function for a text column that holds many records, or one record of unknown length.
 """
 
 from pyspark.sql import Column

@@ -2,17 +2,19 @@
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallygrove.jobs.features import read_training_set
-from tallygrove.jobs.output import Stages, write_table
+from tallygrove.jobs.output import Stages, write_table, write_tables
 from tallygrove.models.classifier import Classifier
-from tallygrove.models.features import COMPANY_ONLY, FOLDS, Roles
+from tallygrove.models.features import COMPANY_ONLY, FOLDS, Roles, TrainingSet
 from tallygrove.models.forest import ForestSettings
 from tallygrove.models.tuning import compare_candidates, forest_fold_metrics
+from tallygrove.operators.columns import stack_tables
 from tallygrove.operators.profiling import profile_missing
-from tallygrove.sources.tables import read_parquet
+from tallygrove.sources.deliveries import numbered, quarantined, read_deliveries
+from tallygrove.sources.tables import PRODUCTS, read_parquet, read_stop_words
 
 # State and ZIP code say nothing about the product, so the classifier does without them.
 REDUCED = Roles(categories=COMPANY_ONLY)
@@ -34,6 +36,15 @@ def score_complaints(spark: SparkSession, model: str, scoring: str, output: str)
     return write_table(output, "predictions", predictions)
 
 
+def _tune_and_refit(stages: Stages, labelled: TrainingSet, settings: ForestSettings) -> Row:
+    """Write ``fold_metrics``, ``tuning`` and the winner's ``model`` unless they are finished, and name the winner."""
+    per_fold = stages.table("fold_metrics", lambda: forest_fold_metrics(labelled, settings))
+    winner = stages.table("tuning", lambda: compare_candidates(per_fold)).where("is_best").first()
+    if not stages.is_finished("model"):
+        Classifier.fit(labelled, replace(settings, mtry=winner.mtry)).save(stages.path("model"), **stages.notes)
+    return winner
+
+
 def tune_and_classify(
     spark: SparkSession,
     training: str,
@@ -57,10 +68,7 @@ def tune_and_classify(
     scoring_stages.table("input_profile", lambda: profile_missing(inputs))
 
     labelled = read_training_set(spark, training, stop_words, roles=REDUCED, folds=FOLDS, seed=settings.seed)
-    per_fold = stages.table("fold_metrics", lambda: forest_fold_metrics(labelled, settings))
-    winner = stages.table("tuning", lambda: compare_candidates(per_fold)).where("is_best").first()
-    if not stages.is_finished("model"):
-        Classifier.fit(labelled, replace(settings, mtry=winner.mtry)).save(stages.path("model"), **stages.notes)
+    winner = _tune_and_refit(stages, labelled, settings)
 
     def predict() -> DataFrame:
         return Classifier.load(spark, stages.path("model")).predict(documents, "problem_id").select(
@@ -72,3 +80,78 @@ def tune_and_classify(
         )
 
     return scoring_stages.table("predictions", predict)
+
+
+def estimate_scoring_error(
+    spark: SparkSession,
+    training: str,
+    scoring: str,
+    stop_words: str,
+    output: str,
+    settings: ForestSettings = ForestSettings(),
+) -> DataFrame:
+    """Tune and classify, then write ``expected_error``: the error to expect on the new complaints.
+
+    Their mix of products may differ from that of the training rows, and some products are harder than
+    others. So each product's out-of-bag error is weighted once by either mix.
+    """
+    predictions = tune_and_classify(spark, training, scoring, stop_words, output, settings)
+    labelled = read_parquet(spark, training, "training_complaints")
+    unseen = Classifier.load(spark, f"{output}/model").predict_out_of_bag(labelled, REDUCED.key, REDUCED.label)
+    errors = unseen.groupBy(F.col("truth").alias("product")).agg(
+        F.count("*").alias("training_rows"), F.expr("avg(int(truth != predicted))").alias("class_error")
+    )
+    mix = predictions.groupBy(F.col("predicted").alias("product")).agg(F.count("*").alias("predicted_rows"))
+    all_products, error = Window.partitionBy(), F.col("class_error")
+    columns, mean_errors = [], []
+    for kind, dataset in (("training", "training"), ("predicted", "scoring")):
+        rows = F.col(f"{kind}_rows")
+        columns += [rows, F.try_divide(rows, F.sum(rows).over(all_products)).alias(f"{kind}_share")]
+        judged_rows = F.sum(F.when(error.isNotNull(), rows)).over(all_products)
+        mean_errors += [F.try_divide(F.sum(rows * error).over(all_products), judged_rows).alias(f"{dataset}_mix_error")]
+    per_product = errors.join(mix, "product", "left").fillna(0, ["predicted_rows"])
+    return write_table(output, "expected_error", per_product.select("product", *columns, error, *mean_errors))
+
+
+def classify_deliveries(
+    spark: SparkSession,
+    training_inbox: str,
+    scoring_inbox: str,
+    stop_words: str,
+    output: str,
+    settings: ForestSettings = ForestSettings(),
+    multi_line: bool = True,
+) -> DataFrame:
+    """Tune a forest on one folder of delivered CSV files, and label its records and those of another.
+
+    Records are numbered from 1 in each dataset, by file and place. Those with a narrative and one of the
+    four products are ``usable`` for learning; with fewer than one per fold, nothing is predicted. Writes
+    ``records``, ``quarantine``, ``input_profile``, ``fold_metrics``, ``tuning``, ``model`` and
+    ``predictions``, and returns the last.
+    """
+    inboxes = {"training": training_inbox, "scoring": scoring_inbox}
+    delivered = {dataset: read_deliveries(spark, [inbox], multi_line) for dataset, inbox in inboxes.items()}
+    records = write_tables(
+        output,
+        records=stack_tables({dataset: numbered(rows, "row_id") for dataset, rows in delivered.items()}, "dataset"),
+        quarantine=stack_tables({dataset: quarantined(rows) for dataset, rows in delivered.items()}, "dataset"),
+    )["records"]
+    datasets = {dataset: records.where(F.col("dataset") == dataset).drop("dataset") for dataset in inboxes}
+    write_table(output, "input_profile", profile_missing(datasets))
+
+    is_training = F.col("dataset") == "training"
+    keyed = records.withColumns({
+        REDUCED.key: F.when(is_training, F.col("row_id")).otherwise(-F.col("row_id")),
+        "usable": (F.isnotnull("narrative") & F.col("product").isin(*PRODUCTS.values())).eqNullSafe(True),
+    })
+    learnable, mtry = keyed.where(is_training & F.col("usable")), None
+    if learnable.count() < FOLDS:
+        labelled = keyed.withColumn("predicted", F.lit(None).cast("string"))
+    else:
+        stages = Stages(spark, output, [training_inbox, stop_words], (settings, multi_line))
+        training = TrainingSet(learnable, read_stop_words(spark, stop_words), REDUCED, FOLDS, settings.seed)
+        mtry = _tune_and_refit(stages, training, settings).mtry
+        labelled = keyed.join(Classifier.load(spark, stages.path("model")).predict(keyed, REDUCED.key), REDUCED.key)
+    shown = labelled.select("dataset", "row_id", "file_id", "complaint_id", "product", "usable", "predicted")
+    chosen = {"mtry": F.lit(mtry).cast("int"), "trees": F.lit(settings.trees)}
+    return write_table(output, "predictions", shown.withColumns(chosen))

@@ -7,24 +7,24 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallygrove.analyses import complaints as questions
-from tallygrove.cluster import concurrently, materialize
+from tallygrove.cluster import broadcast_if_small, concurrently
 from tallygrove.jobs.output import write_table, write_tables
 from tallygrove.operators.columns import stack_tables
+from tallygrove.operators.pivots import pivot_counts
 from tallygrove.operators.ranking import latest_per_key
-from tallygrove.sources.deliveries import accepted, conform, quarantined, read_records
-from tallygrove.sources.paths import SharedPath
+from tallygrove.sources.deliveries import accepted, quarantined, read_deliveries
 from tallygrove.sources.tables import CARD, MORTGAGE, STUDENT_LOAN, read_parquet, read_stop_words
-from tallygrove.sources.versioned import IdBuckets, VersionedTable
+from tallygrove.sources.versioned import IdRanges, VersionedTable
 
-COMPLAINT_BUCKETS = IdBuckets("complaint_id")
+COMPLAINT_RANGES = IdRanges("complaint_id")
 
 
-def load_deliveries(spark: SparkSession, inbox: str, output: str) -> DataFrame:
+def load_deliveries(spark: SparkSession, inbox: str, output: str, multi_line: bool = True) -> DataFrame:
     """Load a folder of delivered CSV files into the tables ``complaints`` and ``quarantine``.
 
     Returns the typed complaints. Fails if the two stored tables do not add up to the records read.
     """
-    records = materialize(conform(read_records(spark, [inbox], SharedPath(spark, inbox).size())))
+    records = read_deliveries(spark, [inbox], multi_line)
     stored = write_tables(output, complaints=accepted(records), quarantine=quarantined(records))
     read, kept, set_aside = concurrently(spark, records.count, stored["complaints"].count, stored["quarantine"].count)
     if kept + set_aside != read:
@@ -32,9 +32,11 @@ def load_deliveries(spark: SparkSession, inbox: str, output: str) -> DataFrame:
     return stored["complaints"]
 
 
-def analyse_deliveries(spark: SparkSession, inbox: str, stop_words: str, output: str) -> DataFrame:
+def analyse_deliveries(
+    spark: SparkSession, inbox: str, stop_words: str, output: str, multi_line: bool = True
+) -> DataFrame:
     """Load delivered CSV files and write the ``answers`` to the six standing questions about them."""
-    complaints = load_deliveries(spark, inbox, output)
+    complaints = load_deliveries(spark, inbox, output, multi_line)
     stop_list = read_stop_words(spark, stop_words, questions.WORD_COUNT_LEXICON)
     by_state, by_issue, by_word = concurrently(
         spark,
@@ -73,13 +75,30 @@ def store_typed_feed(spark: SparkSession, feed: str, output: str) -> DataFrame:
     return VersionedTable(spark, f"{output}/typed_complaints").replace(laid_out, ["received_year"])
 
 
-def keep_latest(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    """The newest version of each complaint among the stored and the newly arrived rows."""
-    return latest_per_key(stored.unionByName(arrived), "complaint_id", "exported_at")
+def store_count_pivot(
+    spark: SparkSession, feed: str, output: str, rows: str = "company", columns: str = "state"
+) -> DataFrame:
+    """Store the feed's ``counts`` with a column for every value found, and the ``legend`` of those columns."""
+    pivot = pivot_counts(read_parquet(spark, feed, "complaints"), [rows], columns)
+    return write_tables(output, counts=pivot.wide, legend=pivot.legend)["counts"]
+
+
+def keep_latest(stored: DataFrame, arrived: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The stored rows that no arrived version supersedes, and the arrived versions that are the newest.
+
+    Where the arrived ids fit the broadcast budget, no stored text is shuffled.
+    """
+    version = ["complaint_id", "exported_at"]
+    same = F.col("old.complaint_id") == F.col("new.complaint_id")
+    is_newer = F.col("new.exported_at") > F.col("old.exported_at")
+    news = broadcast_if_small(arrived.select(*version)).alias("new")
+    rivals = stored.select(*version).alias("old").join(news, same, "semi")
+    winners = latest_per_key(arrived, *version).alias("new").join(rivals, same & ~is_newer, "anti")
+    return stored.alias("old").join(news, same & is_newer, "anti"), winners
 
 
 def merge_exports(
-    spark: SparkSession, exports: Mapping[str, DataFrame], output: str, buckets: IdBuckets = COMPLAINT_BUCKETS
+    spark: SparkSession, exports: Mapping[str, DataFrame], output: str, ranges: IdRanges = COMPLAINT_RANGES
 ) -> DataFrame:
     """Merge named exports, one after the other, into the table ``current_complaints`` and return it.
 
@@ -90,7 +109,7 @@ def merge_exports(
     for name, export in exports.items():
         merged = table.commit().notes.get("exports", [])
         if name not in merged:
-            table.merge(export, keep_latest, buckets, exports=[*merged, name])
+            table.merge(export, keep_latest, ranges, exports=[*merged, name])
     return table.read()
 
 

@@ -2,7 +2,6 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tallygrove.cluster import collect_bounded
 from tallygrove.functions.literals import pick
@@ -13,29 +12,13 @@ from tallygrove.operators.columns import stack_tables
 from tallygrove.operators.term_matrix import index_terms, to_long_form, to_sparse_rows
 from tallygrove.operators.terms import StemmedCorpus
 from tallygrove.operators.validation import broken_rules, is_filled, rule_summary
-from tallygrove.sources.csv_files import read_csv
-from tallygrove.sources.tables import PRODUCTS, SCHEMAS, read_parquet, read_stop_words, require_schema, table_path
-from tallygrove.sources.versioned import read_output
+from tallygrove.sources.tables import PRODUCTS, read_parquet, read_stop_words, require_schema
+from tallygrove.sources.versioned import parquet_paths, read_output
 
 # The categorical columns and the names of their codes.
 CODE_COLUMNS = {"product": "product_level", "company": "company_level", "state": "state_level", "zip_code": "zip_level"}
 
 
-def import_csv_inputs(spark: SparkSession, training_csv: str, scoring_csv: str, data_dir: str) -> None:
-    """Convert the classifier's two inputs from CSV to new Parquet tables, which every later pass reads faster.
-
-    Training records come without an id, and get one that rises with their place in their file.
-    """
-    details = "Consumer_complaint_narrative string, Company string, State string, ZIP_code string, Submitted_via string"
-    labelled = read_csv(spark, training_csv, f"Product string, {details}")
-    tables = {
-        "training_complaints": labelled.select(F.monotonically_increasing_id(), "*"),
-        "scoring_complaints": read_csv(spark, scoring_csv, f"problem_id bigint, {details}"),
-    }
-    for name, rows in tables.items():
-        rows.toDF(*StructType.fromDDL(SCHEMAS[name]).names).write.parquet(table_path(data_dir, name))
-
-
 def read_training_set(spark: SparkSession, training: str, stop_words: str, **options) -> TrainingSet:
     """A training set over the Parquet tables at the two paths. ``options`` are those of ``TrainingSet``."""
     documents = read_parquet(spark, training, "training_complaints")
@@ -52,8 +35,8 @@ def validate_inputs(spark: SparkSession, training: str, scoring: str, output: st
 
     Stops at once if a column is absent or has another type.
     """
-    labelled = require_schema(spark.read.parquet(training), "training_complaints")
-    unlabelled = require_schema(spark.read.parquet(scoring), "scoring_complaints")
+    labelled = require_schema(spark.read.parquet(*parquet_paths(spark, training)), "training_complaints")
+    unlabelled = require_schema(spark.read.parquet(*parquet_paths(spark, scoring)), "scoring_complaints")
     known_label = {"unknown_product": F.col("product").isin(*PRODUCTS.values())}
     checks = {
         "training": (labelled, "record_id", _input_rules() | known_label),

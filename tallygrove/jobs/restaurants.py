@@ -22,13 +22,15 @@ CONTROL_COLUMNS = {
 }
 
 
-def write_chart_tables(spark: SparkSession, sales_csv: str, menu_csv: str, output: str) -> DataFrame:
+def write_chart_tables(
+    spark: SparkSession, sales_csv: str, menu_csv: str, output: str, multi_line: bool = True
+) -> DataFrame:
     """Write the five chart tables, and return the rows and control total of each per restaurant."""
     # Several charts read each input, and parsing CSV is the costliest part, so it is done once.
     sales, menu = concurrently(
         spark,
-        lambda: materialize(read_csv(spark, sales_csv, SCHEMAS["restaurant_sales"])),
-        lambda: materialize(read_csv(spark, menu_csv, SCHEMAS["menu_items"])),
+        lambda: materialize(read_csv(spark, sales_csv, SCHEMAS["restaurant_sales"], multi_line)),
+        lambda: materialize(read_csv(spark, menu_csv, SCHEMAS["menu_items"], multi_line)),
     )
     builds = {
         "franchise_share_by_size": partial(charts.franchise_shares, sales),

@@ -53,14 +53,23 @@ def stack_tables(tables: Mapping[str, DataFrame], name: str) -> DataFrame:
 
 
 def pivot_wide(
-    rows: DataFrame, by: Sequence[str], names: str, values: str, columns: Sequence[str], fill: int | None = 0
+    rows: DataFrame,
+    by: Sequence[str],
+    names: str,
+    values: str,
+    columns: Sequence[str],
+    rest: str | None = None,
+    fill: int | None = 0,
 ) -> DataFrame:
-    """Sum ``values`` into one column for each of the ``names`` listed in ``columns``.
+    """Sum ``values`` into one column for each of the ``names`` listed in ``columns``, and all others into ``rest``.
 
-    Listing them fixes the schema and saves both the discovery job and the second shuffle of ``pivot``.
+    Without ``rest``, an unlisted or null name fails the query. Listing the names fixes the schema and saves
+    both the discovery job and the second shuffle of ``pivot``.
     """
+    unlisted = F.lit(rest) if rest else F.raise_error(F.concat_ws(" ", F.lit(f"no column for {names}"), names))
+    placed = rows.withColumn(names, F.when(F.col(names).isin(*columns), F.col(names)).otherwise(unlisted))
     cells = [
         F.coalesce(F.sum(F.when(F.col(names) == column, F.col(values))), F.lit(fill)).alias(column)
-        for column in columns
+        for column in ([*columns, rest] if rest else columns)
     ]
-    return rows.groupBy(*by).agg(*cells)
+    return placed.groupBy(*by).agg(*cells)

@@ -15,6 +15,8 @@ from tallygrove.operators.quantiles import quantiles
 
 FIVE_QUANTILES = {"p0": 0.0, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p100": 1.0}
 
+_ISO_TIME = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]+)?Z?)?\z"
+
 
 def _cells(tables: Mapping[str, DataFrame], kind: type[DataType], as_type: str) -> tuple[DataFrame, DataFrame]:
     """Number the columns of one kind. Returns their names, and their values as ``(_column, value)`` rows."""
@@ -83,18 +85,45 @@ def profile_numbers(tables: Mapping[str, DataFrame]) -> DataFrame:
     return profile.drop("_column").fillna(0, ["missing"])
 
 
-def infer_types(cells: DataFrame, by: Sequence[str], text: Column, *figures: Column) -> DataFrame:
+def profile_types(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """For every column its ``position`` from 1, its type, its nulls, and the mean or the characters of its values."""
+
+    def figures(position: int, name: str, kind: str) -> Column:
+        value = named(name)
+        characters = F.coalesce(F.sum(F.length(value)), F.lit(0))
+        return F.struct(
+            F.lit(name).alias("column_name"),
+            F.lit(position).alias("position"),
+            F.lit(kind.removesuffix("_ntz")).alias("inferred_type"),
+            F.count(value).alias("filled"),
+            F.count_if(value.isNull()).alias("missing"),
+            (F.avg(value) if kind == "double" else F.lit(None)).cast("double").alias("mean"),
+            (characters if kind == "string" else F.lit(None)).cast("long").alias("characters"),
+        )
+
+    def profile(rows: DataFrame) -> DataFrame:
+        columns = [figures(position, *column) for position, column in enumerate(rows.dtypes, 1)]
+        return rows.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
+
+    return stack_tables({table: profile(rows) for table, rows in tables.items()}, "table_name")
+
+
+def infer_types(
+    cells: DataFrame, by: Sequence[str], text: Column, *figures: Column, with_times: bool = False
+) -> DataFrame:
     """Per group: ``filled``, any further ``figures``, and the ``inferred_type`` that fits all non-null text.
 
-    The types tried are ``boolean``, ``double`` and ``date``, and ``string`` fits anything. A leading zero
-    marks a code such as a ZIP code, which would lose it as a number.
+    The types tried are ``boolean``, ``double``, ``date`` and, ``with_times``, ``timestamp_ntz``; ``string`` fits
+    anything. A leading zero marks a code such as a ZIP code, which would lose it as a number.
     """
+    is_time = text.rlike(_ISO_TIME) & text.try_cast("timestamp_ntz").isNotNull()
     fitting = (
-        F.when(text.rlike(r"\A(?i:true|false)\z"), 1)
-        .when(text.rlike(rf"\A(?!0[0-9]){DECIMAL_NUMBER}\z"), 2)
-        .when(parse_iso_date(text).isNotNull(), 4)
-        .when(text.isNotNull(), 8)
+        F.when(text.rlike(r"\A(?i:true|false)\z"), 0)
+        .when(text.rlike(rf"\A(?!0[0-9]){DECIMAL_NUMBER}\z"), 1)
+        .when(parse_iso_date(text).isNotNull(), 2)
+        .when(is_time & with_times, 3)
+        .when(text.isNotNull(), 4)
     )
-    seen = F.coalesce(F.bit_or(fitting), F.lit(1))
-    inferred = F.when(seen == 1, "boolean").when(seen == 2, "double").when(seen == 4, "date").otherwise("string")
+    only = pick(["boolean", "double", "date", "timestamp_ntz", "string"], F.coalesce(F.min(fitting), F.lit(0)))
+    inferred = F.when(F.min(fitting) != F.max(fitting), "string").otherwise(only)
     return cells.groupBy(*by).agg(F.count(text).alias("filled"), *figures, inferred.alias("inferred_type"))

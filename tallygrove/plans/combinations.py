@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallygrove.analyses.experiments import MOMENTS, compare_moments
-from tallygrove.cluster import broadcast_if_small, materialize
+from tallygrove.cluster import broadcast_if_small, materialize, new_folder
+from tallygrove.functions.literals import array_of
+from tallygrove.jobs.complaints import store_count_pivot
 from tallygrove.operators.columns import pivot_wide
 from tallygrove.operators.joins import attach, natural_join
 from tallygrove.operators.keywords import top_keywords
@@ -13,9 +15,11 @@ from tallygrove.operators.terms import StemmedCorpus, tokenize
 from tallygrove.plans import sql_parts as sql
 from tallygrove.plans.experiments import sample_means
 from tallygrove.plans.text import class_keywords
-from tallygrove.sources.tables import CARD, MORTGAGE, read_table, stop_list
+from tallygrove.sources.tables import CARD, MORTGAGE, read_table, stop_list, table_path
+from tallygrove.sources.versioned import read_output
 
 CHANNELS = ("Web", "Referral", "Phone", "Letter", "Fax", "Email")
+OTHER_CHANNELS = "other_channels"
 
 
 def calories_against_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +70,7 @@ def keyword_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read_table(spark, data_dir, "training_complaints")
     corpus = StemmedCorpus(documents, "narrative", stop_list(spark, data_dir), ["product"])
     keywords = top_keywords(corpus.totals().where(F.col("product").isNotNull()), ["product"]).select("stem")
-    return natural_join(corpus.term_counts("record_id"), broadcast_if_small(materialize(keywords)), "semi")
+    return corpus.listed_term_counts("record_id", materialize(keywords))
 
 
 KEYWORD_TERM_COUNTS_SQL = f"""WITH {sql.KEYWORDS}
@@ -96,27 +100,48 @@ def known_companies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 KNOWN_COMPANIES_SQL = "SELECT company FROM training_complaints UNION SELECT company FROM scoring_complaints"
 
-_PER_CHANNEL = ", ".join(f"count(*) FILTER (submitted_via = '{channel}') AS {channel}" for channel in CHANNELS)
+_PER_CHANNEL = ", ".join([
+    *(f"count(*) FILTER (submitted_via = '{channel}') AS {channel}" for channel in CHANNELS),
+    f"count(*) - {' - '.join(CHANNELS)} AS {OTHER_CHANNELS}",
+])
 
 
 def channels_by_company(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Complaint counts with one row per company and one column per channel."""
+    """Complaint counts with one row per company and one column per channel, the last for all unknown ones."""
     rows = read_table(spark, data_dir, "complaints").withColumn("complaints", F.lit(1))
-    return pivot_wide(rows, ["company"], "submitted_via", "complaints", CHANNELS)
+    return pivot_wide(rows, ["company"], "submitted_via", "complaints", CHANNELS, OTHER_CHANNELS)
 
 
 CHANNELS_BY_COMPANY_SQL = f"SELECT company, {_PER_CHANNEL} FROM complaints GROUP BY company"
 
 
 def channel_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feed's count per channel as a single row, ready to head a report."""
+    """The feed's count per channel, unknown ones together, as a single row, ready to head a report."""
     counts = read_table(spark, data_dir, "complaints").groupBy("submitted_via").count()
-    return pivot_wide(counts, [], "submitted_via", "count", CHANNELS)
+    return pivot_wide(counts, [], "submitted_via", "count", CHANNELS, OTHER_CHANNELS)
 
 
 CHANNEL_TOTALS_SQL = f"SELECT {_PER_CHANNEL} FROM complaints"
 
 
+def states_by_company(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each company's row of a stored table with a count column for every state value found, as two lists."""
+    folder = new_folder(spark, "state-pivot")
+    wide = store_count_pivot(spark, table_path(data_dir, "complaints"), folder)
+    states = [column.value for column in sorted(read_output(spark, folder, "legend").collect())]
+    counts = F.array(*wide.drop("company").columns).cast("array<bigint>")
+    return wide.select("company", array_of(states).alias("states"), counts.alias("counts"))
+
+
+STATES_BY_COMPANY_SQL = """
+    SELECT c.company, list(s.state ORDER BY s.state NULLS LAST) AS states,
+           list(coalesce(n, 0) ORDER BY s.state NULLS LAST) AS counts
+    FROM (SELECT DISTINCT company FROM complaints) c CROSS JOIN (SELECT DISTINCT state FROM complaints) s
+    LEFT JOIN (SELECT company, state, count(*) AS n FROM complaints GROUP BY ALL) cells
+    ON c.company IS NOT DISTINCT FROM cells.company AND s.state IS NOT DISTINCT FROM cells.state
+    GROUP BY c.company"""
+
+
 def moments_as_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each experiment's two observed and two theoretical moments, unrounded, one per row."""
     moments = compare_moments(sample_means(spark, data_dir), read_table(spark, data_dir, "experiments"))

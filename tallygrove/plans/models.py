@@ -5,7 +5,13 @@ from pyspark.sql import functions as F
 
 from tallygrove.cluster import new_folder
 from tallygrove.jobs import assessment
-from tallygrove.jobs.classification import REDUCED, score_complaints, train_classifier, tune_and_classify
+from tallygrove.jobs.classification import (
+    REDUCED,
+    estimate_scoring_error,
+    score_complaints,
+    train_classifier,
+    tune_and_classify,
+)
 from tallygrove.jobs.comparison import Contenders, compare_models
 from tallygrove.models.features import ALL_CATEGORIES, COMPANY_ONLY, FOLDS
 from tallygrove.models.forest import ForestSettings
@@ -107,6 +113,11 @@ def classify_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
     return tune_and_classify(spark, *input_paths(data_dir), new_folder(spark, "classification"), QUICK_FOREST)
 
 
+def product_mix_error(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's out-of-bag error, and their mean under the training mix and under the predicted one."""
+    return estimate_scoring_error(spark, *input_paths(data_dir), new_folder(spark, "expected-error"), QUICK_FOREST)
+
+
 def model_comparison_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class counts, training accuracy and out-of-bag error of the tree and the three forests."""
     training, _, stop_words = input_paths(data_dir)

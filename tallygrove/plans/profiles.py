@@ -57,7 +57,7 @@ def csv_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each header name in the delivered files, the type that fits all values delivered under it."""
     files = spread(read_table(spark, data_dir, "complaint_files").select("file_id", "csv_text"))
     missing = F.count_if(F.col("is_data") & F.col("value").isNull()).alias("missing")
-    return profiling.infer_types(deliveries.cells(deliveries.split_records(files)), ["header"], F.col("value"), missing)
+    return profiling.infer_types(deliveries.cells(files), ["header"], F.col("value"), missing)
 
 
 CSV_COLUMN_TYPES_SQL = f"""WITH {sql.CSV_RECORDS},

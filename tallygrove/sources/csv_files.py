@@ -1,50 +1,142 @@
-"""Headed CSV files that all have one layout, read with Spark's own CSV source."""
+"""Headed CSV files, parsed by Spark's CSV source and matched column by column to each file's own header.
 
-from pyspark.sql import DataFrame, SparkSession
+Fields lose outer spaces and tabs, and empty or ``NA`` ones are null. Lines end in LF or CRLF, and a header is
+one line. A quote opens a field only as its first character, so a stray one spoils nothing.
+"""
+
+from collections import defaultdict
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DataType, StructType
 
-from tallygrove.functions.csv_text import MISSING, null_if_missing, trim_blanks, unique_names, valid_name
-from tallygrove.functions.literals import array_of
+from tallygrove.cluster import collect_bounded
+from tallygrove.functions import csv_text
+from tallygrove.functions.literals import array_of, pick
+from tallygrove.operators.columns import union_all
 from tallygrove.operators.profiling import infer_types
 
+# One hash per file is fetched and broadcast, so that no record has to be shuffled to meet its header.
+MAX_FILES = 2_000_000
+
 # Quotes are doubled inside a field, and white space is left for ``trim_blanks`` to handle.
 _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# Naming the line end keeps a CRLF inside quotes as it is. An empty CRLF line is then skipped as a comment.
+_LINES = {"lineSep": "\n", "comment": "\r"}
+_TASK_BYTES = 64 * 1024**2
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
-    """Write a new folder of headed CSV files with null as ``NA``."""
-    rows.write.options(**_DIALECT).csv(path, header=True, nullValue=MISSING)
+    """Write a new folder of headed CSV files with null as ``NA`` and times in ISO form."""
+    writer = rows.write.options(**_DIALECT, timestampNTZFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
+    writer.csv(path, header=True, nullValue=csv_text.MISSING)
 
 
-def read_csv(spark: SparkSession, path: str, schema: str | None = None, multi_line: bool = True) -> DataFrame:
-    """Read a CSV file or folder. Fields lose outer spaces and tabs, and empty or ``NA`` ones are null.
-
-    Header names are made valid and unique, so ``ZIP code`` is ``ZIP_code``. A declared ``schema`` picks its
-    columns by those names, and a value that does not fit its type is null. Without one, a further pass
-    infers each column's type from all of its values.
+class CsvFiles:
+    """Files or folders of them, whose distinct ``headers`` are read from the first block of each file.
 
     A file whose fields may span lines is read by a single task. Pass ``multi_line=False`` if none do.
     """
-    options = _DIALECT | {"multiLine": multi_line}
-    names = _header_names(spark.read.options(**options).csv(path))
-    positional = StructType([StructField(f"_{position}", StringType()) for position in range(len(names))])
-    raw = spark.read.options(**options).csv(path, positional, header=True)
-    texts = {name: null_if_missing(trim_blanks(F.col(column))) for name, column in zip(names, raw.columns)}
 
-    if schema is not None:
-        types = {field.name: field.dataType for field in StructType.fromDDL(schema)}
+    def __init__(self, spark: SparkSession, paths: Sequence[str], multi_line: bool = True):
+        self._spark, self._paths, self._multi_line = spark, list(paths), multi_line
+        first_lines = spark.read.text(self._paths, lineSep="\n").where("_metadata.file_block_start = 0").select(
+            F.xxhash64("_metadata.file_path").alias("file_hash"),
+            "_metadata.file_size",
+            F.monotonically_increasing_id().alias("place"),
+            _without_carriage_return(F.col("value")).alias("line"),
+        )
+        firsts = first_lines.where(F.col("line") != "").groupBy("file_hash", "file_size")
+        headed = firsts.agg(F.min_by("line", "place").alias("line"))
+        files = collect_bounded(headed.withColumn("line", csv_text.fields(F.col("line"))), MAX_FILES, "CSV files")
+        self._bytes = sum(file.file_size for file in files)
+        self._hashes: dict[tuple[str, ...], list[int]] = defaultdict(list)
+        for file_hash, _, header in files:
+            self._hashes[tuple(header)].append(file_hash)
+        self.headers = sorted(self._hashes, key=lambda header: (-len(self._hashes[header]), header))
+
+    def records(self, names: Sequence[str], headers: Sequence[Sequence[str]] | None = None) -> DataFrame:
+        """``(file, place, texts, malformed)`` for every record after a header, without a shuffle.
+
+        ``texts`` has the field under each of ``names``: the first of that name, or null if the file has none.
+        ``headers`` stand in for the files' own. ``place`` is a struct that rises through a file. A record
+        with another number of fields than its header has ``malformed = (fields, header_fields, record)``.
+        """
+        positions = [[own.index(name) if name in own else None for name in names] for own in headers or self.headers]
+        hashes = array_of([self._hashes[header] for header in self.headers], "array<long>")
+        layouts = self._spark.range(1, numPartitions=1).select(F.posexplode(hashes).alias("layout", "hashes"))
+        layouts = layouts.select("layout", F.explode("hashes").alias("file_hash"))
+        scanned = union_all(map(self._scan, sorted({len(header) for header in self.headers}) or [1]))
+        # Spark would give every few small files a task, and each task would go on to write a tiny file.
+        tasks = max(self._spark.sparkContext.defaultParallelism, self._bytes // _TASK_BYTES)
+        placed = scanned.coalesce(tasks).join(F.broadcast(layouts), "file_hash", "left")
+
+        own_positions, record = pick(positions, F.col("layout"), "array<int>"), F.col("record")
+        trimmed = F.transform(own_positions, lambda position: csv_text.trim_blanks(F.get("fields", position)))
+        evidence = F.struct(
+            F.size(csv_text.raw_fields(record)).alias("fields"), F.size("fields").alias("header_fields"), record
+        )
+        return placed.select(
+            "file",
+            F.struct("block", F.monotonically_increasing_id().alias("row")).alias("place"),
+            F.transform(trimmed, csv_text.null_if_missing).alias("texts"),
+            F.when(record.isNotNull(), evidence).alias("malformed"),
+        )
+
+    def _scan(self, width: int) -> DataFrame:
+        """The files whose headers have ``width`` fields. Spark leaves the others out as it lists them."""
+        hashes = [f"{file}L" for header, files in self._hashes.items() if len(header) == width for file in files]
+        columns = [f"_{position}" for position in range(width)]
+        schema = ", ".join(f"{name} string" for name in [*columns, "record"])
+        reader = self._spark.read.options(**_DIALECT, **_LINES, multiLine=self._multi_line, header=True)
+        parsed = reader.csv(self._paths, schema, columnNameOfCorruptRecord="record")
+        return parsed.where(f"xxhash64(_metadata.file_path) IN ({', '.join(hashes) or 'NULL'})").select(
+            F.col("_metadata.file_path").alias("file"),
+            F.xxhash64("_metadata.file_path").alias("file_hash"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.array(*columns[:-1], _without_carriage_return(F.col(columns[-1]))).alias("fields"),
+            _without_carriage_return(F.col("record")).alias("record"),
+        )
+
+
+def _without_carriage_return(line: Column) -> Column:
+    return F.rtrim(line, F.lit("\r"))
+
+
+def read_csv(
+    spark: SparkSession, path: str, schema: str | None = None, multi_line: bool = True, order: str | None = None
+) -> DataFrame:
+    """Read a CSV file or folder as a typed table. A record of the wrong length fails the query that meets it.
+
+    Header names are made valid and unique, so ``ZIP code`` is ``ZIP_code``, and may come in any order. A
+    declared ``schema`` picks its columns by those names; every file must have them, and a value that does not
+    fit its type is null. Without one, the table has the columns of all files, and a further pass infers each
+    one's type from all of its values. ``order`` names an extra column that sorts by file and place in it.
+    """
+    files = CsvFiles(spark, [path], multi_line)
+    headers = _clean_names(spark, files.headers)
+    if schema is None:
+        types = _inferred_types(files, headers)
     else:
-        cells = raw.select(F.posexplode(F.array(*texts.values())))
-        inferred = dict(infer_types(cells, ["pos"], F.col("col")).drop("filled").collect())
-        types = {name: inferred.get(position, "boolean") for position, name in enumerate(names)}
-    if absent := [name for name in types if name not in texts]:
-        raise ValueError(f"{path} lacks the columns {absent}; its header has {names}")
-    return raw.select(*[texts[name].try_cast(kind).alias(name) for name, kind in types.items()])
-
-
-def _header_names(lines: DataFrame) -> list[str]:
-    header = array_of([name or "" for name in lines.first()])
-    valid = F.transform(header, lambda name: valid_name(trim_blanks(name)))
-    one_row = lines.sparkSession.range(1, numPartitions=1).select(valid.alias("names"))
-    return one_row.select(unique_names(F.col("names"))).first()[0]
+        types = {field.name: field.dataType for field in StructType.fromDDL(schema)}
+        for header in headers:
+            if absent := [name for name in types if name not in header]:
+                raise ValueError(f"a file in {path} lacks the columns {absent}; its header has {header}")
+    complaint = F.concat_ws(" ", F.lit("malformed record in"), "file", F.to_json("malformed"))
+    records = files.records(list(types), headers).where(F.assert_true(F.isnull("malformed"), complaint).isNull())
+    typed = [F.get("texts", place).try_cast(kind).alias(name) for place, (name, kind) in enumerate(types.items())]
+    return records.select(*typed, *([F.struct("file", "place").alias(order)] if order else []))
+
+
+def _clean_names(spark: SparkSession, headers: Sequence[Sequence[str]]) -> list[list[str]]:
+    raw = spark.range(1, numPartitions=1).select(F.explode(array_of(headers, "array<string>")).alias("names"))
+    valid = raw.select(F.transform("names", csv_text.valid_name).alias("names"))
+    return [names for (names,) in valid.select(csv_text.unique_names(F.col("names"))).collect()]
+
+
+def _inferred_types(files: CsvFiles, headers: Sequence[Sequence[str]]) -> dict[str, DataType | str]:
+    names = list(dict.fromkeys(name for header in headers for name in header))
+    cells = files.records(names, headers).select(F.posexplode("texts"))
+    inferred = dict(infer_types(cells, ["pos"], F.col("col"), with_times=True).drop("filled").collect())
+    return {name: inferred.get(position, "boolean") for position, name in enumerate(names)}

@@ -1,24 +1,17 @@
-"""Delivered complaint files: CSV files named ``<file_id>.csv`` whose headers differ from one to the next.
-
-The readers here all give *records*: rows of ``(file_id, header, number, record)``, where ``header`` lists
-the file's column names, ``record`` is the text of one record and number 0 is the header's own record.
-"""
+"""Delivered complaint files: CSV files named ``<file_id>.csv`` whose headers differ from one to the next."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallygrove.cluster import materialize
 from tallygrove.functions import csv_text
 from tallygrove.functions.dates import parse_short_date
-from tallygrove.functions.literals import array_of
 from tallygrove.functions.numbers import parse_integer
 from tallygrove.operators.joins import attach
-from tallygrove.operators.ranking import SLICE, running_totals_of_slices
-
-# Files up to this size are read in one piece. Larger ones are read in parallel, line by line.
-WHOLE_FILE_BYTES = 64 * 1024**2
+from tallygrove.operators.ranking import number_rows
+from tallygrove.sources.csv_files import CsvFiles
 
 # The declared schema of a delivery: each column, the header it comes under, and its type.
 DELIVERY_SCHEMA = (
@@ -42,86 +35,35 @@ def file_id_of(path: Column) -> Column:
     return F.coalesce(parse_integer(F.regexp_replace(name, r"\.csv\z", "")), F.xxhash64(name))
 
 
-def split_records(files: DataFrame) -> DataFrame:
-    """The records of a table of whole files, ``(file_id, csv_text)``."""
-    text = F.col("csv_text")
-    headed = files.select("file_id", text, csv_text.fields(csv_text.header_record(text)).alias("header"))
-    return headed.select("file_id", "header", F.posexplode(csv_text.records(text)).alias("number", "record"))
-
-
-def read_records(
-    spark: SparkSession, paths: Sequence[str], total_bytes: int, whole_file_bytes: int = WHOLE_FILE_BYTES
-) -> DataFrame:
-    """The records of the given files or folders, which hold ``total_bytes`` together."""
-    file_id = file_id_of(F.col("_metadata.file_name")).alias("file_id")
-    is_large = F.col("_metadata.file_size") > whole_file_bytes
-    files = spark.read.load(list(paths), "binaryFile")
-    whole = files.where(~is_large).select(file_id, F.col("content").cast("string").alias("csv_text"))
-    # Spark would give every few small files a task, and each task would go on to write a tiny file.
-    tasks = max(spark.sparkContext.defaultParallelism, total_bytes // WHOLE_FILE_BYTES)
-    records = split_records(whole.coalesce(tasks)).withColumn("number", F.col("number").cast("long"))
-    if total_bytes <= whole_file_bytes or files.where(is_large).isEmpty():
-        return records
-    lines = spark.read.text(list(paths), lineSep="\n").where(is_large).select(
-        file_id,
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("place"),
-        F.col("value").alias("line"),
-    )
-    return records.unionByName(_join_lines(lines))
-
-
-def _join_lines(lines: DataFrame) -> DataFrame:
-    """Records from lines: a line starts a record if an even number of quotes precede it in its file."""
-    line = F.col("line")
-
-    def with_running_total(rows: DataFrame, name: str, weight: Column) -> DataFrame:
-        weighted = rows.withColumns({name: weight, SLICE: F.col("block")})
-        return running_totals_of_slices(weighted, ["file_id"], ["place"], [name])
-
-    outside_quotes = F.col("quotes_before") % 2 == 0
-    quoted = with_running_total(lines, "quotes", F.regexp_count(line, F.lit('"')))
-    filled = materialize(quoted.where(~(outside_quotes & line.isin("", "\r"))))
-    started = with_running_total(filled, "starts", outside_quotes.cast("int"))
-    in_order = F.sort_array(F.collect_list(F.struct("block", "place", "line"))).getField("line")
-    records = materialize(
-        started.groupBy("file_id", (F.col("starts_before") + F.col("starts") - 1).alias("number")).agg(
-            F.regexp_replace(F.array_join(in_order, "\n"), r"\r\z", "").alias("record")
-        )
-    )
-    headers = records.where(F.col("number") == 0).select("file_id", csv_text.fields(F.col("record")).alias("header"))
-    return attach(records, headers, ["file_id"])
-
-
-def conform(records: DataFrame) -> DataFrame:
-    """Bring every record after the header into the declared schema, whatever its file's layout is.
+def read_deliveries(spark: SparkSession, paths: Sequence[str], multi_line: bool = True) -> DataFrame:
+    """Parse files or folders once into the declared schema, for ``accepted`` and ``quarantined`` to part.
 
     Columns are matched by their header, the first if it is repeated, and are null where a file lacks them.
-    A record with another number of fields than its header gets a struct ``malformed``; for others it is null.
     """
-    split = records.where(F.col("number") > 0).withColumn("fields", csv_text.raw_fields(F.col("record")))
-    found, expected = F.size("fields"), F.size("header")
-    evidence = F.struct(
-        F.col("number").alias("record_number"), found.alias("fields"), expected.alias("header_fields"), "record"
-    )
-    declared = array_of([header for _, header, _ in DELIVERY_SCHEMA])
-    in_order = F.transform(declared, lambda name: F.get("fields", F.array_position("header", name) - 1))
-    texts = F.transform(F.transform(in_order, csv_text.field_text), csv_text.null_if_missing)
-    parsed = split.select("file_id", F.when(found != expected, evidence).alias("malformed"), texts.alias("texts"))
-    typed = {
-        column: _PARSERS[kind](F.get("texts", position)) for position, (column, _, kind) in enumerate(DELIVERY_SCHEMA)
-    }
-    return parsed.withColumns(typed).drop("texts")
+    records = CsvFiles(spark, paths, multi_line).records([header for _, header, _ in DELIVERY_SCHEMA])
+    typed = [_PARSERS[kind](F.get("texts", place)).alias(name) for place, (name, _, kind) in enumerate(DELIVERY_SCHEMA)]
+    return materialize(records.select(file_id_of(F.col("file")).alias("file_id"), *typed, "place", "malformed"))
 
 
-def accepted(conformed: DataFrame) -> DataFrame:
+def accepted(deliveries: DataFrame) -> DataFrame:
     """The well-formed records as typed complaints with their ``file_id``."""
-    return conformed.where(F.col("malformed").isNull()).drop("malformed")
+    return deliveries.where(F.isnull("malformed")).drop("place", "malformed")
+
 
+def numbered(deliveries: DataFrame, name: str) -> DataFrame:
+    """The ``accepted`` records, numbered from 1 by ``file_id`` and then by their place in the file."""
+    return accepted(number_rows(deliveries.where(F.isnull("malformed")), ["file_id", "place"], name))
 
-def quarantined(conformed: DataFrame) -> DataFrame:
-    """The malformed records as written, with where they were found and what is wrong with them."""
-    return conformed.where(F.col("malformed").isNotNull()).select("file_id", "malformed.*")
+
+def quarantined(deliveries: DataFrame) -> DataFrame:
+    """The records with another number of fields than their header, as written, with their number in the file."""
+    places = deliveries.select("file_id", "place.*", "malformed")
+    blocks = places.groupBy("file_id", "block").agg(F.min("row").alias("first"), F.count("*").alias("n"))
+    earlier = F.sum("n").over(Window.partitionBy("file_id").orderBy("block")) - F.col("n")
+    shifts = blocks.select("file_id", "block", (earlier + 1 - F.col("first")).alias("shift"))
+    malformed = places.where(F.isnotnull("malformed"))
+    number = (F.col("row") + F.col("shift")).alias("record_number")
+    return attach(malformed, shifts, ["file_id", "block"]).select("file_id", number, "malformed.*")
 
 
 def header_names(files: DataFrame) -> DataFrame:
@@ -137,11 +79,14 @@ def header_names(files: DataFrame) -> DataFrame:
     )
 
 
-def cells(records: DataFrame) -> DataFrame:
-    """``(header, is_data, value)`` for each field of the well-formed records; missing values are null.
+def cells(files: DataFrame) -> DataFrame:
+    """``(header, is_data, value)`` for each field of the well-formed records in a column ``csv_text`` of whole files.
 
-    Header records are included without values, so that a column with no data still appears.
+    Missing values are null. Header records are included without values, so that a column with no data still appears.
     """
+    text = F.col("csv_text")
+    headed = files.select(text, csv_text.fields(csv_text.header_record(text)).alias("header"))
+    records = headed.select("header", F.posexplode(csv_text.records(text)).alias("number", "record"))
     split = records.withColumn("fields", csv_text.raw_fields(F.col("record")))
     paired = F.when(F.size("fields") == F.size("header"), F.arrays_zip("header", "fields"))
     is_data = F.col("number") > 0

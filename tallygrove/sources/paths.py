@@ -1,5 +1,7 @@
 """Small file operations on any file system that the Spark session can reach."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -33,9 +35,14 @@ class SharedPath:
         """The bytes in this file, or in all files below this folder."""
         return self._files.getContentSummary(self._path).getLength()
 
-    def entries(self) -> int:
-        """The number of files and folders directly inside this folder; 0 if it does not exist."""
-        return len(self._files.listStatus(self._path)) if self.exists() else 0
+    def names(self, pattern: str) -> list[str]:
+        """The names directly inside this folder that fit a regular expression; none if it does not exist."""
+        if not self.exists():
+            return []
+        jvm = self._spark._jvm
+        paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._files.listStatus(self._path))
+        # Fetching them as one text, "{path,path}", saves two calls to the JVM for every entry.
+        return re.findall(rf"/({pattern})[,}}]", getattr(jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths))
 
     def read_text(self) -> str:
         stream = self._files.open(self._path)

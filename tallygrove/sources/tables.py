@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallygrove.cluster import collect_bounded
+from tallygrove.sources.versioned import parquet_paths
 
 CARD = "Credit card or prepaid card"
 MORTGAGE = "Mortgage"
@@ -46,8 +47,8 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_parquet(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read the Parquet file or folder at ``path`` with the declared schema of table ``name``."""
-    return spark.read.schema(SCHEMAS[name]).parquet(path)
+    """Read the Parquet file, folder or job output at ``path`` with the declared schema of table ``name``."""
+    return spark.read.schema(SCHEMAS[name]).parquet(*parquet_paths(spark, path))
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -15,10 +15,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallygrove.cluster import collect_bounded
+from tallygrove.functions.literals import array_of
 from tallygrove.sources.paths import SharedPath
 
+# This many appended parts of one generation become one part of the next, so their number stays small.
+PARTS_PER_GENERATION = 16
+# Appended rows are not rewritten once their part is this large.
+SETTLED_BYTES = 1024**3
+MAX_RANGES = 1_000_000
+
 _WHOLE = "all"
-_BUCKET = "id_bucket"
+_RANGE = "first_id"
+_LOWEST_ID = -(2**63)
+_COMMIT_NAME = r"[0-9]{10}\.json"
 
 
 @dataclass(frozen=True)
@@ -32,20 +42,38 @@ class Commit:
 
 
 @dataclass(frozen=True)
-class IdBuckets:
-    """Splits a table by runs of neighbouring ids, so that a batch of recent ids touches few buckets."""
+class IdRanges:
+    """Splits a table into ranges of about ``ids_per_range`` values of the non-null integer expression ``id``.
+
+    An id starts a range if its hash says so. Ranges therefore keep their size as the table grows, whether
+    its ids are dense or scattered, and a batch can tell from its own ids where they are to be cut.
+    """
+
+    id: str
+    ids_per_range: int = 2**20
+
+    def first_id(self, firsts: Iterable[int]) -> Column:
+        """The start of each row's range, by binary search among the given starts."""
+        starts = sorted({_LOWEST_ID, *firsts})
+        listed = array_of(starts, "long")
+        steps = array_of([2**power for power in reversed(range(len(starts).bit_length()))], "int")
+
+        def advance(place: Column, step: Column) -> Column:
+            return F.when(F.get(listed, place + step) <= F.expr(self.id), place + step).otherwise(place)
+
+        return F.get(listed, F.aggregate(steps, F.lit(0), advance))
 
-    column: str
-    count: int = 64
-    ids_per_run: int = 2**20
+    def touched_by(self, rows: DataFrame, firsts: Iterable[int]) -> set[int]:
+        """The starts of the ranges that ``rows`` fall into, and of those that they open."""
+        opens = F.when(F.xxhash64(F.expr(self.id)) % self.ids_per_range == 0, F.expr(self.id))
+        starts = rows.select(F.explode(F.array(self.first_id(firsts), opens))).dropna().distinct()
+        return {start for (start,) in collect_bounded(starts, MAX_RANGES, "ranges of ids")}
 
-    def number(self) -> Column:
-        run = F.call_function("div", F.col(self.column), F.lit(self.ids_per_run))
-        return F.pmod(run, F.lit(self.count))
 
-    def touched_by(self, rows: DataFrame) -> list[str]:
-        """The part names of the buckets that ``rows`` fall into; at most ``count`` of them."""
-        return [f"{_BUCKET}={row[0]}" for row in rows.select(self.number()).distinct().collect()]
+def sum_counts(rows: DataFrame) -> DataFrame:
+    """Add up rows whose last column is a count and whose others are its key. Zeros drop out."""
+    *keys, count = rows.columns
+    return rows.groupBy(*keys).agg(F.sum(count).alias(count)).where(F.col(count) != 0)
 
 
 class VersionedTable:
@@ -56,24 +84,35 @@ class VersionedTable:
         self._root = SharedPath(spark, path)
         self._commits = self._root / "commits"
         self._own_folders: set[str] = set()
+        self._own_version = 0
 
     def commit(self, version: int | None = None) -> Commit:
         """The newest or the given commit. A table that was never written is at version 0."""
-        version = self._commits.entries() if version is None else version
+        version = self._newest_version() if version is None else version
         if version == 0:
             return Commit(0, {}, {}, {})
         return Commit(**json.loads(self._commit_file(version).read_text()))
 
+    def folders(self) -> list[str]:
+        """The Parquet folders that hold the current rows."""
+        return [f"{self._root}/{folder}" for folder in self.commit().parts.values()]
+
     def read(self, version: int | None = None) -> DataFrame:
         commit = self.commit(version)
         if commit.version == 0:
             raise FileNotFoundError(f"no table has been written to {self._root}")
-        return self._scan(commit.parts.values(), StructType.fromJson(commit.schema))
+        rows = self._scan(commit.parts.values(), StructType.fromJson(commit.schema))
+        return sum_counts(rows) if commit.notes.get("summed") else rows
+
+    def read_or_empty(self, schema: StructType | str) -> DataFrame:
+        """The current rows; none if the table was never written."""
+        return self.read() if self._newest_version() else self._scan([], schema)
 
-    def read_parts(self, schema: StructType | str, names: Sequence[str] | None = None) -> DataFrame:
-        """The rows of the named parts, or of all. A table that was never written has none."""
+    def read_near(self, rows: DataFrame, ranges: IdRanges) -> DataFrame:
+        """The stored rows of the ranges that ``rows`` fall into."""
         parts = self.commit().parts
-        return self._scan([folder for name, folder in parts.items() if names is None or name in names], schema)
+        touched = ranges.touched_by(rows, map(int, parts))
+        return self._scan([folder for first, folder in parts.items() if int(first) in touched], rows.schema)
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = (), **notes: Any) -> DataFrame:
         """Make ``rows`` the whole table and return them as stored."""
@@ -82,33 +121,46 @@ class VersionedTable:
         self._publish(previous, rows.schema, {_WHOLE: folder}, notes)
         return self._scan([folder], rows.schema)
 
-    def append(self, rows: DataFrame, **notes: Any) -> None:
+    def append(self, rows: DataFrame, summed: bool = False, **notes: Any) -> None:
+        """Add rows. If ``summed``, they are changes to counts, which reading and compaction add up."""
         previous = self.commit()
-        folder = self._write(rows)
-        self._publish(previous, rows.schema, previous.parts | {folder: folder}, previous.notes | notes)
+        parts, generation = dict(previous.parts), 0
+        while len(peers := [name for name in parts if name.startswith(f"{generation}:")]) + 1 >= PARTS_PER_GENERATION:
+            rows = rows.unionByName(self._scan([parts.pop(name) for name in peers], rows.schema))
+            generation += 1
+        folder = self._write(sum_counts(rows) if summed else rows)
+        is_settled = not summed and (self._root / folder).size() >= SETTLED_BYTES
+        parts[folder if is_settled else f"{generation}:{folder}"] = folder
+        self._publish(previous, rows.schema, parts, previous.notes | notes | {"summed": summed})
 
     def merge(
         self,
         changes: DataFrame,
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
-        buckets: IdBuckets | None = None,
+        resolve: Callable[[DataFrame, DataFrame], tuple[DataFrame, DataFrame]],
+        ranges: IdRanges,
         **notes: Any,
     ) -> None:
-        """Store ``combine(stored rows, changes)``, reading and rewriting only the buckets that change."""
+        """Rewrite only the ranges that ``changes`` fall into.
+
+        ``resolve(stored, changes)`` gives the stored rows that stay, which are not shuffled, and the rows to add.
+        """
         previous = self.commit()
-        layout = asdict(buckets) if buckets else None
-        if previous.version and previous.notes.get("buckets") != layout:
-            raise ValueError(f"{self._root} is laid out by {previous.notes.get('buckets')}, not by {layout}")
-        if buckets is None:
-            merged = combine(self._scan(previous.parts.values(), changes.schema), changes)
-            parts = {_WHOLE: self._write(merged)}
-        else:
-            touched = buckets.touched_by(changes)
-            merged = combine(self.read_parts(changes.schema, touched), changes)
-            folder = self._write(merged.withColumn(_BUCKET, buckets.number()), [_BUCKET])
-            parts = {name: kept for name, kept in previous.parts.items() if name not in touched}
-            parts |= {name: f"{folder}/{name}" for name in touched if (self._root / folder / name).exists()}
-        self._publish(previous, merged.schema, parts, previous.notes | notes | {"buckets": layout})
+        if previous.version and previous.notes.get("ranges_of") != ranges.id:
+            raise ValueError(f"{self._root} is laid out by {previous.notes.get('ranges_of')}, not by {ranges.id}")
+        parts = dict(previous.parts)
+        touched = ranges.touched_by(changes, map(int, parts))
+        stored = self._scan([parts.pop(str(first)) for first in touched if str(first) in parts], changes.schema)
+        staying, added = (rows.withColumn(_RANGE, ranges.first_id(touched)) for rows in resolve(stored, changes))
+        folder = self._write(staying.unionByName(added.hint("rebalance", _RANGE)), [_RANGE])
+        written = {str(first): f"{folder}/{_RANGE}={first}" for first in touched}
+        parts |= {first: part for first, part in written.items() if (self._root / part).exists()}
+        self._publish(previous, changes.schema, parts, previous.notes | notes | {"ranges_of": ranges.id})
+
+    def _newest_version(self) -> int:
+        """The highest commit. A writer knows its own, and so need not list a long history in every batch."""
+        if self._own_version and not self._commit_file(self._own_version + 1).exists():
+            return self._own_version
+        return int(max(self._commits.names(_COMMIT_NAME), default="0").removesuffix(".json"))
 
     def _commit_file(self, version: int) -> SharedPath:
         return self._commits / f"{version:010d}.json"
@@ -129,6 +181,7 @@ class VersionedTable:
         commit = Commit(previous.version + 1, schema.jsonValue(), dict(parts), dict(notes))
         draft = self._root / f"draft-{uuid.uuid4().hex}"
         self._commit_file(commit.version).create_text(json.dumps(asdict(commit)), draft)
+        self._own_version = commit.version
         self._drop_own_superseded_folders(previous, commit)
 
     def _drop_own_superseded_folders(self, *kept: Commit) -> None:
@@ -142,3 +195,8 @@ class VersionedTable:
 def read_output(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The current rows of table ``name`` in a job's output folder."""
     return VersionedTable(spark, f"{folder}/{name}").read()
+
+
+def parquet_paths(spark: SparkSession, path: str) -> list[str]:
+    """Where the rows of an input lie, be it plain Parquet or a table that another job has written."""
+    return VersionedTable(spark, path).folders() or [path]

@@ -1,9 +1,7 @@
 """Running counts and delays over the stream of exported complaints."""
 
 import datetime
-from collections.abc import Iterator
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,16 +9,12 @@ from pyspark.sql.streaming import StreamingQuery
 from tallygrove.analyses.complaints import RECENT_AFTER, delay_days, with_dates
 from tallygrove.cluster import materialize
 from tallygrove.functions.dates import week_start
-from tallygrove.jobs.complaints import COMPLAINT_BUCKETS, keep_latest
+from tallygrove.jobs.complaints import COMPLAINT_RANGES, keep_latest
 from tallygrove.operators.ranking import latest_per_key
-from tallygrove.sources.versioned import IdBuckets, VersionedTable
-from tallygrove.streaming.runner import add_counts, has_batch, start
+from tallygrove.sources.versioned import IdRanges, VersionedTable
+from tallygrove.streaming.runner import has_batch, start
 
-
-def _publish_whole(figures: DataFrame, output: str, name: str, every: str | None) -> StreamingQuery:
-    """Replace a table by a streaming aggregate after every batch. For aggregates with few groups."""
-    table = VersionedTable(figures.sparkSession, f"{output}/{name}")
-    return start(figures, output, lambda rows, batch_id: table.replace(rows, batch=batch_id), table, every, "complete")
+_WEEK = ["week_start", "submitted_via"]
 
 
 def track_recent_counts(
@@ -29,46 +23,37 @@ def track_recent_counts(
     """Keep ``recent_counts``: the rows received after a day, per product and state."""
     recent = with_dates(feed).where(F.col("date_received") > after)
     counts = recent.groupBy("product", "state").agg(F.count("*").alias("complaints"))
-    return _publish_whole(counts, output, "recent_counts", every)
+    table = VersionedTable(feed.sparkSession, f"{output}/recent_counts")
+    return start(counts, output, lambda rows, batch_id: table.replace(rows, batch=batch_id), table, every, "complete")
 
 
 def track_weekly_delay(feed: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
     """Keep ``weekly_delay``: the mean delay per week of receipt and channel.
 
-    A redelivered row is ignored however much later it comes, and a late row corrects its own week.
+    A redelivered row is ignored however much later it comes, and a late row corrects its own week. Copies
+    are told by an aggregate, because ``dropDuplicates`` on a stream would send them all to one task.
     """
-    delays = with_dates(feed).select(
-        "complaint_id",
-        "exported_at",
-        week_start(F.col("date_received")).alias("week_start"),
-        "submitted_via",
-        delay_days().alias("days"),
-    )
-    weeks = (
-        _thin_out_copies(delays)
-        .dropDuplicates(["complaint_id", "exported_at"])
-        .where(F.col("days").isNotNull())
-        .groupBy("week_start", "submitted_via")
-        .agg(F.count("*").alias("complaints"), F.avg("days").alias("mean_days"))
+    table = VersionedTable(feed.sparkSession, f"{output}/weekly_delay")
+
+    def apply_batch(versions: DataFrame, batch_id: int) -> None:
+        fresh = versions.where(F.col("first_seen") == F.col("last_seen")).select(
+            *_WEEK, F.lit(1).cast("long").alias("complaints"), F.col("days").cast("double").alias("mean_days")
+        )
+        days = F.sum(F.round(F.col("complaints") * F.col("mean_days")))
+        weeks = table.read_or_empty(fresh.schema).unionByName(fresh).groupBy(*_WEEK)
+        totals = weeks.agg(F.sum("complaints").alias("complaints"), (days / F.sum("complaints")).alias("mean_days"))
+        table.replace(totals, batch=batch_id)
+
+    delays = with_dates(feed).withColumns(
+        {"week_start": week_start(F.col("date_received")), "days": delay_days(), "batch_time": F.current_timestamp()}
     )
-    return _publish_whole(weeks, output, "weekly_delay", every)
-
-
-def _thin_out_copies(rows: DataFrame) -> DataFrame:
-    """Drop the copies that lie near each other in a task.
-
-    On a stream, ``dropDuplicates`` shuffles every row, so all copies of one row would meet in one task.
-    """
-
-    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
-
-    return rows.mapInArrow(distinct, rows.schema)
+    versions = delays.where(F.isnotnull("days")).groupBy("complaint_id", "exported_at", *_WEEK, "days")
+    seen = versions.agg(F.min("batch_time").alias("first_seen"), F.max("batch_time").alias("last_seen"))
+    return start(seen, output, apply_batch, table, every, "update")
 
 
 def track_current_counts(
-    feed: DataFrame, output: str, buckets: IdBuckets = COMPLAINT_BUCKETS, every: str | None = None
+    feed: DataFrame, output: str, ranges: IdRanges = COMPLAINT_RANGES, every: str | None = None
 ) -> StreamingQuery:
     """Keep ``current_counts``: complaints per company and product, each under its newest version.
 
@@ -83,9 +68,8 @@ def track_current_counts(
         arrived = materialize(latest_per_key(batch, "complaint_id", "exported_at"))
         # The counts go first, because their change is worked out from the versions before this batch.
         if not has_batch(counts, batch_id):
-            known = versions.read_parts(arrived.schema, buckets.touched_by(arrived))
-            counts.merge(_moves(arrived, known), add_counts, batch=batch_id)
-        versions.merge(arrived, keep_latest, buckets, batch=batch_id)
+            counts.append(_moves(arrived, versions.read_near(arrived, ranges)), summed=True, batch=batch_id)
+        versions.merge(arrived, keep_latest, ranges, batch=batch_id)
 
     return start(feed.select("complaint_id", "exported_at", "company", "product"), output, apply_batch, versions, every)
 

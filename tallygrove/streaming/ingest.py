@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallygrove.cluster import collect_bounded, concurrently, materialize
-from tallygrove.sources.deliveries import accepted, conform, file_id_of, quarantined, read_records
+from tallygrove.sources.deliveries import accepted, file_id_of, quarantined, read_deliveries
 from tallygrove.sources.versioned import VersionedTable
 from tallygrove.streaming.runner import FILES_PER_BATCH, has_batch, start
 
@@ -40,12 +40,11 @@ def ingest_deliveries(
     def apply_batch(arrived: DataFrame, batch_id: int) -> None:
         log = spark.read.schema(LOG_SCHEMA).parquet(delivery_log)
         listed = arrived.coalesce(spark.sparkContext.defaultParallelism)
-        named = materialize(_name_deliveries(listed, log, ledger.read_parts(LEDGER_SCHEMA)))
+        named = materialize(_name_deliveries(listed, log, ledger.read_or_empty(LEDGER_SCHEMA)))
         files = collect_bounded(named, MAX_FILES_PER_BATCH, "files in one batch")
         if unlogged := [file.path for file in files if file.file_name is None]:
             raise ValueError(f"{unlogged[0]} is not in the delivery log")
-        sizes = {file.path: file.length for file in files if file.is_fresh}
-        records = materialize(conform(read_records(arrived.sparkSession, list(sizes), sum(sizes.values()))))
+        records = read_deliveries(arrived.sparkSession, [file.path for file in files if file.is_fresh])
         pending = [(table, part(records)) for table, part in outputs if not has_batch(table, batch_id)]
         concurrently(spark, *[partial(table.append, rows, batch=batch_id) for table, rows in pending])
 
@@ -64,8 +63,14 @@ def ingest_deliveries(
 
 
 def _name_deliveries(arrived: DataFrame, log: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Add each file's ``file_name``, and whether it ``is_fresh``: the first delivery of a name not yet loaded."""
-    firsts = log.groupBy("file_name").agg(F.min_by("file_id", F.struct("delivered_at", "file_id")).alias("first_id"))
-    awaited = firsts.join(ledger, "file_name", "anti")
-    named = arrived.join(log, "file_id", "left").join(awaited, "file_name", "left")
+    """Add each file's ``file_name``, and whether it ``is_fresh``: the first delivery of a name not yet loaded.
+
+    A batch has at most ``MAX_FILES_PER_BATCH`` files, so log and ledger are cut down to its names by broadcast.
+    """
+    own = materialize(log.join(F.broadcast(arrived), "file_id", "semi").select("file_id", "file_name").distinct())
+    names = F.broadcast(own.select("file_name"))
+    first_id = F.min_by("file_id", F.struct("delivered_at", "file_id")).alias("first_id")
+    firsts = log.join(names, "file_name", "semi").groupBy("file_name").agg(first_id)
+    awaited = firsts.join(ledger.join(names, "file_name", "semi"), "file_name", "anti")
+    named = arrived.join(own, "file_id", "left").join(awaited, "file_name", "left")
     return named.withColumn("is_fresh", F.col("file_id").eqNullSafe(F.col("first_id")))

@@ -8,7 +8,6 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallygrove.cluster import is_single_machine
@@ -29,12 +28,6 @@ def has_batch(table: VersionedTable, batch_id: int) -> bool:
     return table.commit().notes.get("batch", -1) >= batch_id
 
 
-def add_counts(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    """Add up two tables whose last column is a count and whose others are its key. Zeros drop out."""
-    *keys, count = changes.columns
-    return stored.unionByName(changes).groupBy(*keys).agg(F.sum(count).alias(count)).where(F.col(count) != 0)
-
-
 def start(
     stream: DataFrame,
     output: str,

@@ -1,62 +1,74 @@
 """Daily moments of sample means, from draws that arrive in any order."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallygrove.cluster import materialize
+from tallygrove.cluster import broadcast_if_small, materialize
 from tallygrove.functions.numbers import finite
 from tallygrove.operators.sampling import SAMPLE_SIZE
-from tallygrove.sources.versioned import IdBuckets, VersionedTable
-from tallygrove.streaming.runner import start
+from tallygrove.sources.versioned import IdRanges, VersionedTable
+from tallygrove.streaming.runner import has_batch, start
 
-SAMPLE_BUCKETS = IdBuckets("sample_id")
+SAMPLE_RANGES = IdRanges("sample_id")
+DAY_RANGES = IdRanges("unix_date(sample_day)", ids_per_range=32)
 
 _SAMPLE = ["experiment", "sample_id"]
+_DAY = ["experiment", "sample_day"]
 
 
 def track_daily_moments(
     draws: DataFrame,
     output: str,
     size: int = SAMPLE_SIZE,
-    buckets: IdBuckets = SAMPLE_BUCKETS,
+    ranges: IdRanges = SAMPLE_RANGES,
     every: str | None = None,
 ) -> StreamingQuery:
     """Keep ``daily_moments``: the count, mean and variance of the complete samples' means per first day.
 
-    A late draw can complete a sample, overfill it or move it to an earlier day. So the stream keeps a few
-    figures for every sample in ``samples``, and works out again the days that a batch's samples span.
+    A late draw can complete a sample, overfill it or move it to an earlier day. So ``samples`` remembers
+    what each sample has contributed; a batch takes that back for its own samples and adds their new figures.
     """
     samples = VersionedTable(draws.sparkSession, f"{output}/samples")
     daily = VersionedTable(draws.sparkSession, f"{output}/daily_moments")
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         changed = materialize(batch)
-        samples.merge(changed, _with_changed_samples, buckets)
-        spanned = F.col("sample_day").between(*changed.agg(F.min("sample_day"), F.max("last_day")).first())
-        complete = samples.read().where(spanned & (F.col("draws") == size))
-        moments = complete.groupBy("experiment", "sample_day").agg(
-            F.count("*").alias("samples"),
-            F.avg("sample_mean").alias("mean_of_means"),
-            F.var_samp("sample_mean").alias("variance_of_means"),
-        )
-        daily.merge(moments, lambda stored, new: _with_new_days(stored, new, spanned), batch=batch_id)
-
-    value, day = finite(F.col("draw_value")), F.col("drawn_at").cast("date")
+        keys = broadcast_if_small(changed.select(*_SAMPLE))
+        # The days go first, because their change is worked out from the samples before this batch.
+        if not has_batch(daily, batch_id):
+            before = samples.read_near(changed, ranges).join(keys, _SAMPLE, "semi")
+            changes = materialize(_moments(changed, size, 1).unionByName(_moments(before, size, -1)))
+            daily.merge(changes, _pool_moments, DAY_RANGES, batch=batch_id)
+        samples.merge(changed, lambda stored, new: (stored.join(keys, _SAMPLE, "anti"), new), ranges, batch=batch_id)
+
+    value = finite(F.col("draw_value"))
     so_far = draws.groupBy(*_SAMPLE).agg(
         F.count(value).alias("draws"),
         F.avg(value).alias("sample_mean"),
-        F.min(day).alias("sample_day"),
-        F.max(day).alias("last_day"),
+        F.min(F.col("drawn_at").cast("date")).alias("sample_day"),
     )
-    return start(so_far, output, apply_batch, daily, every, "update")
+    return start(so_far, output, apply_batch, samples, every, "update")
 
 
-def _with_changed_samples(stored: DataFrame, changed: DataFrame) -> DataFrame:
-    """Replace the changed samples' figures, which is harmless if a batch is repeated."""
-    return stored.join(changed, _SAMPLE, "anti").unionByName(changed)
+def _moments(samples: DataFrame, size: int, sign: int) -> DataFrame:
+    """The daily moments of the complete samples. A negative count marks those that are taken back."""
+    return samples.where(F.col("draws") == size).groupBy(*_DAY).agg(
+        (sign * F.count("*")).alias("samples"),
+        F.avg("sample_mean").alias("mean_of_means"),
+        F.var_samp("sample_mean").alias("variance_of_means"),
+    )
 
 
-def _with_new_days(stored: DataFrame, new: DataFrame, spanned: Column) -> DataFrame:
-    """Replace the spanned days. Rebalancing keeps the files from multiplying with the batches."""
-    return stored.where(~spanned.eqNullSafe(True)).unionByName(new).hint("rebalance")
+def _pool_moments(stored: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Replace the stored days by their moments pooled with the changes (Chan, Golub and LeVeque, 1979)."""
+    count, mean, day = F.col("samples"), F.col("mean_of_means"), Window.partitionBy(*_DAY)
+    pooled_mean = F.try_divide(F.sum(count * mean).over(day), F.sum(count).over(day))
+    within = F.coalesce("variance_of_means", F.lit(0.0)) * (count - F.signum(count))
+    squares = F.greatest(F.sum(within + count * (mean - F.col("pooled_mean")) ** 2), F.lit(0.0))
+    pooled = stored.unionByName(changes).withColumn("pooled_mean", pooled_mean).groupBy(*_DAY).agg(
+        F.sum(count).alias("samples"),
+        F.first("pooled_mean").alias("mean_of_means"),
+        F.try_divide(squares, F.sum(count) - 1).alias("variance_of_means"),
+    )
+    return stored.limit(0), pooled.where(count > 0)

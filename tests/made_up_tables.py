@@ -51,7 +51,7 @@ CSV_FILES = [
     "\n\n",
     ',ZIP code,ZIP code,ZIP_code_1,1st,Région,_x,,Ok?,When,Amount\n,007,8,9,1,é,,,true,2018-02-28,-1.5e3\n'
     'x,10,1,2,2018-01-01,"",,,FALSE,2018-03-01,0.5',
-    '\ufeff"State", "Complaint ID" ,state\n"TX","1.0",y\n"TX", "-5" ,"y"',
+    '\ufeff"State"," Complaint ID" ,state\n"TX","1.0",y\n"TX"," -5" ,"y"',
 ]
 
 

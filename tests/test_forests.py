@@ -3,16 +3,18 @@
 import random
 from collections import Counter, defaultdict
 from statistics import fmean
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
+from pyspark import Broadcast
 from pyspark.sql import functions as F
 
 from tallygrove.jobs.classification import tune_and_classify
 from tallygrove.jobs.comparison import compare_models
 from tallygrove.models.classifier import Classifier
 from tallygrove.models.features import Roles, TrainingSet
-from tallygrove.models.forest import Forests, ForestSettings, plan_forest
+from tallygrove.models.forest import ForestPlan, Forests, ForestSettings, plan_forest
 from tallygrove.models.nodes import Block
 from tallygrove.models.tuning import held_out_predictions, spread_mtry
 from tallygrove.plans import models, sql_parts
@@ -41,6 +43,26 @@ def share_of_obvious_cases_right(predictions, data_dir: str) -> float:
     return fmean(predicted[problem] == product_of[stem] for problem, stem in run_sql(obvious, data_dir)[1])
 
 
+def heap_trees(forest: Forests) -> dict[int, dict]:
+    """Each tree as ``{number in a heap: (feature, threshold, choice)}``."""
+    nodes, trees = {(row.tree, row.node): row for row in forest.nodes().collect()}, defaultdict(dict)
+    pending = [(tree, 1, 1) for tree in range(forest.settings.trees)]
+    for tree, node, number in pending:
+        row = nodes[tree, node]
+        trees[tree][number] = row.feature if row.feature >= 0 else None, row.threshold, row.choice
+        pending += [(tree, row.left_child + side, 2 * number + side) for side in (0, 1) if row.feature >= 0]
+    return trees
+
+
+def ready_made(spark, rows: int, label: str, features: list[str]) -> SimpleNamespace:
+    """In place of a training set: examples whose label and features are expressions of their ``id``."""
+    values = F.array(*[F.expr(feature).cast("int") for feature in features])
+    examples = spark.range(rows).select("id", F.lit(1), F.expr(label).cast("int"), values).toDF(*Block._fields)
+    return SimpleNamespace(
+        spark=spark, labels=["a", "b"], predictors=features, examples=examples, class_rows=lambda: Counter(a=rows)
+    )
+
+
 @pytest.fixture(scope="module")
 def awkward_training(spark, awkward_dir) -> TrainingSet:
     return training_set(spark, awkward_dir)
@@ -59,15 +81,14 @@ def results(spark, medium_dir) -> dict:
         models.feature_ablation,
         models.tune_forest,
         models.saved_model_scoring,
+        models.product_mix_error,
     )
 
 
 def test_votes_can_be_recounted_and_no_tree_votes_out_of_bag_on_its_own_rows(awkward_training):
     plan, examples = plan_forest(awkward_training, 5), awkward_training.examples.collect()
     forest = Forests.fit(awkward_training, [plan], SMALL_FOREST)
-    trees = defaultdict(dict)
-    for row in forest.nodes().collect():
-        trees[row.tree][row.node] = row.feature if row.feature >= 0 else None, row.threshold, row.choice
+    trees = heap_trees(forest)
 
     block = Block(*map(np.array, zip(*examples)))
     votes, unseen_votes = defaultdict(Counter), defaultdict(Counter)
@@ -108,10 +129,37 @@ def test_waves_do_not_change_the_forests(spark, awkward_training, tmp_path):
     assert_rows(Classifier.load(spark, str(tmp_path)).forest.predictions(awkward_training.examples), first_forest)
 
 
-def test_leaves_grow_to_keep_trees_within_their_limit(awkward_training):
-    forest = Forests.fit(awkward_training, [plan_forest(awkward_training, 10)], ForestSettings(trees=5, max_leaves=6))
-    leaves = Counter(row.tree for row in forest.nodes().collect() if row.feature < 0)
-    assert len(leaves) == 5 and 2 <= max(leaves.values()) <= 6
+def test_one_wave_is_broadcast_at_a_time(awkward_training, monkeypatch):
+    forest = Forests.fit(awkward_training, [plan_forest(awkward_training, 3)], SMALL_FOREST, wave_nodes=300)
+    events, broadcast, destroy = [], Forests._broadcast_routers, Broadcast.destroy
+    monkeypatch.setattr(Forests, "_broadcast_routers", lambda *details: events.append("sent") or broadcast(*details))
+    monkeypatch.setattr(Broadcast, "destroy", lambda shared: events.append("freed") or destroy(shared))
+    forest.predictions(awkward_training.examples)
+    assert events == ["sent", "freed"] * 3
+
+
+def test_leaves_of_four_rows_are_grown_on_a_large_table(spark):
+    training, plan = ready_made(spark, 300_000, "id < 60 AND id % 10 < 5", ["least(id, 60)"]), ForestPlan((0,), 1)
+    (tree,) = heap_trees(Forests.fit(training, [plan], ForestSettings(trees=1))).values()
+    keys, leaves = np.arange(100), Counter()
+    for key, copies in zip(keys, plan.tree(0, SMALL_FOREST.seed).weights(Block(keys, np.ones(100), None, None))):
+        leaves[brute_force.leaf_of(tree, [min(key, 60)])] += int(copies)
+    assert min(leaves.values()) == 4
+
+
+def test_a_forest_tree_grows_as_deep_as_its_data_needs(spark):
+    training = ready_made(spark, 4000, "id < 1400", [f"id DIV 20 = {step}" for step in range(70)])
+    forest = Forests.fit(training, [ForestPlan(tuple(range(70)), 70)], ForestSettings(trees=1))
+    assert max(heap_trees(forest)[0]).bit_length() == 71
+    assert forest.predictions(training.examples).where("truth != predicted").isEmpty()
+
+
+def test_rows_beyond_the_fitting_bound_are_scored_and_out_of_every_bag(spark):
+    training = ready_made(spark, 5000, "id % 2", ["id % 2"])
+    forest = Forests.fit(training, [ForestPlan((0,), 1)], ForestSettings(trees=20, max_rows=1000))
+    votes = forest.predictions(training.examples).collect()
+    assert len(votes) == 5000 and all(row.truth == row.predicted for row in votes)
+    assert sum(row.oob_trees < 20 for row in votes) == pytest.approx(1000, rel=0.1)
 
 
 def test_the_labels_of_a_fold_do_not_affect_its_predictions(spark, medium_dir):
@@ -169,11 +217,10 @@ def test_without_any_label_fitting_says_so(spark, empty_dir):
         Classifier.fit(training_set(spark, empty_dir), SMALL_FOREST)
 
 
-@pytest.mark.parametrize("predictors", range(3, 60))
-def test_candidates_come_from_each_third(predictors):
-    assert all(
-        part * predictors / 3 < mtry <= (part + 1) * predictors / 3 for part, mtry in enumerate(spread_mtry(predictors))
-    )
+def test_candidates_come_from_each_third():
+    for predictors in range(3, 60):
+        for part, mtry in enumerate(spread_mtry(predictors)):
+            assert part * predictors / 3 < mtry <= (part + 1) * predictors / 3
 
 
 def test_forest_fits_its_training_rows(results):
@@ -233,6 +280,17 @@ def test_scoring_from_saved_files(results, medium_dir):
     assert share_of_obvious_cases_right(rows, medium_dir) >= 0.85
 
 
+def test_class_errors_are_weighted_by_either_mix(spark, results, medium_dir):
+    rows = {row.product: row for row in results[models.product_mix_error]}
+    errors = [row.class_error for row in rows.values()]
+    unlabelled = read_table(spark, medium_dir, "scoring_complaints")
+    assert sum(row.predicted_rows for row in rows.values()) == unlabelled.count()
+    assert rows[PRODUCTS["vehicle"]].class_error > rows[PRODUCTS["card"]].class_error
+    for share, mean in (("training_share", "training_mix_error"), ("predicted_share", "scoring_mix_error")):
+        (found,) = {row[mean] for row in rows.values()}
+        assert 0.1 < found == pytest.approx(np.dot(errors, [row[share] for row in rows.values()])) and found < 0.3
+
+
 def versions_in(spark, folder) -> dict[str, int]:
     return {table.name: VersionedTable(spark, str(table)).commit().version for table in folder.iterdir()}
 

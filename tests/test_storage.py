@@ -11,15 +11,17 @@ from pyspark.sql import functions as F
 
 from tallygrove import cli
 from tallygrove.cluster import shared_folder
-from tallygrove.jobs import complaints, features
+from tallygrove.jobs import classification, complaints, features, imports
 from tallygrove.jobs.output import Stages
 from tallygrove.jobs.restaurants import CONTROL_COLUMNS, write_chart_tables
+from tallygrove.models.forest import ForestSettings
 from tallygrove.plans.complaints import COMPLAINTS_UPSERT_SQL
 from tallygrove.plans.features import input_paths
-from tallygrove.sources.csv_files import read_csv, write_csv
-from tallygrove.sources.deliveries import read_records
-from tallygrove.sources.tables import read_table, table_path
-from tallygrove.sources.versioned import IdBuckets, VersionedTable, read_output
+from tallygrove.sources import versioned
+from tallygrove.sources.csv_files import CsvFiles, read_csv, write_csv
+from tallygrove.sources.deliveries import accepted, quarantined, read_deliveries
+from tallygrove.sources.tables import read_parquet, read_table, table_path
+from tallygrove.sources.versioned import IdRanges, VersionedTable, read_output
 from tests.comparing import assert_matches_sql, assert_rows
 from tests.made_up_tables import CSV_FILES, HEADER
 
@@ -49,6 +51,33 @@ def test_csv_types_are_inferred_from_all_values(spark, tmp_path):
         read_csv(spark, str(path), "Note string, State string")
 
 
+def test_each_file_is_read_by_its_own_header_and_wrong_lengths_are_refused(spark, tmp_path):
+    files = ["item,calories,sodium\nsoup,100,900\n", "\r\nitem,sodium,fat,calories\r\npie,3000,7,400\r\n"]
+    folder = deliver(tmp_path / "in", files)
+    assert_rows(read_csv(spark, folder), [("soup", 100.0, 900.0, None), ("pie", 400.0, 3000.0, 7.0)])
+    with pytest.raises(ValueError, match="lacks the columns"):
+        read_csv(spark, folder, "item string, fat double")
+    for record in ("tea,1", "tea,1,2,3,4"):
+        Path(folder, "2.csv").write_text(f"item,calories,sodium\n{record}\n")
+        with pytest.raises(SPARK_ERRORS, match=f"malformed record in .*2.csv.*{record}"):
+            read_csv(spark, folder, "item string").count()
+
+
+def test_inferred_tables_are_stored_and_profiled(spark, tmp_path):
+    files = ["at,n,code,none\n2018-01-31T05:00:00.250,1,10,\n", "at,n,code,none\n2018-02-01 06:30,2,07😡,NA\nNA,,,\n"]
+    profile = imports.load_inferred(spark, {"t": deliver(tmp_path / "in", files)}, str(tmp_path / "out"))
+    assert_rows(
+        profile.select("column_name", "position", "inferred_type", "missing", "filled", "mean", "characters"),
+        [
+            ("at", 1, "timestamp", 1, 2, None, None),
+            ("n", 2, "double", 1, 2, 1.5, None),
+            ("code", 3, "string", 1, 2, None, 5),
+            ("none", 4, "boolean", 3, 0, None, None),
+        ],
+    )
+    assert read_output(spark, str(tmp_path / "out"), "t").agg(F.min("at")).first()[0].microsecond == 250_000
+
+
 def test_a_csv_file_of_single_lines_is_read_by_several_tasks(spark, configured, tmp_path):
     path = tmp_path / "input.csv"
     path.write_text("n,twice n\n" + "".join(f"{n},{2 * n}\n" for n in range(500)))
@@ -88,12 +117,21 @@ def test_deliveries_are_typed_or_quarantined_and_a_rerun_replaces_them(spark, tm
     )
 
 
-def test_large_files_are_split_among_tasks_with_the_same_records(spark, configured, tmp_path):
-    long_file = HEADER + "".join(f'\r\n{n},,,"{"line\n" * (n % 4)}""{n}"""{",x" * (n % 5)}\n' for n in range(300))
-    inbox = deliver(tmp_path / "in", [*CSV_FILES, long_file])
-    whole = read_records(spark, [inbox], len(long_file)).collect()
+def test_a_stray_quote_spoils_nothing_whether_or_not_a_file_is_split_among_tasks(spark, configured, tmp_path):
+    lines = [f'{n},,,a 5" screen,,,' if n == 4 else f"{n},,,,,," for n in range(1, 1001)]
+    lines[499], lines[899] = "500,short", "900,,,,,,,long"
+    inbox = deliver(tmp_path / "in", ["\n".join([HEADER, *lines])])
+    expected = [(n, 'a 5" screen' if n == 4 else None) for n in range(1, 1001) if n not in (500, 900)]
     with configured({"spark.sql.files.maxPartitionBytes": "700"}):
-        assert_rows(read_records(spark, [inbox], len(long_file), whole_file_bytes=100), whole)
+        for multi_line in (True, False):
+            records = read_deliveries(spark, [inbox], multi_line)
+            assert_rows(accepted(records).select("complaint_id", "narrative"), expected)
+            assert_rows(quarantined(records), [(0, 500, 2, 7, lines[499]), (0, 900, 8, 7, lines[899])])
+
+
+def test_no_record_is_shuffled_to_meet_its_header(spark, tmp_path):
+    records = CsvFiles(spark, [deliver(tmp_path / "in", CSV_FILES)]).records(["State"])
+    assert "partitioning" not in records._jdf.queryExecution().executedPlan().toString()
 
 
 def test_files_that_are_not_named_by_a_number_get_ids_of_their_own(spark, tmp_path):
@@ -110,12 +148,33 @@ def test_model_inputs_are_imported_from_csv_with_or_without_ids(spark, tmp_path)
     (tmp_path / "train.csv").write_text("Product," + details.format("Mortgage", "Student loan"))
     (tmp_path / "test.csv").write_text("problem_id," + details.format(7, 3))
     paths = [str(tmp_path / name) for name in ("train.csv", "test.csv", "tables")]
-    features.import_csv_inputs(spark, *paths)
-    first, second = ("a\nb", "C", "NY", "01234", "Web"), (None, "C", None, "1", "Web")
-    assert_rows(
-        read_table(spark, paths[2], "training_complaints"), [(0, "Mortgage", *first), (1, "Student loan", *second)]
+    for _ in range(2):
+        imports.import_csv_inputs(spark, *paths)
+    training, scoring = (
+        read_parquet(spark, f"{paths[2]}/{name}", name) for name in ("training_complaints", "scoring_complaints")
     )
-    assert_rows(read_table(spark, paths[2], "scoring_complaints"), [(7, *first), (3, *second)])
+    first, second = ("a\nb", "C", "NY", "01234", "Web"), (None, "C", None, "1", "Web")
+    assert_rows(training, [(1, "Mortgage", *first), (2, "Student loan", *second)])
+    assert_rows(scoring, [(7, *first), (3, *second)])
+
+
+def test_delivered_files_are_numbered_and_classified_once_there_is_enough_to_learn_from(spark, awkward_dir, tmp_path):
+    header = "Complaint ID,Product,Consumer complaint narrative\n"
+    training = deliver(tmp_path / "training", [header + "9,Mortgage,\nbroken\n8,mortgage,escrow\n"])
+    scoring = deliver(tmp_path / "scoring", ["Consumer complaint narrative,Complaint ID\ncollege,2\nescrow,1\n"])
+    stop_words, output, forest = table_path(awkward_dir, "stop_words"), str(tmp_path / "out"), ForestSettings(trees=5)
+
+    def run():
+        found = classification.classify_deliveries(spark, training, scoring, stop_words, output, forest)
+        return found.where("complaint_id != 9").select("dataset", "row_id", "complaint_id", "usable", "predicted")
+
+    unusable = [("training", 2, 8, False), ("scoring", 1, 2, False), ("scoring", 2, 1, False)]
+    assert_rows(run(), [(*row, None) for row in unusable])
+    topics = [("Mortgage", "escrow"), ("Student loan", "college")] * 20
+    Path(training, "10.csv").write_text(header + "".join(f"{-n},{','.join(topic)}\n" for n, topic in enumerate(topics)))
+    learned = [("training", n + 3, -n, True, product) for n, (product, _) in enumerate(topics)]
+    assert_rows(run(), [(*row, product) for row, (product, _) in zip(unusable, topics)] + learned)
+    assert_rows(read_output(spark, output, "quarantine"), [("training", 0, 2, 1, 3, "broken")])
 
 
 def test_answers_from_the_command_line(spark, awkward_dir, tmp_path):
@@ -157,36 +216,57 @@ def test_typed_feed_has_a_folder_per_year_and_is_not_doubled(spark, awkward_dir,
 
 def test_merging_survives_a_stop_and_any_order_or_repeat(spark, awkward_dir, tmp_path):
     feed, output = read_table(spark, awkward_dir, "complaints"), str(tmp_path)
-    buckets = IdBuckets("complaint_id", count=4, ids_per_run=100)
+    ranges = IdRanges("complaint_id", ids_per_range=50)
     late, early = feed.where("exported_at >= '2018-06-01'"), feed.where("exported_at < '2018-06-01'")
     table = VersionedTable(spark, f"{output}/current_complaints")
 
     failing = early.withColumn("issue", F.raise_error("disk on fire").cast("string"))
     with pytest.raises(SPARK_ERRORS, match="disk on fire"):
-        complaints.merge_exports(spark, {"late": late, "early": failing}, output, buckets)
+        complaints.merge_exports(spark, {"late": late, "early": failing}, output, ranges)
     assert table.read().count() == late.select("complaint_id").distinct().count()
 
-    merged = complaints.merge_exports(spark, {"late": failing, "early": early, "late again": late}, output, buckets)
+    merged = complaints.merge_exports(spark, {"late": failing, "early": early, "late again": late}, output, ranges)
     assert table.commit().version == 3
     assert_matches_sql(merged, COMPLAINTS_UPSERT_SQL, awkward_dir)
 
 
-def test_a_merge_rewrites_only_the_buckets_it_touches(spark, tmp_path):
-    table, buckets = VersionedTable(spark, str(tmp_path)), IdBuckets("id", 4, 10)
+def test_a_merge_rewrites_as_much_after_ten_times_the_history(spark, tmp_path):
+    ranges = IdRanges("id", 200)
 
     def unite(stored, changes):
-        return stored.unionByName(changes).distinct()
-
-    table.merge(spark.range(30), unite, buckets)
-    before = table.commit().parts
-    table.merge(spark.range(25, 35), unite, buckets)
-    assert sorted(name for name, folder in table.commit().parts.items() if before.get(name) == folder) == [
-        "id_bucket=0",
-        "id_bucket=1",
-    ]
-    assert_rows(table.read(), [(n,) for n in range(35)])
+        return stored.join(changes, "id", "anti"), changes
+
+    def rewritten(history: int) -> int:
+        table = VersionedTable(spark, str(tmp_path / str(history)))
+        table.merge(spark.range(-history, 0), unite, ranges)
+        before = table.folders()
+        table.merge(spark.range(-5, 500), unite, ranges)
+        assert_rows(table.read(), [(n,) for n in range(-history, 500)])
+        return spark.read.parquet(*set(table.folders()) - set(before)).count()
+
+    assert rewritten(1000) == rewritten(10_000) < 1500
     with pytest.raises(ValueError, match="is laid out by"):
-        table.merge(spark.range(1), unite, IdBuckets("id", 5, 10))
+        VersionedTable(spark, str(tmp_path / "1000")).merge(spark.range(1), unite, IdRanges("-id"))
+
+
+def test_a_table_survives_a_stray_file_and_a_removed_commit(spark, tmp_path):
+    for rows in (1, 2, 3):
+        VersionedTable(spark, str(tmp_path)).replace(spark.range(rows))
+    (tmp_path / "commits" / "_keep").touch()
+    assert VersionedTable(spark, str(tmp_path)).read().count() == 3
+    for version in (1, 2):
+        (tmp_path / "commits" / f"{version:010d}.json").unlink()
+    assert VersionedTable(spark, str(tmp_path)).read().count() == 3
+
+
+@pytest.mark.parametrize("summed", [False, True])
+def test_appended_parts_are_compacted_by_generation(spark, tmp_path, monkeypatch, summed):
+    monkeypatch.setattr(versioned, "PARTS_PER_GENERATION", 2)
+    table = VersionedTable(spark, str(tmp_path))
+    for _ in range(5):
+        table.append(spark.range(1).selectExpr("'word' AS key", "2L AS count"), summed)
+    assert len(table.folders()) == 2
+    assert_rows(table.read(), [("word", 10)] if summed else [("word", 2)] * 5)
 
 
 def test_a_table_frees_only_versions_that_it_wrote_itself(spark, tmp_path):

@@ -107,11 +107,11 @@ def test_weekly_delay_ignores_redelivered_rows(replay, awkward_dir):
 
 def test_a_flood_of_copies_does_not_reach_the_state_store(spark, tmp_path):
     copy = (1, "1/2/18", "1/5/18", *[None] * 6, "Web", START)
-    write_table(tmp_path / "in" / "flood.parquet", "complaints", [copy] * 30_000)
+    write_table(tmp_path / "in" / "flood.parquet", "complaints", [copy] * 30_000 + [(2, "undated", *copy[2:])])
     query = track_weekly_delay(read_stream(spark, str(tmp_path / "in"), "complaints"), str(tmp_path / "out"))
     query.awaitTermination()
-    (seen,) = (state for state in query.lastProgress["stateOperators"] if state["operatorName"] == "dedupe")
-    assert seen["customMetrics"]["numDroppedDuplicateRows"] < 10
+    (seen,) = query.lastProgress["stateOperators"]
+    assert seen["customMetrics"]["rocksdbGetCount"] < 10 and seen["numRowsTotal"] == 1
     assert_rows(read_output(spark, str(tmp_path / "out"), "weekly_delay"), [(START.date(), "Web", 1, 3.0)])
 
 
@@ -136,6 +136,15 @@ def test_keywords(spark, replay, awkward_dir):
     assert_matches_sql(replay("training_complaints", job, "keywords"), CLASS_KEYWORDS_SQL, awkward_dir)
 
 
+def test_a_stem_that_was_no_contender_still_rises_to_the_top(spark, tmp_path):
+    batches = [("bank " * 5 + "card " * 4 + "fee", ("bank", 5)), ("fee fee", ("bank", 5)), ("fee fee fee", ("fee", 6))]
+    for number, (narrative, leader) in enumerate(batches):
+        write_table(tmp_path / "in" / f"{number}.parquet", "training_complaints", [(number, "Mortgage", narrative)])
+        stream = read_stream(spark, str(tmp_path / "in"), "training_complaints")
+        track_keywords(stream, [], str(tmp_path / "out"), k=1, contenders_per_keyword=2).awaitTermination()
+        assert_rows(read_output(spark, str(tmp_path / "out"), "keywords"), [("Mortgage", *leader, 1)])
+
+
 def test_samples_fill_up_across_batches(replay, awkward_dir):
     expected = f"""WITH {sql.MEANS}
         SELECT experiment, sample_day, count(*) AS samples, avg(sample_mean) AS mean_of_means,

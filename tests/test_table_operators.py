@@ -4,6 +4,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -11,7 +12,9 @@ from tallygrove.cluster import BROADCAST_SETTING, collect_bounded, fits_broadcas
 from tallygrove.operators import columns, ranking
 from tallygrove.operators.correlation import correlation_matrix
 from tallygrove.operators.joins import Lookup, natural_join
+from tallygrove.operators.pivots import pivot_counts
 from tallygrove.operators.quantiles import box_statistics, quantiles
+from tallygrove.operators.summaries import rank_levels
 from tallygrove.operators.terms import count_cleaned_words
 from tallygrove.operators.variance import near_zero_variance
 from tests.comparing import assert_rows
@@ -175,3 +178,24 @@ def test_a_stop_phrase_is_found_across_spaces(spark):
     texts = spark.createDataFrame([("As well as cards, as is well known",)], "text string")
     counts = count_cleaned_words(texts, "text", ["as well as", "is"])
     assert_rows(counts, [("cards", 1), ("as", 1), ("well", 1), ("known", 1)])
+
+
+def test_levels_are_ordered_by_mean_or_by_median(spark):
+    values = [("a", 1.0), ("a", 2.0), ("a", 90.0), (None, 5.0), (None, math.nan), ("c", None)]
+    rows = spark.createDataFrame(values, "level string, value double")
+    assert_rows(rank_levels(rows, "level", "value").drop("total"), [(None, 5.0, 1), ("a", 31.0, 2), ("c", None, 3)])
+    by_median = rank_levels(rows, "level", "value", "median").drop("total", "mean")
+    assert_rows(by_median, [("a", 2.0, 1), (None, 5.0, 2), ("c", None, 3)])
+
+
+def test_a_pivot_loses_no_value_or_fails(spark):
+    values = ["CA", "ca", "CA ", "CA_", "", "null", None, "CA"]
+    rows = spark.createDataFrame([("x", value) for value in values], "s_ string, s string")
+    pivot = pivot_counts(rows, ["s_"], "s")
+    assert pivot.wide.columns == ["s_", "s__1", "s_CA", "s_CA_", "s_CA__1", "s_ca_1", "s_null", "s_null_1"]
+    assert_rows(pivot.wide, [("x", 1, 2, 1, 1, 1, 1, 1)])
+    assert_rows(pivot.legend, zip(range(7), pivot.wide.columns[1:], ["", "CA", "CA ", "CA_", "ca", "null", None]))
+    with pytest.raises(ValueError, match="more than 6 values"):
+        pivot_counts(rows, [], "s", max_columns=6)
+    with pytest.raises(PySparkException, match="no column for s"):
+        columns.pivot_wide(rows.withColumn("n", F.lit(1)), [], "s", "n", ["CA"]).collect()
