@@ -11,7 +11,7 @@ a large run of exact copies be cut into slices.
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallygrove.cluster import materialize, shuffle_width
@@ -61,16 +61,17 @@ def number_rows_within(
     return _as_row_numbers(running_totals(rows.withColumn("_row", F.lit(1)), by, order, ["_row"]), name, size)
 
 
+def slice_of_hash(spark: SparkSession, hashes: str) -> Column:
+    """Slices for rows in the order of a hash. Hashes are evenly spread, so their leading bits will do."""
+    return F.shiftright(hashes, 64 - (4 * shuffle_width(spark)).bit_length())
+
+
 def number_rows_at_random(
     rows: DataFrame, by: Sequence[str], key: str, seed: int, name: str = "rank", size: str | None = None
 ) -> DataFrame:
-    """Number the rows of each group in an order that depends only on ``seed`` and their unique ``key``.
-
-    Hashes are evenly spread, so their leading bits make the slices and nothing has to be sampled or stored.
-    """
-    bits = (4 * shuffle_width(rows.sparkSession)).bit_length()
+    """Number the rows of each group in an order that depends only on ``seed`` and their unique ``key``."""
     drawn = rows.withColumn("_draw", F.xxhash64(F.lit(seed), key))
-    sliced = drawn.withColumns({SLICE: F.shiftright("_draw", 64 - bits), "_row": F.lit(1)})
+    sliced = drawn.withColumns({SLICE: slice_of_hash(rows.sparkSession, "_draw"), "_row": F.lit(1)})
     return _as_row_numbers(running_totals_of_slices(sliced, by, ["_draw", key], ["_row"]), name, size).drop("_draw")
 
 

@@ -199,4 +199,5 @@ def read_output(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def parquet_paths(spark: SparkSession, path: str) -> list[str]:
     """Where the rows of an input lie, be it plain Parquet or a table that another job has written."""
-    return VersionedTable(spark, path).folders() or [path]
+    folders = VersionedTable(spark, path).folders() if SharedPath(spark, path).is_folder() else []
+    return folders or [path]
