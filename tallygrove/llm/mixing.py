@@ -23,7 +23,7 @@ from tallygrove.functions.literals import pick
 from tallygrove.llm.arrays import indices, total
 from tallygrove.llm.corpus import constant_table, text_or_empty, words_of
 from tallygrove.operators.joins import Lookup, attach
-from tallygrove.operators.ranking import running_totals
+from tallygrove.operators.ranking import SLICE, running_totals_of_slices, slice_of_hash
 
 # The weight of each value of a column, or a function from its values (in code-point order, null last) to theirs.
 type Weights = Mapping[str | None, float] | Callable[[Sequence[str | None]], Iterable[float]]
@@ -212,6 +212,7 @@ def _round(sized: DataFrame, rates: DataFrame) -> DataFrame:
     whole = ((words - spare) / F.col("cell_size")).cast("int")
     quotas = materialize(rates.select("cell", "rate", whole.alias("whole_copies"), spare.alias("spare_words")))
     draws = sized.groupBy("cell", "draw").agg(F.sum("size").alias("size"))
-    in_line = Lookup(quotas, ["cell"]).attach(running_totals(draws, ["cell"], ["draw"], ["size"]))
+    sliced = draws.withColumn(SLICE, slice_of_hash(sized.sparkSession, "draw"))
+    in_line = Lookup(quotas, ["cell"]).attach(running_totals_of_slices(sliced, ["cell"], ["draw"], ["size"]))
     fits = F.col("size_before") + F.col("size") / 2 < F.col("spare_words")
     return in_line.groupBy("cell", "rate", "whole_copies").agg(F.max(F.when(fits, F.col("draw"))).alias("last_draw"))
