@@ -12,6 +12,7 @@ from tallygrove.functions.literals import array_of
 from tallygrove.llm.arrays import total
 from tallygrove.llm.boosting import BoostedTrees, BoostingSettings
 from tallygrove.llm.corpus import bounded_sample, text_or_empty
+from tallygrove.operators.joins import Lookup
 
 # Words in a host name that mark advertising, adult, gambling, drug and spam sites.
 UNWANTED_HOST_WORDS = ("ads", "adult", "bets", "betting", "casino", "pills", "poker", "porn", "spam", "viagra", "xxx")
@@ -89,7 +90,7 @@ def label_by_host_words(pages: DataFrame, words: Sequence[str] = UNWANTED_HOST_W
 
 @dataclass(frozen=True)
 class UrlClassifier:
-    suffixes: DataFrame
+    suffixes: Lookup
     trees: BoostedTrees
 
     @classmethod
@@ -100,16 +101,19 @@ class UrlClassifier:
         settings: BoostingSettings = BoostingSettings(),
         seed: int = 1,
     ) -> "UrlClassifier":
-        """Learn from at most ``max_examples`` rows of ``(url, blocked)``; rows with a null are ignored."""
-        usable = labelled.select("url", F.col("blocked").alias("label")).dropna()
-        sample = bounded_sample(usable, ["url", "label"], max_examples, seed)
-        examples = materialize(describe_urls(sample.repartition(shuffle_width(labelled.sparkSession))))
-        overall = examples.agg(F.avg(F.col("label").cast("int"))).first()[0] or 0.0
+        """Learn from rows of ``(url, blocked)``; those with a null are ignored.
+
+        The statistics of suffixes cover all rows, and the trees are fitted on ``max_examples`` of them at most.
+        """
+        usable = materialize(labelled.select("url", F.col("blocked").alias("label")).dropna())
+        overall = usable.agg(F.avg(F.col("label").cast("int"))).first()[0] or 0.0
         excess = (F.count_if("label") - overall * F.count("*")) / (F.count("*") + _PRIOR_EXAMPLES)
-        statistics = examples.groupBy(F.xxhash64("suffix")).agg(F.count("*"), excess)
-        suffixes = materialize(statistics.toDF("suffix_hash", *_SUFFIX_FEATURES))
-        features = [*_lexical_features(), *_SUFFIX_FEATURES]
-        return cls(suffixes, BoostedTrees.fit(_with_suffix_statistics(examples, suffixes), features, settings))
+        statistics = describe_urls(usable).groupBy("suffix").agg(F.count("*"), excess)
+        suffixes = Lookup(materialize(statistics.toDF("suffix", *_SUFFIX_FEATURES)), ["suffix"])
+        sample = bounded_sample(usable, usable.columns, max_examples, seed)
+        described = describe_urls(sample.repartition(shuffle_width(labelled.sparkSession)))
+        examples = materialize(_with_suffix_statistics(described, suffixes))
+        return cls(suffixes, BoostedTrees.fit(examples, [*_lexical_features(), *_SUFFIX_FEATURES], settings))
 
     def score(self, urls: DataFrame) -> DataFrame:
         """``describe_urls`` with each address's ``block_probability``."""
@@ -117,10 +121,8 @@ class UrlClassifier:
         return described.withColumn("block_probability", self.trees.probability())
 
 
-def _with_suffix_statistics(described: DataFrame, suffixes: DataFrame) -> DataFrame:
-    # Three numbers for each example at most.
-    joined = described.join(F.broadcast(suffixes), F.xxhash64("suffix") == F.col("suffix_hash"), "left")
-    return joined.fillna(0, subset=_SUFFIX_FEATURES)
+def _with_suffix_statistics(described: DataFrame, suffixes: Lookup) -> DataFrame:
+    return suffixes.attach(described).fillna(0, subset=_SUFFIX_FEATURES)
 
 
 def _fitting_rule(rules: Sequence[UrlRule]) -> Column:
