@@ -27,7 +27,7 @@ EQUIVALENT_SPELLINGS = {
 # A line that claims copyright, up to a reservation of rights if it has one. Wrapped sentences that merely
 # begin with the word lack the sign or the year.
 _COPYRIGHT_LINE = (
-    r"(?m)^[^\p{L}\p{N}\n(©]*+(?:copyright\h*+(?:\(c\)|©|[\[<]|[0-9]{4})|©|\(c\)\h*+[0-9]{4})"
+    r"(?md)^[^\p{L}\p{N}\n(©]*+(?:copyright\h*+(?:\(c\)|©|[\[<]|[0-9]{4})|©|\(c\)\h*+[0-9]{4})"
     r".*?(?=all rights reserved|$)"
 )
 _VERSION_WORD = r"version(?=\s*+[0-9])"

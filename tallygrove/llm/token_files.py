@@ -61,11 +61,13 @@ def write_tokens(
     ``tokenizer_file`` is a ``tokenizers`` definition on the submitting machine. The ``metadata`` columns are
     stored as the fields of a column of that name. A null or empty text gives ``end_id`` alone. Every row is
     written, repeated ones too; null ids come last, and equal ids in the order of their texts' hashes.
+    Bytes that are not UTF-8 are encoded as the replacement character.
     """
     spark = documents.sparkSession
     extras = [F.struct(*metadata).alias("metadata")] if metadata else []
+    text = F.make_valid_utf8("text").alias("text")
     # Ordering by origin as well lets a long run of equal rows span several shards.
-    keyed = documents.select("doc_id", *extras, "text", text_hash(), F.spark_partition_id().alias("origin"))
+    keyed = documents.select("doc_id", *extras, text, text_hash(), F.spark_partition_id().alias("origin"))
     ordered = keyed.orderBy(F.asc_nulls_last("doc_id"), "text_hash", "origin").drop("text_hash", "origin")
     schema = StructType([*ordered.drop("text").schema, *StructType.fromDDL(_ENCODED)])
     # A worker keeps a broadcast value from task to task, and with it the encoder's cache.
