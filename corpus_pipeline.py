@@ -1,41 +1,63 @@
 """From raw documents to token files for training: filter, deduplicate, decontaminate, mix and encode.
 
 Each stage takes the session, the documents that its predecessor kept and the folder of the input tables. All
-but the last return documents with their columns unchanged, and each treats nulls, empty texts and repeated
-rows as its operator documents.
+but the last return documents with all their columns unchanged, whatever those are called. Texts of any length
+are used whole, and no documents give no documents.
 """
 
+import argparse
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallygrove.cluster import new_folder, spread
+from tallygrove.jobs.output import Stages
 from tallygrove.llm.corpus import read_corpus_table
 from tallygrove.llm.decontamination import decontaminate
 from tallygrove.llm.near_duplicates import drop_near_duplicates
 from tallygrove.llm.queries import fit_quality_classifier, plan_source_mixture, through_token_files
+from tallygrove.llm.token_files import write_tokens
+from tallygrove.session import build_session
+from tallygrove.sources.tables import table_path
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier rejects, which is fitted on the labelled documents in ``sf_dir``."""
+    """Drop the documents that a classifier rejects, which is fitted on the labelled documents in ``sf_dir``.
+
+    Only the text counts, and null as empty, so repeated rows stay or go together. Without labels all stay.
+    """
     return fit_quality_classifier(spark, sf_dir).keep_good(spread(docs))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least id of each group under a similarity of 0.8 on five-word shingles, and keep it once."""
+    """Keep the least id of each group under a similarity of 0.8 on five-word shingles.
+
+    Rows without words or without an id are in no group and stay. Rows equal in id and text stay once.
+    """
     return drop_near_duplicates(spread(docs))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the benchmark in ``sf_dir``."""
+    """Drop every row whose text holds an item of the benchmark in ``sf_dir``, even if its id is null or repeated.
+
+    Null and empty texts stay.
+    """
     return decontaminate(spread(docs), read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each document up to three times, so that the sources meet their weights. Copies keep their id."""
+    """Take each document up to three times, so that the sources meet their weights. Copies keep their id.
+
+    Null is a source of its own, null and empty texts weigh nothing, and repeated rows get equal copies.
+    """
     return plan_source_mixture(docs).apply(docs)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write every row to token files and return it from there as ``doc_id``, ``start``, ``n_tokens`` and ``ids``."""
+    """Write every row to token files and return it from there as ``doc_id``, ``start``, ``n_tokens`` and ``ids``.
+
+    Copies follow each other, null ids come last, and a null or empty text has only the end id.
+    """
     return through_token_files(docs)
 
 
@@ -56,3 +78,29 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
+
+
+def build_corpus(spark: SparkSession, tables: str, work: str, output: str, tokenizer: str, end_id: int) -> None:
+    """Write the token files of the documents in ``tables``, with language and source, to the new folder ``output``.
+
+    Each stage's documents are kept in ``work``, and a rerun on the same input goes on after the last finished one.
+    """
+    stored = Stages(spark, work, [table_path(tables, name) for name in ("documents", "labels", "benchmark")])
+    docs = read_corpus_table(spark, tables, "documents")
+    for name, stage in STAGES[:-1]:
+        docs = stored.table(name, partial(stage, spark, docs, tables))
+    write_tokens(docs, output, tokenizer, end_id, ["lang", "source"])
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=build_corpus.__doc__.replace("``", ""))
+    parser.add_argument("--master", help="the Spark master; leave it out under spark-submit")
+    for path in ("--tables", "--work", "--output", "--tokenizer"):
+        parser.add_argument(path, required=True, metavar="PATH")
+    parser.add_argument("--end-id", required=True, type=int, help="the id that ends each document")
+    options = vars(parser.parse_args())
+    build_corpus(build_session(options.pop("master")), **options)
+
+
+if __name__ == "__main__":
+    main()
