@@ -1,9 +1,12 @@
+import os
 from collections import Counter
 
 import pytest
 
 import corpus_pipeline
 from tallygrove.llm.corpus import read_corpus_table
+from tallygrove.llm.queries import TOKENIZER_FILE
+from tallygrove.llm.token_files import read_tokens
 from tests.llm.made_up import ODD_TEXTS, assert_passed_through, documents, with_clashing_columns
 
 
@@ -44,3 +47,19 @@ def test_the_whole_run_gives_one_gapless_stream_of_tokens(spark, small_dir, tmp_
     assert bool(rows) == bool(share)
     assert [row.start for row in rows] == [0, *(row.start + len(row.ids) for row in rows)][:-1]
     assert [row.doc_id for row in rows] == sorted(row.doc_id for row in rows)
+
+
+def test_a_second_build_reuses_the_finished_stages(spark, small_dir, tmp_path, monkeypatch):
+    runs = []
+
+    def keep_three(session, docs, data_dir):
+        runs.append(data_dir)
+        return docs.where("doc_id < 3")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("three", keep_three), corpus_pipeline.STAGES[-1]])
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    for output in (str(tmp_path / "first"), str(tmp_path / "second")):
+        corpus_pipeline.build_corpus(spark, small_dir, str(tmp_path / "work"), output, tokenizer, 50256)
+        rows = read_tokens(spark, output).orderBy("start").collect()
+        assert [(row.doc_id, row.ids[-1], len(row.metadata)) for row in rows] == [(n, 50256, 2) for n in range(3)]
+    assert runs == [small_dir]
