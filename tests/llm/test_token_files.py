@@ -29,7 +29,7 @@ def plain_ids(texts, name=TOKENIZER_FILE):
 @pytest.mark.parametrize("cached_ids", [10, 1_000_000])
 def test_remembered_pieces_give_the_ids_of_whole_texts(name, cached_ids, monkeypatch):
     monkeypatch.setattr("tallygrove.llm.encoder.MAX_CACHED_IDS", cached_ids)
-    bits = [*" \n\t\r\x1c\x85\u00a0\u1680\u2003\u2028\u3000à×😀中1.!'", " ", " ", "\n", "'s", "word", "<|endoftext|>"]
+    bits = [*" \n\t\r\x1c\x85\u00a0\u1680\u2003\u2028\u3000à×😀中1.!'  \n", "'s", "word", "<|endoftext|>"]
     texts = ["".join(random.Random(seed).choices(bits, k=seed % 40)) for seed in range(2000)] + ODD_TEXTS
     with open(tokenizer_file(name), encoding="utf-8") as definition:
         encoder = Encoder(definition.read())
