@@ -3,7 +3,7 @@
 Windows of about an item's length slide over every document. Where a window's SimHash is near an item's,
 the passage that the item would cover there is compared with it exactly. Only those passages are shuffled.
 
-Document windows start at every fourth word. An item is therefore fingerprinted in windows at least three
+Document windows start at every fourth word. An item is therefore fingerprinted in windows a few
 words shorter than itself, at four neighbouring offsets, and one of them lines up with any exact copy.
 """
 
@@ -23,6 +23,7 @@ from tallygrove.llm.simhash import BLOCKS, flip_masks, join_within_radius, windo
 # An item uses the largest of these window sizes that fits; several windows of the last cover a longer one.
 WINDOW_SIZES = (1, 3, 7, 11, 15, 23, 31, 47)
 MAX_STRIDE = 4
+SHORT_WORD_BYTES = 4
 
 
 @dataclass(frozen=True)
@@ -31,9 +32,10 @@ class LeakSettings:
 
     ``min_similarity`` bounds the weighted Jaccard similarity of two sets of ``shingle_words``-word shingles. A
     shingle weighs one over the number of items that hold it, so the wording of a shared template proves little.
-    Items under ``min_item_words`` words occur by chance and match nothing. ``radius`` is in bits of 64; a
-    radius of 3 needs an index 17 times smaller and finds fewer edited copies. An index of more than
-    ``entries_per_pass`` entries is split, and the corpus is read once for each part.
+    Single words and items under ``min_item_words`` words occur by chance and match nothing.
+
+    ``radius`` is in bits of 64; a radius of 3 needs an index 17 times smaller and finds fewer edited copies.
+    An index of more than ``entries_per_pass`` entries is split, and the corpus is read once for each part.
     """
 
     min_similarity: float = 0.5
@@ -49,6 +51,19 @@ def _plain_words(text: Column) -> Column:
     return F.regexp_extract_all(folded, F.lit(r"[\p{L}\p{N}\p{M}]+"), 0)
 
 
+def _with_hashes(rows: DataFrame) -> DataFrame:
+    """Add the ``hashes`` that vote in fingerprints: one for each of the ``words`` but the last.
+
+    Short words are the common ones, and would bring all windows near each other. They are hashed together
+    with the word after them.
+    """
+
+    def vote(word: Column, place: Column) -> Column:
+        return F.xxhash64(word, F.when(F.octet_length(word) <= SHORT_WORD_BYTES, F.get("words", place + 1)))
+
+    return rows.withColumn("hashes", F.slice(F.transform("words", vote), 1, F.greatest(F.size("words") - 1, F.lit(0))))
+
+
 def _shingles(words: Column, size: int) -> Column:
     """The distinct runs of ``size`` words; fewer words make one run."""
 
@@ -67,7 +82,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, settings: LeakSetting
     null. Null and empty texts match nothing.
     """
     worded = benchmark.select("item_id", _plain_words(text_or_empty()).alias("words"))
-    distinct = worded.where(F.size("words") >= max(settings.min_item_words, 1)).groupBy("words")
+    distinct = worded.where(F.size("words") >= max(settings.min_item_words, 2)).groupBy("words")
     items = materialize(distinct.agg(F.min("item_id").alias("item_id")).withColumn("item", F.xxhash64("words")))
     weighted = broadcast_if_small(materialize(_weighted_shingles(items, settings.shingle_words)))
     corpus = documents.select("doc_id", text_hash(), _plain_words(text_or_empty()).alias("words"))
@@ -88,20 +103,20 @@ def decontaminate(documents: DataFrame, benchmark: DataFrame, settings: LeakSett
 
 def _candidate_passages(corpus: DataFrame, items: DataFrame, settings: LeakSettings) -> DataFrame:
     """For each ``item`` near a window, the ``passage`` of the item's length that starts at ``first_word``."""
-    length = F.size("words")
-    shortest = items.agg(F.min(length)).first()[0] or WINDOW_SIZES[-1]
-    stride = min(MAX_STRIDE, (shortest + 1) // 2)
-    own_size = F.array_max(F.filter(array_of(WINDOW_SIZES, "int"), lambda size: size + stride - 1 <= length))
+    length, votes = F.size("words"), F.size("words") - 1
+    fewest_votes = items.agg(F.min(votes)).first()[0] or WINDOW_SIZES[-1]
+    stride = min(MAX_STRIDE, (fewest_votes + 1) // 2)
+    own_size = F.array_max(F.filter(array_of(WINDOW_SIZES, "int"), lambda size: size + stride - 1 <= votes))
     sizes = sorted(items.agg(F.collect_set(own_size)).first()[0]) or WINDOW_SIZES[:1]
 
     start, size = F.col("start"), F.col("size")
-    tiles_item = (size == own_size) & ((start % size < stride) | (start + size + stride > length))
-    tiling = window_fingerprints(items.select("item", "words"), sizes, 1).where(tiles_item)
+    tiles_item = (size == own_size) & ((start % size < stride) | (start + size + stride > votes))
+    tiling = window_fingerprints(_with_hashes(items.select("item", "words")), sizes, 1).where(tiles_item)
     indexed = materialize(tiling.select("item", length.alias("length"), start.alias("offset"), "size", "fingerprint"))
     entries = indexed.count() * BLOCKS * len(flip_masks(settings.radius))
     passes = max(1, math.ceil(entries / settings.entries_per_pass))
 
-    windows = window_fingerprints(corpus, sizes, stride)
+    windows = window_fingerprints(_with_hashes(corpus), sizes, stride)
     aligned = start - F.col("offset")
     first_word = F.greatest(aligned, F.lit(0))
     passage = F.slice("words", first_word + 1, F.col("length") + aligned - first_word)

@@ -21,13 +21,12 @@ _WORDS_PER_STEP = 4
 
 
 def window_fingerprints(rows: DataFrame, sizes: Sequence[int], stride: int) -> DataFrame:
-    """Add ``start``, ``size`` and ``fingerprint`` for each window of ``words`` that starts at a multiple of ``stride``.
+    """Replace the words' ``hashes`` by the ``start``, ``size`` and ``fingerprint`` of each window.
 
-    ``sizes`` rise, and are odd so that no vote is tied.
+    Windows start at multiples of ``stride``. Their ``sizes`` rise, and are odd so that no vote is tied.
     """
-    hashed = rows.withColumn("hashes", F.transform("words", lambda word: F.xxhash64(word)))
     starts = F.expr(f"explode(sequence(0, greatest(size(hashes) - {sizes[0]}, 0), {stride}))")
-    windows = hashed.withColumn("start", starts)
+    windows = rows.withColumn("start", starts)
     carried, digits, counted = windows.columns, [], 0
     for reach in sorted({*sizes, *range(_WORDS_PER_STEP - 1, sizes[-1], _WORDS_PER_STEP)}):
         votes = [f"coalesce(get(hashes, start + {place}), 0L)" for place in range(counted, reach)]
@@ -40,7 +39,7 @@ def window_fingerprints(rows: DataFrame, sizes: Sequence[int], stride: int) -> D
     fingerprints = F.posexplode(F.array(*[f"fingerprint_{size}" for size in sizes])).alias("place", "fingerprint")
     listed = windows.select(*rows.columns, "start", fingerprints)
     sized = listed.withColumn("size", array_of(sizes, "int")[F.col("place")]).drop("place")
-    return sized.where(F.col("start") + F.col("size") <= F.size("words"))
+    return sized.where(F.col("start") + F.col("size") <= F.size("hashes")).drop("hashes")
 
 
 def _add(digits: Sequence[str], votes: Sequence[str], width: int) -> list[str]:

@@ -16,8 +16,8 @@ def benchmark(spark, texts):
 
 
 def test_fingerprints_are_bitwise_majorities(spark):
-    rows = spark.range(1).select(F.lit(prose(1, 60)).alias("words"))
-    hashes = rows.select(F.transform("words", lambda word: F.xxhash64(word))).first()[0]
+    hashes = [random.Random(seed).getrandbits(64) - 2**63 for seed in range(60)]
+    rows = spark.range(1).select(F.lit(hashes).alias("hashes"))
 
     def majority(window):
         return sum((2 * sum(value >> bit & 1 for value in window) > len(window)) << bit for bit in range(64))
