@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
 
 from tallygrove.cluster import broadcast_if_small
 from tallygrove.llm.batches import in_portions, starts_of
@@ -22,7 +22,11 @@ from tallygrove.llm.corpus import text_hash
 from tallygrove.llm.encoder import Encoder
 from tallygrove.operators.ranking import running_totals
 
-_ENCODED = "offset long, n_tokens long, ids array<int>"
+_ENCODED = [
+    StructField("offset", LongType()),
+    StructField("n_tokens", LongType()),
+    StructField("ids", ArrayType(IntegerType(), containsNull=False)),
+]
 
 
 @dataclass(frozen=True)
@@ -36,6 +40,7 @@ class ParquetLayout:
     def writer_options(self) -> dict[str, object]:
         return {
             "compression": "zstd",
+            "parquet.compression.codec.zstd.level": 1,
             "parquet.block.size": self.row_group_bytes,
             "parquet.page.size": self.page_bytes,
             "parquet.page.row.count.limit": self.page_rows,
@@ -45,6 +50,9 @@ class ParquetLayout:
             "parquet.enable.dictionary#doc_id": False,
             "parquet.enable.dictionary#offset": False,
             "parquet.enable.dictionary#n_tokens": False,
+            # Every page holds nearly the whole range of token ids, so their statistics would skip nothing.
+            "parquet.column.statistics.enabled#ids.list.element": False,
+            "parquet.size.statistics.enabled": False,
         }
 
 
@@ -69,7 +77,7 @@ def write_tokens(
     # Ordering by origin as well lets a long run of equal rows span several shards.
     keyed = documents.select("doc_id", *extras, text, text_hash(), F.spark_partition_id().alias("origin"))
     ordered = keyed.orderBy(F.asc_nulls_last("doc_id"), "text_hash", "origin").drop("text_hash", "origin")
-    schema = StructType([*ordered.drop("text").schema, *StructType.fromDDL(_ENCODED)])
+    schema = StructType([*ordered.drop("text").schema, *_ENCODED])
     # A worker keeps a broadcast value from task to task, and with it the encoder's cache.
     shared = spark.sparkContext.broadcast({"definition": Path(tokenizer_file).read_text(encoding="utf-8")})
 
