@@ -14,7 +14,7 @@ from tallygrove.operators.pivots import pivot_counts
 from tallygrove.operators.ranking import latest_per_key
 from tallygrove.sources.deliveries import accepted, quarantined, read_deliveries
 from tallygrove.sources.tables import CARD, MORTGAGE, STUDENT_LOAN, read_parquet, read_stop_words
-from tallygrove.sources.versioned import IdRanges, VersionedTable
+from tallygrove.sources.versioned import IdRanges, VersionedTable, read_output
 
 COMPLAINT_RANGES = IdRanges("complaint_id")
 
@@ -25,11 +25,15 @@ def load_deliveries(spark: SparkSession, inbox: str, output: str, multi_line: bo
     Returns the typed complaints. Fails if the two stored tables do not add up to the records read.
     """
     records = read_deliveries(spark, [inbox], multi_line)
-    stored = write_tables(output, complaints=accepted(records), quarantine=quarantined(records))
-    read, kept, set_aside = concurrently(spark, records.count, stored["complaints"].count, stored["quarantine"].count)
+    read, kept, set_aside = concurrently(
+        spark,
+        records.count,
+        lambda: write_table(output, "complaints", accepted(records)).count(),
+        lambda: write_table(output, "quarantine", quarantined(records)).count(),
+    )
     if kept + set_aside != read:
         raise RuntimeError(f"read {read} records, but stored {kept} and quarantined {set_aside}")
-    return stored["complaints"]
+    return read_output(spark, output, "complaints")
 
 
 def analyse_deliveries(

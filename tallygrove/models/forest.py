@@ -6,6 +6,7 @@ bootstrap sample from hashes of the keys, so nothing is shuffled, however many t
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +14,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallygrove.cluster import materialize, shuffle_width
+from tallygrove.cluster import concurrently, materialize, shuffle_width
 from tallygrove.functions.literals import array_of, pick
 from tallygrove.models.features import TrainingSet
 from tallygrove.models.nodes import Block, gathered, route, router, split_by_tree, take, to_block, to_lists, to_numpy
@@ -107,12 +108,14 @@ class Forests:
                 plan = plans[tree // settings.trees].tree(tree % settings.trees, settings.seed)
                 yield from _grow_tree(tree, Block(*shared.value), plan, settings.min_node_size, classes)
 
+        def grow_wave(trees: range) -> DataFrame:
+            numbers = spark.range(trees.start, trees.stop, 1, min(len(trees), shuffle_width(spark)))
+            return materialize(numbers.mapInArrow(grow, _NODE_SCHEMA))
+
         fitting = max(1, wave_nodes // (2 * (rows // settings.min_node_size) + 1))
         wave_trees = fitting - fitting % settings.trees or fitting
-        waves = []
-        for trees in _in_waves(len(plans) * settings.trees, wave_trees):
-            numbers = spark.range(trees.start, trees.stop, 1, min(len(trees), shuffle_width(spark)))
-            waves.append(materialize(numbers.mapInArrow(grow, _NODE_SCHEMA)))
+        in_waves = _in_waves(len(plans) * settings.trees, wave_trees)
+        waves = concurrently(spark, *[partial(grow_wave, trees) for trees in in_waves])
         shared.destroy()
         return cls(training.labels, plans, settings, share, wave_trees, waves)
 
