@@ -4,6 +4,7 @@ A passage is encoded as ``h = tanh(W [features, word embeddings] + b)``. Its wei
 ``w . (tanh(V h) * sigmoid(U h))``, and the bag's probability is a logistic function of the weighted sum of all h.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -97,15 +98,16 @@ def gradients(weights: Weights, bags: Bags, labels: np.ndarray) -> Weights:
     }
 
 
-def train(bags: Bags, labels: np.ndarray, steps: int, seed: int) -> Weights:
+def train(packed_bags: Sequence[bytes], labels: np.ndarray, steps: int, seed: int) -> Weights:
     """Adam on random batches of bags, with a learning rate that falls to zero."""
     weights, random = initial_weights(seed), np.random.default_rng(seed)
     means = {name: np.zeros_like(values) for name, values in weights.items()}
     squares = {name: np.zeros_like(values) for name, values in weights.items()}
     for step in range(1, steps + 1):
         batch = random.integers(len(labels), size=BAGS_PER_STEP)
+        bags = Bags.unpack([packed_bags[example] for example in batch])
         rate = LEARNING_RATE * (1 - (step - 1) / steps) * (1 - 0.999**step) ** 0.5 / (1 - 0.9**step)
-        for name, gradient in gradients(weights, bags.take(batch), labels[batch]).items():
+        for name, gradient in gradients(weights, bags, labels[batch]).items():
             gradient += WEIGHT_PENALTY * weights[name]
             means[name] += 0.1 * (gradient - means[name])
             squares[name] += 0.001 * (gradient**2 - squares[name])

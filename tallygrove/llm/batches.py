@@ -1,14 +1,14 @@
 """Arrow batches of texts inside a task: cut to a bounded size, and split into words without a loop over them."""
 
 from collections.abc import Iterable, Iterator
-from itertools import pairwise
+from itertools import pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-PORTION_BYTES = 2 * 1024**2
+PORTION_BYTES = 1024**2
 
 _ROW_BYTES = 512
 # An odd multiplier with well-spread bits: 2**64 divided by the golden ratio.
@@ -19,7 +19,10 @@ def portions(texts: pa.Array) -> Iterator[slice]:
     """Runs of rows with about ``PORTION_BYTES`` of text. A longer text stays whole."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64) + _ROW_BYTES
     firsts = np.flatnonzero(np.diff(np.cumsum(sizes) // PORTION_BYTES, prepend=-1))
-    return (slice(first, end) for first, end in pairwise([*firsts.tolist(), len(texts)]))
+    yield from starmap(slice, pairwise([*firsts.tolist(), len(texts)]))
+    # A worker outlives its task, and its allocators would otherwise keep all the memory that it ever used.
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def in_portions(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -14,10 +14,10 @@ from tokenizers import Tokenizer
 
 from tallygrove.llm.batches import bytes_and_offsets
 
-# Together these keep a worker's cache under about 130 MB.
+# Together these keep a worker's cache under about 100 MB.
 MAX_CACHED_PIECES = 2**21
 MAX_CACHED_IDS = 6 * MAX_CACHED_PIECES
-_SLOTS = 4 * MAX_CACHED_PIECES
+_SLOTS = 2 * MAX_CACHED_PIECES
 
 _ID_BYTES = 4
 # Signs that a word is parted from. Angle brackets and bars are left to special tokens.

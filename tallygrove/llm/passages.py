@@ -1,6 +1,7 @@
 """Texts as bags of passages, each described by its words and by the shares of its characters and repetitions."""
 
 import string
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,6 +25,7 @@ _BYTE_CLASSES = len(_CLASSES) + 1
 _WORD_LENGTHS = 12
 
 FEATURES = _BYTE_CLASSES + _WORD_LENGTHS + 4
+PASSAGE_RECORD = np.dtype([("features", np.float16, FEATURES), ("words", np.uint16, PASSAGE_WORDS)])
 
 
 @dataclass(frozen=True)
@@ -34,10 +36,16 @@ class Bags:
     features: np.ndarray
     words: np.ndarray
 
-    def take(self, texts: np.ndarray) -> "Bags":
-        sizes = self.sizes[texts]
-        rows = np.repeat(starts_of(self.sizes)[texts], sizes) + places_within(sizes)
-        return Bags(sizes, self.features[rows], self.words[rows])
+    def pack(self) -> list[bytes]:
+        """Each text's passages as a string of bytes."""
+        records = np.rec.fromarrays([self.features, self.words], dtype=PASSAGE_RECORD)
+        return [bag.tobytes() for bag in np.split(records, np.cumsum(self.sizes)[:-1])]
+
+    @classmethod
+    def unpack(cls, packed: Sequence[bytes]) -> "Bags":
+        records = np.frombuffer(b"".join(packed), PASSAGE_RECORD)
+        sizes = np.array([len(bag) // PASSAGE_RECORD.itemsize for bag in packed])
+        return cls(sizes, records["features"], records["words"])
 
 
 def describe_passages(texts: pa.Array) -> Bags:
@@ -69,7 +77,7 @@ def describe_passages(texts: pa.Array) -> Bags:
     ])
     buckets = np.zeros((sizes.sum(), PASSAGE_WORDS), np.uint16)
     buckets[passage_of, places_within(passage_words)] = hashes % np.uint64(WORD_BUCKETS - 1) + np.uint64(1)
-    return Bags(sizes, features.astype(np.float32), buckets)
+    return Bags(sizes, features, buckets)
 
 
 def _occurs_twice(keys: np.ndarray) -> np.ndarray:

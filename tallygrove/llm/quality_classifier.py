@@ -15,12 +15,10 @@ from tallygrove.cluster import materialize
 from tallygrove.llm.attention import Weights, forward, initial_weights, train
 from tallygrove.llm.batches import portions
 from tallygrove.llm.corpus import bounded_sample
-from tallygrove.llm.passages import FEATURES, PASSAGE_WORDS, Bags, describe_passages
+from tallygrove.llm.passages import PASSAGE_RECORD, describe_passages
 
 MIN_SCORE = 0.3
 
-_PASSAGE = np.dtype([("features", np.float32, FEATURES), ("words", np.uint16, PASSAGE_WORDS)])
-
 
 @dataclass(frozen=True)
 class TrainingSettings:
@@ -54,10 +52,8 @@ class QualityClassifier:
         examples = _fetch(materialize(texts.select(draw, "label", passages)), settings.max_passages)
         if not examples:
             return cls(initial_weights(settings.seed))
-        packed = np.frombuffer(b"".join(example.passages for example in examples), _PASSAGE)
-        sizes = np.array([len(example.passages) // _PASSAGE.itemsize for example in examples])
-        answers = np.array([example.label for example in examples])
-        return cls(train(Bags(sizes, packed["features"], packed["words"]), answers, settings.steps, settings.seed))
+        _, answers, bags = zip(*examples)
+        return cls(train(bags, np.array(answers), settings.steps, settings.seed))
 
     def score(self, text: Column) -> Column:
         """The probability of label 1, from the whole text and nothing else. Null scores like an empty text."""
@@ -75,17 +71,12 @@ class QualityClassifier:
 
 
 def _packed_passages(texts: pa.Array) -> pa.Array:
-    packed = []
-    for rows in portions(texts):
-        bags = describe_passages(texts[rows])
-        records = np.rec.fromarrays([bags.features, bags.words], dtype=_PASSAGE)
-        packed += [bag.tobytes() for bag in np.split(records, np.cumsum(bags.sizes)[:-1])]
-    return pa.array(packed, pa.binary())
+    return pa.array([bag for rows in portions(texts) for bag in describe_passages(texts[rows]).pack()], pa.binary())
 
 
 def _fetch(examples: DataFrame, max_passages: int) -> list:
     """The examples with the lowest draws that stay within ``max_passages``. One that exceeds it alone is skipped."""
-    size = F.length("passages") / _PASSAGE.itemsize
+    size = F.length("passages") / PASSAGE_RECORD.itemsize
     examples = examples.where(size <= max_passages)
     sizes = sorted(examples.select("draw", size).collect())
     fitting = np.searchsorted(np.cumsum([passages for _, passages in sizes]), max_passages, side="right")

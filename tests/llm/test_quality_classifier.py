@@ -33,7 +33,7 @@ def test_passages_hold_every_word_whatever_else_is_in_the_batch():
     assert np.count_nonzero(bags.words) == 4 + 33 + 1000
     for number in (0, 6):
         alone = describe_passages(pa.array(texts)[number : number + 1])
-        assert np.array_equal(bags.take(np.array([number])).features, alone.features)
+        assert alone.pack() == [bags.pack()[number]]
 
 
 def test_gradients_equal_finite_differences():
