@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallygrove.cluster import materialize
+from tallygrove.functions.literals import pick
 from tallygrove.operators.joins import Lookup
 
 MAX_STEPS = 30
@@ -24,6 +25,7 @@ TOLERANCE = 0.01
 REWEIGHTING_QUANTILE = 0.975
 
 _RINGS_PER_E_FOLD = 32
+_GRID_STEPS_PER_SPREAD = 4
 
 
 def chi_squared_cdf(value: float, degrees: int) -> float:
@@ -57,9 +59,8 @@ def fit_robust_covariance(points: DataFrame, min_spreads: Sequence[float], min_p
     the diagonal of every covariance, which keeps it invertible where half of a group agrees on a coordinate.
     """
     dimensions = len(min_spreads)
-    medians = F.array(*[F.percentile_approx(F.col("point")[i], 0.5) for i in range(dimensions)])
-    start = points.groupBy("group").agg(F.count("*").alias("points"), medians.alias("centre"))
-    start = start.where(F.col("points") >= min_points).withColumn("scatter", F.array_repeat(F.lit(0.0), dimensions**2))
+    start = _medians(points, min_spreads).where(F.col("points") >= min_points)
+    start = start.withColumn("scatter", F.array_repeat(F.lit(0.0), dimensions**2))
     estimates = materialize(_inverted(start, min_spreads))
 
     by_ring = Window.partitionBy("group").orderBy("ring")
@@ -75,6 +76,18 @@ def fit_robust_covariance(points: DataFrame, min_spreads: Sequence[float], min_p
     return final.select("group", "points", "centre", "precision")
 
 
+def _medians(points: DataFrame, min_spreads: Sequence[float]) -> DataFrame:
+    """Each group's number of ``points``, and as its ``centre`` their medians on a grid finer than any spread."""
+    step = pick(min_spreads, F.col("axis"), "double") / _GRID_STEPS_PER_SPREAD
+    values = points.select("group", F.posexplode("point").alias("axis", "value"))
+    grid = values.groupBy("group", "axis", (F.rint(F.col("value") / step) * step).alias("value")).count()
+    axes = grid.groupBy("group", "axis").agg(
+        F.sum("count").alias("points"), F.percentile("value", 0.5, F.col("count")).alias("median")
+    )
+    in_order = F.sort_array(F.collect_list(F.struct("axis", "median")))
+    return axes.groupBy("group", "points").agg(in_order["median"].alias("centre"))
+
+
 def _ring(distance: Column) -> Column:
     return F.floor(F.log1p(distance) * _RINGS_PER_E_FOLD)
 
