@@ -2,12 +2,13 @@
 
 from collections.abc import Mapping
 from functools import partial
+from itertools import chain, pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallygrove.analyses import complaints as questions
-from tallygrove.cluster import broadcast_if_small, concurrently
+from tallygrove.cluster import background, broadcast_if_small, concurrently, materialize
 from tallygrove.jobs.output import write_table, write_tables
 from tallygrove.operators.columns import stack_tables
 from tallygrove.operators.pivots import pivot_counts
@@ -88,7 +89,7 @@ def store_count_pivot(
 
 
 def keep_latest(stored: DataFrame, arrived: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The stored rows that no arrived version supersedes, and the arrived versions that are the newest.
+    """Of two tables with one version per complaint, the rows of each that the other does not supersede.
 
     Where the arrived ids fit the broadcast budget, no stored text is shuffled.
     """
@@ -97,7 +98,7 @@ def keep_latest(stored: DataFrame, arrived: DataFrame) -> tuple[DataFrame, DataF
     is_newer = F.col("new.exported_at") > F.col("old.exported_at")
     news = broadcast_if_small(arrived.select(*version)).alias("new")
     rivals = stored.select(*version).alias("old").join(news, same, "semi")
-    winners = latest_per_key(arrived, *version).alias("new").join(rivals, same & ~is_newer, "anti")
+    winners = arrived.alias("new").join(rivals, same & ~is_newer, "anti")
     return stored.alias("old").join(news, same & is_newer, "anti"), winners
 
 
@@ -110,13 +111,21 @@ def merge_exports(
     that is not in it yet. An export that comes again under another name changes no row.
     """
     table = VersionedTable(spark, f"{output}/current_complaints")
-    for name, export in exports.items():
-        merged = table.commit().notes.get("exports", [])
-        if name not in merged:
-            table.merge(export, keep_latest, ranges, exports=[*merged, name])
+    merged = table.commit().notes.get("exports", [])
+    pending = [name for name in exports if name not in merged]
+    with background(spark) as start:
+        reductions = (start(partial(_latest_versions, exports[name])) for name in pending)
+        # Looking one ahead has the next export reduced while this one is merged.
+        for name, (latest, _) in zip(pending, pairwise(chain(reductions, [None]))):
+            merged.append(name)
+            table.merge(latest.result(), keep_latest, ranges, exports=merged)
     return table.read()
 
 
+def _latest_versions(export: DataFrame) -> DataFrame:
+    return materialize(latest_per_key(export, "complaint_id", "exported_at"))
+
+
 def merge_export_files(spark: SparkSession, exports: list[str], output: str) -> DataFrame:
     """Merge Parquet exports of the feed into ``current_complaints``, skipping those already merged."""
     return merge_exports(spark, {path: read_parquet(spark, path, "complaints") for path in exports}, output)

@@ -9,7 +9,6 @@ from tallygrove.cluster import materialize
 from tallygrove.functions import csv_text
 from tallygrove.functions.dates import parse_short_date
 from tallygrove.functions.numbers import parse_integer
-from tallygrove.operators.joins import attach
 from tallygrove.operators.ranking import number_rows
 from tallygrove.sources.csv_files import CsvFiles
 
@@ -63,7 +62,8 @@ def quarantined(deliveries: DataFrame) -> DataFrame:
     shifts = blocks.select("file_id", "block", (earlier + 1 - F.col("first")).alias("shift"))
     malformed = places.where(F.isnotnull("malformed"))
     number = (F.col("row") + F.col("shift")).alias("record_number")
-    return attach(malformed, shifts, ["file_id", "block"]).select("file_id", number, "malformed.*")
+    # Three numbers for each block of a file: less than Spark's own list of them.
+    return malformed.join(F.broadcast(shifts), ["file_id", "block"]).select("file_id", number, "malformed.*")
 
 
 def header_names(files: DataFrame) -> DataFrame:

@@ -167,7 +167,10 @@ class VersionedTable:
 
     def _scan(self, folders: Iterable[str], schema: StructType | str) -> DataFrame:
         root = str(self._root)
-        return self._spark.read.schema(schema).parquet(*[f"{root}/{folder}" for folder in folders])
+        paths = [f"{root}/{folder}" for folder in folders]
+        rows = self._spark.read.schema(schema).parquet(*paths)
+        # Spark drops the joins with a table that it knows to be empty.
+        return rows if paths else rows.limit(0)
 
     def _write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
         folder = f"data-{uuid.uuid4().hex}"
