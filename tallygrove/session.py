@@ -13,6 +13,10 @@ SETTINGS = {
     "spark.checkpoint.compress": "true",
     # Recording a Python call site for every column expression makes building wide plans much slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Iterative jobs repeat more plans than Spark's cache of 100 compiled classes holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # No job adds classes to its session, and a loader of its own would make compiling each plan slower.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
