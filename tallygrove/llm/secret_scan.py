@@ -21,6 +21,7 @@ KNOWN_SHAPES = {
 }
 RANDOM_KIND = "random"
 CANDIDATE = r"[A-Za-z0-9+/_-]{16,}={0,2}"
+MIN_DISTINCT_CHARS = 6
 MIN_LOG_RATIO = 0.5
 
 # Common parts of names in source code, which a corpus of prose would not teach.
@@ -90,15 +91,19 @@ def secret_spans(text: Column, model: RandomnessModel, min_log_ratio: float = MI
     """All secrets of a known shape, and the random-looking strings that lie inside none of them.
 
     A span's score is the log-likelihood ratio of its secret. The span of an assignment includes its name.
-    Numbers are no secrets, so a random string needs a letter.
     """
     known = [_shaped(text, kind, model) for kind in KNOWN_SHAPES]
-    candidates = F.filter(matches(text, CANDIDATE), lambda match: match["value"].rlike("[A-Za-z]"))
+    candidates = F.filter(matches(text, CANDIDATE), lambda match: _could_be_key(match["value"]))
     scored = F.transform(candidates, lambda match: span(match, RANDOM_KIND, model.log_likelihood_ratio(match["value"])))
     random = F.filter(scored, lambda candidate: candidate["score"] >= min_log_ratio)
     return without_nested(F.concat(*known, random), list(KNOWN_SHAPES))
 
 
+def _could_be_key(value: Column) -> Column:
+    """Neither a number nor a placeholder such as a row of X, which resemble no identifier either."""
+    return value.rlike("[A-Za-z]") & (F.size(F.array_distinct(F.split(value, ""))) >= MIN_DISTINCT_CHARS)
+
+
 def _shaped(text: Column, kind: str, model: RandomnessModel) -> Column:
     pattern, fewest_chars = KNOWN_SHAPES[kind]
 
