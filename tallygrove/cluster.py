@@ -11,7 +11,7 @@ from contextlib import contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from tallygrove.sources.paths import SharedPath
 
@@ -86,6 +86,11 @@ def _value_bytes(value: Column, data_type: DataType) -> Column:
     if isinstance(data_type, ArrayType):
         element = data_type.elementType
         return F.coalesce(F.aggregate(value, fixed, lambda size, item: size + _value_bytes(item, element)), fixed)
+    if isinstance(data_type, StructType):
+        return sum((_value_bytes(value[field.name], field.dataType) for field in data_type), fixed)
+    if isinstance(data_type, MapType):
+        entry = StructType().add("key", data_type.keyType).add("value", data_type.valueType)
+        return _value_bytes(F.map_entries(value), ArrayType(entry))
     return fixed
 
 
