@@ -1,5 +1,6 @@
 """The licence texts and notices that a scan knows by default, under their SPDX identifiers."""
 
+from collections import Counter
 from collections.abc import Iterator
 
 # The ways in which a one-line notice names its licence.
@@ -28,7 +29,35 @@ NAMES = {
     "Unlicense": (),
 }
 
-# The published wording of short licences and of standard file headers.
+# The published wording of short licences and of standard file headers, starting with the parts that they share.
+_BSD_CONDITIONS = """
+    Redistribution and use in source and binary forms, with or without modification, are permitted provided that
+    the following conditions are met:
+
+    1. Redistributions of source code must retain the above copyright notice, this list of conditions and the
+    following disclaimer.
+
+    2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the
+    following disclaimer in the documentation and/or other materials provided with the distribution.
+"""
+_BSD_NO_ENDORSEMENT = """
+    3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote
+    products derived from this software without specific prior written permission.
+"""
+_BSD_DISCLAIMER = """
+    THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED
+    WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR
+    PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT,
+    INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF
+    SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY
+    THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING
+    IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.
+"""
+_GNU_HEADER = """
+    This program is free software: you can redistribute it and/or modify it under the terms of the GNU {kind}
+    Public License as published by the Free Software Foundation, either version {version} of the License, or
+    (at your option) any later version.
+"""
 TEXTS = {
     "LicenseRef-All-Rights-Reserved": "All rights reserved.",
     "MIT": """
@@ -67,11 +96,12 @@ TEXTS = {
         distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.
         See the License for the specific language governing permissions and limitations under the License.
     """,
-    "GPL-3.0": """
-        This program is free software: you can redistribute it and/or modify it under the terms of the GNU
-        General Public License as published by the Free Software Foundation, either version 3 of the License, or
-        (at your option) any later version.
-    """,
+    "BSD-2-Clause": _BSD_CONDITIONS + _BSD_DISCLAIMER,
+    "BSD-3-Clause": _BSD_CONDITIONS + _BSD_NO_ENDORSEMENT + _BSD_DISCLAIMER,
+    "GPL-2.0": _GNU_HEADER.format(kind="General", version=2),
+    "GPL-3.0": _GNU_HEADER.format(kind="General", version=3),
+    "LGPL-3.0": _GNU_HEADER.format(kind="Lesser General", version=3),
+    "AGPL-3.0": _GNU_HEADER.format(kind="Affero General", version=3),
     "MPL-2.0": """
         This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL
         was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.
@@ -80,12 +110,14 @@ TEXTS = {
 
 
 def known_texts() -> Iterator[tuple[str, str]]:
-    """Every wording as ``(license, text)``: whole, under a title, by its granting paragraph, and as a notice."""
+    """Every wording as ``(license, text)``: whole, under a title, by an opening that only it has, and as a notice."""
+    openings = {license_id: text.split("\n\n")[0] for license_id, text in TEXTS.items()}
+    uses = Counter(openings.values())
+    yield from ((license_id, opening) for license_id, opening in openings.items() if uses[opening] == 1)
     for license_id, text in TEXTS.items():
         yield license_id, text
         yield license_id, f"{license_id} License\n{text}"
         yield license_id, f"The {license_id} License ({license_id})\n{text}"
-        yield license_id, text.split("\n\n")[0]
     phrases = [
         f"{opening}{verb} under {article}"
         for opening in NOTICE_OPENINGS

@@ -1,6 +1,7 @@
 """Licences by canonical digest: texts are normalised, hashed and joined to the hashes of known licences.
 
-A match needs the entire wording, so a licence with a changed or added clause is not taken for the original.
+A document *is* a licence only with the entire wording, so not with a changed or added clause. It *states* one
+if a whole paragraph or line is that licence, its opening paragraph or a notice of it.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,13 +31,16 @@ _COPYRIGHT_LINE = (
     r"(?md)^[^\p{L}\p{N}\n(©]*+(?:copyright\h*+(?:\(c\)|©|[\[<]|[0-9]{4})|©|\(c\)\h*+[0-9]{4})"
     r".*?(?=all rights reserved|$)"
 )
+# Copies of a licence list its clauses under numbers or under bullets.
+_CLAUSE_NUMBER = r"(?md)^[^\p{L}\p{N}\n]*+[0-9]{1,2}[.)](?=\h)"
 _VERSION_WORD = r"version(?=\s*+[0-9])"
 _PUNCTUATION_AND_SPACE = r"[^\p{L}\p{N}\n]++"
 
 
 def canonical_lines(text: Column) -> Column:
     """The text in lower case with one spelling of each word, and only its letters, digits and line feeds."""
-    text = F.regexp_replace(F.regexp_replace(F.lower(text), _COPYRIGHT_LINE, ""), _VERSION_WORD, "v")
+    text = F.regexp_replace(F.lower(text), f"{_COPYRIGHT_LINE}|{_CLAUSE_NUMBER}", "")
+    text = F.regexp_replace(text, _VERSION_WORD, "v")
     for spelling, standard in EQUIVALENT_SPELLINGS.items():
         text = F.replace(text, F.lit(spelling), F.lit(standard))
     return F.regexp_replace(text, _PUNCTUATION_AND_SPACE, "")

@@ -1,4 +1,5 @@
 import hashlib
+import re
 import textwrap
 
 from tallygrove.llm import queries
@@ -26,6 +27,20 @@ def test_wording_decides_and_presentation_does_not(spark, either_size):
     assert [(row.licenses, row.is_license) for row in found] == list(cases.values())
 
 
+def test_related_licences_are_told_apart_under_any_bullets(spark):
+    two, three = TEXTS["BSD-2-Clause"], TEXTS["BSD-3-Clause"]
+    cases = {
+        f"BSD 3-Clause License\n\nCopyright (c) 2031, Nobody\n{three}": (["BSD-3-Clause"], True),
+        re.sub(r"\d\. ", "* ", three).replace("HOLDER OR", "OWNER OR"): (["BSD-3-Clause"], True),
+        re.sub(r"(\d)\. ", r"(\1) ", two): (["BSD-2-Clause"], True),
+        two.replace("2. ", "2. Nobody may sell it.\n\n3. "): ([], False),
+    }
+    headers = ("GPL-2.0", "GPL-3.0", "LGPL-3.0", "AGPL-3.0")
+    cases |= {f"{textwrap.indent(TEXTS[name], '#')}\nimport os": ([name], False) for name in headers}
+    found = scan_licenses(documents(spark, enumerate(cases)), default_catalogue(spark)).orderBy("doc_id").collect()
+    assert [(row.licenses, row.is_license) for row in found] == list(cases.values())
+
+
 def test_odd_rows_and_an_own_catalogue(spark):
     own = [("Own", "Use it, freely!"), ("Own", "use it freely"), ("Blank", "..."), (None, "one"), ("Null", None)]
     catalogue = spark.createDataFrame(own, "license string, text string")
