@@ -24,6 +24,8 @@ from tallygrove.llm.simhash import BLOCKS, flip_masks, join_within_radius, windo
 WINDOW_SIZES = (1, 3, 7, 11, 15, 23, 31, 47)
 MAX_STRIDE = 4
 SHORT_WORD_BYTES = 4
+# The extra lookups in a compact index make a pass cost about as much as this many ordinary ones.
+COMPACT_PASS_COST = 3
 
 
 @dataclass(frozen=True)
@@ -35,7 +37,9 @@ class LeakSettings:
     Single words and items under ``min_item_words`` words occur by chance and match nothing.
 
     ``radius`` is in bits of 64; a radius of 3 needs an index 17 times smaller and finds fewer edited copies.
-    An index of more than ``entries_per_pass`` entries is split, and the corpus is read once for each part.
+    No more than about ``entries_per_pass`` entries are broadcast at once. A large benchmark gets a compact index,
+    which by default holds some 60,000 short items; the corpus is read once for each such part. How the index is
+    laid out never changes the result.
     """
 
     min_similarity: float = 0.5
@@ -101,6 +105,13 @@ def decontaminate(documents: DataFrame, benchmark: DataFrame, settings: LeakSett
     return without_listed(documents, materialize(leaked))
 
 
+def plan_passes(fingerprints: int, settings: LeakSettings) -> tuple[int, bool]:
+    """How often to read the corpus for this many fingerprints of items, and whether their index is compact."""
+    parts = fingerprints * BLOCKS / settings.entries_per_pass
+    compact, ordinary = (max(1, math.ceil(parts * masks)) for masks in (1, len(flip_masks(settings.radius))))
+    return (compact, True) if compact * COMPACT_PASS_COST <= ordinary else (ordinary, False)
+
+
 def _candidate_passages(corpus: DataFrame, items: DataFrame, settings: LeakSettings) -> DataFrame:
     """For each ``item`` near a window, the ``passage`` of the item's length that starts at ``first_word``."""
     length, votes = F.size("words"), F.size("words") - 1
@@ -113,8 +124,7 @@ def _candidate_passages(corpus: DataFrame, items: DataFrame, settings: LeakSetti
     tiles_item = (size == own_size) & ((start % size < stride) | (start + size + stride > votes))
     tiling = window_fingerprints(_with_hashes(items.select("item", "words")), sizes, 1).where(tiles_item)
     indexed = materialize(tiling.select("item", length.alias("length"), start.alias("offset"), "size", "fingerprint"))
-    entries = indexed.count() * BLOCKS * len(flip_masks(settings.radius))
-    passes = max(1, math.ceil(entries / settings.entries_per_pass))
+    passes, compact = plan_passes(indexed.count(), settings)
 
     windows = window_fingerprints(_with_hashes(corpus), sizes, stride)
     aligned = start - F.col("offset")
@@ -122,7 +132,7 @@ def _candidate_passages(corpus: DataFrame, items: DataFrame, settings: LeakSetti
     passage = F.slice("words", first_word + 1, F.col("length") + aligned - first_word)
 
     def search(part: int) -> DataFrame:
-        near = join_within_radius(windows, indexed.where(F.pmod("item", passes) == part), settings.radius)
+        near = join_within_radius(windows, indexed.where(F.pmod("item", passes) == part), settings.radius, compact)
         found = near.select("doc_id", "text_hash", "item", first_word.alias("first_word"), passage.alias("passage"))
         return materialize(found.distinct())
 

@@ -81,14 +81,20 @@ def flip_masks(radius: int) -> list[int]:
     return [sum(1 << bit for bit in bits) for bits in choices]
 
 
-def join_within_radius(windows: DataFrame, indexed: DataFrame, radius: int) -> DataFrame:
+def join_within_radius(windows: DataFrame, indexed: DataFrame, radius: int, compact: bool = False) -> DataFrame:
     """Every pair of equal ``size`` whose ``fingerprint`` differs in at most ``radius`` bits (Norouzi et al., 2012).
 
     A pair comes once for each block that finds it. ``indexed`` is broadcast with ``BLOCKS`` entries per row
-    and flip mask, so the caller has to bound it.
+    and flip mask, so the caller has to bound it. A ``compact`` index has only ``BLOCKS`` entries per row: it
+    gives the same pairs, but each window is looked up once for every mask.
     """
-    masks = array_of(flip_masks(radius), "long")
-    blocks = indexed.withColumn("key", _block_keys()).withColumn("mask", F.explode(masks))
-    index = blocks.withColumn("key", F.expr("key ^ mask")).withColumnRenamed("fingerprint", "indexed_fingerprint")
-    pairs = windows.withColumn("key", _block_keys()).join(F.broadcast(index.drop("size", "mask")), "key")
+
+    def flipped(blocks: DataFrame) -> DataFrame:
+        masked = blocks.withColumn("mask", F.explode(array_of(flip_masks(radius), "long")))
+        return masked.withColumn("key", F.expr("key ^ mask")).drop("mask")
+
+    probes = windows.withColumn("key", _block_keys())
+    index = indexed.withColumn("key", _block_keys()).withColumnRenamed("fingerprint", "indexed_fingerprint")
+    probes, index = (flipped(probes), index) if compact else (probes, flipped(index))
+    pairs = probes.join(F.broadcast(index.drop("size")), "key")
     return pairs.where(F.expr("bit_count(fingerprint ^ indexed_fingerprint)") <= radius).drop("key")

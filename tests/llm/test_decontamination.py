@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallygrove.llm.corpus import constant_table, read_corpus_table
-from tallygrove.llm.decontamination import WINDOW_SIZES, LeakSettings, decontaminate, find_leaks
+from tallygrove.llm.decontamination import WINDOW_SIZES, LeakSettings, decontaminate, find_leaks, plan_passes
 from tallygrove.llm.queries import benchmark_leaks
 from tallygrove.llm.simhash import join_within_radius, window_fingerprints
 from tests.llm.made_up import ODD_TEXTS, assert_passed_through, documents, prose, text_of, with_clashing_columns
@@ -28,18 +28,26 @@ def test_fingerprints_are_bitwise_majorities(spark):
     assert {(row.start, row.size): row.fingerprint % 2**64 for row in found} == expected
 
 
+@pytest.mark.parametrize("compact", [False, True])
 @pytest.mark.parametrize("radius", [3, 7])
-def test_the_index_finds_exactly_the_fingerprints_within_the_radius(spark, radius):
+def test_the_index_finds_exactly_the_fingerprints_within_the_radius(spark, radius, compact):
     draw = random.Random(radius)
     centre = draw.getrandbits(64)
     flips = [sum(1 << bit for bit in draw.sample(range(64), n % 10)) for n in range(2000)]
     records = [{"n": n, "size": 3 + n // 1900, "fingerprint": (centre ^ flip) - 2**63} for n, flip in enumerate(flips)]
     windows = constant_table(spark, records, "n int, size int, fingerprint long")
-    found = join_within_radius(windows, windows.where("n = 0").drop("n"), radius).collect()
+    found = join_within_radius(windows, windows.where("n = 0").drop("n"), radius, compact).collect()
     assert {row.n for row in found} == {n for n in range(1900) if n % 10 <= radius}
 
 
-def test_items_of_every_length_are_found_at_every_offset_and_mostly_after_an_edit(spark):
+def test_a_large_benchmark_gets_a_compact_index_instead_of_many_passes():
+    plans = [plan_passes(fingerprints, LeakSettings()) for fingerprints in (0, 25_000, 50_000, 500_000, 1_200_000)]
+    assert plans == [(1, False), (1, False), (2, False), (1, True), (3, True)]
+    assert plan_passes(1_200_000, LeakSettings(radius=3)) == (3, False)
+
+
+@pytest.mark.parametrize("entries", [15_000, 1_000], ids=["ordinary", "compact"])
+def test_items_of_every_length_are_found_at_every_offset_and_mostly_after_an_edit(spark, entries):
     items = [prose(length, length) for length in [*range(5, 64), 200]]
     rows, expected = [], set()
     for item_id, item in enumerate(items):
@@ -50,7 +58,7 @@ def test_items_of_every_length_are_found_at_every_offset_and_mostly_after_an_edi
     edited = {1000 + n: [*item[:9], "changed", *item[10:]] for n, item in enumerate(items) if len(item) >= 20}
     rows += [(doc_id, " ".join(prose(doc_id, doc_id % 7) + words)) for doc_id, words in edited.items()]
     rows += [(-1, " ".join(sorted(items[30]))), (-2, text_of(999, 5000))]
-    table, in_passes = benchmark(spark, map(" ".join, items)), LeakSettings(entries_per_pass=15_000)
+    table, in_passes = benchmark(spark, map(" ".join, items)), LeakSettings(entries_per_pass=entries)
     leaks = find_leaks(documents(spark, rows), table, in_passes).drop("text_hash").collect()
     assert {leak for leak in leaks if leak.doc_id < 1000} == expected
     assert len([leak for leak in leaks if leak.doc_id == 1000 + leak.item_id]) >= 0.85 * len(edited)
