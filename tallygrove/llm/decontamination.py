@@ -92,11 +92,10 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, settings: LeakSetting
     corpus = documents.select("doc_id", text_hash(), _plain_words(text_or_empty()).alias("words"))
     compared = _candidate_passages(corpus, items, settings).join(weighted, "item")
     similarity = let(_shingles(F.col("passage"), settings.shingle_words), _weighted_jaccard)
-    best = compared.groupBy("doc_id", "text_hash", "item", "item_id").agg(
-        F.min(F.struct((-similarity).alias("negated"), "first_word")).alias("best")
-    )
-    leaks = best.selectExpr("doc_id", "text_hash", "item_id", "best.first_word", "-best.negated AS similarity")
-    return leaks.where(F.col("similarity") >= settings.min_similarity)
+    scored = compared.select("doc_id", "text_hash", "item", "item_id", "first_word", (-similarity).alias("negated"))
+    leaks = scored.where(-F.col("negated") >= settings.min_similarity).groupBy("doc_id", "text_hash", "item", "item_id")
+    best = leaks.agg(F.min(F.struct("negated", "first_word")).alias("best"))
+    return best.selectExpr("doc_id", "text_hash", "item_id", "best.first_word", "-best.negated AS similarity")
 
 
 def decontaminate(documents: DataFrame, benchmark: DataFrame, settings: LeakSettings = LeakSettings()) -> DataFrame:
