@@ -19,6 +19,14 @@ MIN_SCORE = 0.5
 CONTEXT_WEIGHT = 0.3
 # Words that announce a number which is nobody's personal data.
 IMPERSONAL_WORDS = ("invoice", "isbn", "order", "serial", "sku", "tracking", "version")
+# The countries whose IBANs end with a full group of four characters, by the length of the number.
+FULL_GROUP_IBANS = {
+    16: "BE",
+    20: "AT|BA|EE|KZ|LT|LU|MN|XK",
+    24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    28: "AL|AZ|BY|CY|DO|GT|HN|HU|LB|NI|PL|SV",
+    32: "LC",
+}
 
 
 @dataclass(frozen=True)
@@ -76,6 +84,17 @@ def _is_issued_ssn(value: Column) -> Column:
     return ~value.rlike("^(?:000|666|9)|-00-|-0000$")
 
 
+def _iban_pattern() -> str:
+    """Country, check digits and groups of four. A short group ends the number, or else its country's length does."""
+    by_country = [
+        rf"(?<=(?:{countries})..)(?:\x20?[A-Z0-9]{{4}}){{{length // 4 - 1}}}"
+        for length, countries in FULL_GROUP_IBANS.items()
+    ]
+    any_length = r"(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?"
+    return rf"[A-Z](?<!\w.)[A-Z][0-9]{{2}}(?:{'|'.join([*by_country, any_length])})(?!\w)"
+
+
+_BANK_WORDS = ("account", "bank", "iban", "transfer", "compte", "cuenta", "konto")
 _CARD_WORDS = ("amex", "card", "credit", "debit", "mastercard", "visa", "carte", "karte", "tarjeta")
 _PHONE_WORDS = ("call", "cell", "fax", "mobile", "phone", "tel", "telephone", "telefon", "teléfono", "téléphone")
 
@@ -89,13 +108,7 @@ RECOGNIZERS = (
     Recognizer("ip", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", 0.85, ("address", "host", "ip", "server"), _has_octets),
     Recognizer("card", r"[0-9](?:[\x20-]?[0-9])++", 0.9, _CARD_WORDS, _is_card(16, 19)),
     Recognizer("phone", r"\+[0-9][\x20().0-9-]+[0-9]", 0.85, _PHONE_WORDS, _has_digits(8, 15)),
-    Recognizer(
-        "iban",
-        r"[A-Z](?<!\w.)[A-Z][0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?(?!\w)",
-        0.7,
-        ("account", "bank", "iban", "transfer", "compte", "cuenta", "konto"),
-        passes_mod_97,
-    ),
+    Recognizer("iban", _iban_pattern(), 0.7, _BANK_WORDS, passes_mod_97),
     Recognizer("short_card", r"[0-9](?:[\x20-]?[0-9])++", 0.3, _CARD_WORDS, _is_card(13, 15)),
     Recognizer(
         "ssn",

@@ -98,6 +98,9 @@ def test_checksums_and_context_decide_the_uncertain_kinds(spark):
     cases = {
         "pay to GB82 WEST 1234 5698 7654 32 today": "pay to [iban] today",
         "pay to GB83 WEST 1234 5698 7654 32 today": None,
+        "IBAN BE68 5390 0754 7034 BIC ABCDBEBB": "IBAN [iban] BIC ABCDBEBB",
+        "ES9121000418450200051332 1500 EUR": "[iban] 1500 EUR",
+        "AT61 1904 3002 3457 3201 BE68 5390 0754 7034": "[iban] [iban]",
         "😀 SSN: 123-45-6789.": "😀 SSN: [ssn].",
         "part 123-45-6789": None,
         "SSN: 000-45-6789": None,
@@ -109,9 +112,9 @@ def test_checksums_and_context_decide_the_uncertain_kinds(spark):
         "version 10.0.0.1": "version [ip]",
         "me@10.0.0.1.example é": "[email] é",
     }
-    found = {row.doc_id: row for row in find_personal_data(documents(spark, enumerate(cases))).collect()}
-    assert [found[n].redacted for n in range(len(cases))] == [result or text for text, result in cases.items()]
-    assert (found[9].spans[0].score, found[10].spans[0].score) == (1.0, 0.55)
+    found = dict(zip(cases, find_personal_data(documents(spark, enumerate(cases))).orderBy("doc_id").collect()))
+    assert [found[text].redacted for text in cases] == [result or text for text, result in cases.items()]
+    assert [found[text].spans[0].score for text in ("call +1 (555) 010-2345 now", "version 10.0.0.1")] == [1.0, 0.55]
 
 
 def test_unseen_keys_are_told_from_unseen_identifiers(spark, model):
