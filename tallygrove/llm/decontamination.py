@@ -1,17 +1,19 @@
 """Finding benchmark items inside documents, as they are or lightly edited, in DataFrame operations alone.
 
-Windows of about an item's length slide over every document. Where a window's SimHash is near an item's,
-the passage that the item would cover there is compared with it exactly. Only those passages are shuffled.
+A passage is what an item covers when it is laid over a document at any word, even beyond either end. To be similar
+enough, it has to hold a known weight of the item's shingles. Every shingle of every document is looked up, and
+each passage that may hold that weight is compared with the item exactly, so no leak is missed.
 
-Document windows start at every fourth word. An item is therefore fingerprinted in windows a few
-words shorter than itself, at four neighbouring offsets, and one of them lines up with any exact copy.
+The approximate search compares a passage only where the SimHash of a window is near an item's. Its document
+windows start at every fourth word. An item is therefore fingerprinted in windows a few words shorter than
+itself, at four neighbouring offsets, and one of them lines up with any exact copy.
 """
 
 import math
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallygrove.cluster import broadcast_if_small, materialize
@@ -27,6 +29,9 @@ SHORT_WORD_BYTES = 4
 # The extra lookups in a compact index make a pass cost about as much as this many ordinary ones.
 COMPACT_PASS_COST = 3
 
+# Sums of weights depend on their order, which must not lose a passage that lies right on the threshold.
+_ROUNDING_MARGIN = 1e-9
+
 
 @dataclass(frozen=True)
 class LeakSettings:
@@ -36,10 +41,11 @@ class LeakSettings:
     shingle weighs one over the number of items that hold it, so the wording of a shared template proves little.
     Single words and items under ``min_item_words`` words occur by chance and match nothing.
 
-    ``radius`` is in bits of 64; a radius of 3 needs an index 17 times smaller and finds fewer edited copies.
-    No more than about ``entries_per_pass`` entries are broadcast at once. A large benchmark gets a compact index,
-    which by default holds some 60,000 short items; the corpus is read once for each such part. How the index is
-    laid out never changes the result.
+    The ``approximate`` search finds every exact copy but misses many edited ones. Only it has a ``radius``, in
+    bits of 64; a radius of 3 needs an index 17 times smaller and finds fewer still.
+
+    No more than about ``entries_per_pass`` entries are broadcast at once, by default some 60,000 short items;
+    the corpus is read once for each such part. How the index is laid out never changes the result.
     """
 
     min_similarity: float = 0.5
@@ -47,6 +53,7 @@ class LeakSettings:
     min_item_words: int = 5
     radius: int = 7
     entries_per_pass: int = 2_000_000
+    approximate: bool = False
 
 
 def _plain_words(text: Column) -> Column:
@@ -88,9 +95,12 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, settings: LeakSetting
     worded = benchmark.select("item_id", _plain_words(text_or_empty()).alias("words"))
     distinct = worded.where(F.size("words") >= max(settings.min_item_words, 2)).groupBy("words")
     items = materialize(distinct.agg(F.min("item_id").alias("item_id")).withColumn("item", F.xxhash64("words")))
-    weighted = broadcast_if_small(materialize(_weighted_shingles(items, settings.shingle_words)))
-    corpus = documents.select("doc_id", text_hash(), _plain_words(text_or_empty()).alias("words"))
-    compared = _candidate_passages(corpus, items, settings).join(weighted, "item")
+    weighted = materialize(_weighted_shingles(items, settings.shingle_words))
+    if settings.approximate:
+        passages = _passages_by_simhash(_in_words(documents), items, settings)
+    else:
+        passages = _passages_by_overlap(documents, _shingle_index(items, weighted, settings), settings)
+    compared = passages.join(broadcast_if_small(weighted), "item")
     similarity = let(_shingles(F.col("passage"), settings.shingle_words), _weighted_jaccard)
     scored = compared.select("doc_id", "text_hash", "item", "item_id", "first_word", (-similarity).alias("negated"))
     leaks = scored.where(-F.col("negated") >= settings.min_similarity).groupBy("doc_id", "text_hash", "item", "item_id")
@@ -111,7 +121,81 @@ def plan_passes(fingerprints: int, settings: LeakSettings) -> tuple[int, bool]:
     return (compact, True) if compact * COMPACT_PASS_COST <= ordinary else (ordinary, False)
 
 
-def _candidate_passages(corpus: DataFrame, items: DataFrame, settings: LeakSettings) -> DataFrame:
+def _in_words(documents: DataFrame, *carried: str) -> DataFrame:
+    return documents.select("doc_id", text_hash(), _plain_words(text_or_empty()).alias("words"), *carried)
+
+
+def _shingle_index(items: DataFrame, weighted: DataFrame, settings: LeakSettings) -> DataFrame:
+    """The items' shingles by ``key``, with the weight of them that is ``needed`` in any leak of their item.
+
+    A leak holds at least ``min_similarity`` of its item's weight. It is credited with the lightest and shortest
+    shingles unseen, up to half of that, so that templates and common phrases need no entry.
+    """
+    strata = weighted.join(items.select("item", F.size("words").alias("length")), "item")
+    held = strata.select("item", "length", F.inline("strata")).withColumn("shingle", F.explode("shingles"))
+    of_item = Window.partitionBy("item")
+    least = settings.min_similarity * F.sum("weight").over(of_item)
+    so_far = F.sum("weight").over(of_item.orderBy("weight", F.length("shingle"), "shingle"))
+    marked = held.drop("shingles").withColumns({"least": least, "credited": so_far <= least / 2})
+    credit = F.sum(F.when(F.col("credited"), F.col("weight")).otherwise(0.0)).over(of_item)
+    entries = marked.withColumns({
+        "key": F.xxhash64(F.split("shingle", " ")),
+        "needed": (F.col("least") - credit) * (1 - _ROUNDING_MARGIN),
+    })
+    return materialize(entries.where(~F.col("credited")).select("key", "item", "length", "weight", "needed"))
+
+
+def _passages_by_overlap(documents: DataFrame, index: DataFrame, settings: LeakSettings) -> DataFrame:
+    """Every ``passage`` that holds the needed weight of an ``item``, with its ``first_word``."""
+    own_size = F.least("length", F.lit(settings.shingle_words))
+    entries, sizes = index.agg(F.count("*"), F.collect_set(own_size)).first()
+    passes = max(1, math.ceil(entries / settings.entries_per_pass))
+    placed = _in_words(documents).withColumn("at", F.explode(indices(F.size("words"))))
+    keys = [F.xxhash64(F.slice("words", F.col("at") + 1, size)) for size in sizes or [settings.shingle_words]]
+    shingles = placed.select("doc_id", "text_hash", "at", F.explode(F.array(*keys)).alias("key"))
+
+    def search(part: int) -> DataFrame:
+        hits = shingles.join(F.broadcast(index.where(F.pmod("item", passes) == part)), "key")
+        return materialize(_promising_starts(hits))
+
+    starts = reduce(DataFrame.union, map(search, range(passes)))
+    by_document = starts.groupBy(F.col("doc_id").alias("listed_id"), F.col("text_hash").alias("listed_hash"))
+    listed = materialize(by_document.agg(F.collect_list(F.struct("item", "length", "start")).alias("starts")))
+    is_listed = F.col("doc_id").eqNullSafe(F.col("listed_id")) & (text_hash() == F.col("listed_hash"))
+    suspects = _in_words(documents.select("doc_id", "text").join(broadcast_if_small(listed), is_listed), "starts")
+    # Naming the words here has them split once for a document rather than once for each of its passages.
+    laid = suspects.select("*", F.inline(F.when(F.size("words") > 0, F.col("starts"))))
+    return _passages_at(laid, F.col("start"))
+
+
+def _promising_starts(hits: DataFrame) -> DataFrame:
+    """Each ``start`` from which an item covers hits of the ``needed`` weight.
+
+    Starts are taken in blocks of the item's length, so no group grows with the length of a document.
+    """
+    length, needed = F.col("length"), F.col("needed")
+    own_block = F.floor(F.col("at") / length).cast("int")
+    in_blocks = hits.withColumn("first", F.explode(F.array((own_block - 1) * length, own_block * length)))
+    blocks = in_blocks.groupBy("doc_id", "text_hash", "item", "length", "needed", "first").agg(
+        F.collect_set(F.struct("at", "weight")).alias("hits")
+    )
+
+    def covers_enough(start: Column) -> Column:
+        return total(F.filter("hits", lambda hit: hit["at"].between(start, start + length - 1))["weight"]) >= needed
+
+    starts = F.filter(F.sequence("first", F.col("first") + length - 1), covers_enough)
+    promising = blocks.where(total(F.col("hits.weight")) >= needed)
+    return promising.select("doc_id", "text_hash", "item", "length", F.explode(starts).alias("start"))
+
+
+def _passages_at(rows: DataFrame, start: Column) -> DataFrame:
+    """The ``passage`` of ``words`` that an ``item`` of ``length`` words covers from ``start`` on."""
+    first_word = F.greatest(start, F.lit(0))
+    passage = F.slice("words", first_word + 1, F.col("length") + start - first_word)
+    return rows.select("doc_id", "text_hash", "item", first_word.alias("first_word"), passage.alias("passage"))
+
+
+def _passages_by_simhash(corpus: DataFrame, items: DataFrame, settings: LeakSettings) -> DataFrame:
     """For each ``item`` near a window, the ``passage`` of the item's length that starts at ``first_word``."""
     length, votes = F.size("words"), F.size("words") - 1
     fewest_votes = items.agg(F.min(votes)).first()[0] or WINDOW_SIZES[-1]
@@ -126,14 +210,10 @@ def _candidate_passages(corpus: DataFrame, items: DataFrame, settings: LeakSetti
     passes, compact = plan_passes(indexed.count(), settings)
 
     windows = window_fingerprints(_with_hashes(corpus), sizes, stride)
-    aligned = start - F.col("offset")
-    first_word = F.greatest(aligned, F.lit(0))
-    passage = F.slice("words", first_word + 1, F.col("length") + aligned - first_word)
 
     def search(part: int) -> DataFrame:
         near = join_within_radius(windows, indexed.where(F.pmod("item", passes) == part), settings.radius, compact)
-        found = near.select("doc_id", "text_hash", "item", first_word.alias("first_word"), passage.alias("passage"))
-        return materialize(found.distinct())
+        return materialize(_passages_at(near, start - F.col("offset")).distinct())
 
     return reduce(DataFrame.union, map(search, range(passes)))
 

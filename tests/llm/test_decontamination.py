@@ -1,5 +1,6 @@
 import random
 from collections import Counter
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -46,8 +47,9 @@ def test_a_large_benchmark_gets_a_compact_index_instead_of_many_passes():
     assert plan_passes(1_200_000, LeakSettings(radius=3)) == (3, False)
 
 
+@pytest.mark.parametrize("approximate", [False, True])
 @pytest.mark.parametrize("entries", [15_000, 1_000], ids=["ordinary", "compact"])
-def test_items_of_every_length_are_found_at_every_offset_and_mostly_after_an_edit(spark, entries):
+def test_items_of_every_length_are_found_at_every_offset_and_mostly_after_an_edit(spark, entries, approximate):
     items = [prose(length, length) for length in [*range(5, 64), 200]]
     rows, expected = [], set()
     for item_id, item in enumerate(items):
@@ -58,12 +60,57 @@ def test_items_of_every_length_are_found_at_every_offset_and_mostly_after_an_edi
     edited = {1000 + n: [*item[:9], "changed", *item[10:]] for n, item in enumerate(items) if len(item) >= 20}
     rows += [(doc_id, " ".join(prose(doc_id, doc_id % 7) + words)) for doc_id, words in edited.items()]
     rows += [(-1, " ".join(sorted(items[30]))), (-2, text_of(999, 5000))]
-    table, in_passes = benchmark(spark, map(" ".join, items)), LeakSettings(entries_per_pass=entries)
+    table = benchmark(spark, map(" ".join, items))
+    in_passes = LeakSettings(entries_per_pass=entries, approximate=approximate)
     leaks = find_leaks(documents(spark, rows), table, in_passes).drop("text_hash").collect()
     assert {leak for leak in leaks if leak.doc_id < 1000} == expected
     assert len([leak for leak in leaks if leak.doc_id == 1000 + leak.item_id]) >= 0.85 * len(edited)
 
 
+def plain_leaks(texts, items, settings):
+    def shingles(words):
+        size = settings.shingle_words
+        return {tuple(words[at : at + size]) for at in range(max(len(words) - size + 1, 1))}
+
+    holders = Counter(shingle for item in items for shingle in shingles(item))
+
+    def similarity(own, passage):
+        shared, whole = (sum(1 / holders[shingle] for shingle in sorted(part)) for part in (own & passage, own))
+        return shared / (whole + len(passage - own))
+
+    leaks = {}
+    for (doc_id, words), (item_id, item) in product(enumerate(texts), enumerate(items)):
+        own = shingles(item)
+        if any(" ".join(shingle) in " ".join(words) for shingle in own):
+            covered = [(max(start, 0), start + len(item)) for start in range(1 - len(item), len(words))]
+            negated, first = min((-similarity(own, shingles(words[first:end])), first) for first, end in covered)
+            if -negated >= settings.min_similarity:
+                leaks[doc_id, item_id, first] = -negated
+    return leaks
+
+
+def with_edits(words, edits, draw):
+    """A copy with words replaced, inserted or deleted."""
+    words = list(words)
+    for edit in range(edits):
+        at, (removed, added) = draw.randrange(len(words) or 1), draw.choice([(1, 1), (0, 1), (1, 0)])
+        words[at : at + removed] = [f"edit{edit}"] * added
+    return words
+
+
+@pytest.mark.parametrize("settings", [LeakSettings(), LeakSettings(0.3, shingle_words=6, entries_per_pass=150)])
+def test_edited_copies_are_found_just_as_by_comparing_every_passage(spark, either_size, settings):
+    # The items and their corrupted copies are made up for this test.
+    draw = random.Random(5)
+    items = [prose(length, length) for length in (5, 8, 15, 20, 30, 45, 60)]
+    items += [prose(1, 12) + prose(2, 9), prose(1, 12) + prose(3, 9), prose(4, 4) * 4]
+    copies = [with_edits(item, edits, draw) for item in items for edits in range(6) for _ in range(2)]
+    texts = [prose(100 + n, n % 7) + copy + prose(500 + n, n % 5) for n, copy in enumerate(copies)]
+    source = documents(spark, enumerate(map(" ".join, texts)))
+    leaks = find_leaks(source, benchmark(spark, map(" ".join, items)), settings).drop("text_hash").collect()
+    assert {leak[:3]: leak.similarity for leak in leaks} == pytest.approx(plain_leaks(texts, items, settings))
+
+
 def test_a_shared_template_weighs_little(spark):
     template = text_of(1, 42)
     items = benchmark(spark, [f"{template} {text_of(10 + n, 4)}" for n in range(10)])
