@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallygrove.llm.arrays import total
 from tallygrove.llm.corpus import text_or_empty
-from tallygrove.llm.spans import matches, redacted, span, without_nested
+from tallygrove.llm.spans import matches, redacted, span, with_context, without_nested
 
 MIN_SCORE = 0.5
 CONTEXT_WEIGHT = 0.3
@@ -136,7 +136,7 @@ def _recognized(text: Column, recognizer: Recognizer) -> Column:
         return F.round(F.least(recognizer.score + CONTEXT_WEIGHT * evidence, F.lit(1.0)), 2)
 
     confirmed = F.filter(matches(text, recognizer.pattern), lambda match: recognizer.valid(match["value"]))
-    return F.transform(confirmed, lambda match: span(match, recognizer.kind, score(match)))
+    return F.transform(with_context(text, confirmed), lambda match: span(match, recognizer.kind, score(match)))
 
 
 def _is_near(match: Column, words: Sequence[str]) -> Column:

@@ -15,12 +15,13 @@ from tallygrove.llm.arrays import let, running, sorted_by
 CHARS_BEFORE = 40
 CHARS_AFTER = 20
 
+_PIECE_CHARS = max(CHARS_BEFORE, CHARS_AFTER)
+
 
 def matches(text: Column, pattern: str) -> Column:
-    """The leftmost non-overlapping matches as ``(start, end, value, before, after)``.
+    """The leftmost non-overlapping matches as ``(start, end, value)``.
 
-    ``before`` and ``after`` are the characters around a match, no further than its neighbours. Positions
-    are running sums of the lengths of the matches and of the gaps between them.
+    Positions are running sums of the lengths of the matches and of the gaps between them.
     """
 
     def located(values: Column, gaps: Column) -> Column:
@@ -29,8 +30,6 @@ def matches(text: Column, pattern: str) -> Column:
                 (ends[index] - F.length(value)).alias("start"),
                 ends[index].alias("end"),
                 value.alias("value"),
-                F.right(gaps[index], F.lit(CHARS_BEFORE)).alias("before"),
-                F.left(gaps[index + 1], F.lit(CHARS_AFTER)).alias("after"),
             )
 
         steps = F.transform(values, lambda value, index: F.length(gaps[index]) + F.length(value))
@@ -45,6 +44,32 @@ def matches(text: Column, pattern: str) -> Column:
     )
 
 
+def with_context(text: Column, found: Column) -> Column:
+    """The matches as ``(start, end, before, after)``, with the characters around each whatever those belong to.
+
+    Spark counts the way to a substring from the start of its text, so a window is taken from two short pieces.
+    """
+
+    def surrounded(match: Column, pieces: Column) -> Column:
+        def between(start: Column, end: Column) -> Column:
+            near = F.array_join(F.slice(pieces, (start / _PIECE_CHARS).cast("int") + 1, 2), "")
+            return near.substr(start % _PIECE_CHARS + 1, end - start)
+
+        start, end = match["start"], match["end"]
+        return F.struct(
+            start.alias("start"),
+            end.alias("end"),
+            between(F.greatest(start - CHARS_BEFORE, F.lit(0)), start).alias("before"),
+            between(end, end + CHARS_AFTER).alias("after"),
+        )
+
+    def all_surrounded(bound: Column) -> Column:
+        cut = F.when(F.size(bound) > 0, F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_PIECE_CHARS}}}"), 0))
+        return let(cut, lambda pieces: F.transform(bound, lambda match: surrounded(match, pieces)))
+
+    return let(found, all_surrounded)
+
+
 def span(match: Column, kind: str, score: Column) -> Column:
     return F.struct(
         match["start"].alias("start"), match["end"].alias("end"), F.lit(kind).alias("kind"), score.alias("score")

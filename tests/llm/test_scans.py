@@ -117,6 +117,22 @@ def test_checksums_and_context_decide_the_uncertain_kinds(spark):
     assert [found[text].spans[0].score for text in ("call +1 (555) 010-2345 now", "version 10.0.0.1")] == [1.0, 0.55]
 
 
+def test_context_reaches_past_neighbouring_numbers(spark):
+    # The numbers are made up for this test.
+    cases = {
+        "SSN: 123-45-6789, 234-56-7890": "SSN: [ssn], [ssn]",
+        "123-45-6789, 234-56-7890 (SSN)": "[ssn], [ssn] (SSN)",
+        "Amex exp 12/27: 378282246310005": "Amex exp 12/27: [short_card]",
+        "order 12, card 378282246310005": None,
+    }
+    for lead in ("😀\n" * count for count in range(25)):
+        cases[f"{lead}ssn{' ' * 37}123-45-6789"] = f"{lead}ssn{' ' * 37}[ssn]"
+        cases[f"{lead}123-45-6789{' ' * 17}ssn"] = f"{lead}[ssn]{' ' * 17}ssn"
+        cases[f"{lead}ssn{' ' * 38}123-45-6789{' ' * 18}ssn"] = None
+    found = find_personal_data(documents(spark, enumerate(cases))).orderBy("doc_id").collect()
+    assert [row.redacted for row in found] == [result or text for text, result in cases.items()]
+
+
 def test_unseen_keys_are_told_from_unseen_identifiers(spark, model):
     draw = random.Random(7)
     keys = [base64.b64encode(draw.randbytes(24)).decode() for _ in range(100)]
