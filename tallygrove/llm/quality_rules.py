@@ -28,13 +28,14 @@ STATISTICS = (
 
 # The coordinates of the outlier test, each with a spread that is always normal. Roots steady the variance of
 # shares. Most texts have no symbol or repeated line, so without that spread a single one would be an outlier.
+# Where no other text repeats anything, 72% of duplicate lines or 41% of repeated words make an outlier alone.
 COORDINATES = {
     "ln(word_chars / n_words)": 0.08,
     "sqrt(n_symbols / word_chars)": 0.03,
     "sqrt(n_capitals / word_chars)": 0.05,
     "sqrt(n_non_letters / word_chars)": 0.06,
-    "sqrt(n_dup_lines / n_lines)": 0.25,
-    "sqrt(n_repeat_words / n_words)": 0.2,
+    "sqrt(n_dup_lines / n_lines)": 0.16,
+    "sqrt(n_repeat_words / n_words)": 0.12,
 }
 
 

@@ -58,6 +58,19 @@ def test_documents_are_judged_within_their_own_group(spark, either_size):
     assert Counter(row[:2] for row in kept) == Counter(row[:2] for row in rows)
 
 
+def test_either_kind_of_repetition_alone_makes_an_outlier(spark):
+    # The repetitive texts are made up for this test.
+    cases = {
+        text_of(100, 600) + "\nmenu" * 19: False,
+        f"{text_of(101, 135)} {text_of(102, 330)} {text_of(101, 135)}": False,
+        f"menu\n{text_of(103, 600)}\nmenu": True,
+    }
+    cases |= {text_of(n, 600): True for n in range(60)}
+    judged = judge_quality(documents(spark, enumerate(cases))).orderBy("doc_id").collect()
+    assert not any(row.base_failed for row in judged)
+    assert [row.kept for row in judged] == list(cases.values())
+
+
 def test_an_empty_table_has_no_verdicts(spark):
     assert judge_quality(documents(spark, [])).collect() == []
 
