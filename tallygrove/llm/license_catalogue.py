@@ -1,7 +1,9 @@
 """The licence texts and notices that a scan knows by default, under their SPDX identifiers."""
 
+import re
 from collections import Counter
 from collections.abc import Iterator
+from importlib.resources import files
 
 # The ways in which a one-line notice names its licence.
 NOTICE_OPENINGS = ("", "This work is ", "This file is ", "This project is ", "This software is ", "Text is ")
@@ -108,6 +110,15 @@ TEXTS = {
     """,
 }
 
+# Many copies stop here, and leave out the advice on applying the licence.
+_END_OF_TERMS = "(?<=END OF TERMS AND CONDITIONS)|For more information, please refer"
+
+
+def whole_texts() -> dict[str, str]:
+    """The published wording of the licences that are kept as files, each named by its identifier."""
+    folder = files("tallygrove.llm") / "license_texts"
+    return {file.name.removesuffix(".txt"): file.read_text(encoding="utf-8") for file in folder.iterdir()}
+
 
 def known_texts() -> Iterator[tuple[str, str]]:
     """Every wording as ``(license, text)``: whole, under a title, by an opening that only it has, and as a notice."""
@@ -118,6 +129,9 @@ def known_texts() -> Iterator[tuple[str, str]]:
         yield license_id, text
         yield license_id, f"{license_id} License\n{text}"
         yield license_id, f"The {license_id} License ({license_id})\n{text}"
+    for license_id, text in whole_texts().items():
+        yield license_id, text
+        yield license_id, re.split(_END_OF_TERMS, text)[0]
     phrases = [
         f"{opening}{verb} under {article}"
         for opening in NOTICE_OPENINGS

@@ -1,16 +1,22 @@
 """Licences by canonical digest: texts are normalised, hashed and joined to the hashes of known licences.
 
 A document *is* a licence only with the entire wording, so not with a changed or added clause. It *states* one
-if a whole paragraph or line is that licence, its opening paragraph or a notice of it.
+if a whole paragraph or line is that licence, its opening paragraph or a notice of it. A wording of several lines
+is also found as any run of whole lines, however many paragraphs they make.
 """
 
+import operator
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallygrove.cluster import broadcast_if_small, materialize
+from tallygrove.cluster import broadcast_if_small, collect_bounded, materialize
+from tallygrove.functions.literals import array_of
+from tallygrove.llm.arrays import let, running
 from tallygrove.llm.corpus import constant_table, text_or_empty
 from tallygrove.llm.license_catalogue import known_texts
 
+MAX_ENDINGS = 100_000
 # Spellings that mean the same in a licence, each with the one that stands for it.
 EQUIVALENT_SPELLINGS = {
     "&": "and",
@@ -35,6 +41,7 @@ _COPYRIGHT_LINE = (
 _CLAUSE_NUMBER = r"(?md)^[^\p{L}\p{N}\n]*+[0-9]{1,2}[.)](?=\h)"
 _VERSION_WORD = r"version(?=\s*+[0-9])"
 _PUNCTUATION_AND_SPACE = r"[^\p{L}\p{N}\n]++"
+_ENDING_CHARS = 32
 
 
 def canonical_lines(text: Column) -> Column:
@@ -51,14 +58,49 @@ def _digest(lines: Column) -> Column:
     return F.sha2(F.nullif(F.replace(lines, F.lit("\n")), F.lit("")), 256)
 
 
+def _endings(wordings: DataFrame) -> Column:
+    """Each ``ending`` of the wordings that have several ``lines``, with the ``lengths`` of those that share it."""
+    joined = F.replace("lines", F.lit("\n"))
+    several = wordings.where(F.col("lines").rlike(r"[^\n]\n+[^\n]"))
+    by_ending = several.groupBy(F.right(joined, F.lit(_ENDING_CHARS)).alias("ending"))
+    endings = by_ending.agg(F.collect_set(F.length(joined)).alias("lengths"))
+    fetched = collect_bounded(endings, MAX_ENDINGS, "endings of licences")
+    return array_of([row.asDict() for row in fetched], "struct<ending: string, lengths: array<int>>")
+
+
+def _runs_of_lines(lines: Column, endings: Column) -> Column:
+    """The runs of whole lines that end like a wording and are as long as it."""
+
+    def ends_of(pieces: Column) -> Column:
+        return running(F.transform(pieces, lambda piece: F.length(piece)), operator.add)
+
+    def runs(joined: Column, bounds: Column, wording: Column) -> Column:
+        def of_length(ends: Column, length: Column) -> Column:
+            starts = F.array_intersect(F.transform(ends, lambda end: end - length), bounds)
+            return F.transform(starts, lambda start: joined.substr(start + 1, length))
+
+        pieces = F.split(joined, F.concat(F.lit("(?<="), wording["ending"], F.lit(")")))
+        return let(
+            F.array_intersect(ends_of(pieces), bounds),
+            lambda ends: F.flatten(F.transform(wording["lengths"], lambda length: of_length(ends, length))),
+        )
+
+    def within(joined: Column) -> Column:
+        bounds = F.array_prepend(ends_of(F.split(lines, "\n")), 0)
+        present = F.filter(endings, lambda wording: joined.contains(wording["ending"]))
+        return F.flatten(F.transform(present, lambda wording: let(bounds, lambda at: runs(joined, at, wording))))
+
+    return let(F.replace(lines, F.lit("\n")), within)
+
+
 def default_catalogue(spark: SparkSession) -> DataFrame:
-    """Common short licences, file headers and one-line notices as ``(license, text)``. Add your own by union."""
+    """Common licences, file headers and one-line notices as ``(license, text)``. Add your own by union."""
     records = ({"license": license_id, "text": text} for license_id, text in known_texts())
     return constant_table(spark, records, "license string, text string")
 
 
 def scan_licenses(documents: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """The licences of ``catalogue`` that make up a whole document, or a whole paragraph or line of it.
+    """The licences of ``catalogue`` that make up a whole document, or a whole paragraph, line or run of lines.
 
     One row per ``doc_id`` with the sorted ``licenses`` found, ``is_license`` if the entire text is one, and
     the text's canonical ``digest``. Rows that share an id, or have none, are reported together under the
@@ -66,11 +108,12 @@ def scan_licenses(documents: DataFrame, catalogue: DataFrame) -> DataFrame:
     rows with such a text or a null are ignored. Only matches and one digest per document are shuffled,
     provided that the catalogue's digests fit the broadcast budget.
     """
-    digests = catalogue.select("license", _digest(canonical_lines(F.col("text"))).alias("digest"))
-    known = broadcast_if_small(materialize(digests).dropna())
-
     lines = F.col("lines")
-    parts = F.array_distinct(F.concat(F.array(lines), F.split(lines, "\n\n+"), F.split(lines, "\n")))
+    wordings = materialize(catalogue.select("license", canonical_lines(F.col("text")).alias("lines"))).dropna()
+    known = broadcast_if_small(wordings.select("license", _digest(lines).alias("digest")).dropna())
+
+    runs = _runs_of_lines(lines, _endings(wordings))
+    parts = F.array_distinct(F.concat(F.array(lines), F.split(lines, "\n\n+"), F.split(lines, "\n"), runs))
     canonical = documents.select("doc_id", canonical_lines(text_or_empty()).alias("lines"))
     hashed = canonical.select("doc_id", F.posexplode(F.transform(parts, _digest)).alias("part", "digest"))
     is_whole, is_known = F.col("part") == 0, F.col("license").isNotNull()

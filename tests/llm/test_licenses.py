@@ -4,7 +4,7 @@ import textwrap
 
 from tallygrove.llm import queries
 from tallygrove.llm.corpus import read_corpus_table
-from tallygrove.llm.license_catalogue import TEXTS
+from tallygrove.llm.license_catalogue import TEXTS, whole_texts
 from tallygrove.llm.licenses import default_catalogue, scan_licenses
 from tests.llm.made_up import ODD_TEXTS, documents, with_clashing_columns
 
@@ -41,6 +41,19 @@ def test_related_licences_are_told_apart_under_any_bullets(spark):
     assert [(row.licenses, row.is_license) for row in found] == list(cases.values())
 
 
+def test_whole_licences_are_found_alone_and_inside_a_longer_text(spark):
+    texts = whole_texts() | {name: TEXTS[name] for name in ("BSD-2-Clause", "BSD-3-Clause")}
+    assert set(texts) >= {"Apache-2.0", "CC0-1.0", "GPL-2.0", "GPL-3.0", "LGPL-3.0", "MPL-2.0", "Unlicense"}
+    cases = {text: ([name], True) for name, text in texts.items()}
+    cases |= {f"Café 𝒜 prose.\n\n{text}\nMore prose.": ([name], False) for name, text in texts.items()}
+    cases[texts["Apache-2.0"].partition("APPENDIX:")[0]] = (["Apache-2.0"], True)
+    cases[texts["BSD-2-Clause"] + texts["BSD-3-Clause"]] = (["BSD-2-Clause", "BSD-3-Clause"], False)
+    # This altered licence is made up for the test.
+    cases["Prose.\n" + texts["BSD-3-Clause"].replace("must retain", "must remove")] = ([], False)
+    found = scan_licenses(documents(spark, enumerate(cases)), default_catalogue(spark)).orderBy("doc_id").collect()
+    assert [(row.licenses, row.is_license) for row in found] == list(cases.values())
+
+
 def test_odd_rows_and_an_own_catalogue(spark):
     own = [("Own", "Use it, freely!"), ("Own", "use it freely"), ("Blank", "..."), (None, "one"), ("Null", None)]
     catalogue = spark.createDataFrame(own, "license string, text string")
