@@ -10,6 +10,9 @@
 ``decontamination``     finds benchmark items inside documents
 ``mixing``              repeats and drops documents until their sources have the wanted weights
 ``token_files``         writes and reads token ids as Parquet
+``collocations``        ranks the phrases whose words belong together
+``jaccard_join``        groups similar documents exactly, without a chance of missing a link
+``vector_codes``        compresses embeddings into a few bytes each
 ``queries``             each of these applied to a folder of tables
 
 An operator reads only the columns that it names. One that returns documents passes all others through,

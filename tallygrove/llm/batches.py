@@ -1,7 +1,7 @@
 """Arrow batches of texts inside a task: cut to a bounded size, and split into words without a loop over them."""
 
 from collections.abc import Iterable, Iterator
-from itertools import pairwise, starmap
+from itertools import groupby, pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +20,11 @@ def portions(texts: pa.Array) -> Iterator[slice]:
     sizes = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64) + _ROW_BYTES
     firsts = np.flatnonzero(np.diff(np.cumsum(sizes) // PORTION_BYTES, prepend=-1))
     yield from starmap(slice, pairwise([*firsts.tolist(), len(texts)]))
-    # A worker outlives its task, and its allocators would otherwise keep all the memory that it ever used.
+    _release_memory()
+
+
+def _release_memory() -> None:
+    """A worker outlives its task, and its allocators would otherwise keep all the memory that it ever used."""
     pa.default_memory_pool().release_unused()
     pa.system_memory_pool().release_unused()
 
@@ -66,3 +70,33 @@ def starts_of(counts: np.ndarray) -> np.ndarray:
 def places_within(counts: np.ndarray) -> np.ndarray:
     """Each element's place in its run, for consecutive runs of the given lengths."""
     return np.arange(counts.sum()) - np.repeat(starts_of(counts), counts)
+
+
+def run_starts(values: np.ndarray) -> np.ndarray:
+    """Where each run of equal values starts."""
+    differs = np.ones(len(values), bool)
+    differs[1:] = values[1:] != values[:-1]
+    return np.flatnonzero(differs)
+
+
+def as_packs(values: np.ndarray, firsts: np.ndarray) -> pa.Array:
+    """The bytes of the runs that start at ``firsts``. Spark moves such a pack far faster than a row per value."""
+    offsets = (np.append(firsts, len(values)) * values.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(firsts), [None, pa.py_buffer(offsets), pa.py_buffer(values)])
+
+
+def unpacked(packs: pa.Array, dtype: type) -> np.ndarray:
+    """The values of all packs in a row."""
+    return bytes_and_offsets(packs)[0].view(dtype)
+
+
+def runs_of(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[tuple[int, Iterator[pa.RecordBatch]]]:
+    """Each value of an integer column that the rows are sorted by, with its rows as they arrive."""
+
+    def pieces() -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, end in pairwise([*run_starts(batch[key].to_numpy()).tolist(), len(batch)]):
+                yield batch[first:end]
+
+    yield from groupby(pieces(), lambda piece: piece[key][0].as_py())
+    _release_memory()

@@ -26,3 +26,9 @@ def connected_components(links: DataFrame) -> DataFrame:
         edges = materialize(rewired.agg(F.bool_or((other != parent) | F.isnotnull("grandparent")).alias("moved")))
         if edges.where("moved").isEmpty():
             return edges.drop("moved")
+
+
+def labelled(rows: DataFrame, stars: DataFrame) -> DataFrame:
+    """Add the ``label`` of each row's ``doc_id``: the least id that it is known to be linked with."""
+    joined = rows.join(broadcast_if_small(stars.toDF("doc_id", "label")), "doc_id", "left")
+    return joined.withColumn("label", F.coalesce("label", "doc_id"))

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallygrove.cluster import broadcast_if_small, materialize
-from tallygrove.llm.components import connected_components
+from tallygrove.llm.components import connected_components, labelled
 from tallygrove.llm.corpus import only_listed, text_hash, without_listed
 from tallygrove.llm.minhash import LINK_SCHEMA, SKETCH_SCHEMA, Similarity, link_tiles, sketch_texts
 
@@ -50,7 +50,7 @@ def find_near_duplicates(
     copy_links = linkable.join(broadcast_if_small(copied), "set_hash").select(F.col("doc_id").alias("node"), "other")
 
     stars = connected_components(_near_links(texts, originals, similarity, tile_weight).union(copy_links))
-    return _labelled(sketched, stars).select(*_KEY, "n_shingles", F.col("label").alias("component_id"))
+    return labelled(sketched, stars).select(*_KEY, "n_shingles", F.col("label").alias("component_id"))
 
 
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -78,8 +78,8 @@ def _near_links(texts: DataFrame, originals: DataFrame, similarity: Similarity,
 
     early = F.col("band") < FIRST_BANDS
     stars = connected_components(links_in(_random_tiles(members.where(early).withColumn("label", F.col("doc_id")))))
-    stars = connected_components(stars.union(links_in(_random_tiles(_labelled(members.where(~early), stars)))))
-    in_cut_buckets = materialize(_labelled(members.where(F.col("parts") > 1), stars))
+    stars = connected_components(stars.union(links_in(_random_tiles(labelled(members.where(~early), stars)))))
+    in_cut_buckets = materialize(labelled(members.where(F.col("parts") > 1), stars))
     return stars.union(links_in(_straggler_tiles(in_cut_buckets, tile_weight)))
 
 
@@ -92,12 +92,6 @@ def _members_of_shared_buckets(originals: DataFrame, tile_weight: int) -> DataFr
     return materialize(banded.join(broadcast_if_small(shared), "bucket"))
 
 
-def _labelled(rows: DataFrame, stars: DataFrame) -> DataFrame:
-    """Add each document's ``label``: the least id that it is known to be linked with."""
-    joined = rows.join(broadcast_if_small(stars.toDF("doc_id", "label")), "doc_id", "left")
-    return joined.withColumn("label", F.coalesce("label", "doc_id"))
-
-
 def _random_part(parts: Column) -> Column:
     return F.pmod(F.xxhash64("bucket", *_KEY), parts)
 

@@ -9,10 +9,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallygrove.cluster import new_folder, spread
+from tallygrove.cluster import materialize, new_folder, spread
 from tallygrove.llm.arrays import sorted_by
+from tallygrove.llm.collocations import mine_collocations
 from tallygrove.llm.corpus import read_corpus_table
 from tallygrove.llm.decontamination import find_leaks
+from tallygrove.llm.jaccard_join import join_similar
 from tallygrove.llm.licenses import default_catalogue, scan_licenses
 from tallygrove.llm.markov import RandomnessModel
 from tallygrove.llm.minhash import Similarity
@@ -25,6 +27,7 @@ from tallygrove.llm.secret_scan import KNOWN_SHAPES, RANDOM_KIND, find_secrets,
 from tallygrove.llm.spans import count_of, kind_rank, listing
 from tallygrove.llm.token_files import read_tokens, write_tokens
 from tallygrove.llm.url_filter import UrlClassifier, UrlRule, judge_urls, label_by_host_words
+from tallygrove.llm.vector_codes import ProductQuantizer, is_encodable
 from tallygrove.operators.joins import attach
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -154,3 +157,30 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     model = RandomnessModel.fit(labelled_samples(read_corpus_table(spark, data_dir, "documents")))
     ordered = sorted_by(F.col("spans"), lambda span: [span["start"], kind_rank(span, [*KNOWN_SHAPES, RANDOM_KIND])])
     return _span_report(find_secrets(_documents(spark, data_dir), model), ordered, list(KNOWN_SHAPES))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 tightest phrases, with their count ``a``, their parts' ``l`` and ``r``, of ``n`` words."""
+    short_names = {"count": "a", "left_count": "l", "right_count": "r", "total_words": "n"}
+    return mine_collocations(_documents(spark, data_dir)).withColumnsRenamed(short_names)
+
+
+def similar_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group under an exact similarity of 0.8 on five-word shingles."""
+    return join_similar(_documents(spark, data_dir))
+
+
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each usable embedding as eight bytes, with what that loses for it and for all embeddings of its label."""
+    embeddings = spread(read_corpus_table(spark, data_dir, "embeddings")).where(is_encodable(F.col("embedding")))
+    quantizer = ProductQuantizer.fit(embeddings)
+    encoded = embeddings.select("vec_id", "label", quantizer.encode(F.col("embedding")).alias("encoded"))
+    codes = materialize(encoded.select("vec_id", "label", "encoded.*"))
+    per_label = codes.groupBy("label").agg(F.sum("error").alias("label_error"))
+    return attach(codes, per_label, ["label"]).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(quantizer.digest).alias("codebooks_sha256"),
+    )

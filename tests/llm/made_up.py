@@ -15,7 +15,8 @@ ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "one", "İß\u00a0é 😀\u2028x\x00y"
 # Names that the operators use for columns of their own.
 CLASHING_NAMES = """
     cell copies digest distance draw group host ids kept label license lines n_tokens n_words offset origin part path
-    point rate row rule score shard size spans start text_hash verdict words
+    point rate row rule score shard size spans start text_hash verdict words bitmap block circle code count error key
+    n_shingles phrase rank reach root tile vector
 """.split()
 
 

@@ -15,6 +15,7 @@ TABLES = {
     "labels": [(0, 0, None), (-1, None, 0), (None, 1, 0), (2**63 - 1, 1, 0), (2**63 - 1, 1, 0), (-3, 1, 0)],
     "benchmark": [(None, ITEM), (1, None)],
     "pages": [(None, None, None), *[(1, "http://casino.example/", None)] * 2],
+    "embeddings": [(None, [0.5] * 8, None), (1, None, 1), (2, [None] * 8, 1), *[(3, [-1.0] * 8, 1)] * 2],
 }
 ROWS = {
     queries.source_mixture: len(DOCUMENTS),
@@ -27,6 +28,9 @@ ROWS = {
     queries.quality_outliers: len(DOCUMENTS),
     queries.personal_data_report: len(DOCUMENTS),
     queries.secret_report: len(DOCUMENTS),
+    queries.phrase_collocations: 0,
+    queries.similar_document_groups: len(DOCUMENTS),
+    queries.embedding_codes: 3,
 }
 MAY_BE_NULL = "doc_id page_id item_id component_id held_out source rule licenses digest distance".split()
 
