@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallygrove.cluster import concurrently
 from tallygrove.functions.numbers import dollar_label, finite, is_finite, log10_positive, money_label
 from tallygrove.functions.text import contains_ignoring_case
-from tallygrove.operators.joins import Lookup, attach, natural_join
+from tallygrove.operators.joins import Lookup, attach, natural_join, salted_join
 from tallygrove.operators.quantiles import box_statistics, medians
 from tallygrove.operators.ranking import number_rows, smallest_first
 from tallygrove.operators.summaries import rank_levels
@@ -101,3 +101,13 @@ def coverage(menu: DataFrame, sales: DataFrame) -> DataFrame:
     no_sales, no_menu = F.col("sales_rows") == 0, F.col("menu_rows") == 0
     found_in = F.when(no_sales, "menu_only").when(no_menu, "sales_only").otherwise("both")
     return natural_join(menu_rows, sales_rows, "full").fillna(0).withColumn("found_in", found_in)
+
+
+def dishes_with_sales(menu: DataFrame, sales: DataFrame) -> DataFrame:
+    """Every dish beside every sales row of its restaurant, and the rows of either table that have no partner.
+
+    ``found_in`` is ``both``, ``menu_only`` or ``sales_only``. Rows without a name match each other.
+    """
+    sides = menu.withColumn("on_menu", F.lit(True)), sales.withColumn("has_sales", F.lit(True))
+    found_in = F.when(F.isnull("has_sales"), "menu_only").when(F.isnull("on_menu"), "sales_only").otherwise("both")
+    return salted_join(*sides, "full", ["restaurant"]).withColumn("found_in", found_in).drop("on_menu", "has_sales")

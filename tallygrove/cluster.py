@@ -67,11 +67,15 @@ def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
     return fetched
 
 
+def broadcast_budget(spark: SparkSession) -> int:
+    """The most bytes that one table or model may have to be sent to every executor."""
+    return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
 def fits_broadcast(stored: DataFrame) -> bool:
     """Measure a stored table against the broadcast budget. This scans it once."""
-    budget = int(stored.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
     row_bytes = sum(_value_bytes(F.col(field.name), field.dataType) for field in stored.schema)
-    return (stored.agg(F.sum(row_bytes)).collect()[0][0] or 0) <= budget
+    return (stored.agg(F.sum(row_bytes)).collect()[0][0] or 0) <= broadcast_budget(stored.sparkSession)
 
 
 def broadcast_if_small(stored: DataFrame) -> DataFrame:

@@ -1,17 +1,20 @@
 """Joins in which null keys match each other and no key can swamp a task."""
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallygrove.cluster import fits_broadcast, materialize
+from tallygrove.cluster import fits_broadcast, materialize, shuffle_width
 
 ROWS_PER_SALT = 2_000_000
 
+_MOST_WAVES = 8
 _HASH = "_key_hash"
 _SALT = "_salt"
 _SALTS = "_salts"
+_TILE = "_tile"
 
 
 def natural_join(
@@ -23,9 +26,7 @@ def natural_join(
     that both sides have get the endings ``_x`` and ``_y``.
     """
     shared = [name for name in left.columns if name in right.columns]
-    keys = shared if on is None else list(on)
-    if not keys:
-        raise ValueError(f"nothing to join on: {left.columns} and {right.columns} share no column")
+    keys = _join_keys(left, right, on)
     clashes = [] if how in ("semi", "anti") else [name for name in shared if name not in keys]
     right_keys = {key: f"_right_{key}" for key in keys}
     joined = left.withColumnsRenamed({name: f"{name}_x" for name in clashes}).join(
@@ -38,6 +39,76 @@ def natural_join(
     return joined.drop(*right_keys.values())
 
 
+def _join_keys(left: DataFrame, right: DataFrame, on: Sequence[str] | None) -> list[str]:
+    keys = [name for name in left.columns if name in right.columns] if on is None else list(on)
+    if not keys:
+        raise ValueError(f"nothing to join on: {left.columns} and {right.columns} share no column")
+    return keys
+
+
+def salted_join(
+    left: DataFrame,
+    right: DataFrame,
+    how: str = "inner",
+    on: Sequence[str] | None = None,
+    rows_per_tile: int = ROWS_PER_SALT,
+) -> DataFrame:
+    """The rows of ``natural_join``, for keys that repeat on both sides. ``how`` is ``inner``, ``left`` or ``full``.
+
+    A key with m rows on one side and s on the other gives m times s, which Spark's own skew handling cannot see from
+    the size of the input, nor split for a full join. So the keys are counted first. A frequent key's rows are dealt
+    into parts on either side, and each part is copied to every part of the other side. Such a *tile* gives about
+    ``rows_per_tile`` rows, and every pair lies in exactly one.
+    """
+    if how not in ("inner", "left", "full"):
+        raise ValueError(f"a salted join is inner, left or full, not {how}")
+    keys = _join_keys(left, right, on)
+    frequent = materialize(_parts_of_frequent_keys(left.select(*keys), right.select(*keys), rows_per_tile))
+    tiles = frequent.agg(F.sum(F.col("_left_parts") * F.col("_right_parts"))).first()[0]
+    if not tiles:
+        return natural_join(left, right, how, keys)
+    parts, key_types = Lookup(frequent, keys), dict(frequent.dtypes)
+    # Naming the number of tasks keeps Spark from merging tiles again because their input is small.
+    width = shuffle_width(left.sparkSession)
+    tasks = min(max(width, tiles), _MOST_WAVES * width)
+
+    def in_tiles(rows: DataFrame, own: str, other: str) -> DataFrame:
+        # The partition number parts exact copies, and unlike a random salt it is the same on a retry.
+        draw = F.xxhash64(F.spark_partition_id(), *[name for name, kind in rows.dtypes if "map<" not in kind])
+        own_parts, other_parts = (F.coalesce(f"{side}_parts", F.lit(1)) for side in (own, other))
+        dealt = parts.attach(rows.withColumn(own, draw)).withColumn(own, F.pmod(own, own_parts))
+        copied = dealt.withColumn(other, F.explode(F.sequence(F.lit(0), other_parts - 1)))
+        tile = F.struct(*[F.col(key).cast(key_types[key]).alias(key) for key in keys], "_left", "_right").alias(_TILE)
+        is_paired = F.coalesce("_is_paired", F.lit(False)).alias(f"{own}_is_paired")
+        return copied.select(tile, is_paired, *rows.drop(*keys).columns).repartition(tasks, _TILE)
+
+    sides = in_tiles(left, "_left", "_right"), in_tiles(right, "_right", "_left").hint("merge")
+    joined = natural_join(*sides, how, [_TILE])
+    # A copy finds no partner where a part of the other side happens to be empty. Its row is not unmatched for that.
+    flags = F.col("_left_is_paired"), F.col("_right_is_paired")
+    real = joined.where(flags[0].eqNullSafe(flags[1]) | ~F.coalesce(*flags))
+    keyed = real.withColumns({key: F.col(_TILE)[key] for key in keys})
+    return keyed.select(*natural_join(left, right, how, keys).columns)
+
+
+def _parts_of_frequent_keys(left_keys: DataFrame, right_keys: DataFrame, rows_per_tile: int) -> DataFrame:
+    """Tiles are square where both sides are large, which copies the fewest rows. A side that is alone is not copied."""
+    is_left = F.col("_is_left")
+    stacked = left_keys.withColumn("_is_left", F.lit(True)).union(right_keys.withColumn("_is_left", F.lit(False)))
+    counts = F.count_if(is_left), F.count_if(~is_left)
+
+    def parts(own: Column, other: Column) -> Column:
+        per_part = F.greatest(F.lit(math.isqrt(rows_per_tile)), F.floor(rows_per_tile / F.greatest(other, F.lit(1))))
+        return F.greatest(F.ceil(own / per_part), F.lit(1))
+
+    sized = stacked.groupBy(*left_keys.columns).agg(
+        parts(*counts).alias("_left_parts"),
+        parts(*reversed(counts)).alias("_right_parts"),
+        (F.least(*counts) > 0).alias("_is_paired"),
+    )
+    return sized.where(F.greatest("_left_parts", "_right_parts") > 1)
+
+
 class Lookup:
     """A stored table with one row per key, whose other columns are to be added to a larger table.
 

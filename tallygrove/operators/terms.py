@@ -11,10 +11,11 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallygrove.cluster import broadcast_if_small, fits_broadcast, materialize, spread
+from tallygrove.cluster import fits_broadcast, materialize, spread
 from tallygrove.functions import text as T
 from tallygrove.functions.literals import array_of
 from tallygrove.functions.stemming import stem
+from tallygrove.operators.membership import KeySet, anti_join, semi_join
 
 # Of a dictionary too large to broadcast, the pieces with at least this share of all occurrences are
 # broadcast, so a million at most, unless they are longer than this.
@@ -73,8 +74,7 @@ def tokenize(documents: DataFrame, text: str) -> DataFrame:
 
 def keep_meaningful(tokens: DataFrame, stop_words: DataFrame) -> DataFrame:
     """Drop the rows whose ``word`` is in the table of stop words, or is a redaction or a number."""
-    unlisted = tokens.join(broadcast_if_small(stop_words.select("word")), "word", "anti")
-    return unlisted.where(T.token_fate(F.col("word"), ()) == T.KEPT).select(*tokens.columns)
+    return anti_join(tokens, stop_words, "word").where(T.token_fate(F.col("word"), ()) == T.KEPT)
 
 
 def token_fates(documents: DataFrame, text: str, stop_words: Sequence[str]) -> DataFrame:
@@ -103,7 +103,7 @@ class StemmedCorpus:
 
     def __init__(self, documents: DataFrame, text: str, stop_words: Sequence[str], by: Sequence[str] = ()):
         self.documents = documents
-        self._text, self._by = text, list(by)
+        self.text, self._by = text, list(by)
         self._stems_of_piece = T.stems(F.col("piece"), stop_words)
         pieces = _count_pieces(documents, text, by)
         if by:
@@ -130,9 +130,24 @@ class StemmedCorpus:
 
     def listed_term_counts(self, key: str, listed: DataFrame) -> DataFrame:
         """The ``term_counts`` of the stems in a stored table. Only the counts of those stems are shuffled."""
-        stems = self._per_token(self._texts(key), "stem").join(broadcast_if_small(listed), "stem", "semi")
+        stems = semi_join(self._per_token(self._texts(key), "stem"), listed, "stem", self._all_stems())
         return stems.groupBy(key, "stem").agg(F.count("*").alias("occurrences"))
 
+    def coverage(self, key: str, vocabulary: DataFrame) -> DataFrame:
+        """``(key, known_tokens, unseen_tokens, unseen_stems)`` of each text, against a stored table of stems.
+
+        The vocabulary may be of any size: no token is shuffled to meet it.
+        """
+        tokens = self._per_token(self._texts(key), "stem", keep_all=True)
+        marked = KeySet(vocabulary, "stem").mark(tokens, "is_known", self._all_stems())
+        unseen, count = F.col("unseen"), F.col("tokens")
+        per_stem = marked.groupBy(key, F.when(~F.col("is_known"), F.col("stem")).alias("unseen"))
+        return per_stem.agg(F.count("stem").alias("tokens")).groupBy(key).agg(
+            F.sum(F.when(unseen.isNull(), count).otherwise(0)).alias("known_tokens"),
+            F.sum(F.when(unseen.isNotNull(), count).otherwise(0)).alias("unseen_tokens"),
+            F.sort_array(F.collect_list(unseen)).alias("unseen_stems"),
+        )
+
     def keyword_counts(self, key: str, vocabulary: Sequence[str]) -> DataFrame:
         """The documents with ``keyword_counts``, one count per vocabulary stem, in place of their text."""
 
@@ -141,11 +156,14 @@ class StemmedCorpus:
 
         counts = ", ".join(f"count_if(keyword = {number + 1})" for number in range(len(vocabulary)))
         keywords = self._per_token(spread(self.documents), "keyword", keyword_numbers, keep_all=True)
-        per_document = keywords.groupBy(key, *self.documents.drop(key, self._text).columns)
+        per_document = keywords.groupBy(key, *self.documents.drop(key, self.text).columns)
         return per_document.agg(F.expr(f"array({counts})").cast("array<bigint>").alias("keyword_counts"))
 
+    def _all_stems(self) -> DataFrame:
+        return self._entries.select(F.explode("stems").alias("stem"))
+
     def _texts(self, key: str) -> DataFrame:
-        return self.documents.select(key, self._text).where(F.col(self._text).isNotNull())
+        return self.documents.select(key, self.text).where(F.col(self.text).isNotNull())
 
     def _per_token(
         self,
@@ -159,8 +177,8 @@ class StemmedCorpus:
         With ``keep_all`` every text has a row, if need be with a null item. If the dictionary is too large to
         broadcast, only its common pieces are, and the rest are stemmed where they stand.
         """
-        others, items = texts.drop(self._text).columns, of_stems(F.col("stems"))
-        pieces = texts.select(*others, F.posexplode_outer(F.split(self._text, " ")).alias("_place", "piece"))
+        others, items = texts.drop(self.text).columns, of_stems(F.col("stems"))
+        pieces = texts.select(*others, F.posexplode_outer(F.split(self.text, " ")).alias("_place", "piece"))
         dictionary = self._entries.select("piece", F.explode(items).alias(name))
         if fits_broadcast(dictionary):
             found = pieces.join(F.broadcast(dictionary), "piece", "left")

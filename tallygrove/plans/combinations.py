@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallygrove.analyses.experiments import MOMENTS, compare_moments
-from tallygrove.cluster import broadcast_if_small, materialize, new_folder
+from tallygrove.cluster import materialize, new_folder
 from tallygrove.functions.literals import array_of
 from tallygrove.jobs.complaints import store_count_pivot
 from tallygrove.operators.columns import pivot_wide
 from tallygrove.operators.joins import attach, natural_join
 from tallygrove.operators.keywords import top_keywords
+from tallygrove.operators.membership import anti_join
 from tallygrove.operators.quantiles import medians
 from tallygrove.operators.terms import StemmedCorpus, tokenize
 from tallygrove.plans import sql_parts as sql
@@ -81,8 +82,7 @@ KEYWORD_TERM_COUNTS_SQL = f"""WITH {sql.KEYWORDS}
 def tokens_without_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tokens of the scoring narratives that are on no stop list."""
     documents = read_table(spark, data_dir, "scoring_complaints").select("problem_id", "narrative")
-    stop_words = broadcast_if_small(read_table(spark, data_dir, "stop_words"))
-    return natural_join(tokenize(documents, "narrative"), stop_words, "anti")
+    return anti_join(tokenize(documents, "narrative"), read_table(spark, data_dir, "stop_words"), "word")
 
 
 TOKENS_WITHOUT_STOP_WORDS_SQL = f"""

@@ -101,3 +101,16 @@ MENU_SALES_COVERAGE_SQL = """
            CASE WHEN sales_rows = 0 THEN 'menu_only' WHEN menu_rows = 0 THEN 'sales_only' ELSE 'both' END AS found_in
     FROM (SELECT restaurant, true AS is_dish FROM menu_items UNION ALL SELECT restaurant, false FROM restaurant_sales)
     GROUP BY restaurant"""
+
+
+def menu_sales_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every dish with every sales row of its restaurant, however often a name repeats, and the rows without one."""
+    return charts.dishes_with_sales(_menu(spark, data_dir), _sales(spark, data_dir))
+
+
+MENU_SALES_JOIN_SQL = """
+    SELECT coalesce(m.restaurant, s.restaurant) AS restaurant, m.* EXCLUDE (restaurant, found),
+           s.* EXCLUDE (restaurant, found), if(m.found <> s.found, 'both', coalesce(m.found, s.found)) AS found_in
+    FROM (SELECT *, 'menu_only' AS found FROM menu_items) m
+    FULL JOIN (SELECT *, 'sales_only' AS found FROM restaurant_sales) s
+        ON m.restaurant IS NOT DISTINCT FROM s.restaurant"""

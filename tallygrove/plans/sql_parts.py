@@ -83,12 +83,8 @@ _STEP_2_APPLIES = (
     "AND (suffix <> 'li' OR regexp_matches(head, '[cdeghkmnrt]$'))"
 )
 
-# CTEs up to ``stems(dataset, id, product, word, stem)``: one row per kept token of both complaint tables.
-STEMS = rf"""kept AS MATERIALIZED (
-    SELECT * FROM (
-        SELECT 'training' AS dataset, record_id AS id, product, unnest({TOKENS}) AS word FROM training_complaints
-        UNION ALL SELECT 'scoring', problem_id, NULL, unnest({TOKENS}) FROM scoring_complaints)
-    WHERE {IS_KEPT}),
+# CTEs from the ``word`` of each ``kept`` token to the same rows with their ``stem``.
+_STEMMING = rf"""
     marked AS MATERIALIZED (
         SELECT word, regexp_replace(word, '(^|[aeiouy])y', '\1Y', 'g') AS w,
                length(regexp_extract(w, '{_R1}')) AS r1,
@@ -126,6 +122,23 @@ STEMS = rf"""kept AS MATERIALIZED (
         FROM step_4 s JOIN step_1a a USING (word)),
     stems AS MATERIALIZED (SELECT * FROM kept JOIN dictionary USING (word))"""
 
+
+def stems_beside(dataset: str, key: str, source: str) -> str:
+    """CTEs up to ``stems(dataset, id, product, word, stem)``: the kept tokens of the training table and another."""
+    return f"""kept AS MATERIALIZED (
+    SELECT * FROM (
+        SELECT 'training' AS dataset, record_id AS id, product, unnest({TOKENS}) AS word FROM training_complaints
+        UNION ALL SELECT '{dataset}', {key}, NULL, unnest({TOKENS}) FROM {source})
+    WHERE {IS_KEPT}), {_STEMMING}"""
+
+
+STEMS = stems_beside("scoring", "problem_id", "scoring_complaints")
+
+# ``newest``, the latest version of each complaint in the feed, and its ``stems`` beside those of training.
+FEED_STEMS = f"""newest AS MATERIALIZED (
+    FROM complaints QUALIFY row_number() OVER (PARTITION BY complaint_id ORDER BY exported_at DESC) = 1),
+    {stems_beside("feed", "complaint_id", "newest")}"""
+
 # Adds ``keywords(product, stem, occurrences, rank)`` and ``vocabulary(stem, term_index, products)``.
 KEYWORDS = f"""{STEMS},
     keywords AS (

@@ -28,6 +28,10 @@ class SharedPath:
         """The full address, for libraries that do not know the session's default file system."""
         return self._files.makeQualified(self._path).toUri().toString()
 
+    def qualified(self) -> str:
+        """The full address without percent-encoding, as Spark SQL takes the location of a table."""
+        return self._files.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 

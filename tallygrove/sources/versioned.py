@@ -9,6 +9,7 @@ import json
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass
+from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -93,9 +94,9 @@ class VersionedTable:
             return Commit(0, {}, {}, {})
         return Commit(**json.loads(self._commit_file(version).read_text()))
 
-    def folders(self) -> list[str]:
-        """The Parquet folders that hold the current rows."""
-        return [f"{self._root}/{folder}" for folder in self.commit().parts.values()]
+    def folders(self, version: int | None = None) -> list[str]:
+        """The folders that hold the newest or the given version."""
+        return [f"{self._root}/{folder}" for folder in self.commit(version).parts.values()]
 
     def read(self, version: int | None = None) -> DataFrame:
         commit = self.commit(version)
@@ -121,6 +122,11 @@ class VersionedTable:
         self._publish(previous, rows.schema, {_WHOLE: folder}, notes)
         return self._scan([folder], rows.schema)
 
+    def replace_by(self, write: Callable[[str], None], schema: StructType, **notes: Any) -> None:
+        """Make whatever ``write`` puts into a new folder the whole table."""
+        previous = self.commit()
+        self._publish(previous, schema, {_WHOLE: self._fill_folder(write)}, notes)
+
     def append(self, rows: DataFrame, summed: bool = False, **notes: Any) -> None:
         """Add rows. If ``summed``, they are changes to counts, which reading and compaction add up."""
         previous = self.commit()
@@ -173,8 +179,11 @@ class VersionedTable:
         return rows if paths else rows.limit(0)
 
     def _write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
+        return self._fill_folder(partial(rows.write.parquet, partitionBy=list(partition_by) or None))
+
+    def _fill_folder(self, write: Callable[[str], None]) -> str:
         folder = f"data-{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self._root}/{folder}", partitionBy=list(partition_by) or None)
+        write(f"{self._root}/{folder}")
         self._own_folders.add(folder)
         return folder
 
