@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallygrove.functions.literals import pick
+from tallygrove.functions.vectors import indicator_vector
 from tallygrove.operators.joins import Lookup
 from tallygrove.operators.ranking import number_rows, number_rows_within
 
@@ -48,3 +49,11 @@ def one_hot(rows: DataFrame, indicators: DataFrame, columns: Sequence[str]) -> D
         "hot_indices": F.sort_array(F.array_compact(F.array(*names.values()))),
     }
     return encoded.withColumns(vector).drop(*columns, *names.values())
+
+
+def one_hot_vectors(
+    rows: DataFrame, indicators: DataFrame, columns: Sequence[str], name: str = "features"
+) -> DataFrame:
+    """``one_hot`` with the result as one sparse MLlib vector."""
+    vector = indicator_vector(F.col("width"), F.col("hot_indices"))
+    return one_hot(rows, indicators, columns).withColumn(name, vector).drop("width", "hot_indices")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallygrove.functions.vectors import sparse_vector, vector_cells, vector_width
 from tallygrove.operators.joins import Lookup
 from tallygrove.operators.ranking import number_rows
 
@@ -32,3 +33,16 @@ def to_long_form(matrix: DataFrame, key: str, terms: DataFrame) -> DataFrame:
     """Unfold sparse rows into ``(key, stem, term_index, occurrences)``, one row per non-zero cell."""
     cells = matrix.select(key, F.inline(F.arrays_zip("term_indices", "counts")).alias("term_index", "occurrences"))
     return Lookup(terms, ["term_index"]).attach(cells).select(key, "stem", "term_index", "occurrences")
+
+
+def as_vectors(matrix: DataFrame, name: str = "features") -> DataFrame:
+    """Sparse rows with their width and two lists as one MLlib vector."""
+    lists = ["width", "term_indices", "counts"]
+    return matrix.withColumn(name, sparse_vector(*map(F.col, lists))).drop(*lists)
+
+
+def from_vectors(vectors: DataFrame, name: str = "features") -> DataFrame:
+    """MLlib vectors of counts, sparse or dense, as sparse rows."""
+    cells = vector_cells(F.col(name))
+    lists = {"term_indices": cells["index"], "counts": cells["value"].cast("array<bigint>")}
+    return vectors.withColumns({"width": vector_width(F.col(name))} | lists).drop(name)

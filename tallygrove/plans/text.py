@@ -7,6 +7,7 @@ from tallygrove.analyses.complaints import WORD_COUNT_LEXICON
 from tallygrove.cluster import materialize, new_folder, spread
 from tallygrove.functions.text import apply_transforms, standard_cleaning
 from tallygrove.jobs.features import store_term_matrix, unfold_term_matrix
+from tallygrove.jobs.full_vocabulary import correlate_terms, find_unseen_terms
 from tallygrove.models.features import FOLDS
 from tallygrove.operators import terms
 from tallygrove.operators.columns import stack_tables
@@ -14,7 +15,7 @@ from tallygrove.operators.joins import Lookup
 from tallygrove.operators.keywords import merge_keywords, top_keywords, totals_without_each_fold
 from tallygrove.operators.ranking import number_rows
 from tallygrove.plans import sql_parts as sql
-from tallygrove.sources.tables import read_table, stop_list
+from tallygrove.sources.tables import read_table, stop_list, table_path
 
 
 def _training(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,3 +172,39 @@ FOLD_KEYWORDS_SQL = f"""WITH {sql.STEMS},
            row_number() OVER (PARTITION BY fold, product ORDER BY count(*) DESC, stem) AS rank
     FROM (SELECT *, unnest(range(1, 11)) AS fold FROM stems JOIN dealt USING (id) WHERE dataset = 'training')
     WHERE fold <> own_fold GROUP BY fold, product, stem QUALIFY rank <= 15"""
+
+
+def term_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pairs of all stems whose counts in the training narratives have a correlation of at least 0.5 either way."""
+    inputs = [table_path(data_dir, name) for name in ("training_complaints", "stop_words")]
+    return correlate_terms(spark, *inputs, new_folder(spark, "term-correlations"))
+
+
+# Two stems that never meet can only be strongly opposed if one of them is in a third of the rows.
+TERM_CORRELATIONS_SQL = f"""WITH {sql.STEMS},
+    cells AS MATERIALIZED (SELECT id, stem, count(*) AS c FROM stems WHERE dataset = 'training' GROUP BY ALL),
+    sums AS (SELECT stem, count(*) AS holders, sum(c) AS total, (SELECT count(*) FROM training_complaints) AS n,
+                    sum(c * c) AS squares FROM cells GROUP BY stem),
+    terms AS MATERIALIZED (SELECT *, sqrt(n * squares - total * total) AS norm FROM sums WHERE norm > 0),
+    gram AS (
+        SELECT stem_x, stem_y, sum(product) AS products, count(*) FILTER (product > 0) AS shared_rows FROM (
+            SELECT x.stem AS stem_x, y.stem AS stem_y, x.c * y.c AS product FROM cells x JOIN cells y USING (id)
+            UNION ALL SELECT least(x.stem, y.stem), greatest(x.stem, y.stem), 0
+            FROM terms x, terms y WHERE 4 * x.holders > x.n)
+        WHERE stem_x < stem_y GROUP BY ALL)
+    SELECT stem_x, stem_y, (x.n * products - x.total * y.total) / (x.norm * y.norm) AS r, shared_rows
+    FROM gram JOIN terms x ON x.stem = stem_x JOIN terms y ON y.stem = stem_y WHERE round(abs(r), 9) >= 0.5"""
+
+
+def unseen_terms_by_complaint(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each current narrative's tokens, split into those whose stem some training narrative has and the others."""
+    inputs = [table_path(data_dir, name) for name in ("complaints", "training_complaints", "stop_words")]
+    return find_unseen_terms(spark, *inputs, new_folder(spark, "unseen-terms"))
+
+
+UNSEEN_TERMS_BY_COMPLAINT_SQL = f"""WITH {sql.FEED_STEMS},
+    judged AS (SELECT id, stem, stem IN (SELECT stem FROM stems WHERE dataset = 'training') AS known
+               FROM stems WHERE dataset = 'feed')
+    SELECT complaint_id, count(*) FILTER (known) AS known_tokens, count(*) FILTER (NOT known) AS unseen_tokens,
+           coalesce(list(DISTINCT stem ORDER BY stem) FILTER (NOT known), []) AS unseen_stems
+    FROM newest LEFT JOIN judged ON complaint_id = id WHERE narrative IS NOT NULL GROUP BY complaint_id"""
