@@ -7,8 +7,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tallygrove.jobs import classification, comparison, complaints, experiments, features, imports, restaurants
+from tallygrove.jobs import (
+    audit,
+    classification,
+    comparison,
+    complaints,
+    experiments,
+    features,
+    full_vocabulary,
+    imports,
+    restaurants,
+    sodium,
+)
 from tallygrove.models.forest import ForestSettings
+from tallygrove.models.tree import TreeSettings
 from tallygrove.session import build_session
 from tallygrove.streaming.ingest import ingest_deliveries
 
@@ -26,11 +38,21 @@ JOBS = {
     "store-training-features": features.store_training_features,
     "store-scoring-features": features.store_scoring_features,
     "train": classification.train_classifier,
+    "train-tree": classification.train_tree,
     "score": classification.score_complaints,
     "tune-and-classify": classification.tune_and_classify,
     "classify-deliveries": classification.classify_deliveries,
     "estimate-scoring-error": classification.estimate_scoring_error,
     "compare-models": comparison.compare_models,
+    "audit-feed": audit.audit_feed,
+    "store-current-feed": audit.store_current_feed,
+    "store-feed-keywords": audit.store_feed_keywords,
+    "audit-stored-feed": audit.audit_stored_feed,
+    "store-sparse-matrices": full_vocabulary.store_sparse_matrices,
+    "classify-sparse-matrices": full_vocabulary.classify_sparse_matrices,
+    "correlate-terms": full_vocabulary.correlate_terms,
+    "find-unseen-terms": full_vocabulary.find_unseen_terms,
+    "predict-high-sodium": sodium.predict_high_sodium,
 }
 
 
@@ -46,10 +68,13 @@ def _parser() -> argparse.ArgumentParser:
             option = f"--{parameter.name.replace('_', '-')}"
             if parameter.annotation is ForestSettings:
                 command.add_argument("--trees", type=int, default=parameter.default.trees)
+            elif parameter.annotation is TreeSettings:
+                command.add_argument("--max-depth", type=int, default=parameter.default.max_depth)
+                command.add_argument("--cost-complexity", type=float, default=parameter.default.cost_complexity)
             elif parameter.annotation is bool:
                 command.add_argument(option, action=argparse.BooleanOptionalAction, default=parameter.default)
             elif parameter.default is not parameter.empty:
-                kind = int if parameter.annotation is int else str
+                kind = parameter.annotation if parameter.annotation in (int, float) else str
                 command.add_argument(option, type=kind, default=parameter.default)
             else:
                 several = "+" if parameter.annotation == list[str] else None
@@ -61,6 +86,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(_parser().parse_args(arguments))
     if "trees" in options:
         options["settings"] = ForestSettings(trees=options.pop("trees"))
+    if "max_depth" in options:
+        options["settings"] = TreeSettings(options.pop("max_depth"), options.pop("cost_complexity"))
     job, spark = JOBS[options.pop("job")], build_session(options.pop("master"))
     result = job(spark, **options)
     if isinstance(result, DataFrame):

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from tallygrove.jobs.features import read_training_set
 from tallygrove.jobs.output import Stages, write_table, write_tables
-from tallygrove.models.classifier import Classifier
+from tallygrove.models.classifier import Classifier, ModelSettings
 from tallygrove.models.features import COMPANY_ONLY, FOLDS, Roles, TrainingSet
 from tallygrove.models.forest import ForestSettings
+from tallygrove.models.tree import TreeSettings
 from tallygrove.models.tuning import compare_candidates, forest_fold_metrics
 from tallygrove.operators.columns import stack_tables
 from tallygrove.operators.profiling import profile_missing
@@ -23,14 +24,25 @@ REDUCED = Roles(categories=COMPANY_ONLY)
 def train_classifier(
     spark: SparkSession, training: str, stop_words: str, model: str, settings: ForestSettings = ForestSettings()
 ) -> Classifier:
-    """Fit a classifier on the labelled complaints and save it under ``model``."""
-    classifier = Classifier.fit(read_training_set(spark, training, stop_words, roles=REDUCED), settings)
+    """Fit a forest on the labelled complaints and save it, with its recipe, under ``model``."""
+    return _fit_and_save(read_training_set(spark, training, stop_words, roles=REDUCED), settings, model)
+
+
+def train_tree(
+    spark: SparkSession, training: str, stop_words: str, model: str, settings: TreeSettings = TreeSettings()
+) -> Classifier:
+    """Fit a pruned tree on all predictors of the labelled complaints and save it, with its recipe, under ``model``."""
+    return _fit_and_save(read_training_set(spark, training, stop_words), settings, model)
+
+
+def _fit_and_save(training: TrainingSet, settings: ModelSettings, model: str) -> Classifier:
+    classifier = Classifier.fit(training, settings)
     classifier.save(model)
     return classifier
 
 
 def score_complaints(spark: SparkSession, model: str, scoring: str, output: str) -> DataFrame:
-    """Label complaints with a saved classifier and write the ``predictions``."""
+    """Label complaints with a saved tree or forest and write the ``predictions``."""
     documents = read_parquet(spark, scoring, "scoring_complaints")
     predictions = Classifier.load(spark, model).predict(documents, "problem_id")
     return write_table(output, "predictions", predictions)

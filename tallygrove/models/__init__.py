@@ -1,4 +1,4 @@
-"""Text classification: keyword features, Gini trees, random forests and cross-validation."""
+"""Classification: keyword and sparse features, Gini trees, random forests, naive Bayes and cross-validation."""
 
 import sys
 

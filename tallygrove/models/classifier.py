@@ -1,79 +1,73 @@
-"""A recipe and a forest bundled into one classifier that can be saved and applied to raw documents."""
+"""A recipe and a tree or a forest as one classifier, which is fitted, saved, loaded and applied in the same way."""
 
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass, replace
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml import PipelineModel
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallygrove.functions.literals import array_of
 from tallygrove.models.features import Recipe, TrainingSet
-from tallygrove.models.forest import ForestPlan, Forests, ForestSettings, out_of_bag, plan_forest
+from tallygrove.models.forest import ForestSettings, out_of_bag
+from tallygrove.models.stages import FeatureRecipeModel, ForestModel, TreeModel, learner_for
+from tallygrove.models.tree import TreeSettings
 from tallygrove.sources.versioned import VersionedTable
 
+type ModelSettings = TreeSettings | ForestSettings
+
 
 @dataclass(frozen=True)
 class Classifier:
     recipe: Recipe
-    forest: Forests
+    model: TreeModel | ForestModel
 
     @classmethod
-    def fit(
-        cls, training: TrainingSet, settings: ForestSettings, categories: Sequence[str] | None = None
-    ) -> "Classifier":
-        """Fit one forest on the labelled rows, using the keywords and the given categories."""
-        if not training.labels:
-            raise ValueError(f"there is nothing to learn from: no row has a {training.roles.label}")
-        plan, recipe = plan_forest(training, settings.mtry, categories), training.recipe(categories)
-        fitted = Forests.fit(training, [plan], settings)
-        # From here on, features are numbered by the recipe's own predictors. Leaves keep their -1.
-        own_feature = (F.array_position(array_of(plan.predictors, "int"), F.col("feature")) - 1).cast("int")
-        waves = [wave.withColumn("feature", own_feature) for wave in fitted.waves]
-        return cls(recipe, replace(fitted, plans=_own_plans(recipe, settings), waves=waves))
+    def fit(cls, training: TrainingSet, settings: ModelSettings, categories: Sequence[str] | None = None) -> "Classifier":
+        """Fit the model that ``settings`` describe, on the keywords and the given categories.
+
+        A ``Pipeline`` of the same stages gives the same result, but reads the texts again for its second stage.
+        """
+        learner = learner_for(settings).using(keyCol=training.roles.key, labelCol=training.roles.label)
+        return cls(training.recipe(categories), learner.fit(training.features(categories)))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, version: int | None = None) -> "Classifier":
         """The newest or the given version of a saved classifier. No training data is needed."""
-        table = VersionedTable(spark, path)
-        commit = table.commit(version)
-        nodes, saved = table.read(commit.version), commit.notes
-        recipe, settings, step = Recipe(**saved["recipe"]), ForestSettings(**saved["settings"]), saved["wave_trees"]
-        waves = [
-            nodes.where(F.col("tree").between(first, first + step - 1)) for first in range(0, settings.trees, step)
-        ]
-        plans = _own_plans(recipe, settings)
-        return cls(recipe, Forests(saved["labels"], plans, settings, saved["fitted_share"], step, waves))
+        folders = VersionedTable(spark, path).folders(version)
+        if not folders:
+            raise FileNotFoundError(f"no classifier has been saved to {path}")
+        recipe, model = PipelineModel.read().session(spark).load(folders[0]).stages
+        return cls(recipe.recipe(), model)
 
     def save(self, path: str, **notes: str) -> None:
-        """Store stop words, vocabulary, predictors, labels and trees as one new version under ``path``."""
-        nodes = self.forest.nodes()
-        VersionedTable(nodes.sparkSession, path).replace(
-            nodes,
-            recipe=asdict(self.recipe),
-            labels=list(self.forest.labels),
-            settings=asdict(self.forest.settings),
-            fitted_share=self.forest.fitted_share,
-            wave_trees=self.forest.wave_trees,
-            **notes,
-        )
+        """Store stop words, vocabulary, predictors, labels and trees as one new version under ``path``.
 
-    def predict(self, documents: DataFrame, key: str) -> DataFrame:
-        """``(key, predicted, scores)`` for every document, even one without text or with unseen values."""
-        votes = self._votes(self.recipe.apply(documents, key), key, F.lit(-1))
-        return votes.select(F.col("key").alias(key), "predicted", "scores")
+        A version is a saved ``PipelineModel``, which becomes current only once all of it is written.
+        """
+        writer = self.pipeline().write()
+        VersionedTable(writer.sparkSession, path).replace_by(writer.save, StructType(), **notes)
 
-    def predict_out_of_bag(self, labelled: DataFrame, key: str, label: str) -> DataFrame:
-        """``(key, truth, predicted)`` for its own training rows, each by the trees that did not learn from it."""
-        position = F.array_position(array_of(self.forest.labels), F.col(label)) - 1
-        votes = self._votes(self.recipe.apply(labelled.where(F.isnotnull(label)), key, label), key, position)
-        return out_of_bag(votes).select(F.col("key").alias(key), "truth", "predicted")
+    def pipeline(self, key: str = "id") -> PipelineModel:
+        """Both stages, for documents that ``key`` tells apart."""
+        return PipelineModel([FeatureRecipeModel.of(self.recipe).using(keyCol=key), self.model])
 
-    def _votes(self, features: DataFrame, key: str, label: Column) -> DataFrame:
-        examples = features.select(
-            F.col(key).cast("long").alias("key"), F.lit(1).alias("fold"), label.cast("int").alias("label"), "features"
-        )
-        return self.forest.predictions(examples)
+    def predict(self, documents: DataFrame, key: str) -> DataFrame:
+        """``(key, predicted, scores)`` for every document, even one without text or with unseen values.
 
+        A tree also gives the ``leaf``.
+        """
+        used = documents.select(key, self.recipe.text, *self.recipe.categories)
+        return self.pipeline(key).transform(used).drop(*self.recipe.categories)
 
-def _own_plans(recipe: Recipe, settings: ForestSettings) -> list[ForestPlan]:
-    return [ForestPlan(tuple(range(len(recipe.predictors))), settings.mtry)]
+    def predict_out_of_bag(self, labelled: DataFrame, key: str, label: str) -> DataFrame:
+        """``(key, truth, predicted)`` for a forest's own training rows, each by the trees that did not learn from it."""
+        forest = self.model.forest
+        examples = self.recipe.apply(labelled.where(F.isnotnull(label)), key, label).select(
+            F.col(key).cast("long").alias("key"),
+            F.lit(1).alias("fold"),
+            (F.array_position(array_of(forest.labels), F.col(label)) - 1).cast("int").alias("label"),
+            "features",
+        )
+        return out_of_bag(forest.predictions(examples)).select(F.col("key").alias(key), "truth", "predicted")

@@ -51,12 +51,23 @@ class Recipe:
     vocabulary: Sequence[str]
     predictors: Sequence[str]
 
+    @property
+    def categories(self) -> list[str]:
+        """The columns that some predictor is a level of."""
+        return sorted({predictor.partition("=")[0] for predictor in self.predictors} - {TERM})
+
+    def count_keywords(self, documents: DataFrame, key: str) -> DataFrame:
+        """The documents with ``keyword_counts``, in the order of the vocabulary, in place of their text."""
+        return StemmedCorpus(documents, self.text, self.stop_words).keyword_counts(key, self.vocabulary)
+
+    def features(self) -> Column:
+        """The array of a row's predictors, from its ``keyword_counts`` and its categories."""
+        return _feature_vector(self.predictors, self.vocabulary)
+
     def apply(self, documents: DataFrame, key: str, *kept: str) -> DataFrame:
         """``(key, *kept, features)`` with one value per predictor. Null and unseen values count as 0."""
-        categories = sorted({predictor.partition("=")[0] for predictor in self.predictors} - {TERM, *kept})
-        used = documents.select(key, *kept, self.text, *categories)
-        counts = StemmedCorpus(used, self.text, self.stop_words).keyword_counts(key, self.vocabulary)
-        return counts.select(key, *kept, _feature_vector(self.predictors, self.vocabulary).alias("features"))
+        used = documents.select(*dict.fromkeys([key, *kept, self.text, *self.categories]))
+        return self.count_keywords(used, key).select(key, *kept, self.features().alias("features"))
 
 
 def _counts_of(stems: Sequence[str], vocabulary: Sequence[str]) -> Column:
@@ -163,6 +174,11 @@ class TrainingSet:
         predictors = [self.predictors[position] for position in self.usable(NO_FOLD, categories)]
         return Recipe(self.roles.text, list(self.stop_words), self.vocabulary, predictors)
 
+    def features(self, categories: Sequence[str] | None = None) -> DataFrame:
+        """Key, label and ``features`` of each row as that ``recipe`` gives them, without reading a text again."""
+        features = _feature_vector(self.recipe(categories).predictors, self._all_keywords).alias("features")
+        return self._counts.select(self.roles.key, self.roles.label, features)
+
     @cached_property
     def examples(self) -> DataFrame:
         """``(key, fold, label, features)`` with the label as its position in ``labels``."""

@@ -1,7 +1,7 @@
 """Random forests (Breiman 2001). Any number of them are grown and consulted in the same Spark jobs.
 
-The rows for fitting are bounded and broadcast once. Tasks share out the trees and work out each one's
-bootstrap sample from hashes of the keys, so nothing is shuffled, however many trees there are.
+The rows for fitting are bounded and stay a stored table. Each tree's bootstrap sample is a set of weights from
+hashes of the keys, which any task can work out, so no row is copied, shuffled or fetched for any tree.
 """
 
 from collections.abc import Iterator, Sequence
@@ -14,12 +14,14 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallygrove.cluster import concurrently, materialize, shuffle_width
+from tallygrove.cluster import concurrently, materialize
 from tallygrove.functions.literals import array_of, pick
 from tallygrove.models.features import TrainingSet
+from tallygrove.models.growing import grow_on_sample
 from tallygrove.models.nodes import Block, gathered, route, router, split_by_tree, take, to_block, to_lists, to_numpy
 from tallygrove.models.pruning import rows_of
-from tallygrove.models.splitting import Limits, Sample, TreePlan, finish_branch
+from tallygrove.models.splitting import TreePlan
+from tallygrove.models.tree import Examples
 from tallygrove.operators.columns import union_all
 from tallygrove.operators.keywords import NO_FOLD
 from tallygrove.operators.metrics import top_class
@@ -27,10 +29,12 @@ from tallygrove.operators.sampling import SEED
 
 # Trees are stored and broadcast in waves that cannot have more nodes than this.
 WAVE_NODES = 8_000_000
-# The most rows times predictors that are fetched for fitting.
+# The most rows times predictors that are fitted on. A task that finishes branches holds about a byte for each.
 MAX_FITTING_CELLS = 100_000_000
+# Roots, and nodes with more rows than this, are split from class counts that Spark sums.
+BRANCH_ROWS = 100_000
 
-_NODE_SCHEMA = "tree int, node long, feature int, threshold double, decrease double, left_child long, choice int"
+_SAMPLE_TASK_ROWS = 20_000
 _TALLIES = ("votes", "oob_votes")
 
 
@@ -93,32 +97,41 @@ class Forests:
 
     @classmethod
     def fit(
-        cls, training: TrainingSet, plans: Sequence[ForestPlan], settings: ForestSettings, wave_nodes: int = WAVE_NODES
+        cls,
+        training: Examples,
+        plans: Sequence[ForestPlan],
+        settings: ForestSettings,
+        wave_nodes: int = WAVE_NODES,
+        branch_rows: int = BRANCH_ROWS,
     ) -> "Forests":
         spark, labelled, classes = training.spark, training.class_rows().total(), len(training.labels)
         rows = min(labelled, settings.max_rows)
         if rows * len(training.predictors) > MAX_FITTING_CELLS:
             raise ValueError(f"{rows:,} rows of {len(training.predictors):,} predictors are too many: lower max_rows")
         share = rows / max(labelled, 1)
-        fetched = training.examples.where(settings.is_fitted_on(share)).toArrow()
-        shared = spark.sparkContext.broadcast(tuple(to_block(fetched)))
-
-        def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for tree in (tree for batch in batches for tree in batch["id"].to_pylist()):
-                plan = plans[tree // settings.trees].tree(tree % settings.trees, settings.seed)
-                yield from _grow_tree(tree, Block(*shared.value), plan, settings.min_node_size, classes)
+        sample = training.examples
+        if rows < labelled:
+            picked = sample.where(settings.is_fitted_on(share))
+            sample = materialize(picked.repartition(rows // _SAMPLE_TASK_ROWS + 1, "key"))
 
         def grow_wave(trees: range) -> DataFrame:
-            numbers = spark.range(trees.start, trees.stop, 1, min(len(trees), shuffle_width(spark)))
-            return materialize(numbers.mapInArrow(grow, _NODE_SCHEMA))
+            own = {tree: plans[tree // settings.trees].tree(tree % settings.trees, settings.seed) for tree in trees}
+            return grow_on_sample(sample, classes, own, settings.min_node_size, branch_rows)
 
         fitting = max(1, wave_nodes // (2 * (rows // settings.min_node_size) + 1))
         wave_trees = fitting - fitting % settings.trees or fitting
         in_waves = _in_waves(len(plans) * settings.trees, wave_trees)
         waves = concurrently(spark, *[partial(grow_wave, trees) for trees in in_waves])
-        shared.destroy()
         return cls(training.labels, plans, settings, share, wave_trees, waves)
 
+    @classmethod
+    def from_nodes(
+        cls, nodes: DataFrame, labels: Sequence[str], settings: ForestSettings, fitted_share: float, wave_trees: int
+    ) -> "Forests":
+        """One forest that held out no fold, from its stored ``nodes``."""
+        waves = [nodes.where(F.col("tree").between(own[0], own[-1])) for own in _in_waves(settings.trees, wave_trees)]
+        return cls(labels, [ForestPlan((), settings.mtry)], settings, fitted_share, wave_trees, waves)
+
     def nodes(self, forest: int = 0) -> DataFrame:
         """The nodes of one forest, with its trees numbered from 0."""
         trees = self.settings.trees
@@ -130,7 +143,7 @@ class Forests:
 
         Columns: ``forest``, ``key``, ``fold``, ``truth``, ``predicted`` and ``scores``, the share of votes
         per label. ``oob_trees``, ``oob_predicted`` and ``oob_winning_votes`` count only the trees whose
-        sample left the row out. Where no tree votes, the prediction is null.
+        sample left the row out. Where no tree votes, the prediction is null. Further columns of ``examples`` follow.
         """
 
         def winner(name: str) -> Column:
@@ -146,6 +159,7 @@ class Forests:
             rows_of(F.col("oob_votes")).cast("int").alias("oob_trees"),
             winner("oob_votes").alias("oob_predicted"),
             F.array_max("oob_votes").cast("int").alias("oob_winning_votes"),
+            *examples.drop(*Block._fields).columns,
         )
 
     def _count_votes(self, examples: DataFrame) -> DataFrame:
@@ -155,9 +169,10 @@ class Forests:
             starting = [tree // size for tree in trees if tree % size == 0]
             ballots = union_all(unfinished + ([self._blank_ballots(examples, starting)] if starting else []))
             routers = self._broadcast_routers(wave)
-            marked = materialize(self._vote(ballots, routers))
-            routers.destroy()
             is_complete = F.col("forest") < trees.stop // size
+            still_needed = F.when(~is_complete, F.col("features"))
+            marked = materialize(self._vote(ballots, routers).withColumn("features", still_needed))
+            routers.destroy()
             if trees.stop // size > trees.start // size:
                 complete.append(marked.where(is_complete))
             unfinished = [marked.where(~is_complete)] if trees.stop % size else []
@@ -165,7 +180,7 @@ class Forests:
 
     def _blank_ballots(self, examples: DataFrame, forests: Sequence[int]) -> DataFrame:
         held_out = pick([plan.held_out for plan in self.plans], F.col("forest"), "int")
-        ballots = examples.select(*Block._fields, F.explode(array_of(forests, "int")).alias("forest"))
+        ballots = examples.select("*", F.explode(array_of(forests, "int")).alias("forest"))
         blanks = dict.fromkeys(_TALLIES, array_of([0] * len(self.labels), "long"))
         return ballots.where((held_out == NO_FOLD) | (held_out == F.col("fold"))).withColumns(
             {"is_fitted_on": self.settings.is_fitted_on(self.fitted_share)} | blanks
@@ -173,10 +188,11 @@ class Forests:
 
     def _broadcast_routers(self, wave: DataFrame) -> Broadcast:
         narrow = np.min_scalar_type(len(self.labels))
-        return wave.sparkSession.sparkContext.broadcast({
-            tree: router(nodes["feature"], nodes["threshold"], nodes["choice"].astype(narrow), nodes["left_child"] - 1)
-            for tree, nodes in split_by_tree(wave.drop("decrease").toArrow()).items()
-        })
+        routers = {}
+        for tree, nodes in split_by_tree(wave.drop("decrease").toArrow()).items():
+            left_child = np.searchsorted(nodes["node"], nodes["left_child"])
+            routers[tree] = router(nodes["feature"], nodes["threshold"], nodes["choice"].astype(narrow), left_child)
+        return wave.sparkSession.sparkContext.broadcast(routers)
 
     def _vote(self, ballots: DataFrame, routers: Broadcast) -> DataFrame:
         plans, trees, seed = self.plans, self.settings.trees, self.settings.seed
@@ -205,17 +221,6 @@ def _in_waves(trees: int, wave_trees: int) -> list[range]:
     return [range(first, min(first + wave_trees, trees)) for first in range(0, trees, wave_trees)]
 
 
-def _grow_tree(tree: int, rows: Block, plan: TreePlan, min_leaf: int, classes: int) -> list[pa.RecordBatch]:
-    """The nodes of one tree; none if its bootstrap sample is empty."""
-    weights = plan.weights(rows)
-    if not weights.any():
-        return []
-    sample = take(Sample(rows.features, rows.label, weights), np.flatnonzero(weights))
-    nodes = finish_branch(1, sample, plan, Limits(None, 2 * min_leaf, min_leaf), classes)
-    table = nodes.to_arrow(tree).drop_columns("counts").append_column("left_child", [2 * np.cumsum(nodes.feature >= 0)])
-    return table.append_column("choice", [nodes.counts.argmax(axis=1).astype(np.int32)]).to_batches()
-
-
 def out_of_bag(predictions: DataFrame) -> DataFrame:
     """The same rows with their out-of-bag vote as the prediction, ready for any of the metrics."""
     return predictions.withColumn("predicted", F.col("oob_predicted"))

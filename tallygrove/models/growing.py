@@ -3,15 +3,17 @@
 Growth has two phases. While a node is large, its rows stay where they are: every task counts classes per
 feature value, Spark adds up the counts, and the best split follows from the sums. One such pass deepens
 all trees by a level. Nodes of at most ``BRANCH_ROWS`` rows would need many more passes for little work, so
-a single shuffle groups the rows by those nodes and each is finished by a task.
+each such *branch* is finished by one task. Its rows get there by a single shuffle, or, where many trees share a
+stored sample of bounded size, the task picks them out of that.
 
 MLlib's trees cannot serve here: they bin the features, have no minimum size for splitting a node, do not
 tell which rows a tree left out, and take a separate fit for each fold and setting.
 """
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import starmap
+from itertools import groupby, starmap
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -19,10 +21,11 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallygrove.cluster import shuffle_width
+from tallygrove.cluster import materialize, shuffle_width
 from tallygrove.models.nodes import (
     NODE_SCHEMA,
     OPEN,
+    Block,
     Nodes,
     bare_root,
     blocks,
@@ -34,6 +37,7 @@ from tallygrove.models.nodes import (
     to_numpy,
 )
 from tallygrove.models.splitting import (
+    DEEPEST,
     Histogram,
     Limits,
     Sample,
@@ -43,10 +47,15 @@ from tallygrove.models.splitting import (
     in_groups,
     number_chosen,
     split_nodes,
+    splits_before,
 )
+from tallygrove.operators.columns import union_all
 
 BRANCH_ROWS = 250_000
 MAX_CROWN_NODES = 2_000_000
+# Each task that finishes branches from a stored sample reads all of it, and has a step of its own in the plan.
+MAX_SAMPLE_READERS = 128
+LINKED_NODE_SCHEMA = "tree int, node long, feature int, threshold double, decrease double, left_child long, choice int"
 
 # Among the cells of a node, the one with this feature carries the node's totals.
 _TOTALS = -1
@@ -68,28 +77,45 @@ def grow_trees(
     spark = examples.sparkSession
     if not classes:
         return spark.createDataFrame([], NODE_SCHEMA)
-    # These steps do much work on few bytes, so they name their tasks rather than let Spark go by size.
-    most_tasks = shuffle_width(spark)
     growth = _Growth(dict(plans), limits, classes)
-    crown = pa.concat_tables(bare_root(OPEN, classes).to_arrow(tree) for tree in plans).combine_chunks()
-    large = np.ones(len(crown), bool)
-    while large.any():
-        if len(crown) + 2 * large.sum() > MAX_CROWN_NODES:
-            raise ValueError(f"over {MAX_CROWN_NODES:,} large nodes: raise branch_rows or limit the depth")
-        routes = _broadcast_routes(spark, crown, large)
-        level = growth.split_level(examples, routes, min(most_tasks, int(large.sum()) // _SPLITS_PER_TASK + 1))
-        crown = pa.concat_tables([crown.filter(~large), level.toArrow().cast(crown.schema)])
-        routes.destroy()
-        large = _is_open(crown) & (_node_rows(crown) > branch_rows)
-
+    crown = growth.grow_crown(examples, branch_rows)
     small = _is_open(crown)
     settled = spark.createDataFrame(crown.filter(~small).combine_chunks(), NODE_SCHEMA)
     if not small.any():
         return settled
-    tasks = min(most_tasks, spark.sparkContext.defaultParallelism + int(_node_rows(crown)[small].sum()) // branch_rows)
+    wanted = spark.sparkContext.defaultParallelism + int(_node_rows(crown)[small].sum()) // branch_rows
+    tasks = min(shuffle_width(spark), wanted)
     return settled.unionByName(growth.finish_branches(examples, _broadcast_routes(spark, crown, small), tasks))
 
 
+def grow_on_sample(
+    sample: DataFrame, classes: int, plans: Mapping[int, TreePlan], min_leaf: int, branch_rows: int
+) -> DataFrame:
+    """The stored nodes, in ``LINKED_NODE_SCHEMA``, of trees of any depth that share a stored sample of bounded size.
+
+    A root is node 1, and a right child has the number after its sibling's. The crowns grow as in ``grow_trees``, so
+    only class counts are shuffled and only nodes are fetched, however many trees there are.
+    """
+    spark, growth = sample.sparkSession, _Growth(dict(plans), Limits(None, 2 * min_leaf, min_leaf), classes)
+    if not classes or not len(crown := growth.grow_crown(sample, branch_rows)):
+        return spark.createDataFrame([], LINKED_NODE_SCHEMA)
+    small = _is_open(crown)
+    settled = _linked(crown, 2 * to_numpy(crown["node"])).filter(~small).combine_chunks()
+    routes = _broadcast_routes(spark, crown, small)
+    by_size = np.flatnonzero(small)[np.argsort(_node_rows(crown)[small])]
+    tops = list(zip(*(to_numpy(crown[name])[by_size].tolist() for name in ("tree", "node"))))
+    readers = min(len(tops), spark.sparkContext.defaultParallelism, MAX_SAMPLE_READERS)
+    finished = [growth.finish_from_sample(sample, routes, sorted(tops[first::readers])) for first in range(readers)]
+    nodes = materialize(union_all([spark.createDataFrame(settled, LINKED_NODE_SCHEMA), *finished]))
+    routes.destroy()
+    return nodes
+
+
+def _linked(nodes: pa.Table, left_child: np.ndarray) -> pa.Table:
+    choice = to_numpy(nodes["counts"]).argmax(axis=1).astype(np.int32)
+    return nodes.drop_columns("counts").append_column("left_child", [left_child]).append_column("choice", [choice])
+
+
 def _node_rows(crown: pa.Table) -> np.ndarray:
     return to_numpy(crown["counts"]).sum(axis=1)
 
@@ -114,6 +140,23 @@ class _Growth:
     limits: Limits
     classes: int
 
+    def grow_crown(self, examples: DataFrame, branch_rows: int) -> pa.Table:
+        """Split the roots and all large nodes, level by level. The nodes left open are the tops of the branches."""
+        spark = examples.sparkSession
+        crown = pa.concat_tables(bare_root(OPEN, self.classes).to_arrow(tree) for tree in self.plans).combine_chunks()
+        large = np.ones(len(crown), bool)
+        while large.any():
+            if len(crown) + 2 * large.sum() > MAX_CROWN_NODES:
+                raise ValueError(f"over {MAX_CROWN_NODES:,} large nodes: raise branch_rows or limit the depth")
+            routes = _broadcast_routes(spark, crown, large)
+            # These steps do much work on few bytes, so they name their tasks rather than let Spark go by size.
+            tasks = min(shuffle_width(spark), int(large.sum()) // _SPLITS_PER_TASK + 1)
+            level = self.split_level(examples, routes, tasks)
+            crown = pa.concat_tables([crown.filter(~large), level.toArrow().cast(crown.schema)])
+            routes.destroy()
+            large = _is_open(crown) & (_node_rows(crown) > branch_rows) & (to_numpy(crown["node"]) < 2**DEEPEST)
+        return crown
+
     def split_level(self, examples: DataFrame, routes: Broadcast, tasks: int) -> DataFrame:
         """Split the wanted nodes from class counts summed over all tasks. Returns them and their children."""
         keys = ["tree", "node", "feature", "value"]
@@ -136,7 +179,7 @@ class _Growth:
             feature, value = to_numpy(cells["feature"])[1:], to_numpy(cells["value"])[1:]
             counts = np.array([to_numpy(cells[name]) for name in class_columns], float)
             histogram = Histogram(np.zeros_like(feature), feature, value, counts[:, 1:], counts[:, :1])
-            return concatenate(Nodes, split_nodes(np.array([node]), histogram, self.limits)).to_arrow(tree)
+            return concatenate(Nodes, split_nodes(np.array([node]), histogram, self.limits, node - 1)).to_arrow(tree)
 
         partial = examples.mapInArrow(count_cells, ", ".join(f"{name} long" for name in keys + class_columns))
         summed = partial.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in class_columns])
@@ -156,6 +199,24 @@ class _Growth:
         packed = examples.mapInArrow(pack_rows, _PACK_SCHEMA).repartition(tasks, "tree", "node")
         return packed.groupBy("tree", "node").applyInArrow(finish, NODE_SCHEMA)
 
+    def finish_from_sample(self, sample: DataFrame, routes: Broadcast, tops: Sequence[tuple[int, int]]) -> DataFrame:
+        """One task, which reads the stored sample and grows all that lies below the given ``(tree, node)``."""
+
+        def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            rows = concatenate(Block, blocks(batches))
+            for tree, own in groupby(tops, itemgetter(0)):
+                (nodes, tree_router), plan = routes.value[tree], self.plans[tree]
+                weights = plan.weights(rows)
+                bag = take(Sample(rows.features, rows.label, weights), np.flatnonzero(weights))
+                slots = route(tree_router, bag.features)
+                for _, top in own:
+                    below = take(bag, np.flatnonzero(slots == np.searchsorted(nodes, top)))
+                    branch = finish_branch(top, below, plan, self.limits, self.classes)
+                    left_child = 2 * (splits_before(top) + np.cumsum(branch.feature >= 0))
+                    yield from _linked(branch.to_arrow(tree), left_child).to_batches()
+
+        return sample.coalesce(1).mapInArrow(finish, LINKED_NODE_SCHEMA)
+
     def _samples(
         self, batches: Iterator[pa.RecordBatch], routes: Broadcast
     ) -> Iterator[tuple[int, np.ndarray, np.ndarray, Sample]]:

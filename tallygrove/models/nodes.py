@@ -1,7 +1,7 @@
 """Trees and examples as they look inside a task, and their passage to and from Arrow.
 
 Nodes are numbered as in a heap: the root is 1, and node ``k`` sends a row to ``2k`` if its feature is at
-most the threshold and to ``2k + 1`` otherwise. A tree is a list of nodes sorted by that number. Trees without
+most the threshold and to ``2k + 1`` otherwise. A tree is a list of nodes sorted by that number. Branches without
 a limit on their depth would run out of such numbers, so there the children of the k-th split get them.
 """
 

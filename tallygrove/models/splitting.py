@@ -34,7 +34,7 @@ def _scramble(values: np.ndarray | int, salt: np.ndarray | int = 0) -> np.ndarra
 class Limits:
     """When a tree stops growing. A node that misclassifies no more than ``min_errors`` rows is a leaf.
 
-    Only a tree that one task grows whole can do without a ``max_depth``.
+    Without a ``max_depth`` the nodes of a branch are not numbered as in a heap, so the tree cannot be pruned.
     """
 
     max_depth: int | None = DEEPEST
@@ -192,9 +192,14 @@ def _unsplit(nodes: np.ndarray, state: np.ndarray, counts: np.ndarray) -> Nodes:
     return Nodes(nodes, state, np.zeros(len(nodes)), np.zeros(len(nodes)), counts.T)
 
 
+def splits_before(top: int) -> int:
+    """Where a branch of any depth starts to count its splits, so that no two nodes of a tree get one number."""
+    return top << (DEEPEST + 1)
+
+
 def finish_branch(top: int, sample: Sample, plan: TreePlan, limits: Limits, classes: int) -> Nodes:
     """Split a node whose rows are all in ``sample`` down to its leaves. Splits are listed as they were made."""
-    width, settled, splits = sample.features.shape[1], [], 0
+    width, settled, splits = sample.features.shape[1], [], splits_before(top)
     pending = [(np.array([top]), np.zeros(len(sample.label), np.intp), sample)]
     while pending:
         nodes, slots, sample = pending.pop()

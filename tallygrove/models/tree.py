@@ -1,83 +1,93 @@
 """A single classification tree: grown in full to be read, or pruned to predict."""
 
-from collections.abc import Iterator
-from dataclasses import dataclass, replace
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallygrove.functions.literals import pick
+from tallygrove.models.binning import BinnedExamples
 from tallygrove.models.features import TrainingSet
 from tallygrove.models.growing import grow_trees
-from tallygrove.models.nodes import LEAF, NODE_SCHEMA, Nodes, bare_root, blocks, route, router, split_by_tree
+from tallygrove.models.nodes import LEAF, Nodes, bare_root, split_by_tree
 from tallygrove.models.pruning import Pruning, depth_of, prune, rows_of
+from tallygrove.models.rules import TreeRules
 from tallygrove.models.splitting import DEEPEST, Limits, TreePlan
 from tallygrove.operators.metrics import top_class
 
-DEFAULT_PRUNING = Pruning(max_depth=DEEPEST, log10_complexity=-2.0)
+type Examples = TrainingSet | BinnedExamples
 
 
-def root_errors(training: TrainingSet) -> int:
+@dataclass(frozen=True)
+class TreeSettings:
+    """A subtree stays only if each further leaf saves over ``cost_complexity`` of the errors that the root makes."""
+
+    max_depth: int = DEEPEST
+    cost_complexity: float = 0.01
+    min_split: int = Limits.min_split
+    min_leaf: int = Limits.min_leaf
+
+    def __post_init__(self):
+        if self.cost_complexity <= 0:
+            raise ValueError("cost_complexity must be positive; grow_full_tree gives the unpruned tree")
+
+    @property
+    def pruning(self) -> Pruning:
+        return Pruning(self.max_depth, math.log10(self.cost_complexity))
+
+
+DEFAULT_PRUNING = TreeSettings().pruning
+
+
+def root_errors(training: Examples) -> int:
     """The rows that are misclassified by always predicting the largest class."""
     rows = training.class_rows()
     return rows.total() - max(rows.values(), default=0)
 
 
-def grow_full_tree(training: TrainingSet, limits: Limits = Limits()) -> DataFrame:
+def grow_full_tree(training: Examples, limits: Limits = Limits()) -> DataFrame:
     """The nodes of the unpruned tree. Their number grows with the data, so they stay distributed."""
     return grow_trees(training.examples, len(training.labels), {0: TreePlan(training.usable())}, limits)
 
 
-def describe_nodes(nodes: DataFrame, training: TrainingSet) -> DataFrame:
+def describe_nodes(nodes: DataFrame, predictors: Sequence[str], labels: Sequence[str]) -> DataFrame:
     """Nodes as readable rules: ``(node, depth, predictor, threshold, node_rows, predicted, errors)``."""
     counts = F.col("counts")
     return nodes.select(
         "node",
         depth_of(F.col("node")).alias("depth"),
-        pick(training.predictors, F.col("feature")).alias("predictor"),
+        pick(predictors, F.col("feature")).alias("predictor"),
         F.when(F.col("feature") >= 0, F.col("threshold")).alias("threshold"),
         rows_of(counts).alias("node_rows"),
-        top_class(counts, training.labels).alias("predicted"),
+        top_class(counts, labels).alias("predicted"),
         (rows_of(counts) - F.array_max(counts)).alias("errors"),
     )
 
 
 @dataclass(frozen=True)
 class PrunedTree:
-    training: TrainingSet
-    tree: Nodes
+    training: Examples
+    tree: TreeRules
 
     @classmethod
-    def fit(cls, training: TrainingSet, pruning: Pruning = DEFAULT_PRUNING, limits: Limits = Limits()) -> "PrunedTree":
+    def fit(cls, training: Examples, settings: TreeSettings = TreeSettings()) -> "PrunedTree":
         """Grow and prune a tree.
 
         No subtree can save more errors than its top node makes, so nodes with fewer errors than a leaf
         costs are not split at all. That leaves at most 1 / complexity splits per level to fetch.
         """
-        price = 10**pruning.log10_complexity * root_errors(training)
-        grown = grow_full_tree(training, replace(limits, max_depth=pruning.max_depth, min_errors=price))
+        price = settings.cost_complexity * root_errors(training)
+        grown = grow_full_tree(training, Limits(settings.max_depth, settings.min_split, settings.min_leaf, price))
         fetched = split_by_tree(grown.toArrow())
-        return cls(training, prune(Nodes(**fetched[0]), [pruning])[0] if fetched else bare_root(LEAF))
+        pruned = prune(Nodes(**fetched[0]), [settings.pruning])[0] if fetched else bare_root(LEAF)
+        return cls(training, TreeRules.of(pruned, training.labels))
 
     def nodes(self) -> DataFrame:
-        return self.training.spark.createDataFrame(self.tree.to_arrow(0), NODE_SCHEMA)
+        return self.tree.nodes(self.training.spark)
 
     def predictions(self) -> DataFrame:
         """``(key, truth, leaf, predicted)`` for the training rows."""
-        answers = np.column_stack([self.tree.node, self.tree.counts.argmax(axis=1)])
-        tree_router = router(self.tree.feature, self.tree.threshold, answers)
-
-        def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block in blocks(batches):
-                leaf, choice = route(tree_router, block.features).T
-                yield pa.record_batch({"key": block.key, "label": block.label, "leaf": leaf, "choice": choice})
-
-        labels = self.training.labels
-        return self.training.examples.mapInArrow(predict, "key long, label int, leaf long, choice long").select(
-            "key",
-            pick(labels, F.col("label")).alias("truth"),
-            "leaf",
-            pick(labels, F.col("choice")).alias("predicted"),
-        )
+        truth = pick(self.training.labels, F.col("label")).alias("truth")
+        return self.tree.apply(self.training.examples, "features").select("key", truth, "leaf", "predicted")

@@ -1,25 +1,33 @@
-"""Trees and forests that tell a complaint's product from its wording."""
+"""Models that tell a complaint's product from its wording, and a dish's sodium from its other nutrients."""
+
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallygrove.cluster import new_folder
 from tallygrove.jobs import assessment
+from tallygrove.jobs.audit import audit_feed
 from tallygrove.jobs.classification import (
     REDUCED,
     estimate_scoring_error,
     score_complaints,
     train_classifier,
+    train_tree,
     tune_and_classify,
 )
 from tallygrove.jobs.comparison import Contenders, compare_models
+from tallygrove.jobs.full_vocabulary import classify_by_full_vocabulary
+from tallygrove.jobs.sodium import predict_high_sodium
+from tallygrove.models.classifier import Classifier
 from tallygrove.models.features import ALL_CATEGORIES, COMPANY_ONLY, FOLDS
 from tallygrove.models.forest import ForestSettings
 from tallygrove.models.pruning import Pruning, pruning_path
 from tallygrove.models.tree import DEFAULT_PRUNING, PrunedTree, describe_nodes, grow_full_tree, root_errors
 from tallygrove.models.tuning import LOG10_COMPLEXITIES, TREE_DEPTHS, held_out_predictions
 from tallygrove.plans.features import input_paths, training_set
-from tallygrove.sources.tables import read_table
+from tallygrove.sources.tables import read_table, table_path
 from tallygrove.sources.versioned import read_output
 
 # These plans give a quick look. The jobs behind them grow 500 trees unless told otherwise.
@@ -39,13 +47,13 @@ def decision_tree(spark: SparkSession, data_dir: str) -> DataFrame:
 def decision_tree_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every node of the unpruned tree as a rule with its rows and errors."""
     training = training_set(spark, data_dir)
-    return describe_nodes(grow_full_tree(training), training)
+    return describe_nodes(grow_full_tree(training), training.predictors, training.labels)
 
 
 def pruned_tree_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The few rules that pruning leaves, which are the tree's explanation of its predictions."""
     training = training_set(spark, data_dir)
-    return describe_nodes(PrunedTree.fit(training).nodes(), training)
+    return describe_nodes(PrunedTree.fit(training).nodes(), training.predictors, training.labels)
 
 
 def tree_pruning_path(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,11 +132,38 @@ def model_comparison_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare_models(spark, training, stop_words, new_folder(spark, "model-report"), QUICK_FOREST)
 
 
-def saved_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each unlabelled complaint's product by a classifier loaded from its files, and by the original."""
+def _scored_before_and_after_saving(spark: SparkSession, data_dir: str, train: Callable[..., Classifier]) -> DataFrame:
     training, scoring, stop_words = input_paths(data_dir)
     folder = new_folder(spark, "saved-model")
-    original = train_classifier(spark, training, stop_words, f"{folder}/model", QUICK_FOREST)
+    original = train(spark, training, stop_words, f"{folder}/model")
     before = original.predict(read_table(spark, data_dir, "scoring_complaints"), "problem_id")
-    after = score_complaints(spark, f"{folder}/model", scoring, folder).select("problem_id", "predicted")
+    after = score_complaints(spark, f"{folder}/model", scoring, folder)
     return after.join(before.select("problem_id", F.col("predicted").alias("predicted_before_save")), "problem_id")
+
+
+def saved_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each unlabelled complaint's product by a forest loaded from its files, and by the original."""
+    train = partial(train_classifier, settings=QUICK_FOREST)
+    return _scored_before_and_after_saving(spark, data_dir, train).drop("scores")
+
+
+def tree_workflow_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each unlabelled complaint's leaf, product and scores by a tree loaded from its files, and by the original."""
+    scored = _scored_before_and_after_saving(spark, data_dir, train_tree)
+    return scored.select("problem_id", "leaf", "predicted", "scores", "predicted_before_save")
+
+
+def feed_label_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each current complaint of the feed with the product that the pruned tree gives it, and whether that agrees."""
+    training, _, stop_words = input_paths(data_dir)
+    return audit_feed(spark, table_path(data_dir, "complaints"), training, stop_words, new_folder(spark, "audit"))
+
+
+def full_vocabulary_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each complaint's product by naive Bayes on all stems and levels, learned without the complaint's own fold."""
+    return classify_by_full_vocabulary(spark, *input_paths(data_dir), new_folder(spark, "full-vocabulary"))
+
+
+def high_sodium_tree(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each dish exceeds a day's sodium, as stated and as a tree on calories and sugar predicts it."""
+    return predict_high_sodium(spark, table_path(data_dir, "menu_items"), new_folder(spark, "sodium"))

@@ -5,6 +5,10 @@ from collections import Counter
 from collections.abc import Sequence
 from statistics import NormalDist, fmean, quantiles, stdev
 
+from tallygrove.models.features import Roles
+from tallygrove.plans import features
+from tests.comparing import run_sql
+
 NORMAL = NormalDist()
 
 
@@ -105,3 +109,16 @@ def leaf_of(tree: dict[int, tuple], features: Sequence[int], leaves: Sequence[in
     while node not in leaves and tree[node][0] is not None:
         node = 2 * node + (features[tree[node][0]] > tree[node][1])
     return node
+
+
+def complaint_tree(data_dir: str) -> tuple:
+    """The kept predictors, each record's features and label, and the full tree, all without Spark."""
+    verdicts = run_sql(features.NEAR_ZERO_VARIANCE_SQL, data_dir)[1]
+    terms = sorted(row[0] for row in verdicts if row[0].startswith("term="))
+    kept = sorted(row[0] for row in verdicts if not row[-1])
+    records = {}
+    for record_id, product, *categories, counts in run_sql(features.TRAINING_FEATURES_SQL, data_dir)[1]:
+        values = dict(zip(terms, counts))
+        values |= {f"{name}={level}": 1 for name, level in zip(Roles().categories, categories) if level is not None}
+        records[record_id] = [values.get(predictor, 0) for predictor in kept], product
+    return kept, records, gini_tree(list(records.values()))

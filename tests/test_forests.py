@@ -16,13 +16,14 @@ from tallygrove.models.classifier import Classifier
 from tallygrove.models.features import Roles, TrainingSet
 from tallygrove.models.forest import ForestPlan, Forests, ForestSettings, plan_forest
 from tallygrove.models.nodes import Block
+from tallygrove.models.stages import ForestModel
 from tallygrove.models.tuning import held_out_predictions, spread_mtry
-from tallygrove.plans import models, sql_parts
+from tallygrove.plans import models
 from tallygrove.plans.features import input_paths, training_set
 from tallygrove.sources.tables import PRODUCTS, read_table, stop_list
 from tallygrove.sources.versioned import VersionedTable, read_output
 from tests import brute_force
-from tests.comparing import assert_rows, rows_of_plans, run_sql
+from tests.comparing import assert_rows, rows_of_plans, share_of_obvious_cases_right
 
 SMALL_FOREST = ForestSettings(trees=6)
 TEXT_ONLY = Roles(key="id", label="label", text="text", categories=())
@@ -32,17 +33,6 @@ def share_correct(rows) -> float:
     return fmean(row.predicted == row.product for row in rows if row.predicted is not None)
 
 
-def share_of_obvious_cases_right(predictions, data_dir: str) -> float:
-    """Of the scoring narratives that name just one product, and more than once, the share labelled as it."""
-    product_of = dict(zip(["card", "mortgag", "student", "car"], PRODUCTS.values()))
-    obvious = f"""WITH {sql_parts.STEMS} SELECT id, min(stem) FROM stems
-                  WHERE dataset = 'scoring' AND stem IN {tuple(product_of)}
-                  GROUP BY id HAVING count(DISTINCT stem) = 1 AND count(*) >= 2"""
-    predicted = {row.problem_id: row.predicted for row in predictions}
-    assert sorted(predicted) == sorted(row[0] for row in run_sql("FROM scoring_complaints", data_dir)[1])
-    return fmean(predicted[problem] == product_of[stem] for problem, stem in run_sql(obvious, data_dir)[1])
-
-
 def heap_trees(forest: Forests) -> dict[int, dict]:
     """Each tree as ``{number in a heap: (feature, threshold, choice)}``."""
     nodes, trees = {(row.tree, row.node): row for row in forest.nodes().collect()}, defaultdict(dict)
@@ -85,9 +75,10 @@ def results(spark, medium_dir) -> dict:
     )
 
 
-def test_votes_can_be_recounted_and_no_tree_votes_out_of_bag_on_its_own_rows(awkward_training):
+@pytest.mark.parametrize("branch_rows", [0, 60, 10_000], ids=["all_by_histograms", "both_phases", "root_only"])
+def test_votes_can_be_recounted_and_no_tree_votes_out_of_bag_on_its_own_rows(awkward_training, branch_rows):
     plan, examples = plan_forest(awkward_training, 5), awkward_training.examples.collect()
-    forest = Forests.fit(awkward_training, [plan], SMALL_FOREST)
+    forest = Forests.fit(awkward_training, [plan], SMALL_FOREST, branch_rows=branch_rows)
     trees = heap_trees(forest)
 
     block = Block(*map(np.array, zip(*examples)))
@@ -115,6 +106,22 @@ def test_votes_can_be_recounted_and_no_tree_votes_out_of_bag_on_its_own_rows(awk
     )
 
 
+def test_fitting_fetches_only_the_tops_of_the_trees_and_shares_out_the_rest(spark, monkeypatch):
+    training, fetched = ready_made(spark, 20_000, "hash(id) > 0", [f"id % {prime}" for prime in (7, 11, 13)]), []
+    frame = type(training.examples)
+    for name in ("collect", "toArrow", "toPandas"):
+
+        def watched(rows, fetch=getattr(frame, name)):
+            fetched.append((rows.columns, fetch(rows)))
+            return fetched[-1][1]
+
+        monkeypatch.setattr(frame, name, watched)
+    (nodes,) = Forests.fit(training, [ForestPlan((0, 1, 2), 2)], SMALL_FOREST).waves
+    assert [("features" in columns, len(rows)) for columns, rows in fetched] == [(False, 3 * SMALL_FOREST.trees)]
+    tasks = nodes.where("node > 3").select(F.spark_partition_id()).distinct().count()
+    assert tasks == min(2 * SMALL_FOREST.trees, spark.sparkContext.defaultParallelism)
+
+
 def test_waves_do_not_change_the_forests(spark, awkward_training, tmp_path):
     plans = [plan_forest(awkward_training, 3), plan_forest(awkward_training, 8, ["company"])]
     at_once = Forests.fit(awkward_training, plans, SMALL_FOREST)
@@ -124,9 +131,10 @@ def test_waves_do_not_change_the_forests(spark, awkward_training, tmp_path):
         in_waves.predictions(awkward_training.examples), at_once.predictions(awkward_training.examples).collect()
     )
 
-    Classifier(awkward_training.recipe(), in_waves).save(str(tmp_path))
+    Classifier(awkward_training.recipe(), ForestModel.of(in_waves)).save(str(tmp_path))
     first_forest = at_once.predictions(awkward_training.examples).where("forest = 0").collect()
-    assert_rows(Classifier.load(spark, str(tmp_path)).forest.predictions(awkward_training.examples), first_forest)
+    loaded = Classifier.load(spark, str(tmp_path)).model.forest
+    assert_rows(loaded.predictions(awkward_training.examples), first_forest)
 
 
 def test_one_wave_is_broadcast_at_a_time(awkward_training, monkeypatch):

@@ -6,15 +6,15 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tallygrove.models.features import Roles, TrainingSet
+from tallygrove.models.features import TrainingSet
 from tallygrove.models.growing import grow_trees
 from tallygrove.models.pruning import Pruning, pruning_path
 from tallygrove.models.splitting import Limits, TreePlan
 from tallygrove.models.tuning import tree_fold_metrics
-from tallygrove.plans import features, models
+from tallygrove.plans import models
 from tallygrove.sources.tables import read_table, stop_list
 from tests import brute_force
-from tests.comparing import assert_rows, rows_of_plans, run_sql
+from tests.comparing import assert_rows, rows_of_plans
 
 
 def as_examples(spark, rows):
@@ -47,16 +47,7 @@ def results(spark, data_dir) -> dict:
 
 @pytest.fixture(scope="module")
 def by_brute_force(data_dir) -> tuple:
-    """The kept predictors, each record's features and label, and the full tree, all without Spark."""
-    verdicts = run_sql(features.NEAR_ZERO_VARIANCE_SQL, data_dir)[1]
-    terms = sorted(row[0] for row in verdicts if row[0].startswith("term="))
-    kept = sorted(row[0] for row in verdicts if not row[-1])
-    records = {}
-    for record_id, product, *categories, counts in run_sql(features.TRAINING_FEATURES_SQL, data_dir)[1]:
-        values = dict(zip(terms, counts))
-        values |= {f"{name}={level}": 1 for name, level in zip(Roles().categories, categories) if level is not None}
-        records[record_id] = [values.get(predictor, 0) for predictor in kept], product
-    return kept, records, brute_force.gini_tree(list(records.values()))
+    return brute_force.complaint_tree(data_dir)
 
 
 @pytest.mark.parametrize("branch_rows", [0, 100, 10_000], ids=["all_by_histograms", "both_phases", "root_only"])
