@@ -59,6 +59,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_step(rows: DataFrame) -> DataFrame:
+    """``materialize`` for the state of a loop, without Spark's estimate of its size.
+
+    A checkpoint keeps that estimate, and each join multiplies those of its sides. In a loop of self-joins the
+    number of its digits would grow exponentially, until planning runs out of memory.
+    """
+    spark, stored = rows.sparkSession, materialize(rows)._jdf
+    bare = spark._jsparkSession.internalCreateDataFrame(stored.queryExecution().toRdd(), stored.schema(), False)
+    return DataFrame(bare, spark)
+
+
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
     """Fetch a table of settings or model state whole, and fail rather than fetch over ``limit`` rows."""
     fetched = rows.limit(limit + 1).collect()

@@ -2,7 +2,7 @@
 
 import pytest
 
-from tallygrove.cluster import BROADCAST_SETTING, fits_broadcast
+from tallygrove.cluster import BROADCAST_SETTING, fits_broadcast, materialize_step
 
 NESTINGS = ["text", "array(text)", "struct(text)", "array(struct(array(text)))", "map(1, text)", "map(text, 1)"]
 
@@ -17,3 +17,11 @@ def test_a_text_counts_against_the_budget_however_it_is_nested(spark, configured
         assert fits_broadcast(table(500))
         assert not fits_broadcast(table(1500))
         assert fits_broadcast(table(1500).limit(0))
+
+
+def test_size_estimates_do_not_pile_up_in_a_loop(spark):
+    state = spark.range(5)
+    for _ in range(8):
+        state = materialize_step(state.join(state.select("id"), "id"))
+    assert sorted(state.collect()) == [(n,) for n in range(5)]
+    assert "8.0 EiB" in state._jdf.queryExecution().stringWithStats()
