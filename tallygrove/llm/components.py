@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallygrove.cluster import broadcast_if_small, materialize
+from tallygrove.cluster import broadcast_if_small, materialize, materialize_step
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -15,7 +15,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     node, other, parent = F.col("node"), F.col("other"), F.col("parent")
     downwards = links.where(node != other).select(F.greatest(node, other), F.least(node, other))
-    edges = materialize(downwards.toDF("node", "other").distinct())
+    edges = materialize_step(downwards.toDF("node", "other").distinct())
     while True:
         parents = broadcast_if_small(materialize(edges.groupBy("node").agg(F.min(other).alias("parent"))))
         placed = edges.join(parents, "node").join(parents.toDF("parent", "grandparent"), "parent", "left")
@@ -23,7 +23,8 @@ def connected_components(links: DataFrame) -> DataFrame:
             F.when(other == parent, node).otherwise(other).alias("node"),
             F.coalesce("grandparent", parent).alias("other"),
         )
-        edges = materialize(rewired.agg(F.bool_or((other != parent) | F.isnotnull("grandparent")).alias("moved")))
+        moved = F.bool_or((other != parent) | F.isnotnull("grandparent")).alias("moved")
+        edges = materialize_step(rewired.agg(moved))
         if edges.where("moved").isEmpty():
             return edges.drop("moved")
 

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallygrove.cluster import broadcast_if_small, materialize, shuffle_width
+from tallygrove.cluster import broadcast_if_small, materialize, materialize_step, shuffle_width
 from tallygrove.llm.bitmaps import PAIR_SCHEMA, SIGNATURE_SCHEMA, are_similar, propose_pairs, sign_texts
 from tallygrove.llm.components import connected_components, labelled
 from tallygrove.llm.corpus import only_listed, text_hash, without_listed
@@ -113,7 +113,7 @@ def _in_open_blocks(members: DataFrame) -> DataFrame:
         F.max("reach").alias("most_reach"),
     )
     placed = members.join(broadcast_if_small(materialize(blocks.where("is_open"))), "block")
-    return materialize(placed.where("reach >= least_size AND n_shingles <= most_reach").select(*members.columns))
+    return materialize_step(placed.where("reach >= least_size AND n_shingles <= most_reach").select(*members.columns))
 
 
 def _seats(members: DataFrame, width: int, part_weight: int) -> tuple[DataFrame, bool]:
