@@ -30,6 +30,11 @@ def raw_fields(record: Column) -> Column:
     return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
 
 
+def has_padded_quote(record: Column) -> Column:
+    """Whether spaces or tabs come before the opening quote of some field."""
+    return record.rlike(rf'\A(?>{_FIELD_AND_COMMA})*?[ \t]++"')
+
+
 def trim_blanks(text: Column) -> Column:
     return F.btrim(text, F.lit(" \t"))
 

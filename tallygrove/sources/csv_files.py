@@ -1,107 +1,123 @@
-"""Headed CSV files, parsed by Spark's CSV source and matched column by column to each file's own header.
+"""Headed CSV files, cut into records by Spark's CSV source and matched column by column to each file's own header.
 
-Fields lose outer spaces and tabs, and empty or ``NA`` ones are null. Lines end in LF or CRLF, and a header is
-one line. A quote opens a field only as its first character, so a stray one spoils nothing.
+Fields lose the spaces and tabs around them, outside and inside their quotes, and nothing else. Empty or ``NA`` ones
+are null. Lines end in LF or CRLF. A quote opens a field only at its start, so a stray one spoils nothing.
+
+Spark's own trimming would also take control characters, and it gives one width to all files of a scan. So each
+record is taken from it as written, and split into fields by the expressions of ``functions.csv_text``.
 """
 
-from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
-from tallygrove.cluster import collect_bounded
+from tallygrove.cluster import broadcast_if_small, collect_bounded, materialize, shuffle_width
 from tallygrove.functions import csv_text
 from tallygrove.functions.literals import array_of, pick
-from tallygrove.operators.columns import union_all
+from tallygrove.operators.joins import Lookup
 from tallygrove.operators.profiling import infer_types
 
-# One hash per file is fetched and broadcast, so that no record has to be shuffled to meet its header.
-MAX_FILES = 2_000_000
+# Only the distinct headers are fetched. Which file has which stays a table.
+MAX_HEADERS = 10_000
 
-# Quotes are doubled inside a field, and white space is left for ``trim_blanks`` to handle.
-_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-# Naming the line end keeps a CRLF inside quotes as it is. An empty CRLF line is then skipped as a comment.
-_LINES = {"lineSep": "\n", "comment": "\r"}
-_TASK_BYTES = 64 * 1024**2
+# Quotes are doubled inside a field.
+_DIALECT = {"escape": '"', "ignoreTrailingWhiteSpace": False}
+# Spark keeps the text of a record only if it does not fit the schema, so the schema gets a width that no table has.
+_UNFITTING_WIDTH = 1009
+_BYTE_ORDER_MARK = "\ufeff"
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write a new folder of headed CSV files with null as ``NA`` and times in ISO form."""
     writer = rows.write.options(**_DIALECT, timestampNTZFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
-    writer.csv(path, header=True, nullValue=csv_text.MISSING)
+    writer.csv(path, header=True, nullValue=csv_text.MISSING, ignoreLeadingWhiteSpace=False)
 
 
 class CsvFiles:
-    """Files or folders of them, whose distinct ``headers`` are read from the first block of each file.
+    """Files or folders of them, each read once into the shared folder, and their distinct ``headers``.
 
     A file whose fields may span lines is read by a single task. Pass ``multi_line=False`` if none do.
     """
 
     def __init__(self, spark: SparkSession, paths: Sequence[str], multi_line: bool = True):
-        self._spark, self._paths, self._multi_line = spark, list(paths), multi_line
-        first_lines = spark.read.text(self._paths, lineSep="\n").where("_metadata.file_block_start = 0").select(
-            F.xxhash64("_metadata.file_path").alias("file_hash"),
-            "_metadata.file_size",
-            F.monotonically_increasing_id().alias("place"),
-            _without_carriage_return(F.col("value")).alias("line"),
-        )
-        firsts = first_lines.where(F.col("line") != "").groupBy("file_hash", "file_size")
-        headed = firsts.agg(F.min_by("line", "place").alias("line"))
-        files = collect_bounded(headed.withColumn("line", csv_text.fields(F.col("line"))), MAX_FILES, "CSV files")
-        self._bytes = sum(file.file_size for file in files)
-        self._hashes: dict[tuple[str, ...], list[int]] = defaultdict(list)
-        for file_hash, _, header in files:
-            self._hashes[tuple(header)].append(file_hash)
-        self.headers = sorted(self._hashes, key=lambda header: (-len(self._hashes[header]), header))
+        self._records = (_read_records if multi_line else _read_lines)(spark, list(paths))
+        blocks = materialize(_describe_blocks(self._records))
+        layout = F.xxhash64(F.to_json("header"))
+        found = collect_bounded(blocks.groupBy("header", layout).count(), MAX_HEADERS, "different CSV headers")
+        commonest_first = sorted(found, key=lambda row: (-row[2], row.header))
+        self.headers = [tuple(header) for header, _, _ in commonest_first]
+        number = F.array_position(array_of([own for _, own, _ in commonest_first], "long"), layout) - 1
+        self._blocks = Lookup(blocks.select("block", "shift", number.alias("layout")), ["block"])
 
     def records(self, names: Sequence[str], headers: Sequence[Sequence[str]] | None = None) -> DataFrame:
-        """``(file, place, texts, malformed)`` for every record after a header, without a shuffle.
+        """``(file, place, texts, malformed)`` for every record after a header. ``place`` counts them from 1.
 
         ``texts`` has the field under each of ``names``: the first of that name, or null if the file has none.
-        ``headers`` stand in for the files' own. ``place`` is a struct that rises through a file. A record
-        with another number of fields than its header has ``malformed = (fields, header_fields, record)``.
+        ``headers`` stand in for the files' own. A record with another number of fields than its header has
+        ``malformed = (fields, header_fields, record)``. No record is shuffled unless the list of files is too
+        long to broadcast.
         """
         positions = [[own.index(name) if name in own else None for name in names] for own in headers or self.headers]
-        hashes = array_of([self._hashes[header] for header in self.headers], "array<long>")
-        layouts = self._spark.range(1, numPartitions=1).select(F.posexplode(hashes).alias("layout", "hashes"))
-        layouts = layouts.select("layout", F.explode("hashes").alias("file_hash"))
-        scanned = union_all(map(self._scan, sorted({len(header) for header in self.headers}) or [1]))
-        # Spark would give every few small files a task, and each task would go on to write a tiny file.
-        tasks = max(self._spark.sparkContext.defaultParallelism, self._bytes // _TASK_BYTES)
-        placed = scanned.coalesce(tasks).join(F.broadcast(layouts), "file_hash", "left")
-
-        own_positions, record = pick(positions, F.col("layout"), "array<int>"), F.col("record")
-        trimmed = F.transform(own_positions, lambda position: csv_text.trim_blanks(F.get("fields", position)))
-        evidence = F.struct(
-            F.size(csv_text.raw_fields(record)).alias("fields"), F.size("fields").alias("header_fields"), record
-        )
-        return placed.select(
+        layout, record = F.col("layout"), F.col("record")
+        placed = self._blocks.attach(self._records).withColumn("place", F.col("row") + F.col("shift"))
+        split = placed.where("place > 0").withColumn("fields", csv_text.raw_fields(record))
+        width = pick(list(map(len, self.headers)), layout, "int")
+        evidence = F.struct(F.size("fields").alias("fields"), width.alias("header_fields"), record)
+        chosen = F.transform(pick(positions, layout, "array<int>"), lambda position: F.get("fields", position))
+        return split.select(
             "file",
-            F.struct("block", F.monotonically_increasing_id().alias("row")).alias("place"),
-            F.transform(trimmed, csv_text.null_if_missing).alias("texts"),
-            F.when(record.isNotNull(), evidence).alias("malformed"),
+            "place",
+            F.transform(F.transform(chosen, csv_text.field_text), csv_text.null_if_missing).alias("texts"),
+            F.when(F.size("fields") != width, evidence).alias("malformed"),
         )
 
-    def _scan(self, width: int) -> DataFrame:
-        """The files whose headers have ``width`` fields. Spark leaves the others out as it lists them."""
-        hashes = [f"{file}L" for header, files in self._hashes.items() if len(header) == width for file in files]
-        columns = [f"_{position}" for position in range(width)]
-        schema = ", ".join(f"{name} string" for name in [*columns, "record"])
-        reader = self._spark.read.options(**_DIALECT, **_LINES, multiLine=self._multi_line, header=True)
-        parsed = reader.csv(self._paths, schema, columnNameOfCorruptRecord="record")
-        return parsed.where(f"xxhash64(_metadata.file_path) IN ({', '.join(hashes) or 'NULL'})").select(
-            F.col("_metadata.file_path").alias("file"),
-            F.xxhash64("_metadata.file_path").alias("file_hash"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.array(*columns[:-1], _without_carriage_return(F.col(columns[-1]))).alias("fields"),
-            _without_carriage_return(F.col("record")).alias("record"),
-        )
 
+def _read_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
+    return materialize(_placed(spark.read.text(paths, lineSep="\n"), F.regexp_replace("value", r"\r\z", "")))
 
-def _without_carriage_return(line: Column) -> Column:
-    return F.rtrim(line, F.lit("\r"))
+
+def _read_records(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Spark sees a quote behind blanks only if it also takes lines of blanks for empty ones.
+
+    So only the files that have such a quote are read in that way.
+    """
+    schema = "record string, " + ", ".join(f"_{position} string" for position in range(_UNFITTING_WIDTH))
+    refusal = F.concat_ws(" ", F.lit(f"cannot read a record of exactly {_UNFITTING_WIDTH} fields:"), "_0")
+
+    def scan(skip_blanks: bool) -> DataFrame:
+        # Naming the line end keeps a CRLF inside quotes as it is.
+        reader = spark.read.options(**_DIALECT, ignoreLeadingWhiteSpace=skip_blanks, lineSep="\n", columnPruning=False)
+        rows = reader.csv(paths, schema, multiLine=True, columnNameOfCorruptRecord="record")
+        return _placed(rows, F.coalesce("record", F.raise_error(refusal)))
+
+    records = materialize(scan(skip_blanks=False))
+    padded = records.where(csv_text.has_padded_quote(F.col("record"))).select("file")
+    if not padded.count():
+        return records
+    files = broadcast_if_small(materialize(padded.distinct()))
+    return records.join(files, "file", "anti").union(materialize(scan(skip_blanks=True).join(files, "file", "semi")))
+
+
+def _placed(rows: DataFrame, record: Column) -> DataFrame:
+    """``(file, start, block, record, row)``. A block is what one task reads of a file; its rows are consecutive."""
+    file, start = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
+    records = rows.select(file, start, F.xxhash64(file, start), record).toDF("file", "start", "block", "record")
+    # Spark would give every few small files a task, and each task would go on to write a tiny file.
+    filled = records.where(~F.col("record").isin("", _BYTE_ORDER_MARK)).coalesce(shuffle_width(rows.sparkSession))
+    return filled.withColumn("row", F.monotonically_increasing_id())
+
+
+def _describe_blocks(records: DataFrame) -> DataFrame:
+    """For each block its file's ``header``, and the ``shift`` from a row to its place in the file."""
+    in_file = Window.partitionBy("file").orderBy("start")
+    blocks = records.groupBy("block", "file", "start").agg(
+        F.min("row").alias("first"), F.count("*").alias("rows"), F.min_by("record", "row").alias("record")
+    )
+    header = F.regexp_replace(F.first("record").over(in_file), f"^{_BYTE_ORDER_MARK}", "")
+    shift = F.sum("rows").over(in_file) - F.col("rows") - F.col("first")
+    return blocks.select("block", shift.alias("shift"), csv_text.fields(header).alias("header"))
 
 
 def read_csv(

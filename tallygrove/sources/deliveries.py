@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallygrove.cluster import materialize
@@ -56,14 +56,8 @@ def numbered(deliveries: DataFrame, name: str) -> DataFrame:
 
 def quarantined(deliveries: DataFrame) -> DataFrame:
     """The records with another number of fields than their header, as written, with their number in the file."""
-    places = deliveries.select("file_id", "place.*", "malformed")
-    blocks = places.groupBy("file_id", "block").agg(F.min("row").alias("first"), F.count("*").alias("n"))
-    earlier = F.sum("n").over(Window.partitionBy("file_id").orderBy("block")) - F.col("n")
-    shifts = blocks.select("file_id", "block", (earlier + 1 - F.col("first")).alias("shift"))
-    malformed = places.where(F.isnotnull("malformed"))
-    number = (F.col("row") + F.col("shift")).alias("record_number")
-    # Three numbers for each block of a file: less than Spark's own list of them.
-    return malformed.join(F.broadcast(shifts), ["file_id", "block"]).select("file_id", number, "malformed.*")
+    malformed = deliveries.where(F.isnotnull("malformed"))
+    return malformed.select("file_id", F.col("place").alias("record_number"), "malformed.*")
 
 
 def header_names(files: DataFrame) -> DataFrame:
