@@ -8,16 +8,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallygrove.analyses import complaints as questions
-from tallygrove.cluster import background, broadcast_if_small, concurrently, materialize
+from tallygrove.cluster import background, concurrently, materialize
 from tallygrove.jobs.output import write_table, write_tables
 from tallygrove.operators.columns import stack_tables
 from tallygrove.operators.pivots import pivot_counts
 from tallygrove.operators.ranking import latest_per_key
+from tallygrove.operators.versions import ROWS_PER_RANGE, Merge
 from tallygrove.sources.deliveries import accepted, quarantined, read_deliveries
 from tallygrove.sources.tables import CARD, MORTGAGE, STUDENT_LOAN, read_parquet, read_stop_words
-from tallygrove.sources.versioned import IdRanges, VersionedTable, read_output
-
-COMPLAINT_RANGES = IdRanges("complaint_id")
+from tallygrove.sources.versioned import VersionedTable, read_output
 
 
 def load_deliveries(spark: SparkSession, inbox: str, output: str, multi_line: bool = True) -> DataFrame:
@@ -88,22 +87,8 @@ def store_count_pivot(
     return write_tables(output, counts=pivot.wide, legend=pivot.legend)["counts"]
 
 
-def keep_latest(stored: DataFrame, arrived: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Of two tables with one version per complaint, the rows of each that the other does not supersede.
-
-    Where the arrived ids fit the broadcast budget, no stored text is shuffled.
-    """
-    version = ["complaint_id", "exported_at"]
-    same = F.col("old.complaint_id") == F.col("new.complaint_id")
-    is_newer = F.col("new.exported_at") > F.col("old.exported_at")
-    news = broadcast_if_small(arrived.select(*version)).alias("new")
-    rivals = stored.select(*version).alias("old").join(news, same, "semi")
-    winners = arrived.alias("new").join(rivals, same & ~is_newer, "anti")
-    return stored.alias("old").join(news, same & is_newer, "anti"), winners
-
-
 def merge_exports(
-    spark: SparkSession, exports: Mapping[str, DataFrame], output: str, ranges: IdRanges = COMPLAINT_RANGES
+    spark: SparkSession, exports: Mapping[str, DataFrame], output: str, rows_per_range: int = ROWS_PER_RANGE
 ) -> DataFrame:
     """Merge named exports, one after the other, into the table ``current_complaints`` and return it.
 
@@ -118,7 +103,7 @@ def merge_exports(
         # Looking one ahead has the next export reduced while this one is merged.
         for name, (latest, _) in zip(pending, pairwise(chain(reductions, [None]))):
             merged.append(name)
-            table.merge(latest.result(), keep_latest, ranges, exports=merged)
+            Merge(table, latest.result(), "complaint_id", "exported_at", rows_per_range).commit(exports=merged)
     return table.read()
 
 

@@ -5,9 +5,11 @@ space, so the costly steps (lower-casing, tokenising, cleaning, stemming) run on
 give the same result as on the whole text.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,9 +31,25 @@ def _pieces(documents: DataFrame, text: str, keep: Sequence[str]) -> DataFrame:
 
 def _count_pieces(documents: DataFrame, text: str, by: Sequence[str]) -> DataFrame:
     texts = spread(documents.select(*by, text).where(F.col(text).isNotNull()))
+    if texts.isStreaming:
+        return _count_pieces_in_place(texts, text, by)
     return _pieces(texts, text, by).groupBy(*by, "piece").agg(F.count("*").alias("occurrences"))
 
 
+def _count_pieces_in_place(texts: DataFrame, text: str, by: Sequence[str]) -> DataFrame:
+    """Counts for a few thousand texts at a time. A stream may aggregate only once, and that is left for the totals."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            split = pc.split_pattern(batch[text], " ")
+            owners = pc.list_parent_indices(split)
+            pieces = pa.table({name: batch[name].take(owners) for name in by} | {"piece": split.flatten()})
+            counted = pieces.group_by(pieces.column_names, use_threads=False).aggregate([([], "count_all")])
+            yield from counted.rename_columns({"count_all": "occurrences"}).to_batches()
+
+    return texts.mapInArrow(count, texts.select(*by).schema.add("piece", "string").add("occurrences", "long"))
+
+
 def _total(counts: DataFrame, terms: Column, name: str, by: Sequence[str]) -> DataFrame:
     unfolded = counts.select(*by, F.explode(terms).alias(name), "occurrences")
     return unfolded.groupBy(*by, name).agg(F.sum("occurrences").alias("occurrences"))

@@ -7,28 +7,20 @@ Readers follow the newest commit and never see half a write. One writer at a tim
 
 import json
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tallygrove.cluster import collect_bounded
-from tallygrove.functions.literals import array_of
 from tallygrove.sources.paths import SharedPath
 
-# This many appended parts of one generation become one part of the next, so their number stays small.
-PARTS_PER_GENERATION = 16
-# Appended rows are not rewritten once their part is this large.
-SETTLED_BYTES = 1024**3
-MAX_RANGES = 1_000_000
+# The integer column that says which partition a row is written to.
+PARTITION = "part"
 
 _WHOLE = "all"
-_RANGE = "first_id"
-_LOWEST_ID = -(2**63)
 _COMMIT_NAME = r"[0-9]{10}\.json"
 
 
@@ -42,43 +34,8 @@ class Commit:
     notes: dict[str, Any]
 
 
-@dataclass(frozen=True)
-class IdRanges:
-    """Splits a table into ranges of about ``ids_per_range`` values of the non-null integer expression ``id``.
-
-    An id starts a range if its hash says so. Ranges therefore keep their size as the table grows, whether
-    its ids are dense or scattered, and a batch can tell from its own ids where they are to be cut.
-    """
-
-    id: str
-    ids_per_range: int = 2**20
-
-    def first_id(self, firsts: Iterable[int]) -> Column:
-        """The start of each row's range, by binary search among the given starts."""
-        starts = sorted({_LOWEST_ID, *firsts})
-        listed = array_of(starts, "long")
-        steps = array_of([2**power for power in reversed(range(len(starts).bit_length()))], "int")
-
-        def advance(place: Column, step: Column) -> Column:
-            return F.when(F.get(listed, place + step) <= F.expr(self.id), place + step).otherwise(place)
-
-        return F.get(listed, F.aggregate(steps, F.lit(0), advance))
-
-    def touched_by(self, rows: DataFrame, firsts: Iterable[int]) -> set[int]:
-        """The starts of the ranges that ``rows`` fall into, and of those that they open."""
-        opens = F.when(F.xxhash64(F.expr(self.id)) % self.ids_per_range == 0, F.expr(self.id))
-        starts = rows.select(F.explode(F.array(self.first_id(firsts), opens))).dropna().distinct()
-        return {start for (start,) in collect_bounded(starts, MAX_RANGES, "ranges of ids")}
-
-
-def sum_counts(rows: DataFrame) -> DataFrame:
-    """Add up rows whose last column is a count and whose others are its key. Zeros drop out."""
-    *keys, count = rows.columns
-    return rows.groupBy(*keys).agg(F.sum(count).alias(count)).where(F.col(count) != 0)
-
-
 class VersionedTable:
-    """A stored table that is replaced, appended to or merged into atomically."""
+    """A stored table that is atomically replaced, as a whole or by partition, or appended to."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
@@ -102,65 +59,39 @@ class VersionedTable:
         commit = self.commit(version)
         if commit.version == 0:
             raise FileNotFoundError(f"no table has been written to {self._root}")
-        rows = self._scan(commit.parts.values(), StructType.fromJson(commit.schema))
-        return sum_counts(rows) if commit.notes.get("summed") else rows
+        return self._scan(commit.parts.values(), StructType.fromJson(commit.schema))
 
     def read_or_empty(self, schema: StructType | str) -> DataFrame:
         """The current rows; none if the table was never written."""
         return self.read() if self._newest_version() else self._scan([], schema)
 
-    def read_near(self, rows: DataFrame, ranges: IdRanges) -> DataFrame:
-        """The stored rows of the ranges that ``rows`` fall into."""
-        parts = self.commit().parts
-        touched = ranges.touched_by(rows, map(int, parts))
-        return self._scan([folder for first, folder in parts.items() if int(first) in touched], rows.schema)
+    def read_partitions(self, partitions: Collection[int], schema: StructType) -> DataFrame:
+        """The current rows of some partitions, without their ``PARTITION`` column."""
+        return self._scan([folder for name, folder in self.commit().parts.items() if int(name) in partitions], schema)
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = (), **notes: Any) -> DataFrame:
         """Make ``rows`` the whole table and return them as stored."""
-        previous = self.commit()
-        folder = self._write(rows, partition_by)
-        self._publish(previous, rows.schema, {_WHOLE: folder}, notes)
-        return self._scan([folder], rows.schema)
-
-    def replace_by(self, write: Callable[[str], None], schema: StructType, **notes: Any) -> None:
-        """Make whatever ``write`` puts into a new folder the whole table."""
-        previous = self.commit()
-        self._publish(previous, schema, {_WHOLE: self._fill_folder(write)}, notes)
-
-    def append(self, rows: DataFrame, summed: bool = False, **notes: Any) -> None:
-        """Add rows. If ``summed``, they are changes to counts, which reading and compaction add up."""
-        previous = self.commit()
-        parts, generation = dict(previous.parts), 0
-        while len(peers := [name for name in parts if name.startswith(f"{generation}:")]) + 1 >= PARTS_PER_GENERATION:
-            rows = rows.unionByName(self._scan([parts.pop(name) for name in peers], rows.schema))
-            generation += 1
-        folder = self._write(sum_counts(rows) if summed else rows)
-        is_settled = not summed and (self._root / folder).size() >= SETTLED_BYTES
-        parts[folder if is_settled else f"{generation}:{folder}"] = folder
-        self._publish(previous, rows.schema, parts, previous.notes | notes | {"summed": summed})
-
-    def merge(
-        self,
-        changes: DataFrame,
-        resolve: Callable[[DataFrame, DataFrame], tuple[DataFrame, DataFrame]],
-        ranges: IdRanges,
-        **notes: Any,
-    ) -> None:
-        """Rewrite only the ranges that ``changes`` fall into.
-
-        ``resolve(stored, changes)`` gives the stored rows that stay, which are not shuffled, and the rows to add.
-        """
-        previous = self.commit()
-        if previous.version and previous.notes.get("ranges_of") != ranges.id:
-            raise ValueError(f"{self._root} is laid out by {previous.notes.get('ranges_of')}, not by {ranges.id}")
-        parts = dict(previous.parts)
-        touched = ranges.touched_by(changes, map(int, parts))
-        stored = self._scan([parts.pop(str(first)) for first in touched if str(first) in parts], changes.schema)
-        staying, added = (rows.withColumn(_RANGE, ranges.first_id(touched)) for rows in resolve(stored, changes))
-        folder = self._write(staying.unionByName(added.hint("rebalance", _RANGE)), [_RANGE])
-        written = {str(first): f"{folder}/{_RANGE}={first}" for first in touched}
-        parts |= {first: part for first, part in written.items() if (self._root / part).exists()}
-        self._publish(previous, changes.schema, parts, previous.notes | notes | {"ranges_of": ranges.id})
+        write = partial(rows.write.parquet, partitionBy=list(partition_by) or None)
+        return self._scan([self.replace_by(write, rows.schema, **notes)], rows.schema)
+
+    def replace_by(self, write: Callable[[str], None], schema: StructType, **notes: Any) -> str:
+        """Make whatever ``write`` puts into a new folder the whole table, and return that folder's name."""
+        previous, folder = self.commit(), self._fill_folder(write)
+        self._publish(previous, schema, {_WHOLE: folder}, notes)
+        return folder
+
+    def replace_partitions(self, partitions: Collection[int], rows: DataFrame, **notes: Any) -> None:
+        """Make ``rows`` all that the given partitions hold. Each row names one of them in its ``PARTITION`` column."""
+        previous, folder = self.commit(), self._fill_folder(partial(rows.write.parquet, partitionBy=PARTITION))
+        parts = {name: part for name, part in previous.parts.items() if int(name) not in partitions}
+        for written in (self._root / folder).names(f"{PARTITION}=-?[0-9]+"):
+            parts[written.partition("=")[2]] = f"{folder}/{written}"
+        self._publish(previous, rows.drop(PARTITION).schema, parts, previous.notes | notes)
+
+    def append(self, rows: DataFrame, **notes: Any) -> None:
+        """Add rows as one more folder."""
+        previous, folder = self.commit(), self._fill_folder(rows.write.parquet)
+        self._publish(previous, rows.schema, previous.parts | {folder: folder}, previous.notes | notes)
 
     def _newest_version(self) -> int:
         """The highest commit. A writer knows its own, and so need not list a long history in every batch."""
@@ -178,9 +109,6 @@ class VersionedTable:
         # Spark drops the joins with a table that it knows to be empty.
         return rows if paths else rows.limit(0)
 
-    def _write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
-        return self._fill_folder(partial(rows.write.parquet, partitionBy=list(partition_by) or None))
-
     def _fill_folder(self, write: Callable[[str], None]) -> str:
         folder = f"data-{uuid.uuid4().hex}"
         write(f"{self._root}/{folder}")

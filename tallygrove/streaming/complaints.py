@@ -9,9 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 from tallygrove.analyses.complaints import RECENT_AFTER, delay_days, with_dates
 from tallygrove.cluster import materialize
 from tallygrove.functions.dates import week_start
-from tallygrove.jobs.complaints import COMPLAINT_RANGES, keep_latest
 from tallygrove.operators.ranking import latest_per_key
-from tallygrove.sources.versioned import IdRanges, VersionedTable
+from tallygrove.operators.versions import Merge
+from tallygrove.sources.versioned import VersionedTable
 from tallygrove.streaming.runner import has_batch, start
 
 _WEEK = ["week_start", "submitted_via"]
@@ -52,9 +52,7 @@ def track_weekly_delay(feed: DataFrame, output: str, every: str | None = None) -
     return start(seen, output, apply_batch, table, every, "update")
 
 
-def track_current_counts(
-    feed: DataFrame, output: str, ranges: IdRanges = COMPLAINT_RANGES, every: str | None = None
-) -> StreamingQuery:
+def track_current_counts(feed: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
     """Keep ``current_counts``: complaints per company and product, each under its newest version.
 
     The table ``current_versions`` remembers where each complaint is counted. A batch adds one for every
@@ -66,10 +64,13 @@ def track_current_counts(
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         arrived = materialize(latest_per_key(batch, "complaint_id", "exported_at"))
+        merge = Merge(versions, arrived, "complaint_id", "exported_at")
         # The counts go first, because their change is worked out from the versions before this batch.
         if not has_batch(counts, batch_id):
-            counts.append(_moves(arrived, versions.read_near(arrived, ranges)), summed=True, batch=batch_id)
-        versions.merge(arrived, keep_latest, ranges, batch=batch_id)
+            moves = _moves(arrived, merge.stored)
+            groups = counts.read_or_empty(moves.schema).unionByName(moves).groupBy("company", "product")
+            counts.replace(groups.agg(F.sum("complaints").alias("complaints")).where("complaints > 0"), batch=batch_id)
+        merge.commit(batch=batch_id)
 
     return start(feed.select("complaint_id", "exported_at", "company", "product"), output, apply_batch, versions, every)
 

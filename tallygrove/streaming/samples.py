@@ -1,74 +1,57 @@
 """Daily moments of sample means, from draws that arrive in any order."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallygrove.cluster import broadcast_if_small, materialize
+from tallygrove.cluster import broadcast_if_small, collect_bounded, materialize
+from tallygrove.functions.literals import array_of
 from tallygrove.functions.numbers import finite
 from tallygrove.operators.sampling import SAMPLE_SIZE
-from tallygrove.sources.versioned import IdRanges, VersionedTable
+from tallygrove.sources.versioned import PARTITION, VersionedTable
 from tallygrove.streaming.runner import has_batch, start
 
-SAMPLE_RANGES = IdRanges("sample_id")
-DAY_RANGES = IdRanges("unix_date(sample_day)", ids_per_range=32)
+MAX_DAYS_PER_BATCH = 100_000
 
 _SAMPLE = ["experiment", "sample_id"]
-_DAY = ["experiment", "sample_day"]
 
 
 def track_daily_moments(
-    draws: DataFrame,
-    output: str,
-    size: int = SAMPLE_SIZE,
-    ranges: IdRanges = SAMPLE_RANGES,
-    every: str | None = None,
+    draws: DataFrame, output: str, size: int = SAMPLE_SIZE, every: str | None = None
 ) -> StreamingQuery:
     """Keep ``daily_moments``: the count, mean and variance of the complete samples' means per first day.
 
-    A late draw can complete a sample, overfill it or move it to an earlier day. So ``samples`` remembers
-    what each sample has contributed; a batch takes that back for its own samples and adds their new figures.
+    Samples are assembled in the stream's state, and the complete ones are stored by day in ``samples``. A late draw
+    can complete a sample, overfill it or move it to an earlier day. So every day that a changed sample has a draw
+    on is worked out anew from its stored samples; nothing is subtracted, and no rounding error is left behind.
     """
     samples = VersionedTable(draws.sparkSession, f"{output}/samples")
     daily = VersionedTable(draws.sparkSession, f"{output}/daily_moments")
+    day_number = F.unix_date("sample_day")
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         changed = materialize(batch)
-        keys = broadcast_if_small(changed.select(*_SAMPLE))
-        # The days go first, because their change is worked out from the samples before this batch.
-        if not has_batch(daily, batch_id):
-            before = samples.read_near(changed, ranges).join(keys, _SAMPLE, "semi")
-            changes = materialize(_moments(changed, size, 1).unionByName(_moments(before, size, -1)))
-            daily.merge(changes, _pool_moments, DAY_RANGES, batch=batch_id)
-        samples.merge(changed, lambda stored, new: (stored.join(keys, _SAMPLE, "anti"), new), ranges, batch=batch_id)
+        touched = changed.select(F.explode("days")).distinct()
+        days = {day for (day,) in collect_bounded(touched, MAX_DAYS_PER_BATCH, "days in one batch")}
+        first_day = F.date_from_unix_date(F.array_min("days")).alias("sample_day")
+        complete = changed.where(F.col("draws") == size).select(*_SAMPLE, first_day, "sample_mean")
+        if not has_batch(samples, batch_id):
+            keys = broadcast_if_small(changed.select(*_SAMPLE))
+            current = samples.read_partitions(days, complete.schema).join(keys, _SAMPLE, "anti").unionByName(complete)
+            by_day = current.withColumn(PARTITION, day_number).hint("rebalance", PARTITION)
+            samples.replace_partitions(days, by_day, batch=batch_id)
+        moments = samples.read_partitions(days, complete.schema).groupBy("experiment", "sample_day").agg(
+            F.count("*").alias("samples"),
+            F.avg("sample_mean").alias("mean_of_means"),
+            F.var_samp("sample_mean").alias("variance_of_means"),
+        )
+        untouched = daily.read_or_empty(moments.schema).where(~F.array_contains(array_of(days, "int"), day_number))
+        daily.replace(untouched.unionByName(moments), batch=batch_id)
 
     value = finite(F.col("draw_value"))
     so_far = draws.groupBy(*_SAMPLE).agg(
         F.count(value).alias("draws"),
         F.avg(value).alias("sample_mean"),
-        F.min(F.col("drawn_at").cast("date")).alias("sample_day"),
+        F.collect_set(F.unix_date(F.col("drawn_at").cast("date"))).alias("days"),
     )
-    return start(so_far, output, apply_batch, samples, every, "update")
-
-
-def _moments(samples: DataFrame, size: int, sign: int) -> DataFrame:
-    """The daily moments of the complete samples. A negative count marks those that are taken back."""
-    return samples.where(F.col("draws") == size).groupBy(*_DAY).agg(
-        (sign * F.count("*")).alias("samples"),
-        F.avg("sample_mean").alias("mean_of_means"),
-        F.var_samp("sample_mean").alias("variance_of_means"),
-    )
-
-
-def _pool_moments(stored: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Replace the stored days by their moments pooled with the changes (Chan, Golub and LeVeque, 1979)."""
-    count, mean, day = F.col("samples"), F.col("mean_of_means"), Window.partitionBy(*_DAY)
-    pooled_mean = F.try_divide(F.sum(count * mean).over(day), F.sum(count).over(day))
-    within = F.coalesce("variance_of_means", F.lit(0.0)) * (count - F.signum(count))
-    squares = F.greatest(F.sum(within + count * (mean - F.col("pooled_mean")) ** 2), F.lit(0.0))
-    pooled = stored.unionByName(changes).withColumn("pooled_mean", pooled_mean).groupBy(*_DAY).agg(
-        F.sum(count).alias("samples"),
-        F.first("pooled_mean").alias("mean_of_means"),
-        F.try_divide(squares, F.sum(count) - 1).alias("variance_of_means"),
-    )
-    return stored.limit(0), pooled.where(count > 0)
+    return start(so_far, output, apply_batch, daily, every, "update")

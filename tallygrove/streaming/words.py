@@ -1,4 +1,4 @@
-"""Running word counts and keywords. Each batch appends its own counts, which readers and compaction add up."""
+"""Running word counts and keywords. The totals live in the stream's state, so no old text is ever read again."""
 
 from collections.abc import Sequence
 
@@ -7,70 +7,37 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallygrove.analyses.complaints import is_unredacted
-from tallygrove.cluster import broadcast_if_small, materialize
 from tallygrove.operators.keywords import KEYWORDS_PER_CLASS, top_keywords
-from tallygrove.operators.ranking import top_per_group
 from tallygrove.operators.terms import count_cleaned_words, count_stems
-from tallygrove.sources.versioned import VersionedTable, sum_counts
-from tallygrove.streaming.runner import has_batch, start
-
-CONTENDERS_PER_KEYWORD = 50
+from tallygrove.sources.versioned import VersionedTable
+from tallygrove.streaming.runner import start
 
 
 def track_word_counts(
     feed: DataFrame, stop_words: Sequence[str], output: str, every: str | None = None
 ) -> StreamingQuery:
-    """Keep ``word_counts``: the cleaned words of the unredacted narratives, per product."""
-    totals = VersionedTable(feed.sparkSession, f"{output}/word_counts")
-
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        totals.append(count_cleaned_words(batch, "narrative", stop_words, ["product"]), summed=True, batch=batch_id)
+    """Keep ``word_counts``: the cleaned words of the unredacted narratives, per product.
 
-    return start(feed.where(is_unredacted()).select("product", "narrative"), output, apply_batch, totals, every)
+    Every batch publishes the whole table, so batches should be large against the vocabulary.
+    """
+    counts = count_cleaned_words(feed.where(is_unredacted()), "narrative", stop_words, ["product"])
+    table = VersionedTable(feed.sparkSession, f"{output}/word_counts")
+    return start(counts, output, lambda rows, batch_id: table.replace(rows, batch=batch_id), table, every, "complete")
 
 
 def track_keywords(
-    labelled: DataFrame,
-    stop_words: Sequence[str],
-    output: str,
-    k: int = KEYWORDS_PER_CLASS,
-    every: str | None = None,
-    contenders_per_keyword: int = CONTENDERS_PER_KEYWORD,
+    labelled: DataFrame, stop_words: Sequence[str], output: str, k: int = KEYWORDS_PER_CLASS, every: str | None = None
 ) -> StreamingQuery:
     """Keep ``keywords``: each product's ``k`` commonest stems, exactly.
 
-    A batch updates only ``contenders``: the totals of each product's leading stems and, under a null stem,
-    a ceiling on the total of any other. The counts of all stems are appended to ``stem_counts``, which is
-    read only when a ceiling reaches the keywords and the contenders have to be chosen anew.
+    Totals only rise, so the new keywords are among the old ones and the stems whose totals the batch has raised.
     """
-    totals, contenders, keywords = (
-        VersionedTable(labelled.sparkSession, f"{output}/{name}") for name in ("stem_counts", "contenders", "keywords")
-    )
-
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        counts = materialize(count_stems(batch, "narrative", stop_words, ["product"]))
-        if not has_batch(totals, batch_id):
-            totals.append(counts, summed=True, batch=batch_id)
-        if not has_batch(contenders, batch_id):
-            leading = materialize(_raise_contenders(contenders.read_or_empty(counts.schema), counts))
-            ahead = top_per_group(leading, ["product"], [F.desc("occurrences"), F.asc_nulls_first("stem")], k)
-            if not ahead.where(F.isnull("stem")).isEmpty():
-                leading = _choose_contenders(totals.read(), k * contenders_per_keyword)
-            contenders.replace(leading, batch=batch_id)
-        keywords.replace(top_keywords(contenders.read(), ["product"], k), batch=batch_id)
-
-    texts = labelled.where(F.col("product").isNotNull()).select("product", "narrative")
-    return start(texts, output, apply_batch, keywords, every)
-
-
-def _raise_contenders(contenders: DataFrame, counts: DataFrame) -> DataFrame:
-    """Add a batch's counts to the listed stems, and the largest of its other counts to the ceiling."""
-    listed = broadcast_if_small(contenders.select("product", "stem", F.col("stem").alias("listed")))
-    gains = counts.join(listed, ["product", "stem"], "left").groupBy("product", "listed").agg(F.max("occurrences"))
-    return sum_counts(contenders.union(gains))
+    keywords = VersionedTable(labelled.sparkSession, f"{output}/keywords")
 
+    def apply_batch(raised: DataFrame, batch_id: int) -> None:
+        contenders = raised.unionByName(keywords.read_or_empty(raised.schema).select(*raised.columns))
+        totals = contenders.groupBy("product", "stem").agg(F.max("occurrences").alias("occurrences"))
+        keywords.replace(top_keywords(totals, ["product"], k), batch=batch_id)
 
-def _choose_contenders(totals: DataFrame, places: int) -> DataFrame:
-    """The leading stems of each product. The total of the next one is the ceiling."""
-    ranked = top_keywords(totals, ["product"], places + 1)
-    return ranked.withColumn("stem", F.when(F.col("rank") <= places, F.col("stem"))).drop("rank")
+    counts = count_stems(labelled.where(F.col("product").isNotNull()), "narrative", stop_words, ["product"])
+    return start(counts, output, apply_batch, keywords, every, "update")

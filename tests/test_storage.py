@@ -1,6 +1,7 @@
 """CSV files, versioned tables, and the batch jobs that keep them."""
 
 import datetime
+import random
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -15,14 +16,15 @@ from tallygrove.jobs import classification, complaints, features, imports
 from tallygrove.jobs.output import Stages
 from tallygrove.jobs.restaurants import CONTROL_COLUMNS, write_chart_tables
 from tallygrove.models.forest import ForestSettings
+from tallygrove.operators.versions import Merge
 from tallygrove.plans.complaints import COMPLAINTS_UPSERT_SQL
 from tallygrove.plans.features import input_paths
-from tallygrove.sources import versioned
 from tallygrove.sources.csv_files import CsvFiles, read_csv, write_csv
 from tallygrove.sources.deliveries import accepted, quarantined, read_deliveries
 from tallygrove.sources.tables import read_parquet, read_table, table_path
-from tallygrove.sources.versioned import IdRanges, VersionedTable, read_output
+from tallygrove.sources.versioned import VersionedTable, read_output
 from tests.comparing import assert_matches_sql, assert_rows
+from tests.conftest import AS_IF_LARGE
 from tests.made_up_tables import CSV_FILES, HEADER
 
 SPARK_ERRORS = (PySparkException, Py4JJavaError)
@@ -129,6 +131,46 @@ def test_a_stray_quote_spoils_nothing_whether_or_not_a_file_is_split_among_tasks
             assert_rows(quarantined(records), [(0, 500, 2, 7, lines[499]), (0, 900, 8, 7, lines[899])])
 
 
+def test_padded_quotes_broken_header_names_and_carriage_returns_are_read_as_written(spark, tmp_path):
+    files = [
+        'Complaint ID,Company,State\n2, "Acme",CA\n1,\t"Acme, Inc." ,CA\n',
+        '\ufeff"a\r\nnote",Complaint ID\r\nx,3\r\n',
+        'Company,State,Complaint ID\r\n\r\n\rAcme,\x0bNY\x0c,4\r\n#5,\0,5',
+        'Complaint ID,Company\n6,"Acme\r"\n7,"Acme\r"\r\n8, "two\nlines\n"',
+    ]
+    records = read_deliveries(spark, [deliver(tmp_path / "in", files)])
+    assert quarantined(records).collect() == []
+    assert_rows(
+        accepted(records).select("complaint_id", "company", "state"),
+        [(2, "Acme", "CA"), (1, "Acme, Inc.", "CA"), (3, None, None), (4, "\rAcme", "\x0bNY\x0c"), (5, "#5", "\0"),
+         (6, "Acme\r", None), (7, "Acme\r", None), (8, "two\nlines\n", None)],
+    )
+
+
+def test_random_files_give_back_the_fields_they_were_made_of(spark, tmp_path):
+    draw, files, expected = random.Random(1), [], []
+
+    def written(text: str) -> str:
+        is_plain = not set(text) & set(',"\n') and not text.endswith("\r") and draw.random() < 0.6
+        field = text if is_plain else '"{}"'.format(text.replace('"', '""'))
+        return draw.choice(["", "", " ", "\t "]) + field + draw.choice(["", "", " \t"])
+
+    for number in range(120):
+        line_end, bits = draw.choice(["\n", "\r\n"]), [*'ab,"\\ \t\r\n\x0b#é😡', "long " * 60_000 * (number < 2)]
+        rows = [["".join(draw.choices(bits, k=draw.randrange(5))) for _ in "xyz"] for _ in range(30)]
+        lines = [",".join(map(written, row)) + line_end * draw.choice([1, 1, 2]) for row in ["xyz", *rows]]
+        files.append(draw.choice(["", "\ufeff", line_end]) + "".join(lines).removesuffix(draw.choice(["", line_end])))
+        expected += [[text.strip(" \t") or None for text in row] for row in rows]
+    assert_rows(read_csv(spark, deliver(tmp_path / "in", files), "x string, y string, z string"), expected)
+
+
+def test_more_files_than_can_be_broadcast_give_the_same_records(spark, configured, tmp_path):
+    inbox = deliver(tmp_path / "in", CSV_FILES)
+    expected = read_deliveries(spark, [inbox]).collect()
+    with configured(AS_IF_LARGE):
+        assert_rows(read_deliveries(spark, [inbox]), expected)
+
+
 def test_no_record_is_shuffled_to_meet_its_header(spark, tmp_path):
     records = CsvFiles(spark, [deliver(tmp_path / "in", CSV_FILES)]).records(["State"])
     assert "partitioning" not in records._jdf.queryExecution().executedPlan().toString()
@@ -216,37 +258,34 @@ def test_typed_feed_has_a_folder_per_year_and_is_not_doubled(spark, awkward_dir,
 
 def test_merging_survives_a_stop_and_any_order_or_repeat(spark, awkward_dir, tmp_path):
     feed, output = read_table(spark, awkward_dir, "complaints"), str(tmp_path)
-    ranges = IdRanges("complaint_id", ids_per_range=50)
     late, early = feed.where("exported_at >= '2018-06-01'"), feed.where("exported_at < '2018-06-01'")
     table = VersionedTable(spark, f"{output}/current_complaints")
 
     failing = early.withColumn("issue", F.raise_error("disk on fire").cast("string"))
     with pytest.raises(SPARK_ERRORS, match="disk on fire"):
-        complaints.merge_exports(spark, {"late": late, "early": failing}, output, ranges)
+        complaints.merge_exports(spark, {"late": late, "early": failing}, output, 50)
     assert table.read().count() == late.select("complaint_id").distinct().count()
 
-    merged = complaints.merge_exports(spark, {"late": failing, "early": early, "late again": late}, output, ranges)
+    merged = complaints.merge_exports(spark, {"late": failing, "early": early, "late again": late}, output, 50)
     assert table.commit().version == 3
     assert_matches_sql(merged, COMPLAINTS_UPSERT_SQL, awkward_dir)
 
 
-def test_a_merge_rewrites_as_much_after_ten_times_the_history(spark, tmp_path):
-    ranges = IdRanges("id", 200)
-
-    def unite(stored, changes):
-        return stored.join(changes, "id", "anti"), changes
+@pytest.mark.parametrize("spacing", [1, 10**12])
+def test_a_merge_rewrites_as_much_after_ten_times_the_history(spark, tmp_path, spacing):
+    def rows(first: int, end: int, version: int):
+        return spark.range(first * spacing, end * spacing, spacing).withColumn("version", F.lit(version))
 
     def rewritten(history: int) -> int:
         table = VersionedTable(spark, str(tmp_path / str(history)))
-        table.merge(spark.range(-history, 0), unite, ranges)
+        Merge(table, rows(-history, 0, 1), "id", "version", 200).commit()
         before = table.folders()
-        table.merge(spark.range(-5, 500), unite, ranges)
-        assert_rows(table.read(), [(n,) for n in range(-history, 500)])
+        Merge(table, rows(-5, 500, 2), "id", "version").commit()
+        assert_rows(table.read(), [(n * spacing, 1 + (n >= -5)) for n in range(-history, 500)])
+        assert len(before) == pytest.approx(history / 200, abs=2)
         return spark.read.parquet(*set(table.folders()) - set(before)).count()
 
-    assert rewritten(1000) == rewritten(10_000) < 1500
-    with pytest.raises(ValueError, match="is laid out by"):
-        VersionedTable(spark, str(tmp_path / "1000")).merge(spark.range(1), unite, IdRanges("-id"))
+    assert [rewritten(1000), rewritten(10_000)] == pytest.approx([700, 700], abs=2)
 
 
 def test_a_table_survives_a_stray_file_and_a_removed_commit(spark, tmp_path):
@@ -259,14 +298,12 @@ def test_a_table_survives_a_stray_file_and_a_removed_commit(spark, tmp_path):
     assert VersionedTable(spark, str(tmp_path)).read().count() == 3
 
 
-@pytest.mark.parametrize("summed", [False, True])
-def test_appended_parts_are_compacted_by_generation(spark, tmp_path, monkeypatch, summed):
-    monkeypatch.setattr(versioned, "PARTS_PER_GENERATION", 2)
+def test_appending_leaves_earlier_rows_where_they_are(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path))
-    for _ in range(5):
-        table.append(spark.range(1).selectExpr("'word' AS key", "2L AS count"), summed)
-    assert len(table.folders()) == 2
-    assert_rows(table.read(), [("word", 10)] if summed else [("word", 2)] * 5)
+    for number in range(5):
+        table.append(spark.range(number, number + 1))
+    assert table.folders()[:1] == table.folders(version=1)
+    assert_rows(table.read(), [(number,) for number in range(5)])
 
 
 def test_a_table_frees_only_versions_that_it_wrote_itself(spark, tmp_path):

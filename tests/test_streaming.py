@@ -1,5 +1,6 @@
 """Every stream is stopped at its worst moments, resumed, and must still give the batch answer."""
 
+import os
 import random
 from collections.abc import Callable
 from pathlib import Path
@@ -136,12 +137,12 @@ def test_keywords(spark, replay, awkward_dir):
     assert_matches_sql(replay("training_complaints", job, "keywords"), CLASS_KEYWORDS_SQL, awkward_dir)
 
 
-def test_a_stem_that_was_no_contender_still_rises_to_the_top(spark, tmp_path):
+def test_a_stem_that_ranked_last_still_rises_to_the_top(spark, tmp_path):
     batches = [("bank " * 5 + "card " * 4 + "fee", ("bank", 5)), ("fee fee", ("bank", 5)), ("fee fee fee", ("fee", 6))]
     for number, (narrative, leader) in enumerate(batches):
         write_table(tmp_path / "in" / f"{number}.parquet", "training_complaints", [(number, "Mortgage", narrative)])
         stream = read_stream(spark, str(tmp_path / "in"), "training_complaints")
-        track_keywords(stream, [], str(tmp_path / "out"), k=1, contenders_per_keyword=2).awaitTermination()
+        track_keywords(stream, [], str(tmp_path / "out"), k=1).awaitTermination()
         assert_rows(read_output(spark, str(tmp_path / "out"), "keywords"), [("Mortgage", *leader, 1)])
 
 
@@ -168,6 +169,17 @@ def test_a_late_draw_moves_a_sample_and_one_too_many_withdraws_it(spark, tmp_pat
         assert_rows(read_output(spark, str(tmp_path / "out"), "daily_moments"), expected)
 
 
+@pytest.mark.parametrize("files_per_batch", [1, 2])
+def test_a_withdrawn_outlier_leaves_no_trace_in_any_batching(spark, tmp_path, files_per_batch):
+    means = [4.0, 5.0, 6.0, 999_999_999.0]
+    draws = [(n, "e", n // 40, means[n // 40], START) for n in range(160)]
+    for number, arrived in enumerate([draws, [(160, "e", 3, 1.0, START)]]):
+        os.utime(write_table(tmp_path / "in" / f"{number}.parquet", "sample_draws", arrived), (number, number))
+    stream = read_stream(spark, str(tmp_path / "in"), "sample_draws", files_per_batch)
+    track_daily_moments(stream, str(tmp_path / "out")).awaitTermination()
+    assert_rows(read_output(spark, str(tmp_path / "out"), "daily_moments"), [("e", START.date(), 3, 5.0, 1.0)])
+
+
 def test_classifying_goes_on_with_the_same_model_after_retraining(spark, awkward_dir, tmp_path, run_with_stops):
     (training, _, stop_words), model, output = input_paths(awkward_dir), str(tmp_path / "model"), str(tmp_path / "out")
     original = train_classifier(spark, training, stop_words, model, ForestSettings(trees=5))
