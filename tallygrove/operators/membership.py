@@ -50,10 +50,13 @@ class KeySet:
         judged = Lookup(impostors, [self._key]).attach(self._probe(rows))
         return judged.withColumn(name, F.col(_PASSES) & F.isnull(_IMPOSTOR)).drop(_PASSES, _IMPOSTOR)
 
+    def passing(self, rows: DataFrame) -> DataFrame:
+        """All rows whose key is listed, and a few others: what is worth shuffling for a join with the list."""
+        return self._probe(rows).where(_PASSES).drop(_PASSES)
+
     def impostors(self, rows: DataFrame) -> DataFrame:
         """The distinct keys of ``rows`` that pass the filter without being listed."""
-        passing = self._probe(rows.select(self._key)).where(_PASSES).select(self._key).distinct()
-        return natural_join(passing, self._listed, "anti")
+        return natural_join(self.passing(rows.select(self._key)).distinct(), self._listed, "anti")
 
     def _probe(self, rows: DataFrame) -> DataFrame:
         own, listed = (table.schema[self._key].dataType for table in (rows, self._listed))
