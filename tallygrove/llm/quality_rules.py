@@ -6,13 +6,18 @@ All of it runs in the JVM. Texts are read once and never shuffled; the later pas
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallygrove.cluster import materialize
 from tallygrove.llm.arrays import indices
 from tallygrove.llm.corpus import WORD, text_hash, text_or_empty, without_listed, words_of
-from tallygrove.llm.robust_covariance import chi_squared_quantile, fit_robust_covariance, squared_distance
+from tallygrove.llm.robust_covariance import (
+    blend_estimates,
+    chi_squared_quantile,
+    fit_robust_covariance,
+    squared_distance,
+)
 from tallygrove.operators.joins import Lookup, attach
 
 STATISTICS = (
@@ -43,14 +48,15 @@ COORDINATES = {
 class QualityRules:
     """``quantile`` is the share of a normal distribution that the outlier test would keep.
 
-    A group with fewer than ``min_group`` documents is judged with the wider group that lacks the last of the
-    ``by`` columns, and in the end with the whole corpus.
+    Every group is judged by its own estimate, blended with that of the wider group that lacks the last of the
+    ``by`` columns, and so on up to the whole corpus. With n documents its own counts n² against ``half_weight``²,
+    so a few odd texts do not pass for the norm, and a large group all but stands alone.
     """
 
     min_words: int = 50
     max_repeat_percent: int = 50
     by: Sequence[str] = ("lang", "source")
-    min_group: int = 30
+    half_weight: int = 30
     quantile: float = 0.9999
 
 
@@ -107,7 +113,8 @@ def judge_quality(documents: DataFrame, rules: QualityRules = QualityRules()) ->
 
     A text fails the base rules if it is too short, as null and empty ones always are, or too repetitive. All
     others, repeated rows included, shape the robust estimate of their group, in which null is a value like
-    any other. They are kept unless their Mahalanobis ``distance`` from it is extreme.
+    any other. They are kept unless their Mahalanobis ``distance`` from it is extreme. Texts of any length
+    are measured whole, and an empty table gives no rows.
     """
     group = F.array(*[F.col(name).cast("string") for name in rules.by]).alias("group")
     too_short = F.col("n_words") < max(rules.min_words, 1)
@@ -123,15 +130,17 @@ def judge_quality(documents: DataFrame, rules: QualityRules = QualityRules()) ->
 
 
 def _reference_estimates(passed: DataFrame, rules: QualityRules) -> DataFrame:
-    """For each group, the estimate of the narrowest group around it that is large enough."""
+    """For each group, the blend of its own estimate and those of the wider groups around it."""
     widened = F.explode(F.array(*[F.slice("own", 1, length) for length in range(len(rules.by) + 1)])).alias("group")
-    members = passed.select(F.col("group").alias("own"), "point")
-    min_points = F.when(F.size("group") > 0, rules.min_group).otherwise(1)
-    estimates = fit_robust_covariance(members.select(widened, "point"), list(COORDINATES.values()), min_points)
-    choices = Lookup(estimates, ["group"]).attach(members.select("own").distinct().select("own", widened))
-    narrowest = F.max_by(F.struct("centre", "precision"), F.size("group")).alias("estimate")
-    chosen = choices.where(F.col("points").isNotNull()).groupBy("own").agg(narrowest)
-    return chosen.select(F.col("own").alias("group"), "estimate.*")
+    members, spreads = passed.select(F.col("group").alias("own"), "point"), list(COORDINATES.values())
+    estimates = fit_robust_covariance(members.select(widened, "point"), spreads)
+    narrowest = estimates.where(F.size("group") == len(rules.by)).select(F.col("group").alias("own"))
+    around = Lookup(estimates, ["group"]).attach(narrowest.select("own", widened))
+
+    passed_on = F.when(F.size("group") > 0, 1 / (1 + (F.col("points") / rules.half_weight) ** 2)).otherwise(0.0)
+    narrower = Window.partitionBy("own").orderBy(-F.size("group")).rowsBetween(Window.unboundedPreceding, -1)
+    weight = (F.coalesce(F.product(passed_on).over(narrower), F.lit(1.0)) * (1 - passed_on)).alias("weight")
+    return blend_estimates(around.select(F.col("own").alias("group"), "centre", "scatter", weight), spreads)
 
 
 def drop_outliers(documents: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:

@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 
 from tallygrove.cluster import materialize
 from tallygrove.functions.literals import pick
+from tallygrove.operators.columns import union_all
 from tallygrove.operators.joins import Lookup
 
-MAX_STEPS = 30
-# Concentration ends when no group's log determinant moves by more than this.
+# A group is settled once a step lowers its log determinant by no more than this. The least spreads bound the
+# determinant from below, so every group gets there.
 TOLERANCE = 0.01
 # The last estimate takes back all points within this quantile of the raw one, which makes it more efficient.
 REWEIGHTING_QUANTILE = 0.975
@@ -52,28 +53,40 @@ def squared_distance(dimensions: int) -> Column:
     return F.expr(" + ".join(terms))
 
 
-def fit_robust_covariance(points: DataFrame, min_spreads: Sequence[float], min_points: Column) -> DataFrame:
-    """Estimate ``centre`` and ``precision``, a matrix by rows, from stored ``(group, point)`` rows.
+def fit_robust_covariance(points: DataFrame, min_spreads: Sequence[float]) -> DataFrame:
+    """``(group, points, centre, scatter, precision)`` for each group of the stored rows of ``(group, point)``.
 
-    Groups with fewer than ``min_points`` points get no estimate. The squares of ``min_spreads`` are added to
-    the diagonal of every covariance, which keeps it invertible where half of a group agrees on a coordinate.
+    Matrices are listed by rows. The precision inverts the scatter with the squares of ``min_spreads`` added to
+    its diagonal, which keeps it invertible where half of a group agrees on a coordinate.
     """
     dimensions = len(min_spreads)
-    start = _medians(points, min_spreads).where(F.col("points") >= min_points)
-    start = start.withColumn("scatter", F.array_repeat(F.lit(0.0), dimensions**2))
-    estimates = materialize(_inverted(start, min_spreads))
+    start = _medians(points, min_spreads).withColumn("scatter", F.array_repeat(F.lit(0.0), dimensions**2))
+    moving = materialize(_inverted(start, min_spreads).withColumn("log_determinant", F.lit(math.inf)))
 
     by_ring = Window.partitionBy("group").orderBy("ring")
     missing = F.floor((F.col("points") + dimensions + 1) / 2) - F.sum("n").over(by_ring) + F.col("n")
     nearest_half = F.greatest(F.lit(0.0), F.least(missing / F.col("n"), F.lit(1.0)))
-    for _ in range(MAX_STEPS):
-        estimates = _reestimate(points, estimates, nearest_half, 0.5, min_spreads)
-        if estimates.where(F.abs(F.col("log_determinant") - F.col("previous")) > TOLERANCE).isEmpty():
-            break
+    has_fallen, settled = F.col("previous") - F.col("log_determinant") > TOLERANCE, []
+    while not (settled and moving.isEmpty()):
+        estimates = _reestimate(points, moving, nearest_half, 0.5, min_spreads)
+        settled.append(estimates.where(~has_fallen))
+        moving = estimates.where(has_fallen)
     last_ring = _ring(F.lit(chi_squared_quantile(REWEIGHTING_QUANTILE, dimensions)))
     within_reach = F.when(F.col("ring") <= last_ring, 1.0).otherwise(nearest_half)
-    final = _reestimate(points, estimates, within_reach, REWEIGHTING_QUANTILE, min_spreads)
-    return final.select("group", "points", "centre", "precision")
+    final = _reestimate(points, union_all(settled), within_reach, REWEIGHTING_QUANTILE, min_spreads)
+    return final.select("group", "points", "centre", "scatter", "precision")
+
+
+def blend_estimates(estimates: DataFrame, min_spreads: Sequence[float]) -> DataFrame:
+    """The ``centre`` and ``precision`` of the mixture of each ``group``'s estimates, whose ``weight`` sums to 1."""
+    axes = range(len(min_spreads))
+    means = [f"sum(weight * centre[{i}])" for i in axes]
+    scatter = [
+        f"sum(weight * (scatter[{i * len(axes) + j}] + centre[{i}] * centre[{j}])) - {means[i]} * {means[j]}"
+        for i, j in map(sorted, product(axes, axes))
+    ]
+    arrays = F.expr(f"array({', '.join(means)}) AS centre"), F.expr(f"array({', '.join(scatter)}) AS scatter")
+    return _inverted(estimates.groupBy("group").agg(*arrays), min_spreads).select("group", "centre", "precision")
 
 
 def _medians(points: DataFrame, min_spreads: Sequence[float]) -> DataFrame:
@@ -116,7 +129,7 @@ def _reestimate(
 
 
 def _inverted(estimates: DataFrame, min_spreads: Sequence[float]) -> DataFrame:
-    """Replace ``scatter`` by the ``precision`` and ``log_determinant`` of the regularised covariance."""
+    """Add the ``precision`` and ``log_determinant`` of the regularised ``scatter``."""
     size = len(min_spreads)
     ridge = F.lit([min_spreads[i] ** 2 if i == j else 0.0 for i, j in product(range(size), repeat=2)])
 
@@ -141,4 +154,4 @@ def _inverted(estimates: DataFrame, min_spreads: Sequence[float]) -> DataFrame:
 
     covariance = F.zip_with("scatter", ridge, lambda value, least: value + least)
     inverse = F.aggregate(F.lit(list(range(size))), state(covariance, F.lit(0.0)), exchange)
-    return estimates.withColumn("inverse", inverse).select("*", "inverse.*").drop("scatter", "inverse")
+    return estimates.withColumn("inverse", inverse).select("*", "inverse.*").drop("inverse")

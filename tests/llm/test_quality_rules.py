@@ -7,9 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallygrove.llm.corpus import constant_table, read_corpus_table
-from tallygrove.llm.quality_rules import drop_outliers, judge_quality, text_statistics
+from tallygrove.llm.quality_rules import COORDINATES, drop_outliers, judge_quality, text_statistics
 from tallygrove.llm.queries import quality_outliers
-from tallygrove.llm.robust_covariance import chi_squared_quantile, fit_robust_covariance
+from tallygrove.llm.robust_covariance import chi_squared_cdf, chi_squared_quantile, fit_robust_covariance
 from tests.llm.made_up import ODD_TEXTS, assert_passed_through, documents, text_of, with_clashing_columns
 
 
@@ -43,7 +43,7 @@ def test_the_estimate_ignores_a_cluster_of_a_third_of_the_points(spark):
     records = [{"group": "large", "point": point} for point in points.tolist()]
     records.append({"group": "tiny", "point": [0, 0, 0]})
     table = constant_table(spark, records, "group string, point array<double>").repartition(3).checkpoint()
-    (estimate,) = fit_robust_covariance(table, [0.01] * 3, F.lit(10)).collect()
+    (estimate,) = fit_robust_covariance(table, [0.01] * 3).where("group = 'large'").collect()
     assert estimate.centre == pytest.approx([1, 2, 3], abs=0.1)
     assert np.linalg.inv(np.reshape(estimate.precision, (3, 3))) == pytest.approx(covariance, abs=0.3)
 
@@ -58,6 +58,45 @@ def test_documents_are_judged_within_their_own_group(spark, either_size):
     assert Counter(row[:2] for row in kept) == Counter(row[:2] for row in rows)
 
 
+def plain_estimate(points, ridge):
+    """Concentration steps on sorted distances until the half stays the same, then one reweighting."""
+
+    def moments(chosen, share):
+        consistency = share / chi_squared_cdf(chi_squared_quantile(share, len(ridge)), len(ridge) + 2)
+        return points[chosen].mean(axis=0), np.cov(points[chosen].T, bias=True) * consistency
+
+    size, halves, estimate = (len(points) + len(ridge) + 1) // 2, [], (np.median(points, axis=0), 0)
+    while (half := sorted(np.argsort(plain_squares(points, *estimate, ridge))[:size])) not in halves:
+        halves.append(half)
+        estimate = moments(half, 0.5)
+    near = np.flatnonzero(plain_squares(points, *estimate, ridge) <= chi_squared_quantile(0.975, len(ridge)))
+    return moments(np.union1d(near, half), 0.975)
+
+
+def plain_squares(points, centre, scatter, ridge):
+    return np.einsum("ij,jk,ik->i", points - centre, np.linalg.inv(scatter + ridge), points - centre)
+
+
+def test_distances_are_those_of_a_plain_estimate_at_every_group_size(spark):
+    sizes, draw, rows = {"one": 1, "few": 8, "below": 29, "above": 30, "many": 200}, random.Random(1), []
+    for source, size in sizes.items():
+        for _ in range(size):
+            shouted = text_of(len(rows), draw.randrange(10) + (0 if source == "many" else 25)).upper()
+            rows.append((len(rows), f"{shouted} {text_of(-len(rows) - 999, 90)}", "en", source))
+    judged = judge_quality(documents(spark, rows)).orderBy("doc_id")
+    points, found = map(np.array, zip(*judged.select(F.array(*map(F.expr, COORDINATES)), "distance").collect()))
+    ridge, sources = np.diag(np.square(list(COORDINATES.values()))), np.array([row[3] for row in rows])
+    wide_centre, wide_scatter = plain_estimate(points, ridge)
+    for source, size in sizes.items():
+        own, weight = points[sources == source], size**2 / (size**2 + 30**2)
+        centre, scatter = plain_estimate(own, ridge)
+        gap = centre - wide_centre
+        blend = weight * scatter + (1 - weight) * wide_scatter + weight * (1 - weight) * np.outer(gap, gap)
+        expected = np.sqrt(plain_squares(own, wide_centre + weight * gap, blend, ridge))
+        assert found[sources == source] == pytest.approx(expected, rel=0.05, abs=0.05)
+    assert found[sources == "below"].mean() == pytest.approx(found[sources == "above"].mean(), rel=0.1)
+
+
 def test_either_kind_of_repetition_alone_makes_an_outlier(spark):
     # The repetitive texts are made up for this test.
     cases = {
