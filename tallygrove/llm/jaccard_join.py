@@ -68,6 +68,11 @@ def join_similar(
     return counted.withColumnRenamed("label", "component_id")
 
 
+def connect_similar(texts: DataFrame, stars: DataFrame, similarity: Similarity) -> DataFrame:
+    """Extend known ``stars`` until they connect all similar ``(doc_id, text_hash, text)``, which have words."""
+    return _connect(texts, _signed(texts, similarity), stars, similarity, PART_WEIGHT)[0]
+
+
 def _signed(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return materialize(texts.mapInArrow(partial(sign_texts, shingle_words=similarity.shingle_words), SIGNATURE_SCHEMA))
 
@@ -75,7 +80,7 @@ def _signed(texts: DataFrame, similarity: Similarity) -> DataFrame:
 def _connect(
     texts: DataFrame, signed: DataFrame, stars: DataFrame, similarity: Similarity, part_weight: int
 ) -> tuple[DataFrame, DataFrame]:
-    """Extend known ``stars`` until they connect all similar texts. Returns them and the links that this took."""
+    """The extended ``stars``, and the links that this took."""
     sizes = materialize(signed.select(*_KEY, "n_shingles").distinct())
     members = _in_size_bands(early_circles(texts.select("doc_id", "text"), sizes, similarity), similarity.min_percent)
     links, width = stars.limit(0), FIRST_WIDTH

@@ -123,18 +123,18 @@ def sketch_texts(batches: Iterable[pa.RecordBatch], similarity: Similarity) -> I
 
 
 def link_tiles(batches: Iterable[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
-    """Turn ``(tile, part, label, sketch, text)``, sorted by tile, into confirmed links between labels."""
+    """Turn ``(tile, label, sketch, text)``, sorted by tile, into confirmed links between labels."""
 
     def members() -> Iterator[tuple]:
         for batch in in_portions(batches):
-            columns = [batch[name].to_pylist() for name in ("tile", "part", "label", "sketch")]
+            columns = [batch[name].to_pylist() for name in ("tile", "label", "sketch")]
             yield from zip(*columns, shingle_sets(batch["text"], similarity.shingle_words))
 
     links = []
     for _, rows in groupby(members(), itemgetter(0)):
-        _, parts, labels, sketches, sets = zip(*rows)
+        _, labels, sketches, sets = zip(*rows)
         bitmaps = np.frombuffer(b"".join(sketches), np.uint64).reshape(len(sets), -1)
-        links += _spanning_links(np.array(parts), np.array(labels), bitmaps, sets, similarity)
+        links += _spanning_links(np.array(labels), bitmaps, sets, similarity)
         if len(links) >= 10_000:
             yield _link_batch(links)
             links = []
@@ -146,14 +146,13 @@ def _link_batch(links: Sequence[tuple[int, int]]) -> pa.RecordBatch:
 
 
 def _spanning_links(
-    parts: np.ndarray, labels: np.ndarray, sketches: np.ndarray, sets: Sequence[np.ndarray], similarity: Similarity
+    labels: np.ndarray, sketches: np.ndarray, sets: Sequence[np.ndarray], similarity: Similarity
 ) -> Iterator[tuple[int, int]]:
-    """Just enough links to join all labels that have similar members. Two parts are compared only with each other."""
+    """Just enough links to join all labels that have similar members."""
     sizes = np.array([len(members) for members in sets])
-    sides = parts if parts.min() != parts.max() else np.arange(len(sets))
     lowest_estimate, percent = similarity.lowest_estimate, similarity.min_percent
     for this in range(1, len(sets)):
-        others = np.flatnonzero((labels[:this] != labels[this]) & (sides[:this] != sides[this]))
+        others = np.flatnonzero(labels[:this] != labels[this])
         smaller, larger = np.minimum(sizes[others], sizes[this]), np.maximum(sizes[others], sizes[this])
         others = others[100 * smaller >= percent * larger]
         estimates = estimated_similarity(np.bitwise_count(sketches[others] ^ sketches[this]).sum(axis=1))

@@ -1,30 +1,31 @@
 """Groups of near-duplicate documents: MinHash bands propose, odd sketches verify, and full shingle sets confirm.
 
-Documents with equal sets are first reduced to one. The others meet in *tiles*: portions of a band's bucket
-that are small enough for a task, which compares their members and passes on only the links that join
-two groups. No list of pairs is ever built, and no bucket is capped. There are three sweeps, and each skips
-what earlier ones have joined:
+Documents with equal sets are first reduced to one. The others meet in *tiles* of a few dozen members of a band's
+bucket. A task compares those and passes on only the links that join two groups. No list of all pairs is ever built,
+and no bucket is capped. There are three sweeps, and each skips what earlier ones have joined:
 
-1. the first few bands, which find most links while moving little text;
-2. all other bands; in both sweeps a large bucket is cut into tiles at random, anew in each band;
-3. the buckets that were cut, where every member outside the largest group meets all other members.
+1. the first few bands, which find most links while moving little text; a large bucket is cut into tiles at random;
+2. the buckets of all other bands that fit a tile;
+3. the large buckets that still hold several groups, whose members go through the exact join of ``jaccard_join``.
 
-So a group of any size costs work in proportion to its members, and only stragglers cost more.
+Pages that share a template fill large buckets without being similar enough. The exact join starts from each one's
+rarest shingles, so the template proposes no pair, and they cost work in proportion to their number.
 """
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallygrove.cluster import broadcast_if_small, materialize
 from tallygrove.llm.components import connected_components, labelled
 from tallygrove.llm.corpus import only_listed, text_hash, without_listed
+from tallygrove.llm.jaccard_join import connect_similar
 from tallygrove.llm.minhash import LINK_SCHEMA, SKETCH_SCHEMA, Similarity, link_tiles, sketch_texts
 
-# A member weighs its shingles plus MEMBER_WEIGHT, so a tile holds about 500 short texts or a million shingles.
+# A member weighs its shingles plus MEMBER_WEIGHT, so a tile holds about 30 short texts or a million shingles.
 TILE_WEIGHT = 1_000_000
-MEMBER_WEIGHT = 2_000
+MEMBER_WEIGHT = 30_000
 FIRST_BANDS = 4
 
 _KEY = ["doc_id", "text_hash"]
@@ -38,6 +39,7 @@ def find_near_duplicates(
     Words lie between ASCII white space, with A to Z in lower case. A text with fewer words than a shingle is
     one shingle. A null or empty text has none and is linked with nothing; so is a row without an id, whose
     component is null. Rows that share an id are one document, which the links of any of them join to others.
+    Texts of any length count whole, and an empty table gives no rows.
     ``tile_weight`` bounds a task's memory and does not change the result.
     """
     texts = documents.select(F.col("doc_id").cast("long"), text_hash(), "text")
@@ -72,15 +74,19 @@ def _near_links(texts: DataFrame, originals: DataFrame, similarity: Similarity,
     suspects = materialize(texts.join(sketches, _KEY).dropDuplicates(_KEY))
 
     def links_in(tiles: DataFrame) -> DataFrame:
-        seats = broadcast_if_small(materialize(tiles.select(*_KEY, "tile", "part", "label")))
+        seats = broadcast_if_small(materialize(tiles.select(*_KEY, "tile", "label")))
         seated = suspects.join(seats, _KEY).repartition("tile").sortWithinPartitions("tile", "doc_id")
         return seated.mapInArrow(partial(link_tiles, similarity=similarity), LINK_SCHEMA)
 
     early = F.col("band") < FIRST_BANDS
     stars = connected_components(links_in(_random_tiles(members.where(early).withColumn("label", F.col("doc_id")))))
-    stars = connected_components(stars.union(links_in(_random_tiles(labelled(members.where(~early), stars)))))
-    in_cut_buckets = materialize(labelled(members.where(F.col("parts") > 1), stars))
-    return stars.union(links_in(_straggler_tiles(in_cut_buckets, tile_weight)))
+    is_large = F.col("parts") > 1
+    later_tiles = _random_tiles(labelled(members.where(~early & ~is_large), stars))
+    stars = connected_components(stars.union(links_in(later_tiles)))
+    unsettled = materialize(_in_mixed_buckets(labelled(members.where(is_large), stars)))
+    if unsettled.isEmpty():
+        return stars
+    return connect_similar(materialize(only_listed(suspects, unsettled).drop("sketch")), stars, similarity)
 
 
 def _members_of_shared_buckets(originals: DataFrame, tile_weight: int) -> DataFrame:
@@ -92,29 +98,14 @@ def _members_of_shared_buckets(originals: DataFrame, tile_weight: int) -> DataFr
     return materialize(banded.join(broadcast_if_small(shared), "bucket"))
 
 
-def _random_part(parts: Column) -> Column:
-    return F.pmod(F.xxhash64("bucket", *_KEY), parts)
-
-
 def _random_tiles(members: DataFrame) -> DataFrame:
     """Each part of each bucket as a tile, unless all its members have one label."""
-    parted = members.withColumn("part", _random_part(F.col("parts"))).withColumn("tile", F.xxhash64("bucket", "part"))
+    parted = members.withColumn("tile", F.xxhash64("bucket", F.pmod(F.xxhash64("bucket", *_KEY), F.col("parts"))))
     tile = Window.partitionBy("tile")
     return parted.withColumn("mixed", F.min("label").over(tile) != F.max("label").over(tile)).where("mixed")
 
 
-def _straggler_tiles(members: DataFrame, tile_weight: int) -> DataFrame:
-    """Tiles in which each part of a bucket's stragglers meets itself and every other part of the bucket."""
-    by_label = members.groupBy("bucket", "label").agg(F.sum("weight").alias("weight"))
-    layouts = by_label.groupBy("bucket").agg(
-        F.max(F.struct("weight", "label"))["label"].alias("main_label"),
-        F.ceil(F.max("weight") / tile_weight).alias("main_parts"),
-        F.ceil((F.sum("weight") - F.max("weight")) / tile_weight).alias("straggler_parts"),
-    )
-    main_parts, straggler_parts = F.col("main_parts"), F.col("straggler_parts")
-    unsettled = members.join(broadcast_if_small(materialize(layouts.where(straggler_parts > 0))), "bucket")
-    is_main = F.col("label") == F.col("main_label")
-    part = F.when(is_main, straggler_parts + _random_part(main_parts)).otherwise(_random_part(straggler_parts))
-    partners = F.sequence(F.lit(0), straggler_parts + F.when(is_main, 0).otherwise(main_parts) - 1)
-    paired = unsettled.select("*", part.alias("part"), F.explode(partners).alias("partner"))
-    return paired.withColumn("tile", F.xxhash64("bucket", F.least("part", "partner"), F.greatest("part", "partner")))
+def _in_mixed_buckets(members: DataFrame) -> DataFrame:
+    """The documents that share a bucket with one of another label."""
+    mixed = members.groupBy("bucket").agg((F.min("label") < F.max("label")).alias("mixed")).where("mixed")
+    return members.join(broadcast_if_small(materialize(mixed)), "bucket", "semi").select(*_KEY).distinct()

@@ -8,7 +8,7 @@ import pytest
 from tallygrove.llm.components import connected_components
 from tallygrove.llm.corpus import read_corpus_table
 from tallygrove.llm.minhash import Similarity, estimated_similarity, minhash_samples, odd_sketches
-from tallygrove.llm.near_duplicates import MEMBER_WEIGHT, drop_near_duplicates, find_near_duplicates
+from tallygrove.llm.near_duplicates import MEMBER_WEIGHT, TILE_WEIGHT, drop_near_duplicates, find_near_duplicates
 from tallygrove.llm.queries import near_duplicate_groups
 from tests.llm.made_up import ODD_TEXTS, assert_passed_through, documents, prose, text_of, with_clashing_columns
 
@@ -53,14 +53,16 @@ def test_components_of_long_shuffled_paths(spark, as_if_large):
     assert dict(stars.collect()) == {node: min(path) for path in paths for node in path if node != min(path)}
 
 
-def test_groups_equal_those_of_all_pairs_even_when_buckets_are_cut_into_tiles(spark):
+@pytest.mark.parametrize(("shingle_words", "tile_weight"), [(2, MEMBER_WEIGHT), (2, TILE_WEIGHT), (5, TILE_WEIGHT)])
+def test_groups_equal_those_of_all_pairs_even_when_buckets_are_cut_into_tiles(spark, shingle_words, tile_weight):
     base, chain = prose(1, 100), prose(2, 200)
     texts = [edited(base, seed, seed % 9) for seed in range(1, 120) if seed % 9]
     texts += [" ".join(chain[shift : shift + 91]) for shift in range(0, 60, 10)] + [" ".join(chain[61:152])]
+    texts += [f"{text_of(3, 80)} {text_of(100 + n, 8 + n % 13)}" for n in range(200)]
     texts += [*ODD_TEXTS, "ONE", "é É", "É É", None, "a b a b", "b a b"]
     rows = list(zip(random.Random(2).sample(range(1000), len(texts)), texts))
-    found = find_near_duplicates(documents(spark, rows), Similarity(shingle_words=2), tile_weight=MEMBER_WEIGHT)
-    assert sorted(found.drop("text_hash").collect()) == plain_groups(rows, 2)
+    found = find_near_duplicates(documents(spark, rows), Similarity(shingle_words), tile_weight)
+    assert sorted(found.drop("text_hash").collect()) == plain_groups(rows, shingle_words)
 
 
 def test_one_of_each_group_of_odd_rows_stays(spark, as_if_large):
@@ -79,3 +81,9 @@ def test_groups_of_the_sample_corpus_equal_those_of_all_pairs(spark, small_dir):
     rows = read_corpus_table(spark, small_dir, "documents").select("doc_id", "text").collect()
     expected = [(*row, row[0] == row[2]) for row in plain_groups(rows, 2)]
     assert sorted(near_duplicate_groups(spark, small_dir).collect()) == expected
+
+
+def test_the_sample_corpus_keeps_just_one_of_each_group_of_five_word_shingles(spark, medium_dir):
+    table = read_corpus_table(spark, medium_dir, "documents")
+    expected = {component for _, _, component in plain_groups(table.select("doc_id", "text").collect(), 5)}
+    assert sorted(row.doc_id for row in drop_near_duplicates(table).collect()) == sorted(expected)
