@@ -8,6 +8,7 @@
 ``secret_scan``         finds passwords, keys and random-looking strings
 ``near_duplicates``     groups documents whose word shingles nearly agree
 ``decontamination``     finds benchmark items inside documents
+``edit_leaks``          counts the word edits between such items and their copies
 ``mixing``              repeats and drops documents until their sources have the wanted weights
 ``token_files``         writes and reads token ids as Parquet
 ``collocations``        ranks the phrases whose words belong together

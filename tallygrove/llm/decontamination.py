@@ -1,17 +1,14 @@
 """Finding benchmark items inside documents, as they are or lightly edited, in DataFrame operations alone.
 
-A passage is what an item covers when it is laid over a document at any word, even beyond either end. To be similar
-enough, it has to hold a known weight of the item's shingles. Every shingle of every document is looked up, and
-each passage that may hold that weight is compared with the item exactly, so no leak is missed.
+One scan takes the SimHash of the windows at every word of the corpus and looks them up among those of the items.
+Around each hit, the *passages* that the item covers when it is laid over the document are compared with it exactly.
 
-The approximate search compares a passage only where the SimHash of a window is near an item's. Its document
-windows start at every fourth word. An item is therefore fingerprinted in windows a few words shorter than
-itself, at four neighbouring offsets, and one of them lines up with any exact copy.
+An item is fingerprinted in windows of about its own size, which find every exact copy, and in all its windows of a
+few words, one of which outlasts the edits. At the default threshold, a similar passage has five words in a row
+intact unless the item's weight lies in very few of its shingles.
 """
 
-import math
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,17 +17,17 @@ from tallygrove.cluster import broadcast_if_small, materialize
 from tallygrove.functions.literals import array_of
 from tallygrove.llm.arrays import indices, let, total
 from tallygrove.llm.corpus import text_hash, text_or_empty, without_listed
-from tallygrove.llm.simhash import BLOCKS, flip_masks, join_within_radius, window_fingerprints
+from tallygrove.llm.simhash import join_within_radius, window_fingerprints
+from tallygrove.llm.word_runs import distinct_items, with_document_words
 
-# An item uses the largest of these window sizes that fits; several windows of the last cover a longer one.
-WINDOW_SIZES = (1, 3, 7, 11, 15, 23, 31, 47)
-MAX_STRIDE = 4
-SHORT_WORD_BYTES = 4
-# The extra lookups in a compact index make a pass cost about as much as this many ordinary ones.
-COMPACT_PASS_COST = 3
-
-# Sums of weights depend on their order, which must not lose a passage that lies right on the threshold.
-_ROUNDING_MARGIN = 1e-9
+# An item takes the largest of the long sizes that fits it, and the last short size whose number of words it has.
+SHORT_SIZES = {1: 1, 3: 3, 5: 10}
+LONG_SIZES = (11, 23, 47)
+WINDOW_SIZES = (*SHORT_SIZES, *LONG_SIZES)
+# The long windows of a document start at every fourth word, and those of an item at its first four.
+LONG_STRIDE = 4
+# Short windows meet by chance more easily, so each bit of radius takes this many words.
+WORDS_PER_BIT = 5
 
 
 @dataclass(frozen=True)
@@ -39,40 +36,23 @@ class LeakSettings:
 
     ``min_similarity`` bounds the weighted Jaccard similarity of two sets of ``shingle_words``-word shingles. A
     shingle weighs one over the number of items that hold it, so the wording of a shared template proves little.
-    Single words and items under ``min_item_words`` words occur by chance and match nothing.
-
-    The ``approximate`` search finds every exact copy but misses many edited ones. Only it has a ``radius``, in
-    bits of 64; a radius of 3 needs an index 17 times smaller and finds fewer still.
+    Fingerprints may differ in up to ``radius`` of their 64 bits.
 
-    No more than about ``entries_per_pass`` entries are broadcast at once, by default some 60,000 short items;
-    the corpus is read once for each such part. How the index is laid out never changes the result.
+    An item under ``min_item_words`` words is *short*, and is found only unchanged. Such items also occur by chance,
+    so they cost a document its place only with ``drop_short``.
     """
 
     min_similarity: float = 0.5
     shingle_words: int = 3
     min_item_words: int = 5
-    radius: int = 7
-    entries_per_pass: int = 2_000_000
-    approximate: bool = False
+    radius: int = 3
+    drop_short: bool = False
 
 
-def _plain_words(text: Column) -> Column:
+def _folded_words(text: Column) -> Column:
     """Runs of letters and digits, so that neither case nor punctuation nor layout hides a copy."""
     folded = F.replace(F.lower(text), F.lit("ß"), F.lit("ss"))
-    return F.regexp_extract_all(folded, F.lit(r"[\p{L}\p{N}\p{M}]+"), 0)
-
-
-def _with_hashes(rows: DataFrame) -> DataFrame:
-    """Add the ``hashes`` that vote in fingerprints: one for each of the ``words`` but the last.
-
-    Short words are the common ones, and would bring all windows near each other. They are hashed together
-    with the word after them.
-    """
-
-    def vote(word: Column, place: Column) -> Column:
-        return F.xxhash64(word, F.when(F.octet_length(word) <= SHORT_WORD_BYTES, F.get("words", place + 1)))
-
-    return rows.withColumn("hashes", F.slice(F.transform("words", vote), 1, F.greatest(F.size("words") - 1, F.lit(0))))
+    return F.regexp_extract_all(folded, F.lit(r"[\p{L}\p{N}\p{M}]++"), 0)
 
 
 def _shingles(words: Column, size: int) -> Column:
@@ -86,146 +66,85 @@ def _shingles(words: Column, size: int) -> Column:
 
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame, settings: LeakSettings = LeakSettings()) -> DataFrame:
-    """``(doc_id, text_hash, item_id, first_word, similarity)`` for each document and item found in it.
+    """``(doc_id, text_hash, item_id, first_word, similarity, is_short)`` for each document and item found in it.
 
-    ``first_word`` counts from 0 and marks the most similar passage, the earliest of equals. Repeated
-    documents are reported once, and items with the same words under their least id. Null ids are reported as
-    null. Null and empty texts match nothing.
+    ``first_word`` counts from 0 and marks the most similar passage, the earliest of equals. Items with the same
+    words each come under their own id. Rows equal in id and text are reported once, and null ids as null. Texts of
+    any length are searched whole. Null and empty texts match nothing, and an empty table gives no rows.
     """
-    worded = benchmark.select("item_id", _plain_words(text_or_empty()).alias("words"))
-    distinct = worded.where(F.size("words") >= max(settings.min_item_words, 2)).groupBy("words")
-    items = materialize(distinct.agg(F.min("item_id").alias("item_id")).withColumn("item", F.xxhash64("words")))
+    items, ids = distinct_items(benchmark, _folded_words)
     weighted = materialize(_weighted_shingles(items, settings.shingle_words))
-    if settings.approximate:
-        passages = _passages_by_simhash(_in_words(documents), items, settings)
-    else:
-        passages = _passages_by_overlap(documents, _shingle_index(items, weighted, settings), settings)
-    compared = passages.join(broadcast_if_small(weighted), "item")
-    similarity = let(_shingles(F.col("passage"), settings.shingle_words), _weighted_jaccard)
-    scored = compared.select("doc_id", "text_hash", "item", "item_id", "first_word", (-similarity).alias("negated"))
-    leaks = scored.where(-F.col("negated") >= settings.min_similarity).groupBy("doc_id", "text_hash", "item", "item_id")
-    best = leaks.agg(F.min(F.struct("negated", "first_word")).alias("best"))
-    return best.selectExpr("doc_id", "text_hash", "item_id", "best.first_word", "-best.negated AS similarity")
+    near = with_document_words(_near_windows(documents, items, weighted, settings), documents, _folded_words)
+
+    start, length, passage = F.col("start"), F.col("length"), F.col("passage")
+    first_word = F.greatest(start, F.lit(0))
+    covered = {"first_word": first_word, "passage": F.slice("words", first_word + 1, length + start - first_word)}
+    compared = near.withColumns(covered).drop("words").join(broadcast_if_small(weighted), "item")
+    is_short = length < settings.min_item_words
+    similarity = let(_shingles(passage, settings.shingle_words), _weighted_jaccard)
+    scored = compared.where(~is_short | (F.xxhash64(passage) == F.col("item"))).withColumn("negated", -similarity)
+    leaks = scored.where(-F.col("negated") >= settings.min_similarity).groupBy("doc_id", "text_hash", "item", "length")
+    best = leaks.agg(F.min(F.struct("negated", "first_word")).alias("best")).join(broadcast_if_small(ids), "item")
+    figures = "best.first_word", (-F.col("best.negated")).alias("similarity"), is_short.alias("is_short")
+    return best.select("doc_id", "text_hash", "item_id", *figures)
 
 
 def decontaminate(documents: DataFrame, benchmark: DataFrame, settings: LeakSettings = LeakSettings()) -> DataFrame:
-    """The rows of ``documents`` in which ``find_leaks`` finds nothing."""
-    leaked = find_leaks(documents, benchmark, settings).select("doc_id", "text_hash")
-    return without_listed(documents, materialize(leaked))
+    """The rows of ``documents`` in which ``find_leaks`` finds nothing, or without ``drop_short`` only short items."""
+    leaks = find_leaks(documents, benchmark, settings).where(~F.col("is_short") | settings.drop_short)
+    return without_listed(documents, materialize(leaks.select("doc_id", "text_hash")))
 
 
-def plan_passes(fingerprints: int, settings: LeakSettings) -> tuple[int, bool]:
-    """How often to read the corpus for this many fingerprints of items, and whether their index is compact."""
-    parts = fingerprints * BLOCKS / settings.entries_per_pass
-    compact, ordinary = (max(1, math.ceil(parts * masks)) for masks in (1, len(flip_masks(settings.radius))))
-    return (compact, True) if compact * COMPACT_PASS_COST <= ordinary else (ordinary, False)
+def _near_windows(documents: DataFrame, items: DataFrame, weighted: DataFrame, settings: LeakSettings) -> DataFrame:
+    """Each ``start`` at which to lay an ``item`` of ``length`` words over a document."""
+    indexed = materialize(_item_windows(items, weighted, settings))
+    sizes = sorted(indexed.agg(F.collect_set("size")).first()[0]) or WINDOW_SIZES[:1]
+    start, length = F.col("start"), F.col("length")
+    corpus = documents.select("doc_id", text_hash(), _hashes(_folded_words(text_or_empty())))
+    windows = window_fingerprints(corpus, sizes, 1).where((F.col("size") < LONG_SIZES[0]) | (start % LONG_STRIDE == 0))
+    near = join_within_radius(windows, indexed, {size: min(settings.radius, size // WORDS_PER_BIT) for size in sizes})
+    aligned = near.select("doc_id", "text_hash", "item", length, (start - F.col("offset")).alias("start")).distinct()
+    # Insertions and deletions move the most similar passage away from where the window lines up.
+    slack = F.floor(length * (1 - settings.min_similarity)).cast("int")
+    return aligned.withColumn("start", F.explode(F.sequence(F.greatest(start - slack, 1 - length), start + slack)))
 
 
-def _in_words(documents: DataFrame, *carried: str) -> DataFrame:
-    return documents.select("doc_id", text_hash(), _plain_words(text_or_empty()).alias("words"), *carried)
+def _hashes(words: Column) -> Column:
+    return F.transform(words, lambda word: F.xxhash64(word)).alias("hashes")
 
 
-def _shingle_index(items: DataFrame, weighted: DataFrame, settings: LeakSettings) -> DataFrame:
-    """The items' shingles by ``key``, with the weight of them that is ``needed`` in any leak of their item.
+def _item_windows(items: DataFrame, weighted: DataFrame, settings: LeakSettings) -> DataFrame:
+    """``(item, length, offset, size, fingerprint)`` of the windows by which items are found.
 
-    A leak holds at least ``min_similarity`` of its item's weight. It is credited with the lightest and shortest
-    shingles unseen, up to half of that, so that templates and common phrases need no entry.
-    """
-    strata = weighted.join(items.select("item", F.size("words").alias("length")), "item")
-    held = strata.select("item", "length", F.inline("strata")).withColumn("shingle", F.explode("shingles"))
-    of_item = Window.partitionBy("item")
-    least = settings.min_similarity * F.sum("weight").over(of_item)
-    so_far = F.sum("weight").over(of_item.orderBy("weight", F.length("shingle"), "shingle"))
-    marked = held.drop("shingles").withColumns({"least": least, "credited": so_far <= least / 2})
-    credit = F.sum(F.when(F.col("credited"), F.col("weight")).otherwise(0.0)).over(of_item)
-    entries = marked.withColumns({
-        "key": F.xxhash64(F.split("shingle", " ")),
-        "needed": (F.col("least") - credit) * (1 - _ROUNDING_MARGIN),
-    })
-    return materialize(entries.where(~F.col("credited")).select("key", "item", "length", "weight", "needed"))
-
-
-def _passages_by_overlap(documents: DataFrame, index: DataFrame, settings: LeakSettings) -> DataFrame:
-    """Every ``passage`` that holds the needed weight of an ``item``, with its ``first_word``."""
-    own_size = F.least("length", F.lit(settings.shingle_words))
-    entries, sizes = index.agg(F.count("*"), F.collect_set(own_size)).first()
-    passes = max(1, math.ceil(entries / settings.entries_per_pass))
-    placed = _in_words(documents).withColumn("at", F.explode(indices(F.size("words"))))
-    keys = [F.xxhash64(F.slice("words", F.col("at") + 1, size)) for size in sizes or [settings.shingle_words]]
-    shingles = placed.select("doc_id", "text_hash", "at", F.explode(F.array(*keys)).alias("key"))
-
-    def search(part: int) -> DataFrame:
-        hits = shingles.join(F.broadcast(index.where(F.pmod("item", passes) == part)), "key")
-        return materialize(_promising_starts(hits))
-
-    starts = reduce(DataFrame.union, map(search, range(passes)))
-    by_document = starts.groupBy(F.col("doc_id").alias("listed_id"), F.col("text_hash").alias("listed_hash"))
-    listed = materialize(by_document.agg(F.collect_list(F.struct("item", "length", "start")).alias("starts")))
-    is_listed = F.col("doc_id").eqNullSafe(F.col("listed_id")) & (text_hash() == F.col("listed_hash"))
-    suspects = _in_words(documents.select("doc_id", "text").join(broadcast_if_small(listed), is_listed), "starts")
-    # Naming the words here has them split once for a document rather than once for each of its passages.
-    laid = suspects.select("*", F.inline(F.when(F.size("words") > 0, F.col("starts"))))
-    return _passages_at(laid, F.col("start"))
-
-
-def _promising_starts(hits: DataFrame) -> DataFrame:
-    """Each ``start`` from which an item covers hits of the ``needed`` weight.
-
-    Starts are taken in blocks of the item's length, so no group grows with the length of a document.
+    A template would tie a document to all of its items. So a short window is left out if so many items share it
+    that all such wording together has no more than half of the weight that a leak of this item needs.
     """
-    length, needed = F.col("length"), F.col("needed")
-    own_block = F.floor(F.col("at") / length).cast("int")
-    in_blocks = hits.withColumn("first", F.explode(F.array((own_block - 1) * length, own_block * length)))
-    blocks = in_blocks.groupBy("doc_id", "text_hash", "item", "length", "needed", "first").agg(
-        F.collect_set(F.struct("at", "weight")).alias("hits")
+    size, length, weight = F.col("size"), F.col("length"), F.col("weight")
+    short = F.greatest(*[F.when(length >= words, own) for own, words in SHORT_SIZES.items()])
+    long = F.array_max(F.filter(array_of(LONG_SIZES, "int"), lambda own: own + LONG_STRIDE - 1 <= length))
+    every = window_fingerprints(items.select("item", length, _hashes(F.col("words"))), WINDOW_SIZES, 1)
+    windows = materialize(every.where((size == short) | ((size == long) & (F.col("start") < LONG_STRIDE))))
+    holders = windows.groupBy("size", "fingerprint").agg(F.count_distinct("item").alias("holders")).where("holders > 1")
+
+    of_item, mass = Window.partitionBy("item"), F.sum(weight * F.size("shingles"))
+    is_light = mass.over(of_item.orderBy(weight)) <= settings.min_similarity / 2 * mass.over(of_item)
+    strata = weighted.select("item", F.inline("strata")).withColumn("is_light", is_light)
+    light = strata.where("is_light").groupBy("item").agg(F.max(weight).alias("light_weight"))
+    judged = windows.join(broadcast_if_small(materialize(holders)), ["size", "fingerprint"], "left").join(
+        broadcast_if_small(materialize(light)), "item", "left"
     )
-
-    def covers_enough(start: Column) -> Column:
-        return total(F.filter("hits", lambda hit: hit["at"].between(start, start + length - 1))["weight"]) >= needed
-
-    starts = F.filter(F.sequence("first", F.col("first") + length - 1), covers_enough)
-    promising = blocks.where(total(F.col("hits.weight")) >= needed)
-    return promising.select("doc_id", "text_hash", "item", "length", F.explode(starts).alias("start"))
-
-
-def _passages_at(rows: DataFrame, start: Column) -> DataFrame:
-    """The ``passage`` of ``words`` that an ``item`` of ``length`` words covers from ``start`` on."""
-    first_word = F.greatest(start, F.lit(0))
-    passage = F.slice("words", first_word + 1, F.col("length") + start - first_word)
-    return rows.select("doc_id", "text_hash", "item", first_word.alias("first_word"), passage.alias("passage"))
-
-
-def _passages_by_simhash(corpus: DataFrame, items: DataFrame, settings: LeakSettings) -> DataFrame:
-    """For each ``item`` near a window, the ``passage`` of the item's length that starts at ``first_word``."""
-    length, votes = F.size("words"), F.size("words") - 1
-    fewest_votes = items.agg(F.min(votes)).first()[0] or WINDOW_SIZES[-1]
-    stride = min(MAX_STRIDE, (fewest_votes + 1) // 2)
-    own_size = F.array_max(F.filter(array_of(WINDOW_SIZES, "int"), lambda size: size + stride - 1 <= votes))
-    sizes = sorted(items.agg(F.collect_set(own_size)).first()[0]) or WINDOW_SIZES[:1]
-
-    start, size = F.col("start"), F.col("size")
-    tiles_item = (size == own_size) & ((start % size < stride) | (start + size + stride > votes))
-    tiling = window_fingerprints(_with_hashes(items.select("item", "words")), sizes, 1).where(tiles_item)
-    indexed = materialize(tiling.select("item", length.alias("length"), start.alias("offset"), "size", "fingerprint"))
-    passes, compact = plan_passes(indexed.count(), settings)
-
-    windows = window_fingerprints(_with_hashes(corpus), sizes, stride)
-
-    def search(part: int) -> DataFrame:
-        near = join_within_radius(windows, indexed.where(F.pmod("item", passes) == part), settings.radius, compact)
-        return materialize(_passages_at(near, start - F.col("offset")).distinct())
-
-    return reduce(DataFrame.union, map(search, range(passes)))
+    is_template = (size < long) & (1 / F.col("holders") <= F.col("light_weight"))
+    kept = judged.where(~is_template.eqNullSafe(True))
+    return kept.select("item", length, F.col("start").alias("offset"), size, "fingerprint")
 
 
 def _weighted_shingles(items: DataFrame, shingle_words: int) -> DataFrame:
     """Each item's shingles as ``strata`` of equal weight."""
-    held = items.select("item", "item_id", F.explode(_shingles(F.col("words"), shingle_words)).alias("shingle"))
-    weights = materialize(held.groupBy("shingle").agg((1 / F.count("*")).alias("weight")))
-    weighted = held.join(broadcast_if_small(weights), "shingle")
-    strata = weighted.groupBy("item", "item_id", "weight").agg(F.collect_list("shingle").alias("shingles"))
-    in_order = F.sort_array(F.collect_list(F.struct("weight", "shingles")))
-    return strata.groupBy("item", "item_id").agg(in_order.alias("strata"))
+    held = items.select("item", F.explode(_shingles(F.col("words"), shingle_words)).alias("shingle"))
+    shared = materialize(held.groupBy("shingle").agg((1 / F.count("*")).alias("weight")).where("weight < 1"))
+    weighted = held.join(broadcast_if_small(shared), "shingle", "left").fillna(1.0, ["weight"])
+    strata = weighted.groupBy("item", "weight").agg(F.collect_list("shingle").alias("shingles"))
+    return strata.groupBy("item").agg(F.sort_array(F.collect_list(F.struct("weight", "shingles"))).alias("strata"))
 
 
 def _weighted_jaccard(passage: Column) -> Column:

@@ -1,25 +1,30 @@
 """SimHash fingerprints of sliding windows of words, and a multi-index for searching them by Hamming distance.
 
-Bit i of a fingerprint is the majority of bit i over the hashes of the window's words (Charikar, 2002). The 64
-tallies are kept as binary counters side by side, one 64-bit column per binary digit, so a word costs about
-five bitwise operations in generated code. Windows that start at the same word share their counters.
+Bit i of a fingerprint is the majority of bit i over the hashes of the window's words (Charikar, 2002). Each hash is
+salted by its place in the window, or a frequent word would outvote the others and bring all its windows together.
+The 64 tallies are kept as binary counters side by side, one 64-bit column per binary digit, so a word costs about
+six bitwise operations in generated code. Windows that start at the same word share their counters.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import batched, combinations
 
-from pyspark.sql import Column, DataFrame
+import xxhash
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallygrove.functions.literals import array_of
-
-BLOCKS = 4
-BLOCK_BITS = 16
+from tallygrove.cluster import materialize
+from tallygrove.functions.literals import array_of, pick
+from tallygrove.llm.word_runs import look_up
 
 # Words are tallied a few per projection, which keeps expressions and generated methods small.
 _WORDS_PER_STEP = 4
 
 
+def place_salt(place: int) -> int:
+    return xxhash.xxh3_64_intdigest(str(place).encode()) >> 1
+
+
 def window_fingerprints(rows: DataFrame, sizes: Sequence[int], stride: int) -> DataFrame:
     """Replace the words' ``hashes`` by the ``start``, ``size`` and ``fingerprint`` of each window.
 
@@ -29,7 +34,7 @@ def window_fingerprints(rows: DataFrame, sizes: Sequence[int], stride: int) -> D
     windows = rows.withColumn("start", starts)
     carried, digits, counted = windows.columns, [], 0
     for reach in sorted({*sizes, *range(_WORDS_PER_STEP - 1, sizes[-1], _WORDS_PER_STEP)}):
-        votes = [f"coalesce(get(hashes, start + {place}), 0L)" for place in range(counted, reach)]
+        votes = [f"(coalesce(get(hashes, start + {at}), 0L) ^ {place_salt(at)}L)" for at in range(counted, reach)]
         sums = _add(digits, votes, reach.bit_length())
         digits, counted = [f"digit_{reach}_{place}" for place in range(len(sums))], reach
         finished = {f"fingerprint_{reach}": _at_least(sums, (reach + 1) // 2)} if reach in sizes else {}
@@ -65,36 +70,27 @@ def _at_least(digits: Sequence[str], least: int) -> str:
     return reached
 
 
-def _block_keys() -> Column:
-    """One row per block of ``fingerprint``: window size, block number and the block's bits in one number."""
-    keys = [
-        f"shiftleft(size * {BLOCKS}L + {block}, {BLOCK_BITS})"
-        f" | (shiftright(fingerprint, {block * BLOCK_BITS}) & {2**BLOCK_BITS - 1})"
-        for block in range(BLOCKS)
-    ]
-    return F.explode(F.array(*map(F.expr, keys)))
-
-
-def flip_masks(radius: int) -> list[int]:
-    """Fingerprints within ``radius`` differ in at most ``radius // BLOCKS`` bits of some block: all such changes."""
-    choices = (bits for count in range(radius // BLOCKS + 1) for bits in combinations(range(BLOCK_BITS), count))
-    return [sum(1 << bit for bit in bits) for bits in choices]
+def block_masks(radius: int) -> list[int]:
+    """Cut into twice ``radius`` blocks, fingerprints within it agree in half of them: each such half, as a mask."""
+    if not radius:
+        return [-1]
+    halves = combinations(range(2 * radius), radius)
+    masks = [sum(1 << bit for bit in range(64) if bit % (2 * radius) in half) for half in halves]
+    return [(mask + 2**63) % 2**64 - 2**63 for mask in masks]
 
 
-def join_within_radius(windows: DataFrame, indexed: DataFrame, radius: int, compact: bool = False) -> DataFrame:
-    """Every pair of equal ``size`` whose ``fingerprint`` differs in at most ``radius`` bits (Norouzi et al., 2012).
+def join_within_radius(windows: DataFrame, indexed: DataFrame, radii: Mapping[int, int]) -> DataFrame:
+    """Every pair of equal ``size`` whose ``fingerprint`` differs in no more bits than the radius for that size.
 
-    A pair comes once for each block that finds it. ``indexed`` is broadcast with ``BLOCKS`` entries per row
-    and flip mask, so the caller has to bound it. A ``compact`` index has only ``BLOCKS`` entries per row: it
-    gives the same pairs, but each window is looked up once for every mask.
+    There is an index for each mask (Manku, Jain and Das Sarma, 2007), and a pair comes once for each that finds it.
+    Their keys have about 32 bits, so even millions of fingerprints are seldom met by chance.
     """
+    by_size = [block_masks(radii[size]) if size in radii else [] for size in range(max(radii) + 1)]
 
-    def flipped(blocks: DataFrame) -> DataFrame:
-        masked = blocks.withColumn("mask", F.explode(array_of(flip_masks(radius), "long")))
-        return masked.withColumn("key", F.expr("key ^ mask")).drop("mask")
+    def keyed(rows: DataFrame) -> DataFrame:
+        masked = rows.withColumn("mask", F.explode(pick(by_size, F.col("size"), "array<long>")))
+        return masked.withColumn("key", F.expr("xxhash64(mask ^ size, fingerprint & mask)")).drop("mask")
 
-    probes = windows.withColumn("key", _block_keys())
-    index = indexed.withColumn("key", _block_keys()).withColumnRenamed("fingerprint", "indexed_fingerprint")
-    probes, index = (flipped(probes), index) if compact else (probes, flipped(index))
-    pairs = probes.join(F.broadcast(index.drop("size")), "key")
-    return pairs.where(F.expr("bit_count(fingerprint ^ indexed_fingerprint)") <= radius).drop("key")
+    index = materialize(keyed(indexed).withColumnRenamed("fingerprint", "indexed_fingerprint").drop("size"))
+    radius = pick([radii.get(size) for size in range(max(radii) + 1)], F.col("size"), "int")
+    return look_up(keyed(windows), index).where(F.expr("bit_count(fingerprint ^ indexed_fingerprint)") <= radius)

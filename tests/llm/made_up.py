@@ -16,7 +16,7 @@ ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "one", "İß\u00a0é 😀\u2028x\x00y"
 CLASHING_NAMES = """
     cell copies digest distance draw group host ids kept label license lines n_tokens n_words offset origin part path
     point rate row rule score shard size spans start text_hash verdict words bitmap block circle code count error key
-    n_shingles phrase rank reach root tile vector
+    n_shingles phrase rank reach root suffix tile vector
 """.split()
 
 
@@ -34,6 +34,19 @@ def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
     return constant_table(spark, records, SCHEMAS["documents"]).repartition(3)
 
 
+def benchmark(spark: SparkSession, texts: Iterable[str | None]) -> DataFrame:
+    return constant_table(spark, ({"item_id": n, "text": text} for n, text in enumerate(texts)), SCHEMAS["benchmark"])
+
+
+def with_edits(words: Iterable[str], edits: int, draw: random.Random) -> list[str]:
+    """A copy with words replaced, inserted or deleted."""
+    words = list(words)
+    for edit in range(edits):
+        at, (removed, added) = draw.randrange(len(words) or 1), draw.choice([(1, 1), (0, 1), (1, 0)])
+        words[at : at + removed] = [f"edit{edit}"] * added
+    return words
+
+
 def with_clashing_columns(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: F.lit("mine") for name in CLASHING_NAMES})
 

@@ -6,14 +6,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallygrove.llm.corpus import constant_table, read_corpus_table
-from tallygrove.llm.decontamination import WINDOW_SIZES, LeakSettings, decontaminate, find_leaks, plan_passes
-from tallygrove.llm.queries import benchmark_leaks
-from tallygrove.llm.simhash import join_within_radius, window_fingerprints
-from tests.llm.made_up import ODD_TEXTS, assert_passed_through, documents, prose, text_of, with_clashing_columns
-
-
-def benchmark(spark, texts):
-    return constant_table(spark, ({"item_id": n, "text": t} for n, t in enumerate(texts)), "item_id long, text string")
+from tallygrove.llm.decontamination import WINDOW_SIZES, LeakSettings, decontaminate, find_leaks
+from tallygrove.llm.queries import similar_benchmark_passages
+from tallygrove.llm.simhash import join_within_radius, place_salt, window_fingerprints
+from tests.llm.made_up import (
+    ODD_TEXTS,
+    assert_passed_through,
+    benchmark,
+    documents,
+    prose,
+    text_of,
+    with_clashing_columns,
+    with_edits,
+)
 
 
 def test_fingerprints_are_bitwise_majorities(spark):
@@ -21,7 +26,8 @@ def test_fingerprints_are_bitwise_majorities(spark):
     rows = spark.range(1).select(F.lit(hashes).alias("hashes"))
 
     def majority(window):
-        return sum((2 * sum(value >> bit & 1 for value in window) > len(window)) << bit for bit in range(64))
+        votes = [value ^ place_salt(place) for place, value in enumerate(window)]
+        return sum((2 * sum(vote >> bit & 1 for vote in votes) > len(window)) << bit for bit in range(64))
 
     windows = [(start, size) for size in WINDOW_SIZES for start in range(0, 61 - size, 4)]
     expected = {(start, size): majority(hashes[start : start + size]) for start, size in windows}
@@ -29,42 +35,32 @@ def test_fingerprints_are_bitwise_majorities(spark):
     assert {(row.start, row.size): row.fingerprint % 2**64 for row in found} == expected
 
 
-@pytest.mark.parametrize("compact", [False, True])
-@pytest.mark.parametrize("radius", [3, 7])
-def test_the_index_finds_exactly_the_fingerprints_within_the_radius(spark, radius, compact):
+@pytest.mark.parametrize("radius", [0, 3, 5])
+def test_the_index_finds_exactly_the_fingerprints_within_the_radius(spark, either_size, radius):
     draw = random.Random(radius)
     centre = draw.getrandbits(64)
     flips = [sum(1 << bit for bit in draw.sample(range(64), n % 10)) for n in range(2000)]
     records = [{"n": n, "size": 3 + n // 1900, "fingerprint": (centre ^ flip) - 2**63} for n, flip in enumerate(flips)]
     windows = constant_table(spark, records, "n int, size int, fingerprint long")
-    found = join_within_radius(windows, windows.where("n = 0").drop("n"), radius, compact).collect()
+    found = join_within_radius(windows, windows.where("n = 0").drop("n"), {3: radius, 4: radius}).collect()
     assert {row.n for row in found} == {n for n in range(1900) if n % 10 <= radius}
 
 
-def test_a_large_benchmark_gets_a_compact_index_instead_of_many_passes():
-    plans = [plan_passes(fingerprints, LeakSettings()) for fingerprints in (0, 25_000, 50_000, 500_000, 1_200_000)]
-    assert plans == [(1, False), (1, False), (2, False), (1, True), (3, True)]
-    assert plan_passes(1_200_000, LeakSettings(radius=3)) == (3, False)
-
-
-@pytest.mark.parametrize("approximate", [False, True])
-@pytest.mark.parametrize("entries", [15_000, 1_000], ids=["ordinary", "compact"])
-def test_items_of_every_length_are_found_at_every_offset_and_mostly_after_an_edit(spark, entries, approximate):
+def test_items_of_every_length_are_found_at_every_offset_and_after_an_edit(spark, either_size):
     items = [prose(length, length) for length in [*range(5, 64), 200]]
     rows, expected = [], set()
     for item_id, item in enumerate(items):
         for offset in range(5):
             disguised = ",\n".join(item).upper()
             rows.append((len(rows), f"{text_of(-offset, offset)} {disguised}! {text_of(1000 + offset, offset * 3)}"))
-            expected.add((len(rows) - 1, item_id, offset, 1.0))
+            expected.add((len(rows) - 1, item_id, offset, 1.0, False))
     edited = {1000 + n: [*item[:9], "changed", *item[10:]] for n, item in enumerate(items) if len(item) >= 20}
     rows += [(doc_id, " ".join(prose(doc_id, doc_id % 7) + words)) for doc_id, words in edited.items()]
     rows += [(-1, " ".join(sorted(items[30]))), (-2, text_of(999, 5000))]
     table = benchmark(spark, map(" ".join, items))
-    in_passes = LeakSettings(entries_per_pass=entries, approximate=approximate)
-    leaks = find_leaks(documents(spark, rows), table, in_passes).drop("text_hash").collect()
+    leaks = find_leaks(documents(spark, rows), table).drop("text_hash").collect()
     assert {leak for leak in leaks if leak.doc_id < 1000} == expected
-    assert len([leak for leak in leaks if leak.doc_id == 1000 + leak.item_id]) >= 0.85 * len(edited)
+    assert len([leak for leak in leaks if leak.doc_id == 1000 + leak.item_id]) == len(edited)
 
 
 def plain_leaks(texts, items, settings):
@@ -89,16 +85,7 @@ def plain_leaks(texts, items, settings):
     return leaks
 
 
-def with_edits(words, edits, draw):
-    """A copy with words replaced, inserted or deleted."""
-    words = list(words)
-    for edit in range(edits):
-        at, (removed, added) = draw.randrange(len(words) or 1), draw.choice([(1, 1), (0, 1), (1, 0)])
-        words[at : at + removed] = [f"edit{edit}"] * added
-    return words
-
-
-@pytest.mark.parametrize("settings", [LeakSettings(), LeakSettings(0.3, shingle_words=6, entries_per_pass=150)])
+@pytest.mark.parametrize("settings", [LeakSettings(), LeakSettings(0.3, shingle_words=6)])
 def test_edited_copies_are_found_just_as_by_comparing_every_passage(spark, either_size, settings):
     # The items and their corrupted copies are made up for this test.
     draw = random.Random(5)
@@ -120,6 +107,26 @@ def test_a_shared_template_weighs_little(spark):
     assert {leak.item_id: leak.similarity for leak in leaks} == pytest.approx(expected)
 
 
+def test_short_items_are_flagged_and_equal_items_keep_their_own_ids(spark):
+    item = text_of(1, 12)
+    items = benchmark(spark, [item, item.upper(), "What is a qubit?", "to be"])
+    texts = [f"so {item}", "so, WHAT IS A QUBIT", "what is a bit", "be to", "or not to be"]
+    source = documents(spark, enumerate(texts))
+    found = find_leaks(source, items).select("doc_id", "item_id", "is_short")
+    assert sorted(found.collect()) == [(0, 0, False), (0, 1, False), (1, 2, True), (4, 3, True)]
+    for drop_short, staying in ((False, {1, 2, 3, 4}), (True, {2, 3})):
+        kept = decontaminate(source, items, LeakSettings(drop_short=drop_short))
+        assert {row.doc_id for row in kept.collect()} == staying
+
+
+def test_a_template_of_many_items_hides_none_of_them(spark):
+    items = [prose(1, 15) + prose(10 + n, 12) for n in range(40)]
+    texts = [prose(1, 15), items[3], items[7][:20] + items[7][21:], items[9][15:]]
+    leaks = find_leaks(documents(spark, enumerate(map(" ".join, texts))), benchmark(spark, map(" ".join, items)))
+    found = {(leak.doc_id, leak.item_id, leak.first_word): leak.similarity for leak in leaks.collect()}
+    assert found == pytest.approx(plain_leaks(texts, items, LeakSettings())) and len(found) == 3
+
+
 def test_only_the_leaking_ones_of_odd_rows_go(spark, as_if_large):
     item = "Die Straße ist heute für alle gesperrt"
     clean = [*enumerate(ODD_TEXTS), (None, "no id"), (7, "twice"), (7, "twice")]
@@ -135,4 +142,4 @@ def test_the_leaks_of_the_sample_corpus_are_its_quoted_items(spark, medium_dir):
     items = read_corpus_table(spark, medium_dir, "benchmark").collect()
     texts = {row.doc_id: row.text.casefold() for row in read_corpus_table(spark, medium_dir, "documents").collect()}
     quoted = {(doc_id, item_id) for item_id, item in items for doc_id in texts if item.casefold() in texts[doc_id]}
-    assert quoted and {leak[:2] for leak in benchmark_leaks(spark, medium_dir).collect()} == quoted
+    assert quoted and {leak[:2] for leak in similar_benchmark_passages(spark, medium_dir).collect()} == quoted
