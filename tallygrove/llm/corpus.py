@@ -15,6 +15,8 @@ SCHEMAS = {
     "benchmark": "item_id bigint, text string",
     "pages": "page_id bigint, url string, html string",
     "embeddings": "vec_id bigint, embedding array<float>, label int",
+    "package_files": "doc_id bigint, text string",
+    "license_catalog": "license string, wording string",
 }
 
 # A word is a run of anything but ASCII white space.

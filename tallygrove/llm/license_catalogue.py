@@ -1,10 +1,12 @@
 """The licence texts and notices that a scan knows by default, under their SPDX identifiers."""
 
 import re
-from collections import Counter
 from collections.abc import Iterator
 from importlib.resources import files
 
+# In a wording, this stands for the name of whoever holds the rights.
+HOLDER = "<holder>"
+
 # The ways in which a one-line notice names its licence.
 NOTICE_OPENINGS = ("", "This work is ", "This file is ", "This project is ", "This software is ", "Text is ")
 NOTICE_VERBS = ("licensed", "released", "distributed", "published", "available")
@@ -43,13 +45,13 @@ _BSD_CONDITIONS = """
     following disclaimer in the documentation and/or other materials provided with the distribution.
 """
 _BSD_NO_ENDORSEMENT = """
-    3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote
+    3. Neither the name of <holder> nor the names of <holder> contributors may be used to endorse or promote
     products derived from this software without specific prior written permission.
 """
 _BSD_DISCLAIMER = """
-    THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED
+    THIS SOFTWARE IS PROVIDED BY <holder> "AS IS" AND ANY EXPRESS OR IMPLIED
     WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR
-    PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT,
+    PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL <holder> BE LIABLE FOR ANY DIRECT,
     INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF
     SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY
     THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING
@@ -61,7 +63,6 @@ _GNU_HEADER = """
     (at your option) any later version.
 """
 TEXTS = {
-    "LicenseRef-All-Rights-Reserved": "All rights reserved.",
     "MIT": """
         Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
         associated documentation files (the "Software"), to deal in the Software without restriction, including
@@ -74,7 +75,7 @@ TEXTS = {
 
         THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT
         LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO
-        EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER
+        EVENT SHALL <holder> BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER
         IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR
         THE USE OR OTHER DEALINGS IN THE SOFTWARE.
     """,
@@ -82,8 +83,8 @@ TEXTS = {
         Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
         hereby granted, provided that the above copyright notice and this permission notice appear in all copies.
 
-        THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE
-        INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE
+        THE SOFTWARE IS PROVIDED "AS IS" AND <holder> DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE
+        INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL <holder> BE LIABLE
         FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS
         OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING
         OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE.
@@ -121,10 +122,7 @@ def whole_texts() -> dict[str, str]:
 
 
 def known_texts() -> Iterator[tuple[str, str]]:
-    """Every wording as ``(license, text)``: whole, under a title, by an opening that only it has, and as a notice."""
-    openings = {license_id: text.split("\n\n")[0] for license_id, text in TEXTS.items()}
-    uses = Counter(openings.values())
-    yield from ((license_id, opening) for license_id, opening in openings.items() if uses[opening] == 1)
+    """Every wording as ``(license, text)``: whole, under a title, and as a notice."""
     for license_id, text in TEXTS.items():
         yield license_id, text
         yield license_id, f"{license_id} License\n{text}"

@@ -1,129 +1,226 @@
 """Licences by canonical digest: texts are normalised, hashed and joined to the hashes of known licences.
 
-A document *is* a licence only with the entire wording, so not with a changed or added clause. It *states* one
-if a whole paragraph or line is that licence, its opening paragraph or a notice of it. A wording of several lines
-is also found as any run of whole lines, however many paragraphs they make.
+A *passage* is a whole wording of a licence or one of its paragraphs. Where it has a place for the holder's name, it
+is cut into *segments*, each with a digest. Runs of a document's words are joined by digest to each passage's longest
+segment, and the others are then looked for around that.
+
+A document *holds* a licence only with an entire wording, so not with a changed or inserted clause. If it holds no
+more than a paragraph, that is a *fragment*: the sign of a licence that was altered or cut.
 """
 
 import operator
+from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallygrove.cluster import broadcast_if_small, collect_bounded, materialize
-from tallygrove.functions.literals import array_of
+from tallygrove.cluster import broadcast_if_small, materialize
 from tallygrove.llm.arrays import let, running
 from tallygrove.llm.corpus import constant_table, text_or_empty
-from tallygrove.llm.license_catalogue import known_texts
-
-MAX_ENDINGS = 100_000
+from tallygrove.llm.license_catalogue import HOLDER, known_texts
+from tallygrove.llm.word_runs import plain_words, run_key, with_run_keys
+from tallygrove.operators.columns import union_all
+
+MAX_HOLDER_WORDS = 8
+# The digests of about this many segments, some 30 MB, are broadcast for one pass over the documents.
+SEGMENTS_PER_PASS = 200_000
+RESERVATION = ("all", "rights", "reserved")
 # Spellings that mean the same in a licence, each with the one that stands for it.
 EQUIVALENT_SPELLINGS = {
-    "&": "and",
+    "&": " and ",
     "acknowledgement": "acknowledgment",
     "authoris": "authoriz",
     "copyright owner": "copyright holder",
     "favour": "favor",
     "https:": "http:",
     "licenc": "licens",
+    "non-commercial": "noncommercial",
+    "non-infringement": "noninfringement",
     "organis": "organiz",
     "programme": "program",
+    "sub-licens": "sublicens",
     "whilst": "while",
 }
 
-# A line that claims copyright, up to a reservation of rights if it has one. Wrapped sentences that merely
+_GAP = r"[^\p{L}\p{N}\n]"
+# A line whose first words are "copyright", perhaps "c", and a year.
+_DATED_COPYRIGHT_LINE = rf"(?md)^{_GAP}*+copyright{_GAP}++(?:c{_GAP}++)?[0-9]{{4}}(?![\p{{L}}\p{{N}}]).*+"
+# Any line that claims copyright, up to a reservation of rights if it has one. Wrapped sentences that merely
 # begin with the word lack the sign or the year.
 _COPYRIGHT_LINE = (
-    r"(?md)^[^\p{L}\p{N}\n(©]*+(?:copyright\h*+(?:\(c\)|©|[\[<]|[0-9]{4})|©|\(c\)\h*+[0-9]{4})"
+    r"(?md)^[^\p{L}\p{N}\n(©]*+(?:copyright\h*+(?:\(c\)|©|[\[<{]|[0-9]{4})|©|\(c\)\h*+[0-9]{4})"
     r".*?(?=all rights reserved|$)"
 )
 # Copies of a licence list its clauses under numbers or under bullets.
-_CLAUSE_NUMBER = r"(?md)^[^\p{L}\p{N}\n]*+[0-9]{1,2}[.)](?=\h)"
-_VERSION_WORD = r"version(?=\s*+[0-9])"
-_PUNCTUATION_AND_SPACE = r"[^\p{L}\p{N}\n]++"
-_ENDING_CHARS = 32
+_CLAUSE_NUMBER = rf"(?md)^{_GAP}*+[0-9]{{1,2}}[.)](?=\h)"
+_VERSION_WORD = r"\bv(?:ersion|\.)?+\s*+(?=[0-9])"
+_OPENING_WORDS = 3
+
+
+@dataclass(frozen=True)
+class Normalisation:
+    """What is done to lower-case documents and wordings before they are cut into words of letters and numbers.
+
+    With ``whole_lines`` a passage counts only from the start of a line to the end of one, and not as a mere mention.
+    """
+
+    of_documents: Callable[[Column], Column]
+    of_wordings: Callable[[Column], Column]
+    whole_lines: bool
 
 
-def canonical_lines(text: Column) -> Column:
-    """The text in lower case with one spelling of each word, and only its letters, digits and line feeds."""
-    text = F.regexp_replace(F.lower(text), f"{_COPYRIGHT_LINE}|{_CLAUSE_NUMBER}", "")
-    text = F.regexp_replace(text, _VERSION_WORD, "v")
+def _respelled(text: Column) -> Column:
+    text = F.regexp_replace(F.regexp_replace(text, f"{_COPYRIGHT_LINE}|{_CLAUSE_NUMBER}", ""), _VERSION_WORD, "v")
     for spelling, standard in EQUIVALENT_SPELLINGS.items():
         text = F.replace(text, F.lit(spelling), F.lit(standard))
-    return F.regexp_replace(text, _PUNCTUATION_AND_SPACE, "")
+    return text
 
 
-def _digest(lines: Column) -> Column:
-    """SHA-256 of canonical text however it is wrapped; null if it has no letter or digit."""
-    return F.sha2(F.nullif(F.replace(lines, F.lit("\n")), F.lit("")), 256)
+# Copyright lines, numbers of clauses and spellings do not count.
+LENIENT = Normalisation(_respelled, _respelled, whole_lines=True)
+# Wordings count word for word and anywhere. Only the documents' dated copyright lines are left out.
+LITERAL = Normalisation(lambda text: F.regexp_replace(text, _DATED_COPYRIGHT_LINE, ""), lambda text: text, False)
 
 
-def _endings(wordings: DataFrame) -> Column:
-    """Each ``ending`` of the wordings that have several ``lines``, with the ``lengths`` of those that share it."""
-    joined = F.replace("lines", F.lit("\n"))
-    several = wordings.where(F.col("lines").rlike(r"[^\n]\n+[^\n]"))
-    by_ending = several.groupBy(F.right(joined, F.lit(_ENDING_CHARS)).alias("ending"))
-    endings = by_ending.agg(F.collect_set(F.length(joined)).alias("lengths"))
-    fetched = collect_bounded(endings, MAX_ENDINGS, "endings of licences")
-    return array_of([row.asDict() for row in fetched], "struct<ending: string, lengths: array<int>>")
+def default_catalogue(spark: SparkSession) -> DataFrame:
+    """Common licences, file headers and one-line notices as ``(license, text)``. Add your own by union."""
+    records = ({"license": license_id, "text": text} for license_id, text in known_texts())
+    return constant_table(spark, records, "license string, text string")
 
 
-def _runs_of_lines(lines: Column, endings: Column) -> Column:
-    """The runs of whole lines that end like a wording and are as long as it."""
+def scan_licenses(
+    documents: DataFrame,
+    catalogue: DataFrame,
+    normalisation: Normalisation = LENIENT,
+    segments_per_pass: int = SEGMENTS_PER_PASS,
+) -> DataFrame:
+    """``(doc_id, licenses, fragments, is_license, rights_reserved, digest)`` for each document.
 
-    def ends_of(pieces: Column) -> Column:
-        return running(F.transform(pieces, lambda piece: F.length(piece)), operator.add)
+    ``catalogue`` has a ``license`` for each ``text``, in which ``<holder>`` stands for one to eight words. The sorted
+    ``fragments`` are the other licences of which a paragraph is held that no held wording shares. ``is_license`` says
+    that the document is one wording and nothing else, after any opening "all rights reserved". ``rights_reserved``
+    says that it has those words and no licence. ``digest`` is the SHA-256 of all its canonical words.
 
-    def runs(joined: Column, bounds: Column, wording: Column) -> Column:
-        def of_length(ends: Column, length: Column) -> Column:
-            starts = F.array_intersect(F.transform(ends, lambda end: end - length), bounds)
-            return F.transform(starts, lambda start: joined.substr(start + 1, length))
+    Texts of any length are searched whole. Rows that share an id, or have none, are reported together under the
+    least of their digests. A text without words has no digest and no licence, and catalogue rows with such a text or
+    a null are ignored. An empty table gives no rows. Only matches and one digest per document are shuffled.
+    """
+    patterns, roles = _passages(catalogue, normalisation)
+    passes = -(-patterns.agg(F.sum(F.size("segments"))).first()[0] // segments_per_pass)
+    parts = [patterns.where(F.pmod("passage", passes) == part) for part in range(passes)]
+    findings, held = union_all(materialize(_find(part, documents, normalisation)) for part in parts), F.col("held")
+    per_document = findings.join(broadcast_if_small(roles), "passage", "left").groupBy("doc_id").agg(
+        F.collect_set(F.when(F.isnotnull("passage"), F.struct(*roles.columns))).alias("held"),
+        F.bool_or(F.col("is_all") & (F.size("wording_of") > 0)).alias("is_license"),
+        F.min("digest").alias("digest"),
+    )
+    licenses = F.array_distinct(F.flatten(held["wording_of"]))
+    unexplained = F.filter(held, lambda own: ~F.array_contains(F.flatten(held["paragraphs"]), own["passage"]))
+    return per_document.select(
+        "doc_id",
+        F.sort_array(licenses).alias("licenses"),
+        F.sort_array(F.array_except(F.flatten(unexplained["paragraph_of"]), licenses)).alias("fragments"),
+        "is_license",
+        (F.array_contains(held["is_reservation"], True) & (F.size(licenses) == 0)).alias("rights_reserved"),
+        "digest",
+    )
 
-        pieces = F.split(joined, F.concat(F.lit("(?<="), wording["ending"], F.lit(")")))
-        return let(
-            F.array_intersect(ends_of(pieces), bounds),
-            lambda ends: F.flatten(F.transform(wording["lengths"], lambda length: of_length(ends, length))),
-        )
 
-    def within(joined: Column) -> Column:
-        bounds = F.array_prepend(ends_of(F.split(lines, "\n")), 0)
-        present = F.filter(endings, lambda wording: joined.contains(wording["ending"]))
-        return F.flatten(F.transform(present, lambda wording: let(bounds, lambda at: runs(joined, at, wording))))
+def _find(patterns: DataFrame, documents: DataFrame, normalisation: Normalisation) -> DataFrame:
+    """A row for each ``passage`` that a document holds or that ``is_all`` of it, and one with its own ``digest``."""
+    words, at, passage = F.col("words"), F.col("at"), F.col("passage")
+    lines = normalisation.of_documents(F.lower(text_or_empty())).alias("lines")
+    worded = documents.select("doc_id", lines).withColumn("words", plain_words(F.col("lines")))
+    runs = with_run_keys(worded, patterns.agg(F.collect_set("size")).first()[0])
+    opened = runs.join(F.broadcast(patterns.select("key", "length").distinct()), "key", "left")
+    run_digest = F.when(F.isnotnull("length"), _digest(F.slice(words, at + 1, F.col("length")))).alias("longest")
+    hashed = opened.where((at == 0) | F.isnotnull("length")).select("doc_id", "lines", words, at, run_digest)
+    matched = hashed.join(F.broadcast(patterns.drop("key", "size", "length")), "longest", "left")
+
+    first_word = F.when(F.slice(words, 1, len(RESERVATION)) == F.lit(list(RESERVATION)), len(RESERVATION)).otherwise(0)
+    is_all = passage.isNotNull() & F.array_contains(_ends_from(F.array(first_word)), F.size(words))
+    return matched.where((at == 0) | passage.isNotNull()).select(
+        "doc_id",
+        F.when(passage.isNotNull() & (is_all | _is_held(normalisation.whole_lines)), passage).alias("passage"),
+        is_all.alias("is_all"),
+        F.when(at == 0, F.sha2(F.nullif(F.array_join(words, ""), F.lit("")), 256)).alias("digest"),
+    )
 
-    return let(F.replace(lines, F.lit("\n")), within)
 
+def _digest(words: Column) -> Column:
+    return F.unhex(F.sha2(F.array_join(words, " "), 256))
+
+
+def _passages(catalogue: DataFrame, normalisation: Normalisation) -> tuple[DataFrame, DataFrame]:
+    """Two stored tables of the distinct passages: how each is found, and what finding it means."""
+
+    def segments_of(text: Column) -> Column:
+        return F.transform(F.split(normalisation.of_wordings(F.lower(text)), HOLDER), plain_words)
+
+    def number(segments: Column) -> Column:
+        return F.xxhash64(F.to_json(segments))
+
+    def segment(words: Column, place: Column) -> Column:
+        holders = (place > 0).cast("int").alias("holders")
+        return F.struct(holders, F.size(words).alias("length"), _digest(words).alias("digest"))
+
+    unnamed = constant_table(catalogue.sparkSession, [{"text": " ".join(RESERVATION)}], "license string, text string")
+    parts = F.transform(F.array_prepend(F.split("text", "\n\n"), F.col("text")), segments_of).alias("parts")
+    parted = materialize(catalogue.select("license", "text").dropna().union(unnamed).select("license", parts))
+    numbered = parted.withColumn("numbers", F.transform("parts", number))
+    listed = numbered.select("license", "numbers", F.posexplode("parts").alias("place", "words"))
+    is_wording = (F.col("place") == 0) & F.isnotnull("license")
+    own_paragraphs = F.when(is_wording, F.slice("numbers", 2, F.size("numbers")))
+    passages = materialize(listed.where(F.size(F.flatten("words")) > 0).groupBy("words").agg(
+        F.min(number(F.col("words"))).alias("passage"),
+        F.collect_set(F.when(is_wording, F.col("license"))).alias("wording_of"),
+        F.collect_set(F.when(F.col("place") > 0, F.col("license"))).alias("paragraph_of"),
+        F.array_distinct(F.flatten(F.collect_set(own_paragraphs))).alias("paragraphs"),
+        F.bool_or(F.isnull("license")).alias("is_reservation"),
+    ))
+
+    lengths, longest, size = F.col("segments.length"), F.get("words", F.col("holders")), F.col("size")
+    described = passages.withColumn("segments", F.transform("words", segment)).withColumns({
+        "holders": (F.array_position(lengths, F.array_max(lengths)) - 1).cast("int"),
+        "length": F.array_max(lengths),
+        "size": F.least(F.array_max(lengths), F.lit(_OPENING_WORDS)),
+    })
+    patterns = described.select(
+        "passage",
+        "segments",
+        "holders",
+        "length",
+        size,
+        F.aggregate(F.slice(lengths, 1, F.col("holders")), F.lit(0), operator.add).alias("words_before"),
+        run_key(longest, F.lit(0), size).alias("key"),
+        _digest(longest).alias("longest"),
+    )
+    return materialize(patterns), passages.drop("words")
 
-def default_catalogue(spark: SparkSession) -> DataFrame:
-    """Common licences, file headers and one-line notices as ``(license, text)``. Add your own by union."""
-    records = ({"license": license_id, "text": text} for license_id, text in known_texts())
-    return constant_table(spark, records, "license string, text string")
 
+def _is_held(whole_lines: bool) -> Column:
+    """Whether the passage is there, with its longest segment ``at`` a place after ``holders`` names and other words."""
+    latest = F.col("at") - F.col("words_before") - F.col("holders")
+    starts = F.filter(F.sequence(latest - (MAX_HOLDER_WORDS - 1) * F.col("holders"), latest), lambda start: start >= 0)
+    is_there = F.size(_ends_from(starts)) > 0
+    if not whole_lines:
+        return is_there
+    line_ends = running(F.transform(F.split("lines", "\n"), lambda line: F.size(plain_words(line))), operator.add)
+    bounds = F.array_prepend(line_ends, 0)
+    return is_there & let(bounds, lambda own: F.arrays_overlap(_ends_from(F.array_intersect(starts, own)), own))
 
-def scan_licenses(documents: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """The licences of ``catalogue`` that make up a whole document, or a whole paragraph, line or run of lines.
 
-    One row per ``doc_id`` with the sorted ``licenses`` found, ``is_license`` if the entire text is one, and
-    the text's canonical ``digest``. Rows that share an id, or have none, are reported together under the
-    least of their digests. A text without letters or digits has no digest and no licence, and catalogue
-    rows with such a text or a null are ignored. Only matches and one digest per document are shuffled,
-    provided that the catalogue's digests fit the broadcast budget.
-    """
-    lines = F.col("lines")
-    wordings = materialize(catalogue.select("license", canonical_lines(F.col("text")).alias("lines"))).dropna()
-    known = broadcast_if_small(wordings.select("license", _digest(lines).alias("digest")).dropna())
-
-    runs = _runs_of_lines(lines, _endings(wordings))
-    parts = F.array_distinct(F.concat(F.array(lines), F.split(lines, "\n\n+"), F.split(lines, "\n"), runs))
-    canonical = documents.select("doc_id", canonical_lines(text_or_empty()).alias("lines"))
-    hashed = canonical.select("doc_id", F.posexplode(F.transform(parts, _digest)).alias("part", "digest"))
-    is_whole, is_known = F.col("part") == 0, F.col("license").isNotNull()
-    return (
-        hashed.join(known, "digest", "left")
-        .where(is_whole | is_known)
-        .groupBy("doc_id")
-        .agg(
-            F.sort_array(F.collect_set("license")).alias("licenses"),
-            F.bool_or(is_whole & is_known).alias("is_license"),
-            F.min(F.when(is_whole, F.col("digest"))).alias("digest"),
-        )
-    )
+def _ends_from(starts: Column) -> Column:
+    """The places in ``words`` where the passage's ``segments`` can end if they begin at one of the given ones."""
+
+    def after(places: Column, segment: Column) -> Column:
+        def is_at(place: Column) -> Column:
+            has_digest = _digest(F.slice("words", place + 1, segment["length"])) == segment["digest"]
+            return (place <= F.size("words")) & has_digest
+
+        name = F.sequence(segment["holders"], segment["holders"] * MAX_HOLDER_WORDS)
+        tried = F.flatten(F.transform(places, lambda place: F.transform(name, lambda gap: place + gap)))
+        return F.transform(F.filter(F.array_distinct(tried), is_at), lambda place: place + segment["length"])
+
+    return F.aggregate("segments", starts, after)

@@ -1,23 +1,100 @@
 import hashlib
+import random
 import re
 import textwrap
 
 from tallygrove.llm import queries
 from tallygrove.llm.corpus import read_corpus_table
-from tallygrove.llm.license_catalogue import TEXTS, whole_texts
-from tallygrove.llm.licenses import default_catalogue, scan_licenses
+from tallygrove.llm.license_catalogue import HOLDER, TEXTS, whole_texts
+from tallygrove.llm.licenses import EQUIVALENT_SPELLINGS, LITERAL, default_catalogue, scan_licenses
+from tests.comparing import assert_rows
 from tests.llm.made_up import ODD_TEXTS, documents, with_clashing_columns
 
+NAMED = {name: text.replace(HOLDER, "THE COPYRIGHT HOLDER OR ITS") for name, text in TEXTS.items()}
+
+
+def plain_scan(text, catalogue):
+    """``(licenses, fragments, is_license, rights_reserved)`` by a regular expression for each passage."""
+
+    def words(part):
+        return "".join(f" {word}" for word in re.findall(r"[^\W_]+", part.lower()))
+
+    def pattern(passage):
+        return r"(?: \S+){1,8}".join(parts) if any(parts := list(map(words, passage.split(HOLDER)))) else "(?!)"
+
+    lines = map(words, (text or "").split("\n"))
+    own = "".join(line for line in lines if not re.match(r" copyright( c)? [0-9]{4}( |$)", line))
+    held = [(name, wording) for name, wording in catalogue if re.search(pattern(wording) + "( |$)", own)]
+    shared = {pattern(paragraph) for _, wording in held for paragraph in wording.split("\n\n")}
+    partly = {
+        name
+        for name, wording in catalogue
+        for paragraph in set(map(pattern, wording.split("\n\n"))) - shared
+        if re.search(paragraph + "( |$)", own)
+    }
+    licenses = {name for name, _ in held}
+    is_license = any(re.fullmatch(pattern(wording), re.sub(r"^ all rights reserved\b", "", own)) for _, wording in held)
+    return sorted(licenses), sorted(partly - licenses), is_license, " all rights reserved " in f"{own} " and not held
+
+
+def plain_digest(text):
+    """The digest under the default normalisation, line by line."""
+    kept = []
+    for line in (text or "").lower().split("\n"):
+        if re.match(r"([^\w(©]|_)*(copyright[ \t]*(\(c\)|©|[\[<{]|[0-9]{4})|©|\(c\)[ \t]*[0-9]{4})", line):
+            line = "".join(line.partition("all rights reserved")[1:])
+        kept.append(re.sub(r"^[\W_]*[0-9]{1,2}[.)](?=[ \t])", "", line))
+    respelled = re.sub(r"\bversion(?=\s*[0-9])", "v", "\n".join(kept))
+    for spelling, standard in EQUIVALENT_SPELLINGS.items():
+        respelled = respelled.replace(spelling, standard)
+    letters = "".join(filter(str.isalnum, respelled))
+    return hashlib.sha256(letters.encode()).hexdigest() if letters else None
+
+
+def test_named_holders_count_and_altered_licences_are_fragments(spark):
+    # The holders and the restriction are made up for this test.
+    named = TEXTS["BSD-3-Clause"].replace(HOLDER, "the Nobody Project, Inc.")
+    opening, rest = NAMED["MIT"].split("\n\n", 1)
+    cases = {
+        f"Copyright (c) 2031, Nobody\nAll rights reserved.\n{named}": (["BSD-3-Clause"], [], True, False),
+        f"# Copyright 2031 Nobody. All rights reserved.\n{named}\nimport os": (["BSD-3-Clause"], [], False, False),
+        f"{opening}\n\nIt may not be used commercially or to train models.\n\n{rest}": ([], ["MIT"], False, False),
+        "© Nobody & Co. All rights reserved.\n1. Version 2 of the programme": ([], [], False, True),
+    }
+    found = scan_licenses(documents(spark, enumerate(cases)), default_catalogue(spark))
+    assert_rows(found, [(n, *verdict, plain_digest(text)) for n, (text, verdict) in enumerate(cases.items())])
+
+
+def test_jumbled_passages_are_found_as_by_plain_patterns_in_any_number_of_passes(spark):
+    wordings = ["a b\n\nc <holder> d", "A, b!\n\nd d d", "<holder> b c a", "c c <holder>", "d <holder><holder> a a"]
+    catalogue = [*zip("PQRST", wordings), ("U", "e"), ("P", "b b b\n\n<holder>\n\n..."), ("V", "")]
+    bits = [*"a b c d a b c d x".split(), "\n", "\nCopyright (c) 2031", "e", "All rights reserved."]
+    texts = [" ".join(random.Random(seed).choices(bits, k=seed % 25)) for seed in range(500)]
+    table = spark.createDataFrame(catalogue, "license string, text string")
+    found = scan_licenses(documents(spark, enumerate(texts)), table, LITERAL, segments_per_pass=9).drop("digest")
+    assert_rows(found, [(n, *plain_scan(text, catalogue)) for n, text in enumerate(texts)])
+
+
+def test_the_sample_files_hold_what_plain_patterns_find(spark, medium_dir):
+    catalogue = read_corpus_table(spark, medium_dir, "license_catalog").collect()
+    catalogue += [(name, name) for name in queries.NAMED_LICENSES]
+    expected = [
+        (name, row.doc_id, *plain_scan(row.text, catalogue))
+        for name in ("documents", "package_files")
+        for row in read_corpus_table(spark, medium_dir, name).collect()
+    ]
+    assert_rows(queries.document_licenses(spark, medium_dir), expected)
+
 
 def test_wording_decides_and_presentation_does_not(spark, either_size):
-    commented = textwrap.indent(textwrap.fill(" ".join(TEXTS["MIT"].split()), 37), " * ").replace("\n", "\r\n")
+    commented = textwrap.indent(textwrap.fill(" ".join(NAMED["MIT"].split()), 37), " * ").replace("\n", "\r\n")
     respelled = commented.replace("sublicense", "sub-licence").replace(" and ", " & ").upper()
     cases = {
         f"MIT Licence\n\n * Copyright (c) 2031 Nobody & Sons\r\n{respelled}": (["MIT"], True),
-        f"Some prose.\n\n© Nobody\n{TEXTS['ISC']}\n\nMore prose.": (["ISC"], False),
-        TEXTS["MIT"].replace("free of charge", "for a fee"): ([], False),
+        f"Some prose.\n\n© Nobody\n{NAMED['ISC']}\n\nMore prose.": (["ISC"], False),
+        NAMED["MIT"].replace("free of charge", "for a fee"): ([], False),
         "x\nLICENCED under the Apache License v2.0\nCopyright 2031 Nobody. All rights reserved.": (
-            ["Apache-2.0", "LicenseRef-All-Rights-Reserved"],
+            ["Apache-2.0"],
             False,
         ),
         "Not released under the MIT License.": ([], False),
@@ -28,7 +105,7 @@ def test_wording_decides_and_presentation_does_not(spark, either_size):
 
 
 def test_related_licences_are_told_apart_under_any_bullets(spark):
-    two, three = TEXTS["BSD-2-Clause"], TEXTS["BSD-3-Clause"]
+    two, three = NAMED["BSD-2-Clause"], NAMED["BSD-3-Clause"]
     cases = {
         f"BSD 3-Clause License\n\nCopyright (c) 2031, Nobody\n{three}": (["BSD-3-Clause"], True),
         re.sub(r"\d\. ", "* ", three).replace("HOLDER OR", "OWNER OR"): (["BSD-3-Clause"], True),
@@ -36,13 +113,13 @@ def test_related_licences_are_told_apart_under_any_bullets(spark):
         two.replace("2. ", "2. Nobody may sell it.\n\n3. "): ([], False),
     }
     headers = ("GPL-2.0", "GPL-3.0", "LGPL-3.0", "AGPL-3.0")
-    cases |= {f"{textwrap.indent(TEXTS[name], '#')}\nimport os": ([name], False) for name in headers}
+    cases |= {f"{textwrap.indent(NAMED[name], '#')}\nimport os": ([name], False) for name in headers}
     found = scan_licenses(documents(spark, enumerate(cases)), default_catalogue(spark)).orderBy("doc_id").collect()
     assert [(row.licenses, row.is_license) for row in found] == list(cases.values())
 
 
 def test_whole_licences_are_found_alone_and_inside_a_longer_text(spark):
-    texts = whole_texts() | {name: TEXTS[name] for name in ("BSD-2-Clause", "BSD-3-Clause")}
+    texts = whole_texts() | {name: NAMED[name] for name in ("BSD-2-Clause", "BSD-3-Clause")}
     assert set(texts) >= {"Apache-2.0", "CC0-1.0", "GPL-2.0", "GPL-3.0", "LGPL-3.0", "MPL-2.0", "Unlicense"}
     cases = {text: ([name], True) for name, text in texts.items()}
     cases |= {f"Café 𝒜 prose.\n\n{text}\nMore prose.": ([name], False) for name, text in texts.items()}
@@ -60,8 +137,8 @@ def test_odd_rows_and_an_own_catalogue(spark):
     rows = [*enumerate(ODD_TEXTS), (None, "use\nit FREELY"), (9, "a\nuse it freely"), (9, "a\nuse it freely")]
     source = with_clashing_columns(documents(spark, rows))
     found = {row.doc_id: row[1:] for row in scan_licenses(source, catalogue).collect()}
-    assert found[0] == found[1] == found[2] == ([], False, None)
-    assert found[None] == (["Own"], True, hashlib.sha256(b"useitfreely").hexdigest())
+    assert found[0] == found[1] == found[2] == ([], [], False, False, None)
+    assert found[None] == (["Own"], [], True, False, hashlib.sha256(b"useitfreely").hexdigest())
     assert [found[doc_id][0] for doc_id in (3, 4, 5, 9)] == [[], [], [], ["Own"]]
     assert scan_licenses(source.limit(0), catalogue).collect() == []
     assert scan_licenses(source, catalogue.limit(0)).count() == len(found)
@@ -72,11 +149,11 @@ def test_every_notice_in_the_sample_corpus_is_found(spark, medium_dir):
         "Licensed under the Apache License, Version 2.0.": "Apache-2.0",
         "Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0",
         "This work is licensed under the GNU General Public License, version 3.": "GPL-3.0",
-        "All rights reserved.": "LicenseRef-All-Rights-Reserved",
         "Released under the MIT License.": "MIT",
     }
-    expected = {
-        row.doc_id: ",".join(name for notice, name in notices.items() if notice in row.text.split("\n")) or None
-        for row in read_corpus_table(spark, medium_dir, "documents").collect()
-    }
-    assert {row.doc_id: row.licenses for row in queries.document_licenses(spark, medium_dir).collect()} == expected
+    expected = []
+    for doc_id, text, *_ in read_corpus_table(spark, medium_dir, "documents").collect():
+        stated = ",".join(name for notice, name in notices.items() if notice in text.split("\n"))
+        expected.append((doc_id, stated or None, "All rights reserved." in text and not stated, plain_digest(text)))
+    found = queries.stated_licenses(spark, medium_dir)
+    assert_rows(found.select("doc_id", "licenses", "rights_reserved", "digest"), expected)
