@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from tallygrove.cluster import materialize, new_folder, spread
 from tallygrove.llm.arrays import sorted_by
 from tallygrove.llm.collocations import mine_collocations
-from tallygrove.llm.corpus import read_corpus_table
+from tallygrove.llm.corpus import constant_table, read_corpus_table
 from tallygrove.llm.decontamination import find_leaks
+from tallygrove.llm.edit_leaks import find_edited_copies
 from tallygrove.llm.jaccard_join import join_similar
-from tallygrove.llm.licenses import default_catalogue, scan_licenses
+from tallygrove.llm.licenses import LITERAL, default_catalogue, scan_licenses
 from tallygrove.llm.markov import RandomnessModel
 from tallygrove.llm.minhash import Similarity
 from tallygrove.llm.mixing import Mixture
@@ -26,8 +27,9 @@ from tallygrove.llm.quality_rules import judge_quality
 from tallygrove.llm.secret_scan import KNOWN_SHAPES, RANDOM_KIND, find_secrets, labelled_samples
 from tallygrove.llm.spans import count_of, kind_rank, listing
 from tallygrove.llm.token_files import read_tokens, write_tokens
-from tallygrove.llm.url_filter import UrlClassifier, UrlRule, judge_urls, label_by_host_words
+from tallygrove.llm.url_filter import UrlClassifier, UrlRule, judge_urls
 from tallygrove.llm.vector_codes import ProductQuantizer, is_encodable
+from tallygrove.operators.columns import stack_tables
 from tallygrove.operators.joins import attach
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -41,6 +43,8 @@ URL_RULES = (
     UrlRule("allow", "com", "/fr/"),
     UrlRule("block", "com", "/de/"),
 )
+# Licences that count as held wherever their name stands.
+NAMED_LICENSES = ("MIT License", "Apache License, Version 2.0", "GNU General Public License, version 3", "CC BY-NC 4.0")
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,21 +114,36 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= MIN_SCORE).cast("int"))
 
 
-def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+def similar_benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each benchmark item found in a document, with the place and the similarity of the passage."""
     return find_leaks(_documents(spark, data_dir), read_corpus_table(spark, data_dir, "benchmark")).drop("text_hash")
 
 
-def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether to allow each page, by ``URL_RULES`` or else by trees fitted on weak labels of the crawl itself."""
-    pages = read_corpus_table(spark, data_dir, "pages")
-    return judge_urls(pages, UrlClassifier.fit(label_by_host_words(pages)), URL_RULES)
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each benchmark item that a document holds with up to a fifth of its words edited, and how many those are."""
+    return find_edited_copies(_documents(spark, data_dir), read_corpus_table(spark, data_dir, "benchmark"))
+
 
+def url_verdicts(pages: DataFrame, labelled: DataFrame) -> DataFrame:
+    """Whether to allow each page, by ``URL_RULES`` or else by trees fitted on rows of ``(url, blocked)``."""
+    return judge_urls(pages, UrlClassifier.fit(labelled), URL_RULES)
 
-def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The known licences that each document states, joined by commas; null if it states none."""
+
+def stated_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The common public licences that each document states, and those it has in part, joined by commas or null."""
     found = scan_licenses(_documents(spark, data_dir), default_catalogue(spark))
-    return found.withColumn("licenses", F.nullif(F.array_join("licenses", ","), F.lit("")))
+    return found.withColumns({name: F.nullif(F.array_join(name, ","), F.lit("")) for name in ("licenses", "fragments")})
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences of the folder's own catalogue, and ``NAMED_LICENSES``, in each document and package file."""
+    named = constant_table(spark, ({"license": name} for name in NAMED_LICENSES), "license string")
+    own = read_corpus_table(spark, data_dir, "license_catalog")
+    catalogue = own.union(named.select("license", "license")).toDF("license", "text")
+    tables = {name: read_corpus_table(spark, data_dir, name) for name in ("documents", "package_files")}
+    stacked = stack_tables({name: spread(rows.select("doc_id", "text")) for name, rows in tables.items()}, "table_name")
+    found = scan_licenses(stacked.withColumn("doc_id", F.struct("table_name", "doc_id")), catalogue, LITERAL)
+    return found.select("doc_id.*", "licenses", "fragments", "is_license", "rights_reserved")
 
 
 def quality_outliers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,6 +48,10 @@ def _entropy(text: Column) -> Column:
     return total(F.transform(shares, lambda share: -share * F.log2(share)))
 
 
+def _as_whole_words(words: Sequence[str]) -> str:
+    return f"(?<![a-z])(?:{'|'.join(map(re.escape, words))})(?![a-z])"
+
+
 def _lexical_features() -> dict[str, Column]:
     url, host, path = text_or_empty("url"), F.col("host"), F.col("path")
 
@@ -58,6 +62,7 @@ def _lexical_features() -> dict[str, Column]:
         return count(text, "[0-9]") / F.greatest(F.length(text), F.lit(1))
 
     return {
+        "unwanted_words": count(host, _as_whole_words(UNWANTED_HOST_WORDS)),
         "url_length": F.length(url),
         "host_length": F.length(host),
         "host_depth": count(host, "[^.]+"),
@@ -74,18 +79,17 @@ def _lexical_features() -> dict[str, Column]:
 
 
 def describe_urls(urls: DataFrame) -> DataFrame:
-    """Add ``host``, ``path``, the host's last label as ``suffix``, and the lexical features of ``url``."""
-    parsed = urls.withColumns({"host": _host(), "path": _url_part(2)})
+    """Each whole ``row`` beside its ``url``, ``host``, ``path``, last label as ``suffix``, and lexical features."""
+    parsed = urls.select(F.struct("*").alias("row"), "url", _host().alias("host"), _url_part(2).alias("path"))
     return parsed.withColumn("suffix", F.substring_index("host", ".", -1)).withColumns(_lexical_features())
 
 
 def label_by_host_words(pages: DataFrame, words: Sequence[str] = UNWANTED_HOST_WORDS) -> DataFrame:
-    """Weak labels ``(url, blocked)`` for a crawl without reviewed ones: a listed word in the host blocks.
+    """Weak labels ``(url, blocked)`` for the addresses of a crawl: a listed word in the host blocks.
 
-    The trees never see the words, so they learn the shape of such addresses and find others like them.
+    On their own these teach the trees no more than the list, so add reviewed addresses of both kinds.
     """
-    listed = _host().rlike(f"(?<![a-z])(?:{'|'.join(map(re.escape, words))})(?![a-z])")
-    return pages.select("url", listed.alias("blocked"))
+    return pages.select("url", _host().rlike(_as_whole_words(words)).alias("blocked"))
 
 
 @dataclass(frozen=True)
@@ -107,18 +111,18 @@ class UrlClassifier:
         """
         usable = materialize(labelled.select("url", F.col("blocked").alias("label")).dropna())
         overall = usable.agg(F.avg(F.col("label").cast("int"))).first()[0] or 0.0
-        excess = (F.count_if("label") - overall * F.count("*")) / (F.count("*") + _PRIOR_EXAMPLES)
+        excess = (F.count_if("row.label") - overall * F.count("*")) / (F.count("*") + _PRIOR_EXAMPLES)
         statistics = describe_urls(usable).groupBy("suffix").agg(F.count("*"), excess)
         suffixes = Lookup(materialize(statistics.toDF("suffix", *_SUFFIX_FEATURES)), ["suffix"])
         sample = bounded_sample(usable, usable.columns, max_examples, seed)
         described = describe_urls(sample.repartition(shuffle_width(labelled.sparkSession)))
-        examples = materialize(_with_suffix_statistics(described, suffixes))
+        examples = materialize(_with_suffix_statistics(described, suffixes).select("*", "row.label").drop("row"))
         return cls(suffixes, BoostedTrees.fit(examples, [*_lexical_features(), *_SUFFIX_FEATURES], settings))
 
     def score(self, urls: DataFrame) -> DataFrame:
-        """``describe_urls`` with each address's ``block_probability``."""
-        described = _with_suffix_statistics(describe_urls(urls), self.suffixes)
-        return described.withColumn("block_probability", self.trees.probability())
+        """Add the ``block_probability`` of each row's ``url``. All other columns stay as they are."""
+        described = _with_suffix_statistics(describe_urls(urls.drop("block_probability")), self.suffixes)
+        return described.select("row.*", self.trees.probability().alias("block_probability"))
 
 
 def _with_suffix_statistics(described: DataFrame, suffixes: Lookup) -> DataFrame:
@@ -143,9 +147,11 @@ def judge_urls(
 
     The longest fitting rule decides, and ``block`` wins a tie. Without one, a probability above
     ``threshold`` blocks. An address that is null or has no ``://`` has an empty host and path and is
-    scored like any other. Rows are independent, so repeated ones repeat; nothing is shuffled.
+    scored like any other, and one of any length is measured whole. Rows are independent, so repeated ones
+    repeat and an empty table gives none; nothing is shuffled.
     """
-    scored = classifier.score(pages.select("page_id", "url")).withColumn("fitting", _fitting_rule(rules))
+    addresses = pages.select("page_id", "url", _host().alias("host"), _url_part(2).alias("path"))
+    scored = classifier.score(addresses).withColumn("fitting", _fitting_rule(rules))
     learned = F.when(F.col("block_probability") > threshold, "block").otherwise("allow")
     return scored.select(
         "page_id",

@@ -3,7 +3,8 @@
 import pytest
 
 from tallygrove.llm import queries
-from tallygrove.llm.corpus import SCHEMAS
+from tallygrove.llm.corpus import SCHEMAS, read_corpus_table
+from tallygrove.llm.url_filter import label_by_host_words
 from tests.comparing import rows_of_plans
 from tests.llm.made_up import ODD_TEXTS, text_of, with_clashing_columns
 
@@ -16,15 +17,26 @@ TABLES = {
     "benchmark": [(None, ITEM), (1, None)],
     "pages": [(None, None, None), *[(1, "http://casino.example/", None)] * 2],
     "embeddings": [(None, [0.5] * 8, None), (1, None, 1), (2, [None] * 8, 1), *[(3, [-1.0] * 8, 1)] * 2],
+    "package_files": [(None, None), *[(1, "MIT License")] * 2],
+    "license_catalog": [(None, "one"), ("Blank", None), *[("Own", ITEM)] * 2],
 }
+
+
+def crawl_verdicts(spark, data_dir):
+    pages = read_corpus_table(spark, data_dir, "pages")
+    return queries.url_verdicts(pages, label_by_host_words(pages))
+
+
 ROWS = {
     queries.source_mixture: len(DOCUMENTS),
     queries.near_duplicate_groups: len(DOCUMENTS),
     queries.token_file_index: len(DOCUMENTS),
     queries.quality_scores: len(DOCUMENTS),
     queries.benchmark_leaks: 1,
-    queries.url_verdicts: 3,
-    queries.document_licenses: len(DOCUMENTS) - 1,
+    queries.similar_benchmark_passages: 1,
+    crawl_verdicts: 3,
+    queries.stated_licenses: len(DOCUMENTS) - 1,
+    queries.document_licenses: len(DOCUMENTS) + 1,
     queries.quality_outliers: len(DOCUMENTS),
     queries.personal_data_report: len(DOCUMENTS),
     queries.secret_report: len(DOCUMENTS),
@@ -32,7 +44,7 @@ ROWS = {
     queries.similar_document_groups: len(DOCUMENTS),
     queries.embedding_codes: 3,
 }
-MAY_BE_NULL = "doc_id page_id item_id component_id held_out source rule licenses digest distance".split()
+MAY_BE_NULL = "doc_id page_id item_id component_id held_out source rule licenses fragments digest distance".split()
 
 
 @pytest.mark.parametrize("filled", [True, False], ids=["odd", "empty"])

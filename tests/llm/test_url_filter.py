@@ -3,13 +3,14 @@
 import math
 import random
 
+import numpy as np
 import pytest
 
 from tallygrove.llm.boosting import BoostedTrees, BoostingSettings
-from tallygrove.llm.corpus import constant_table
+from tallygrove.llm.corpus import constant_table, read_corpus_table
 from tallygrove.llm.queries import URL_RULES, url_verdicts
-from tallygrove.llm.url_filter import UrlClassifier, UrlRule, describe_urls, judge_urls
-from tests.llm.made_up import prose, with_clashing_columns
+from tallygrove.llm.url_filter import UrlClassifier, UrlRule, describe_urls, judge_urls, label_by_host_words
+from tests.llm.made_up import assert_passed_through, prose, with_clashing_columns
 
 
 def pages(spark, urls):
@@ -36,6 +37,7 @@ def test_the_longest_fitting_rule_decides_and_odd_addresses_are_allowed(spark):
     source = with_clashing_columns(pages(spark, cases))
     found = judge_urls(source.union(source), untrained, rules).orderBy("page_id").collect()
     assert [row[1:5] for row in found[::2]] == [row[1:5] for row in found[1::2]] == list(cases.values())
+    assert len(assert_passed_through(untrained.score(source).drop("block_probability"), source)) == len(cases)
     assert judge_urls(source.limit(0), untrained).collect() == []
 
 
@@ -52,6 +54,35 @@ def test_a_first_tree_takes_the_newton_step_of_each_side(spark):
     assert tree.values == pytest.approx({2: -0.5 * 10 / 6, 3: 0.5 * 10 / 6})
 
 
+def plain_boosting(values, labels, settings):
+    """The fitted probabilities, from trying every threshold of every feature on the rows themselves."""
+
+    def steps(rows, depth, gradient, curvature):
+        def worth(part):
+            return gradient[part].sum() ** 2 / (curvature[part].sum() + settings.penalty) / 2
+
+        lefts = [rows & (column <= value) for column in values.T for value in np.unique(column[rows])]
+        left = max(lefts, key=lambda part: worth(part) + worth(rows & ~part))
+        if depth < settings.depth and worth(left) + worth(rows & ~left) - worth(rows) > settings.min_gain:
+            return sum(steps(side, depth + 1, gradient, curvature) for side in (left, rows & ~left))
+        return rows * -settings.learning_rate * gradient[rows].sum() / (curvature[rows].sum() + settings.penalty)
+
+    log_odds = np.full(len(labels), math.log((labels.sum() + 0.5) / (len(labels) - labels.sum() + 0.5)))
+    for _ in range(settings.trees):
+        chance = 1 / (1 + np.exp(-log_odds))
+        log_odds += steps(np.ones(len(labels), bool), 0, chance - labels, chance * (1 - chance))
+    return 1 / (1 + np.exp(-log_odds))
+
+
+def test_boosting_equals_a_plain_version(spark):
+    draw, settings = np.random.default_rng(2), BoostingSettings(trees=4, depth=2)
+    values = draw.integers(0, 8, (400, 3))
+    labels = values[:, 0] * values[:, 1] - 3 * values[:, 2] + draw.normal(0, 6, 400) > 0
+    examples = spark.createDataFrame(zip(*values.T.tolist(), labels.tolist()), "a int, b int, c int, label boolean")
+    fitted = examples.select(BoostedTrees.fit(examples.checkpoint(), ["a", "b", "c"], settings).probability())
+    assert [chance for (chance,) in fitted.collect()] == pytest.approx(plain_boosting(values, labels, settings), 1e-5)
+
+
 def test_trees_learn_an_interaction_that_holds_on_unseen_addresses(spark):
     def example(seed):
         draw = random.Random(seed)
@@ -67,5 +98,8 @@ def test_trees_learn_an_interaction_that_holds_on_unseen_addresses(spark):
 
 
 def test_only_spam_hosts_of_the_sample_crawl_are_blocked_without_a_rule(spark, medium_dir):
-    unruled = url_verdicts(spark, medium_dir).where("rule IS NULL").collect()
-    assert {row.page_id for row in unruled if row.verdict == "block"} == {r.page_id for r in unruled if "-" in r.host}
+    crawl = read_corpus_table(spark, medium_dir, "pages").select("page_id", "url")
+    labels, unseen = label_by_host_words(crawl), ["http://my-school.example.net/", "http://casino.example.net/"]
+    unruled = url_verdicts(crawl.union(pages(spark, unseen)), labels).where("rule IS NULL").collect()
+    spam = ("casino", "pills", "bets", "ads-", "adult", "spam")
+    assert all((row.verdict == "block") == any(word in row.host for word in spam) for row in unruled)
