@@ -79,6 +79,7 @@ class Mixture:
 
         Null is a value like any other, and a value without a weight is left out. A null or empty text has
         no words; a cell of only such texts is left out. Repeated rows each count, and get equal copies.
+        Texts of any length count whole, and an empty table gives an empty mix.
         Targets that contradict each other, or more than ``MAX_TARGETS`` of them, raise a ``ValueError``.
         """
         by = tuple(weights)

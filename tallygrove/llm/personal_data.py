@@ -148,7 +148,8 @@ def find_personal_data(documents: DataFrame, recognizers: Sequence[Recognizer] =
     """For each row its ``doc_id``, the ``spans`` of personal data in order, and the ``redacted`` text.
 
     Rows are independent, so repeated rows and null ids come back as they are. A null or empty text has no
-    spans and stays unchanged. Spans of different kinds may overlap.
+    spans and stays unchanged. Spans of different kinds may overlap. Texts of any length are scanned whole,
+    and an empty table gives no rows.
     """
     found = documents.select("doc_id", "text", personal_spans(text_or_empty(), recognizers).alias("spans"))
     return found.select("doc_id", "spans", redacted(F.col("text"), F.col("spans")).alias("redacted"))

@@ -66,7 +66,10 @@ class QualityClassifier:
         return F.arrow_udf(probabilities, "double")(text)
 
     def keep_good(self, documents: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
-        """The rows whose text scores at least ``min_score``. Repeated rows stay or go together."""
+        """The rows whose text scores at least ``min_score``.
+
+        Texts of any length are scored whole. Repeated rows stay or go together, and an empty table stays empty.
+        """
         return documents.where(self.score(F.col("text")) >= min_score)
 
 

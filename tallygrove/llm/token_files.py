@@ -21,6 +21,7 @@ from tallygrove.llm.batches import in_portions, starts_of
 from tallygrove.llm.corpus import text_hash
 from tallygrove.llm.encoder import Encoder
 from tallygrove.operators.ranking import running_totals
+from tallygrove.sources.paths import SharedPath
 
 _ENCODED = [
     StructField("offset", LongType()),
@@ -69,7 +70,8 @@ def write_tokens(
     ``tokenizer_file`` is a ``tokenizers`` definition on the submitting machine. The ``metadata`` columns are
     stored as the fields of a column of that name. A null or empty text gives ``end_id`` alone. Every row is
     written, repeated ones too; null ids come last, and equal ids in the order of their texts' hashes.
-    Bytes that are not UTF-8 are encoded as the replacement character.
+    Bytes that are not UTF-8 are encoded as the replacement character. Texts of any length are encoded whole, and
+    an empty table gives a folder without rows.
     """
     spark = documents.sparkSession
     extras = [F.struct(*metadata).alias("metadata")] if metadata else []
@@ -94,6 +96,17 @@ def write_tokens(
 
     tokens = ordered.mapInArrow(encode, schema).withColumn("shard", F.spark_partition_id())
     tokens.write.options(**layout.writer_options()).parquet(f"{folder}/tokens")
+    index_shards(spark, folder)
+
+
+def lacks_only_shards(spark: SparkSession, folder: str) -> bool:
+    """Whether ``write_tokens`` was stopped after all tokens were written."""
+    root = SharedPath(spark, folder)
+    return (root / "tokens" / "_SUCCESS").exists() and not (root / "shards").exists()
+
+
+def index_shards(spark: SparkSession, folder: str) -> None:
+    """Complete a folder whose tokens are written, by noting where each shard starts."""
     sizes = spark.read.parquet(f"{folder}/tokens").groupBy("shard").agg(F.sum("n_tokens").alias("tokens"))
     shards = running_totals(sizes, [], ["shard"], ["tokens"])
     shards.select("shard", F.col("tokens_before").alias("shard_start"), "tokens").write.parquet(f"{folder}/shards")

@@ -1,11 +1,15 @@
 import random
-from collections import Counter
+from collections import Counter, defaultdict
+from itertools import cycle
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from tallygrove.llm.corpus import read_corpus_table
 from tallygrove.llm.mixing import Mixture, capped_shares
 from tallygrove.llm.queries import plan_source_mixture, source_mixture
+from tests.comparing import assert_rows
 from tests.llm.made_up import ODD_TEXTS, assert_passed_through, documents, with_clashing_columns
 
 
@@ -71,3 +75,26 @@ def test_each_sample_source_is_within_half_a_document_of_its_target(spark, mediu
         own = [row for row in rows if row.source == source]
         assert own[0].source_size == sum(row.size for row in own)
         assert abs(sum(row.taken for row in own) - target) <= max(row.size for row in own) / 2 + 1
+
+
+def test_the_mix_equals_a_plain_version_document_by_document(spark, medium_dir, tmp_path):
+    long = documents(spark, [(-1, "many words " * 100_000, "en", None)])
+    table = read_corpus_table(spark, medium_dir, "documents").union(long)
+    table.write.parquet(str(tmp_path / "documents.parquet"))
+    by_source = defaultdict(list)
+    for row in table.orderBy(F.xxhash64(F.lit(1), "doc_id", "text")).collect():
+        by_source[row.source].append((row.doc_id, len(row.text.encode().split())))
+    sizes = {source: sum(size for _, size in rows) for source, rows in by_source.items()}
+    weights, targets = dict(zip([*sorted(sizes.keys() - {None}), None], cycle((1, 2, 3)))), {}
+    while weights:
+        per_weight = (sum(sizes.values()) - sum(targets.values())) / sum(weights.values())
+        full = {source: 3.0 * sizes[source] for source in weights if weights[source] * per_weight > 3 * sizes[source]}
+        targets |= full or {source: weight * per_weight for source, weight in weights.items()}
+        weights = {source: weight for source, weight in weights.items() if source not in targets}
+    expected = []
+    for source, rows in by_source.items():
+        copies, spare = divmod(round(targets[source]), sizes[source])
+        for doc_id, size in rows:
+            expected.append((doc_id, size, sizes[source], targets[source], size * (copies + (size / 2 < spare))))
+            spare -= size
+    assert_rows(source_mixture(spark, str(tmp_path)).drop("source", "rate", "copies"), expected)

@@ -4,6 +4,7 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
+from tallygrove.llm import token_files
 from tallygrove.llm.corpus import read_corpus_table
 from tallygrove.llm.queries import TOKENIZER_FILE
 from tallygrove.llm.token_files import read_tokens
@@ -63,3 +64,19 @@ def test_a_second_build_reuses_the_finished_stages(spark, small_dir, tmp_path, m
         rows = read_tokens(spark, output).orderBy("start").collect()
         assert [(row.doc_id, row.ids[-1], len(row.metadata)) for row in rows] == [(n, 50256, 2) for n in range(3)]
     assert runs == [small_dir]
+
+
+def test_a_build_that_stopped_after_its_tokens_adds_only_the_shards(spark, small_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[-1:])
+    tokenizer, output = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE), tmp_path / "out"
+
+    def build():
+        corpus_pipeline.build_corpus(spark, small_dir, str(tmp_path / "work"), str(output), tokenizer, 50256)
+
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(token_files, "index_shards", lambda *_: 1 / 0)
+        build()
+    written = sorted((output / "tokens").iterdir())
+    build()
+    assert sorted((output / "tokens").iterdir()) == written
+    assert read_tokens(spark, str(output)).count() == read_corpus_table(spark, small_dir, "documents").count()

@@ -51,6 +51,25 @@ def test_gradients_equal_finite_differences():
         assert change == pytest.approx(2 * np.sum(gradient * step), rel=1e-4), name
 
 
+def test_scores_equal_a_plain_pass_over_one_passage_at_a_time(spark):
+    draw = np.random.default_rng(2)
+    weights = {name: draw.normal(0, 0.4, values.shape) for name, values in initial_weights(1).items()}
+
+    def plain_score(text):
+        bag, pooled, raised = describe_passages(pa.array([text], pa.string())), 0, 0
+        for features, words in zip(bag.features, bag.words):
+            inputs = np.concatenate([features, weights["embeddings"][words].mean(axis=0)])
+            hidden = np.tanh(inputs @ weights["encoder"] + weights["encoder_bias"])
+            gated = np.tanh(hidden @ weights["content"]) / (1 + np.exp(-hidden @ weights["gate"]))
+            share = np.exp(gated @ weights["attention"])
+            pooled, raised = pooled + share * hidden, raised + share
+        return 1 / (1 + np.exp(-pooled / raised @ weights["output"] - weights["output_bias"][0]))
+
+    texts = [*ODD_TEXTS, *(with_spam(n, n, 0) for n in range(1, 20)), with_spam(20, 2000, 1999)]
+    scored = documents(spark, enumerate(texts)).select("doc_id", QualityClassifier(weights).score(F.col("text")))
+    assert [score for _, score in sorted(scored.collect())] == pytest.approx(list(map(plain_score, texts)), abs=1e-8)
+
+
 def test_attention_finds_the_one_passage_behind_a_label(spark):
     rows = [(n, text_of(n, 8 * PASSAGE_WORDS) if n % 2 else with_spam(n, 8, n % 7)) for n in range(300)]
     labels = labels_of(spark, [(n, n % 2) for n in range(300)] + [(1, 1), (2, None), (None, 0), (999, 0)])

@@ -7,15 +7,18 @@ import random
 import re
 import string
 from collections import Counter
+from itertools import pairwise
+from statistics import fmean
 
 import pytest
 from pyspark.sql import functions as F
 
 from tallygrove.llm import queries
 from tallygrove.llm.corpus import read_corpus_table
-from tallygrove.llm.markov import RandomnessModel
-from tallygrove.llm.personal_data import find_personal_data
+from tallygrove.llm.markov import ALPHABET, RandomnessModel
+from tallygrove.llm.personal_data import IMPERSONAL_WORDS, RECOGNIZERS, find_personal_data
 from tallygrove.llm.secret_scan import find_secrets, labelled_samples
+from tests.comparing import assert_rows
 from tests.llm.made_up import ODD_TEXTS, documents, plan_of, text_of, with_clashing_columns
 
 
@@ -23,10 +26,10 @@ def digits_of(value):
     return [int(char) for char in value if char in string.digits]
 
 
-def is_card(match):
+def is_card(match, lengths=range(16, 20)):
     digits = digits_of(match[0])[::-1]
     checksum = sum(sum(divmod(digit * (1 + place % 2), 10)) for place, digit in enumerate(digits))
-    return 16 <= len(digits) <= 19 and checksum % 10 == 0
+    return len(digits) in lengths and checksum % 10 == 0
 
 
 PERSONAL = {
@@ -83,6 +86,64 @@ def test_spans_of_jumbled_fragments_equal_those_of_the_plain_patterns(spark, sca
         assert sorted(span for span in found[number] if span[0] in kinds) == sorted(plain_spans(text, kinds))
 
 
+def plain_outermost(spans, lasting):
+    """``(start, end, kind, score)`` without the spans of other kinds that an earlier or wider one covers."""
+    ordered = sorted(spans, key=lambda span: (span[0], -span[1], span[2] not in lasting, span[2]))
+    return [
+        span
+        for place, span in enumerate(ordered)
+        if span[2] in lasting or all(span[1] > earlier[1] for earlier in ordered[:place])
+    ]
+
+
+def test_all_personal_spans_and_their_scores_equal_a_plain_version(spark):
+    def is_iban(match):
+        compact = match[0].replace(" ", "")
+        return int("".join(str(int(char, 36)) for char in compact[4:] + compact[:4])) % 97 == 1
+
+    kinds = PERSONAL | {
+        "iban": (r"\b[A-Z]{2}[0-9]{2}( ?[A-Z0-9]{4}){2,7}( ?[A-Z0-9]{1,3})?\b", is_iban),
+        "short_card": (PERSONAL["card"][0], lambda match: is_card(match, range(13, 16))),
+        "ssn": (r"(?<![\w-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![\w-])", bool),
+        "local_phone": (r"(?<![\w+])[(0-9][ ().0-9-]{7,18}[0-9]\b", lambda match: 9 <= len(digits_of(match[0])) <= 11),
+    }
+
+    def scored(text):
+        for kind, start, end in plain_spans(text, kinds):
+            own = next(recognizer for recognizer in RECOGNIZERS if recognizer.kind == kind)
+            near = set(re.findall("[a-z]+", f"{text[max(start - 40, 0) : start]} {text[end : end + 20]}".lower()))
+            evidence = bool(near & set(own.context)) - bool(near & set(IMPERSONAL_WORDS))
+            if (score := round(min(own.score + 0.3 * evidence, 1.0), 2)) >= 0.5:
+                yield start, end, kind, score
+
+    bits = "SSN,call,Amex,order,bank,and then,😀,123-45-6789,000-45-6789,378282246310005,(555) 010-2345".split(",")
+    bits += ["GB82 WEST 1234 5698 7654 32", "GB83WEST12345698765432", *PERSONAL_BITS[-7:]]
+    texts = ["".join(bit + " ;"[len(bit) * n % 2] for bit in random.Random(n).choices(bits, k=20)) for n in range(200)]
+    expected = [(n, plain_outermost(scored(text), PERSONAL)) for n, text in enumerate(texts)]
+    assert {span[2] for _, spans in expected for span in spans} == set(kinds)
+    assert_rows(find_personal_data(documents(spark, enumerate(texts))).select("doc_id", "spans"), expected)
+
+
+def test_all_secret_spans_and_their_scores_equal_a_plain_version(spark, model):
+    def ratio(value):
+        steps = pairwise(ALPHABET.index(char) for char in value if char in ALPHABET)
+        return fmean([model.log_ratios[first * len(ALPHABET) + second] for first, second in steps] or [0])
+
+    def scored(text):
+        for kind, (pattern, is_valid) in SECRET.items():
+            for match in filter(is_valid, re.finditer(pattern, text)):
+                yield *match.span(), kind, ratio(match[2 if kind == "assign" else 0])
+        for match in re.finditer("[A-Za-z0-9+/_-]{16,}={0,2}", text):
+            if re.search("[A-Za-z]", match[0]) and len(set(match[0])) >= 6 and ratio(match[0]) >= 0.5:
+                yield *match.span(), "random", ratio(match[0])
+
+    bits = [*SECRET_BITS, "qZ3x+Vk9", "request_handler", "XXXXXXXX", " ", " "]
+    texts = ["".join(random.Random(seed).choices(bits, k=60)) for seed in range(200)]
+    expected = [(n, *span) for n, text in enumerate(texts) for span in plain_outermost(scored(text), SECRET)]
+    assert {span[3] for span in expected} == {*SECRET, "random"}
+    assert_rows(find_secrets(documents(spark, enumerate(texts)), model).select("doc_id", F.inline("spans")), expected)
+
+
 def test_odd_rows_come_back_unchanged_from_one_projection(spark, scan):
     runs = ["1 " * 100_000, "z" * 300_000 + "@", "+1" + "(" * 100_000]
     rows = [*enumerate([*ODD_TEXTS[:5], *runs]), (None, "no id"), (None, "no id")]
