@@ -16,7 +16,7 @@ from tallygrove.llm.corpus import read_corpus_table
 from tallygrove.llm.decontamination import decontaminate
 from tallygrove.llm.near_duplicates import drop_near_duplicates
 from tallygrove.llm.queries import fit_quality_classifier, plan_source_mixture, through_token_files
-from tallygrove.llm.token_files import write_tokens
+from tallygrove.llm.token_files import index_shards, lacks_only_shards, write_tokens
 from tallygrove.session import build_session
 from tallygrove.sources.tables import table_path
 
@@ -40,7 +40,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop every row whose text holds an item of the benchmark in ``sf_dir``, even if its id is null or repeated.
 
-    Null and empty texts stay.
+    Null and empty texts stay, and so do those that hold only items of under five words, which occur by chance.
     """
     return decontaminate(spread(docs), read_corpus_table(spark, sf_dir, "benchmark"))
 
@@ -86,6 +86,9 @@ def build_corpus(spark: SparkSession, tables: str, work: str, output: str, token
     Each stage's documents are kept in ``work``, and a rerun on the same input goes on after the last finished one.
     """
     stored = Stages(spark, work, [table_path(tables, name) for name in ("documents", "labels", "benchmark")])
+    if all(stored.is_finished(name) for name, _ in STAGES[:-1]) and lacks_only_shards(spark, output):
+        index_shards(spark, output)
+        return
     docs = read_corpus_table(spark, tables, "documents")
     for name, stage in STAGES[:-1]:
         docs = stored.table(name, partial(stage, spark, docs, tables))
