@@ -92,6 +92,12 @@ def label_by_host_words(pages: DataFrame, words: Sequence[str] = UNWANTED_HOST_W
     return pages.select("url", _host().rlike(_as_whole_words(words)).alias("blocked"))
 
 
+def split_by_host(labelled: DataFrame, held_out_share: float = 0.2, seed: int = 1) -> tuple[DataFrame, DataFrame]:
+    """Addresses to learn from and addresses to assess on. Those of one host are alike, so they stay together."""
+    is_held_out = F.xxhash64(F.lit(seed), _host()) / 2.0**64 + 0.5 < held_out_share
+    return labelled.where(~is_held_out), labelled.where(is_held_out)
+
+
 @dataclass(frozen=True)
 class UrlClassifier:
     suffixes: Lookup
@@ -124,6 +130,17 @@ class UrlClassifier:
         described = _with_suffix_statistics(describe_urls(urls.drop("block_probability")), self.suffixes)
         return described.select("row.*", self.trees.probability().alias("block_probability"))
 
+    def assess(self, labelled: DataFrame, threshold: float = 0.5) -> DataFrame:
+        """One row of ``(addresses, hosts, precision, recall)`` for blocking among rows of ``(url, blocked)``."""
+        is_caught, is_unwanted = F.col("block_probability") > threshold, F.col("blocked")
+        rightly_caught = F.count_if(is_caught & is_unwanted)
+        return self.score(labelled.select("url", "blocked").dropna()).agg(
+            F.count("*").alias("addresses"),
+            F.count_distinct(_host()).alias("hosts"),
+            F.try_divide(rightly_caught, F.count_if(is_caught)).alias("precision"),
+            F.try_divide(rightly_caught, F.count_if(is_unwanted)).alias("recall"),
+        )
+
 
 def _with_suffix_statistics(described: DataFrame, suffixes: Lookup) -> DataFrame:
     return suffixes.attach(described).fillna(0, subset=_SUFFIX_FEATURES)

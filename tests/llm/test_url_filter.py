@@ -2,14 +2,22 @@
 
 import math
 import random
+from dataclasses import replace
 
 import numpy as np
 import pytest
 
-from tallygrove.llm.boosting import BoostedTrees, BoostingSettings
+from tallygrove.llm.boosting import BoostedTrees, BoostingSettings, Tree
 from tallygrove.llm.corpus import constant_table, read_corpus_table
 from tallygrove.llm.queries import URL_RULES, url_verdicts
-from tallygrove.llm.url_filter import UrlClassifier, UrlRule, describe_urls, judge_urls, label_by_host_words
+from tallygrove.llm.url_filter import (
+    UrlClassifier,
+    UrlRule,
+    describe_urls,
+    judge_urls,
+    label_by_host_words,
+    split_by_host,
+)
 from tests.llm.made_up import assert_passed_through, prose, with_clashing_columns
 
 
@@ -97,6 +105,19 @@ def test_trees_learn_an_interaction_that_holds_on_unseen_addresses(spark):
     assert sum((row.verdict == "block") == unseen[row.page_id]["blocked"] for row in verdicts) >= 0.98 * len(unseen)
 
 
+def test_precision_and_recall_come_from_hosts_that_were_held_out_whole(spark):
+    cases = [(host, page) for host in range(60) for page in range(3)]
+    records = ({"url": f"http://H{host}.test/{'a/' * page}", "blocked": (host + page) % 4 > 1} for host, page in cases)
+    learned, held_out = split_by_host(constant_table(spark, records, "url string, blocked boolean"))
+    hosts = [{row.url.split("/")[2] for row in side.collect()} for side in (learned, held_out)]
+    assert not hosts[0] & hosts[1] and 5 < len(hosts[1]) < 20 and sum(map(len, hosts)) == 60
+
+    blocks_deep_paths = BoostedTrees(0.0, (Tree({1: ("path_depth", 0.0)}, {2: -1.0, 3: 1.0}),))
+    figures = replace(UrlClassifier.fit(learned.limit(0)), trees=blocks_deep_paths).assess(held_out).first()
+    caught, unwanted = np.array([(row.url.endswith("a/"), row.blocked) for row in held_out.collect()]).T
+    assert figures == pytest.approx((len(caught), len(hosts[1]), unwanted[caught].mean(), caught[unwanted].mean()))
+
+
 def test_only_spam_hosts_of_the_sample_crawl_are_blocked_without_a_rule(spark, medium_dir):
     crawl = read_corpus_table(spark, medium_dir, "pages").select("page_id", "url")
     labels, unseen = label_by_host_words(crawl), ["http://my-school.example.net/", "http://casino.example.net/"]
