@@ -42,6 +42,8 @@ GROUP_BYTES = 160 * 1024**2
 MAX_SLOTS = 2**22
 
 _SLOTS_PER_GROUP = 64
+# Every task has a weight for most slots, so those travel in packs rather than as a row each.
+_SLOTS_PER_PACK = 512
 # A suffix weighs this much besides the copies of its words that a task holds at once.
 _SUFFIX_BYTES = 150
 _WORD_COPIES = 3
@@ -55,6 +57,7 @@ _BLANKS = b" \t"
 _IS_STOP = np.isin(np.arange(256), list(_STOPS))
 _IS_WORD = ~np.isin(np.arange(256), list(_STOPS + _BLANKS))
 
+_WEIGHT_SCHEMA = "first_slot long, weights binary"
 _PACK_SCHEMA = "group long, root string, words binary, counts binary, prefix_words binary"
 _COUNT_SCHEMA = "root string, phrase binary, n_words int, count long"
 
@@ -137,10 +140,11 @@ def plan_groups(texts: DataFrame, depth: int, group_bytes: int = GROUP_BYTES) ->
     while too_heavy and len(plan.levels) < depth:
         shared = spark.sparkContext.broadcast(tuple(plan))
         weigh = partial(_weigh_slots, depth=depth, slots=slots, plan=shared)
-        summed = texts.mapInArrow(weigh, "slot long, weight long").groupBy("slot").sum("weight").toArrow()
-        shared.destroy()
+        shares = texts.mapInArrow(weigh, _WEIGHT_SCHEMA).repartition("first_slot").sortWithinPartitions("first_slot")
         weights = np.zeros(slots, np.int64)
-        weights[summed[0].to_numpy()] = summed[1].to_numpy()
+        for first, pack in shares.mapInArrow(_sum_weights, _WEIGHT_SCHEMA).collect():
+            weights[first : first + _SLOTS_PER_PACK] = np.frombuffer(pack, np.int64)
+        shared.destroy()
         level = _pack_slots(weights, budget, plan.groups)
         plan = Plan((*plan.levels, level), max(plan.groups, int(level.max()) + 1))
         too_heavy = int(weights[weights > budget].sum())
@@ -197,7 +201,15 @@ def _weigh_slots(
         suffixes = suffixes_of(batch, depth)
         groups, _, hashes = Plan(*plan.value).place(suffixes)
         np.add.at(weights, _slots_of(hashes, slots), suffix_weights(suffixes) * (groups == _LENGTHEN))
-    yield pa.record_batch({"slot": np.flatnonzero(weights), "weight": weights[weights > 0]})
+    firsts = np.arange(0, slots, _SLOTS_PER_PACK)
+    packs = pa.record_batch({"first_slot": firsts, "weights": as_packs(weights, firsts)})
+    yield packs.filter(np.add.reduceat(weights, firsts) > 0)
+
+
+def _sum_weights(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for first, arriving in runs_of(batches, "first_slot"):
+        weights = sum(unpacked(packs["weights"], np.int64).reshape(len(packs), -1).sum(axis=0) for packs in arriving)
+        yield pa.record_batch({"first_slot": [first], "weights": [weights.tobytes()]})
 
 
 def _branch(nodes: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
