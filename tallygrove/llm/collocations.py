@@ -49,12 +49,13 @@ def mine_collocations(
     root = F.coalesce(F.col("lang").cast("string"), F.lit(UNKNOWN_LANGUAGE)).alias("root")
     texts = documents.select(root, text_or_empty().alias("text"))
     counts = count_phrases(texts, settings.max_words, settings.min_count, group_bytes)
-    lookup = Lookup(counts.select("root", "phrase", F.col("count").alias("found")), ["root", "phrase"])
+    cut, n_words = F.col("cut"), F.col("n_words")
+    parts = counts.where(n_words < settings.max_words).select("root", "phrase", F.col("count").alias("found"))
+    lookup = Lookup(parts, ["root", "phrase"])
 
     def with_count_of(rows: DataFrame, phrase: Column, name: str) -> DataFrame:
         return lookup.fetch(rows, {"root": F.col("root"), "phrase": phrase}, "found", name)
 
-    cut, n_words = F.col("cut"), F.col("n_words")
     candidates = _unabsorbed(counts.where(n_words >= 2), settings.absorbing_percent)
     cuts = candidates.withColumn("cut", F.explode(F.sequence(F.lit(1), n_words - 1)))
     cuts = with_count_of(cuts, _part(F.lit(1), cut), "left_count")
@@ -66,7 +67,8 @@ def mine_collocations(
     order = [F.desc("score"), F.desc("count"), "phrase"]
     ranked = number_rows_within(weakest.select("root", "phrase", "count", "weakest.*"), ["root"], order)
     best = ranked if settings.top is None else ranked.where(F.col("rank") <= settings.top)
-    return with_count_of(best, F.lit(""), "total_words").select(
+    sizes = Lookup(counts.where(n_words == 0).select("root", F.col("count").alias("total_words")), ["root"])
+    return sizes.attach(best).select(
         F.col("root").alias("lang"), "rank", "phrase", "count", "left_count", "right_count", "total_words", "score"
     )
 
