@@ -11,6 +11,8 @@ from tallygrove.functions.literals import pick
 from tallygrove.functions.numbers import finite
 
 NOISE = 1e-12
+# A task holds about ten dense squares, which is some 300 MB at this width.
+MAX_DENSE_COLUMNS = 2_000
 
 _SUMS = ("n", "sum_x", "sum_y", "sum_xx", "sum_yy", "sum_xy")
 
@@ -22,6 +24,8 @@ def correlation_matrix(rows: DataFrame, columns: Mapping[str, Column]) -> DataFr
     sums; one SQL aggregate per pair would be far slower beyond a dozen columns. ``rows`` is read twice.
     """
     names, width = list(columns), len(columns)
+    if width > MAX_DENSE_COLUMNS:
+        raise ValueError(f"{width:,} columns are too many for a dense matrix: use strong_correlations")
     vectors = rows.select(F.array(*columns.values()).cast("array<double>").alias("values"))
     # Measuring from each column's minimum keeps the sums small, and those of a constant column exactly 0.
     minima = vectors.select(F.posexplode("values")).groupBy("pos").agg(F.min(finite(F.col("col"))))

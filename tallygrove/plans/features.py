@@ -8,9 +8,13 @@ from pyspark.sql import functions as F
 from tallygrove.cluster import new_folder
 from tallygrove.functions.literals import pick
 from tallygrove.jobs import features as jobs
+from tallygrove.jobs.full_vocabulary import store_sparse_matrices
 from tallygrove.models.features import TERM, TrainingSet
+from tallygrove.models.sparse_features import to_cells
+from tallygrove.operators.columns import stack_tables
 from tallygrove.plans import sql_parts as sql
 from tallygrove.sources.tables import read_table, table_path
+from tallygrove.sources.versioned import read_output
 
 
 def input_paths(data_dir: str) -> Sequence[str]:
@@ -71,9 +75,7 @@ _VERDICTS = f"""{sql.KEYWORD_COUNTS},
             SELECT *, unnest((SELECT list_distinct(flatten(list(tags))) FROM tagged WHERE dataset = 'training')) AS tag
             FROM tagged)),
     verdicts AS (
-        SELECT predictor, count(*) AS distinct_values, max(n) AS top_count,
-               coalesce(list(n ORDER BY n DESC)[2], 0) AS second_count,
-               distinct_values = 1 OR (top_count > 19 * second_count AND 10 * distinct_values <= sum(n)) AS dropped
+        SELECT predictor, {sql.VARIANCE_RULE}
         FROM (SELECT predictor, value, count(*) AS n FROM valued WHERE dataset = 'training' GROUP BY ALL)
         GROUP BY predictor)"""
 
@@ -148,3 +150,24 @@ ONE_HOT_ENCODE_SQL = f"""WITH {sql.DOCUMENTS},
     SELECT dataset, id, (SELECT count(*) FROM levels)::INT AS width,
            coalesce(list(indicator ORDER BY indicator) FILTER (indicator IS NOT NULL), []) AS hot_indices
     FROM cells LEFT JOIN levels USING (turn, level) GROUP BY dataset, id"""
+
+
+def sparse_vector_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stem count and indicator of both tables, stored as MLlib vectors and unfolded from those again."""
+    folder = new_folder(spark, "vectors")
+    store_sparse_matrices(spark, *input_paths(data_dir), folder)
+    predictors = read_output(spark, folder, "predictors")
+    matrices = {
+        dataset: read_output(spark, folder, f"{dataset}_matrix").withColumnRenamed(key, "id")
+        for dataset, key in (("training", "record_id"), ("scoring", "problem_id"))
+    }
+    return stack_tables({dataset: to_cells(rows, "id", predictors) for dataset, rows in matrices.items()}, "dataset")
+
+
+SPARSE_VECTOR_CELLS_SQL = f"""WITH {sql.STEMS}, {sql.DOCUMENTS},
+    cells AS (
+        SELECT dataset, id, 'term' AS source, stem AS level FROM stems SEMI JOIN documents USING (dataset, id)
+        UNION ALL SELECT dataset, id, source, level
+        FROM documents UNPIVOT (level FOR source IN (company, state, zip_code)))
+    SELECT dataset, id, source, level, count(*)::DOUBLE AS value
+    FROM cells SEMI JOIN (FROM cells WHERE dataset = 'training') USING (source, level) GROUP BY ALL"""

@@ -163,6 +163,11 @@ KEYWORD_COUNTS = f"""{KEYWORDS}, {DOCUMENTS},
         FROM (SELECT *, (SELECT coalesce(list(stem ORDER BY stem), []) FROM vocabulary) AS terms FROM documents)
         LEFT JOIN (SELECT dataset, id, list(stem) AS found FROM stems GROUP BY ALL) USING (dataset, id))"""
 
+# The near-zero-variance rule as aggregates over the number of rows ``n`` of each of a predictor's values.
+VARIANCE_RULE = """count(*) AS distinct_values, max(n) AS top_count,
+    coalesce(list(n ORDER BY n DESC)[2], 0) AS second_count,
+    distinct_values = 1 OR (top_count > 19 * second_count AND 10 * distinct_values <= sum(n)) AS dropped"""
+
 # ``means(experiment, sample_id, sample_mean)`` of the complete samples.
 MEANS = """means AS MATERIALIZED (
     SELECT experiment, sample_id, avg(draw_value) AS sample_mean FROM sample_draws

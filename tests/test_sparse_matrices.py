@@ -15,11 +15,11 @@ from tallygrove.jobs.full_vocabulary import classify_by_full_vocabulary, store_s
 from tallygrove.models.naive_bayes import predict_without_own_fold
 from tallygrove.models.sparse_features import to_cells
 from tallygrove.operators.categories import indicator_numbers, one_hot_vectors
+from tallygrove.operators.correlation import correlation_matrix
 from tallygrove.operators.sparse_correlation import strong_correlations
 from tallygrove.operators.term_matrix import as_vectors, from_vectors
-from tallygrove.plans import sql_parts
 from tallygrove.plans.evaluation import kfold_split
-from tallygrove.plans.features import input_paths
+from tallygrove.plans.features import SPARSE_VECTOR_CELLS_SQL, input_paths
 from tallygrove.plans.models import full_vocabulary_classifier
 from tallygrove.sources.versioned import read_output
 from tests.comparing import assert_rows, executed_plan, run_sql, share_of_obvious_cases_right
@@ -49,13 +49,7 @@ def test_stored_matrices_hold_every_known_stem_and_level(spark, either_size, awk
     predictors = read_output(spark, str(tmp_path), "predictors")
     assert sorted(row["index"] for row in predictors.collect()) == list(range(predictors.count()))
     for dataset, key in (("training", "record_id"), ("scoring", "problem_id")):
-        expected = f"""WITH {sql_parts.STEMS}, {sql_parts.DOCUMENTS}, cells AS (
-                SELECT dataset, id, 'term' AS source, stem AS level FROM stems SEMI JOIN documents USING (dataset, id)
-                UNION ALL SELECT dataset, id, source, level
-                FROM documents UNPIVOT (level FOR source IN (company, state, zip_code)))
-            SELECT id, source, level, count(*)::DOUBLE FROM cells
-            SEMI JOIN (FROM cells WHERE dataset = 'training') USING (source, level)
-            WHERE dataset = '{dataset}' GROUP BY ALL"""
+        expected = f"SELECT * EXCLUDE (dataset) FROM ({SPARSE_VECTOR_CELLS_SQL}) WHERE dataset = '{dataset}'"
         matrix = read_output(spark, str(tmp_path), f"{dataset}_matrix")
         assert {type(row.features) for row in matrix.collect()} == {SparseVector}
         assert_rows(to_cells(matrix, key, predictors), run_sql(expected, awkward_dir)[1])
@@ -126,3 +120,5 @@ def test_a_matrix_of_sixty_thousand_terms_needs_no_dense_square(spark):
     terms = F.explode(F.expr("array('a' || id, 'b' || id, 'common' || id % 7)")).alias("stem")
     pairs = strong_correlations(spark.range(30_000).select("id", terms, F.lit(1).alias("occurrences")), "id", 30_000)
     assert_rows(pairs, [(f"a{n}", f"b{n}", 1.0, 1) for n in range(30_000)])
+    with pytest.raises(ValueError, match="too many for a dense matrix"):
+        correlation_matrix(spark.range(1), dict.fromkeys(map(str, range(60_000)), F.col("id")))
