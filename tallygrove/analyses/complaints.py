@@ -14,11 +14,19 @@ from tallygrove.functions.dates import SECONDS_PER_DAY, gap_seconds, parse_short
 from tallygrove.operators.columns import map_columns
 from tallygrove.operators.joins import natural_join
 from tallygrove.operators.quantiles import box_statistics
-from tallygrove.operators.ranking import largest_first, number_rows, number_rows_within, smallest_first, top_per_group
+from tallygrove.operators.ranking import (
+    largest_first,
+    latest_per_key,
+    number_rows,
+    number_rows_within,
+    smallest_first,
+    top_per_group,
+)
 from tallygrove.operators.terms import count_cleaned_words
 from tallygrove.sources.tables import CARD, MORTGAGE, STUDENT_LOAN, VEHICLE_LOAN
 
 DATE_COLUMNS = ("date_received", "date_sent_to_company")
+KNOWN_ON_RECEIPT = ("product", "issue", "company", "state", "zip_code", "submitted_via")
 RECENT_AFTER = datetime.date(2018, 1, 1)
 SEARCH_WORD = "student"
 # Word counts use the short stop list; modelling uses all lists together.
@@ -52,6 +60,23 @@ def typed_feed(feed: DataFrame) -> DataFrame:
     return with_dates(feed.withColumns(texts)).withColumns(derived).drop(*texts)
 
 
+def forwarding_cases(feed: DataFrame) -> DataFrame:
+    """Each current complaint with what is known on its receipt, and whether it was ``forwarded_late``, on a later day.
+
+    That is null if a date is unreadable or the two are the wrong way round. No narrative is shuffled.
+    """
+    described = with_dates(feed).select(
+        "complaint_id",
+        "exported_at",
+        *KNOWN_ON_RECEIPT,
+        "date_received",
+        F.weekday("date_received").alias("weekday"),
+        F.length("narrative").alias("narrative_length"),
+        F.when(delay_days() >= 0, delay_days() > 0).alias("forwarded_late"),
+    )
+    return latest_per_key(described, "complaint_id", "exported_at").drop("exported_at")
+
+
 def recent_counts(complaints: DataFrame, product: str = STUDENT_LOAN, after: datetime.date = RECENT_AFTER) -> DataFrame:
     """``(state, complaints, rank)`` for one product's complaints received strictly after a day."""
     recent = complaints.where((F.col("product") == product) & (F.col("date_received") > after))

@@ -18,6 +18,7 @@ from tallygrove.jobs import (
     imports,
     restaurants,
     sodium,
+    workflows,
 )
 from tallygrove.models.forest import ForestSettings
 from tallygrove.models.tree import TreeSettings
@@ -53,6 +54,9 @@ JOBS = {
     "correlate-terms": full_vocabulary.correlate_terms,
     "find-unseen-terms": full_vocabulary.find_unseen_terms,
     "predict-high-sodium": sodium.predict_high_sodium,
+    "tune-tree-workflow": workflows.tune_tree_workflow,
+    "fit-forest-workflow": workflows.fit_forest_workflow,
+    "apply-workflow": workflows.apply_workflow,
 }
 
 
@@ -78,7 +82,8 @@ def _parser() -> argparse.ArgumentParser:
                 command.add_argument(option, type=kind, default=parameter.default)
             else:
                 several = "+" if parameter.annotation == list[str] else None
-                command.add_argument(option, required=True, nargs=several, metavar="PATH")
+                shown = "COLUMN" if parameter.name in ("key", "label") else "PATH"
+                command.add_argument(option, required=True, nargs=several, metavar=shown)
     return parser
 
 

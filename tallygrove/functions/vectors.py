@@ -1,9 +1,11 @@
 """MLlib vectors made from lists and taken apart again, inside the JVM and without ever becoming dense."""
 
+from collections.abc import Sequence
+
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 # How MLlib's stored form marks a sparse vector.
 _SPARSE = 0
@@ -40,3 +42,18 @@ def vector_cells(vector: Column) -> Column:
     indices = F.coalesce(stored["indices"], F.transform(stored["values"], lambda _, place: place))
     cells = F.zip_with(indices, stored["values"], lambda at, value: F.struct(at.alias("index"), value.alias("value")))
     return F.filter(cells, lambda cell: cell["value"] != 0)
+
+
+def with_entry_names(vector: Column, name: str, entries: Sequence[str]) -> Column:
+    """The column under a name, with those of its entries in the metadata where MLlib keeps them."""
+    listed = {"attrs": {"numeric": [{"idx": at, "name": entry} for at, entry in enumerate(entries)]}} if entries else {}
+    return vector.alias(name, metadata={"ml_attr": listed | {"num_attrs": len(entries)}})
+
+
+def entry_names(field: StructField, width: int | None = None) -> list[str]:
+    """The name of each entry of a vector column, or else its position. Its metadata may stand in for ``width``."""
+    described = field.metadata.get("ml_attr", {})
+    if width is None and (width := described.get("num_attrs")) is None:
+        raise ValueError(f"the width of {field.name} is unknown: state it with a VectorSizeHint")
+    names = {entry["idx"]: entry.get("name") for kind in described.get("attrs", {}).values() for entry in kind}
+    return [names.get(at) or f"{field.name}[{at}]" for at in range(width)]

@@ -6,16 +6,12 @@ from dataclasses import dataclass
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tallygrove.functions.literals import array_of
 from tallygrove.models.features import Recipe, TrainingSet
-from tallygrove.models.forest import ForestSettings, out_of_bag
-from tallygrove.models.stages import FeatureRecipeModel, ForestModel, TreeModel, learner_for
-from tallygrove.models.tree import TreeSettings
-from tallygrove.sources.versioned import VersionedTable
-
-type ModelSettings = TreeSettings | ForestSettings
+from tallygrove.models.forest import out_of_bag
+from tallygrove.models.stages import FeatureRecipeModel, ForestModel, ModelSettings, TreeModel, learner_for
+from tallygrove.models.workflow import load_workflow, save_workflow
 
 
 @dataclass(frozen=True)
@@ -24,7 +20,9 @@ class Classifier:
     model: TreeModel | ForestModel
 
     @classmethod
-    def fit(cls, training: TrainingSet, settings: ModelSettings, categories: Sequence[str] | None = None) -> "Classifier":
+    def fit(
+        cls, training: TrainingSet, settings: ModelSettings, categories: Sequence[str] | None = None
+    ) -> "Classifier":
         """Fit the model that ``settings`` describe, on the keywords and the given categories.
 
         A ``Pipeline`` of the same stages gives the same result, but reads the texts again for its second stage.
@@ -35,19 +33,12 @@ class Classifier:
     @classmethod
     def load(cls, spark: SparkSession, path: str, version: int | None = None) -> "Classifier":
         """The newest or the given version of a saved classifier. No training data is needed."""
-        folders = VersionedTable(spark, path).folders(version)
-        if not folders:
-            raise FileNotFoundError(f"no classifier has been saved to {path}")
-        recipe, model = PipelineModel.read().session(spark).load(folders[0]).stages
+        recipe, model = load_workflow(spark, path, version).stages
         return cls(recipe.recipe(), model)
 
     def save(self, path: str, **notes: str) -> None:
-        """Store stop words, vocabulary, predictors, labels and trees as one new version under ``path``.
-
-        A version is a saved ``PipelineModel``, which becomes current only once all of it is written.
-        """
-        writer = self.pipeline().write()
-        VersionedTable(writer.sparkSession, path).replace_by(writer.save, StructType(), **notes)
+        """Store stop words, vocabulary, predictors, labels and trees as one new version under ``path``."""
+        save_workflow(self.pipeline(), path, **notes)
 
     def pipeline(self, key: str = "id") -> PipelineModel:
         """Both stages, for documents that ``key`` tells apart."""

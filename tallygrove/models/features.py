@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tallygrove.cluster import collect_bounded, materialize
 from tallygrove.functions.literals import array_of, pick
+from tallygrove.functions.vectors import with_entry_names
 from tallygrove.operators.correlation import correlation_matrix
 from tallygrove.operators.keywords import NO_FOLD, top_keywords, totals_without_each_fold
 from tallygrove.operators.sampling import SEED, fold_number
@@ -176,7 +177,8 @@ class TrainingSet:
 
     def features(self, categories: Sequence[str] | None = None) -> DataFrame:
         """Key, label and ``features`` of each row as that ``recipe`` gives them, without reading a text again."""
-        features = _feature_vector(self.recipe(categories).predictors, self._all_keywords).alias("features")
+        predictors = self.recipe(categories).predictors
+        features = with_entry_names(_feature_vector(predictors, self._all_keywords), "features", predictors)
         return self._counts.select(self.roles.key, self.roles.label, features)
 
     @cached_property

@@ -1,9 +1,9 @@
 """A fitted tree as a list of rules, and those rules as one SQL expression.
 
-Scoring with it is an ordinary projection in generated code: no row leaves the JVM, and none is shuffled.
+Scoring with it is an ordinary projection: no row leaves the JVM, and none is shuffled.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from tallygrove.functions.literals import array_of, pick
 from tallygrove.models.nodes import NODE_SCHEMA, Nodes
 
+# Up to this size a tree becomes nested conditions in generated code. A larger one would outgrow a Java method.
+MAX_COMPILED_LEAVES = 100
+
 
 class Rule(NamedTuple):
     """Node k sends a row to 2k if its ``feature`` is at most the ``threshold``, else to 2k + 1. Leaves have -1."""
@@ -51,17 +54,18 @@ class TreeRules:
         leaves, place = [rule for rule in self.rules if rule.feature < 0], F.col(features)
         winners = [self.labels[rule.counts.index(max(rule.counts))] for rule in leaves]
         shares = [[count / sum(rule.counts) for count in rule.counts] for rule in leaves]
+        places = {rule.node: number for number, rule in enumerate(leaves)}
+        find_leaf = self._compiled if len(leaves) <= MAX_COMPILED_LEAVES else self._walked
         return (
-            rows.withColumn(features, self._place_among(leaves, features))
+            rows.withColumn(features, find_leaf(places, features))
             .withColumn(leaf, pick([rule.node for rule in leaves], place, "bigint"))
             .withColumn(predicted, pick(winners, place))
             .withColumn(scores, pick(shares, place, "array<double>"))
             .drop(features)
         )
 
-    def _place_among(self, leaves: Sequence[Rule], features: str) -> Column:
+    def _compiled(self, places: Mapping[int, int], features: str) -> Column:
         by_node = {rule.node: rule for rule in self.rules}
-        places = {rule.node: place for place, rule in enumerate(leaves)}
 
         def below(node: int) -> str:
             if node in places:
@@ -70,3 +74,16 @@ class TreeRules:
             return f"IF({goes_left}, {below(2 * node)}, {below(2 * node + 1)})"
 
         return F.expr(below(1) if self.rules else "CAST(NULL AS int)")
+
+    def _walked(self, places: Mapping[int, int], features: str) -> Column:
+        """A loop over the rules as constant arrays, with a step for each level. A leaf leads to itself."""
+        nodes, asked, thresholds, *_ = zip(*self.rules)
+        positions = {node: at for at, node in enumerate(nodes)}
+        lefts, rights = ([positions.get(2 * node + side, at) for node, at in positions.items()] for side in (0, 1))
+
+        def descend(at: Column, _: Column) -> Column:
+            goes_left = F.get(features, pick(asked, at, "int")) <= pick(thresholds, at, "double")
+            return F.when(goes_left, pick(lefts, at, "int")).otherwise(pick(rights, at, "int"))
+
+        end = F.aggregate(F.array_repeat(F.lit(0), max(nodes).bit_length() - 1), F.lit(positions[1]), descend)
+        return pick([places.get(node) for node in nodes], end, "int")

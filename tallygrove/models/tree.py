@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallygrove.functions.literals import pick
 from tallygrove.models.binning import BinnedExamples
 from tallygrove.models.features import TrainingSet
-from tallygrove.models.growing import grow_trees
+from tallygrove.models.growing import MAX_CROWN_NODES, grow_trees
 from tallygrove.models.nodes import LEAF, Nodes, bare_root, split_by_tree
 from tallygrove.models.pruning import Pruning, depth_of, prune, rows_of
 from tallygrove.models.rules import TreeRules
@@ -73,16 +73,24 @@ class PrunedTree:
 
     @classmethod
     def fit(cls, training: Examples, settings: TreeSettings = TreeSettings()) -> "PrunedTree":
-        """Grow and prune a tree.
+        return cls.fit_each(training, [settings])[0]
+
+    @classmethod
+    def fit_each(cls, training: Examples, variants: Sequence[TreeSettings]) -> list["PrunedTree"]:
+        """Grow one tree and prune it for each of some settings that differ only in depth and cost complexity.
 
         No subtree can save more errors than its top node makes, so nodes with fewer errors than a leaf
-        costs are not split at all. That leaves at most 1 / complexity splits per level to fetch.
+        costs are not split at all. That leaves at most 1 / complexity splits per level to fetch. Settings that
+        allow over ``MAX_CROWN_NODES`` raise a ``ValueError``.
         """
-        price = settings.cost_complexity * root_errors(training)
-        grown = grow_full_tree(training, Limits(settings.max_depth, settings.min_split, settings.min_leaf, price))
+        ((min_split, min_leaf),) = {(own.min_split, own.min_leaf) for own in variants}
+        depth, complexity = max(own.max_depth for own in variants), min(own.cost_complexity for own in variants)
+        if 2 * min(2**depth, depth / complexity, training.class_rows().total() / min_leaf) > MAX_CROWN_NODES:
+            raise ValueError(f"the tree could get over {MAX_CROWN_NODES:,} nodes: limit its depth or raise its cost")
+        grown = grow_full_tree(training, Limits(depth, min_split, min_leaf, complexity * root_errors(training)))
         fetched = split_by_tree(grown.toArrow())
-        pruned = prune(Nodes(**fetched[0]), [settings.pruning])[0] if fetched else bare_root(LEAF)
-        return cls(training, TreeRules.of(pruned, training.labels))
+        pruned = prune(Nodes(**fetched[0]) if fetched else bare_root(LEAF), [own.pruning for own in variants])
+        return [cls(training, TreeRules.of(tree, training.labels)) for tree in pruned]
 
     def nodes(self) -> DataFrame:
         return self.tree.nodes(self.training.spark)

@@ -15,14 +15,16 @@ def near_zero_variance(frequencies: DataFrame, predictor: Sequence[str], all_row
     """Per predictor: ``distinct_values``, ``top_count``, ``second_count`` and whether it is ``dropped``.
 
     ``frequencies`` has the number of ``rows`` for each non-zero value of each predictor. The zeros are what
-    remains of ``all_rows``, so sparse predictors never have to be written out in full.
+    remains of ``all_rows``, so sparse predictors never have to be written out in full. If there is a column
+    ``values``, each row stands for that many equally frequent values.
     """
-    place = F.row_number().over(Window.partitionBy(*predictor).orderBy(F.desc("rows")))
+    values = F.col("values") if "values" in frequencies.columns else F.lit(1)
+    place = F.sum(values).over(Window.partitionBy(*predictor).orderBy(F.desc("rows")))
     nonzero = frequencies.withColumn("_place", place).groupBy(*predictor).agg(
-        F.count("*").alias("_values"),
-        F.sum("rows").alias("_rows"),
+        F.sum(values).alias("_values"),
+        F.sum(values * F.col("rows")).alias("_rows"),
         F.max("rows").alias("_first"),
-        F.max(F.when(F.col("_place") == 2, F.col("rows")).otherwise(0)).alias("_second"),
+        F.max(F.when(F.col("_place") >= 2, F.col("rows")).otherwise(0)).alias("_second"),
     )
     zeros = all_rows - F.col("_rows")
     figures = nonzero.select(
