@@ -48,7 +48,7 @@ def with_edits(words: Iterable[str], edits: int, draw: random.Random) -> list[st
 
 
 def with_clashing_columns(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({name: F.lit("mine") for name in CLASHING_NAMES})
+    return rows.withColumns({name: F.lit("mine") for name in CLASHING_NAMES if name not in rows.columns})
 
 
 def assert_passed_through(result: DataFrame, source: DataFrame) -> list:

@@ -44,7 +44,8 @@ ROWS = {
     queries.similar_document_groups: len(DOCUMENTS),
     queries.embedding_codes: 3,
 }
-MAY_BE_NULL = "doc_id page_id item_id component_id held_out source rule licenses fragments digest distance".split()
+IDS = "doc_id page_id item_id vec_id component_id".split()
+MAY_BE_NULL = IDS + "held_out source rule licenses fragments digest distance".split()
 
 
 @pytest.mark.parametrize("filled", [True, False], ids=["odd", "empty"])
