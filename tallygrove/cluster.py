@@ -60,12 +60,14 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_step(rows: DataFrame) -> DataFrame:
-    """``materialize`` for the state of a loop, without Spark's estimate of its size.
+    """``materialize`` for the state of a loop, in a part per core at most and without Spark's estimate of its size.
 
     A checkpoint keeps that estimate, and each join multiplies those of its sides. In a loop of self-joins the
-    number of its digits would grow exponentially, until planning runs out of memory.
+    number of its digits would grow exponentially, until planning runs out of memory. The state is a few numbers per
+    row and is read many times, so as many tasks as suit the job's input would mostly be overhead.
     """
-    spark, stored = rows.sparkSession, materialize(rows)._jdf
+    spark = rows.sparkSession
+    stored = materialize(rows.coalesce(spark.sparkContext.defaultParallelism))._jdf
     bare = spark._jsparkSession.internalCreateDataFrame(stored.queryExecution().toRdd(), stored.schema(), False)
     return DataFrame(bare, spark)
 
