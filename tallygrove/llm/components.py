@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallygrove.cluster import broadcast_if_small, materialize, materialize_step
+from tallygrove.cluster import broadcast_if_small, materialize_step
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -17,7 +17,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     downwards = links.where(node != other).select(F.greatest(node, other), F.least(node, other))
     edges = materialize_step(downwards.toDF("node", "other").distinct())
     while True:
-        parents = broadcast_if_small(materialize(edges.groupBy("node").agg(F.min(other).alias("parent"))))
+        parents = broadcast_if_small(materialize_step(edges.groupBy("node").agg(F.min(other).alias("parent"))))
         placed = edges.join(parents, "node").join(parents.toDF("parent", "grandparent"), "parent", "left")
         rewired = placed.groupBy(
             F.when(other == parent, node).otherwise(other).alias("node"),

@@ -85,11 +85,11 @@ def _connect(
     members = _in_size_bands(early_circles(texts.select("doc_id", "text"), sizes, similarity), similarity.min_percent)
     links, width = stars.limit(0), FIRST_WIDTH
     while not (members := _in_open_blocks(labelled(members, stars))).isEmpty():
-        chosen = materialize(top_per_group(members, _KEY, ["block"], width + 1))
+        chosen = materialize_step(top_per_group(members, _KEY, ["block"], width + 1))
         seats, all_meet = _seats(_in_open_blocks(chosen.where(F.col("rank") <= width)), width, part_weight)
         proposed = _proposed_pairs(seats, signed, similarity, width + 1)
-        pairs = materialize(top_per_group(proposed, _KEY, ["other_hash", "other_id"], width + 1))
-        found = materialize(_confirmed(pairs.where(F.col("rank") <= width), texts, similarity))
+        pairs = materialize_step(top_per_group(proposed, _KEY, ["other_hash", "other_id"], width + 1))
+        found = materialize_step(_confirmed(pairs.where(F.col("rank") <= width), texts, similarity))
         if not found.isEmpty():
             stars, links = connected_components(stars.union(found)), links.union(found)
         if all_meet and chosen.select("rank").union(pairs.select("rank")).where(F.col("rank") > width).isEmpty():
@@ -117,7 +117,7 @@ def _in_open_blocks(members: DataFrame) -> DataFrame:
         F.min("n_shingles").alias("least_size"),
         F.max("reach").alias("most_reach"),
     )
-    placed = members.join(broadcast_if_small(materialize(blocks.where("is_open"))), "block")
+    placed = members.join(broadcast_if_small(materialize_step(blocks.where("is_open"))), "block")
     return materialize_step(placed.where("reach >= least_size AND n_shingles <= most_reach").select(*members.columns))
 
 
@@ -132,7 +132,7 @@ def _seats(members: DataFrame, width: int, part_weight: int) -> tuple[DataFrame,
         F.sum("weight").alias("weight"), F.expr("sum(if(hosts, 0, weight))").alias("guests")
     )
     idle_weight = F.greatest(F.max("weight"), F.sum("guests"))
-    layouts = materialize(by_label.groupBy("block").agg(
+    layouts = materialize_step(by_label.groupBy("block").agg(
         F.when(F.max("weight") >= F.sum("guests"), F.max(F.struct("weight", "label"))["label"]).alias("idle_label"),
         F.ceil(idle_weight / part_weight).alias("idle"),
         F.ceil((F.sum("weight") - idle_weight) / part_weight).alias("seeking"),
@@ -159,7 +159,7 @@ def _seats(members: DataFrame, width: int, part_weight: int) -> tuple[DataFrame,
 
 
 def _proposed_pairs(seats: DataFrame, signed: DataFrame, similarity: Similarity, per_member: int) -> DataFrame:
-    stored = materialize(seats.select("tile", *_KEY, "label", "n_shingles", "reach", "seeks", "sought"))
+    stored = materialize_step(seats.select("tile", *_KEY, "label", "n_shingles", "reach", "seeks", "sought"))
     seated = signed.select(*_KEY, "bitmap").dropDuplicates(_KEY).join(broadcast_if_small(stored), _KEY)
     tiles = seated.repartition(shuffle_width(seats.sparkSession), "tile").sortWithinPartitions("tile", *_KEY)
     propose = partial(propose_pairs, percent=similarity.min_percent, per_member=per_member)
@@ -173,7 +173,7 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Da
         return are_similar(own, others, similarity)
 
     sides = {"own_text": _KEY, "other_text": ["other_id", "other_hash"]}
-    named = materialize(pairs.select(*_KEY).union(pairs.select(*sides["other_text"])).distinct())
+    named = materialize_step(pairs.select(*_KEY).union(pairs.select(*sides["other_text"])).distinct())
     lookup = Lookup(materialize(only_listed(texts, named).dropDuplicates(_KEY)), _KEY, _PAIRS_PER_SALT)
     pairs = pairs.repartition(shuffle_width(pairs.sparkSession), *_KEY)
     for name, key in sides.items():
