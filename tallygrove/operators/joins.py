@@ -67,23 +67,27 @@ def salted_join(
     tiles = frequent.agg(F.sum(F.col("_left_parts") * F.col("_right_parts"))).first()[0]
     if not tiles:
         return natural_join(left, right, how, keys)
-    parts, key_types = Lookup(frequent, keys), dict(frequent.dtypes)
+    parts = Lookup(frequent, keys)
+    tile_type = frequent.select(*keys).schema.add("_left", "long").add("_right", "long").simpleString()
     # Naming the number of tasks keeps Spark from merging tiles again because their input is small.
     width = shuffle_width(left.sparkSession)
     tasks = min(max(width, tiles), _MOST_WAVES * width)
+    clashes = set(left.columns) & set(right.columns)
 
-    def in_tiles(rows: DataFrame, own: str, other: str) -> DataFrame:
+    def in_tiles(rows: DataFrame, own: str, other: str, ending: str) -> DataFrame:
         # The partition number parts exact copies, and unlike a random salt it is the same on a retry.
         draw = F.xxhash64(F.spark_partition_id(), *[name for name, kind in rows.dtypes if "map<" not in kind])
         own_parts, other_parts = (F.coalesce(f"{side}_parts", F.lit(1)) for side in (own, other))
         dealt = parts.attach(rows.withColumn(own, draw)).withColumn(own, F.pmod(own, own_parts))
         copied = dealt.withColumn(other, F.explode(F.sequence(F.lit(0), other_parts - 1)))
-        tile = F.struct(*[F.col(key).cast(key_types[key]).alias(key) for key in keys], "_left", "_right").alias(_TILE)
+        tile = F.struct(*keys, "_left", "_right").cast(tile_type).alias(_TILE)
         is_paired = F.coalesce("_is_paired", F.lit(False)).alias(f"{own}_is_paired")
-        return copied.select(tile, is_paired, *rows.drop(*keys).columns).repartition(tasks, _TILE)
+        values = [F.col(name).alias(name + ending if name in clashes else name) for name in rows.drop(*keys).columns]
+        return copied.select(tile, is_paired, *values).repartition(tasks, _TILE)
 
-    sides = in_tiles(left, "_left", "_right"), in_tiles(right, "_right", "_left").hint("merge")
-    joined = natural_join(*sides, how, [_TILE])
+    # Null fields of structs are equal as it is. A cast or a null-safe comparison would shuffle the tiles again.
+    partners = in_tiles(right, "_right", "_left", "_y").hint("merge")
+    joined = in_tiles(left, "_left", "_right", "_x").join(partners, _TILE, how)
     # A copy finds no partner where a part of the other side happens to be empty. Its row is not unmatched for that.
     flags = F.col("_left_is_paired"), F.col("_right_is_paired")
     real = joined.where(flags[0].eqNullSafe(flags[1]) | ~F.coalesce(*flags))
