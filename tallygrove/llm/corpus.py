@@ -5,7 +5,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallygrove.cluster import broadcast_if_small
+from tallygrove.cluster import broadcast_if_small, shuffle_width
 from tallygrove.functions.literals import array_of
 from tallygrove.sources.tables import table_path
 
@@ -68,6 +68,17 @@ def bounded_sample(rows: DataFrame, keys: Sequence[str], limit: int, seed: int)
     return rows.where(draw / 2.0**64 + 0.5 <= share).orderBy(draw, *keys).limit(limit)
 
 
+def spread_sample(rows: DataFrame, limit: int, seed: int) -> DataFrame:
+    """A ``bounded_sample`` of the distinct rows, for rows too long to bring together.
+
+    Only the lowest hashes meet in one task, which finds the last to take. The rows come back spread over all tasks.
+    """
+    draw = F.xxhash64(F.lit(seed), *rows.columns)
+    lowest = rows.select(draw.alias("draw")).distinct().orderBy("draw").limit(limit)
+    taken = rows.where(draw <= F.lit(lowest.agg(F.max("draw")).first()[0]))
+    return taken.repartition(shuffle_width(rows.sparkSession), *rows.columns).distinct()
+
+
 def constant_table(spark: SparkSession, records: Iterable[Mapping], fields: str) -> DataFrame:
     """A short list of settings as a table that needs no Python on the executors."""
     return spark.range(0, 1, 1, 1).select(F.inline(array_of(list(records), f"struct<{fields}>")))

@@ -6,10 +6,9 @@ Training counts character transitions with Spark, and the scan is one projection
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallygrove.cluster import shuffle_width
 from tallygrove.functions.literals import pick
 from tallygrove.llm.arrays import indices, let
-from tallygrove.llm.corpus import bounded_sample, text_or_empty
+from tallygrove.llm.corpus import spread_sample, text_or_empty
 from tallygrove.llm.markov import RandomnessModel
 from tallygrove.llm.spans import matches, redacted, span, without_nested
 
@@ -46,10 +45,10 @@ def labelled_samples(documents: DataFrame, max_documents: int = 500, seed: int =
     written as identifiers. Each has a random counterpart: its hash, in one of the encodings of keys.
     """
     spark = documents.sparkSession
-    sampled = bounded_sample(documents.select("doc_id", "text"), ["doc_id", "text"], max_documents, seed)
+    sampled = spread_sample(documents.select("doc_id", "text"), max_documents, seed)
     plain_words = F.regexp_extract_all("text", F.lit(r"(?<![\w+/-])[A-Z]?[a-z]++(?![\w+/-])"), 0)
     runs = let(plain_words, lambda words: F.transform(indices(F.size(words), 3), lambda at: F.slice(words, at + 1, 3)))
-    prose = sampled.repartition(shuffle_width(spark)).select(F.explode(runs).alias("parts"))
+    prose = sampled.select(F.explode(runs).alias("parts"))
     drawn = [pick(CODE_WORDS, F.pmod(F.xxhash64(F.lit(seed + place), "id"), len(CODE_WORDS))) for place in range(3)]
     phrases = prose.union(spark.range(_CODE_SAMPLES).select(F.array(*drawn)))
     phrase = F.col("phrase")
