@@ -9,7 +9,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from tallygrove.cluster import materialize
+from tallygrove.cluster import materialize_step
 from tallygrove.functions.literals import array_of
 
 
@@ -63,7 +63,8 @@ class BoostedTrees:
         if not rows:
             return model
         bins = [_upper_edge(name, cuts).alias(name) for name, cuts in zip(features, edges)]
-        cells = materialize(examples.groupBy(*bins).agg(F.count("*").alias("rows"), F.count_if("label").alias("yes")))
+        counts = F.count("*").alias("rows"), F.count_if("label").alias("yes")
+        cells = materialize_step(examples.groupBy(*bins).agg(*counts))
         for _ in range(settings.trees):
             tree = _grow(cells, features, model.probability(), settings)
             if not tree.splits:
@@ -91,7 +92,8 @@ def _grow(cells: DataFrame, features: Sequence[str], probability: Column, settin
     for level in range(settings.depth):
         placed = slopes.select(F.expr(tree.leaf_sql(numbered=True)).alias("node"), "g", "h", entries)
         histograms = defaultdict(lambda: defaultdict(list))
-        for row in sorted(placed.groupBy("node", "feature", "edge").agg(*sums).collect()):
+        # Each part of the cells sends a few thousand partial sums at most, so one task adds them up.
+        for row in sorted(placed.groupBy("node", "feature", "edge").agg(*sums).coalesce(1).collect()):
             histograms[row.node][features[row.feature]].append(row)
         grown = [_split(tree, node, histograms[node], settings) for node in histograms if node >= 2**level]
         if not any(grown):
