@@ -56,6 +56,8 @@ JOBS = {
     "predict-high-sodium": sodium.predict_high_sodium,
     "tune-tree-workflow": workflows.tune_tree_workflow,
     "fit-forest-workflow": workflows.fit_forest_workflow,
+    "tune-forest-workflow": workflows.tune_forest_workflow,
+    "ablate-columns": workflows.ablate_columns,
     "apply-workflow": workflows.apply_workflow,
 }
 

@@ -5,7 +5,7 @@ hashes of the keys, which any task can work out, so no row is copied, shuffled o
 """
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -138,6 +138,13 @@ class Forests:
         own = union_all(self.waves).where(F.col("tree").between(forest * trees, (forest + 1) * trees - 1))
         return own.withColumn("tree", F.col("tree") % trees)
 
+    def only(self, forest: int) -> "Forests":
+        """One of the forests on its own, on the same stored nodes."""
+        plan = self.plans[forest]
+        settings = replace(self.settings, mtry=plan.mtry)
+        alone = self.from_nodes(self.nodes(forest), self.labels, settings, self.fitted_share, self.wave_trees)
+        return replace(alone, plans=[plan])
+
     def predictions(self, examples: DataFrame) -> DataFrame:
         """The votes of each forest on its held-out fold, or on all rows if it held out none.
 

@@ -78,6 +78,11 @@ def assemble(rows: DataFrame, predictors: Sequence[Predictor], name: str) -> Dat
     return rows.select(*map(named, rows.drop(*used_up).columns), vector)
 
 
+def source_of(entry: str) -> str:
+    """The column that a named entry of the vector comes from, or ``term`` for a keyword."""
+    return entry.partition("=")[0]
+
+
 def _as_number(field: T.StructField) -> Column:
     value = named(field.name)
     match field.dataType:
