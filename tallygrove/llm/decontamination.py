@@ -101,7 +101,7 @@ def _near_windows(documents: DataFrame, items: DataFrame, weighted: DataFrame, s
     sizes = sorted(indexed.agg(F.collect_set("size")).first()[0]) or WINDOW_SIZES[:1]
     start, length = F.col("start"), F.col("length")
     corpus = documents.select("doc_id", text_hash(), _hashes(_folded_words(text_or_empty())))
-    windows = window_fingerprints(corpus, sizes, 1).where((F.col("size") < LONG_SIZES[0]) | (start % LONG_STRIDE == 0))
+    windows = window_fingerprints(corpus, sizes, LONG_STRIDE, strided_from=LONG_SIZES[0])
     near = join_within_radius(windows, indexed, {size: min(settings.radius, size // WORDS_PER_BIT) for size in sizes})
     aligned = near.select("doc_id", "text_hash", "item", length, (start - F.col("offset")).alias("start")).distinct()
     # Insertions and deletions move the most similar passage away from where the window lines up.

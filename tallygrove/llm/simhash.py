@@ -25,26 +25,38 @@ def place_salt(place: int) -> int:
     return xxhash.xxh3_64_intdigest(str(place).encode()) >> 1
 
 
-def window_fingerprints(rows: DataFrame, sizes: Sequence[int], stride: int) -> DataFrame:
+def window_fingerprints(rows: DataFrame, sizes: Sequence[int], stride: int, strided_from: int = 0) -> DataFrame:
     """Replace the words' ``hashes`` by the ``start``, ``size`` and ``fingerprint`` of each window.
 
-    Windows start at multiples of ``stride``. Their ``sizes`` rise, and are odd so that no vote is tied.
+    Windows of under ``strided_from`` words start at every word, and the others at multiples of ``stride``. No vote is
+    counted for a window that is left out. The ``sizes`` rise, and are odd so that no vote is tied.
     """
+    start, size, place = F.col("start"), F.col("size"), F.col("place")
     starts = F.expr(f"explode(sequence(0, greatest(size(hashes) - {sizes[0]}, 0), {stride}))")
-    windows = rows.withColumn("start", starts)
-    carried, digits, counted = windows.columns, [], 0
+    windows, shapes = rows.withColumn("start", starts), []
+    for shift in range(stride):
+        if own := [words for words in sizes if not shift or words < strided_from]:
+            windows = _with_fingerprints(windows, shift, own)
+            shapes += [(shift, words, f"fingerprint_{shift}_{words}") for words in own]
+    shifts, lengths, names = zip(*shapes)
+    listed = windows.select(*rows.columns, start, F.posexplode(F.array(*names)).alias("place", "fingerprint"))
+    extent = {"start": start + array_of(shifts, "int")[place], "size": array_of(lengths, "int")[place]}
+    return listed.withColumns(extent).where(start + size <= F.size("hashes")).drop("hashes", "place")
+
+
+def _with_fingerprints(windows: DataFrame, shift: int, sizes: Sequence[int]) -> DataFrame:
+    """Add ``fingerprint_<shift>_<size>`` for the windows that begin ``shift`` words after ``start``."""
+    carried, digits, counted = list(windows.columns), [], 0
     for reach in sorted({*sizes, *range(_WORDS_PER_STEP - 1, sizes[-1], _WORDS_PER_STEP)}):
-        votes = [f"(coalesce(get(hashes, start + {at}), 0L) ^ {place_salt(at)}L)" for at in range(counted, reach)]
+        places = range(counted, reach)
+        votes = [f"(coalesce(get(hashes, start + {shift + at}), 0L) ^ {place_salt(at)}L)" for at in places]
         sums = _add(digits, votes, reach.bit_length())
         digits, counted = [f"digit_{reach}_{place}" for place in range(len(sums))], reach
-        finished = {f"fingerprint_{reach}": _at_least(sums, (reach + 1) // 2)} if reach in sizes else {}
+        finished = {f"fingerprint_{shift}_{reach}": _at_least(sums, (reach + 1) // 2)} if reach in sizes else {}
         computed = dict(zip(digits, sums)) | finished
         windows = windows.selectExpr(*carried, *[f"{sql} AS {name}" for name, sql in computed.items()])
         carried += list(finished)
-    fingerprints = F.posexplode(F.array(*[f"fingerprint_{size}" for size in sizes])).alias("place", "fingerprint")
-    listed = windows.select(*rows.columns, "start", fingerprints)
-    sized = listed.withColumn("size", array_of(sizes, "int")[F.col("place")]).drop("place")
-    return sized.where(F.col("start") + F.col("size") <= F.size("hashes")).drop("hashes")
+    return windows.select(*carried)
 
 
 def _add(digits: Sequence[str], votes: Sequence[str], width: int) -> list[str]:

@@ -21,20 +21,33 @@ from tests.llm.made_up import (
 )
 
 
+def majority(window):
+    votes = [value ^ place_salt(place) for place, value in enumerate(window)]
+    return sum((2 * sum(vote >> bit & 1 for vote in votes) > len(window)) << bit for bit in range(64))
+
+
 def test_fingerprints_are_bitwise_majorities(spark):
     hashes = [random.Random(seed).getrandbits(64) - 2**63 for seed in range(60)]
     rows = spark.range(1).select(F.lit(hashes).alias("hashes"))
-
-    def majority(window):
-        votes = [value ^ place_salt(place) for place, value in enumerate(window)]
-        return sum((2 * sum(vote >> bit & 1 for vote in votes) > len(window)) << bit for bit in range(64))
-
     windows = [(start, size) for size in WINDOW_SIZES for start in range(0, 61 - size, 4)]
     expected = {(start, size): majority(hashes[start : start + size]) for start, size in windows}
     found = window_fingerprints(rows, WINDOW_SIZES, 4).collect()
     assert {(row.start, row.size): row.fingerprint % 2**64 for row in found} == expected
 
 
+@pytest.mark.parametrize("sizes", [WINDOW_SIZES, (5, 23), (11,)])
+def test_short_windows_start_at_every_word_and_long_ones_at_every_fourth(spark, sizes):
+    hashes = [random.Random(seed).getrandbits(64) - 2**63 for seed in range(56)]
+    rows = spark.range(57).select("id", F.slice(F.lit(hashes), 1, F.col("id").cast("int")).alias("hashes"))
+    expected = [
+        (length, start, size, majority(hashes[start : start + size]))
+        for length, size in product(range(57), sizes)
+        for start in range(0, length + 1 - size, 1 if size < 11 else 4)
+    ]
+    found = window_fingerprints(rows, sizes, 4, strided_from=11).collect()
+    assert sorted((row.id, row.start, row.size, row.fingerprint % 2**64) for row in found) == sorted(expected)
+
+
 @pytest.mark.parametrize("radius", [0, 3, 5])
 def test_the_index_finds_exactly_the_fingerprints_within_the_radius(spark, either_size, radius):
     draw = random.Random(radius)
