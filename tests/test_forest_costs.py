@@ -1,5 +1,8 @@
 """What fitting and consulting trees costs: passes over the examples, and what is fetched to the driver."""
 
+import pickle
+
+import pytest
 from pyspark.sql import functions as F
 
 from tallygrove.models import growing
@@ -14,6 +17,21 @@ def noise(spark, rows: int):
     return ready_made(spark, rows, "hash(id) > 0", [f"id % {prime}" for prime in (17, 19, 23)])
 
 
+@pytest.fixture
+def fetched(spark, monkeypatch) -> list:
+    """The column names and the bytes of everything that reaches the driver."""
+    results, frame = [], type(spark.range(0))
+    for name in ("collect", "toArrow", "toPandas"):
+
+        def watched(rows, fetch=getattr(frame, name)):
+            result = fetch(rows)
+            results.append((rows.columns, len(pickle.dumps(result))))
+            return result
+
+        monkeypatch.setattr(frame, name, watched)
+    return results
+
+
 def test_all_waves_share_one_reading_of_the_examples_and_one_pass_for_their_roots(spark, monkeypatch):
     training, read, passes = noise(spark, 300), spark.sparkContext.accumulator(0), []
     counted_key = F.udf(lambda key: read.add(1) or key, "long")
@@ -22,3 +40,11 @@ def test_all_waves_share_one_reading_of_the_examples_and_one_pass_for_their_root
     monkeypatch.setattr(growing._Growth, "split_level", lambda *details: passes.append(1) or split_level(*details))
     forest = Forests.fit(training, [PLAN], FOREST, wave_nodes=1)
     assert (len(forest.waves), read.value, len(passes)) == (3, 300, 1)
+
+
+def test_voting_fetches_under_three_bytes_for_a_node(spark, fetched):
+    training = noise(spark, 20_000)
+    forest = Forests.fit(training, [PLAN], FOREST)
+    fetched.clear()
+    assert forest.predictions(training.examples).count() == 20_000
+    assert 0 < sum(size for _, size in fetched) < 3 * forest.nodes().count()
