@@ -6,8 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallygrove.models import growing
+from tallygrove.models.classifier import Classifier
+from tallygrove.models.features import TrainingSet
 from tallygrove.models.forest import ForestPlan, Forests, ForestSettings
-from tests.test_forests import ready_made
+from tests.test_forests import TEXT_ONLY, ready_made
 
 FOREST = ForestSettings(trees=3)
 PLAN = ForestPlan((0, 1, 2), 2)
@@ -17,6 +19,17 @@ def noise(spark, rows: int):
     return ready_made(spark, rows, "hash(id) > 0", [f"id % {prime}" for prime in (17, 19, 23)])
 
 
+@pytest.fixture(scope="module")
+def documents(spark):
+    rows = [(number, *topic) for number, topic in enumerate([("home", "escrow"), ("study", "college")] * 30)]
+    return spark.createDataFrame(rows, "id long, label string, text string")
+
+
+@pytest.fixture(scope="module")
+def in_folds(documents) -> TrainingSet:
+    return TrainingSet(documents, [], TEXT_ONLY, folds=2)
+
+
 @pytest.fixture
 def fetched(spark, monkeypatch) -> list:
     """The column names and the bytes of everything that reaches the driver."""
@@ -32,6 +45,11 @@ def fetched(spark, monkeypatch) -> list:
     return results
 
 
+def assert_trees_came_packed(fetched: list) -> None:
+    names = {name for columns, _ in fetched for name in columns}
+    assert "packed" in names and "left_child" not in names
+
+
 def test_all_waves_share_one_reading_of_the_examples_and_one_pass_for_their_roots(spark, monkeypatch):
     training, read, passes = noise(spark, 300), spark.sparkContext.accumulator(0), []
     counted_key = F.udf(lambda key: read.add(1) or key, "long")
@@ -48,3 +66,10 @@ def test_voting_fetches_under_three_bytes_for_a_node(spark, fetched):
     fetched.clear()
     assert forest.predictions(training.examples).count() == 20_000
     assert 0 < sum(size for _, size in fetched) < 3 * forest.nodes().count()
+
+
+def test_a_saved_forest_labels_rows_without_fetching_its_nodes(spark, documents, in_folds, fetched, tmp_path):
+    Classifier.fit(in_folds, FOREST).save(str(tmp_path))
+    predictions = Classifier.load(spark, str(tmp_path)).predict(documents, "id")
+    assert predictions.join(documents, "id").where("predicted = label").count() == 60
+    assert_trees_came_packed(fetched)
