@@ -9,6 +9,7 @@ from tallygrove.models import growing
 from tallygrove.models.classifier import Classifier
 from tallygrove.models.features import TrainingSet
 from tallygrove.models.forest import ForestPlan, Forests, ForestSettings
+from tallygrove.models.tuning import forest_fold_metrics
 from tests.test_forests import TEXT_ONLY, ready_made
 
 FOREST = ForestSettings(trees=3)
@@ -73,3 +74,8 @@ def test_a_saved_forest_labels_rows_without_fetching_its_nodes(spark, documents,
     predictions = Classifier.load(spark, str(tmp_path)).predict(documents, "id")
     assert predictions.join(documents, "id").where("predicted = label").count() == 60
     assert_trees_came_packed(fetched)
+
+
+def test_tuning_assesses_every_candidate_without_fetching_its_nodes(in_folds, fetched):
+    assert forest_fold_metrics(in_folds, FOREST).where("value IS NOT NULL").count() == 3 * 2 * 2
+    assert_trees_came_packed(fetched)
