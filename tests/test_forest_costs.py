@@ -5,12 +5,15 @@ import pickle
 import pytest
 from pyspark.sql import functions as F
 
+from tallygrove.jobs.classification import classify_deliveries
 from tallygrove.models import growing
 from tallygrove.models.classifier import Classifier
 from tallygrove.models.features import TrainingSet
 from tallygrove.models.forest import ForestPlan, Forests, ForestSettings
 from tallygrove.models.tuning import forest_fold_metrics
+from tallygrove.sources.tables import table_path
 from tests.test_forests import TEXT_ONLY, ready_made
+from tests.test_storage import deliver
 
 FOREST = ForestSettings(trees=3)
 PLAN = ForestPlan((0, 1, 2), 2)
@@ -79,3 +82,12 @@ def test_a_saved_forest_labels_rows_without_fetching_its_nodes(spark, documents,
 def test_tuning_assesses_every_candidate_without_fetching_its_nodes(in_folds, fetched):
     assert forest_fold_metrics(in_folds, FOREST).where("value IS NOT NULL").count() == 3 * 2 * 2
     assert_trees_came_packed(fetched)
+
+
+def test_delivered_files_are_classified_without_fetching_nodes(spark, awkward_dir, fetched, tmp_path):
+    # The complaints are made up for the test.
+    text = "Product,Consumer complaint narrative\n" + "Mortgage,escrow\nStudent loan,college\n" * 20
+    inbox, stop_words = deliver(tmp_path / "in", [text]), table_path(awkward_dir, "stop_words")
+    labelled = classify_deliveries(spark, inbox, inbox, stop_words, str(tmp_path / "out"), FOREST)
+    assert labelled.where("predicted = product").count() == 80
+    assert_trees_came_packed(fetched)
