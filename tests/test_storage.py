@@ -23,7 +23,7 @@ from tallygrove.sources.csv_files import CsvFiles, read_csv, write_csv
 from tallygrove.sources.deliveries import accepted, quarantined, read_deliveries
 from tallygrove.sources.tables import read_parquet, read_table, table_path
 from tallygrove.sources.versioned import VersionedTable, read_output
-from tests.comparing import assert_matches_sql, assert_rows
+from tests.comparing import assert_matches_sql, assert_rows, executed_plan
 from tests.conftest import AS_IF_LARGE
 from tests.made_up_tables import CSV_FILES, HEADER
 
@@ -353,3 +353,9 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_typed_table_splits_each_csv_record_once(spark, tmp_path):
+    rows = read_csv(spark, deliver(tmp_path / "in", ['a,b\n1, x\t\n2," y,""z"" "\n-3,\n']))
+    assert executed_plan(rows).count("regexp_extract_all") == 1
+    assert_rows(rows, [(1.0, "x"), (2.0, 'y,"z"'), (-3.0, None)])
