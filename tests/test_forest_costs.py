@@ -10,7 +10,7 @@ from tallygrove.models import growing
 from tallygrove.models.classifier import Classifier
 from tallygrove.models.features import TrainingSet
 from tallygrove.models.forest import ForestPlan, Forests, ForestSettings
-from tallygrove.models.tuning import forest_fold_metrics
+from tallygrove.models.tuning import forest_fold_metrics, held_out_predictions
 from tallygrove.sources.tables import table_path
 from tests.test_forests import TEXT_ONLY, ready_made
 from tests.test_storage import deliver
@@ -91,3 +91,8 @@ def test_delivered_files_are_classified_without_fetching_nodes(spark, awkward_di
     labelled = classify_deliveries(spark, inbox, inbox, stop_words, str(tmp_path / "out"), FOREST)
     assert labelled.where("predicted = product").count() == 80
     assert_trees_came_packed(fetched)
+
+
+def test_held_out_rows_are_predicted_without_fetching_nodes(in_folds, fetched):
+    assert held_out_predictions(in_folds, FOREST, [2]).where("predicted = truth").count() == 60
+    assert_trees_came_packed(fetched)
