@@ -15,6 +15,7 @@ from tallygrove.functions.vectors import entry_names
 from tallygrove.models import tree as trees
 from tallygrove.models.rules import MAX_COMPILED_LEAVES, Rule, TreeRules
 from tallygrove.models.stages import TableRecipe, TreeClassifier
+from tallygrove.models.table_features import variance_report
 from tallygrove.models.tree import TreeSettings
 from tallygrove.models.workflow import cross_validate, load_workflow, table_workflow
 from tallygrove.operators.sampling import fold_number
@@ -138,3 +139,11 @@ def test_without_complaints_no_setting_has_a_figure(spark, empty_dir):
     plans = workflows.late_forwarding_tuning, workflows.late_forwarding_workflow
     tuning, cases = rows_of_plans(spark, empty_dir, *plans).values()
     assert len(tuning) == 12 and {(row.folds, row.mean) for row in tuning} == {(0, None)} and cases == []
+
+
+def test_values_are_counted_by_position_without_a_record_for_each_cell(spark):
+    rows = spark.createDataFrame([("a", 0.0), ("a", -0.0), (None, None), ("b", math.nan)], "kind string, size double")
+    report = variance_report(rows).select("column_name", "level", "distinct_values", "top_count", "second_count")
+    assert "inline(" not in executed_plan(report)
+    assert_rows(report, [("kind", "a", 2, 2, 2), ("kind", "b", 2, 3, 1), ("size", None, 2, 2, 2)])
+    assert [variance_report(rows.select(*columns)).count() for columns in (["kind"], ["size"], [])] == [2, 1, 0]
