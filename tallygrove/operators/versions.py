@@ -8,7 +8,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallygrove.cluster import broadcast_if_small, collect_bounded, concurrently
+from tallygrove.cluster import broadcast_if_small, collect_bounded, materialize
 from tallygrove.sources.versioned import PARTITION, VersionedTable
 
 ROWS_PER_RANGE = 2**20
@@ -28,29 +28,37 @@ class Merge:
         self._table, self._arrived, self._key, self._version = table, arrived, key, version
         commit = table.commit()
         self._width = commit.notes["ids_per_range"] if commit.parts else _range_width(arrived, key, rows_per_range)
-        ranges, self._news = concurrently(
-            arrived.sparkSession,
-            lambda: collect_bounded(arrived.select(self._range()).distinct(), MAX_RANGES, "ranges of ids"),
-            lambda: broadcast_if_small(arrived.select(key, version)),
-        )
+        ranges = collect_bounded(arrived.select(self._range()).distinct(), MAX_RANGES, "ranges of ids")
         self._touched = {number for (number,) in ranges}
+        self._meets_stored = not self._touched.isdisjoint(map(int, commit.parts))
         self.stored = table.read_partitions(self._touched, arrived.schema)
 
     def commit(self, **notes: Any) -> None:
         """Write the rows of either side that the other does not supersede.
 
-        Where the arrived ids fit the broadcast budget, no stored row is shuffled.
+        Ids and versions alone decide which those are. Where the ids of the superseded rows fit the broadcast budget,
+        no stored row is shuffled and each arrived one only once, however large the batch is.
         """
-        same = F.col(f"old.{self._key}") == F.col(f"new.{self._key}")
-        is_newer = F.col(f"new.{self._version}") > F.col(f"old.{self._version}")
-        news = self._news.alias("new")
-        rivals = self.stored.select(self._key, self._version).alias("old").join(news, same, "semi")
-        winners = self._arrived.alias("new").join(rivals, same & ~is_newer, "anti")
-        staying = self.stored.alias("old").join(news, same & is_newer, "anti")
-        old, new = (rows.withColumn(PARTITION, self._range()) for rows in (staying, winners))
+        sides = self._survivors() if self._meets_stored else (self.stored, self._arrived)
+        old, new = (rows.withColumn(PARTITION, self._range()) for rows in sides)
         merged = old.unionByName(new.hint("rebalance", PARTITION))
         self._table.replace_partitions(self._touched, merged, ids_per_range=self._width, **notes)
 
+    def _survivors(self) -> tuple[DataFrame, DataFrame]:
+        """The stored and the arrived rows that stay. A row without a version neither wins nor loses."""
+        old, new = (
+            rows.select(self._key, self._version).toDF("id", name)
+            for name, rows in (("old", self.stored), ("new", self._arrived))
+        )
+        contested = materialize(old.join(new, "id").selectExpr("id", "new > old AS is_newer"))
+
+        def without(rows: DataFrame, loses: Column) -> DataFrame:
+            losers = broadcast_if_small(contested.where(loses).select("id")).alias("loser")
+            is_loser = (F.col(f"own.{self._key}") == F.col("loser.id")) & F.isnotnull(f"own.{self._version}")
+            return rows.alias("own").join(losers, is_loser, "anti")
+
+        return without(self.stored, F.col("is_newer")), without(self._arrived, ~F.col("is_newer"))
+
     def _range(self) -> Column:
         return F.expr(f"`{self._key}` div {self._width}L")
 

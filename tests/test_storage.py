@@ -11,7 +11,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tallygrove import cli
-from tallygrove.cluster import shared_folder
+from tallygrove.cluster import BROADCAST_SETTING, shared_folder
 from tallygrove.jobs import classification, complaints, features, imports
 from tallygrove.jobs.output import Stages
 from tallygrove.jobs.restaurants import CONTROL_COLUMNS, write_chart_tables
@@ -359,3 +359,22 @@ def test_a_typed_table_splits_each_csv_record_once(spark, tmp_path):
     rows = read_csv(spark, deliver(tmp_path / "in", ['a,b\n1, x\t\n2," y,""z"" "\n-3,\n']))
     assert executed_plan(rows).count("regexp_extract_all") == 1
     assert_rows(rows, [(1.0, "x"), (2.0, 'y,"z"'), (-3.0, None)])
+
+
+def test_a_batch_too_large_to_broadcast_is_merged_with_one_shuffle_of_rows(spark, configured, tmp_path, monkeypatch):
+    def rows(first: int, end: int, version: str):
+        return spark.range(first, end).selectExpr("id", f"{version} AS version", f"'from {first}' AS text")
+
+    table, plans = VersionedTable(spark, str(tmp_path)), []
+    Merge(table, rows(0, 1000, "1"), "id", "version").commit()
+
+    def watched(partitions, merged, write=table.replace_partitions, **notes):
+        plans.append(executed_plan(merged))
+        write(partitions, merged, **notes)
+
+    monkeypatch.setattr(table, "replace_partitions", watched)
+    with configured(AS_IF_LARGE | {BROADCAST_SETTING: "1000"}):
+        Merge(table, rows(990, 2000, "int(id % 3)"), "id", "version").commit()
+    assert [plan.count("Exchange hashpartitioning") for plan in plans] == [1]
+    replaced = {n: (n % 3, "from 990") for n in range(990, 2000) if n >= 1000 or n % 3 > 1}
+    assert_rows(table.read(), [(n, *replaced.get(n, (1, "from 0"))) for n in range(2000)])
