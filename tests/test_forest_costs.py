@@ -96,3 +96,11 @@ def test_delivered_files_are_classified_without_fetching_nodes(spark, awkward_di
 def test_held_out_rows_are_predicted_without_fetching_nodes(in_folds, fetched):
     assert held_out_predictions(in_folds, FOREST, [2]).where("predicted = truth").count() == 60
     assert_trees_came_packed(fetched)
+
+
+def test_finished_ballots_come_back_without_their_features(spark, monkeypatch):
+    training, returned, vote = noise(spark, 300), [], Forests._vote
+    forest = Forests.fit(training, [PLAN], FOREST)
+    monkeypatch.setattr(Forests, "_vote", lambda *given, **named: returned.append(vote(*given, **named)) or returned[-1])
+    assert forest.predictions(training.examples).count() == 300
+    assert ["features" in ballots.columns for ballots in returned] == [False]
