@@ -1,9 +1,10 @@
 """Quality scores learned from labels on whole documents, by attention over all their passages.
 
-Executors describe the passages of a bounded sample, the small network is fitted on those numbers, and scoring
+Executors describe the passages of a bounded sample, a task fits the small network on those numbers, and scoring
 is then a single pass over the corpus without a shuffle.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -49,11 +50,8 @@ class QualityClassifier:
         texts = labelled.groupBy("doc_id", "label").agg(F.min("text").alias("text"))
         draw = F.xxhash64(F.lit(settings.seed), "doc_id").alias("draw")
         passages = F.arrow_udf(_packed_passages, "binary")("text").alias("passages")
-        examples = _fetch(materialize(texts.select(draw, "label", passages)), settings.max_passages)
-        if not examples:
-            return cls(initial_weights(settings.seed))
-        _, answers, bags = zip(*examples)
-        return cls(train(bags, np.array(answers), settings.steps, settings.seed))
+        examples = _first_drawn(materialize(texts.select(draw, "label", passages)), settings.max_passages)
+        return cls(_trained_weights(examples, settings.steps, settings.seed))
 
     def score(self, text: Column) -> Column:
         """The probability of label 1, from the whole text and nothing else. Null scores like an empty text."""
@@ -77,10 +75,26 @@ def _packed_passages(texts: pa.Array) -> pa.Array:
     return pa.array([bag for rows in portions(texts) for bag in describe_passages(texts[rows]).pack()], pa.binary())
 
 
-def _fetch(examples: DataFrame, max_passages: int) -> list:
+def _first_drawn(examples: DataFrame, max_passages: int) -> DataFrame:
     """The examples with the lowest draws that stay within ``max_passages``. One that exceeds it alone is skipped."""
     size = F.length("passages") / PASSAGE_RECORD.itemsize
     examples = examples.where(size <= max_passages)
     sizes = sorted(examples.select("draw", size).collect())
     fitting = np.searchsorted(np.cumsum([passages for _, passages in sizes]), max_passages, side="right")
-    return sorted(examples.where(F.col("draw") <= sizes[fitting - 1].draw).collect()) if sizes else []
+    return examples.where(F.col("draw") <= sizes[fitting - 1].draw) if sizes else examples
+
+
+def _trained_weights(examples: DataFrame, steps: int, seed: int) -> Weights:
+    """Fit in a task, so that the driver gets the weights and no passage. Without examples the initial ones stay."""
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = sorted(row for batch in batches for row in zip(*batch.to_pydict().values()))
+        if rows:
+            _, answers, bags = zip(*rows)
+            fitted = train(bags, np.array(answers), steps, seed)
+            yield pa.record_batch({"name": list(fitted), "values": [values.tobytes() for values in fitted.values()]})
+
+    weights = initial_weights(seed)
+    for name, values in examples.repartition(1).mapInArrow(fit, "name string, values binary").collect():
+        weights[name][...] = np.frombuffer(values).reshape(weights[name].shape)
+    return weights

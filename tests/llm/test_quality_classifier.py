@@ -102,3 +102,18 @@ def test_held_out_labels_of_the_sample_corpus_are_predicted_but_not_learned(spar
     flipped.write.parquet(str(tmp_path / "labels.parquet"))
     read_corpus_table(spark, medium_dir, "documents").repartition(5).write.parquet(str(tmp_path / "documents.parquet"))
     assert sorted(quality_scores(spark, str(tmp_path)).collect()) == sorted(scores.collect())
+
+
+def test_fitting_fetches_the_weights_and_no_passages(spark, monkeypatch):
+    docs = spark.createDataFrame([(n, text_of(n, 200)) for n in range(20)], "doc_id long, text string")
+    fetched, collect = [], type(docs).collect
+
+    def watched(frame):
+        rows = collect(frame)
+        fetched.extend(value for row in rows for value in row if isinstance(value, (bytes, bytearray)))
+        return rows
+
+    monkeypatch.setattr(type(docs), "collect", watched)
+    model = QualityClassifier.fit(docs, labels_of(spark, [(n, n % 2) for n in range(20)]), TrainingSettings(steps=5))
+    assert model.weights["output"].any()
+    assert fetched == [values.tobytes() for values in model.weights.values()]
