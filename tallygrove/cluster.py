term_correlations: keep cells in place and shuffle narrower pair sums

Symptom: Correlating the terms of 14 MB of narratives wrote 204 MB of shuffle.
Evidence: On 100,000 narratives, 68 MB regrouped cells that were already partitioned by document until a checkpoint hid that from Spark, and 103 MB were partial pair sums, each carrying two doubles that barely compress.
Fix: Keep the counts on the executors' disks, where their partitioning survives, and send with each pair one small whole number, the sum of products it needs, instead of the doubles. No broadcast is added.
Effect: at 1 GB of input CPU 530 -> 518 s, shuffle 1.63 -> 1.35 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.47 GB, longest task 11 -> 4 s, peak JVM execution memory of a task 688 -> 164 MB; at 6 GB of input CPU 2112 -> 1947 s, shuffle 8.86 -> 4.51 GB, spill 0.00 -> 0.00 GB, read 1.59 -> 2.78 GB, longest task 21 -> 7 s, peak JVM execution memory of a task 1544 -> 336 MB; with hot keys, at 1 GB of input CPU 484 -> 618 s, shuffle 1.63 -> 1.35 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.47 GB, longest task 9 -> 4 s, peak JVM execution memory of a task 688 -> 164 MB.

@@ -8,7 +8,7 @@ from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 
-from pyspark import inheritable_thread_target
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
@@ -72,6 +72,18 @@ def materialize_step(rows: DataFrame) -> DataFrame:
     return DataFrame(bare, spark)
 
 
+@contextmanager
+def kept_in_place(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors' disks for the length of a block. Spark recomputes any part that is lost.
+
+    Unlike after ``materialize``, Spark still knows how they are partitioned, and groups by that key without a shuffle.
+    """
+    try:
+        yield rows.persist(StorageLevel.DISK_ONLY)
+    finally:
+        rows.unpersist()
+
+
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
     """Fetch a table of settings or model state whole, and fail rather than fetch over ``limit`` rows."""
     fetched = rows.limit(limit + 1).collect()

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallygrove.cluster import concurrently, materialize
+from tallygrove.cluster import concurrently, kept_in_place, materialize
 from tallygrove.functions.vectors import vector_cells, vector_width
 from tallygrove.jobs.output import write_table
 from tallygrove.models.features import ALL_CATEGORIES, FOLDS
@@ -79,7 +79,8 @@ def correlate_terms(
     """Write ``term_correlations``: the pairs of stems whose counts rise, or fall, strongly with each other."""
     documents = read_parquet(spark, training, "training_complaints")
     counts = StemmedCorpus(documents, "narrative", read_stop_words(spark, stop_words)).term_counts("record_id")
-    pairs = strong_correlations(materialize(counts), "record_id", documents.count(), threshold)
+    with kept_in_place(counts) as matrix:
+        pairs = strong_correlations(matrix, "record_id", documents.count(), threshold)
     return write_table(output, "term_correlations", pairs)
 
 

@@ -9,8 +9,6 @@ standard deviations, r lies between ``-level_x * level_y`` and ``min(peak_x * le
 rules out a rare term with a common one. It also names the few pairs that correlate without ever meeting.
 """
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,7 +22,7 @@ BLOCK_TERMS = 256
 DECIMALS = 9
 
 _MARGIN = 1e-6
-_FACTORS = ("number", "occurrences", "scaled", "level", "peak")
+_FACTORS = ("number", "occurrences", "norm", "level", "peak")
 
 
 def strong_correlations(
@@ -34,23 +32,22 @@ def strong_correlations(
 
     ``counts`` is a stored matrix in long form, ``(key, stem, occurrences)`` with whole counts above 0. It has
     ``rows`` rows, including those without any cell. A constant stem is in no pair, and ``stem_x`` is the lesser.
+    If it is still partitioned by ``key``, its cells are not shuffled to form rows.
     """
     if not _MARGIN < threshold <= 1:
         raise ValueError("the threshold must lie above 0 and be at most 1")
     least, terms = threshold - _MARGIN, _term_statistics(counts, rows)
     cells = Lookup(terms.drop("total"), ["stem"]).attach(counts).where(F.isnotnull("number"))
-    factors = F.struct(*_FACTORS)
-    by_row = cells.withColumn("scaled", F.col("occurrences") * math.sqrt(rows) / F.col("norm")).groupBy(key)
-    sparse_rows = materialize(by_row.agg(F.sort_array(F.collect_list(factors)).alias("cells")).toDF("row", "cells"))
+    in_order = F.sort_array(F.collect_list(F.struct(*_FACTORS)))
+    sparse_rows = materialize(cells.groupBy(key).agg(in_order).toDF("row", "cells"))
 
-    products = _products(_tiles(sparse_rows, block_terms), least).union(_opposed_pairs(terms, least))
+    products = _products(_tiles(sparse_rows, block_terms), rows, least).union(_opposed_pairs(terms, least))
     gram = products.groupBy("x", "y").agg(
         F.sum("product").alias("products"),
         F.count_if(F.col("product") > 0).alias("shared_rows"),
-        (F.sum("scaled") - F.max("levels")).alias("estimate"),
-        F.max("levels").alias("levels"),
+        F.max("needed").alias("needed"),
     )
-    pairs = materialize(gram.where(F.abs("estimate") >= least - _MARGIN * F.col("levels")))
+    pairs = materialize(gram.where(F.col("products") >= F.col("needed")))
 
     figures = Lookup(terms.select("number", F.struct("stem", "total", "norm").alias("term")), ["number"])
     for side in ("x", "y"):
@@ -91,18 +88,23 @@ def _tiles(sparse_rows: DataFrame, block_terms: int) -> DataFrame:
     return shared_out.union(sparse_rows.where(size <= block_terms).select("cells", "cells"))
 
 
-def _products(tiles: DataFrame, least: float) -> DataFrame:
-    """What each row adds to the pairs that may reach ``least`` in either direction."""
+def _products(tiles: DataFrame, rows: int, least: float) -> DataFrame:
+    """What each row adds to the pairs that may reach ``least`` in either direction.
+
+    r is ``rows * products / (norm_x * norm_y) - level_x * level_y``, so it reaches ``least`` once the products sum to
+    ``needed``. That is 0 for the few pairs that may be opposed. Small whole numbers compress well in a shuffle.
+    """
     for side in ("x", "y"):
         names = [f"{name}_{side}" for name in _FACTORS]
         tiles = tiles.select("*", F.inline(f"{side}s").alias(*names)).drop(f"{side}s")
     utmost = F.expr("greatest(level_x * level_y, least(peak_x * level_y, peak_y * level_x))")
-    return tiles.where((F.col("number_x") < F.col("number_y")) & (utmost >= least)).selectExpr(
-        "number_x AS x",
-        "number_y AS y",
-        "bigint(occurrences_x) * occurrences_y AS product",
-        "scaled_x * scaled_y AS scaled",
-        "level_x * level_y AS levels",
+    levels = F.col("level_x") * F.col("level_y")
+    needed = F.when(levels < least, F.ceil((least + levels) * F.col("norm_x") * F.col("norm_y") / rows)).otherwise(0)
+    return tiles.where((F.col("number_x") < F.col("number_y")) & (utmost >= least)).select(
+        F.col("number_x").alias("x"),
+        F.col("number_y").alias("y"),
+        (F.col("occurrences_x").cast("long") * F.col("occurrences_y")).alias("product"),
+        needed.alias("needed"),
     )
 
 
@@ -118,4 +120,4 @@ def _opposed_pairs(terms: DataFrame, least: float) -> DataFrame:
     pairs = terms.withColumn("band", F.floor(F.log2(level))).join(broadcast_if_small(common), "band")
     numbers, levels = (F.col("number"), F.col("common.number")), level * F.col("common.level")
     opposed = pairs.where((numbers[0] != numbers[1]) & (levels >= least))
-    return opposed.select(F.least(*numbers), F.greatest(*numbers), F.lit(0), F.lit(0.0), levels)
+    return opposed.select(F.least(*numbers), F.greatest(*numbers), F.lit(0), F.lit(0))

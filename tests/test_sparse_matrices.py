@@ -1,5 +1,6 @@
 """The full document-term matrix as MLlib vectors, the classifier on it, and its correlations, against dense NumPy."""
 
+import re
 from collections import Counter
 from itertools import combinations
 from statistics import fmean
@@ -11,9 +12,10 @@ from pyspark.ml.linalg import SparseVector, Vectors
 from pyspark.sql import functions as F
 
 from tallygrove.functions.vectors import sparse_vector
-from tallygrove.jobs.full_vocabulary import classify_by_full_vocabulary, store_sparse_matrices
+from tallygrove.jobs.full_vocabulary import classify_by_full_vocabulary, correlate_terms, store_sparse_matrices
 from tallygrove.models.naive_bayes import predict_without_own_fold
 from tallygrove.models.sparse_features import to_cells
+from tallygrove.operators import sparse_correlation
 from tallygrove.operators.categories import indicator_numbers, one_hot_vectors
 from tallygrove.operators.correlation import correlation_matrix
 from tallygrove.operators.sparse_correlation import strong_correlations
@@ -21,6 +23,7 @@ from tallygrove.operators.term_matrix import as_vectors, from_vectors
 from tallygrove.plans.evaluation import kfold_split
 from tallygrove.plans.features import SPARSE_VECTOR_CELLS_SQL, input_paths
 from tallygrove.plans.models import full_vocabulary_classifier
+from tallygrove.sources.tables import SCHEMAS, table_path
 from tallygrove.sources.versioned import read_output
 from tests.comparing import assert_rows, executed_plan, run_sql, share_of_obvious_cases_right
 
@@ -116,6 +119,32 @@ def test_strong_correlations_are_those_of_the_dense_matrix(spark, either_size, t
     assert_rows(strong_correlations(counts, "id", 120, threshold, block_terms), expected)
 
 
+def test_correlating_terms_shuffles_no_cell_and_only_whole_numbers_for_a_pair(spark, small_dir, tmp_path, monkeypatch):
+    stored = {}
+
+    def watched(rows, materialize=sparse_correlation.materialize):
+        stored[rows.columns[0]] = rows
+        return materialize(rows)
+
+    monkeypatch.setattr(sparse_correlation, "materialize", watched)
+    training, _, stop_words = input_paths(small_dir)
+    correlate_terms(spark, training, stop_words, str(tmp_path))
+    final_plan = executed_plan(stored["row"]).partition("== Initial Plan ==")[0]
+    assert "collect_list" in final_plan and not re.search("Exchange hashpartitioning.*ENSURE_REQUIREMENTS", final_plan)
+    assert {kind for _, kind in stored["x"].dtypes} == {"bigint"}
+    assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
+
+
+def test_correlations_count_blank_narratives_and_pool_those_of_one_id(spark, either_size, awkward_dir, tmp_path):
+    # These narratives are made up for the test.
+    texts = [(1, "bank loan"), (1, "bank loan"), (2, None), (3, ""), (None, "bank"), (None, "loan"), (4, "card")]
+    rows = [(key, None, text, None, None, None, None) for key, text in texts]
+    spark.createDataFrame(rows, SCHEMAS["training_complaints"]).write.parquet(training := str(tmp_path / "in"))
+    pairs = correlate_terms(spark, training, table_path(awkward_dir, "stop_words"), str(tmp_path / "out"), 0.2)
+    apart = float(np.corrcoef([2, 1, 0, 0, 0, 0, 0], [0, 0, 1, 0, 0, 0, 0])[0, 1])
+    assert_rows(pairs, [("bank", "loan", 1.0, 2), ("bank", "card", apart, 0), ("card", "loan", apart, 0)])
+
+
 def test_a_matrix_of_sixty_thousand_terms_needs_no_dense_square(spark):
     terms = F.explode(F.expr("array('a' || id, 'b' || id, 'common' || id % 7)")).alias("stem")
     pairs = strong_correlations(spark.range(30_000).select("id", terms, F.lit(1).alias("occurrences")), "id", 30_000)
