@@ -1,6 +1,7 @@
 """CSV files, versioned tables, and the batch jobs that keep them."""
 
 import datetime
+import itertools
 import random
 from pathlib import Path
 from types import SimpleNamespace
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tallygrove import cli
 from tallygrove.cluster import BROADCAST_SETTING, shared_folder
+from tallygrove.functions import csv_text
 from tallygrove.jobs import classification, complaints, features, imports
 from tallygrove.jobs.output import Stages
 from tallygrove.jobs.restaurants import CONTROL_COLUMNS, write_chart_tables
@@ -19,6 +21,7 @@ from tallygrove.models.forest import ForestSettings
 from tallygrove.operators.versions import Merge
 from tallygrove.plans.complaints import COMPLAINTS_UPSERT_SQL
 from tallygrove.plans.features import input_paths
+from tallygrove.sources import csv_files
 from tallygrove.sources.csv_files import CsvFiles, read_csv, write_csv
 from tallygrove.sources.deliveries import accepted, quarantined, read_deliveries
 from tallygrove.sources.tables import read_parquet, read_table, table_path
@@ -361,6 +364,50 @@ def test_a_typed_table_splits_each_csv_record_once(spark, tmp_path):
     assert_rows(rows, [(1.0, "x"), (2.0, 'y,"z"'), (-3.0, None)])
 
 
+def test_stored_records_are_passed_over_twice_before_their_headers_are_known(spark, tmp_path, monkeypatch):
+    reads = spark.sparkContext.accumulator(0)
+    is_counted = F.udf(lambda: reads.add(1) or True, "boolean").asNondeterministic()
+
+    def watched(rows, materialize=csv_files.materialize):
+        return materialize(rows).where(is_counted()) if "record" in rows.columns else materialize(rows)
+
+    monkeypatch.setattr(csv_files, "materialize", watched)
+    assert CsvFiles(spark, [deliver(tmp_path / "in", ["a,b\n1,x\n", "a,b\n2,y\n3,z\n"])]).headers == [("a", "b")]
+    assert reads.value == 2 * 5
+
+
+def test_types_are_inferred_without_interpreted_passes_over_arrays(spark, tmp_path, monkeypatch):
+    plans = []
+
+    def watched(cells, *arguments, infer=csv_files.infer_types, **options):
+        plans.append(executed_plan(cells))
+        return infer(cells, *arguments, **options)
+
+    monkeypatch.setattr(csv_files, "infer_types", watched)
+    rows = read_csv(spark, deliver(tmp_path / "in", ["a,b\n1,x\n"]))
+    assert [(plan.count("lambdafunction"), plan.count("regexp_extract_all")) for plan in plans] == [(0, 1)]
+    assert rows.dtypes == [("a", "double"), ("b", "string")]
+
+
+@pytest.mark.parametrize("multi_line", [True, False])
+def test_types_are_inferred_across_odd_files(spark, either_size, tmp_path, multi_line):
+    files = ['n,at,n\n1, "2018-01-31",NA\n1, "2018-01-31",NA\n', 'flag,n\n" true ",\n,"2 "\n', "only\n", "\n"]
+    folder = deliver(tmp_path / "in", files)
+    rows = read_csv(spark, folder, multi_line=multi_line)
+    assert dict(rows.dtypes) == {"n": "double", "at": "date", "n_1": "boolean", "flag": "boolean", "only": "boolean"}
+    repeated = (1.0, datetime.date(2018, 1, 31), None)
+    assert_rows(rows.select("n", "at", "flag"), [repeated, repeated, (None, None, True), (2.0, None, None)])
+
+    Path(folder, "long.csv").write_text("n\n3,beyond the header\n")
+    assert dict(read_csv(spark, folder, multi_line=multi_line).dtypes) == dict(rows.dtypes)
+
+
+def test_trimming_only_padded_fields_changes_no_text(spark):
+    raws = ["".join(signs) for length in range(6) for signs in itertools.product('a" \t', repeat=length)]
+    fields, raw = spark.createDataFrame([(raw,) for raw in [*raws, None]], "raw string"), F.col("raw")
+    assert fields.where(~csv_text.quick_field_text(raw).eqNullSafe(csv_text.field_text(raw))).collect() == []
+
+
 def test_a_batch_too_large_to_broadcast_is_merged_with_one_shuffle_of_rows(spark, configured, tmp_path, monkeypatch):
     def rows(first: int, end: int, version: str):
         return spark.range(first, end).selectExpr("id", f"{version} AS version", f"'from {first}' AS text")
